@@ -1,0 +1,31 @@
+"""The join used wherever one key may hold a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join `facts` to `table` so that a hot key is shared among many tasks.
+
+    Spark broadcasts `table` if it measures it to be small. Otherwise adaptive execution splits oversized
+    partitions, but only in a join whose two sides come straight from a shuffle and whose partitioning
+    nothing downstream relies on. Joining a log to its own aggregate, or twice on one key, silently loses
+    that. A hash of the key as a further join column gives this join shuffles of its own, so that the
+    split always applies.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    for key in keys:
+        if facts.schema[key].dataType.simpleString() != table.schema[key].dataType.simpleString():
+            raise TypeError(f"The join key {key} must have the same type on both sides.")
+    route = F.hash(*keys)
+    joined = facts.withColumn("_route", route).join(table.withColumn("_route", route), [*keys, "_route"], how)
+    return joined.drop("_route")
+
+
+def flag_members(facts: DataFrame, members: DataFrame, on: str | Sequence[str], name: str) -> DataFrame:
+    """Add the boolean column `name`: whether `members` has a row with the fact's key."""
+    keys = [on] if isinstance(on, str) else list(on)
+    flags = members.select(*keys).distinct().withColumn(name, F.lit(True))
+    return lookup(facts, flags, keys, "left").withColumn(name, F.col(name).isNotNull())

@@ -1,0 +1,67 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor.
+
+Every scratch folder gets a new random name. Only these folders, made by the running application, are
+ever removed: when it exits, or earlier at the end of a `scope`.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from clickrank.sources import storage
+
+_made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="clickrank-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """Make an empty scratch folder and return its path."""
+    path = f"{shared_root(spark)}/clickrank-{label}-{uuid.uuid4().hex}"
+    file_system, location = storage.locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    made = _made_in_scope.get()
+    if made is not None:
+        made.append((file_system, location))
+    return path
+
+
+@contextmanager
+def scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so that long runs do not pile them up."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for file_system, location in made:
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once into a scratch table and read that instead, in session `spark` if one is given.
+
+    This cuts the lineage, fixes anything that depends on partitioning, and tells the optimizer the true
+    size. Later readers scan only the columns they need.
+    """
+    spark = spark or rows.sparkSession
+    folder = new_folder(spark, "table")
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

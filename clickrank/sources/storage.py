@@ -1,0 +1,57 @@
+"""Small metadata files, on whichever file system Spark is set up to reach."""
+
+import json
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds `path`, and the path as it knows it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether the writing of a folder came to its end."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Record that a folder is whole. Spark's own writers usually have done so already."""
+    file_system, marker = locate(spark, f"{folder}/_SUCCESS")
+    file_system.createNewFile(marker)
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write one small JSON document."""
+    file_system, location = locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(json.dumps(value, ensure_ascii=False, indent=2).encode() + b"\n")
+    finally:
+        stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read one small JSON document."""
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
