@@ -20,21 +20,21 @@ _BYTES_PER_ENTRY = 32
 _COST_UNITS = 1_000_000
 UNKNOWN_TAG = "x"
 
+# Each word's value, and for each pair of opening characters the word lengths worth trying. Plain
+# containers, because executors unpickle a broadcast without this package.
+_Dictionary = tuple[dict[str, object], dict[str, list[int]]]
 
-class _Dictionary:
-    """Words with a value each, and for each pair of opening characters the word lengths worth trying."""
 
-    def __init__(self, entries: Iterable[dict]):
-        self.values = {entry["word"]: entry["value"] for entry in entries}
-        lengths = defaultdict(set)
-        for word in self.values:
-            if len(word) > 1:
-                lengths[word[:2]].add(len(word))
-        self.lengths = {opening: sorted(sizes, reverse=True) for opening, sizes in lengths.items()}
+def _dictionary(entries: Iterable[dict]) -> _Dictionary:
+    values, lengths = {entry["word"]: entry["value"] for entry in entries}, defaultdict(set)
+    for word in values:
+        if len(word) > 1:
+            lengths[word[:2]].add(len(word))
+    return values, {opening: sorted(sizes, reverse=True) for opening, sizes in lengths.items()}
 
 
 def _longest_matches(text: str, dictionary: _Dictionary) -> list[str]:
-    is_kept, lengths = dictionary.values, dictionary.lengths
+    is_kept, lengths = dictionary
     found, start, end = set(), 0, len(text)
     while start < end:
         for length in lengths.get(text[start : start + 2], ()):
@@ -49,7 +49,7 @@ def _longest_matches(text: str, dictionary: _Dictionary) -> list[str]:
 
 
 def _cheapest_cut(text: str, dictionary: _Dictionary, unknown: dict) -> tuple[list[str], list[str]]:
-    entries, lengths, end = dictionary.values, dictionary.lengths, len(text)
+    (entries, lengths), end = dictionary, len(text)
     # Working backwards makes the choice at a position final before the positions left of it are weighed.
     cost_from, piece_length = [0] * (end + 1), [1] * end
     for start in range(end - 1, -1, -1):
@@ -82,7 +82,7 @@ def _cut(
     rows = texts.withColumn("_text", F.coalesce(text, F.lit("")))
     size = entries.agg(F.sum(F.octet_length("word") + _BYTES_PER_ENTRY)).first()[0] or 0
     if size <= limit:
-        shared = texts.sparkSession.sparkContext.broadcast(_Dictionary(entries.toArrow().to_pylist()))
+        shared = texts.sparkSession.sparkContext.broadcast(_dictionary(entries.toArrow().to_pylist()))
 
         def with_shared(values: pa.Array) -> pa.Array:
             return pa.array([cutter(value, shared.value) for value in values.to_pylist()], result)
@@ -91,7 +91,7 @@ def _cut(
     else:
 
         def with_own(values: pa.Array, own: pa.Array) -> pa.Array:
-            dictionaries = (_Dictionary(found.as_py() or []) for found in own)
+            dictionaries = (_dictionary(found.as_py() or []) for found in own)
             return pa.array(list(map(cutter, values.to_pylist(), dictionaries)), result)
 
         rows = _with_own_entries(rows, key, entries)
