@@ -23,3 +23,6 @@ VECTOR_SIZE = 8
 SCORE_DECIMALS = 9
 
 SEED = 42
+
+# A lexicon or vocabulary is sent to every task only if it is measured to be no larger than this.
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024

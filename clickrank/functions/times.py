@@ -12,18 +12,14 @@ _PADDED_DATE = r"\A([0-9]{4})年([0-9]{2})月([0-9]{2})日(?:\z|([0-9]{2}):([0-9
 _PAGE_DATE = r"([0-9]+)年([0-9]+)月([0-9]+)日 ([0-9]+):([0-9]+)"
 
 
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+def read_day(seconds: str = "read_time") -> Column:
+    """`read_day`: the readers' calendar day at a SQL expression of epoch seconds."""
+    return F.expr(f"date_from_unix_date(int(floor(({seconds} + {UTC_OFFSET}) / {DAY}))) AS read_day")
 
 
-def read_day(column: str = "read_time") -> Column:
-    """The readers' calendar day of a column of epoch seconds."""
-    return F.date_from_unix_date(F.floor((F.col(column) + UTC_OFFSET) / DAY).cast("int"))
-
-
-def local_time(column: str = "read_time") -> Column:
-    """The readers' wall-clock time of a column of epoch seconds."""
-    return F.timestamp_add("SECOND", F.col(column) + UTC_OFFSET, _epoch())
+def local_time(seconds: str = "read_time") -> Column:
+    """`local_time`: the readers' wall-clock time at a SQL expression of epoch seconds."""
+    return F.expr(f"timestampadd(SECOND, {seconds} + {UTC_OFFSET}, TIMESTAMP_NTZ '1970-01-01 00:00:00') AS local_time")
 
 
 def epoch_seconds(wall_clock: Column, utc_offset: int = 0) -> Column:

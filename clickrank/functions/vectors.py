@@ -1,46 +1,45 @@
-"""Short dense vectors held as `array<double>`.
+"""Short dense vectors, held in `array<double>` columns that are given by name.
 
 Sizes are known when a query is planned, so the expressions are written out element by element. Unlike
 lambdas over arrays, they stay inside whole-stage code generation.
 """
 
-import operator
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def elements(vector: Column, size: int) -> list[Column]:
-    """One column per position; all null for a null vector."""
-    return [F.get(vector, position) for position in range(size)]
+def _length(components: Iterable[str]) -> str:
+    return f"sqrt({' + '.join(f'pow({component}, 2)' for component in components)})"
 
 
-def is_complete(vector: Column, size: int) -> Column:
+def is_complete(vector: str, size: int) -> Column:
     """Whether the vector holds exactly `size` finite numbers. Never null."""
-    finite = (F.abs(element) < float("inf") for element in elements(vector, size))
-    return F.coalesce(reduce(operator.and_, finite, F.size(vector) == size), F.lit(False))
+    # `array_contains` is false only for an array that holds neither the value nor a null.
+    return F.expr(
+        f"array_contains({vector}, double('nan')) IS FALSE AND size({vector}) = {size} "
+        f"AND array_min({vector}) > double('-inf') AND array_max({vector}) < double('inf')"
+    )
 
 
-def or_uniform(vector: Column, size: int) -> Column:
-    """The vector, or equal shares that sum to one where it is missing."""
-    return F.coalesce(vector, F.array_repeat(F.lit(1.0 / size), size))
+def has_direction(vector: str) -> Column:
+    """Whether the vector has a cosine with others, which a zero vector has not."""
+    return F.expr(f"array_max({vector}) > 0 OR array_min({vector}) < 0")
 
 
-def length(values: Iterable[Column]) -> Column:
-    """Euclidean length of the given components."""
-    return F.sqrt(reduce(operator.add, (value * value for value in values)))
+def or_uniform(vector: str, size: int) -> Column:
+    """The vector, or equal shares that sum to one where it is missing."""
+    return F.expr(f"coalesce({vector}, array_repeat(1 / {size}, {size})) AS {vector}")
 
 
-def distance(left: Column, right: Column, size: int) -> Column:
-    """Euclidean distance."""
-    return length(a - b for a, b in zip(elements(left, size), elements(right, size)))
+def distance(left: str, right: str, size: int) -> Column:
+    """Euclidean distance, where a missing vector counts as equal shares that sum to one."""
+    gaps = (f"ifnull({left}[{at}], 1 / {size}) - ifnull({right}[{at}], 1 / {size})" for at in range(size))
+    return F.expr(_length(gaps))
 
 
-def unit_vector(values: Sequence[Column]) -> Column:
-    """The components as an array of Euclidean length one. All zeros stay zeros."""
-    components = [value.cast("double") for value in values]
-    norm = length(components)
-    divisor = F.when(norm == 0, 1.0).otherwise(norm)
-    return F.array(*(component / divisor for component in components))
+def unit_vector(columns: Sequence[str]) -> Column:
+    """Numeric columns as an array of Euclidean length one. All zeros stay zeros."""
+    scaled = (f"ifnull(try_divide({name}, {_length(columns)}), 0)" for name in columns)
+    return F.expr(f"array({', '.join(scaled)})")

@@ -64,7 +64,7 @@ class AppDatabase:
         reads = of_users(reads, self["users"].read())
         if check_articles:
             flagged = flag_members(reads, self[ARTICLE_TABLES[side]].read(), "news_id", "is_known")
-            reads = self._admit(name, Screened(flagged, {"unknown_article": ~F.col("is_known")}))
+            reads = self._admit(name, Screened(flagged, {"unknown_article": "NOT is_known"}))
         timed = reads.withColumns({"read_ts": F.col("read_time"), "local_time": local_time()})
         missing = self[name].missing(timed, ["line_no", "user_id", "news_id", "read_ts"])
         last_id = self[name].read().agg(F.max("record_id")).first()[0] or 0
@@ -78,15 +78,14 @@ class AppDatabase:
         )
         flagged = flag_members(flag_members(distinct, users, "user_id", "has_user"), articles, "news_id", "has_article")
         faults = {
-            "incomplete": F.col("user_id").isNull() | F.col("read_ts").isNull() | F.col("news_id").isNull(),
-            "unknown_user": ~F.col("has_user"),
-            "unknown_article": ~F.col("has_article"),
+            "incomplete": "user_id IS NULL OR read_ts IS NULL OR news_id IS NULL",
+            "unknown_user": "NOT has_user",
+            "unknown_article": "NOT has_article",
         }
         screened = Screened(flagged.withColumn("local_time", local_time("read_ts")), faults).materialized()
         table = self["recommendations"]
         table.append_missing(self._admit("recommendations", screened), ["user_id", "read_ts", "news_id"])
-        outcome = F.coalesce(screened.reason, F.lit("loaded")).alias("outcome")
-        return screened.rows.select(*table.schema.names, "copies", outcome)
+        return screened.judged.selectExpr(*table.schema.names, "copies", "ifnull(reason, 'loaded') AS outcome")
 
     def _admit(self, name: str, screened: Screened) -> DataFrame:
         self.refused[name] = tables.replace(screened.rejected, f"{self.path}/quarantine/{name}")
@@ -121,6 +120,6 @@ def load_app_database(
         rejected = database.refused[name].count() if name in database.refused else 0
         return {"table_name": name, "loaded": database[name].read().count(), "rejected": rejected}
 
-    tallies = run_together(spark, *(partial(tally, name) for name in SCHEMAS))
+    tallies = list(run_together(spark, *(partial(tally, name) for name in SCHEMAS)))
     summary = spark.createDataFrame(tallies, "table_name string, loaded bigint, rejected bigint")
     return finish(summary, output, tables=tallies)

@@ -129,4 +129,4 @@ def keyword_recommend(
 def score_keywords(recommended: DataFrame, test: DataFrame, output: str) -> JobResult:
     """Replace the table `true_positives` with each user's figures, and report their sum."""
     scores = tables.replace(keywords.true_positives(recommended, test), f"{output}/true_positives")
-    return finish(scores, output, true_positives=scores.agg(evaluation.total("true_positives")).first()[0])
+    return finish(scores, output, true_positives=scores.selectExpr(evaluation.total("true_positives")).first()[0])

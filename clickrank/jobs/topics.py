@@ -64,7 +64,7 @@ def topic_exploration(
         partial(model.save, spark, f"{output}/topic_model"),
         partial(store_mixtures, articles, model, output),
     )
-    return finish(described, output, vocabulary_size=len(counts.vocabulary), tokens=counts.tokens, **quality)
+    return finish(described, output, **quality)
 
 
 def compare_topic_counts(
@@ -81,9 +81,8 @@ def compare_topic_counts(
         path = f"{output}/topics_{topics}"
         if not storage.is_finished(spark, path):
             TopicModel.fit(counts, replace(settings, topics=topics)).save(spark, path)
-        sizes = {"topics": topics, "vocabulary_size": len(counts.vocabulary), "tokens": counts.tokens}
-        return sizes | TopicModel.load(spark, path).quality(counts)
+        return {"topics": topics} | TopicModel.load(spark, path).quality(counts)
 
-    rows = run_together(spark, *(partial(assess, topics) for topics in topic_counts)) if counts.vocabulary else []
+    rows = run_together(spark, *(partial(assess, topics) for topics in topic_counts if counts.vocabulary.terms))
     schema = "topics int, vocabulary_size int, tokens bigint, log_likelihood double, log_perplexity double"
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(list(rows), schema)

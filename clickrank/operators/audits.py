@@ -1,6 +1,6 @@
 """Reports on what preparation and the models will lose, to be read before trusting a hit rate."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.defaults import FRESH_WINDOW, SPLIT_TIME
@@ -12,23 +12,23 @@ from clickrank.operators.profiles import Catalogue
 
 def dump_profile(dump: DataFrame, split_time: int = SPLIT_TIME) -> DataFrame:
     """Per side of the split: rows, missing values and, over the accepted rows, distinct counts and repeats."""
-    side = F.when(F.col("read_time").isNull(), "unknown").otherwise(side_of_read(split_time))
-    rows = dump.withColumn("is_accepted", screen_rows(dump).reason.isNull())
 
-    def distinct_accepted(*names: str) -> Column:
-        return F.count_distinct(*(F.when(F.col("is_accepted"), F.col(name)) for name in names))
+    def distinct_accepted(*names: str) -> str:
+        return f"count(DISTINCT {', '.join(names)}) FILTER (WHERE reason IS NULL)"
 
-    return rows.groupBy(side.alias("side")).agg(
-        F.count("*").alias("total_rows"),
-        F.count_if(is_missing("user_id") | is_missing("news_id")).alias("missing_ids"),
-        F.count_if(is_missing("news_title") | is_missing("news_content")).alias("missing_text"),
-        F.count_if(is_missing("news_publi_time")).alias("missing_date"),
-        F.count_if("is_accepted").alias("accepted"),
-        distinct_accepted("user_id").alias("users"),
-        distinct_accepted("news_id").alias("articles"),
-        distinct_accepted("news_title").alias("titles"),
-        (F.count_if("is_accepted") - distinct_accepted(*READ_COLUMNS)).alias("repeats"),
-    )
+    figures = {
+        "total_rows": "count(*)",
+        "missing_ids": f"count_if({is_missing('user_id', 'news_id')})",
+        "missing_text": f"count_if({is_missing('news_title', 'news_content')})",
+        "missing_date": f"count_if({is_missing('news_publi_time')})",
+        "accepted": "count_if(reason IS NULL)",
+        "users": distinct_accepted("user_id"),
+        "articles": distinct_accepted("news_id"),
+        "titles": distinct_accepted("news_title"),
+        "repeats": f"count_if(reason IS NULL) - {distinct_accepted(*READ_COLUMNS)}",
+    }
+    sides = screen_rows(dump).judged.groupBy(side_of_read(split_time).alias("side"))
+    return sides.agg(*(F.expr(f"{sql} AS {name}") for name, sql in figures.items()))
 
 
 def headline_losses(rows: DataFrame) -> DataFrame:
@@ -54,13 +54,13 @@ def unusable_reads(
 ) -> DataFrame:
     """Per day, the reads whose article lacks a text, a vector or a date, or lies outside the window."""
     rows = flag_members(reads.withColumn("side", side_of_read(split_time)), corpus, ["side", "news_id"], "has_text")
-    known = catalogue.articles.select("news_id", "pub_time", F.when(F.col("vec").isNotNull(), True).alias("has_vector"))
-    days = lookup(rows, known, "news_id", "left").groupBy(read_day().alias("read_day"))
+    known = catalogue.articles.selectExpr("news_id", "pub_time", "vec IS NOT NULL AS has_vector")
+    days = lookup(rows, known, "news_id", "left").withColumn("age", age()).groupBy(read_day())
     return days.agg(
-        F.count("*").alias("day_reads"),
-        F.count_if(~F.col("has_text")).alias("no_text"),
-        F.count_if(F.col("has_vector").isNull()).alias("no_vector"),
-        F.count_if(F.col("pub_time").isNull()).alias("no_date"),
-        F.count_if(age() <= 0).alias("too_early"),
-        F.count_if(age() >= window).alias("too_old"),
+        F.expr("count(*) AS day_reads"),
+        F.expr("count_if(NOT has_text) AS no_text"),
+        F.expr("count_if(has_vector IS NOT TRUE) AS no_vector"),
+        F.expr("count_if(age IS NULL) AS no_date"),
+        F.expr("count_if(age <= 0) AS too_early"),
+        F.expr(f"count_if(age >= {window}) AS too_old"),
     )

@@ -6,24 +6,28 @@ articles there are per hour, the sooner that is. The result is exact.
 """
 
 import math
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.defaults import FRESH_WINDOW, SLATE_SIZE
+from clickrank.functions.vectors import has_direction
 from clickrank.operators.joins import lookup
+from clickrank.operators.leaders import Leaders
 from clickrank.operators.profiles import Catalogue, mean_profiles
+from clickrank.operators.ranking import first_copies
 from clickrank.operators.reads import REQUEST, requests
-from clickrank.operators.tiles import Leaders, TileSize, Tiling, chunks, matrix, merge_picks
+from clickrank.operators.tiles import TileSize, Tiling, chunks, matrix, merge_picks
 from clickrank.session import run_together
 from clickrank.sources.scratch import materialize
 
 TILE_SIZE = TileSize(queries=65_536, articles=65_536)
 
-_ARTICLES_PER_STEP = 256
+_ARTICLES_PER_STEP = 1024
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -35,78 +39,98 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
 def score_tile(queries: pa.Table, articles: pa.Table, k: int, window: int) -> pa.Table:
     """The `k` best articles of a tile for each of its requests."""
     queries = queries.sort_by("read_time")
-    times, profiles = queries["read_time"].to_numpy().astype(float), unit_rows(matrix(queries["profile"]))
+    times, profiles = queries["read_time"].to_numpy(), unit_rows(matrix(queries["profile"]))
     by_time = np.argsort(articles["pub_time"].to_numpy())
-    published = articles["pub_time"].to_numpy().astype(float)[by_time]
-    vectors = unit_rows(matrix(articles["vec"]))[by_time]
+    published, vectors = articles["pub_time"].to_numpy()[by_time], unit_rows(matrix(articles["vec"]))[by_time]
 
-    leaders = Leaders(len(times), k)
+    # With the times as two more components, one single-precision product estimates whole scores.
+    asking = np.column_stack([profiles, np.ones(len(times)), (times[0] - times) / window]).astype(np.float32)
+    offering = np.column_stack([vectors, (published - times[0]) / window, np.ones(len(vectors))]).astype(np.float32)
+    error = 32 * asking.shape[1] * float(np.finfo(np.float32).eps)
+
+    leaders = Leaders(np.full(len(times), k), above=0)
     for rows in chunks(len(times)):
-        end = np.searchsorted(published, times[rows[-1]])
-        while end > 0:
-            ceiling = 1 - (times[rows] - published[end - 1]) / window
-            rows = rows[ceiling > np.maximum(leaders.bar(rows), 0)]
+        for stop in range(np.searchsorted(published, times[rows[-1]]), 0, -_ARTICLES_PER_STEP):
+            rows = rows[1 - (times[rows] - published[stop - 1]) / window > leaders.bar(rows)]
             if not len(rows):
                 break
-            step = slice(max(end - _ARTICLES_PER_STEP, 0), end)
-            age = times[rows, None] - published[step]
-            scores = profiles[rows] @ vectors[step].T - age / window
-            scores[age <= 0] = -np.inf
-            leaders.offer(rows, by_time[step], scores)
-            end = step.start
-    return queries.select(REQUEST).append_column("picks", leaders.picks(articles["news_id"], above=0))
-
-
-def _has_direction(vector: str) -> Column:
-    return (F.array_max(vector) > 0) | (F.array_min(vector) < 0)
-
-
-def scorable(profiled: DataFrame, catalogue: Catalogue) -> tuple[DataFrame, DataFrame]:
-    """The requests and the dated articles that have a cosine, which zero vectors do not."""
-    queries = profiled.where(_has_direction("profile")).select(*REQUEST, "profile")
-    articles = catalogue.articles.where(F.col("pub_time").isNotNull() & _has_direction("vec"))
-    return queries, articles
-
+            start = max(stop - _ARTICLES_PER_STEP, 0)
+            estimates = asking[rows] @ offering[start:stop].T
+            out_for_all = np.searchsorted(published[start:stop], times[rows[0]])
+            estimates[:, out_for_all:][published[start + out_for_all : stop] >= times[rows, None]] = -np.inf
+            row, column = leaders.contenders(rows, estimates, error)
+            row, column = rows[row], start + column
+            cosines = np.einsum("ij,ij->i", profiles.take(row, axis=0), vectors.take(column, axis=0))
+            leaders.offer_pairs(row, by_time[column], cosines - (times[row] - published[column]) / window)
+    return queries.select(REQUEST).append_column("picks", leaders.picks(articles["news_id"]))
+
+
+@dataclass(frozen=True)
+class ContentSearch:
+    """The articles that can enter a list of `k`, ready for any number of searches.
+
+    `busiest` is roughly the most of them that are fresh at one time.
+    """
 
-def busiest_window(articles: DataFrame, window: int) -> int:
-    """Roughly the most articles that are fresh at one time."""
-    counts = articles.groupBy(F.floor(F.col("pub_time") / window)).count()
-    return counts.agg(F.max("count")).first()[0] or 0
+    articles: DataFrame
+    busiest: int
+    k: int
+    window: int
+
+    @classmethod
+    def over(cls, catalogue: Catalogue, k: int = SLATE_SIZE, window: int = FRESH_WINDOW) -> "ContentSearch":
+        """Take the dated articles that have a cosine. Of reprints, only the `k` lowest ids can ever win a tie."""
+        scorable = catalogue.articles.where("pub_time IS NOT NULL").where(has_direction("vec"))
+        articles = materialize(first_copies(scorable, ["pub_time", "vec"], k))
+        counts = articles.groupBy(F.expr(f"floor(pub_time / {window})")).count()
+        return cls(articles, counts.agg(F.max("count")).first()[0] or 0, k, window)
+
+    def best(self, queries: DataFrame, tile_size: TileSize = TILE_SIZE) -> DataFrame:
+        """`user_id, read_time, picks` for those of the `scorable_requests` that have a positive score.
+
+        Time is cut into bins that hold about half a tile of articles. A request first meets its own bin and
+        the one before. If two bins do not span the window, it then visits those older bins that could still
+        beat its k-th score.
+        """
+        width = math.ceil(self.window / max(math.ceil(2 * self.busiest / tile_size.articles), 1))
+        own_bin, article_bin = f"floor(read_time / {width})", f"floor(pub_time / {width})"
+        kernel = partial(score_tile, k=self.k, window=self.window)
+
+        recent = self.articles.selectExpr("*", f"explode(array({article_bin}, {article_bin} + 1)) AS cell")
+        nearby = Tiling(queries.selectExpr("*", f"{own_bin} AS cell"), recent, REQUEST, tile_size)
+        lists = nearby.best(kernel, REQUEST, self.k)
+        if width < self.window:
+            lists = materialize(lists)
+            to_beat = f"ifnull(get(picks, {self.k - 1}).score, 0)"
+            oldest_bin = f"floor((read_time - (1 - {to_beat}) * {self.window} - 1) / {width})"
+            reach = queries.join(lists, REQUEST, "left").selectExpr(*queries.columns, f"{oldest_bin} AS oldest")
+            unsettled = materialize(reach.where(f"oldest < {own_bin} - 1"))
+            visits = unsettled.selectExpr(*queries.columns, f"explode(sequence(oldest, {own_bin} - 2)) AS cell")
+            older = Tiling(visits, self.articles.selectExpr("*", f"{article_bin} AS cell"), REQUEST, tile_size)
+            lists = merge_picks(lists.unionByName(older.candidates(kernel, REQUEST)), self.k)
+        return lists.where("size(picks) > 0")
+
+
+def scorable_requests(profiled: DataFrame) -> DataFrame:
+    """`user_id, read_time, profile` of the requests whose profile has a cosine."""
+    return profiled.where(has_direction("profile")).selectExpr(*REQUEST, "profile")
+
+
+def prepare(profiled: DataFrame, catalogue: Catalogue, k: int, window: int) -> tuple[DataFrame, ContentSearch]:
+    """Both sides of a search, each computed once."""
+    return run_together(
+        profiled.sparkSession,
+        partial(materialize, scorable_requests(profiled)),
+        partial(ContentSearch.over, catalogue, k, window),
+    )
 
 
 def best_fresh_articles(
-    profiled: DataFrame,
-    catalogue: Catalogue,
-    k: int = SLATE_SIZE,
-    window: int = FRESH_WINDOW,
-    tile_size: TileSize = TILE_SIZE,
+    profiled: DataFrame, catalogue: Catalogue, k: int = SLATE_SIZE, window: int = FRESH_WINDOW
 ) -> DataFrame:
-    """`user_id, read_time, picks`: up to `k` positive scores for each request with a `profile`.
-
-    Time is cut into bins that hold about half a tile of articles. A request first meets its own bin and
-    the one before. If two bins do not span the window, it then visits those older bins that could still
-    beat its k-th score. Requests without a positive score get no row.
-    """
-    queries, articles = scorable(profiled, catalogue)
-    queries, busiest = run_together(
-        profiled.sparkSession, partial(materialize, queries), partial(busiest_window, articles, window)
-    )
-    width = math.ceil(window / max(math.ceil(2 * busiest / tile_size.articles), 1))
-    own_bin, article_bin = F.floor(F.col("read_time") / width), F.floor(F.col("pub_time") / width)
-    kernel = partial(score_tile, k=k, window=window)
-
-    recent = articles.withColumn("cell", F.explode(F.array(article_bin, article_bin + 1)))
-    lists = Tiling(queries.withColumn("cell", own_bin), recent, REQUEST, tile_size).best(kernel, REQUEST, k)
-    if width < window:
-        lists = materialize(lists)
-        to_beat = F.coalesce(F.get("picks", k - 1)["score"], F.lit(0.0))
-        oldest_bin = F.floor((F.col("read_time") - (1 - to_beat) * window - 1) / width)
-        unsettled = queries.join(lists, REQUEST, "left").where(oldest_bin < own_bin - 1)
-        unsettled = materialize(unsettled.select(*queries.columns, oldest_bin.alias("oldest")))
-        visits = unsettled.withColumn("cell", F.explode(F.sequence("oldest", own_bin - 2))).drop("oldest")
-        older = Tiling(visits, articles.withColumn("cell", article_bin), REQUEST, tile_size)
-        lists = merge_picks(lists.unionByName(older.candidates(kernel, REQUEST)), k)
-    return lists.where(F.size("picks") > 0)
+    """`user_id, read_time, picks`: up to `k` positive scores for each request with a `profile`."""
+    queries, search = prepare(profiled, catalogue, k, window)
+    return search.best(queries)
 
 
 def profiled_requests(train: DataFrame, test: DataFrame, catalogue: Catalogue) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickrank.defaults import FRESH_WINDOW, SLATE_SIZE
 from clickrank.operators import content
+from clickrank.operators.content import ContentSearch
 from clickrank.operators.profiles import Catalogue
 from clickrank.operators.ranking import explode_picks
 from clickrank.operators.reads import REQUEST
@@ -23,6 +24,7 @@ from clickrank.sources.scratch import materialize
 # With fewer regions a request would visit most of them, and the exact search is the cheaper one.
 MIN_REGIONS = 32
 MAX_REGIONS = 4096
+ARTICLES_PER_REGION = 8192
 CALIBRATION_REQUESTS = 2000
 
 
@@ -38,15 +40,13 @@ def _nearest_regions(vector: str, centres: np.ndarray, count: int) -> Column:
 
 
 def _regions_needed(
-    queries: DataFrame, located: Catalogue, centres: np.ndarray, k: int, window: int, recall: float
+    queries: DataFrame, search: ContentSearch, located: DataFrame, centres: np.ndarray, recall: float
 ) -> int:
     """How many of its nearest regions hold the share `recall` of a sampled request's exact list."""
     sample = materialize(queries.orderBy(F.xxhash64(*REQUEST)).limit(CALIBRATION_REQUESTS))
-    exact = explode_picks(content.best_fresh_articles(sample, located, k, window))
     preferences = sample.select(*REQUEST, _nearest_regions("profile", centres, len(centres)).alias("regions"))
-    found = exact.join(located.articles, "news_id").join(preferences, REQUEST)
-    needed = found.agg(F.percentile_approx(F.array_position("regions", F.col("region")), recall)).first()[0]
-    return needed or len(centres)
+    found = explode_picks(search.best(sample)).join(located, "news_id").join(preferences, REQUEST)
+    return found.selectExpr(f"percentile_approx(array_position(regions, region), {recall})").first()[0] or len(centres)
 
 
 def approximate_fresh_articles(
@@ -55,28 +55,25 @@ def approximate_fresh_articles(
     k: int = SLATE_SIZE,
     window: int = FRESH_WINDOW,
     recall: float = 0.95,
-    articles_per_region: int = 2048,
+    articles_per_region: int = ARTICLES_PER_REGION,
 ) -> DataFrame:
     """Like `content.best_fresh_articles`, but returning about the share `recall` of its entries."""
-    queries, articles = content.scorable(profiled, catalogue)
-    regions = min(content.busiest_window(articles, window) // articles_per_region, MAX_REGIONS)
+    queries, search = content.prepare(profiled, catalogue, k, window)
+    regions = min(search.busiest // articles_per_region, MAX_REGIONS)
     if regions < MIN_REGIONS:
-        return content.best_fresh_articles(profiled, catalogue, k, window)
+        return search.best(queries)
 
-    seeds = articles.select("vec").distinct().orderBy(F.xxhash64("vec")).limit(regions).collect()
+    seeds = search.articles.select("vec").distinct().orderBy(F.xxhash64("vec")).limit(regions).collect()
     centres = content.unit_rows(np.array([seed.vec for seed in seeds]))
-    queries = materialize(queries)
-    located = materialize(articles.withColumn("region", _nearest_regions("vec", centres, 1)[0]))
-    probes = _regions_needed(queries, Catalogue(located, catalogue.size), centres, k, window, recall)
+    located = materialize(search.articles.withColumn("region", _nearest_regions("vec", centres, 1)[0]))
+    probes = _regions_needed(queries, search, located, centres, recall)
 
-    own_bin, article_bin = F.floor(F.col("read_time") / window), F.floor(F.col("pub_time") / window)
     visits = materialize(queries.withColumn("regions", _nearest_regions("profile", centres, probes)))
-    visits = visits.select(*queries.columns, F.explode("regions").alias("region"), own_bin.alias("bin"))
-    offers = located.withColumn("bin", F.explode(F.array(article_bin, article_bin + 1)))
-    visits, offers = (
-        side.withColumn("cell", F.col("bin") * MAX_REGIONS + F.col("region")).drop("bin", "region")
-        for side in (visits, offers)
-    )
-    tiling = Tiling(visits, offers, REQUEST, content.TILE_SIZE)
-    found = tiling.candidates(partial(content.score_tile, k=k, window=window), REQUEST)
-    return merge_picks(found.where(F.size("picks") > 0), k)
+    visits = visits.selectExpr(*queries.columns, "explode(regions) AS region", f"floor(read_time / {window}) AS bin")
+    article_bin = f"floor(pub_time / {window})"
+    offers = located.selectExpr("*", f"explode(array({article_bin}, {article_bin} + 1)) AS bin")
+    cell = f"bin * {MAX_REGIONS} + region AS cell"
+    sides = (side.selectExpr("* EXCEPT (bin, region)", cell) for side in (visits, offers))
+    kernel = partial(content.score_tile, k=k, window=window)
+    found = Tiling(*sides, REQUEST, content.TILE_SIZE).candidates(kernel, REQUEST)
+    return merge_picks(found.where("size(picks) > 0"), k)

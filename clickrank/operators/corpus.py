@@ -1,6 +1,11 @@
 """The corpus of segmented articles (`line_no, side, news_id, words, pub_time`) and its vocabulary."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.functions.text import split_words
@@ -14,7 +19,7 @@ MIN_ARTICLES_PER_TERM = 5
 
 def articles(corpus: DataFrame) -> DataFrame:
     """One row per side and article. Where an id comes twice, the first line counts."""
-    return first_per(corpus, ["side", "news_id"])
+    return first_per(corpus, ["news_id", "side"])
 
 
 def on_side(rows: DataFrame, side: str) -> DataFrame:
@@ -22,58 +27,73 @@ def on_side(rows: DataFrame, side: str) -> DataFrame:
     return rows.where(F.col("side") == side)
 
 
-def terms() -> Column:
-    """An article's lower-cased words."""
-    return split_words(F.lower("words"))
+def _terms() -> Column:
+    return split_words(F.lower("words")).alias("terms")
 
 
 def term_statistics(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """`side, term, occurrences, articles` for every term of the articles that is not a stop word."""
-    occurrences = rows.select("side", "news_id", F.explode(terms()).alias("term"))
-    per_article = occurrences.groupBy("side", "news_id", "term").count()
-    counted = per_article.groupBy("side", "term").agg(F.sum("count").alias("occurrences"), F.count("*").alias("articles"))
-    return counted.join(stop_words.select(F.lower("word").alias("term")), "term", "left_anti")
+    """`side, term, occurrences, articles` for every lower-cased word of the articles that is not a stop word."""
+    # Each article lists its terms twice, in full and without repeats, so that one aggregate counts both.
+    listed = rows.select("side", _terms()).selectExpr(
+        "side", "size(terms) AS length", "posexplode(concat(terms, array_distinct(terms))) AS (at, term)"
+    )
+    counted = listed.groupBy("side", "term").agg(
+        F.expr("count_if(at < length) AS occurrences"), F.expr("count_if(at >= length) AS articles")
+    )
+    return counted.join(stop_words.selectExpr("lower(word) AS term"), "term", "left_anti")
 
 
 def choose_terms(
     statistics: DataFrame, side: str = "train", size: int = VOCABULARY_SIZE, min_articles: int = MIN_ARTICLES_PER_TERM
 ) -> DataFrame:
     """`term, term_index, occurrences, articles`: a side's most frequent terms among those in enough articles."""
-    order = [F.desc("occurrences"), F.col("term")]
-    chosen = on_side(statistics, side).where(F.col("articles") >= min_articles).orderBy(*order).limit(size)
-    index = F.row_number().over(Window.partitionBy("side").orderBy(*order)) - 1
-    return chosen.select("term", index.alias("term_index"), "occurrences", "articles")
+    chosen = on_side(statistics, side).where(f"articles >= {min_articles}").orderBy(F.desc("occurrences"), "term")
+    index = "row_number() OVER (PARTITION BY side ORDER BY occurrences DESC, term) - 1 AS term_index"
+    return chosen.limit(size).selectExpr("term", index, "occurrences", "articles")
 
 
-def train_vocabulary(
+def train_terms(
     rows: DataFrame, stop_words: DataFrame, size: int = VOCABULARY_SIZE, min_articles: int = MIN_ARTICLES_PER_TERM
 ) -> DataFrame:
-    """The vocabulary of the train articles."""
+    """What `choose_terms` picks from the train articles."""
     return choose_terms(term_statistics(on_side(rows, "train"), stop_words), "train", size, min_articles)
 
 
-def encode(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """`side, news_id, term_indices, term_counts`: articles as sparse counts over a vocabulary."""
-    occurrences = rows.select("side", "news_id", F.explode_outer(terms()).alias("term"))
-    # `choose_terms` puts a fixed limit on the rows of a vocabulary.
-    indexed = occurrences.join(F.broadcast(vocabulary.select("term", "term_index")), "term", "left")
-    counts = indexed.groupBy("side", "news_id", "term_index").agg(F.count("*").cast("int").alias("term_count"))
-    entry = F.when(F.col("term_index").isNotNull(), F.struct("term_index", "term_count"))
-    vectors = counts.groupBy("side", "news_id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return vectors.select(
-        "side",
-        "news_id",
-        F.col("entries.term_index").alias("term_indices"),
-        F.col("entries.term_count").alias("term_counts"),
-    )
+@dataclass(frozen=True)
+class Vocabulary:
+    """Terms in index order, and how many `tokens` of the train articles they cover."""
+
+    terms: Sequence[str]
+    tokens: int
+
+    @classmethod
+    def of(cls, chosen: DataFrame) -> "Vocabulary":
+        """Fetch a result of `choose_terms`, whose rows have a fixed limit."""
+        rows = sorted(chosen.collect(), key=lambda row: row.term_index)
+        return cls([row.term for row in rows], sum(row.occurrences for row in rows))
+
+    @cached_property
+    def _vectorizer(self) -> CountVectorizerModel:
+        # The model insists on a term, and no article holds the empty one.
+        return CountVectorizerModel.from_vocabulary(list(self.terms) or [""], inputCol="terms", outputCol="features")
+
+    def count(self, rows: DataFrame) -> DataFrame:
+        """Replace each article's `words` by the sparse vector `features` of its term counts."""
+        return self._vectorizer.transform(rows.select("*", _terms())).drop("words", "terms")
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """`side, news_id, term_indices, term_counts`: the same counts as plain arrays."""
+        sparse = self.count(rows).select("side", "news_id", F.unwrap_udt("features").alias("counts"))
+        return sparse.selectExpr(
+            "side", "news_id", "counts.indices AS term_indices", "CAST(counts.values AS array<int>) AS term_counts"
+        )
 
 
 def drift(statistics: DataFrame, size: int = VOCABULARY_SIZE, min_articles: int = MIN_ARTICLES_PER_TERM) -> DataFrame:
     """Each term of either side's own vocabulary, with its index and its number of articles on both sides."""
     train, test = (
-        choose_terms(statistics, side, size, min_articles).select("term", F.col("term_index").alias(f"{side}_index"))
+        choose_terms(statistics, side, size, min_articles).selectExpr("term", f"term_index AS {side}_index")
         for side in SIDES
     )
     counted = statistics.join(train.join(test, "term", "full"), "term").groupBy("term", "train_index", "test_index")
-    held = {side: F.when(F.col("side") == side, F.col("articles")).otherwise(0) for side in SIDES}
-    return counted.agg(*(F.sum(held[side]).alias(f"{side}_articles") for side in SIDES))
+    return counted.agg(*(F.expr(f"sum(if(side = '{side}', articles, 0)) AS {side}_articles") for side in SIDES))

@@ -14,14 +14,15 @@ READ_COLUMNS = ("user_id", "news_id", "read_time")
 TEXT_COLUMNS = ("news_title", "news_content", "news_publi_time")
 
 
-def is_missing(name: str) -> Column:
-    """Whether a dump column is null or empty. White space is not empty."""
-    return F.col(name).isNull() | (F.col(name) == "") if name in TEXT_COLUMNS else F.col(name).isNull()
+def is_missing(*names: str) -> str:
+    """SQL for whether one of these dump columns is null or empty. White space is not empty."""
+    empty = (f"{name} = ''" for name in names if name in TEXT_COLUMNS)
+    return " OR ".join([*(f"{name} IS NULL" for name in names), *empty])
 
 
 def side_of_read(split_time: int = SPLIT_TIME) -> Column:
-    """`train` before the split and `test` from it on."""
-    return F.when(F.col("read_time") < split_time, "train").otherwise("test")
+    """`train` before the split, `test` from it on, and `unknown` without a time."""
+    return F.expr(f"if(read_time < {split_time}, 'train', if(read_time IS NULL, 'unknown', 'test'))")
 
 
 def screen_rows(dump: DataFrame) -> Screened:
@@ -37,9 +38,9 @@ def complete_rows(dump: DataFrame, split_time: int = SPLIT_TIME) -> DataFrame:
 def named_logs(rows: DataFrame) -> DataFrame:
     """The reads of `complete_rows` with their `log_name`: train, test_old or test_new."""
     reads = rows.select("line_no", "side", *READ_COLUMNS)
-    flagged = flag_members(reads, reads.where(F.col("side") == "train"), "user_id", "is_old")
-    log_name = F.when(F.col("side") == "train", "train").when(F.col("is_old"), "test_old").otherwise("test_new")
-    return flagged.select("line_no", log_name.alias("log_name"), *READ_COLUMNS)
+    flagged = flag_members(reads, reads.where("side = 'train'"), "user_id", "is_old")
+    log_name = "CASE WHEN side = 'train' THEN 'train' WHEN is_old THEN 'test_old' ELSE 'test_new' END AS log_name"
+    return flagged.selectExpr("line_no", log_name, *READ_COLUMNS)
 
 
 def first_lines(rows: DataFrame, key: str) -> DataFrame:
@@ -62,14 +63,14 @@ def article_tables(rows: DataFrame) -> Screened:
         F.col("news_content").alias("body"),
         "news_publi_time",
     )
-    return Screened(articles, {"unreadable_date": F.col("pub_date").isNull()})
+    return Screened(articles, {"unreadable_date": "pub_date IS NULL"})
 
 
 def corpus_articles(rows: DataFrame) -> Screened:
     """Each side's first article per headline, with `pub_time`; those without a real one are rejected."""
     pub_time = epoch_seconds(parse_padded_date(F.col("news_publi_time")), UTC_OFFSET)
     dated = first_lines(rows, "news_title").withColumn("pub_time", pub_time)
-    return Screened(dated, {"unreadable_date": F.col("pub_time").isNull()})
+    return Screened(dated, {"unreadable_date": "pub_time IS NULL"})
 
 
 def as_corpus(articles: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:

@@ -10,77 +10,79 @@ from pyspark.sql import functions as F
 
 from clickrank.defaults import HOT_SLOTS, SLATE_SIZE
 from clickrank.functions.times import read_day
-from clickrank.operators.joins import lookup
+from clickrank.operators.joins import lookup, stack
 from clickrank.operators.popularity import daily_reads, hottest, with_previous_day_hot
-from clickrank.operators.ranking import explode_picks
 from clickrank.operators.reads import REQUEST
 from clickrank.operators.slates import personal_slots
 from clickrank.sources.scratch import materialize
 
 
 def _with_rate(counts: DataFrame, base: str = "evaluated") -> DataFrame:
-    return counts.withColumn("hit_rate", F.try_divide("hits", base))
+    return counts.selectExpr("*", f"try_divide(hits, {base}) AS hit_rate")
 
 
-def total(value: Column | str) -> Column:
-    """A sum that is 0 over no rows."""
-    return F.coalesce(F.sum(value), F.lit(0))
+def _with_lists(reads: DataFrame, lists: DataFrame, on: Sequence[str] = REQUEST, how: str = "inner") -> DataFrame:
+    """There are about as many lists as reads, whatever the optimizer guesses, so neither is broadcast."""
+    return lookup(reads, lists.hint("merge"), on, how)
 
 
-def sweep(rows: DataFrame, setting: str, measures: Mapping[int | str, Mapping[str, Column]]) -> DataFrame:
-    """One row per value of a setting with that value's aggregates, in one pass and also over no rows."""
-    results = [
-        F.struct(F.lit(value).alias(setting), *(aggregate.alias(name) for name, aggregate in aggregates.items()))
+def total(value: str, where: str = "true") -> str:
+    """SQL for a sum that is 0 over no rows."""
+    return f"ifnull(sum({value}) FILTER (WHERE {where}), 0)"
+
+
+def sweep(rows: DataFrame, setting: str, measures: Mapping[int | str, Mapping[str, str]]) -> DataFrame:
+    """One row per value of a setting with that value's SQL aggregates, in one pass and also over no rows."""
+    results = (
+        f"struct({value!r} AS {setting}, {', '.join(f'{sql} AS {name}' for name, sql in aggregates.items())})"
         for value, aggregates in measures.items()
-    ]
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    )
+    return rows.selectExpr(f"array({', '.join(results)}) AS results").selectExpr("inline(results)")
 
 
 def as_id_lists(lists: DataFrame) -> DataFrame:
     """Replace scored `picks` by their `news_ids`."""
-    return lists.withColumn("news_ids", F.col("picks.news_id")).drop("picks")
+    return lists.selectExpr("* EXCEPT (picks)", "picks.news_id AS news_ids")
 
 
 def hit_rate(reads: DataFrame, lists: DataFrame, by: Sequence[Column] = (), on: Sequence[str] = REQUEST) -> DataFrame:
     """`test_reads, evaluated, hits, hit_rate` of lists of `news_ids`, in all or for each group `by`."""
-    judged = lookup(reads, lists.select(*on, "news_ids"), on, "left")
+    judged = _with_lists(reads, lists.select(*on, "news_ids"), on, "left")
     return _with_rate(
         judged.groupBy(*by).agg(
-            F.count("*").alias("test_reads"),
-            F.count_if(F.size("news_ids") > 0).alias("evaluated"),
-            F.count_if(F.array_contains("news_ids", F.col("news_id"))).alias("hits"),
+            F.expr("count(*) AS test_reads"),
+            F.expr("count_if(size(news_ids) > 0) AS evaluated"),
+            F.expr("count_if(array_contains(news_ids, news_id)) AS hits"),
         )
     )
 
 
 def hit_rates(reads: DataFrame, lists: DataFrame, names: Sequence[str], setting: str) -> DataFrame:
     """`evaluated, hits, hit_rate` for each of several columns of picks, whose name goes into `setting`."""
-    ids = lists.select(*REQUEST, *(F.col(name)["news_id"].alias(name) for name in names))
+    ids = lists.selectExpr(*REQUEST, *(f"{name}.news_id AS {name}" for name in names))
     measures = {
-        name: {"evaluated": F.count_if(F.size(name) > 0), "hits": F.count_if(F.array_contains(name, F.col("news_id")))}
+        name: {"evaluated": f"count_if(size({name}) > 0)", "hits": f"count_if(array_contains({name}, news_id))"}
         for name in names
     }
-    return _with_rate(sweep(lookup(reads, ids, REQUEST), setting, measures))
+    return _with_rate(sweep(_with_lists(reads, ids), setting, measures))
 
 
 def daily_hit_rate_of_rows(reads: DataFrame, recommended: DataFrame) -> DataFrame:
     """Like `hit_rate` by day, for lists of any length given as rows of `user_id, read_time, news_id`."""
     entry = [*REQUEST, "news_id"]
-    marks = reads.select(*entry, F.lit(True).alias("is_read")).unionByName(
-        recommended.select(*entry, F.lit(False).alias("is_read")).dropna()
-    )
-    articles = marks.groupBy(*entry).agg(F.count_if("is_read").alias("reads"), (~F.min("is_read")).alias("listed"))
+    marks = reads.selectExpr(*entry, "true AS is_read").union(recommended.selectExpr(*entry, "false").dropna())
+    articles = marks.groupBy(*entry).agg(F.expr("count_if(is_read) AS reads"), F.expr("bool_or(NOT is_read) AS listed"))
     moments = articles.groupBy(*REQUEST).agg(
-        F.sum("reads").alias("reads"),
-        F.max("listed").alias("has_list"),
-        F.sum(F.when(F.col("listed"), F.col("reads"))).alias("hits"),
+        F.expr("sum(reads) AS reads"),
+        F.expr("bool_or(listed) AS has_list"),
+        F.expr(f"{total('reads', where='listed')} AS hits"),
     )
-    days = moments.where(F.col("reads") > 0).groupBy(read_day().alias("read_day"))
+    days = moments.where("reads > 0").groupBy(read_day())
     return _with_rate(
         days.agg(
-            F.sum("reads").alias("test_reads"),
-            total(F.when(F.col("has_list"), F.col("reads"))).alias("evaluated"),
-            total("hits").alias("hits"),
+            F.expr("sum(reads) AS test_reads"),
+            F.expr(f"{total('reads', where='has_list')} AS evaluated"),
+            F.expr("sum(hits) AS hits"),
         )
     )
 
@@ -88,58 +90,55 @@ def daily_hit_rate_of_rows(reads: DataFrame, recommended: DataFrame) -> DataFram
 def hot_baseline(reads: DataFrame, k: int = HOT_SLOTS) -> DataFrame:
     """The daily hit rate of recommending only the previous day's hot list. Without a list all reads miss."""
     daily = daily_reads(reads)
-    served = hottest(daily, k).select(F.date_add("read_day", 1).alias("read_day"), "news_id", "rank")
+    served = hottest(daily, k).selectExpr("read_day + 1 AS read_day", "news_id", "true AS is_hot")
     days = daily.join(served, ["read_day", "news_id"], "left").groupBy("read_day")
-    hits = total(F.when(F.col("rank").isNotNull(), F.col("day_reads")))
-    return _with_rate(days.agg(F.sum("day_reads").alias("test_reads"), hits.alias("hits")), base="test_reads")
+    counts = days.agg(F.expr("sum(day_reads) AS test_reads"), F.expr(f"{total('day_reads', where='is_hot')} AS hits"))
+    return _with_rate(counts, base="test_reads")
 
 
 def slate_mixes(reads: DataFrame, personal: DataFrame, size: int = SLATE_SIZE) -> DataFrame:
     """The hit rate for every number of hot slots from none to all."""
-    judged = with_previous_day_hot(lookup(reads, as_id_lists(personal), REQUEST), reads, size)
-    personal_rank, hot_rank = (F.array_position(name, F.col("news_id")) for name in ("news_ids", "hot"))
-    measures = {
-        slots: {
-            "evaluated": F.count("*"),
-            "hits": F.count_if(personal_rank.between(1, personal_slots(size, slots)) | hot_rank.between(1, slots)),
-        }
-        for slots in range(size + 1)
-    }
-    return _with_rate(sweep(judged, "hot_slots", measures))
+    judged = with_previous_day_hot(_with_lists(reads, as_id_lists(personal)), reads, size)
+
+    def measures(hot_slots: int) -> dict[str, str]:
+        in_personal = f"array_position(news_ids, news_id) BETWEEN 1 AND {personal_slots(size, hot_slots)}"
+        in_hot = f"array_position(hot, news_id) BETWEEN 1 AND {hot_slots}"
+        return {"evaluated": "count(*)", "hits": f"count_if({in_personal} OR {in_hot})"}
+
+    return _with_rate(sweep(judged, "hot_slots", {hot_slots: measures(hot_slots) for hot_slots in range(size + 1)}))
 
 
 def list_lengths(reads: DataFrame, personal: DataFrame, longest: int) -> DataFrame:
     """The hit rate and the number of distinct articles shown for every list length up to `longest`."""
-    personal = materialize(personal)
-    hit_at = F.array_position("news_ids", F.col("news_id")).alias("hit_at")
-    judged = lookup(reads, as_id_lists(personal), REQUEST).groupBy(hit_at).agg(F.count("*").alias("reads"))
-    shown = explode_picks(personal).groupBy("news_id").agg(F.min("rank").alias("shown_at"))
+    lists = materialize(as_id_lists(personal))
+    judged = _with_lists(reads, lists).groupBy(F.expr("array_position(news_ids, news_id) AS hit_at")).count()
+    entries = lists.selectExpr("posexplode(news_ids) AS (position, news_id)")
+    shown = entries.groupBy("news_id").agg(F.expr("min(position) + 1 AS shown_at"))
     measures = {
         length: {
-            "evaluated": total("reads"),
-            "hits": total(F.when(F.col("hit_at").between(1, length), F.col("reads"))),
-            "articles_shown": F.count_if(F.col("shown_at") <= length),
+            "evaluated": total("count"),
+            "hits": total("count", where=f"hit_at BETWEEN 1 AND {length}"),
+            "articles_shown": f"count_if(shown_at <= {length})",
         }
         for length in range(1, longest + 1)
     }
-    swept = sweep(judged.unionByName(shown, allowMissingColumns=True), "list_length", measures)
+    swept = sweep(stack([judged, shown]), "list_length", measures)
     return _with_rate(swept).select("list_length", "evaluated", "hits", "hit_rate", "articles_shown")
 
 
 def scorecard(reads: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
     """One row per named recommender, with its hit rate over all `reads` and its coverage.
 
-    Lists of `news_ids` may be keyed by request or by user alone. Unlike in `hit_rate`, a read without a
-    list counts as a miss, so that a recommender gains nothing by serving only the easy requests.
+    Lists of `news_ids` are made for the requests or the users of `reads`. Unlike in `hit_rate`, a read
+    without a list counts as a miss, so that a recommender gains nothing by serving only the easy requests.
     """
-    figures = None
-    for name, offered in lists.items():
-        on = [key for key in REQUEST if key in offered.columns]
-        served = offered.join(reads.select(*on).distinct(), on, "left_semi")
-        shown = served.select(F.explode("news_ids")).distinct().agg(F.count("*").alias("articles_shown"))
-        own = hit_rate(reads, offered, on=on).unionByName(shown, allowMissingColumns=True)
-        own = own.withColumn("recommender", F.lit(name))
-        figures = own if figures is None else figures.unionByName(own)
-    counts = ["test_reads", "evaluated", "hits", "articles_shown"]
-    table = figures.groupBy("recommender").agg(*(total(name).alias(name) for name in counts))
-    return _with_rate(table, base="test_reads").withColumn("read_coverage", F.try_divide("evaluated", "test_reads"))
+
+    def figures(name: str, offered: DataFrame) -> DataFrame:
+        hits = hit_rate(reads, offered, on=[key for key in REQUEST if key in offered.columns])
+        shown = offered.selectExpr("explode(news_ids)").distinct().selectExpr("count(*) AS articles_shown")
+        return stack([hits, shown]).withColumn("recommender", F.lit(name))
+
+    counts = ("test_reads", "evaluated", "hits", "articles_shown")
+    table = stack(map(figures, lists, lists.values())).groupBy("recommender")
+    table = _with_rate(table.agg(*(F.expr(f"{total(name)} AS {name}") for name in counts)), base="test_reads")
+    return table.selectExpr("*", "try_divide(evaluated, test_reads) AS read_coverage")

@@ -1,62 +1,58 @@
 """How many articles the freshness window opens to a request, counted without pairing the two."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.defaults import DAY, FRESH_WINDOW
-from clickrank.functions.times import is_fresh
+from clickrank.functions.times import age, is_fresh
 from clickrank.operators.evaluation import sweep, total
-from clickrank.operators.joins import lookup
+from clickrank.operators.joins import lookup, stack
 from clickrank.operators.ordered import running
 from clickrank.operators.reads import REQUEST, requests
+from clickrank.sources.scratch import materialize
 
 
-def _published_before(probes: DataFrame, articles: DataFrame, latest: dict[str, Column] | None = None) -> DataFrame:
-    """Add to rows of `read_time, back` how many articles were `published` before `read_time - back`."""
-    releases = articles.groupBy(F.col("pub_time").alias("instant")).agg(
-        F.count("*").alias("released"), F.min("news_id").alias("first_id")
-    )
-    timeline = probes.withColumn("instant", F.col("read_time") - F.col("back")).unionByName(
-        releases, allowMissingColumns=True
-    )
-    # Probes have no `released`, and nulls sort first: a release at the very instant is not yet counted.
-    counted = running(timeline, [], ["instant", "released", "back"], {"published": F.col("released")}, latest)
-    return counted.where(F.col("released").isNull())
+def _count_before(probes: DataFrame, happenings: DataFrame, **latest: str) -> DataFrame:
+    """Add to probes of `instant, shift` how many of the `events` of `happenings` lie at `earlier` instants."""
+    # Probes have no `events`, and nulls sort first: what happens at the very instant is not yet counted.
+    counted = running(stack([probes, happenings]), [], ["instant", "events", "shift"], {"earlier": "events"}, latest)
+    return counted.where("events IS NULL")
 
 
 def candidate_counts(reads: DataFrame, articles: DataFrame, window: int = FRESH_WINDOW) -> DataFrame:
     """Per request: its number of `candidates`, the `newest_id`, and whether an article read was `reachable`."""
-    edges = reads.select("read_time").distinct().withColumn("back", F.explode(F.lit([0, window - 1])))
-    counted = _published_before(edges, articles, latest={"newest_id": F.col("first_id")})
-    is_upper_edge = F.col("back") == 0
+    dated = lookup(reads, articles.select("news_id", "pub_time"), "news_id", "left")
+    moments = materialize(dated.groupBy(*REQUEST).agg((F.count_if(is_fresh(window)) > 0).alias("reachable")))
+
+    edges = moments.select("read_time").distinct().selectExpr("*", f"explode(array(0, {1 - window})) AS shift")
+    releases = articles.groupBy(F.expr("pub_time AS instant"))
+    releases = releases.agg(F.expr("count(*) AS events"), F.expr("min(news_id) AS first_id"))
+    counted = _count_before(edges.selectExpr("*", "read_time + shift AS instant"), releases, newest_id="first_id")
     seconds = counted.groupBy("read_time").agg(
-        (F.max("published") - F.min("published")).alias("candidates"),
-        F.max(F.when(is_upper_edge, F.col("newest_id"))).alias("newest_id"),
+        F.expr("max(earlier) - min(earlier) AS candidates"),
+        F.expr("max(newest_id) FILTER (WHERE shift = 0) AS newest_id"),
+    )
+    return lookup(moments, seconds, "read_time").selectExpr(
+        *REQUEST, "candidates", "if(candidates > 0, newest_id, NULL) AS newest_id", "reachable"
     )
-    dated = lookup(reads, articles.select("news_id", "pub_time"), "news_id", "left")
-    moments = dated.groupBy(*REQUEST).agg((F.count_if(is_fresh(window)) > 0).alias("reachable"))
-    newest = F.when(F.col("candidates") > 0, F.col("newest_id")).alias("newest_id")
-    return lookup(moments, seconds, "read_time").select(*REQUEST, "candidates", newest, "reachable")
 
 
 def window_tradeoff(reads: DataFrame, articles: DataFrame, longest_days: int = 10) -> DataFrame:
     """For windows of 1 to `longest_days` days: the pairs there are to score and the reads within reach."""
     windows = {days: days * DAY for days in range(1, longest_days + 1)}
-    seconds = requests(reads).groupBy("read_time").agg(F.count("*").alias("requests"))
-    edges = seconds.withColumn("back", F.explode(F.lit([0, *(window - 1 for window in windows.values())])))
-    pairs = _published_before(edges, articles).groupBy("back")
-    pairs = pairs.agg(F.sum(F.col("requests") * F.col("published")).alias("pairs"))
-    dated = lookup(reads, articles.select("news_id", "pub_time"), "news_id", "left").select("read_time", "pub_time")
-
-    def pairs_older_than(back: int) -> Column:
-        return total(F.when(F.col("back") == back, F.col("pairs")))
-
-    measures = {
-        days: {
-            "candidate_pairs": pairs_older_than(0) - pairs_older_than(window - 1),
-            "reachable_reads": F.count_if(is_fresh(window)),
-            "reachable_share": F.try_divide(F.count_if(is_fresh(window)), F.count("read_time")),
+    seconds = materialize(requests(reads).groupBy(F.expr("read_time AS instant")).agg(F.expr("count(*) AS events")))
+    edges = articles.groupBy("pub_time").count().withColumn("shift", F.explode(F.lit([1, *windows.values()])))
+    counted = _count_before(edges.selectExpr("count", "shift", "pub_time + shift AS instant"), seconds)
+    # For each shift, the pairs of an article and a request that comes less than that long after it.
+    pairs = counted.groupBy("shift").agg(F.expr("sum(count * CAST(earlier AS decimal(19, 0))) AS pairs"))
+    ages = lookup(reads, articles.select("news_id", "pub_time"), "news_id", "left").withColumn("age", age())
+
+    def measures(window: int) -> dict[str, str]:
+        reachable = f"count_if(age > 0 AND age < {window})"
+        return {
+            "candidate_pairs": f"bigint({total('pairs', f'shift = {window}')} - {total('pairs', 'shift = 1')})",
+            "reachable_reads": reachable,
+            "reachable_share": f"try_divide({reachable}, count(line_no))",
         }
-        for days, window in windows.items()
-    }
-    return sweep(dated.unionByName(pairs, allowMissingColumns=True), "window_days", measures)
+
+    return sweep(stack([ages, pairs]), "window_days", {days: measures(window) for days, window in windows.items()})

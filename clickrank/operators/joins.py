@@ -1,9 +1,9 @@
-"""The join used wherever one key may hold a large share of the rows."""
+"""Joins that hold up when one key has a large share of the rows, and unions."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -19,13 +19,17 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     for key in keys:
         if facts.schema[key].dataType.simpleString() != table.schema[key].dataType.simpleString():
             raise TypeError(f"The join key {key} must have the same type on both sides.")
-    route = F.hash(*keys)
-    joined = facts.withColumn("_route", route).join(table.withColumn("_route", route), [*keys, "_route"], how)
-    return joined.drop("_route")
+    route = f"hash({', '.join(keys)}) AS _route"
+    return facts.selectExpr("*", route).join(table.selectExpr("*", route), [*keys, "_route"], how).drop("_route")
 
 
 def flag_members(facts: DataFrame, members: DataFrame, on: str | Sequence[str], name: str) -> DataFrame:
     """Add the boolean column `name`: whether `members` has a row with the fact's key."""
     keys = [on] if isinstance(on, str) else list(on)
-    flags = members.select(*keys).distinct().withColumn(name, F.lit(True))
-    return lookup(facts, flags, keys, "left").withColumn(name, F.col(name).isNotNull())
+    flags = members.selectExpr(*keys).distinct().selectExpr("*", "true AS _found")
+    return lookup(facts, flags, keys, "left").selectExpr("* EXCEPT (_found)", f"_found IS NOT NULL AS {name}")
+
+
+def stack(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all parts, with nulls in the columns that a part lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

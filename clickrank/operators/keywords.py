@@ -4,86 +4,70 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.defaults import SCORE_DECIMALS
 from clickrank.functions.text import split_words
 from clickrank.operators.joins import flag_members, lookup
-from clickrank.operators.ranking import explode_picks, top_k
+from clickrank.operators.leaders import Leaders
+from clickrank.operators.ranking import first_copies, top_k
 from clickrank.operators.tfidf import plain_weights
-from clickrank.operators.tiles import Leaders, TileSize, Tiling, chunks
+from clickrank.operators.tiles import TileSize, Tiling, chunks
 from clickrank.operators.word_index import WordIndex, number_words
-from clickrank.session import run_together
-from clickrank.sources.scratch import materialize
+from clickrank.session import run_together, task_count
+from clickrank.sources.scratch import measured
 
 ARTICLE_KEYWORDS = 20
 USER_KEYWORDS = 10
 RECOMMENDATIONS = 20
 
-# A keyword of more articles than this is matched in tiles instead of by a join.
+# A keyword of more articles than this is common, and is matched in tiles instead of by a join.
 MAX_JOIN_FAN_OUT = 256
 
 _TILE_SIZE = TileSize(queries=16_384, articles=16_384)
-
-
-def _heaviest_first() -> list[Column]:
-    return [F.desc("weight"), F.col("word")]
+_HEAVIEST_FIRST = "weight DESC, word"
 
 
 def of_articles(articles: DataFrame, k: int = ARTICLE_KEYWORDS) -> DataFrame:
     """`side, news_id, rank, word, weight`: each article's heaviest words, weighed within its side."""
-    weights = plain_weights(articles, "news_id", split_words(F.col("words")), ["side"]).select(
-        "side", "news_id", F.col("term").alias("word"), F.round("weight", SCORE_DECIMALS).alias("weight")
+    weights = plain_weights(articles, ["news_id"], split_words(F.col("words")), ["side"]).selectExpr(
+        "side", "news_id", "term AS word", f"round(weight, {SCORE_DECIMALS}) AS weight"
     )
-    return top_k(weights, ["side", "news_id"], _heaviest_first(), k).select("side", "news_id", "rank", "word", "weight")
+    return top_k(weights, ["news_id", "side"], _HEAVIEST_FIRST, k).select("side", "news_id", "rank", "word", "weight")
 
 
 def of_users(reads: DataFrame, keywords: DataFrame, k: int = USER_KEYWORDS) -> DataFrame:
     """`user_id, rank, word, weight`: the heaviest of the pooled keywords of all of a user's reads.
 
-    Entries are not merged, so a word may fill several ranks. They can only come from the `k` reads with
-    the heaviest first keyword, so the other reads are set aside before the pool is built.
+    Entries are not merged, so a word may fill several ranks. With reads placed by their first keyword,
+    each read ahead takes at least one rank, so the pool needs only `k` reads and ever less of each.
     """
-    leading = keywords.where(F.col("rank") == 1).select("news_id", "word", "weight")
-    strongest = top_k(lookup(reads, leading, "news_id"), ["user_id"], _heaviest_first(), k).select("user_id", "news_id")
-    pool = lookup(strongest, keywords.where(F.col("rank") <= k).select("news_id", "word", "weight"), "news_id")
-    return top_k(pool, ["user_id"], _heaviest_first(), k).select("user_id", "rank", "word", "weight")
+    leading = keywords.where("rank = 1").select("news_id", "word", "weight")
+    placed = top_k(lookup(reads, leading, "news_id"), ["user_id"], _HEAVIEST_FIRST, k, "place")
+    entries = keywords.where(f"rank <= {k}").select("news_id", "rank", "word", "weight")
+    pool = lookup(placed.select("user_id", "news_id", "place"), entries, "news_id").where(f"place + rank <= {k + 1}")
+    return top_k(pool.drop("rank"), ["user_id"], _HEAVIEST_FIRST, k).select("user_id", "rank", "word", "weight")
 
 
 def _overlap_tile(queries: pa.Table, articles: pa.Table, k: int) -> pa.Table:
     vocabulary, (wanted, offered) = number_words(queries, articles)
-    index, leaders = WordIndex(offered, len(vocabulary)), Leaders(len(wanted), k, decimals=0)
+    index, leaders = WordIndex(offered, len(vocabulary)), Leaders(np.full(len(wanted), k), decimals=0)
     for rows in chunks(len(wanted), index.rows_at_once):
         leaders.offer(rows, np.arange(index.size), index.products(wanted.take(rows)))
     return queries.select(["terms"]).append_column("picks", leaders.picks(articles["news_id"]))
 
 
-def _with_common_words(pairs: DataFrame, users: DataFrame, articles: DataFrame, k: int) -> DataFrame:
-    """Complete overlaps counted on rare words with the users' and articles' entries of common words.
-
-    An article that shares no rare word with a user can only be among their best `k` if it is among the
-    best `k` by common words alone. Those lists are made once per distinct set of common words.
-    """
-
-    def word_sets(entries: DataFrame, key: str) -> DataFrame:
-        return materialize(entries.groupBy(key).agg(F.sort_array(F.collect_list("word")).alias("terms")))
-
-    users, articles = run_together(
-        users.sparkSession, partial(word_sets, users, "user_id"), partial(word_sets, articles, "news_id")
-    )
-    both = lookup(pairs, users, "user_id", "left")
-    both = lookup(both, articles.withColumnRenamed("terms", "article_terms"), "news_id", "left")
-    shared = F.zeroifnull(F.array_size(F.array_intersect("terms", "article_terms")))
-    completed = both.select("user_id", "news_id", (F.col("overlap") + shared).alias("overlap"))
-
-    wanted, offered = users.select("terms").distinct(), top_k(articles, ["terms"], ["news_id"], k).drop("rank")
-    wanted, offered = (side.withColumn("cell", F.explode("terms")) for side in (wanted, offered))
-    lists = Tiling(wanted, offered, ["terms"], _TILE_SIZE).candidates(partial(_overlap_tile, k=k), ["terms"])
-    found = explode_picks(lists, "overlap").drop("rank").distinct()
-    best = lookup(users, top_k(found, ["terms"], [F.desc("overlap"), "news_id"], k), "terms")
-    candidates = completed.unionByName(best.select(*completed.columns))
-    return candidates.groupBy("user_id", "news_id").agg(F.max("overlap").alias("overlap"))
+def _best_by_common_words(users: DataFrame, articles: DataFrame, k: int) -> DataFrame:
+    """`user_id, offers`: the best `k` by common `terms` alone, searched once per distinct set of them."""
+    wanted = users.select("terms").distinct()
+    offered = first_copies(articles.where("size(terms) > 0").select("news_id", "terms"), ["terms"], k)
+    by_word = (side.selectExpr("*", "explode(terms) AS cell") for side in (wanted, offered))
+    tiling = Tiling(*by_word, ["terms"], _TILE_SIZE)
+    found = tiling.candidates(partial(_overlap_tile, k=k), ["terms"]).selectExpr("terms", "inline(picks)").distinct()
+    best = top_k(found, ["terms"], "score DESC, news_id", k).groupBy("terms")
+    lists = best.agg(F.expr("collect_list(struct(news_id, int(score) AS common, 0 AS rare)) AS offers"))
+    return lookup(users.where("size(terms) > 0"), lists.hint("merge"), "terms").select("user_id", "offers")
 
 
 def recommend(
@@ -92,17 +76,36 @@ def recommend(
     k: int = RECOMMENDATIONS,
     max_fan_out: int = MAX_JOIN_FAN_OUT,
 ) -> DataFrame:
-    """`user_id, rank, news_id, overlap`: the `k` articles sharing most distinct keywords, ties by lower id."""
-    users, articles = user_keywords.select("user_id", "word").distinct(), article_keywords.select("news_id", "word")
-    crowded = articles.groupBy("word").count().where(F.col("count") > max_fan_out)
-    common = materialize(crowded.join(users.select("word").distinct(), "word").select("word"))
+    """`user_id, rank, news_id, overlap`: the `k` articles sharing most distinct keywords, ties by lower id.
+
+    A user meets every article that shares a rare word with them. Any other article can only be among
+    their best `k` if it is among the best `k` by common words alone. So the result is exact, and no user
+    has more offers than `max_fan_out` per keyword and `k`.
+    """
+    spark = user_keywords.sparkSession
+    common = article_keywords.groupBy("word").count().where(f"count > {max_fan_out}")
+
+    def word_sets(keywords: DataFrame, key: str) -> tuple[DataFrame, dict]:
+        sets = lookup(keywords, common, "word", "left").groupBy(key)
+        rare_words = F.expr("collect_set(word) FILTER (WHERE count IS NULL) AS rare_words")
+        terms = F.expr("sort_array(collect_set(word) FILTER (WHERE count IS NOT NULL)) AS terms")
+        return measured(sets.agg(rare_words, terms), common_words="sum(size(terms))")
+
+    (users, held), (articles, _) = run_together(
+        spark, partial(word_sets, user_keywords, "user_id"), partial(word_sets, article_keywords, "news_id")
+    )
+    postings = articles.selectExpr("explode(rare_words) AS word", "struct(news_id, terms) AS holder").groupBy("word")
+    postings = postings.agg(F.expr("collect_list(holder) AS holders")).hint("merge")
+    shared = "if(size(terms) = 0, 0, size(array_intersect(terms, holder.terms)))"
+    offers = lookup(users.selectExpr("user_id", "terms", "explode(rare_words) AS word"), postings, "word").selectExpr(
+        "user_id", f"transform(holders, holder -> struct(holder.news_id, {shared} AS common, 1 AS rare)) AS offers"
+    )
+    if held["common_words"]:
+        offers = offers.union(_best_by_common_words(users, articles, k))
 
-    matches = lookup(users, lookup(articles, common, "word", "left_anti"), "word")
-    pairs = matches.groupBy("user_id", "news_id").agg(F.count("*").alias("overlap"))
-    if not common.isEmpty():
-        pairs = _with_common_words(pairs, *(lookup(side, common, "word") for side in (users, articles)), k)
-    best = top_k(pairs, ["user_id"], [F.desc("overlap"), "news_id"], k)
-    return best.select("user_id", "rank", "news_id", F.col("overlap").cast("int"))
+    pairs = offers.repartition(task_count(spark), "user_id").selectExpr("user_id", "inline(offers)")
+    overlaps = pairs.groupBy("user_id", "news_id").agg(F.expr("int(sum(rare) + max(common)) AS overlap"))
+    return top_k(overlaps, ["user_id"], "overlap DESC, news_id", k).select("user_id", "rank", "news_id", "overlap")
 
 
 def mark_read(recommendations: DataFrame, reads: DataFrame) -> DataFrame:
@@ -113,11 +116,8 @@ def mark_read(recommendations: DataFrame, reads: DataFrame) -> DataFrame:
 
 def true_positives(marked: DataFrame, reads: DataFrame) -> DataFrame:
     """`user_id, true_positives, precision, recall` of recommendations that `mark_read` has marked."""
-    outcomes = marked.groupBy("user_id").agg(F.count_if("was_read").alias("true_positives"), F.count("*").alias("listed"))
-    relevant = reads.groupBy("user_id").agg(F.count_distinct("news_id").alias("relevant"))
-    return outcomes.join(relevant, "user_id").select(
-        "user_id",
-        "true_positives",
-        (F.col("true_positives") / F.col("listed")).alias("precision"),
-        (F.col("true_positives") / F.col("relevant")).alias("recall"),
+    outcomes = marked.groupBy("user_id").agg(F.expr("count_if(was_read) AS hits"), F.expr("count(*) AS listed"))
+    relevant = reads.groupBy("user_id").agg(F.expr("count(DISTINCT news_id) AS relevant"))
+    return outcomes.join(relevant, "user_id").selectExpr(
+        "user_id", "hits AS true_positives", "hits / listed AS precision", "hits / relevant AS recall"
     )

@@ -1,0 +1,82 @@
+"""The running top-k lists of the queries in one tile."""
+
+import numpy as np
+import pyarrow as pa
+
+from clickrank.defaults import SCORE_DECIMALS
+from clickrank.operators.tiles import whole
+
+# More articles than any tile holds, and few enough for a packed key to stay exact in a double.
+_POSITIONS = 2**22
+
+
+def cells(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of every true cell, row by row."""
+    return np.divmod(np.flatnonzero(mask), mask.shape[1])
+
+
+class Leaders:
+    """For each query, the best articles offered so far: highest rounded score first, ties by lower id.
+
+    Queries and articles are named by their row in the tile, where articles are in id order. Score and row
+    are packed into one number, so that a plain partial sort also breaks the ties.
+
+    Args:
+        depths: the length of each query's list.
+        above: only higher scores enter a list.
+    """
+
+    def __init__(self, depths: np.ndarray, above: float = -np.inf, decimals: int = SCORE_DECIMALS):
+        self._k, self._above, self._scale = int(depths.max()), above, 10.0**decimals
+        # Plus infinity occupies the places that a shorter list does not have.
+        self._keys = np.where(np.arange(self._k) < depths[:, None], -np.inf, np.inf)
+
+    def bar(self, rows: np.ndarray) -> np.ndarray:
+        """Per query, a score that an article has to exceed to enter its list, even on a tie."""
+        return np.maximum(self._scores(self._keys[rows].min(axis=1)) - 1 / self._scale, self._above)
+
+    def contenders(self, rows: np.ndarray, estimates: np.ndarray, error: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """The few cells of a matrix of scores, each within `error` of the truth, that could enter a list."""
+        groups = min(max(4 * self._k, 32), estimates.shape[1])
+        grouped = estimates[:, : estimates.shape[1] // groups * groups].reshape(len(rows), -1, groups)
+        # The k-th best of some of the scores is at most the k-th best of all.
+        known = np.hstack([self._scores(self._keys[rows]), grouped.max(axis=1) - error])
+        bar = np.maximum(np.partition(known, -self._k, axis=1)[:, -self._k] - 2 / self._scale, self._above)
+        return cells(estimates > (bar - error).astype(estimates.dtype)[:, None])
+
+    def offer(self, rows: np.ndarray, articles: np.ndarray, scores: np.ndarray) -> None:
+        """Consider a matrix of scores, one row per query. Minus infinity stands for a pair without score."""
+        if len(articles) <= 16 * self._k:
+            self._admit(rows, self._packed(articles, scores))
+        else:
+            row, column = self.contenders(rows, scores)
+            self.offer_pairs(rows[row], articles[column], scores[row, column])
+
+    def offer_pairs(self, rows: np.ndarray, articles: np.ndarray, scores: np.ndarray) -> None:
+        """Consider single (query, article, score) triples, sorted by query."""
+        is_first = np.diff(rows, prepend=-1) > 0
+        firsts, line = np.flatnonzero(is_first), np.cumsum(is_first) - 1
+        place = np.arange(len(rows)) - firsts[line]
+        keys = np.full((len(firsts), place.max(initial=0) + 1), -np.inf)
+        keys[line, place] = self._packed(articles, scores)
+        self._admit(rows[firsts], keys)
+
+    def picks(self, ids: pa.ChunkedArray) -> pa.Array:
+        """Each query's list of `news_id, score`, best first."""
+        keys = np.sort(self._keys, axis=1)[:, ::-1]
+        scores = self._scores(keys)
+        kept = (scores > self._above) & (scores < np.inf)
+        articles = (-keys[kept] % _POSITIONS).astype(np.int64)
+        # Adding zero turns a negative zero into a plain one.
+        entries = [whole(ids).take(articles), pa.array(scores[kept] + 0.0)]
+        offsets = np.append(0, np.cumsum(kept.sum(axis=1))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(entries, ["news_id", "score"]))
+
+    def _packed(self, articles: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        return np.rint(scores * self._scale) * _POSITIONS - articles
+
+    def _scores(self, keys: np.ndarray) -> np.ndarray:
+        return np.ceil(keys / _POSITIONS) / self._scale
+
+    def _admit(self, rows: np.ndarray, keys: np.ndarray) -> None:
+        self._keys[rows] = np.partition(np.hstack([self._keys[rows], keys]), -self._k, axis=1)[:, -self._k :]

@@ -6,27 +6,26 @@ from pyspark.sql import functions as F
 from clickrank.functions.text import split_words, whole_number, whole_part
 from clickrank.operators.screening import Screened
 
+_IS_SHORT = "size(split(line_text, ',', 3)) < 3"
 
-def _fields() -> Column:
-    return F.split("line_text", ",", 4)
 
-
-def _field(position: int) -> Column:
-    return F.get(_fields(), position)
+def _first_fields() -> list[Column]:
+    fields = F.split("line_text", ",", 4)
+    return [F.get(fields, position) for position in range(3)]
 
 
 def read_records(lines: DataFrame) -> Screened:
     """Parse `user,article,time`."""
-    values = {name: whole_number(_field(at)) for at, name in enumerate(("user_id", "news_id", "read_time"))}
-    unreadable = F.col("user_id").isNull() | F.col("news_id").isNull() | F.col("read_time").isNull()
-    parsed = lines.select("line_no", "line_text").withColumns(values)
-    return Screened(parsed, {"short": F.size(_fields()) < 3, "bad_number": unreadable})
+    values = dict(zip(("user_id", "news_id", "read_time"), map(whole_number, _first_fields())))
+    faults = {"short": _IS_SHORT, "bad_number": "user_id IS NULL OR news_id IS NULL OR read_time IS NULL"}
+    return Screened(lines.select("line_no", "line_text").withColumns(values), faults)
 
 
 def corpus_records(lines: DataFrame) -> Screened:
     """Parse `article,words,time`, where the time may be written as a decimal."""
-    values = {"news_id": whole_number(_field(0)), "words": split_words(_field(1)), "pub_time": whole_part(_field(2))}
-    faults = {"short": F.size(_fields()) < 3, "bad_id": F.col("news_id").isNull(), "bad_time": F.col("pub_time").isNull()}
+    article, words, time = _first_fields()
+    values = {"news_id": whole_number(article), "words": split_words(words), "pub_time": whole_part(time)}
+    faults = {"short": _IS_SHORT, "bad_id": "news_id IS NULL", "bad_time": "pub_time IS NULL"}
     return Screened(lines.select("line_no", "line_text").withColumns(values), faults)
 
 

@@ -7,96 +7,81 @@ that crosses a cut takes one row of carried values with it.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.sources.scratch import materialize
 
-
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    totals: Mapping[str, Column] | None = None,
-    latest: Mapping[str, Column] | None = None,
+    totals: Mapping[str, str] | None = None,
+    latest: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add to every row what came before it in its group.
 
     Args:
         keys: the columns that form a group; none for one sequence over all rows.
         order: columns that put the rows of a group in order, without ties.
-        totals: new columns holding the sum of an expression over the earlier rows, or 0.
-        latest: new columns holding the last non-null value of an expression on the earlier rows.
+        totals: new columns holding the sum of a SQL expression over the earlier rows, or 0.
+        latest: new columns holding the last non-null value of a SQL expression on the earlier rows.
     """
-    totals, latest = dict(totals or {}), dict(latest or {})
-    names = [*totals, *latest]
+    totals = totals or {}
+    sources = {**totals, **(latest or {})}
+    group = f"struct({', '.join(keys)})" if keys else "true"
 
-    def fold(name: str, value: Column, window: WindowSpec) -> Column:
-        return (F.sum(value) if name in totals else F.last(value, ignorenulls=True)).over(_before(window))
+    def fold(name: str, value: str, window: str) -> str:
+        aggregate = f"sum({value})" if name in totals else f"last_value({value}) IGNORE NULLS"
+        return f"{aggregate} OVER ({window} {_EARLIER_ROWS})"
 
-    def combine(name: str, earlier: str, later: str) -> Column:
-        if name in totals:
-            return F.coalesce(earlier, F.lit(0)) + F.coalesce(later, F.lit(0))
-        return F.coalesce(later, earlier)
+    def combine(name: str, earlier: str, later: str) -> str:
+        return f"ifnull({earlier}, 0) + ifnull({later}, 0)" if name in totals else f"coalesce({later}, {earlier})"
 
-    in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
+    in_slice = f"PARTITION BY {', '.join(['_slice', *keys])} ORDER BY {', '.join(order)}"
+    cut = rows.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS _slice")
     # The cuts come from a sample, so the slices are written down before anything reads them twice.
     sliced = materialize(
-        rows.repartitionByRange(*keys, *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_whole": F.lit(True)})
-        .withColumns({name: fold(name, value, in_slice) for name, value in (totals | latest).items()})
-        .withColumn("_ends_slice", F.lead(F.lit(False), 1, True).over(in_slice))
+        cut.selectExpr(
+            "*",
+            f"lead(false, 1, true) OVER ({in_slice}) AS _ends_slice",
+            *(f"{fold(name, value, in_slice)} AS {name}" for name, value in sources.items()),
+        )
     )
 
-    group = list(keys) or ["_whole"]
-    across_slices = Window.partitionBy(*group).orderBy("_slice")
-    carried = (
-        sliced.where("_ends_slice")
-        .withColumns({f"_own_{name}": value for name, value in (totals | latest).items()})
-        .select(
-            F.struct("_slice", *group).alias("_target"),
-            F.row_number().over(across_slices).alias("_nth_slice"),
-            *(fold(name, combine(name, name, f"_own_{name}"), across_slices).alias(f"_carried_{name}") for name in names),
-        )
-        .where(F.col("_nth_slice") > 1)
+    across_slices = "PARTITION BY _group ORDER BY _slice"
+    ends = sliced.where("_ends_slice").selectExpr(
+        "_slice", f"{group} AS _group", *(f"{combine(name, name, value)} AS {name}" for name, value in sources.items())
+    )
+    carried = ends.selectExpr(
+        "_slice",
+        "_group",
+        f"row_number() OVER ({across_slices}) > 1 AS _crosses_cut",
+        *(f"{fold(name, name, across_slices)} AS _carried_{name}" for name in sources),
     )
-    # Only one key can cross a cut, so `carried` has fewer rows than there are shuffle partitions.
-    joined = sliced.join(F.broadcast(carried), F.struct("_slice", *group) == F.col("_target"), "left")
-    return joined.select(*rows.columns, *(combine(name, f"_carried_{name}", name).alias(name) for name in names))
+    # Only one group can cross a cut, so fewer rows are broadcast than there are shuffle partitions.
+    joined = sliced.join(F.broadcast(carried.where("_crosses_cut")), "_slice", "left")
+    carry = {name: f"if({group} = _group, _carried_{name}, NULL)" for name in sources}
+    return joined.selectExpr(*rows.columns, *(f"{combine(name, carry[name], name)} AS {name}" for name in sources))
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group 1, 2, 3 and so on, in the bigint column `name`."""
-    return running(rows, keys, order, totals={name: F.lit(1)}).withColumn(name, F.col(name) + 1)
+    return running(rows, keys, order, totals={name: "1"}).selectExpr(*rows.columns, f"{name} + 1 AS {name}")
 
 
-def asof_join(
-    probes: DataFrame,
-    events: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    totals: Mapping[str, Column] | None = None,
-    latest: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Add to every probe the `totals` and `latest` values of its key's events at strictly earlier times.
+def asof_join(probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, **latest: str) -> DataFrame:
+    """Add to every probe the `latest` values of columns of its key's events at strictly earlier times.
 
-    Each side holds at most one row per key and time, so aggregate first. The expressions are those of
-    `running` and refer to columns of `events`.
+    Each side holds at most one row per key and time, so aggregate first.
     """
-    totals, latest = dict(totals or {}), dict(latest or {})
-    values = [value.alias(f"_event_{name}") for name, value in (totals | latest).items()]
-    timeline = probes.withColumn("_is_event", F.lit(False)).unionByName(
-        events.select(*keys, time, F.lit(True).alias("_is_event"), *values), allowMissingColumns=True
-    )
-    answered = running(
-        timeline,
-        keys,
-        [time, "_is_event"],
-        totals={name: F.col(f"_event_{name}") for name in totals},
-        latest={name: F.col(f"_event_{name}") for name in latest},
+    sources = {name: f"_event_{name}" for name in latest}
+    values = (f"{column} AS {sources[name]}" for name, column in latest.items())
+    timeline = probes.selectExpr("*", "false AS _is_event").unionByName(
+        events.selectExpr(*keys, time, "true AS _is_event", *values), allowMissingColumns=True
     )
-    return answered.where(~F.col("_is_event")).select(*probes.columns, *totals, *latest)
+    answered = running(timeline, keys, [time, "_is_event"], latest=sources)
+    return answered.where("NOT _is_event").selectExpr(*probes.columns, *latest)

@@ -1,6 +1,6 @@
 """How much articles are read: overall, per day, and as daily hot lists."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.defaults import HOT_SLOTS, SPLIT_TIME
@@ -11,50 +11,48 @@ from clickrank.operators.ranking import list_by, top_k
 
 def total_reads(reads: DataFrame) -> DataFrame:
     """`news_id, reads`."""
-    return reads.groupBy("news_id").agg(F.count("*").alias("reads"))
+    return reads.groupBy("news_id").agg(F.expr("count(*) AS reads"))
 
 
 def daily_reads(reads: DataFrame) -> DataFrame:
     """`news_id, read_day, day_reads`."""
-    return reads.groupBy("news_id", read_day().alias("read_day")).agg(F.count("*").alias("day_reads"))
+    return reads.groupBy("news_id", read_day()).agg(F.expr("count(*) AS day_reads"))
 
 
 def reads_by_period(reads: DataFrame, split_time: int = SPLIT_TIME) -> DataFrame:
     """Each article's train reads, test reads and reads by new users, and its distinct readers."""
-    is_train = F.col("read_time") < split_time
-    pairs = reads.groupBy("news_id", "user_id").agg(
-        F.count_if(is_train).alias("before"), F.count_if(~is_train).alias("after")
-    )
-    flagged = flag_members(pairs, reads.where(is_train), "user_id", "is_old")
-    return flagged.groupBy("news_id").agg(
-        F.sum("before").alias("train_reads"),
-        F.sum(F.when(F.col("is_old"), F.col("after")).otherwise(0)).alias("test_reads"),
-        F.sum(F.when(~F.col("is_old"), F.col("after")).otherwise(0)).alias("new_user_reads"),
-        F.count("*").alias("readers"),
+    is_train = f"read_time < {split_time}"
+    return (
+        flag_members(reads, reads.where(is_train), "user_id", "is_old")
+        .groupBy("news_id")
+        .agg(
+            F.expr(f"count_if({is_train}) AS train_reads"),
+            F.expr(f"count_if(is_old AND NOT {is_train}) AS test_reads"),
+            F.expr("count_if(NOT is_old) AS new_user_reads"),
+            F.expr("count(DISTINCT user_id) AS readers"),
+        )
     )
 
 
 def daily_trend(reads: DataFrame) -> DataFrame:
     """Daily reads beside the previous day's and the running total. An article has one row per day at most."""
-    by_day = Window.partitionBy("news_id").orderBy("read_day")
-    read_yesterday = F.lag("read_day").over(by_day) == F.date_sub("read_day", 1)
-    return daily_reads(reads).select(
+    by_day = "OVER (PARTITION BY news_id ORDER BY read_day)"
+    return daily_reads(reads).selectExpr(
         "*",
-        F.when(read_yesterday, F.lag("day_reads").over(by_day)).otherwise(0).alias("previous_day_reads"),
-        F.sum("day_reads").over(by_day).alias("reads_to_date"),
+        f"if(lag(read_day) {by_day} = read_day - 1, lag(day_reads) {by_day}, 0) AS previous_day_reads",
+        f"sum(day_reads) {by_day} AS reads_to_date",
     )
 
 
 def hottest(daily: DataFrame, k: int = HOT_SLOTS) -> DataFrame:
     """The `k` most read articles of each day of `daily_reads`, ties by lower id."""
-    ranked = top_k(daily, ["read_day"], [F.desc("day_reads"), "news_id"], k)
-    return ranked.select("read_day", "rank", "news_id", "day_reads")
+    return top_k(daily, ["read_day"], "day_reads DESC, news_id", k).select("read_day", "rank", "news_id", "day_reads")
 
 
 def with_previous_day_hot(rows: DataFrame, reads: DataFrame, k: int = HOT_SLOTS) -> DataFrame:
     """Add `hot`: the `k` articles most read in `reads` on the day before the row's `read_time`, if any."""
-    served_on = F.date_add("read_day", 1).alias("_served_on")
-    lists = hottest(daily_reads(reads), k).groupBy(served_on).agg(list_by(["rank"], "news_id").alias("hot"))
+    lists = hottest(daily_reads(reads), k).groupBy(F.expr("read_day + 1 AS _served_on"))
+    lists = lists.agg(list_by(["rank"], "news_id").alias("hot"))
     # One list of k ids per calendar day, whatever the size of the log.
-    joined = rows.join(F.broadcast(lists), read_day() == F.col("_served_on"), "left")
-    return joined.withColumn("hot", F.coalesce("hot", F.array())).drop("_served_on")
+    joined = rows.withColumn("_served_on", read_day()).join(F.broadcast(lists), "_served_on", "left")
+    return joined.selectExpr(*rows.columns, "ifnull(hot, array()) AS hot")

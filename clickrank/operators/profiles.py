@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.defaults import VECTOR_SIZE
 from clickrank.functions.times import read_day
-from clickrank.functions.vectors import elements, is_complete
+from clickrank.functions.vectors import is_complete
 from clickrank.operators.joins import lookup
 
 
@@ -22,13 +22,13 @@ class Catalogue:
     @classmethod
     def from_store(cls, vectors: DataFrame, size: int = VECTOR_SIZE) -> "Catalogue":
         """Take stored vectors, treating those of another length or with gaps as missing."""
-        usable = F.when(is_complete(F.col("vec"), size), F.col("vec"))
+        usable = F.when(is_complete("vec", size), F.col("vec"))
         return cls(vectors.select("news_id", "pub_time", usable.alias("vec")), size)
 
     @property
     def vectors(self) -> DataFrame:
         """`news_id, vec` of the articles that have a vector."""
-        return self.articles.select("news_id", "vec").where(F.col("vec").isNotNull())
+        return self.articles.select("news_id", "vec").where("vec IS NOT NULL")
 
     @property
     def sum_columns(self) -> list[str]:
@@ -37,29 +37,31 @@ class Catalogue:
 
     def sums(self) -> list[Column]:
         """Aggregates over the column `vec` that give `sum_columns`."""
-        aggregates = [F.count("vec"), *map(F.sum, elements(F.col("vec"), self.size))]
-        return [aggregate.alias(name) for aggregate, name in zip(aggregates, self.sum_columns)]
+        aggregates = ["count(vec)", *(f"sum(vec[{position}])" for position in range(self.size))]
+        return [F.expr(f"{aggregate} AS {name}") for aggregate, name in zip(aggregates, self.sum_columns)]
 
-    def mean(self) -> Column:
-        """The `profile` that follows from `sum_columns`; null without any vector."""
-        count, *totals = map(F.col, self.sum_columns)
-        return F.when(count > 0, F.array(*(F.try_divide(total, count) for total in totals))).alias("profile")
+    def mean(self, prefix: str = "") -> Column:
+        """The `profile` that follows from `sum_columns`, named with a `prefix`; null without any vector."""
+        count, *totals = (prefix + name for name in self.sum_columns)
+        means = ", ".join(f"try_divide({total}, {count})" for total in totals)
+        return F.expr(f"if({count} > 0, array({means}), NULL) AS profile")
 
 
-def vector_sums(reads: DataFrame, catalogue: Catalogue, keys: Sequence[Column | str]) -> DataFrame:
-    """The catalogue's `sum_columns` for each group of reads, also for groups without any vector."""
+def _vector_sums(reads: DataFrame, catalogue: Catalogue, keys: Sequence[Column | str]) -> DataFrame:
     return lookup(reads, catalogue.vectors, "news_id", "left").groupBy(*keys).agg(*catalogue.sums())
 
 
 def mean_profiles(reads: DataFrame, catalogue: Catalogue) -> DataFrame:
     """`user_id, read_count, profile` over the reads of articles that have a vector."""
-    sums = vector_sums(reads, catalogue, ["user_id"]).where(F.col("read_count") > 0)
+    sums = _vector_sums(reads, catalogue, ["user_id"]).where("read_count > 0")
     return sums.select("user_id", "read_count", catalogue.mean())
 
 
 def nightly_profiles(reads: DataFrame, catalogue: Catalogue) -> DataFrame:
     """`user_id, read_day, profile` as it stood on each morning of a day on which the user read."""
-    days = vector_sums(reads, catalogue, ["user_id", read_day().alias("read_day")])
-    earlier = Window.partitionBy("user_id").orderBy("read_day").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = days.withColumns({name: F.sum(name).over(earlier) for name in catalogue.sum_columns})
-    return so_far.where(F.col("read_count") > 0).select("user_id", "read_day", catalogue.mean())
+    # A user has one row per day here, so a plain window is safe.
+    earlier = "PARTITION BY user_id ORDER BY read_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    so_far = _vector_sums(reads, catalogue, ["user_id", read_day()]).selectExpr(
+        "user_id", "read_day", *(f"sum({name}) OVER ({earlier}) AS {name}" for name in catalogue.sum_columns)
+    )
+    return so_far.where("read_count > 0").select("user_id", "read_day", catalogue.mean())

@@ -1,36 +1,41 @@
-"""The first rows of each group, and ranked lists held as arrays."""
+"""The first rows of each group, and ranked lists held as arrays. Orders are written as in SQL."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+def top_k(rows: DataFrame, keys: Sequence[str], order: str, k: int, rank: str = "rank") -> DataFrame:
     """The first `k` rows of each group, numbered from 1 in the column `rank`.
 
     Spark applies the limit before the shuffle as well, so a task sends at most `k` rows per group,
     however large the group is.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+    numbered = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS {rank}")
+    return numbered.where(f"{rank} <= {k}")
 
 
-def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = ("line_no",)) -> DataFrame:
+def first_per(rows: DataFrame, keys: Sequence[str], order: str = "line_no") -> DataFrame:
     """The first row of each group; by default the one that arrived first."""
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
+    return top_k(rows, keys, order, 1, "_position").drop("_position")
 
 
-def list_by(order: Sequence[str], value: Column | str) -> Column:
-    """Aggregate the values of a group of bounded size into an array sorted by the `order` columns."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.sort_array(F.collect_list(F.struct(*order, value.alias("_value"))))["_value"]
+def first_copies(articles: DataFrame, content: Sequence[str], k: int) -> DataFrame:
+    """Of articles that agree in the `content` columns, the `k` with the lowest ids.
+
+    Copies score alike and ties go to the lower id, so no other copy can be on a list of `k`.
+    """
+    return top_k(articles, [f"xxhash64({', '.join(content)})", *content], "news_id", k, "_copy").drop("_copy")
+
+
+def list_by(order: Sequence[str], value: str) -> Column:
+    """Aggregate a SQL expression over a group of bounded size into an array sorted by the `order` columns."""
+    return F.expr(f"sort_array(collect_list(struct({', '.join(order)}, {value} AS _value)))._value")
 
 
 def explode_picks(lists: DataFrame, score: str = "score") -> DataFrame:
     """Turn the array `picks` into one row per entry, with `rank`, `news_id` and its score named `score`."""
     others = [name for name in lists.columns if name != "picks"]
-    entries = lists.select(*others, F.posexplode("picks").alias("_position", "_pick"))
-    rank = (F.col("_position") + 1).alias("rank")
-    return entries.select(*others, rank, "_pick.news_id", F.col("_pick.score").alias(score))
+    entries = lists.selectExpr(*others, "posexplode(picks) AS (_position, _pick)")
+    return entries.selectExpr(*others, "_position + 1 AS rank", "_pick.news_id", f"_pick.score AS {score}")

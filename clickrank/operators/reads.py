@@ -29,8 +29,8 @@ class Holdout:
 
 def holdout(reads: DataFrame, split_time: int = SPLIT_TIME) -> Holdout:
     """Split a log at `split_time`, which itself belongs to the test period."""
-    train = reads.where(F.col("read_time") < split_time)
-    later = reads.where(F.col("read_time") >= split_time)
+    train = reads.where(f"read_time < {split_time}")
+    later = reads.where(f"read_time >= {split_time}")
     known = train.select("user_id").distinct()
     return Holdout(train, lookup(later, known, "user_id", "left_semi"), lookup(later, known, "user_id", "left_anti"))
 
@@ -60,8 +60,8 @@ def cohorts(reads: DataFrame, split_time: int = SPLIT_TIME) -> DataFrame:
 def previous_reads(moments: DataFrame, reads: DataFrame) -> DataFrame:
     """For each distinct request in `moments`, the user's last read at an earlier second, if any."""
     last_of_second = reads.groupBy(*REQUEST).agg(F.max_by("news_id", "line_no").alias("news_id"))
-    wanted = {"prev_news_id": F.col("news_id"), "prev_time": F.col("read_time")}
-    return asof_join(requests(moments).dropna(), last_of_second, ["user_id"], "read_time", latest=wanted)
+    probes = requests(moments).dropna()
+    return asof_join(probes, last_of_second, ["user_id"], "read_time", prev_news_id="news_id", prev_time="read_time")
 
 
 def histories(reads: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def histories(reads: DataFrame) -> DataFrame:
     Reads are gathered and sorted day by day, so a heavy reader's last step only concatenates. The row
     must still fit in memory; `history_pages` has no such limit.
     """
-    days = reads.groupBy("user_id", read_day().alias("read_day")).agg(
+    days = reads.groupBy("user_id", read_day()).agg(
         F.sort_array(F.collect_list(F.struct("read_time", "line_no", "news_id"))).alias("reads")
     )
     return days.groupBy("user_id").agg(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from clickrank.defaults import HOT_SLOTS, SEED, SLATE_SIZE
 from clickrank.operators import content, evaluation, keywords, sampling, slates
 from clickrank.operators.corpus import on_side
-from clickrank.operators.features import FEATURES, labelled_examples
+from clickrank.operators.features import FEATURES, with_features
 from clickrank.operators.profiles import Catalogue, mean_profiles
 from clickrank.operators.ranked_search import rank_fresh_articles, rank_with_each
 from clickrank.operators.ranker import Ranker
@@ -40,7 +40,8 @@ def training_examples(train: Period, negatives: DataFrame | None = None, seed: i
     """The train reads and a log of negatives, drawn here if none is given, with labels and raw features."""
     if negatives is None:
         negatives = sampling.as_log(sampling.draw_negatives(train.reads, seed))
-    return labelled_examples(train.reads, negatives, train.catalogue)
+    examples = train.reads.selectExpr("*", "1 AS label").unionByName(negatives.selectExpr("*", "0 AS label"))
+    return with_features(examples, train.reads, train.catalogue)
 
 
 def fit_ranker(train: Period, negatives: DataFrame | None = None, seed: int = SEED) -> Ranker:
@@ -72,7 +73,9 @@ class KeywordRun:
     recommendations: DataFrame
 
 
-def by_keywords(articles: DataFrame, train: DataFrame, test: DataFrame, k: int = keywords.RECOMMENDATIONS) -> KeywordRun:
+def by_keywords(
+    articles: DataFrame, train: DataFrame, test: DataFrame, k: int = keywords.RECOMMENDATIONS
+) -> KeywordRun:
     """Recommend test articles to each user with test reads, by the keywords of their train reads."""
     of_articles = materialize(keywords.of_articles(articles))
     of_readers = materialize(keywords.of_users(of_users(train, test), on_side(of_articles, "train")))

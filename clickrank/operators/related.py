@@ -10,22 +10,28 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickrank.defaults import SCORE_DECIMALS
-from clickrank.operators.joins import lookup
-from clickrank.operators.similarity import TILE_SIZE, word_load
-from clickrank.operators.tiles import Tiling, chunks
+from clickrank.operators.joins import lookup, stack
+from clickrank.operators.leaders import cells
+from clickrank.operators.similarity import Wording
+from clickrank.operators.tiles import TileSize, Tiling, chunks
 from clickrank.operators.word_index import WordIndex, number_words
-from clickrank.sources.scratch import materialize
+from clickrank.session import task_count
+from clickrank.sources.scratch import materialize, measured
 
 THRESHOLD = 0.3
-CALIBRATION_ARTICLES = 2000
+RECALL = 0.95
+
+# So many texts are sampled for the exact search. A quarter as many of the longest join them, whose rarest
+# words say least, and of the most copied, for which a miss costs most.
+SAMPLE_SIZE = 2000
 
 # The numbers of rarest words to try, cheapest first.
-CORE_SIZES = (12, 18, 32)
+CORE_SIZES = (10, 12, 14, 17, 20, 25, 32)
 
 _COPIES_PER_PART = 512
 
@@ -34,98 +40,118 @@ def _pairs_in_tile(queries: pa.Table, articles: pa.Table, threshold: float) -> p
     vocabulary, (sources, targets) = number_words(queries, articles)
     index, found = WordIndex(targets, len(vocabulary)), []
     for rows in chunks(len(sources), index.rows_at_once):
-        cosines = index.products(sources.take(rows)).round(SCORE_DECIMALS)
-        row, column = np.nonzero(cosines >= threshold)
-        found.append((rows[row], column, cosines[row, column]))
+        cosines = index.products(sources.take(rows))
+        row, column = cells(cosines >= threshold - 0.5 * 10**-SCORE_DECIMALS)
+        found.append((rows[row], column, cosines[row, column].round(SCORE_DECIMALS)))
     row, column, cosine = map(np.concatenate, zip(*found))
-    return pa.table({"a": queries["news_id"].take(row), "b": articles["news_id"].take(column), "similarity": cosine})
+    return pa.table({"a": articles["news_id"].take(column), "b": queries["news_id"].take(row), "similarity": cosine})
 
 
-def _exact_pairs(sources: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    sides = (side.select("news_id", "terms", "weights", F.lit(0).alias("cell")) for side in (texts, sources))
-    tiling = Tiling(*sides, ["news_id"], TILE_SIZE, word_load(), word_load())
+def _exact_pairs(sources: DataFrame, texts: DataFrame, threshold: float, tile_size: TileSize) -> DataFrame:
+    """`a, b, similarity` of all related pairs with `a` from `sources`."""
+    sides = (side.selectExpr("news_id", "terms", "weights", "0 AS cell") for side in (texts, sources))
     schema = StructType().add("a", "string").add("b", "string").add("similarity", "double")
-    return tiling.apply(partial(_pairs_in_tile, threshold=threshold), schema).where(F.col("a") != F.col("b"))
+    pairs = Tiling(*sides, ["news_id"], tile_size).apply(partial(_pairs_in_tile, threshold=threshold), schema)
+    return pairs.where("a != b")
+
+
+def _distinct_texts(articles: DataFrame, threshold: float) -> DataFrame:
+    """One row per set of words with its `copies`, and hashes of its rarest (`core`) and its `heavy` words."""
+    texts = articles.groupBy("terms").agg(
+        F.expr("min(news_id) AS news_id"), F.expr("first(weights) AS weights"), F.expr("count(*) AS copies")
+    )
+    # One shared word can reach the threshold only if it weighs that much in both articles.
+    heavy = f"filter(rarest, entry -> entry.weights >= {threshold - 10**-SCORE_DECIMALS}D)"
+    return texts.selectExpr("*", "sort_array(arrays_zip(weights, terms), false) AS rarest").selectExpr(
+        *texts.columns,
+        f"transform(slice(rarest, 1, {CORE_SIZES[-1]}), entry -> xxhash64(entry.terms)) AS core",
+        f"transform({heavy}, entry -> xxhash64(entry.terms)) AS heavy",
+    )
+
+
+def _sample(texts: DataFrame, size: int) -> DataFrame:
+    """`news_id, is_outlier` of the texts to search exactly."""
+    choices = (
+        (F.xxhash64("news_id"), size, False),
+        (F.size("terms").desc(), size // 4, True),
+        (F.desc("copies"), size // 4, True),
+    )
+    chosen = stack(
+        texts.orderBy(order, "news_id").limit(count).select("news_id", F.lit(is_outlier).alias("is_outlier"))
+        for order, count, is_outlier in choices
+    )
+    return materialize(chosen.groupBy("news_id").agg(F.expr("max(is_outlier) AS is_outlier")))
 
 
 def _with_both(pairs: DataFrame, texts: DataFrame, *columns: str) -> DataFrame:
     for side in ("a", "b"):
-        own = texts.select(F.col("news_id").alias(side), *(F.col(name).alias(f"{side}_{name}") for name in columns))
-        pairs = lookup(pairs, own, side)
+        own = texts.selectExpr(f"news_id AS {side}", *(f"{name} AS {side}_{name}" for name in columns))
+        pairs = lookup(pairs, own.hint("merge"), side)
     return pairs
 
 
-def _core_size(texts: DataFrame, threshold: float, recall: float) -> int | None:
-    """The fewest rarest words on which the share `recall` of a sample's related pairs would match."""
-    sample = materialize(texts.orderBy(F.xxhash64("news_id")).limit(CALIBRATION_ARTICLES))
-    pairs = _with_both(_exact_pairs(sample, texts, threshold), texts, "core", "heavy")
-
-    def match_within(size: int) -> Column:
-        shared = F.array_intersect(F.slice("a_core", 1, size), F.slice("b_core", 1, size))
-        return (F.size(shared) > 1) | F.arrays_overlap("a_heavy", "b_heavy")
-
-    related, *matched = pairs.agg(F.count("*"), *(F.count_if(match_within(size)) for size in CORE_SIZES)).first()
+def _core_size(sampled_pairs: DataFrame, texts: DataFrame, recall: float) -> int | None:
+    """The fewest rarest words on which the share `recall` of the sampled pairs of ordinary texts would match."""
+    pairs = _with_both(sampled_pairs, texts.where("is_outlier IS NOT TRUE"), "core", "heavy")
+    counts = (
+        f"count_if(size(array_intersect(slice(a_core, 1, {size}), slice(b_core, 1, {size}))) > 1"
+        " OR arrays_overlap(a_heavy, b_heavy))"
+        for size in CORE_SIZES
+    )
+    related, *matched = pairs.selectExpr("count(*)", *counts).first()
     # One imagined miss keeps a sample with few related pairs from vouching for the cheapest setting.
     sufficient = [size for size, count in zip(CORE_SIZES, matched) if count >= recall * (related + 1)]
     return min(sufficient, default=CORE_SIZES[-1] if matched[-1] >= recall * related else None)
 
 
 def _matched_pairs(texts: DataFrame, core_size: int, threshold: float) -> DataFrame:
-    firsts = texts.select("news_id", "core", F.posexplode(F.slice("core", 1, core_size)).alias("position", "first"))
-    later = F.slice("core", F.col("position") + 2, core_size - 1 - F.col("position"))
-    twos = firsts.withColumn("second", F.explode(later)).select("news_id", F.xxhash64("first", "second").alias("key"))
-    keys = twos.unionByName(texts.select("news_id", F.explode("heavy").alias("key")))
+    firsts = texts.selectExpr("news_id", "core", f"posexplode(slice(core, 1, {core_size})) AS (at, rarer)")
+    twos = firsts.selectExpr("news_id", "rarer", f"explode(slice(core, at + 2, {core_size - 1} - at)) AS other")
+    keys = twos.selectExpr("news_id", "xxhash64(rarer, other)").union(texts.selectExpr("news_id", "explode(heavy)"))
     # Sizes are estimated before the explosion, so the join must not be left to the broadcast threshold.
-    left, right = (keys.withColumnRenamed("news_id", side).hint("merge") for side in ("a", "b"))
-    matches = left.join(right, "key").where(F.col("a") < F.col("b")).select("a", "b").distinct()
+    left, right = (keys.toDF(side, "key").hint("merge") for side in ("a", "b"))
+    matches = left.join(right, "key").where("a < b").select("a", "b").distinct()
 
-    def product(term: Column) -> Column:
-        a, b = (F.get(f"{side}_weights", F.array_position(f"{side}_terms", term).cast("int") - 1) for side in "ab")
-        return a * b
+    product = " * ".join(f"element_at({side}_weights, int(array_position({side}_terms, term)))" for side in "ab")
+    cosine = f"aggregate(array_intersect(a_terms, b_terms), 0D, (so_far, term) -> so_far + {product})"
+    scored = _with_both(matches, texts, "terms", "weights")
+    scored = scored.selectExpr("a", "b", f"round({cosine}, {SCORE_DECIMALS}) AS similarity")
+    return scored.where(F.col("similarity") >= threshold)
 
-    cosine = F.aggregate(F.array_intersect("a_terms", "b_terms"), F.lit(0.0), lambda so_far, term: so_far + product(term))
-    scored = _with_both(matches, texts, "terms", "weights").withColumn("similarity", F.round(cosine, SCORE_DECIMALS))
-    return scored.where(F.col("similarity") >= threshold).select("a", "b", "similarity")
 
-
-def _with_copies(pairs: DataFrame, texts: DataFrame, vectors: DataFrame) -> DataFrame:
+def _with_copies(pairs: DataFrame, texts: DataFrame, articles: DataFrame) -> DataFrame:
     """Turn pairs of distinct texts into pairs of articles, and pair the copies of each text too."""
-    parts = F.ceil(F.col("copies") / _COPIES_PER_PART).alias("parts")
-    members = lookup(vectors.select("news_id", "terms"), texts.select("terms", F.col("news_id").alias("text"), parts), "terms")
-    members = materialize(members.drop("terms"))
-    repeated = texts.where(F.col("copies") > 1).selectExpr("news_id AS a", "news_id AS b", "1D AS similarity")
-    pairs = lookup(pairs.unionByName(repeated), texts.select(F.col("news_id").alias("b"), parts), "b")
+    parts = f"ceil(copies / {_COPIES_PER_PART}) AS parts"
+    originals = texts.selectExpr("terms", "news_id AS text", parts).hint("merge")
+    members = materialize(lookup(articles.select("news_id", "terms"), originals, "terms").drop("terms"))
+    repeated = texts.where("copies > 1").selectExpr("news_id AS a", "news_id AS b", "1D AS similarity")
+    pairs = lookup(materialize(pairs).unionByName(repeated), texts.selectExpr("news_id AS b", parts), "b")
 
     # The pairs of a much-copied text are many by definition. Parts spread the making of them over tasks.
     halves = lookup(pairs, members.selectExpr("text AS a", "news_id AS one"), "a")
-    halves = halves.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+    halves = halves.selectExpr("*", "explode(sequence(0L, parts - 1)) AS part")
     others = members.selectExpr("text AS b", "news_id AS other", "pmod(xxhash64(news_id), parts) AS part")
-    whole = halves.join(others.hint("shuffle_hash"), ["b", "part"])
-    return whole.where((F.col("a") != F.col("b")) | (F.col("one") < F.col("other"))).select(
-        F.least("one", "other").alias("news_id"), F.greatest("one", "other").alias("similar_id"), "similarity"
-    )
+    dealt = halves.repartition(task_count(texts.sparkSession), "b", "part")
+    whole = dealt.join(others.hint("merge"), ["b", "part"]).where("a != b OR one < other")
+    return whole.selectExpr("least(one, other) AS news_id", "greatest(one, other) AS similar_id", "similarity")
 
 
-def related_pairs(vectors: DataFrame, threshold: float = THRESHOLD, recall: float = 0.96) -> DataFrame:
+def related_pairs(
+    vectors: Wording, threshold: float = THRESHOLD, recall: float = RECALL, sample_size: int = SAMPLE_SIZE
+) -> DataFrame:
     """`news_id, similar_id, similarity` for about the share `recall` of the pairs that reach `threshold`.
 
     Every pair returned has its true cosine, and articles with equal words are always paired.
     """
-    rarest_first = F.sort_array(F.arrays_zip("weights", "terms"), asc=False)
-    # One shared word can reach the threshold only if it weighs that much in both articles.
-    heavy = F.filter(rarest_first, lambda entry: entry["weights"] >= threshold - 10**-SCORE_DECIMALS)
-    texts = vectors.groupBy("terms").agg(
-        F.min("news_id").alias("news_id"), F.first("weights").alias("weights"), F.count("*").alias("copies")
-    )
-    hashed = {
-        name: F.transform(entries["terms"], lambda term: F.xxhash64(term))
-        for name, entries in {"core": F.slice(rarest_first, 1, CORE_SIZES[-1]), "heavy": heavy}.items()
-    }
-    texts = materialize(texts.withColumns(hashed))
-
-    core_size = _core_size(texts, threshold, recall)
-    if core_size is None:
-        pairs = _exact_pairs(texts, texts, threshold).where(F.col("a") < F.col("b"))
-    else:
-        pairs = _matched_pairs(texts, core_size, threshold)
-    return _with_copies(pairs, texts, vectors)
+    texts, totals = measured(_distinct_texts(vectors.articles, threshold), texts="count(*)")
+    search = partial(_exact_pairs, texts=texts, threshold=threshold, tile_size=vectors.tile_size)
+    if totals["texts"] > sample_size:
+        marked = texts.join(_sample(texts, sample_size), "news_id", "left")
+        sampled = materialize(search(marked.where("is_outlier IS NOT NULL")))
+        core_size = _core_size(sampled, marked, recall)
+        if core_size is not None:
+            found = _matched_pairs(texts, core_size, threshold)
+            found = found.union(sampled.selectExpr("least(a, b)", "greatest(a, b)", "similarity"))
+            pairs = found.groupBy("a", "b").agg(F.expr("max(similarity) AS similarity"))
+            return _with_copies(pairs, texts, vectors.articles)
+    return _with_copies(search(texts).where("a < b"), texts, vectors.articles)

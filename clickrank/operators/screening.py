@@ -1,38 +1,40 @@
 """Sorting rows into accepted and rejected ones, so that a bad row never fails a job or vanishes."""
 
-import operator
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from clickrank.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Screened:
-    """Rows and the faults that reject them: named conditions that are never null, the first of which counts."""
+    """Rows and the faults that reject them: named SQL conditions that are never null. The first one counts."""
 
     rows: DataFrame
-    faults: Mapping[str, Column]
+    faults: Mapping[str, str]
 
     @property
-    def reason(self) -> Column:
-        """The name of a row's first fault; null for a good row."""
-        return F.coalesce(*(F.when(applies, name) for name, applies in self.faults.items()))
+    def judged(self) -> DataFrame:
+        """All rows with a `reason`: the name of their first fault, or null."""
+        cases = " ".join(f"WHEN {applies} THEN '{name}'" for name, applies in self.faults.items())
+        return self.rows.selectExpr("*", f"CASE {cases} END AS reason")
 
     @property
     def accepted(self) -> DataFrame:
         """The rows without a fault."""
-        return self.rows.where(~reduce(operator.or_, self.faults.values()))
+        return self.rows.where(f"NOT ({self._any_fault})")
 
     @property
     def rejected(self) -> DataFrame:
         """The other rows, with their `reason`."""
-        return self.rows.where(reduce(operator.or_, self.faults.values())).withColumn("reason", self.reason)
+        return self.judged.where(self._any_fault)
 
     def materialized(self) -> "Screened":
         """The same, with the rows computed once for both outcomes."""
         return replace(self, rows=materialize(self.rows))
+
+    @property
+    def _any_fault(self) -> str:
+        return " OR ".join(f"({applies})" for applies in self.faults.values())

@@ -1,4 +1,7 @@
-"""Cut text that is written without spaces into the words of a lexicon (`word, freq, tag`)."""
+"""Cut text that is written without spaces into the words of a lexicon (`word, freq, tag`).
+
+A lexicon of usual size is broadcast. A larger one is joined to the texts instead.
+"""
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable
@@ -10,12 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from clickrank.defaults import MAX_BROADCAST_BYTES
 from clickrank.functions.text import is_content_word
 from clickrank.operators.joins import flag_members, lookup
 
-# A lexicon is sent to every task only up to this size. A larger one is joined to the texts instead.
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-
 _BYTES_PER_ENTRY = 32
 _COST_UNITS = 1_000_000
 UNKNOWN_TAG = "x"

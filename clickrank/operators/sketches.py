@@ -18,7 +18,7 @@ AGE_PERCENTILES = (25, 50, 75, 90, 99)
 
 def reader_sketches(reads: DataFrame) -> DataFrame:
     """`news_id, read_day, day_reads, sketch`, where the HyperLogLog sketch summarises that day's readers."""
-    return reads.groupBy("news_id", read_day().alias("read_day")).agg(
+    return reads.groupBy("news_id", read_day()).agg(
         F.count("*").alias("day_reads"), F.hll_sketch_agg("user_id", READER_SKETCH_BITS).alias("sketch")
     )
 
@@ -50,7 +50,7 @@ def heavy_hitters(reads: DataFrame, share: float = 0.01) -> DataFrame:
     here keeps below a quarter of `share`. Reporting from three quarters of it then satisfies both sides.
     """
     reported, tracked = math.ceil(2 / share), math.ceil(15 / share)
-    days = reads.groupBy(read_day().alias("read_day")).agg(
+    days = reads.groupBy(read_day()).agg(
         F.count("*").alias("day_total"),
         F.call_function("approx_top_k", F.col("news_id"), F.lit(reported), F.lit(tracked)).alias("top"),
     )
@@ -62,7 +62,7 @@ def heavy_hitters(reads: DataFrame, share: float = 0.01) -> DataFrame:
 def age_quantiles(reads: DataFrame, articles: DataFrame, percentiles: Sequence[int] = AGE_PERCENTILES) -> DataFrame:
     """Per day, percentiles of how old articles were when read, each within 0.1% of its true rank."""
     dated = lookup(reads, articles.select("news_id", "pub_time").dropna(), "news_id")
-    days = dated.groupBy(read_day().alias("read_day")).agg(
+    days = dated.groupBy(read_day()).agg(
         F.count("*").alias("day_reads"),
         F.percentile_approx(age(), [pct / 100 for pct in percentiles], accuracy=2000).alias("ages"),
     )

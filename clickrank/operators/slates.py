@@ -1,46 +1,43 @@
 """Slates: the personal list of a request blended with what everyone read the day before."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from clickrank.defaults import HOT_SLOTS, SLATE_SIZE
 from clickrank.operators.popularity import with_previous_day_hot
 from clickrank.operators.reads import REQUEST
 
 
-def personal_slots(size: int, hot_slots: int) -> Column:
-    """How many personal articles a slate takes: all its slots if the day before left no `hot` list."""
-    return F.when(F.size("hot") > 0, size - hot_slots).otherwise(size)
+def personal_slots(size: int, hot_slots: int) -> str:
+    """SQL for how many personal articles a slate takes: all its slots if the day before left no `hot` list."""
+    return f"if(size(hot) > 0, {size - hot_slots}, {size})"
 
 
 def blend(personal: DataFrame, reads: DataFrame, size: int = SLATE_SIZE, hot_slots: int = HOT_SLOTS) -> DataFrame:
-    """Cut each request's `picks` to their share of the slate and add `hot` and the slate's `news_ids`.
+    """`user_id, read_time, news_ids, scores`: a request's first `picks`, which have scores, then the hot articles.
 
     Short parts are not filled up, and an article may be in both.
     """
     if not 0 <= hot_slots <= size:
         raise ValueError(f"A slate of {size} slots cannot hold {hot_slots} hot articles.")
-    return (
-        with_previous_day_hot(personal, reads, hot_slots)
-        .withColumn("picks", F.slice("picks", 1, personal_slots(size, hot_slots)))
-        .withColumn("news_ids", F.concat("picks.news_id", "hot"))
+    cut = with_previous_day_hot(personal, reads, hot_slots).selectExpr(
+        *REQUEST, "hot", f"slice(picks, 1, {personal_slots(size, hot_slots)}) AS picks"
     )
+    return cut.selectExpr(*REQUEST, "concat(picks.news_id, hot) AS news_ids", "picks.score AS scores")
 
 
 def entries(slates: DataFrame) -> DataFrame:
     """One row per slot, with its `origin` and, for personal articles, the `score`."""
-    slots = slates.select(*REQUEST, "picks", F.posexplode("news_ids").alias("position", "news_id"))
-    return slots.select(
+    return slates.selectExpr(*REQUEST, "scores", "posexplode(news_ids) AS (position, news_id)").selectExpr(
         *REQUEST,
-        (F.col("position") + 1).alias("slot"),
+        "position + 1 AS slot",
         "news_id",
-        F.when(F.col("position") < F.size("picks"), "personal").otherwise("hot").alias("origin"),
-        F.get("picks", F.col("position"))["score"].alias("score"),
+        "if(position < size(scores), 'personal', 'hot') AS origin",
+        "get(scores, position) AS score",
     )
 
 
 def hot_slates(served: DataFrame, reads: DataFrame, size: int = SLATE_SIZE) -> DataFrame:
     """Give each read of `served` a slate of hot articles only, and mark whether it holds the article read."""
-    return with_previous_day_hot(served, reads, size).select(
-        "line_no", "user_id", F.col("hot").alias("slate"), F.array_contains("hot", F.col("news_id")).alias("hit")
+    return with_previous_day_hot(served, reads, size).selectExpr(
+        "line_no", "user_id", "hot AS slate", "array_contains(hot, news_id) AS hit"
     )

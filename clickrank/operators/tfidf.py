@@ -1,52 +1,92 @@
-"""TF-IDF weights over exact terms: nothing is hashed, so different words never merge."""
+"""TF-IDF weights over exact terms: nothing is hashed, so different words never merge.
 
+Terms are counted inside their document's row. The commonest terms, which are both the bulk of the
+entries and the hot keys, get their weights from a broadcast. So whole documents are shuffled once, and
+single entries only for the rare terms of a vocabulary that is too large to broadcast.
+"""
+
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.defaults import MAX_BROADCAST_BYTES
 from clickrank.operators.joins import lookup
 from clickrank.operators.ranking import list_by
+from clickrank.session import task_count
+from clickrank.sources.scratch import measured
 
 # A term that fewer documents hold says nothing about which documents are alike, and weighs 0.
 MIN_DOCUMENTS = 2
 
+_TERM_BYTES = "octet_length(term) + 48"
+
+
+def _runs(documents: DataFrame, keys: Sequence[str], terms: Column) -> DataFrame:
+    """Each document's distinct `terms`, and where each one's run `ends` among all its terms in sorted order."""
+    ordered = documents.select(*keys, F.sort_array(terms).alias("ordered"))
+    ends = "filter(sequence(1, size(ordered)), at -> NOT get(ordered, at - 1) <=> get(ordered, at))"
+    return ordered.selectExpr(*keys, "array_distinct(ordered) AS terms", f"{ends} AS ends")
+
 
-def _with_idf(documents: DataFrame, key: str, terms: Column, collection: Sequence[str] = ()) -> DataFrame:
+def _entries(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    entries = runs.selectExpr(*keys, "ends", "posexplode_outer(terms) AS (at, term)").where("term IS NOT NULL")
+    return entries.selectExpr(*keys, "term", "ends[at] - ifnull(get(ends, at - 1), 0) AS occurrences")
+
+
+def _with_idf(
+    documents: DataFrame, keys: Sequence[str], terms: Column, collection: Sequence[str], limit: int
+) -> DataFrame:
     """One row per document and distinct `term`: its `occurrences`, `df` and `idf = ln((m + 1) / (df + 1))`."""
-    tokens = documents.select(*collection, key, F.explode(terms).alias("term"))
-    counts = tokens.groupBy(*collection, key, "term").agg(F.count("*").cast("int").alias("occurrences"))
-    held = documents.select(*collection, F.explode(F.array_distinct(terms)).alias("term"))
-    frequencies = held.groupBy(*collection, "term").agg(F.count("*").alias("df"))
-    sizes = documents.groupBy(*collection).agg(F.count("*").alias("m"))
-    frequencies = lookup(frequencies, sizes, collection) if collection else frequencies.withColumn("m", sizes.scalar())
-    rarity = frequencies.withColumn("idf", F.log((F.col("m") + 1) / (F.col("df") + 1))).drop("m")
-    return lookup(counts, rarity, [*collection, "term"])
+    document, term, tasks = [*collection, *keys], [*collection, "term"], task_count(documents.sparkSession)
+    held = documents.select(*collection, F.explode(F.array_distinct(terms)).alias("term")).groupBy(*term).count()
+    sizes = documents.groupBy(*collection).agg(F.expr("count(*) AS m"))
+    sized = lookup(held, sizes, collection) if collection else held.withColumn("m", sizes.scalar())
+    frequencies, size = measured(
+        sized.selectExpr(*term, "count AS df", "ln((m + 1) / (count + 1)) AS idf"),
+        of_terms=f"sum({_TERM_BYTES})",
+        of_entries=f"sum(df * ({_TERM_BYTES}))",
+    )
+    counts = _entries(_runs(documents, document, terms).repartition(tasks, *keys), document)
+    if (size["of_terms"] or 0) <= limit:
+        return counts.join(F.broadcast(frequencies), term)
+
+    # Terms that are each counted this often in `of_entries` cannot take more than `limit` bytes together.
+    is_common = F.col("df") >= math.ceil(size["of_entries"] / limit)
+    common = F.broadcast(frequencies.where(is_common))
+    rare = lookup(counts.join(common, term, "left_anti"), frequencies.where(~is_common), term)
+    return counts.join(common, term).unionByName(rare.repartition(tasks, *keys))
 
 
-def plain_weights(documents: DataFrame, key: str, terms: Column, collection: Sequence[str] = ()) -> DataFrame:
+def plain_weights(
+    documents: DataFrame,
+    keys: Sequence[str],
+    terms: Column,
+    collection: Sequence[str] = (),
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
     """`term, occurrences, weight` per document, where the weight is occurrences times idf.
 
     Documents that agree in the `collection` columns are counted together. Those without terms count too.
     """
-    weight = F.when(F.col("df") >= MIN_DOCUMENTS, F.col("occurrences") * F.col("idf")).otherwise(0.0)
-    return _with_idf(documents, key, terms, collection).select(
-        *collection, key, "term", "occurrences", weight.alias("weight")
+    return _with_idf(documents, keys, terms, collection, max_broadcast_bytes).selectExpr(
+        *collection, *keys, "term", "occurrences", f"if(df < {MIN_DOCUMENTS}, 0, occurrences * idf) AS weight"
     )
 
 
-def smooth_weights(documents: DataFrame, key: str, terms: Column) -> DataFrame:
+def smooth_weights(
+    documents: DataFrame, keys: Sequence[str], terms: Column, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """`term, weight` per document: occurrences times (idf + 1), scaled so that each document has length 1."""
-    raw = _with_idf(documents, key, terms).select(key, "term", (F.col("occurrences") * (F.col("idf") + 1)).alias("raw"))
-    length = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(key)))
-    return raw.select(key, "term", (F.col("raw") / length).alias("weight"))
+    weighed = _with_idf(documents, keys, terms, (), max_broadcast_bytes)
+    raw = weighed.selectExpr(*keys, "term", "occurrences * (idf + 1) AS raw")
+    return raw.selectExpr(*keys, "term", f"raw / sqrt(sum(raw * raw) OVER (PARTITION BY {', '.join(keys)})) AS weight")
 
 
 def as_vectors(weights: DataFrame, documents: DataFrame, key: str) -> DataFrame:
     """Add to every document its `terms` and their `weights` as two arrays, empty if it has none."""
-    vectors = weights.groupBy(key).agg(list_by(["term"], F.struct("term", "weight")).alias("_entries"))
-    return documents.join(vectors, key, "left").select(
-        *documents.columns,
-        F.coalesce("_entries.term", F.array()).alias("terms"),
-        F.coalesce("_entries.weight", F.array()).alias("weights"),
+    vectors = weights.groupBy(key).agg(list_by(["term"], "struct(term, weight)").alias("_entries"))
+    return documents.join(vectors.hint("merge"), key, "left").selectExpr(
+        *documents.columns, "ifnull(_entries.term, array()) AS terms", "ifnull(_entries.weight, array()) AS weights"
     )

@@ -6,31 +6,37 @@ bands, its articles into blocks. One task scores one band against one block and
 query. However many rows a cell holds, it only has more tiles.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from clickrank.defaults import SCORE_DECIMALS
-from clickrank.operators.joins import lookup
+from clickrank.operators.joins import lookup, stack
 from clickrank.session import task_count
-from clickrank.sources.scratch import materialize
+from clickrank.sources.scratch import measured
 
 Kernel = Callable[..., pa.Table]
 
 _TILE = ["cell", "_band", "_block"]
 
+# To keep all cores busy a job aims at this many tiles for each, but cuts no band into more pieces than this.
+_TILES_PER_CORE = 2
+_MAX_BAND_PIECES = 16
+
 
 @dataclass(frozen=True)
 class TileSize:
-    """How much one tile takes of each side, in rows or in the unit of the loads given to `Tiling`."""
+    """How much one tile takes of each side. `load` is a SQL expression for what a row counts."""
 
     queries: int
     articles: int
+    load: str = "1"
 
 
 class Tiling:
@@ -40,60 +46,62 @@ class Tiling:
         queries: rows with a `cell`.
         articles: rows with a `cell` and a `news_id` that is unique in it.
         query_key: columns that identify a query. Rows that agree in them stay in one band.
-        query_load, article_load: what a row counts towards the tile size; 1 by default.
     """
 
-    def __init__(
-        self,
-        queries: DataFrame,
-        articles: DataFrame,
-        query_key: Sequence[str],
-        size: TileSize,
-        query_load: Column | int = 1,
-        article_load: Column | int = 1,
-    ):
-        self._spark = queries.sparkSession
-        self._query_columns = queries.drop("cell").columns
-        self._article_columns = articles.drop("cell").columns
-
-        asked = queries.groupBy("cell").agg(F.sum(F.lit(query_load)).alias("asked"))
-        offered = articles.groupBy("cell").agg(F.sum(F.lit(article_load)).alias("offered"))
-        loads = asked.join(offered, "cell").withColumn("work", F.col("asked").cast("double") * F.col("offered"))
-        blocks = F.ceil(F.col("offered") / size.articles)
-        # A job with few tiles gets narrower bands than memory calls for, to keep every core busy.
-        share = F.col("work") / loads.agg(F.sum("work")).scalar()
-        busy_bands = F.ceil(share * self._spark.sparkContext.defaultParallelism / blocks)
-        bands = F.greatest(F.ceil(F.col("asked") / size.queries), busy_bands)
-        self._grid = materialize(loads.select("cell", bands.alias("_bands"), blocks.alias("_blocks")))
-
-        band, block = F.pmod(F.xxhash64(*query_key), "_bands"), F.pmod(F.xxhash64("news_id"), "_blocks")
-        self._queries = lookup(queries, self._grid, "cell").withColumn("_band", band)
-        self._articles = lookup(articles, self._grid, "cell").withColumn("_block", block)
+    def __init__(self, queries: DataFrame, articles: DataFrame, query_key: Sequence[str], size: TileSize):
+        spark = queries.sparkSession
+        self._query_columns, self._article_columns = _payload(queries), _payload(articles)
+
+        sides = queries.selectExpr("cell", f"{size.load} AS asked", "0 AS offered").union(
+            articles.selectExpr("cell", "0", size.load)
+        )
+        loads = sides.groupBy("cell").sum("asked", "offered").toDF("cell", "asked", "offered")
+        loads = loads.where("asked > 0 AND offered > 0").selectExpr(
+            "cell",
+            f"asked / {size.queries} AS full_bands",
+            f"ceil(offered / {size.articles}) AS _blocks",
+            f"asked / {size.queries} * offered / {size.articles} AS full_tiles",
+        )
+        loads, totals = measured(
+            loads,
+            work="sum(full_tiles)",
+            most_blocks="max(_blocks)",
+            most_tiles=f"sum(ceil(full_bands * {_MAX_BAND_PIECES}) * _blocks)",
+        )
+        work, wanted_tiles = totals["work"] or 1.0, _TILES_PER_CORE * spark.sparkContext.defaultParallelism
+        fair_bands = f"least(full_tiles / {work}D * {wanted_tiles} / _blocks, full_bands * {_MAX_BAND_PIECES})"
+        grid = loads.selectExpr("cell", f"ceil(greatest(full_bands, {fair_bands})) AS _bands", "_blocks")
+
+        self._has_split_cells = (totals["most_blocks"] or 1) > 1
+        self._tasks = min(totals["most_tiles"] or 1, max(2 * _TILES_PER_CORE * task_count(spark), math.ceil(work)))
+        band = f"pmod(xxhash64({', '.join(query_key)}), _bands) AS _band"
+        self._queries = lookup(queries, grid, "cell").selectExpr("*", band)
+        self._articles = lookup(articles, grid, "cell").selectExpr("*", "pmod(xxhash64(news_id), _blocks) AS _block")
 
     def facts_about_queries(self, facts: DataFrame, key: str) -> DataFrame:
         """Address to each tile the `facts` that share their `key`, and their `cell` if any, with a query of it."""
-        needs = self._queries.select("cell", "_band", "_blocks", key).distinct()
+        needs = self._queries.selectExpr("cell", "_band", "_blocks", key).distinct()
         matched = lookup(needs, facts, [name for name in ("cell", key) if name in facts.columns])
-        return matched.withColumn("_block", _each("_blocks")).select(*_TILE, *facts.drop("cell").columns)
+        return matched.selectExpr("cell", "_band", _each("_block"), *_payload(facts))
 
     def facts_about_pairs(self, facts: DataFrame, key: str) -> DataFrame:
         """Address to each tile the `facts` that link the `key` of one of its queries to one of its articles."""
-        needs = self._queries.select("cell", "_band", key).distinct()
-        placed = lookup(facts, self._articles.select("cell", "_block", "news_id"), "news_id")
-        return lookup(placed, needs, ["cell", key]).select(*_TILE, *facts.columns)
+        needs = self._queries.selectExpr("cell", "_band", key).distinct()
+        placed = lookup(facts, self._articles.selectExpr("cell", "_block", "news_id"), "news_id")
+        return lookup(placed, needs, ["cell", key]).selectExpr(*_TILE, *facts.columns)
 
     def apply(self, kernel: Kernel, schema: StructType, *facts: DataFrame) -> DataFrame:
         """Call `kernel(queries, articles, *facts)` per tile, with Arrow tables and articles sorted by id."""
         sides = [
-            self._queries.withColumn("_block", _each("_blocks")).select(*_TILE, *self._query_columns),
-            self._articles.withColumn("_band", _each("_bands")).select(*_TILE, *self._article_columns),
+            self._queries.selectExpr("cell", "_band", _each("_block"), *self._query_columns),
+            self._articles.selectExpr("cell", _each("_band"), "_block", *self._article_columns),
             *facts,
         ]
         names = [f"_side{number}" for number in range(len(sides))]
-        rows = None
-        for name, side in zip(names, sides):
-            packed = side.select(*_TILE, F.struct(*side.drop(*_TILE).columns).alias(name))
-            rows = packed if rows is None else rows.unionByName(packed, allowMissingColumns=True)
+        rows = stack(
+            side.selectExpr(*_TILE, f"struct({', '.join(_payload(side))}) AS {name}")
+            for name, side in zip(names, sides)
+        )
 
         def run_tile(tile: pa.Table) -> pa.Table:
             queries, articles, *rest = (pa.Table.from_struct_array(whole(tile[name]).drop_null()) for name in names)
@@ -102,38 +110,41 @@ class Tiling:
             return kernel(queries, articles.sort_by("news_id"), *rest)
 
         # Tiles are few and heavy, so they are dealt out in turn rather than hashed or coalesced by size.
-        tasks = task_count(self._spark)
-        turn = F.hash("cell").cast("bigint") + F.col("_band") * 1_000_003 + F.col("_block")
-        dealt = rows.withColumn("_task", F.pmod(turn, tasks).cast("int")).repartitionById(tasks, "_task")
+        turn = f"int(pmod(hash(cell) + _band * 1000003 + _block, {self._tasks})) AS _task"
+        dealt = rows.selectExpr("*", turn).repartitionById(self._tasks, "_task")
         return dealt.groupBy("_task", *_TILE).applyInArrow(run_tile, schema)
 
-    def best(self, kernel: Kernel, keys: Sequence[str], k: int, *facts: DataFrame, lists=("picks",)) -> DataFrame:
-        """Apply a kernel that returns `keys` and ranked `lists`, where every query is in just one cell."""
-        found = self.candidates(kernel, keys, *facts, lists=lists)
-        return found if self._grid.where(F.col("_blocks") > 1).isEmpty() else merge_picks(found, k, lists)
-
     def candidates(self, kernel: Kernel, keys: Sequence[str], *facts: DataFrame, lists=("picks",)) -> DataFrame:
         """Apply a kernel that returns `keys` and ranked `lists`, giving one row per query and tile."""
+        types = {field.name: field.dataType for side in (*facts, self._queries) for field in side.schema}
         pick = StructType().add("news_id", self._articles.schema["news_id"].dataType).add("score", DoubleType())
-        schema = StructType([self._queries.schema[key] for key in keys]).toNullable()
-        for name in lists:
-            schema.add(name, ArrayType(pick))
+        schema = StructType()
+        for name in (*keys, *lists):
+            schema.add(name, types[name] if name in keys else ArrayType(pick))
         return self.apply(kernel, schema, *facts)
 
+    def best(self, kernel: Kernel, keys: Sequence[str], k: int, *facts: DataFrame, lists=("picks",)) -> DataFrame:
+        """Like `candidates`, but with one row per query. Every query must be in just one cell."""
+        found = self.candidates(kernel, keys, *facts, lists=lists)
+        return merge_picks(found, k, lists) if self._has_split_cells else found
+
 
-def _each(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
+def _payload(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name not in _TILE]
 
 
-def merge_picks(partial: DataFrame, k: int, lists: Sequence[str] = ("picks",)) -> DataFrame:
+def _each(part: str) -> str:
+    return f"explode(sequence(0L, {part}s - 1)) AS {part}"
+
+
+def merge_picks(found: DataFrame, k: int, lists: Sequence[str] = ("picks",)) -> DataFrame:
     """Merge the lists that a query got from different tiles: highest score first, ties by lower id."""
 
     def merged(name: str) -> Column:
-        pooled = F.flatten(F.collect_list(name))
-        sortable = F.transform(pooled, lambda pick: F.struct((-pick["score"]).alias("order"), pick.alias("pick")))
-        return F.slice(F.sort_array(sortable), 1, k)["pick"].alias(name)
+        sortable = f"transform(flatten(collect_list({name})), pick -> struct(-pick.score, pick AS pick))"
+        return F.expr(f"slice(sort_array({sortable}), 1, {k}).pick AS {name}")
 
-    return partial.groupBy(*partial.drop(*lists).columns).agg(*map(merged, lists))
+    return found.groupBy(*(name for name in found.columns if name not in lists)).agg(*map(merged, lists))
 
 
 def whole(column: pa.ChunkedArray) -> pa.Array:
@@ -146,6 +157,11 @@ def matrix(column: pa.ChunkedArray) -> np.ndarray:
     return whole(column).flatten().to_numpy().reshape(len(column), -1)
 
 
+def positions_in(values: pa.ChunkedArray | pa.Array, known: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """Where each value stands among the `known` ones, or -1."""
+    return pc.index_in(values, known).fill_null(-1).to_numpy().astype(np.intp)
+
+
 def chunks(count: int, size: int = 256) -> Iterator[np.ndarray]:
     """The numbers below `count`, in runs short enough for their scores to stay in the processor's cache."""
     return (np.arange(start, min(start + size, count)) for start in range(0, count, size))
@@ -158,52 +174,6 @@ def expand_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np
     return owners, np.arange(len(owners)) + np.repeat(stops - np.cumsum(lengths), lengths)
 
 
-class Leaders:
-    """The `k` best articles seen so far for each query of a tile.
-
-    A rounded score and an article's position in id order are packed into one exactly representable
-    number, so a plain partial sort also breaks ties by the lower id.
-    """
-
-    _POSITIONS = 2**22
-
-    def __init__(self, queries: int, k: int, decimals: int = SCORE_DECIMALS):
-        self._keys = np.full((queries, k), -np.inf)
-        self._k, self._scale = k, 10.0**decimals
-
-    def offer(self, rows: np.ndarray, articles: np.ndarray, scores: np.ndarray) -> None:
-        """Consider a matrix of scores, one row per query. Minus infinity stands for a pair without score."""
-        keys = np.empty((len(rows), self._k + scores.shape[1]))
-        keys[:, : self._k] = self._keys[rows]
-        offered = np.multiply(scores, self._scale, out=keys[:, self._k :])
-        np.rint(offered, out=offered)
-        offered *= self._POSITIONS
-        offered -= articles.astype(float)
-        keys.partition(-self._k, axis=1)
-        self._keys[rows] = keys[:, -self._k :]
-
-    def offer_pairs(self, rows: np.ndarray, articles: np.ndarray, scores: np.ndarray) -> None:
-        """Consider single (query, article, score) triples, sorted by query."""
-        distinct, first, slot_row = np.unique(rows, return_index=True, return_inverse=True)
-        slot = np.arange(len(rows)) - first[slot_row]
-        shape = (len(distinct), slot.max(initial=0) + 1)
-        padded_articles, padded_scores = np.zeros(shape), np.full(shape, -np.inf)
-        padded_articles[slot_row, slot], padded_scores[slot_row, slot] = articles, scores
-        self.offer(distinct, padded_articles, padded_scores)
-
-    def bar(self, rows: np.ndarray) -> np.ndarray:
-        """Per query, a score below which no article can enter its list any more, even on a tie."""
-        return (np.ceil(self._keys[rows].min(axis=1) / self._POSITIONS) - 1) / self._scale
-
-    def picks(self, ids: pa.ChunkedArray, above: float = -np.inf, depths: np.ndarray | None = None) -> pa.Array:
-        """Each query's list, best first: the scores `above` a value, and at most its entry of `depths`."""
-        keys = np.sort(self._keys, axis=1)[:, ::-1]
-        units = np.ceil(keys / self._POSITIONS)
-        kept = units > above * self._scale
-        if depths is not None:
-            kept &= np.arange(self._k) < depths[:, None]
-        positions = (units[kept] * self._POSITIONS - keys[kept]).astype(np.int64)
-        # Adding zero turns a negative zero into a plain one.
-        entries = [whole(ids).take(positions), pa.array(units[kept] / self._scale + 0.0)]
-        offsets = np.concatenate([[0], np.cumsum(kept.sum(axis=1))]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(entries, ["news_id", "score"]))
+def matches(ascending: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every place at which a sorted array holds one of the values, as (number of the value, place)."""
+    return expand_ranges(np.searchsorted(ascending, values), np.searchsorted(ascending, values, "right"))

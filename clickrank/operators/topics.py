@@ -1,23 +1,23 @@
 """Topic models of the corpus: latent Dirichlet allocation, kept together with its vocabulary."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.defaults import SEED
 from clickrank.operators import corpus
+from clickrank.operators.corpus import Vocabulary
 from clickrank.operators.profiles import Catalogue
 from clickrank.session import task_count
 from clickrank.sources import storage, tables
 from clickrank.sources.scratch import materialize
 
 # Every iteration gathers a topics-by-terms matrix from each task, which has to be worth the task's work.
-_TOKENS_PER_TASK = 25_000
+_TOKENS_PER_TASK = 60_000
 
 
 @dataclass(frozen=True)
@@ -34,9 +34,8 @@ class TopicSettings:
 class TermCounts:
     """The train articles as count vectors over their vocabulary, ready for fitting any number of models."""
 
-    vocabulary: list[str]
-    tokens: int
-    vectors: DataFrame | None
+    vocabulary: Vocabulary
+    vectors: DataFrame
 
     @classmethod
     def of(
@@ -47,20 +46,11 @@ class TermCounts:
         min_articles: int = corpus.MIN_ARTICLES_PER_TERM,
     ) -> "TermCounts":
         """Choose a vocabulary of at most `size` terms and encode the train side with it."""
-        chosen = corpus.train_vocabulary(articles, stop_words, size, min_articles).collect()
-        if not chosen:
-            return cls([], 0, None)
-        vocabulary = [row.term for row in sorted(chosen, key=lambda row: row.term_index)]
-        tokens = sum(row.occurrences for row in chosen)
-        train = corpus.on_side(articles, "train").select("news_id", corpus.terms().alias("terms"))
-        vectors = materialize(_vectorizer(vocabulary).transform(train).drop("terms"))
+        vocabulary = Vocabulary.of(corpus.train_terms(articles, stop_words, size, min_articles))
+        vectors = materialize(vocabulary.count(corpus.on_side(articles, "train").select("news_id", "words")))
         # A fixed layout makes the seeded samples of the fit repeatable, also after the loss of an executor.
-        tasks = min(math.ceil(tokens / _TOKENS_PER_TASK), task_count(articles.sparkSession))
-        return cls(vocabulary, tokens, vectors.repartition(tasks, "news_id").sortWithinPartitions("news_id"))
-
-
-def _vectorizer(vocabulary: list[str]) -> CountVectorizerModel:
-    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
+        tasks = min(math.ceil((vocabulary.tokens + 1) / _TOKENS_PER_TASK), task_count(articles.sparkSession))
+        return cls(vocabulary, vectors.repartition(tasks, "news_id").sortWithinPartitions("news_id"))
 
 
 @dataclass(frozen=True)
@@ -68,14 +58,14 @@ class TopicModel:
     """A fitted model. One that found no vocabulary has no `lda`, and gives every article zero shares."""
 
     topics: int
-    vocabulary: list[str]
+    vocabulary: Vocabulary
     lda: LocalLDAModel | None
 
     @classmethod
     def fit(cls, counts: TermCounts, settings: TopicSettings) -> "TopicModel":
         """Fit by online variational inference."""
-        if not counts.vocabulary:
-            return cls(settings.topics, [], None)
+        if not counts.vocabulary.terms:
+            return cls(settings.topics, counts.vocabulary, None)
         estimator = LDA(
             k=settings.topics,
             maxIter=settings.iterations,
@@ -91,53 +81,51 @@ class TopicModel:
         """Read a model written by `save`."""
         stored = storage.read_json(spark, f"{path}/vocabulary.json")
         lda = LocalLDAModel.load(f"{path}/lda") if stored["terms"] else None
-        return cls(stored["topics"], stored["terms"], lda)
+        return cls(stored["topics"], Vocabulary(stored["terms"], stored["tokens"]), lda)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model and its vocabulary. The folder counts as finished only once both are there."""
         if self.lda is not None:
             self.lda.write().overwrite().save(f"{path}/lda")
-        storage.write_json(spark, f"{path}/vocabulary.json", {"topics": self.topics, "terms": self.vocabulary})
+        storage.write_json(spark, f"{path}/vocabulary.json", {"topics": self.topics, **asdict(self.vocabulary)})
         storage.mark_finished(spark, path)
 
     def mixtures(self, articles: DataFrame) -> DataFrame:
         """`side, news_id, pub_time, known_terms, mixture`. Articles without known terms get all zeros."""
         keys = ["side", "news_id", "pub_time"]
         if self.lda is None:
-            zeros = F.array_repeat(F.lit(0.0), self.topics)
-            return articles.select(*keys, F.lit(0).cast("bigint").alias("known_terms"), zeros.alias("mixture"))
-        counted = _vectorizer(self.vocabulary).transform(articles.withColumn("terms", corpus.terms()))
-        known = F.aggregate(F.unwrap_udt("features")["values"], F.lit(0.0), lambda so_far, count: so_far + count)
-        return self.lda.transform(counted).select(
-            *keys, known.cast("bigint").alias("known_terms"), vector_to_array("topicDistribution").alias("mixture")
+            return articles.selectExpr(*keys, "0L AS known_terms", f"array_repeat(0D, {self.topics}) AS mixture")
+        inferred = self.lda.transform(self.vocabulary.count(articles)).select(
+            *keys, F.unwrap_udt("features").alias("counts"), vector_to_array("topicDistribution").alias("mixture")
         )
+        known_terms = "aggregate(counts.values, 0L, (so_far, count) -> so_far + bigint(count)) AS known_terms"
+        return inferred.selectExpr(*keys, known_terms, "mixture")
 
     def top_terms(self, spark: SparkSession, count: int = 10) -> DataFrame:
         """`topic, rank, term, weight`: the most probable terms of each topic."""
         if self.lda is None:
             return tables.empty(spark, "topic int, rank int, term string, weight double")
-        entries = self.lda.describeTopics(count).select(
-            "topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("position", "entry")
-        )
         # Terms hold no ASCII white space, so the vocabulary can travel as a single literal.
-        term = F.get(F.split(F.lit(" ".join(self.vocabulary)), " "), F.col("entry.termIndices"))
-        return entries.select(
-            "topic",
-            (F.col("position") + 1).alias("rank"),
-            term.alias("term"),
-            F.col("entry.termWeights").alias("weight"),
+        described = self.lda.describeTopics(count).withColumn("terms", F.lit(" ".join(self.vocabulary.terms)))
+        return described.selectExpr("*", "posexplode(termIndices) AS (at, term_index)").selectExpr(
+            "topic", "at + 1 AS rank", "split(terms, ' ')[term_index] AS term", "termWeights[at] AS weight"
         )
 
     def quality(self, counts: TermCounts) -> dict[str, float]:
         """The lower bound on the log likelihood of the articles, and the matching bound on log perplexity."""
         if self.lda is None:
             return {}
-        if counts.vocabulary != self.vocabulary:
+        if counts.vocabulary.terms != self.vocabulary.terms:
             raise ValueError("The model was fitted on another vocabulary; fit a new one in a folder of its own.")
         log_likelihood = self.lda.logLikelihood(counts.vectors)
-        return {"log_likelihood": log_likelihood, "log_perplexity": -log_likelihood / counts.tokens}
+        return {
+            "vocabulary_size": len(counts.vocabulary.terms),
+            "tokens": counts.vocabulary.tokens,
+            "log_likelihood": log_likelihood,
+            "log_perplexity": -log_likelihood / counts.vocabulary.tokens,
+        }
 
 
 def as_catalogue(mixtures: DataFrame, side: str, topics: int) -> Catalogue:
     """One side's articles with their topic mixtures as vectors."""
-    return Catalogue(corpus.on_side(mixtures, side).select("news_id", "pub_time", F.col("mixture").alias("vec")), topics)
+    return Catalogue(corpus.on_side(mixtures, side).selectExpr("news_id", "pub_time", "mixture AS vec"), topics)

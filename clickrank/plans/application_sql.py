@@ -60,7 +60,8 @@ FROM dump JOIN dump_articles USING (side, news_id) WHERE side = 'train'"""
 
 RECOMMENDATION_VIEW = f"""
 WITH {DUMP}, {DUMP_ARTICLES}
-SELECT user_id, read_time, row_number() OVER (PARTITION BY user_id, read_time ORDER BY pub_date, news_id)::INTEGER AS entry_no,
+SELECT user_id, read_time,
+       row_number() OVER (PARTITION BY user_id, read_time ORDER BY pub_date, news_id)::INTEGER AS entry_no,
        news_id, pub_date, title, {display_text("body")} AS body
 FROM (SELECT DISTINCT * FROM served_recs) JOIN dump_articles USING (news_id)
 WHERE side = 'test' AND pub_date IS NOT NULL AND user_id IS NOT NULL AND read_time IS NOT NULL"""

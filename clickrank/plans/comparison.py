@@ -31,8 +31,8 @@ def recommender_comparison(spark: SparkSession, data_dir: str, output: str | Non
     `catalogue_coverage` is the share shown of the articles that are in the test corpus or in a test read.
     The learned ranker knows each article's reads over the whole test period, which flatters it.
     """
-    log, articles, settings = inputs.split_log(spark, data_dir), inputs.corpus_articles(spark, data_dir), TopicSettings()
-    test = materialize(log.test)
+    log, articles = inputs.split_log(spark, data_dir), inputs.corpus_articles(spark, data_dir)
+    test, settings = materialize(log.test), TopicSettings()
 
     def from_words() -> dict[str, DataFrame]:
         hot = with_previous_day_hot(requests(test), test, SLATE_SIZE).withColumnRenamed("hot", "news_ids")

@@ -81,7 +81,7 @@ def hot_baseline_hit_rate(spark: SparkSession, data_dir: str, output: str | None
     """Day by day, how often the previous day's two hot articles alone would hit. Totals go to the report."""
     folder = inputs.destination(spark, output)
     days = tables.replace(evaluation.hot_baseline(inputs.split_log(spark, data_dir).test), f"{folder}/hit_rates")
-    totals = days.agg(*(evaluation.total(name).alias(name) for name in ("hits", "test_reads"))).first()
+    totals = days.selectExpr(*(f"{evaluation.total(name)} AS {name}" for name in ("hits", "test_reads"))).first()
     return finish(days, folder, **totals.asDict()).rows
 
 
@@ -103,4 +103,4 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     moments = requests(log).withColumn("read_day", day)
     profiled = lookup(moments, profiles.nightly_profiles(log, catalogue), ["user_id", "read_day"])
     lists = evaluation.as_id_lists(content.best_fresh_articles(profiled, catalogue))
-    return evaluation.hit_rate(log, lists, by=[day.alias("read_day")]).withColumnRenamed("test_reads", "day_reads")
+    return evaluation.hit_rate(log, lists, by=[day]).withColumnRenamed("test_reads", "day_reads")

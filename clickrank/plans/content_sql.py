@@ -12,7 +12,8 @@ _RANKED = f"""{_PROFILES}, {HOT},
 
 _JUDGED = f"""{_RANKED},
 judged AS (
-    SELECT ranked.rank AS personal_rank, hot.rank AS hot_rank, test.read_day - 1 IN (SELECT read_day FROM hot) AS has_hot
+    SELECT ranked.rank AS personal_rank, hot.rank AS hot_rank,
+           test.read_day - 1 IN (SELECT read_day FROM hot) AS has_hot
     FROM test SEMI JOIN ranked served USING (user_id, read_time)
     LEFT JOIN ranked USING (user_id, read_time, news_id)
     LEFT JOIN hot ON hot.read_day = test.read_day - 1 AND hot.news_id = test.news_id),
@@ -55,7 +56,8 @@ entries AS (
     UNION ALL
     SELECT user_id, read_time, hot.rank, hot.news_id, 'hot'
     FROM ranked JOIN hot ON hot.read_day = {READ_DAY} - 1 WHERE ranked.rank = 1 AND hot.rank <= 2)
-SELECT user_id, read_time, row_number() OVER (PARTITION BY user_id, read_time ORDER BY origin DESC, rank)::INTEGER AS slot,
+SELECT user_id, read_time,
+       row_number() OVER (PARTITION BY user_id, read_time ORDER BY origin DESC, rank)::INTEGER AS slot,
        news_id, origin
 FROM entries"""
 

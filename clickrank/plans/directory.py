@@ -5,7 +5,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from clickrank.plans import application, comparison, content, keywords, preparation, ranking, reading, site, streams, text
+from clickrank.plans import (
+    application,
+    comparison,
+    content,
+    keywords,
+    preparation,
+    ranking,
+    reading,
+    site,
+    streams,
+    text,
+)
 
 MODULES = (preparation, text, reading, content, ranking, keywords, comparison, application, site, streams)
 

@@ -6,7 +6,8 @@ _KEYWORDS = f"""{CORPUS}, {HOLDOUT},
 weights AS (
     SELECT side, news_id, word, count(*) OVER (PARTITION BY side, word) AS df,
            if(df = 1, 0, round(count(*) * ln((any_value(m) + 1) / (df + 1)), 9)) AS weight
-    FROM (SELECT side, news_id, count(*) OVER (PARTITION BY side) AS m, unnest({words_of("words")}) AS word FROM articles)
+    FROM (SELECT side, news_id, count(*) OVER (PARTITION BY side) AS m, unnest({words_of("words")}) AS word
+          FROM articles)
     GROUP BY side, news_id, word),
 article_keywords AS (
     SELECT side, news_id, row_number() OVER (PARTITION BY side, news_id ORDER BY weight DESC, word)::INTEGER AS rank,

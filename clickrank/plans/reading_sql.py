@@ -15,7 +15,8 @@ WITH {HOLDOUT},
 days AS (SELECT news_id, read_day, count(*) AS day_reads FROM reads GROUP BY ALL)
 SELECT today.*, coalesce(yesterday.day_reads, 0) AS previous_day_reads,
        sum(today.day_reads) OVER (PARTITION BY today.news_id ORDER BY today.read_day)::BIGINT AS reads_to_date
-FROM days today LEFT JOIN days yesterday ON today.news_id = yesterday.news_id AND today.read_day = yesterday.read_day + 1"""
+FROM days today LEFT JOIN days yesterday
+     ON today.news_id = yesterday.news_id AND today.read_day = yesterday.read_day + 1"""
 
 HOT_LIST_DAILY = f"WITH {HOLDOUT}, {HOT} SELECT read_day, rank, news_id, day_reads FROM hot WHERE rank <= 2"
 
@@ -48,7 +49,8 @@ USER_COHORTS = """
 SELECT user_id,
        CASE WHEN min(read_time) >= 1395331140 THEN 'new' WHEN max(read_time) < 1395331140 THEN 'train_only'
             ELSE 'old' END AS cohort,
-       count(*) FILTER (read_time < 1395331140) AS reads_before, count(*) FILTER (read_time >= 1395331140) AS reads_after,
+       count(*) FILTER (read_time < 1395331140) AS reads_before,
+       count(*) FILTER (read_time >= 1395331140) AS reads_after,
        min(read_time) AS first_read, max(read_time) AS last_read
 FROM read_log GROUP BY user_id"""
 

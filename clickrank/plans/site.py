@@ -11,9 +11,9 @@ from clickrank.sources.scratch import materialize
 from clickrank.sources.tables import load, path_of
 
 
-def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def _vectors(spark: SparkSession, data_dir: str) -> similarity.Wording:
     sources = (load(spark, data_dir, name) for name in ("site_news", "lexicon", "stop_words"))
-    return similarity.article_vectors(similarity.article_words(*sources))
+    return similarity.Wording.of(*sources).weighted()
 
 
 def page_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from clickrank.plans.shared_sql import COSINES, SITE_WORDS
 
 _OPENED = """
-opened AS (SELECT DISTINCT user_id, news_id, topic FROM site_reads JOIN site_news USING (news_id) WHERE user_id IS NOT NULL)"""
+opened AS (
+    SELECT DISTINCT user_id, news_id, topic FROM site_reads JOIN site_news USING (news_id) WHERE user_id IS NOT NULL)"""
 
 DATABASE_READS_BY_TOPIC = """
 SELECT user_id, topic, sum(events)::BIGINT AS events, count(*) AS articles, sum(length(body))::BIGINT AS body_chars,
@@ -25,7 +26,8 @@ FROM users"""
 SIMILAR_TO_READ = f"""
 WITH RECURSIVE {SITE_WORDS}, {_OPENED},
 served AS (SELECT *, 10 // count(*) OVER (PARTITION BY user_id) AS quota FROM opened QUALIFY quota > 0),
-candidates AS (SELECT user_id, news_id AS id FROM (SELECT DISTINCT user_id, topic FROM served) JOIN site_news USING (topic)),
+candidates AS (
+    SELECT user_id, news_id AS id FROM (SELECT DISTINCT user_id, topic FROM served) JOIN site_news USING (topic)),
 collections AS (
     SELECT *, count(*) OVER (PARTITION BY user_id) AS n
     FROM (SELECT user_id, id, false AS is_read FROM candidates UNION ALL SELECT user_id, news_id, true FROM served)),

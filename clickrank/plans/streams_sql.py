@@ -37,7 +37,8 @@ FROM read_log JOIN vectors USING (news_id) GROUP BY user_id"""
 
 STREAM_TRANSITIONS = """
 SELECT prev_news_id, news_id, count(*) AS steps
-FROM (SELECT lag(news_id) OVER (PARTITION BY user_id ORDER BY read_time, line_no) AS prev_news_id, news_id FROM read_log)
+FROM (SELECT lag(news_id) OVER (PARTITION BY user_id ORDER BY read_time, line_no) AS prev_news_id, news_id
+      FROM read_log)
 WHERE prev_news_id IS NOT NULL GROUP BY ALL"""
 
 _AT_LAST_READ = f"""

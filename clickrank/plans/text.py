@@ -31,14 +31,14 @@ def plain_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The topic model's vocabulary, chosen from the train corpus and saved as the table `vocabulary`."""
-    chosen = corpus.train_vocabulary(inputs.corpus_articles(spark, data_dir), load(spark, data_dir, "stop_words"))
+    chosen = corpus.train_terms(inputs.corpus_articles(spark, data_dir), load(spark, data_dir, "stop_words"))
     return tables.replace(chosen, f"{inputs.destination(spark, output)}/vocabulary")
 
 
 def count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test articles as sparse term counts over the one train vocabulary."""
     articles = inputs.corpus_articles(spark, data_dir)
-    return corpus.encode(articles, corpus.train_vocabulary(articles, load(spark, data_dir, "stop_words")))
+    return corpus.Vocabulary.of(corpus.train_terms(articles, load(spark, data_dir, "stop_words"))).encode(articles)
 
 
 def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def doc_lines_tfidf(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """TF-IDF weights of the document lines, also saved as the table `vectors` with one row per document."""
     documents = inputs.lines_of(spark, data_dir, "docs")
-    weights = materialize(tfidf.plain_weights(documents, "line_no", lines.document_terms()))
+    weights = materialize(tfidf.plain_weights(documents, ["line_no"], lines.document_terms()))
     vectors = tfidf.as_vectors(weights, documents.select("line_no"), "line_no")
     tables.replace(vectors, f"{inputs.destination(spark, output)}/vectors")
     return weights
@@ -58,7 +58,7 @@ def doc_lines_tfidf(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def smooth_tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed, unit-length TF-IDF weights of raw documents in any language written with spaces."""
-    return tfidf.smooth_weights(spread(load(spark, data_dir, "documents")), "doc_id", word_runs(F.col("text")))
+    return tfidf.smooth_weights(spread(load(spark, data_dir, "documents")), ["doc_id"], word_runs(F.col("text")))
 
 
 def topic_exploration(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -75,7 +75,8 @@ def topic_exploration(spark: SparkSession, data_dir: str, output: str | None = N
 def article_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every article's shares of four topics, under the model saved in `output` or a newly fitted one."""
     articles, stop_words = inputs.corpus_articles(spark, data_dir), load(spark, data_dir, "stop_words")
-    return jobs.learn_mixtures(articles, stop_words, TopicSettings(), inputs.destination(spark, output)).drop("pub_time")
+    mixtures = jobs.learn_mixtures(articles, stop_words, TopicSettings(), inputs.destination(spark, output))
+    return mixtures.drop("pub_time")
 
 
 def topic_count_sweep(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

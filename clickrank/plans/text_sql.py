@@ -27,14 +27,16 @@ counts AS (
     SELECT terms.side, news_id, term_index, count(*)::INTEGER AS term_count
     FROM terms JOIN vocabularies v USING (term) WHERE v.side = 'train' GROUP BY ALL),
 encoded AS (
-    SELECT side, news_id, list(term_index ORDER BY term_index) AS indices, list(term_count ORDER BY term_index) AS counts
+    SELECT side, news_id, list(term_index ORDER BY term_index) AS indices,
+           list(term_count ORDER BY term_index) AS counts
     FROM counts GROUP BY ALL)
 SELECT side, news_id, coalesce(indices, []) AS term_indices, coalesce(counts, []) AS term_counts
 FROM articles LEFT JOIN encoded USING (side, news_id)"""
 
 VOCABULARY_DRIFT = f"""
 WITH {_VOCABULARIES}
-SELECT term, max(term_index) FILTER (side = 'train') AS train_index, max(term_index) FILTER (side = 'test') AS test_index,
+SELECT term, max(term_index) FILTER (side = 'train') AS train_index,
+       max(term_index) FILTER (side = 'test') AS test_index,
        coalesce(max(s.articles) FILTER (side = 'train'), 0) AS train_articles,
        coalesce(max(s.articles) FILTER (side = 'test'), 0) AS test_articles
 FROM statistics s LEFT JOIN vocabularies USING (side, term) GROUP BY term HAVING count(term_index) > 0"""

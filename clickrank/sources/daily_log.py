@@ -1,19 +1,22 @@
 """The reading log as a table with one folder per day and one row per distinct read."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.functions.times import read_day
+from clickrank.operators.joins import stack
 from clickrank.sources import storage, tables
 from clickrank.sources.incremental import AppendTable
-from clickrank.sources.scratch import materialize
 
 _SCHEMA = "user_id bigint, news_id bigint, read_time bigint, read_day date, line_no bigint"
 _READ = ["user_id", "news_id", "read_time", "read_day"]
 
 
-def _first_lines(reads: DataFrame) -> DataFrame:
-    return reads.groupBy(*_READ).agg(F.min("line_no").alias("line_no"))
+def _days(rows: DataFrame) -> list[date]:
+    """Naming the days, a calendar's worth at most, lets Spark prune a scan."""
+    return [row.read_day for row in rows.select("read_day").distinct().collect()]
 
 
 class DailyLog:
@@ -26,7 +29,7 @@ class DailyLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        self._journal = AppendTable(spark, f"{path}.journal", _SCHEMA)
+        self._journal = AppendTable(spark, f"{path}.journal", f"{_SCHEMA}, is_change boolean")
 
     def read(self) -> DataFrame:
         """`user_id, news_id, read_time, read_day, line_no`, with the lowest line number of each read."""
@@ -37,22 +40,17 @@ class DailyLog:
     def merge(self, reads: DataFrame) -> None:
         """Add a batch. Only the days that it changes are rewritten, so a replayed batch rewrites none."""
         self._publish()
-        arrived = materialize(_first_lines(reads.withColumn("read_day", read_day())))
-        stored = self._days_of(arrived).withColumnRenamed("line_no", "stored_line")
-        is_news = F.col("stored_line").isNull() | (F.col("line_no") < F.col("stored_line"))
-        changes = materialize(arrived.join(stored, _READ, "left").where(is_news).drop("stored_line"))
-        if not changes.isEmpty():
-            self._journal.append(_first_lines(self._days_of(changes).unionByName(changes)))
-            self._publish()
-
-    def _days_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the days in `rows`. Naming the days, a calendar's worth at most, prunes the scan."""
-        days = [row.read_day for row in rows.select("read_day").distinct().collect()]
-        return self.read().where(F.col("read_day").isin(days))
+        arrived = reads.select("*", read_day())
+        stored = self.read().where(F.col("read_day").isin(_days(arrived))).selectExpr("*", "line_no AS stored_line")
+        first_line, is_change = "min(line_no) AS line_no", "min(line_no) IS DISTINCT FROM min(stored_line) AS is_change"
+        self._journal.append(stack([stored, arrived]).groupBy(*_READ).agg(F.expr(first_line), F.expr(is_change)))
+        self._publish()
 
     def _publish(self) -> None:
         last = self._journal.next_batch() - 1
         receipt = f"{self._journal.path}/batch={last}/_published"
         if last >= 0 and not storage.is_finished(self.spark, receipt):
-            tables.replace_partitions(self._journal.batch(last), self.path, "read_day", keep_others=True)
+            merged = self._journal.batch(last)
+            changed = merged.where(F.col("read_day").isin(_days(merged.where("is_change")))).drop("is_change")
+            tables.replace_partitions(changed, self.path, "read_day", keep_others=True)
             storage.mark_finished(self.spark, receipt)

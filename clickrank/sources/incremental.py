@@ -5,9 +5,11 @@ rewritten, so readers never see half a change, and repeating a batch has no effe
 writer at a time.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,7 +28,7 @@ class AppendTable:
 
     def next_batch(self) -> int:
         """The number after that of the last finished batch."""
-        return max(self._finished("batch"), default=-1) + 1
+        return next(self._finished("batch"), -1) + 1
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store `rows` as the given batch, unless that batch is there already."""
@@ -36,7 +38,7 @@ class AppendTable:
         """The rows of one finished batch."""
         return self._scan("batch", [batch]).drop("batch")
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: float = math.inf) -> DataFrame:
         """The table now, or as it was `before` a batch."""
         return self._scan("batch", self._finished("batch", before)).drop("batch")
 
@@ -60,32 +62,34 @@ class AppendTable:
             rows.to(self.schema).write.mode("overwrite").parquet(folder)
             storage.mark_finished(self.spark, folder)
 
-    def _finished(self, kind: str, before: int | None = None) -> list[int]:
+    def _finished(self, kind: str, before: float = math.inf, after: int = -1) -> Iterator[int]:
+        """The numbers of the finished folders of a kind, from the latest back."""
         names = (name.partition("=") for name in storage.children(self.spark, self.path))
-        numbers = sorted(int(number) for prefix, _, number in names if prefix == kind)
-        wanted = (number for number in numbers if before is None or number < before)
-        return [number for number in wanted if storage.is_finished(self.spark, f"{self.path}/{kind}={number}")]
+        for number in sorted((int(number) for prefix, _, number in names if prefix == kind), reverse=True):
+            if after < number < before and storage.is_finished(self.spark, f"{self.path}/{kind}={number}"):
+                yield number
 
-    def _scan(self, kind: str, numbers: Sequence[int]) -> DataFrame:
+    def _scan(self, kind: str, numbers: Iterable[int]) -> DataFrame:
         schema = StructType(list(self.schema)).add(kind, "long")
-        if not numbers:
+        folders = [f"{self.path}/{kind}={number}" for number in numbers]
+        if not folders:
             return tables.empty(self.spark, schema)
-        folders = (f"{self.path}/{kind}={number}" for number in numbers)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
 
 class UpsertTable(AppendTable):
     """A table with one row per key, where a batch's rows replace the earlier ones of their keys.
 
-    A batch costs only the rows it changes. Now and then the whole table is written as a snapshot, so
-    that a read never has to combine more than a few folders. A row that fails `is_live` deletes its key.
+    A batch writes only the rows it changes. Now and then the whole table is written as a snapshot, so
+    that a read never has to combine more than a few folders. A row that fails the SQL condition `is_live`
+    deletes its key.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], is_live: Column | bool = True
+        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], is_live: str = "true"
     ):
         super().__init__(spark, path, schema)
-        self.key, self._is_live = list(key), F.lit(is_live)
+        self.key, self._is_live = list(key), is_live
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store `rows`, at most one per key, as the given batch."""
@@ -93,30 +97,30 @@ class UpsertTable(AppendTable):
         if (batch + 1) % BATCHES_PER_SNAPSHOT == 0:
             self.snapshot(batch)
 
-    def snapshot(self, batch: int, keep: Column | bool = True) -> None:
+    def snapshot(self, batch: int, keep: str = "true") -> None:
         """Write the table as it is after `batch`, leaving out for good the rows that fail `keep`."""
-        self._write_once(f"snapshot={batch}", self.read(before=batch + 1).where(F.lit(keep)))
+        self._write_once(f"snapshot={batch}", self.read(before=batch + 1).where(keep))
 
-    def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+    def read(self, before: float = math.inf, keys_of: DataFrame | None = None) -> DataFrame:
         """The table now or `before` a batch; with `keys_of`, only the rows whose key occurs there."""
-        base = self._finished("snapshot", before)[-1:]
-        later = [number for number in self._finished("batch", before) if number > max(base, default=-1)]
-        versions = self._scan("batch", later).union(self._scan("snapshot", base))
+        base = list(islice(self._finished("snapshot", before), 1))
+        later = list(self._finished("batch", before, after=max(base, default=-1)))
+        versions = self._scan("batch", later)
+        if base:
+            versions = versions.union(self._scan("snapshot", base))
         if keys_of is not None:
             versions = versions.join(keys_of.select(*self.key).distinct(), self.key, "left_semi")
         if len(base) + len(later) > 1:
-            versions = first_per(versions, self.key, [F.desc("batch")])
-        return versions.where(self._is_live).select(*self.schema.names)
+            versions = first_per(versions, self.key, "batch DESC")
+        return versions.where(self._is_live).selectExpr(*self.schema.names)
 
-    def accumulate(self, batch: int, rows: DataFrame, **merged: Column) -> None:
-        """Fold `rows` into the stored rows of their keys, with one aggregate for each other column."""
-        together = rows.unionByName(self.read(before=batch, keys_of=rows))
-        self.write(batch, together.groupBy(*self.key).agg(*(value.alias(name) for name, value in merged.items())))
+    def accumulate(self, batch: int, rows: DataFrame, **merged: str) -> None:
+        """Fold `rows` into the stored rows of their keys, with one SQL aggregate for each other column."""
+        together = rows.unionByName(self.read(before=batch, keys_of=rows)).groupBy(*self.key)
+        self.write(batch, together.agg(*(F.expr(f"{sql} AS {name}") for name, sql in merged.items())))
 
     def superseded(self) -> list[str]:
         """The folders that neither a read nor a repeated last batch needs, for housekeeping to expire."""
-        bases = self._finished("snapshot", before=self.next_batch() - 1)
-        if not bases:
-            return []
-        older = {"snapshot": bases[:-1], "batch": self._finished("batch", before=bases[-1] + 1)}
+        base = next(self._finished("snapshot", before=self.next_batch() - 1), -1)
+        older = {"snapshot": self._finished("snapshot", before=base), "batch": self._finished("batch", before=base + 1)}
         return [f"{self.path}/{kind}={number}" for kind, numbers in older.items() for number in numbers]

@@ -10,7 +10,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from clickrank.sources import storage
 
@@ -65,3 +66,10 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     folder = new_folder(spark, "table")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """Materialize `rows`, and take the named SQL aggregates over them in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())))
+    return stored, observation.get

@@ -44,7 +44,7 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which the optimizer removes from any plan."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
+    return spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
 
 
 def replace(rows: DataFrame, path: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickrank.defaults import HOT_SLOTS, SLATE_SIZE, VECTOR_SIZE
 from clickrank.jobs.result import JobResult, finish
 from clickrank.operators import popularity, transitions
-from clickrank.operators.content import best_fresh_articles
+from clickrank.operators.content import ContentSearch, scorable_requests
 from clickrank.operators.dump import screen_rows
 from clickrank.operators.joins import lookup
 from clickrank.operators.profiles import Catalogue
@@ -47,7 +47,7 @@ def stream_hot_list(
         # Counts only grow, so a day's new leaders are among its old ones and the articles just read.
         leaders = lists.read(before=batch, keys_of=changed).select("read_day", F.inline("entries")).drop("rank")
         counts = leaders.unionByName(changed).groupBy("read_day", "news_id").agg(F.max("day_reads").alias("day_reads"))
-        entries = list_by(["rank"], F.struct("rank", "news_id", "day_reads")).alias("entries")
+        entries = list_by(["rank"], "struct(rank, news_id, day_reads)").alias("entries")
         lists.write(batch, popularity.hottest(counts, list_length).groupBy("read_day").agg(entries))
 
     reads = files.READ_LOG.stream(spark, inbox, form, **source_options(files_per_batch))
@@ -68,8 +68,8 @@ class _ProfileSums:
         """Fold a batch in. Unless `with_vector_only`, reads of articles without a vector move `last_read` too."""
         joined = lookup(reads, self.catalogue.vectors, "news_id", "inner" if with_vector_only else "left")
         sums = joined.groupBy("user_id").agg(F.max("read_time").alias("last_read"), *self.catalogue.sums())
-        totals = {name: F.sum(name) for name in self.catalogue.sum_columns}
-        self.table.accumulate(batch, sums, last_read=F.max("last_read"), **totals)
+        totals = {name: f"sum({name})" for name in self.catalogue.sum_columns}
+        self.table.accumulate(batch, sums, last_read="max(last_read)", **totals)
 
 
 def stream_user_profiles(
@@ -107,12 +107,13 @@ def stream_content_top_five(
     sums = _ProfileSums(spark, vectors, vector_size, output)
     schema = "user_id bigint, last_read bigint, picks array<struct<news_id: bigint, score: double>>"
     lists = UpsertTable(spark, f"{output}/lists", schema, ["user_id"])
+    search = ContentSearch.over(sums.catalogue, list_length)
 
     def refresh(reads: DataFrame, batch: int) -> None:
         sums.add(reads, batch, with_vector_only=False)
         users = sums.table.batch(batch)
         profiled = users.select("user_id", F.col("last_read").alias("read_time"), sums.catalogue.mean())
-        found = best_fresh_articles(profiled, sums.catalogue, list_length)
+        found = search.best(scorable_requests(profiled)).hint("merge")
         # A user left without candidates still gets a row, which takes the place of their earlier list.
         lists.write(batch, users.select("user_id", "last_read").join(found, "user_id", "left"))
 
@@ -132,8 +133,8 @@ def stream_transitions(
 ) -> JobResult:
     """Keep article-to-article step counts in the table `steps`, from reads that arrive out of order."""
     history = AppendTable(spark, f"{output}/reads", tables.SCHEMAS["read_log"])
-    schema, happened = "prev_news_id bigint, news_id bigint, steps bigint", F.col("steps") > 0
-    steps = UpsertTable(spark, f"{output}/steps", schema, ["prev_news_id", "news_id"], is_live=happened)
+    schema = "prev_news_id bigint, news_id bigint, steps bigint"
+    steps = UpsertTable(spark, f"{output}/steps", schema, transitions.STEP, is_live="steps > 0")
 
     def update(reads: DataFrame, batch: int) -> None:
         changes, _ = run_together(
@@ -141,7 +142,7 @@ def stream_transitions(
             lambda: materialize(transitions.step_changes(history.read(before=batch), reads)),
             partial(history.write, batch, reads),
         )
-        steps.accumulate(batch, changes, steps=F.sum("steps"))
+        steps.accumulate(batch, changes, steps="sum(steps)")
 
     run_stream(files.READ_LOG.stream(spark, inbox, form, **source_options(files_per_batch)), update, output, follow)
     return finish(steps.read(), output, batches=steps.next_batch())
@@ -179,19 +180,21 @@ def stream_dump_articles(
         articles.accumulate(
             batch,
             singles,
-            title=F.min_by("title", "first_line"),
-            body=F.min_by("body", "first_line"),
-            latest_title=F.max_by("latest_title", "last_line"),
-            read_count=F.sum("read_count"),
-            first_read=F.min("first_read"),
-            last_read=F.max("last_read"),
-            first_line=F.min("first_line"),
-            last_line=F.max("last_line"),
+            title="min_by(title, first_line)",
+            body="min_by(body, first_line)",
+            latest_title="max_by(latest_title, last_line)",
+            read_count="sum(read_count)",
+            first_read="min(first_read)",
+            last_read="max(last_read)",
+            first_line="min(first_line)",
+            last_line="max(last_line)",
         )
 
     def update(rows: DataFrame, batch: int) -> None:
         screened = screen_rows(rows)
-        run_together(spark, partial(merge, screened.accepted, batch), partial(quarantine.write, batch, screened.rejected))
+        run_together(
+            spark, partial(merge, screened.accepted, batch), partial(quarantine.write, batch, screened.rejected)
+        )
 
     run_stream(files.DUMP.stream(spark, inbox, form, **source_options(files_per_batch)), update, output, follow)
     return finish(articles.read().drop("first_line", "last_line"), output, batches=articles.next_batch())

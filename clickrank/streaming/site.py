@@ -13,7 +13,7 @@ from clickrank.functions.times import epoch_seconds
 from clickrank.jobs.result import JobResult, finish
 from clickrank.operators import similarity
 from clickrank.operators.joins import flag_members, lookup
-from clickrank.operators.ranking import list_by
+from clickrank.operators.ranking import explode_picks, first_per
 from clickrank.operators.screening import Screened
 from clickrank.session import run_together
 from clickrank.sources import storage, tables
@@ -33,21 +33,26 @@ def _events(spark: SparkSession, inbox: str, files_per_batch: int | None) -> Dat
 
 
 def _once(events: DataFrame, redelivery_window: str | None) -> DataFrame:
-    """Drop redeliveries. An id is remembered for good, or for an interval such as `3 days` from its delivery."""
-    if redelivery_window is None:
-        return events.dropDuplicates(["event_id"])
-    delivered = events.withColumn("delivered_at", F.current_timestamp()).withWatermark("delivered_at", redelivery_window)
-    return delivered.dropDuplicatesWithinWatermark(["event_id"]).drop("delivered_at")
+    """In update mode, each event in the batch that first brings it.
+
+    An event is remembered for good, or for an interval such as `3 days` from its delivery.
+    """
+    delivered = events.withColumn("delivered_at", F.current_timestamp())
+    if redelivery_window is not None:
+        recent = delivered.withWatermark("delivered_at", redelivery_window)
+        return recent.dropDuplicatesWithinWatermark(["event_id"]).drop("delivered_at")
+    # Unlike `dropDuplicates` on a stream, an aggregate folds a storm of redeliveries before the shuffle.
+    seen = delivered.groupBy(*events.columns).agg(F.expr("min(delivered_at) = max(delivered_at) AS is_new"))
+    return seen.where("is_new").drop("is_new")
 
 
 def _countable(events: DataFrame) -> DataFrame:
-    named = events.where(F.col("read_time").isNotNull() & (F.col("news_id") != ""))
-    return named.withColumn("read_day", F.col("read_time").cast("date"))
+    return events.where("read_time IS NOT NULL AND news_id != ''").selectExpr("*", "date(read_time) AS read_day")
 
 
 def _day_counts(events: DataFrame) -> DataFrame:
     return events.groupBy("news_id", "read_day").agg(
-        F.count("*").alias("day_reads"), F.count_if(F.col("user_id").isNull()).alias("anonymous")
+        F.expr("count(*) AS day_reads"), F.expr("count_if(user_id IS NULL) AS anonymous")
     )
 
 
@@ -73,17 +78,13 @@ def stream_collect_reads(
 
     def collect(events: DataFrame, batch: int) -> None:
         checked = lookup(flag_members(events, known_users, "user_id", "has_user"), urls, "news_id", "left")
-        faults = {
-            "missing_time": F.col("read_time").isNull(),
-            "unknown_user": ~F.col("has_user"),
-            "unknown_article": F.col("url").isNull(),
-        }
+        faults = {"missing_time": "read_time IS NULL", "unknown_user": "NOT has_user", "unknown_article": "url IS NULL"}
         screened = Screened(checked.withColumn("read_ts", epoch_seconds(F.col("read_time"))), faults)
         run_together(
             spark, partial(records.write, batch, screened.accepted), partial(quarantine.write, batch, screened.rejected)
         )
 
-    run_stream(_once(_events(spark, inbox, files_per_batch), redelivery_window), collect, output, follow)
+    run_stream(_once(_events(spark, inbox, files_per_batch), redelivery_window), collect, output, follow, mode="update")
     return finish(records.read(), output, batches=records.next_batch())
 
 
@@ -101,8 +102,12 @@ def stream_daily_popularity(
     A `redelivery_window` such as `3 days` bounds the state, if events never come again after that long.
     """
     counts = UpsertTable(spark, f"{output}/day_counts", _DAY_COUNTS, ["news_id", "read_day"])
-    changes = _day_counts(_once(_countable(_events(spark, inbox, files_per_batch)), redelivery_window))
-    run_stream(changes, lambda changed, batch: counts.write(batch, changed), output, follow, mode="update")
+
+    def add(events: DataFrame, batch: int) -> None:
+        counts.accumulate(batch, _day_counts(events), day_reads="sum(day_reads)", anonymous="sum(anonymous)")
+
+    countable = _countable(_events(spark, inbox, files_per_batch))
+    run_stream(_once(countable, redelivery_window), add, output, follow, mode="update")
     return finish(counts.read(), output, batches=counts.next_batch())
 
 
@@ -140,7 +145,7 @@ def stream_closed_day_counts(
         if still_open > first_open:
             closing = pending.read(before=batch + 1).where(day.between(first_open, still_open - 1))
             published.write(batch, _day_counts(closing))
-            pending.snapshot(batch, keep=day >= still_open)
+            pending.snapshot(batch, keep=f"unix_date(read_day) >= {still_open}")
         storage.write_json(spark, f"{output}/clock/{batch}.json", still_open)
 
     run_stream(_events(spark, inbox, files_per_batch), advance, output, follow)
@@ -164,24 +169,22 @@ def stream_similar_to_latest(
     Neighbours are computed once at the start, so a click costs one lookup.
     """
     word_lists = tables.read_as(spark, lexicon, "lexicon"), tables.read_as(spark, stop_words, "stop_words")
-    words = similarity.article_words(tables.read_as(spark, articles, "site_news"), *word_lists)
-    entry = F.struct("rank", F.col("similar_id").alias("news_id"), "similarity")
-    neighbours = similarity.neighbours(similarity.article_vectors(words), list_length)
-    neighbours = neighbours.groupBy(F.col("news_id").alias("read_news_id")).agg(list_by(["rank"], entry).alias("entries"))
-    neighbours = materialize(neighbours)
+    wording = similarity.Wording.of(tables.read_as(spark, articles, "site_news"), *word_lists)
+    neighbours = materialize(similarity.neighbour_lists(wording.weighted(), list_length).toDF("read_news_id", "picks"))
     schema = (
         "user_id bigint, read_time timestamp_ntz, event_id bigint, read_news_id string, "
-        "entries array<struct<rank: int, news_id: string, similarity: double>>"
+        "picks array<struct<news_id: string, score: double>>"
     )
     lists = UpsertTable(spark, f"{output}/lists", schema, ["user_id"])
 
     def refresh(events: DataFrame, batch: int) -> None:
-        known = lookup(events.dropna(), words.select("news_id"), "news_id").withColumnRenamed("news_id", "read_news_id")
-        together = known.unionByName(lists.read(before=batch, keys_of=known).drop("entries"))
-        latest = together.groupBy("user_id").agg(F.max(F.struct("read_time", "event_id", "read_news_id")).alias("event"))
-        lists.write(batch, lookup(latest.select("user_id", "event.*"), neighbours, "read_news_id", "left"))
+        known = lookup(events.dropna(), wording.articles.select("news_id"), "news_id", "left_semi")
+        stored = lists.read(before=batch, keys_of=known).drop("picks")
+        together = known.withColumnRenamed("news_id", "read_news_id").unionByName(stored)
+        latest = first_per(together, ["user_id"], "read_time DESC, event_id DESC")
+        lists.write(batch, lookup(latest, neighbours, "read_news_id", "left"))
 
     run_stream(_events(spark, inbox, files_per_batch), refresh, output, follow)
-    ranked = lists.read().select("user_id", "read_news_id", F.inline("entries"))
+    ranked = explode_picks(lists.read(), "similarity")
     ranked = ranked.select("user_id", "rank", "read_news_id", "news_id", "similarity")
     return finish(ranked, output, batches=lists.next_batch())
