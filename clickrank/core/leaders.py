@@ -3,8 +3,8 @@
 import numpy as np
 import pyarrow as pa
 
+from clickrank.core.tiles import whole
 from clickrank.defaults import SCORE_DECIMALS
-from clickrank.operators.tiles import whole
 
 # More articles than any tile holds, and few enough for a packed key to stay exact in a double.
 _POSITIONS = 2**22

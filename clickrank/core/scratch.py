@@ -13,7 +13,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.sources import storage
+from clickrank.core import storage
 
 _made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
 
@@ -24,7 +24,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="clickrank-"))
     return context.getCheckpointDir()

@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from clickrank.sources.scratch import materialize
+from clickrank.core.scratch import materialize
 
 
 @dataclass(frozen=True)

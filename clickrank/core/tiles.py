@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from clickrank.operators.joins import lookup, stack
+from clickrank.core.joins import lookup, stack
+from clickrank.core.scratch import measured
 from clickrank.session import task_count
-from clickrank.sources.scratch import measured
 
 Kernel = Callable[..., pa.Table]
 
@@ -73,7 +73,8 @@ class Tiling:
         grid = loads.selectExpr("cell", f"ceil(greatest(full_bands, {fair_bands})) AS _bands", "_blocks")
 
         self._has_split_cells = (totals["most_blocks"] or 1) > 1
-        self._tasks = min(totals["most_tiles"] or 1, max(2 * _TILES_PER_CORE * task_count(spark), math.ceil(work)))
+        # With twice as many tasks as tiles, few tasks get two.
+        self._tasks = 2 * min(totals["most_tiles"] or 1, max(_TILES_PER_CORE * task_count(spark), math.ceil(work)))
         band = f"pmod(xxhash64({', '.join(query_key)}), _bands) AS _band"
         self._queries = lookup(queries, grid, "cell").selectExpr("*", band)
         self._articles = lookup(articles, grid, "cell").selectExpr("*", "pmod(xxhash64(news_id), _blocks) AS _block")
@@ -97,14 +98,16 @@ class Tiling:
             self._articles.selectExpr("cell", _each("_band"), "_block", *self._article_columns),
             *facts,
         ]
-        names = [f"_side{number}" for number in range(len(sides))]
-        rows = stack(
-            side.selectExpr(*_TILE, f"struct({', '.join(_payload(side))}) AS {name}")
-            for name, side in zip(names, sides)
-        )
+        columns = [_payload(side) for side in sides]
+        rows = stack(side.selectExpr("*", f"{number} AS _side") for number, side in enumerate(sides))
+        # Spark converts a long run of null arrays to Arrow in quadratic time, and empty ones in linear time.
+        arrays = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
+        rows = rows.withColumns({name: F.expr(f"ifnull({name}, array())") for name in arrays})
 
         def run_tile(tile: pa.Table) -> pa.Table:
-            queries, articles, *rest = (pa.Table.from_struct_array(whole(tile[name]).drop_null()) for name in names)
+            queries, articles, *rest = (
+                tile.select(names).filter(pc.equal(tile["_side"], number)) for number, names in enumerate(columns)
+            )
             if not queries.num_rows or not articles.num_rows:
                 return pa.table({})
             return kernel(queries, articles.sort_by("news_id"), *rest)

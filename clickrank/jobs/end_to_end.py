@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from clickrank.core import scratch, storage
 from clickrank.defaults import SEED, SPLIT_TIME
 from clickrank.jobs.loading import AppDatabase, load_app_database
 from clickrank.jobs.preparation import prepare_corpus, prepare_read_logs
@@ -12,7 +13,7 @@ from clickrank.jobs.recommending import content_hot_recommend
 from clickrank.jobs.result import JobResult, finish
 from clickrank.operators.topics import TopicSettings
 from clickrank.session import run_together
-from clickrank.sources import files, scratch, storage, tables
+from clickrank.sources import files, tables
 from clickrank.sources.files import Form
 
 

@@ -5,15 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickrank.core.joins import flag_members
+from clickrank.core.ordered import number_rows
+from clickrank.core.screening import Screened
 from clickrank.defaults import SPLIT_TIME
 from clickrank.functions.times import local_time
 from clickrank.jobs.result import JobResult, finish
 from clickrank.operators.corpus import on_side
 from clickrank.operators.dump import READ_COLUMNS, article_tables, complete_rows
-from clickrank.operators.joins import flag_members
-from clickrank.operators.ordered import number_rows
 from clickrank.operators.reads import of_users
-from clickrank.operators.screening import Screened
 from clickrank.session import run_together
 from clickrank.sources import files, tables
 from clickrank.sources.files import Form

@@ -1,23 +1,24 @@
 """From the raw click dump to the files that the recommenders read."""
 
-from functools import partial, reduce
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickrank.core.joins import stack
+from clickrank.core.scratch import materialize
+from clickrank.core.screening import Screened
 from clickrank.defaults import SEED, SPLIT_TIME
 from clickrank.jobs.result import JobResult, finish
 from clickrank.operators import lines, sampling
 from clickrank.operators.corpus import SIDES, articles, on_side
 from clickrank.operators.dump import as_corpus, complete_rows, corpus_articles, named_logs, screen_rows
 from clickrank.operators.reads import of_users
-from clickrank.operators.screening import Screened
 from clickrank.session import run_together
 from clickrank.sources import files, tables
 from clickrank.sources.daily_log import DailyLog
 from clickrank.sources.files import Form
-from clickrank.sources.scratch import materialize
 
 
 def prepare_read_logs(
@@ -36,7 +37,7 @@ def prepare_read_logs(
 
     def write_users(cohort: str) -> int:
         users = logs.where(F.col("log_name") == f"test_{cohort}").select("user_id").distinct()
-        return files.write_list(users, "user_id", f"{output}/{cohort}_users")
+        return files.USER_IDS.write(users, f"{output}/{cohort}_users")
 
     writes = {name: partial(write_log, name) for name in ("train", "test_old", "test_new")}
     writes |= {f"{cohort}_users": partial(write_users, cohort) for cohort in ("old", "new")}
@@ -115,7 +116,7 @@ def read_corpus(spark: SparkSession, folder: str, form: Form, sides: tuple[str,
     def read_side(side: str) -> DataFrame:
         return files.CORPUS.read(spark, f"{folder}/{side}", form).withColumn("side", F.lit(side))
 
-    return articles(reduce(DataFrame.unionByName, run_together(spark, *(partial(read_side, side) for side in sides))))
+    return articles(stack(run_together(spark, *(partial(read_side, side) for side in sides))))
 
 
 def read_logs(spark: SparkSession, folder: str, form: Form) -> tuple[DataFrame, DataFrame]:
@@ -123,5 +124,4 @@ def read_logs(spark: SparkSession, folder: str, form: Form) -> tuple[DataFrame,
     train, test = run_together(
         spark, *(partial(files.READ_LOG.read, spark, f"{folder}/{name}", form) for name in ("train", "test_old"))
     )
-    old_users = lines.user_ids(files.read_list(spark, f"{folder}/old_users", "line_text"))
-    return train, materialize(of_users(test, old_users))
+    return train, materialize(of_users(test, files.USER_IDS.scan(spark, f"{folder}/old_users")))

@@ -7,18 +7,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickrank.core.ranking import explode_picks
+from clickrank.core.scratch import materialize
 from clickrank.defaults import HOT_SLOTS, SEED, SLATE_SIZE
 from clickrank.jobs.preparation import read_corpus, read_logs
 from clickrank.jobs.result import JobResult, finish
 from clickrank.jobs.topics import learn_mixtures
 from clickrank.operators import evaluation, keywords, recommenders, slates
-from clickrank.operators.ranking import explode_picks
 from clickrank.operators.recommenders import Period
 from clickrank.operators.topics import TopicSettings, as_catalogue
 from clickrank.session import run_together
 from clickrank.sources import files, tables
 from clickrank.sources.files import Form
-from clickrank.sources.scratch import materialize
 
 
 def _read_inputs(spark: SparkSession, corpus: str, logs: str, form: Form) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -83,13 +83,11 @@ def learned_rank_recommend(
     `negatives` is the CSV written by `negative-samples`. Uses the saved `topic_model`, or fits and saves
     it. Replaces `ranker.json` and the table `ranked_lists`.
     """
-    (articles, train, test), drawn = run_together(
-        spark, partial(_read_inputs, spark, corpus, logs, form), partial(files.READ_LOG.read, spark, negatives)
-    )
+    articles, train, test = _read_inputs(spark, corpus, logs, form)
     settings = TopicSettings(topics, iterations, seed=seed)
     mixtures = learn_mixtures(articles, files.read_list(spark, stop_words, "word"), settings, output, topic_model)
     before, after = topic_periods(train, test, mixtures, topics)
-    ranker = recommenders.fit_ranker(before, drawn)
+    ranker = recommenders.fit_ranker(before, files.READ_LOG.scan(spark, negatives))
     ranker.save(spark, f"{output}/ranker.json")
 
     lists = materialize(recommenders.by_ranker(ranker, before, after, list_length))

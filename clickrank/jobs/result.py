@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from clickrank.sources import storage
+from clickrank.core import storage
 
 _log = logging.getLogger("clickrank")
 

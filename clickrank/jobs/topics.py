@@ -6,12 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickrank.core import storage
 from clickrank.defaults import SEED
 from clickrank.jobs.preparation import read_corpus
 from clickrank.jobs.result import JobResult, finish
 from clickrank.operators.topics import TermCounts, TopicModel, TopicSettings
 from clickrank.session import run_together, task_count
-from clickrank.sources import files, storage, tables
+from clickrank.sources import files, tables
 from clickrank.sources.files import Form
 
 # Exploring is done with more topics and a longer fit than the recommenders use.

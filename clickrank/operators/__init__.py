@@ -1 +1 @@
-"""Building blocks that take and return DataFrames."""
+"""The steps of news recommendation, as functions that take and return DataFrames."""

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.core.joins import flag_members, lookup
 from clickrank.defaults import FRESH_WINDOW, SPLIT_TIME
 from clickrank.functions.times import age, read_day
 from clickrank.operators.dump import READ_COLUMNS, is_missing, screen_rows, side_of_read
-from clickrank.operators.joins import flag_members, lookup
 from clickrank.operators.profiles import Catalogue
 
 

@@ -14,16 +14,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.core.joins import lookup
+from clickrank.core.leaders import Leaders
+from clickrank.core.ranking import first_copies
+from clickrank.core.scratch import materialize
+from clickrank.core.tiles import TileSize, Tiling, chunks, matrix, merge_picks
 from clickrank.defaults import FRESH_WINDOW, SLATE_SIZE
 from clickrank.functions.vectors import has_direction
-from clickrank.operators.joins import lookup
-from clickrank.operators.leaders import Leaders
 from clickrank.operators.profiles import Catalogue, mean_profiles
-from clickrank.operators.ranking import first_copies
 from clickrank.operators.reads import REQUEST, requests
-from clickrank.operators.tiles import TileSize, Tiling, chunks, matrix, merge_picks
 from clickrank.session import run_together
-from clickrank.sources.scratch import materialize
 
 TILE_SIZE = TileSize(queries=65_536, articles=65_536)
 

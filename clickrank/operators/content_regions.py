@@ -12,14 +12,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.core.ranking import explode_picks
+from clickrank.core.scratch import materialize
+from clickrank.core.tiles import Tiling, chunks, merge_picks
 from clickrank.defaults import FRESH_WINDOW, SLATE_SIZE
-from clickrank.operators import content
-from clickrank.operators.content import ContentSearch
+from clickrank.operators.content import TILE_SIZE, ContentSearch, prepare, score_tile, unit_rows
 from clickrank.operators.profiles import Catalogue
-from clickrank.operators.ranking import explode_picks
 from clickrank.operators.reads import REQUEST
-from clickrank.operators.tiles import Tiling, chunks, merge_picks
-from clickrank.sources.scratch import materialize
 
 # With fewer regions a request would visit most of them, and the exact search is the cheaper one.
 MIN_REGIONS = 32
@@ -30,7 +29,7 @@ CALIBRATION_REQUESTS = 2000
 
 def _nearest_regions(vector: str, centres: np.ndarray, count: int) -> Column:
     def nearest(vectors: pa.Array) -> pa.Array:
-        directions = content.unit_rows(vectors.flatten().to_numpy().reshape(-1, centres.shape[1]))
+        directions = unit_rows(vectors.flatten().to_numpy().reshape(-1, centres.shape[1]))
         regions = np.empty((len(directions), count), np.int32)
         for rows in chunks(len(directions)):
             regions[rows] = np.argsort(-directions[rows] @ centres.T, axis=1)[:, :count]
@@ -58,13 +57,13 @@ def approximate_fresh_articles(
     articles_per_region: int = ARTICLES_PER_REGION,
 ) -> DataFrame:
     """Like `content.best_fresh_articles`, but returning about the share `recall` of its entries."""
-    queries, search = content.prepare(profiled, catalogue, k, window)
+    queries, search = prepare(profiled, catalogue, k, window)
     regions = min(search.busiest // articles_per_region, MAX_REGIONS)
     if regions < MIN_REGIONS:
         return search.best(queries)
 
     seeds = search.articles.select("vec").distinct().orderBy(F.xxhash64("vec")).limit(regions).collect()
-    centres = content.unit_rows(np.array([seed.vec for seed in seeds]))
+    centres = unit_rows(np.array([seed.vec for seed in seeds]))
     located = materialize(search.articles.withColumn("region", _nearest_regions("vec", centres, 1)[0]))
     probes = _regions_needed(queries, search, located, centres, recall)
 
@@ -74,6 +73,6 @@ def approximate_fresh_articles(
     offers = located.selectExpr("*", f"explode(array({article_bin}, {article_bin} + 1)) AS bin")
     cell = f"bin * {MAX_REGIONS} + region AS cell"
     sides = (side.selectExpr("* EXCEPT (bin, region)", cell) for side in (visits, offers))
-    kernel = partial(content.score_tile, k=k, window=window)
-    found = Tiling(*sides, REQUEST, content.TILE_SIZE).candidates(kernel, REQUEST)
+    kernel = partial(score_tile, k=k, window=window)
+    found = Tiling(*sides, REQUEST, TILE_SIZE).candidates(kernel, REQUEST)
     return merge_picks(found.where("size(picks) > 0"), k)

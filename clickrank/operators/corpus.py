@@ -8,8 +8,8 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.core.ranking import first_per
 from clickrank.functions.text import split_words
-from clickrank.operators.ranking import first_per
 
 SIDES = ("train", "test")
 

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.core.joins import flag_members
+from clickrank.core.screening import Screened
 from clickrank.defaults import SPLIT_TIME, UTC_OFFSET
 from clickrank.functions.times import epoch_seconds, parse_loose_date, parse_padded_date
-from clickrank.operators.joins import flag_members
-from clickrank.operators.screening import Screened
 from clickrank.operators.segmentation import word_sets
 from clickrank.session import task_count
 

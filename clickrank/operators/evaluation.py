@@ -8,13 +8,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.core.joins import lookup, stack
+from clickrank.core.ordered import running
+from clickrank.core.scratch import materialize
 from clickrank.defaults import HOT_SLOTS, SLATE_SIZE
 from clickrank.functions.times import read_day
-from clickrank.operators.joins import lookup, stack
 from clickrank.operators.popularity import daily_reads, hottest, with_previous_day_hot
 from clickrank.operators.reads import REQUEST
 from clickrank.operators.slates import personal_slots
-from clickrank.sources.scratch import materialize
 
 
 def _with_rate(counts: DataFrame, base: str = "evaluated") -> DataFrame:
@@ -142,3 +143,20 @@ def scorecard(reads: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
     table = stack(map(figures, lists, lists.values())).groupBy("recommender")
     table = _with_rate(table.agg(*(F.expr(f"{total(name)} AS {name}") for name in counts)), base="test_reads")
     return table.selectExpr("*", "try_divide(evaluated, test_reads) AS read_coverage")
+
+
+def next_click_hits(site_reads: DataFrame, site_news: DataFrame, neighbour_lists: DataFrame) -> DataFrame:
+    """Per topic, how often a user who moved on from one of its articles opened one of that article's neighbours.
+
+    Neighbours share their article's topic, so `within_topic` is the most hits that they could have had.
+    """
+    clicks = lookup(site_reads.dropna().distinct(), site_news.selectExpr("news_id", "topic AS next_topic"), "news_id")
+    left_behind = {"owner": "news_id", "topic": "next_topic"}
+    moves = running(clicks, ["user_id"], ["read_time", "event_id"], latest=left_behind).where("owner != news_id")
+    topics = lookup(moves, as_id_lists(neighbour_lists).hint("merge"), "owner", "left").groupBy("topic")
+    counts = topics.agg(
+        F.expr("count(*) AS moves"),
+        F.expr("count_if(next_topic = topic) AS within_topic"),
+        F.expr("count_if(array_contains(news_ids, news_id)) AS hits"),
+    )
+    return _with_rate(counts, base="moves")

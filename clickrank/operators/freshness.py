@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.core.joins import lookup, stack
+from clickrank.core.ordered import running
+from clickrank.core.scratch import materialize
 from clickrank.defaults import DAY, FRESH_WINDOW
 from clickrank.functions.times import age, is_fresh
 from clickrank.operators.evaluation import sweep, total
-from clickrank.operators.joins import lookup, stack
-from clickrank.operators.ordered import running
 from clickrank.operators.reads import REQUEST, requests
-from clickrank.sources.scratch import materialize
 
 
 def _count_before(probes: DataFrame, happenings: DataFrame, **latest: str) -> DataFrame:

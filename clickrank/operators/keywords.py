@@ -7,16 +7,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.core.joins import flag_members, lookup
+from clickrank.core.leaders import Leaders
+from clickrank.core.ranking import first_copies, top_k
+from clickrank.core.scratch import measured
+from clickrank.core.tiles import TileSize, Tiling, chunks
+from clickrank.core.word_index import WordIndex, number_words
 from clickrank.defaults import SCORE_DECIMALS
 from clickrank.functions.text import split_words
-from clickrank.operators.joins import flag_members, lookup
-from clickrank.operators.leaders import Leaders
-from clickrank.operators.ranking import first_copies, top_k
 from clickrank.operators.tfidf import plain_weights
-from clickrank.operators.tiles import TileSize, Tiling, chunks
-from clickrank.operators.word_index import WordIndex, number_words
 from clickrank.session import run_together, task_count
-from clickrank.sources.scratch import measured
 
 ARTICLE_KEYWORDS = 20
 USER_KEYWORDS = 10
@@ -51,8 +51,8 @@ def of_users(reads: DataFrame, keywords: DataFrame, k: int = USER_KEYWORDS) -> D
 
 
 def _overlap_tile(queries: pa.Table, articles: pa.Table, k: int) -> pa.Table:
-    vocabulary, (wanted, offered) = number_words(queries, articles)
-    index, leaders = WordIndex(offered, len(vocabulary)), Leaders(np.full(len(wanted), k), decimals=0)
+    _, (wanted, offered) = number_words(queries, articles)
+    index, leaders = WordIndex(offered), Leaders(np.full(len(wanted), k), decimals=0)
     for rows in chunks(len(wanted), index.rows_at_once):
         leaders.offer(rows, np.arange(index.size), index.products(wanted.take(rows)))
     return queries.select(["terms"]).append_column("picks", leaders.picks(articles["news_id"]))

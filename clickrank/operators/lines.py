@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.core.screening import Screened
 from clickrank.functions.text import split_words, whole_number, whole_part
-from clickrank.operators.screening import Screened
 
 _IS_SHORT = "size(split(line_text, ',', 3)) < 3"
 

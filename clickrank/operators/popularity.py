@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.core.joins import flag_members
+from clickrank.core.ranking import list_by, top_k
 from clickrank.defaults import HOT_SLOTS, SPLIT_TIME
 from clickrank.functions.times import read_day
-from clickrank.operators.joins import flag_members
-from clickrank.operators.ranking import list_by, top_k
 
 
 def total_reads(reads: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.core.joins import lookup
 from clickrank.defaults import VECTOR_SIZE
 from clickrank.functions.times import read_day
 from clickrank.functions.vectors import is_complete
-from clickrank.operators.joins import lookup
 
 
 @dataclass(frozen=True)

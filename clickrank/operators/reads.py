@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.core.joins import lookup
+from clickrank.core.ordered import asof_join, number_rows
+from clickrank.core.ranking import list_by
 from clickrank.defaults import SPLIT_TIME
 from clickrank.functions.times import read_day
-from clickrank.operators.joins import lookup
-from clickrank.operators.ordered import asof_join, number_rows
-from clickrank.operators.ranking import list_by
 
 # A request is a moment at which a user is to be served: the second of one of their reads.
 REQUEST = ["user_id", "read_time"]

@@ -5,6 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from clickrank.core.joins import stack
+from clickrank.core.scratch import materialize
 from clickrank.defaults import HOT_SLOTS, SEED, SLATE_SIZE
 from clickrank.operators import content, evaluation, keywords, sampling, slates
 from clickrank.operators.corpus import on_side
@@ -14,7 +16,6 @@ from clickrank.operators.ranked_search import rank_fresh_articles, rank_with_eac
 from clickrank.operators.ranker import Ranker
 from clickrank.operators.reads import of_users
 from clickrank.session import run_together
-from clickrank.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ def training_examples(train: Period, negatives: DataFrame | None = None, seed: i
     """The train reads and a log of negatives, drawn here if none is given, with labels and raw features."""
     if negatives is None:
         negatives = sampling.as_log(sampling.draw_negatives(train.reads, seed))
-    examples = train.reads.selectExpr("*", "1 AS label").unionByName(negatives.selectExpr("*", "0 AS label"))
+    examples = stack([train.reads.selectExpr("*", "1 AS label"), negatives.selectExpr("*", "0 AS label")])
     return with_features(examples, train.reads, train.catalogue)
 
 

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickrank.core.joins import lookup, stack
+from clickrank.core.leaders import cells
+from clickrank.core.scratch import materialize, measured
+from clickrank.core.tiles import TileSize, Tiling, chunks
+from clickrank.core.word_index import WordIndex, number_words
 from clickrank.defaults import SCORE_DECIMALS
-from clickrank.operators.joins import lookup, stack
-from clickrank.operators.leaders import cells
 from clickrank.operators.similarity import Wording
-from clickrank.operators.tiles import TileSize, Tiling, chunks
-from clickrank.operators.word_index import WordIndex, number_words
 from clickrank.session import task_count
-from clickrank.sources.scratch import materialize, measured
 
 THRESHOLD = 0.3
 RECALL = 0.95
@@ -37,8 +37,8 @@ _COPIES_PER_PART = 512
 
 
 def _pairs_in_tile(queries: pa.Table, articles: pa.Table, threshold: float) -> pa.Table:
-    vocabulary, (sources, targets) = number_words(queries, articles)
-    index, found = WordIndex(targets, len(vocabulary)), []
+    _, (sources, targets) = number_words(queries, articles)
+    index, found = WordIndex(targets), []
     for rows in chunks(len(sources), index.rows_at_once):
         cosines = index.products(sources.take(rows))
         row, column = cells(cosines >= threshold - 0.5 * 10**-SCORE_DECIMALS)

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from clickrank.core.joins import flag_members, lookup
 from clickrank.defaults import MAX_BROADCAST_BYTES
 from clickrank.functions.text import is_content_word
-from clickrank.operators.joins import flag_members, lookup
 
 _BYTES_PER_ENTRY = 32
 _COST_UNITS = 1_000_000

@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickrank.core.joins import lookup
 from clickrank.functions.times import age, read_day
-from clickrank.operators.joins import lookup
 
 # 2^13 registers: at most 8 KB per sketch, and a standard error of about 1.2%.
 READER_SKETCH_BITS = 13

@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.core.joins import lookup
+from clickrank.core.ranking import list_by
+from clickrank.core.scratch import measured
 from clickrank.defaults import MAX_BROADCAST_BYTES
-from clickrank.operators.joins import lookup
-from clickrank.operators.ranking import list_by
 from clickrank.session import task_count
-from clickrank.sources.scratch import measured
 
 # A term that fewer documents hold says nothing about which documents are alike, and weighs 0.
 MIN_DOCUMENTS = 2

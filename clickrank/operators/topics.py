@@ -8,13 +8,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickrank.core import storage
+from clickrank.core.scratch import materialize
 from clickrank.defaults import SEED
 from clickrank.operators import corpus
 from clickrank.operators.corpus import Vocabulary
 from clickrank.operators.profiles import Catalogue
 from clickrank.session import task_count
-from clickrank.sources import storage, tables
-from clickrank.sources.scratch import materialize
+from clickrank.sources import tables
 
 # Every iteration gathers a topics-by-terms matrix from each task, which has to be worth the task's work.
 _TOKENS_PER_TASK = 60_000

@@ -1,15 +1,15 @@
 """Queries that load the web application's tables and build its pages."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickrank.core.joins import flag_members, stack
 from clickrank.jobs import end_to_end, loading, publishing
 from clickrank.jobs.loading import ARTICLE_TABLES, RECORD_TABLES, AppDatabase
 from clickrank.operators.corpus import on_side
 from clickrank.operators.dump import complete_rows
-from clickrank.operators.joins import flag_members
 from clickrank.plans import inputs
 from clickrank.session import run_together
 from clickrank.sources import files
@@ -21,7 +21,7 @@ def load_news_tables(spark: SparkSession, data_dir: str, output: str | None = No
     database = AppDatabase(spark, inputs.destination(spark, output))
     database.load_articles(complete_rows(load(spark, data_dir, "click_dump")))
     sides = (database[name].read().select(F.lit(side).alias("side"), "*") for side, name in ARTICLE_TABLES.items())
-    return reduce(DataFrame.unionByName, sides)
+    return stack(sides)
 
 
 def load_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -39,7 +39,7 @@ def load_read_records(spark: SparkSession, data_dir: str, output: str | None = N
     database.load_users(on_side(rows, "train"))
     run_together(spark, *(partial(database.load_records, side, rows, check_articles=False) for side in RECORD_TABLES))
     both = (database[name].read().select(F.lit(name).alias("table_name"), "*") for name in RECORD_TABLES.values())
-    return reduce(DataFrame.unionByName, both).drop("line_no")
+    return stack(both).drop("line_no")
 
 
 def load_recommendations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickrank.core.ranking import list_by
+from clickrank.core.scratch import materialize
 from clickrank.defaults import SLATE_SIZE
 from clickrank.jobs.recommending import topic_periods
 from clickrank.jobs.topics import learn_mixtures
 from clickrank.operators import dump, evaluation, recommenders
 from clickrank.operators.corpus import on_side
 from clickrank.operators.popularity import with_previous_day_hot
-from clickrank.operators.ranking import list_by
 from clickrank.operators.reads import requests
 from clickrank.operators.topics import TopicSettings
 from clickrank.plans import inputs
 from clickrank.session import run_together
-from clickrank.sources.scratch import materialize
 from clickrank.sources.tables import load
 
 

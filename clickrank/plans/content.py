@@ -2,18 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickrank.core.joins import lookup
+from clickrank.core.ranking import explode_picks
+from clickrank.core.scratch import materialize
 from clickrank.functions.times import read_day
 from clickrank.jobs import recommending as jobs
 from clickrank.jobs.result import finish
 from clickrank.operators import content, evaluation, freshness, profiles, recommenders, slates
 from clickrank.operators.content_regions import approximate_fresh_articles
 from clickrank.operators.corpus import on_side
-from clickrank.operators.joins import lookup
-from clickrank.operators.ranking import explode_picks
 from clickrank.operators.reads import requests
 from clickrank.plans import inputs
 from clickrank.sources import files, tables
-from clickrank.sources.scratch import materialize
 from clickrank.sources.tables import load
 
 LONGEST_LIST = 20

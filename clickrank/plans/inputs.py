@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickrank.core.scratch import new_folder
 from clickrank.operators import corpus
 from clickrank.operators.profiles import Catalogue
 from clickrank.operators.reads import Holdout, holdout
 from clickrank.operators.recommenders import Period
 from clickrank.session import run_together
 from clickrank.sources import files, replay
-from clickrank.sources.scratch import new_folder
 from clickrank.sources.tables import load
 
 
@@ -85,7 +85,7 @@ def log_files(spark: SparkSession, data_dir: str) -> str:
         spark,
         partial(files.READ_LOG.write, log.train, f"{folder}/train", "numbered"),
         partial(files.READ_LOG.write, log.test, f"{folder}/test_old", "numbered"),
-        partial(files.write_list, log.test.select("user_id").distinct(), "user_id", f"{folder}/old_users"),
+        partial(files.USER_IDS.write, log.test.select("user_id").distinct(), f"{folder}/old_users"),
     )
     return folder
 

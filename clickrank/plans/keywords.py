@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickrank.core.scratch import materialize
 from clickrank.jobs import recommending as jobs
 from clickrank.operators import keywords, recommenders
 from clickrank.operators.corpus import on_side
 from clickrank.plans import inputs
 from clickrank.sources import tables
-from clickrank.sources.scratch import materialize
 
 
 def article_keywords(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

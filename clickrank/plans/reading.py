@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickrank.core.scratch import materialize
 from clickrank.operators import dump, popularity, reads, sketches, transitions
 from clickrank.plans import inputs
 from clickrank.sources import tables
-from clickrank.sources.scratch import materialize
 from clickrank.sources.tables import load
 
 

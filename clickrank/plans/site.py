@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickrank.core.scratch import materialize
 from clickrank.functions.urls import CrawlScope
 from clickrank.jobs import site as jobs
-from clickrank.operators import crawl, live, related, similarity
+from clickrank.operators import crawl, evaluation, live, pages, related, similarity
 from clickrank.plans import inputs
 from clickrank.sources import files, replay, tables
-from clickrank.sources.scratch import materialize
 from clickrank.sources.tables import load, path_of
 
 
@@ -77,12 +77,23 @@ def similar_to_read(spark: SparkSession, data_dir: str, output: str | None = Non
     ).rows
 
 
+def live_recommendation_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every site user's page of live recommendations: each article once, with headline, image and snippet."""
+    return pages.live_entries(similar_to_read(spark, data_dir, output), load(spark, data_dir, "site_news"))
+
+
 def similar_articles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each site article's ten closest articles of the same topic, saved as the table `neighbours`."""
     closest = similarity.neighbours(_vectors(spark, data_dir))
     return tables.replace(closest, f"{inputs.destination(spark, output)}/neighbours")
 
 
+def similar_articles_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic, how often a site user's next click went to one of the ten articles closest to their last."""
+    lists = similarity.neighbour_lists(_vectors(spark, data_dir))
+    return evaluation.next_click_hits(load(spark, data_dir, "site_reads"), load(spark, data_dir, "site_news"), lists)
+
+
 def similar_unread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten distinct unread articles for every site user, heavy readers included."""
     reads = similarity.read_articles(load(spark, data_dir, "site_reads"), load(spark, data_dir, "site_news"))

@@ -1,6 +1,6 @@
 """What the live site's queries return, in SQL that compares every pair of articles."""
 
-from clickrank.plans.shared_sql import COSINES, SITE_WORDS
+from clickrank.plans.shared_sql import COSINES, SITE_WORDS, display_text
 
 _OPENED = """
 opened AS (
@@ -43,8 +43,22 @@ SELECT user_id, served.news_id AS read_news_id,
        id AS news_id, coalesce(cosine, 0) AS similarity
 FROM served JOIN candidates USING (user_id) LEFT JOIN cosines USING (user_id, news_id, id) QUALIFY rank <= quota"""
 
+LIVE_RECOMMENDATION_PAGES = f"""
+SELECT DISTINCT user_id, news_id, title, pub_date, img_href, left({display_text("body")}, 255) AS snippet
+FROM ({SIMILAR_TO_READ}) JOIN site_news USING (news_id)"""
+
 SIMILAR_ARTICLES = f"WITH RECURSIVE {COSINES} SELECT * FROM neighbours"
 
+SIMILAR_ARTICLES_HIT_RATE = f"""
+WITH RECURSIVE {COSINES},
+clicks AS (
+    SELECT lag(news_id) OVER own AS news_id, lag(topic) OVER own AS topic, news_id AS similar_id, topic AS next_topic
+    FROM (SELECT DISTINCT * FROM site_reads WHERE user_id IS NOT NULL AND read_time IS NOT NULL)
+    JOIN site_news USING (news_id) WINDOW own AS (PARTITION BY user_id ORDER BY read_time, event_id))
+SELECT topic, count(*) AS moves, count(*) FILTER (next_topic = topic) AS within_topic, count(rank) AS hits,
+       hits / moves AS hit_rate
+FROM clicks LEFT JOIN neighbours USING (news_id, similar_id) WHERE news_id <> similar_id GROUP BY topic"""
+
 SIMILAR_UNREAD = f"""
 WITH RECURSIVE {COSINES}, {_OPENED},
 closest AS (

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickrank.core.scratch import materialize
 from clickrank.functions.text import is_plain_word, word_runs
 from clickrank.jobs import topics as jobs
 from clickrank.operators import corpus, lines, segmentation, tfidf
@@ -10,7 +11,6 @@ from clickrank.operators.topics import TopicSettings
 from clickrank.plans import inputs
 from clickrank.session import spread
 from clickrank.sources import tables
-from clickrank.sources.scratch import materialize
 from clickrank.sources.tables import load
 
 

@@ -33,9 +33,7 @@ def task_count(spark: SparkSession) -> int:
 def spread(scan: DataFrame) -> DataFrame:
     """Share a small file scan among all cores before costly per-row work. Large scans are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores)
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> tuple:

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickrank.core import storage
+from clickrank.core.joins import stack
 from clickrank.functions.times import read_day
-from clickrank.operators.joins import stack
-from clickrank.sources import storage, tables
+from clickrank.sources import tables
 from clickrank.sources.incremental import AppendTable
 
 _SCHEMA = "user_id bigint, news_id bigint, read_time bigint, read_day date, line_no bigint"

@@ -15,9 +15,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.operators.joins import lookup
-from clickrank.operators.ordered import running
-from clickrank.sources.scratch import materialize
+from clickrank.core.joins import lookup
+from clickrank.core.ordered import running
+from clickrank.core.scratch import materialize
 
 Form = Literal["plain", "numbered", "parquet"]
 
@@ -34,10 +34,10 @@ def _number_lines(scan: DataFrame, *columns: Column) -> DataFrame:
     split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split")
     parsed = materialize(scan.select(*columns, split, F.monotonically_increasing_id().alias("_row")))
     splits = parsed.groupBy("_split").agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
-    offsets = running(splits, [], ["_split"], totals={"_before": F.col("_rows")})
-    offsets = materialize(offsets.select("_split", (F.col("_before") - F.col("_first") + 1).alias("_shift")))
-    line_no = (F.col("_row") + F.col("_shift")).alias("line_no")
-    return lookup(parsed, offsets, "_split").select(line_no, *parsed.drop("_split", "_row").columns)
+    offsets = running(splits, [], ["_split"], totals={"_before": "_rows"})
+    offsets = materialize(offsets.selectExpr("_split", "_before - _first + 1 AS _shift"))
+    placed = lookup(parsed, offsets, "_split", "left")
+    return placed.selectExpr("_row + _shift AS line_no", "* EXCEPT (_split, _row, _shift)")
 
 
 @dataclass(frozen=True)
@@ -99,10 +99,10 @@ class Layout:
     def _values(self, form: Form) -> list[Column]:
         values = []
         for name in self._types(form):
-            value = F.col(name).cast("bigint") if name in self.decimal_text else F.col(name)
+            value = f"bigint({name})" if name in self.decimal_text else name
             if name in self.required:
-                value = F.coalesce(value, F.raise_error(f"A record has no readable {name}."))
-            values.append(value.alias(name))
+                value = f"coalesce({value}, raise_error('A record has no readable {name}.'))"
+            values.append(F.expr(f"{value} AS {name}"))
         return values
 
 
@@ -127,6 +127,7 @@ CORPUS = Layout(
     required=("news_id", "pub_time"),
     decimal_text=("pub_time",),
 )
+USER_IDS = Layout({"user_id": "bigint"})
 RECOMMENDATIONS = Layout({"user_id": "bigint", "read_time": "bigint", "news_id": "bigint"})
 
 

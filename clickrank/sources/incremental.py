@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickrank.operators.ranking import first_per
-from clickrank.sources import storage, tables
+from clickrank.core import storage
+from clickrank.core.ranking import first_per
+from clickrank.sources import tables
 
 BATCHES_PER_SNAPSHOT = 20
 

@@ -10,19 +10,19 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickrank.core.joins import lookup
+from clickrank.core.ranking import explode_picks, list_by
+from clickrank.core.scratch import materialize
 from clickrank.defaults import HOT_SLOTS, SLATE_SIZE, VECTOR_SIZE
 from clickrank.jobs.result import JobResult, finish
 from clickrank.operators import popularity, transitions
 from clickrank.operators.content import ContentSearch, scorable_requests
 from clickrank.operators.dump import screen_rows
-from clickrank.operators.joins import lookup
 from clickrank.operators.profiles import Catalogue
-from clickrank.operators.ranking import explode_picks, list_by
 from clickrank.session import run_together
 from clickrank.sources import files, tables
 from clickrank.sources.files import Form
 from clickrank.sources.incremental import AppendTable, UpsertTable
-from clickrank.sources.scratch import materialize
 from clickrank.streaming.runner import run_stream, source_options
 
 # Jobs that depend on the order of lines need files that carry their line numbers.

@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from clickrank.sources import scratch
+from clickrank.core import scratch
 
 
 def source_options(files_per_batch: int | None) -> dict:

@@ -9,16 +9,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickrank.core import storage
+from clickrank.core.joins import flag_members, lookup
+from clickrank.core.ranking import explode_picks, first_per
+from clickrank.core.scratch import materialize
+from clickrank.core.screening import Screened
 from clickrank.functions.times import epoch_seconds
 from clickrank.jobs.result import JobResult, finish
 from clickrank.operators import similarity
-from clickrank.operators.joins import flag_members, lookup
-from clickrank.operators.ranking import explode_picks, first_per
-from clickrank.operators.screening import Screened
 from clickrank.session import run_together
-from clickrank.sources import storage, tables
+from clickrank.sources import tables
 from clickrank.sources.incremental import AppendTable, UpsertTable
-from clickrank.sources.scratch import materialize
 from clickrank.streaming.runner import run_stream, source_options
 
 _EVENT = tables.SCHEMAS["site_reads"]

@@ -1,13 +1,16 @@
 """Comparing results with DuckDB's, or with rows written out in a test."""
 
+import json
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from clickrank.plans.shared_sql import HOLDOUT
 from clickrank.sources.tables import SCHEMAS, path_of
 
 # Scores are rounded to nine decimals, and two engines may fall on either side of a last digit.
@@ -43,6 +46,22 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(result, rows_of(expected))
 
 
+def report_of(output: Path) -> dict:
+    """The report that a job left in its output folder."""
+    return json.loads((output / "report.json").read_text())
+
+
+def random_hit_rate(data_dir: str, articles: str, count: int) -> float:
+    """The expected hit rate of showing each test read `count` random fresh rows of the relation `articles`."""
+    sql = f"""
+        WITH {HOLDOUT}
+        SELECT avg(chance) FROM (
+            SELECT count(*) FILTER (a.news_id = test.news_id) * least({count} / count(*), 1) AS chance
+            FROM test JOIN {articles} a ON read_time > pub_time AND read_time < pub_time + 432000
+            GROUP BY test.line_no)"""
+    return rows_of(run_sql(data_dir, sql))[0][0]
+
+
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, (float, list))]
