@@ -23,12 +23,14 @@ from clickrank.session import task_count
 
 Kernel = Callable[..., pa.Table]
 
-_TILE = ["cell", "_band", "_block"]
+_ADDRESS = ("cell", "_last_tile - _band * _blocks - _block AS _tile")
 
 # To keep all cores busy a job aims at this many tiles for each, but cuts no band into more pieces than this.
 _TILES_PER_CORE = 2
 _MAX_BAND_PIECES = 16
 
+_CELLS_NUMBERED_TOGETHER = 100_000
+
 
 @dataclass(frozen=True)
 class TileSize:
@@ -39,6 +41,20 @@ class TileSize:
     load: str = "1"
 
 
+def _cell_sizes(queries: DataFrame, articles: DataFrame, size: TileSize) -> DataFrame:
+    """For each cell with rows on both sides: the `full_bands` it asks for, its `_blocks` and their `fill`."""
+    sides = queries.selectExpr("cell", f"{size.load} AS asked", "0 AS offered").union(
+        articles.selectExpr("cell", "0", size.load)
+    )
+    loads = sides.groupBy("cell").sum("asked", "offered").toDF("cell", "asked", "offered")
+    return loads.where("asked > 0 AND offered > 0").selectExpr(
+        "cell",
+        f"asked / {size.queries} AS full_bands",
+        f"ceil(offered / {size.articles}) AS _blocks",
+        f"offered / {size.articles} / _blocks AS fill",
+    )
+
+
 class Tiling:
     """Queries and articles laid out in tiles. Both are read twice, so they should be cheap to scan.
 
@@ -50,52 +66,46 @@ class Tiling:
 
     def __init__(self, queries: DataFrame, articles: DataFrame, query_key: Sequence[str], size: TileSize):
         spark = queries.sparkSession
-        self._query_columns, self._article_columns = _payload(queries), _payload(articles)
-
-        sides = queries.selectExpr("cell", f"{size.load} AS asked", "0 AS offered").union(
-            articles.selectExpr("cell", "0", size.load)
+        tile_counts = (f"sum(ceil(full_bands * {pieces}) * _blocks)" for pieces in range(_MAX_BAND_PIECES + 1))
+        sizes, totals = measured(
+            _cell_sizes(queries, articles, size),
+            cells="count(*)",
+            has_split_cells="max(_blocks) > 1",
+            work="ifnull(sum(full_bands * _blocks * fill) / max(fill), 1)",
+            tiles_by_pieces=f"array({', '.join(tile_counts)})",
         )
-        loads = sides.groupBy("cell").sum("asked", "offered").toDF("cell", "asked", "offered")
-        loads = loads.where("asked > 0 AND offered > 0").selectExpr(
-            "cell",
-            f"asked / {size.queries} AS full_bands",
-            f"ceil(offered / {size.articles}) AS _blocks",
-            f"asked / {size.queries} * offered / {size.articles} AS full_tiles",
-        )
-        loads, totals = measured(
-            loads,
-            work="sum(full_tiles)",
-            most_blocks="max(_blocks)",
-            most_tiles=f"sum(ceil(full_bands * {_MAX_BAND_PIECES}) * _blocks)",
-        )
-        work, wanted_tiles = totals["work"] or 1.0, _TILES_PER_CORE * spark.sparkContext.defaultParallelism
-        fair_bands = f"least(full_tiles / {work}D * {wanted_tiles} / _blocks, full_bands * {_MAX_BAND_PIECES})"
-        grid = loads.selectExpr("cell", f"ceil(greatest(full_bands, {fair_bands})) AS _bands", "_blocks")
-
-        self._has_split_cells = (totals["most_blocks"] or 1) > 1
-        # With twice as many tasks as tiles, few tasks get two.
-        self._tasks = 2 * min(totals["most_tiles"] or 1, max(_TILES_PER_CORE * task_count(spark), math.ceil(work)))
+        wanted_tiles = _TILES_PER_CORE * spark.sparkContext.defaultParallelism
+        pieces = min(math.ceil(wanted_tiles / totals["work"]), _MAX_BAND_PIECES)
+        tiles = totals["tiles_by_pieces"][pieces] or 0
+        # Each tile gets a task of its own, unless most tiles are nearly empty.
+        self._tasks = max(min(tiles, 4 * max(task_count(spark), math.ceil(totals["work"]))), 2)
+        self._has_split_cells = totals["has_split_cells"]
+
+        run = f"PARTITION BY pmod(hash(cell), {totals['cells'] // _CELLS_NUMBERED_TOGETHER + 1}) ORDER BY cell"
+        grid = sizes.selectExpr("cell", f"ceil(full_bands * {pieces}) AS _bands", "_blocks")
+        grid = grid.selectExpr("*", f"sum(_bands * _blocks) OVER ({run}) AS _last_tile")
         band = f"pmod(xxhash64({', '.join(query_key)}), _bands) AS _band"
         self._queries = lookup(queries, grid, "cell").selectExpr("*", band)
         self._articles = lookup(articles, grid, "cell").selectExpr("*", "pmod(xxhash64(news_id), _blocks) AS _block")
+        self._query_columns, self._article_columns = _payload(queries), _payload(articles)
 
     def facts_about_queries(self, facts: DataFrame, key: str) -> DataFrame:
         """Address to each tile the `facts` that share their `key`, and their `cell` if any, with a query of it."""
-        needs = self._queries.selectExpr("cell", "_band", "_blocks", key).distinct()
+        needs = self._queries.selectExpr("cell", "_last_tile", "_band", "_blocks", key).distinct()
         matched = lookup(needs, facts, [name for name in ("cell", key) if name in facts.columns])
-        return matched.selectExpr("cell", "_band", _each("_block"), *_payload(facts))
+        return matched.selectExpr("*", _each("_block")).selectExpr(*_ADDRESS, *_payload(facts))
 
     def facts_about_pairs(self, facts: DataFrame, key: str) -> DataFrame:
         """Address to each tile the `facts` that link the `key` of one of its queries to one of its articles."""
-        needs = self._queries.selectExpr("cell", "_band", key).distinct()
+        needs = self._queries.selectExpr("cell", "_last_tile", "_band", "_blocks", key).distinct()
         placed = lookup(facts, self._articles.selectExpr("cell", "_block", "news_id"), "news_id")
-        return lookup(placed, needs, ["cell", key]).selectExpr(*_TILE, *facts.columns)
+        return lookup(placed, needs, ["cell", key]).selectExpr(*_ADDRESS, *facts.columns)
 
     def apply(self, kernel: Kernel, schema: StructType, *facts: DataFrame) -> DataFrame:
         """Call `kernel(queries, articles, *facts)` per tile, with Arrow tables and articles sorted by id."""
         sides = [
-            self._queries.selectExpr("cell", "_band", _each("_block"), *self._query_columns),
-            self._articles.selectExpr("cell", _each("_band"), "_block", *self._article_columns),
+            self._queries.selectExpr("*", _each("_block")).selectExpr(*_ADDRESS, *self._query_columns),
+            self._articles.selectExpr("*", _each("_band")).selectExpr(*_ADDRESS, *self._article_columns),
             *facts,
         ]
         columns = [_payload(side) for side in sides]
@@ -113,9 +123,8 @@ class Tiling:
             return kernel(queries, articles.sort_by("news_id"), *rest)
 
         # Tiles are few and heavy, so they are dealt out in turn rather than hashed or coalesced by size.
-        turn = f"int(pmod(hash(cell) + _band * 1000003 + _block, {self._tasks})) AS _task"
-        dealt = rows.selectExpr("*", turn).repartitionById(self._tasks, "_task")
-        return dealt.groupBy("_task", *_TILE).applyInArrow(run_tile, schema)
+        dealt = rows.selectExpr("*", f"int(_tile % {self._tasks}) AS _task").repartitionById(self._tasks, "_task")
+        return dealt.groupBy("_task", "_tile", "cell").applyInArrow(run_tile, schema)
 
     def candidates(self, kernel: Kernel, keys: Sequence[str], *facts: DataFrame, lists=("picks",)) -> DataFrame:
         """Apply a kernel that returns `keys` and ranked `lists`, giving one row per query and tile."""
@@ -133,7 +142,7 @@ class Tiling:
 
 
 def _payload(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if name not in _TILE]
+    return [name for name in rows.columns if name not in ("cell", "_tile")]
 
 
 def _each(part: str) -> str:
