@@ -10,7 +10,7 @@ from typing import Literal, get_args, get_origin
 
 from pyspark.sql import SparkSession
 
-from clickrank.jobs import end_to_end, loading, preparation, publishing, recommending, site, topics
+from clickrank.jobs import end_to_end, loading, preparation, publishing, readership, recommending, site, topics
 from clickrank.jobs.result import JobResult
 from clickrank.plans.directory import named_queries
 from clickrank.session import get_session
@@ -41,10 +41,14 @@ JOBS = (
     recommending.learned_rank_recommend,
     recommending.keyword_recommend,
     loading.load_app_database,
+    loading.export_app_database,
     end_to_end.dump_to_served_slates,
     publishing.front_pages,
     publishing.history_pages,
     publishing.recommendation_pages,
+    publishing.look_up_page,
+    readership.summarise_readers,
+    readership.estimate_readers,
     site.crawl_to_articles,
     site.refresh_articles,
     site.similar_to_read,

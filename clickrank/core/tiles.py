@@ -179,6 +179,12 @@ def chunks(count: int, size: int = 256) -> Iterator[np.ndarray]:
     return (np.arange(start, min(start + size, count)) for start in range(0, count, size))
 
 
+def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive runs of items whose sizes, apart from the first one's, add up to less than `limit`."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1
+    return map(slice, [0, *cuts], [*cuts, len(sizes)])
+
+
 def expand_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every position of the given half-open ranges, as (number of the range, position)."""
     lengths = stops - starts

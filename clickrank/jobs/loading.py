@@ -12,16 +12,18 @@ from clickrank.defaults import SPLIT_TIME
 from clickrank.functions.times import local_time
 from clickrank.jobs.result import JobResult, finish
 from clickrank.operators.corpus import on_side
-from clickrank.operators.dump import READ_COLUMNS, article_tables, complete_rows
+from clickrank.operators.dump import READ_COLUMNS, article_tables, complete_reads, complete_rows
 from clickrank.operators.reads import of_users
 from clickrank.session import run_together
 from clickrank.sources import files, tables
+from clickrank.sources.database import Database
 from clickrank.sources.files import Form
 from clickrank.sources.incremental import AppendTable
 
 _ARTICLE = "news_id bigint, title string, pub_date timestamp_ntz, body string"
 _RECORD = "record_id bigint, user_id bigint, news_id bigint, read_ts bigint, local_time timestamp_ntz, line_no bigint"
 
+# A table refers only to those before it.
 SCHEMAS = {
     "news": _ARTICLE,
     "test_news": _ARTICLE,
@@ -30,6 +32,14 @@ SCHEMAS = {
     "click_records": _RECORD,
     "recommendations": "user_id bigint, read_ts bigint, news_id bigint, local_time timestamp_ntz",
 }
+KEYS = {
+    "news": ["news_id"],
+    "test_news": ["news_id"],
+    "users": ["user_id"],
+    "records": ["record_id"],
+    "click_records": ["record_id"],
+    "recommendations": ["user_id", "read_ts", "news_id"],
+}
 ARTICLE_TABLES = {"train": "news", "test": "test_news"}
 RECORD_TABLES = {"train": "records", "test": "click_records"}
 
@@ -50,13 +60,13 @@ class AppDatabase:
 
         def load(side: str, name: str) -> None:
             own = Screened(on_side(both.rows, side), both.faults)
-            self[name].append_missing(self._admit(name, own), ["news_id"])
+            self[name].append_missing(self._admit(name, own), KEYS[name])
 
         run_together(self.spark, *(partial(load, side, name) for side, name in ARTICLE_TABLES.items()))
 
     def load_users(self, users: DataFrame) -> DataFrame:
         """Add the `user_id` values of any rows, and return those that were new."""
-        return self["users"].append_missing(users.select("user_id").distinct(), ["user_id"])
+        return self["users"].append_missing(users.select("user_id").distinct(), KEYS["users"])
 
     def load_records(self, side: str, rows: DataFrame, check_articles: bool = True) -> None:
         """Add one side's reads by loaded users. Their numbers go on from the table's last, in line order."""
@@ -84,7 +94,7 @@ class AppDatabase:
         }
         screened = Screened(flagged.withColumn("local_time", local_time("read_ts")), faults).materialized()
         table = self["recommendations"]
-        table.append_missing(self._admit("recommendations", screened), ["user_id", "read_ts", "news_id"])
+        table.append_missing(self._admit("recommendations", screened), KEYS["recommendations"])
         return screened.judged.selectExpr(*table.schema.names, "copies", "ifnull(reason, 'loaded') AS outcome")
 
     def _admit(self, name: str, screened: Screened) -> DataFrame:
@@ -107,12 +117,17 @@ def load_app_database(
     what was stored. So no stop can leave a row that refers to nothing, and a restart finishes the rest.
     """
     database = AppDatabase(spark, output)
-    rows = complete_rows(files.DUMP.read(spark, dump, form), split_time)
-    run_together(spark, partial(database.load_articles, rows), partial(database.load_users, on_side(rows, "train")))
+    rows = files.DUMP.read(spark, dump, form)
+    _, reads = run_together(
+        spark,
+        partial(database.load_articles, complete_rows(rows, split_time)),
+        partial(complete_reads, rows, split_time),
+    )
+    database.load_users(on_side(reads, "train"))
     recommended = files.RECOMMENDATIONS.scan(spark, recommendations)
     run_together(
         spark,
-        *(partial(database.load_records, side, rows) for side in RECORD_TABLES),
+        *(partial(database.load_records, side, reads) for side in RECORD_TABLES),
         partial(database.load_recommendations, recommended, database["users"].read(), database["test_news"].read()),
     )
 
@@ -123,3 +138,25 @@ def load_app_database(
     tallies = list(run_together(spark, *(partial(tally, name) for name in SCHEMAS)))
     summary = spark.createDataFrame(tallies, "table_name string, loaded bigint, rejected bigint")
     return finish(summary, output, tables=tallies)
+
+
+def export_app_database(
+    spark: SparkSession,
+    *,
+    loaded: str,
+    jdbc_url: str,
+    output: str,
+    jdbc_properties: str | None = None,
+    connections: int = Database.connections,
+) -> JobResult:
+    """Append to a relational database the rows that it lacks of the tables that `load-app-database` has `loaded`.
+
+    Users and articles go first, so the database may enforce the references. `jdbc_properties` names a JSON
+    file of connection properties such as user and password.
+    """
+    source, target = AppDatabase(spark, loaded), Database.at(spark, jdbc_url, jdbc_properties, connections)
+    sizes = {}
+    for name, column_types in SCHEMAS.items():
+        target.append_missing(name, source[name].read(), KEYS[name], column_types)
+        sizes[name] = target.read(name).count()
+    return finish(spark.createDataFrame(sizes.items(), "table_name string, stored bigint"), output, **sizes)

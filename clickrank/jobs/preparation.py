@@ -13,7 +13,7 @@ from clickrank.defaults import SEED, SPLIT_TIME
 from clickrank.jobs.result import JobResult, finish
 from clickrank.operators import lines, sampling
 from clickrank.operators.corpus import SIDES, articles, on_side
-from clickrank.operators.dump import as_corpus, complete_rows, corpus_articles, named_logs, screen_rows
+from clickrank.operators.dump import as_corpus, complete_rows, corpus_articles, named_logs, with_verdicts
 from clickrank.operators.reads import of_users
 from clickrank.session import run_together
 from clickrank.sources import files, tables
@@ -29,8 +29,8 @@ def prepare_read_logs(
     Replaces `train`, `test_old` and `test_new` (CSV of user, article and time, in the dump's order), the
     id lists `old_users` and `new_users`, and `quarantine` with the rows that lack a value.
     """
-    rows = files.DUMP.read(spark, dump, form)
-    logs = materialize(named_logs(complete_rows(rows, split_time)))
+    rows = files.DUMP.read(spark, dump, form, narrow=with_verdicts)
+    logs = materialize(named_logs(rows.where("reason IS NULL"), split_time))
 
     def write_log(name: str) -> int:
         return files.READ_LOG.write(logs.where(F.col("log_name") == name).orderBy("line_no"), f"{output}/{name}")
@@ -41,7 +41,7 @@ def prepare_read_logs(
 
     writes = {name: partial(write_log, name) for name in ("train", "test_old", "test_new")}
     writes |= {f"{cohort}_users": partial(write_users, cohort) for cohort in ("old", "new")}
-    writes["quarantine"] = lambda: tables.replace(screen_rows(rows).rejected, f"{output}/quarantine").count()
+    writes["quarantine"] = lambda: tables.replace(rows.where("reason IS NOT NULL"), f"{output}/quarantine").count()
     return finish(logs, output, **dict(zip(writes, run_together(spark, *writes.values()))))
 
 
@@ -61,7 +61,8 @@ def prepare_corpus(
     `test` (CSV of article, words and publication time) and `quarantine` with the articles whose
     publication time cannot be read.
     """
-    screened = corpus_articles(complete_rows(files.DUMP.read(spark, dump, form), split_time)).materialized()
+    rows = files.DUMP.read(spark, dump) if form == "plain" else files.DUMP.scan(spark, dump, form)
+    screened = corpus_articles(complete_rows(rows, split_time)).materialized()
     word_lists = tables.read_as(spark, lexicon, "lexicon"), files.read_list(spark, stop_words, "word")
     corpus = materialize(as_corpus(screened.accepted, *word_lists))
 

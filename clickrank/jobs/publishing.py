@@ -61,3 +61,18 @@ def recommendation_page(spark: SparkSession, folder: str, user_id: int, read_tim
     """One request's page from the output folder of `recommendation_pages`."""
     stored = spark.read.parquet(f"{folder}/recommendation_pages")
     return stored.where((F.col("user_id") == user_id) & (F.col("read_time") == read_time)).orderBy("entry_no")
+
+
+def look_up_page(
+    spark: SparkSession, *, published: str, user_id: int, output: str, read_time: int | None = None
+) -> JobResult:
+    """Write to `page`, as JSON lines, a user's history or, with a `read_time`, their recommendations then.
+
+    `published` is the output folder of `history-pages` or of `recommendation-pages`.
+    """
+    if read_time is None:
+        page = history_page(spark, published, user_id)
+    else:
+        page = recommendation_page(spark, published, user_id, read_time)
+    page.write.mode("overwrite").json(f"{output}/page")
+    return finish(page, output, entries=page.count())

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.core.joins import flag_members
+from clickrank.core.scratch import materialize
 from clickrank.core.screening import Screened
 from clickrank.defaults import SPLIT_TIME, UTC_OFFSET
 from clickrank.functions.times import epoch_seconds, parse_loose_date, parse_padded_date
@@ -35,11 +36,22 @@ def complete_rows(dump: DataFrame, split_time: int = SPLIT_TIME) -> DataFrame:
     return screen_rows(dump).accepted.withColumn("side", side_of_read(split_time))
 
 
-def named_logs(rows: DataFrame) -> DataFrame:
-    """The reads of `complete_rows` with their `log_name`: train, test_old or test_new."""
-    reads = rows.select("line_no", "side", *READ_COLUMNS)
-    flagged = flag_members(reads, reads.where("side = 'train'"), "user_id", "is_old")
-    log_name = "CASE WHEN side = 'train' THEN 'train' WHEN is_old THEN 'test_old' ELSE 'test_new' END AS log_name"
+def complete_reads(dump: DataFrame, split_time: int = SPLIT_TIME) -> DataFrame:
+    """The `complete_rows` without their texts, in a scratch table that spares later passes the scan of those."""
+    return materialize(complete_rows(dump, split_time).select("line_no", "side", *READ_COLUMNS))
+
+
+def with_verdicts(dump: DataFrame) -> DataFrame:
+    """Every row with the `reason` to reject it, if any. Only rejected rows keep their texts."""
+    texts = {name: F.expr(f"if(reason IS NULL, NULL, {name})") for name in TEXT_COLUMNS}
+    return screen_rows(dump).judged.withColumns(texts)
+
+
+def named_logs(reads: DataFrame, split_time: int = SPLIT_TIME) -> DataFrame:
+    """Accepted reads with their `log_name`: train, test_old or test_new."""
+    is_train = f"read_time < {split_time}"
+    flagged = flag_members(reads, reads.where(is_train), "user_id", "is_old")
+    log_name = f"CASE WHEN {is_train} THEN 'train' WHEN is_old THEN 'test_old' ELSE 'test_new' END AS log_name"
     return flagged.selectExpr("line_no", log_name, *READ_COLUMNS)
 
 

@@ -9,7 +9,7 @@ from clickrank.core.joins import flag_members, stack
 from clickrank.jobs import end_to_end, loading, publishing
 from clickrank.jobs.loading import ARTICLE_TABLES, RECORD_TABLES, AppDatabase
 from clickrank.operators.corpus import on_side
-from clickrank.operators.dump import complete_rows
+from clickrank.operators.dump import complete_reads, complete_rows
 from clickrank.plans import inputs
 from clickrank.session import run_together
 from clickrank.sources import files
@@ -35,7 +35,7 @@ def load_users(spark: SparkSession, data_dir: str, output: str | None = None) ->
 def load_read_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The history and click record tables, consecutively numbered and with local display times."""
     database = AppDatabase(spark, inputs.destination(spark, output))
-    rows = complete_rows(load(spark, data_dir, "click_dump"))
+    rows = complete_reads(load(spark, data_dir, "click_dump"))
     database.load_users(on_side(rows, "train"))
     run_together(spark, *(partial(database.load_records, side, rows, check_articles=False) for side in RECORD_TABLES))
     both = (database[name].read().select(F.lit(name).alias("table_name"), "*") for name in RECORD_TABLES.values())

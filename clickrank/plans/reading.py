@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.core.scratch import materialize
+from clickrank.jobs.readership import summarise_readers
 from clickrank.operators import dump, popularity, reads, sketches, transitions
 from clickrank.plans import inputs
 from clickrank.sources import tables
-from clickrank.sources.tables import load
+from clickrank.sources.tables import load, path_of
 
 
 def article_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +65,8 @@ def click_times_json(spark: SparkSession, data_dir: str, output: str | None = No
 
 def approx_article_readers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimated distinct readers per article, by day and to date, from the stored table `reader_sketches`."""
-    path = f"{inputs.destination(spark, output)}/reader_sketches"
-    summaries = sketches.reader_sketches(load(spark, data_dir, "read_log"))
-    return sketches.daily_readers(tables.replace_partitions(summaries, path, "read_day", keep_others=False))
+    log, folder = path_of(data_dir, "read_log"), inputs.destination(spark, output)
+    return sketches.daily_readers(summarise_readers(spark, log=log, form="parquet", output=folder).rows)
 
 
 def approx_hot_articles(spark: SparkSession, data_dir: str) -> DataFrame:

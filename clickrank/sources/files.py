@@ -9,6 +9,7 @@ numbered  `line_no` first and every field quoted. Such files keep any text, and
 parquet   A table of `line_no` and the declared columns, for inputs that were parsed before.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Literal
 
@@ -21,6 +22,9 @@ from clickrank.core.scratch import materialize
 
 Form = Literal["plain", "numbered", "parquet"]
 
+# A step that changes or adds columns and keeps every row.
+Narrowing = Callable[[DataFrame], DataFrame]
+
 _NUMBERED = {"quoteAll": True, "multiLine": True, "lineSep": "\n"}
 
 
@@ -29,15 +33,19 @@ def _counted_writer(rows: DataFrame) -> tuple[DataFrameWriter, Observation]:
     return rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite"), written
 
 
-def _number_lines(scan: DataFrame, *columns: Column) -> DataFrame:
-    """Number the records of a file scan from 1, shuffling only one count per file split."""
+def _placed(scan: DataFrame, *columns: Column) -> DataFrame:
+    """Columns of a file scan, with the file split of each record and a number that rises within the split."""
     split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split")
-    parsed = materialize(scan.select(*columns, split, F.monotonically_increasing_id().alias("_row")))
-    splits = parsed.groupBy("_split").agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
+    return scan.select(*columns, split, F.monotonically_increasing_id().alias("_row"))
+
+
+def _number_lines(placed: DataFrame) -> DataFrame:
+    """Number stored `_placed` records from 1, shuffling only one count per file split."""
+    splits = placed.groupBy("_split").agg(F.expr("count(*) AS _rows"), F.expr("min(_row) AS _first"))
     offsets = running(splits, [], ["_split"], totals={"_before": "_rows"})
     offsets = materialize(offsets.selectExpr("_split", "_before - _first + 1 AS _shift"))
-    placed = lookup(parsed, offsets, "_split", "left")
-    return placed.selectExpr("_row + _shift AS line_no", "* EXCEPT (_split, _row, _shift)")
+    shifted = lookup(placed, offsets, "_split", "left")
+    return shifted.selectExpr("_row + _shift AS line_no", "* EXCEPT (_split, _row, _shift)")
 
 
 @dataclass(frozen=True)
@@ -64,17 +72,21 @@ class Layout:
         writer.save(path, **self._options(form), **verbatim)
         return written.get["rows"]
 
-    def read(self, spark: SparkSession, path: str, form: Form = "plain") -> DataFrame:
-        """`line_no` and the declared columns. Text is parsed once, into a scratch table."""
+    def read(self, spark: SparkSession, path: str, form: Form = "plain", narrow: Narrowing | None = None) -> DataFrame:
+        """`line_no` and the declared columns, for any number of passes.
+
+        Text is parsed once, into a scratch table. `narrow` may first shed values that no pass needs.
+        """
         scan = spark.read.load(path, schema=self._schema(form), **self._options(form))
-        if form == "plain":
-            return _number_lines(scan, *self._values(form))
-        return scan if form == "parquet" else materialize(scan.select(self._values(form)))
+        if form == "parquet" and narrow is None:
+            return scan
+        parsed = _placed(scan, *self._values(form)) if form == "plain" else scan.select(self._values(form))
+        stored = materialize(parsed if narrow is None else narrow(parsed))
+        return _number_lines(stored) if form == "plain" else stored
 
     def scan(self, spark: SparkSession, path: str, form: Form = "plain") -> DataFrame:
-        """The declared columns alone, for a single pass over records whose order does not matter."""
-        scan = spark.read.load(path, schema=self._schema(form), **self._options(form))
-        return scan.select(self._values(form)).drop("line_no")
+        """The records for a single pass. Plain files give no `line_no`."""
+        return spark.read.load(path, schema=self._schema(form), **self._options(form)).select(self._values(form))
 
     def stream(self, spark: SparkSession, path: str, form: Form, **source_options) -> DataFrame:
         """Read files as they arrive. Plain files give no `line_no`."""
@@ -133,7 +145,7 @@ RECOMMENDATIONS = Layout({"user_id": "bigint", "read_time": "bigint", "news_id":
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """`line_no, line_text` of every line of text files."""
-    return _number_lines(spark.read.text(path), F.col("value").alias("line_text"))
+    return _number_lines(materialize(_placed(spark.read.text(path), F.col("value").alias("line_text"))))
 
 
 def read_list(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -8,9 +8,10 @@ import pytest
 
 from clickrank import cli
 from clickrank.defaults import SPLIT_TIME
-from clickrank.jobs import end_to_end, publishing
+from clickrank.jobs import end_to_end
 from clickrank.jobs.loading import AppDatabase
 from clickrank.plans import application, application_sql, comparison, content, content_sql, ranking
+from clickrank.sources.database import private_database
 from clickrank.sources.tables import path_of
 from tests.comparing import assert_matches_sql, assert_rows, random_hit_rate, report_of, rows_of, run_sql
 from tests.failures import Stop, stop_once
@@ -76,7 +77,7 @@ def test_a_named_query_runs_from_the_command_line(command, small_dir, tmp_path):
     assert sorted(line for cohort in tmp_path.glob("users/cohort=*") for line in lines_in(cohort)) == sorted(users)
 
 
-def test_a_stopped_load_is_finished_and_then_adds_nothing(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_stopped_load_is_finished_and_then_adds_nothing(spark, command, odd_dir, tmp_path, monkeypatch):
     stop_once(monkeypatch, AppDatabase, "load_records", when=lambda _, side, rows: side == "test")
     with pytest.raises(Stop):
         application.load_app_database(spark, odd_dir, str(tmp_path))
@@ -88,6 +89,11 @@ def test_a_stopped_load_is_finished_and_then_adds_nothing(spark, odd_dir, tmp_pa
     assert_matches_sql(summary, odd_dir, application_sql.LOAD_APP_DATABASE)
     assert rows_of(database["records"].read()) == records
 
+    with private_database(spark) as relational:
+        stored = command("export-app-database", loaded=tmp_path, jdbc_url=relational.url, output=tmp_path / "export")
+        assert stored == {name: loaded for name, loaded, _ in rows_of(summary)}
+        assert rows_of(relational.read("records")) == records
+
 
 def test_front_pages_of_one_day_replace_only_that_day(command, odd_dir, tmp_path):
     options = {"articles": path_of(odd_dir, "site_news"), "output": tmp_path}
@@ -98,13 +104,15 @@ def test_front_pages_of_one_day_replace_only_that_day(command, odd_dir, tmp_path
     assert {path.parent.name for path in before ^ after} == {"pub_day=2017-05-20"} and len(after) == len(before)
 
 
-def test_single_pages_are_looked_up_in_order(spark, odd_dir, tmp_path):
-    folder = str(tmp_path)
-    histories = application.history_view(spark, odd_dir, folder).collect()
-    assert publishing.history_page(spark, folder, 1).collect() == sorted(row for row in histories if row.user_id == 1)
-    application.recommendation_view(spark, odd_dir, folder)
-    page = publishing.recommendation_page(spark, folder, 1, SPLIT_TIME)
-    assert [row.news_id for row in page.collect()] == [1, 100, 200, 101]
+def test_single_pages_are_looked_up_in_order(spark, command, odd_dir, tmp_path):
+    def articles_on_page(**request) -> list[int]:
+        command("look-up-page", published=tmp_path, output=tmp_path, user_id=1, **request)
+        return [json.loads(line)["news_id"] for line in lines_in(tmp_path / "page")]
+
+    histories = sorted(application.history_view(spark, odd_dir, str(tmp_path)).collect())
+    assert articles_on_page() == [row.news_id for row in histories if row.user_id == 1]
+    application.recommendation_view(spark, odd_dir, str(tmp_path))
+    assert articles_on_page(read_time=SPLIT_TIME) == [1, 100, 200, 101]
 
 
 def test_a_whole_run_skips_its_finished_stages(spark, small_dir, medium_dir, tmp_path, monkeypatch):

@@ -4,12 +4,14 @@ import json
 
 import pytest
 
+from clickrank.core import word_index
 from clickrank.core.tiles import TileSize
 from clickrank.jobs import site as jobs
 from clickrank.operators import live, related, similarity
 from clickrank.operators.similarity import Wording
 from clickrank.plans import site, site_sql
-from clickrank.sources.tables import load, path_of
+from clickrank.sources.database import private_database
+from clickrank.sources.tables import SCHEMAS, load, path_of
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
 
 SMALL_TILES = TileSize(queries=2000, articles=600, load=similarity.TILE_SIZE.load)
@@ -47,6 +49,8 @@ def test_closest_unread(odd_dir, reads, vectors, monkeypatch):
 def test_closest_to_each_read(odd_dir, reads, wording, monkeypatch):
     monkeypatch.setattr(live, "_READERS_AT_ONCE", 3)
     monkeypatch.setattr(live, "_ARTICLES_PER_SHELF", 4)
+    monkeypatch.setattr(live, "_WORDS_AT_ONCE", 100)
+    monkeypatch.setattr(word_index, "_POSTINGS_AT_ONCE", 50)
     assert_matches_sql(live.closest_to_each_read(reads, wording), odd_dir, site_sql.SIMILAR_TO_READ)
 
 
@@ -57,10 +61,13 @@ def test_read_articles_can_be_left_out(frame):
     assert_rows(found, [(1, "a", 1, "b", 1.0), (1, "a", 2, "c", 1.0), (2, "b", 1, "a", 1.0), (2, "h", 1, "a", 0.0)])
 
 
-def test_one_user_gets_the_same_list_as_in_a_run_for_all(spark, odd_dir, tmp_path):
-    tables = {"articles": "site_news", "reads": "site_reads", "lexicon": "lexicon", "stop_words": "stop_words"}
-    paths = {argument: path_of(odd_dir, name) for argument, name in tables.items()}
-    result = jobs.similar_to_read(spark, **paths, output=str(tmp_path), user_id=3, distinct=True)
+def test_one_user_served_from_a_database_gets_the_list_of_a_run_for_all(spark, odd_dir, tmp_path):
+    word_lists = {name: path_of(odd_dir, name) for name in ("lexicon", "stop_words")}
+    with private_database(spark) as database:
+        for name, key in {"site_news": "news_id", "site_reads": "event_id"}.items():
+            database.append_missing(name, load(spark, odd_dir, name).distinct(), [key], SCHEMAS[name])
+        stored = {"jdbc_url": database.url, "articles": "site_news", "reads": "site_reads"}
+        result = jobs.similar_to_read(spark, **stored, **word_lists, output=str(tmp_path), user_id=3, distinct=True)
     assert_matches_sql(result.rows, odd_dir, f"SELECT * FROM ({site_sql.SIMILAR_TO_READ}) WHERE user_id = 3")
     (line,) = spark.read.text(str(tmp_path / "lists")).collect()
     assert json.loads(line.value) == {"user_id": 3, "news_ids": ["1", "10", "11"]}

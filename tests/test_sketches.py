@@ -8,7 +8,7 @@ from datetime import date, timedelta
 import pytest
 
 from clickrank.defaults import DAY, UTC_OFFSET
-from clickrank.operators.sketches import readers_between
+from clickrank.jobs.readership import estimate_readers
 from clickrank.plans import reading
 from tests.comparing import rows_of
 from tests.odd_tables import numbered, write_table
@@ -51,9 +51,9 @@ def test_readers_per_day_to_date_and_over_a_range(spark, reads, busy_dir, tmp_pa
         assert count == len(users[article][day])
         assert on_day == about_readers(article, day, day) and to_date == about_readers(article, date.min, day)
 
-    days = day_of(DAY), day_of(2 * DAY)
-    ranged = rows_of(readers_between(spark.read.parquet(str(tmp_path / "reader_sketches")), *days))
-    assert ranged and all(readers == about_readers(article, *days) for article, _, readers in ranged)
+    first, last, folder = day_of(DAY), day_of(2 * DAY), str(tmp_path)
+    ranged = rows_of(estimate_readers(spark, summaries=folder, first_day=first, last_day=last, output=folder).rows)
+    assert ranged and all(readers == about_readers(article, first, last) for article, _, readers in ranged)
 
 
 def test_heavy_hitters(spark, reads, busy_dir):
