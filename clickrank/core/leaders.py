@@ -3,18 +3,13 @@
 import numpy as np
 import pyarrow as pa
 
-from clickrank.core.tiles import whole
+from clickrank.core.arrays import true_entries, whole
 from clickrank.defaults import SCORE_DECIMALS
 
 # More articles than any tile holds, and few enough for a packed key to stay exact in a double.
 _POSITIONS = 2**22
 
 
-def cells(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of every true cell, row by row."""
-    return np.divmod(np.flatnonzero(mask), mask.shape[1])
-
-
 class Leaders:
     """For each query, the best articles offered so far: highest rounded score first, ties by lower id.
 
@@ -36,13 +31,13 @@ class Leaders:
         return np.maximum(self._scores(self._keys[rows].min(axis=1)) - 1 / self._scale, self._above)
 
     def contenders(self, rows: np.ndarray, estimates: np.ndarray, error: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
-        """The few cells of a matrix of scores, each within `error` of the truth, that could enter a list."""
+        """The few entries of a matrix of scores, each within `error` of the truth, that could enter a list."""
         groups = min(max(4 * self._k, 32), estimates.shape[1])
         grouped = estimates[:, : estimates.shape[1] // groups * groups].reshape(len(rows), -1, groups)
         # The k-th best of some of the scores is at most the k-th best of all.
         known = np.hstack([self._scores(self._keys[rows]), grouped.max(axis=1) - error])
         bar = np.maximum(np.partition(known, -self._k, axis=1)[:, -self._k] - 2 / self._scale, self._above)
-        return cells(estimates > (bar - error).astype(estimates.dtype)[:, None])
+        return true_entries(estimates > (bar - error).astype(estimates.dtype)[:, None])
 
     def offer(self, rows: np.ndarray, articles: np.ndarray, scores: np.ndarray) -> None:
         """Consider a matrix of scores, one row per query. Minus infinity stands for a pair without score."""

@@ -7,10 +7,9 @@ query. However many rows a cell holds, it only has more tiles.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -29,6 +28,7 @@ _ADDRESS = ("cell", "_last_tile - _band * _blocks - _block AS _tile")
 _TILES_PER_CORE = 2
 _MAX_BAND_PIECES = 16
 
+# Tiles are numbered by a window over at most about this many cells.
 _CELLS_NUMBERED_TOGETHER = 100_000
 
 
@@ -55,45 +55,74 @@ def _cell_sizes(queries: DataFrame, articles: DataFrame, size: TileSize) -> Data
     )
 
 
-class Tiling:
-    """Queries and articles laid out in tiles. Both are read twice, so they should be cheap to scan.
+@dataclass(frozen=True)
+class _Grid:
+    """`cells` has each cell's `_bands`, its `_blocks` and the number of its `_last_tile`."""
 
-    Args:
-        queries: rows with a `cell`.
-        articles: rows with a `cell` and a `news_id` that is unique in it.
-        query_key: columns that identify a query. Rows that agree in them stay in one band.
-    """
+    cells: DataFrame
+    tasks: int
+    most_bands: int
+    most_blocks: int
 
-    def __init__(self, queries: DataFrame, articles: DataFrame, query_key: Sequence[str], size: TileSize):
-        spark = queries.sparkSession
+    @classmethod
+    def over(cls, cell_sizes: DataFrame) -> "_Grid":
+        spark = cell_sizes.sparkSession
         tile_counts = (f"sum(ceil(full_bands * {pieces}) * _blocks)" for pieces in range(_MAX_BAND_PIECES + 1))
         sizes, totals = measured(
-            _cell_sizes(queries, articles, size),
+            cell_sizes,
             cells="count(*)",
-            has_split_cells="max(_blocks) > 1",
+            most_full_bands="ifnull(max(full_bands), 0)",
+            most_blocks="ifnull(max(_blocks), 0)",
             work="ifnull(sum(full_bands * _blocks * fill) / max(fill), 1)",
             tiles_by_pieces=f"array({', '.join(tile_counts)})",
         )
         wanted_tiles = _TILES_PER_CORE * spark.sparkContext.defaultParallelism
         pieces = min(math.ceil(wanted_tiles / totals["work"]), _MAX_BAND_PIECES)
-        tiles = totals["tiles_by_pieces"][pieces] or 0
         # Each tile gets a task of its own, unless most tiles are nearly empty.
-        self._tasks = max(min(tiles, 4 * max(task_count(spark), math.ceil(totals["work"]))), 2)
-        self._has_split_cells = totals["has_split_cells"]
+        tasks = min(totals["tiles_by_pieces"][pieces] or 0, 4 * max(task_count(spark), math.ceil(totals["work"])))
 
         run = f"PARTITION BY pmod(hash(cell), {totals['cells'] // _CELLS_NUMBERED_TOGETHER + 1}) ORDER BY cell"
-        grid = sizes.selectExpr("cell", f"ceil(full_bands * {pieces}) AS _bands", "_blocks")
-        grid = grid.selectExpr("*", f"sum(_bands * _blocks) OVER ({run}) AS _last_tile")
-        band = f"pmod(xxhash64({', '.join(query_key)}), _bands) AS _band"
-        self._queries = lookup(queries, grid, "cell").selectExpr("*", band)
-        self._articles = lookup(articles, grid, "cell").selectExpr("*", "pmod(xxhash64(news_id), _blocks) AS _block")
+        cells = sizes.selectExpr("cell", f"ceil(full_bands * {pieces}) AS _bands", "_blocks")
+        cells = cells.selectExpr("*", f"sum(_bands * _blocks) OVER ({run}) AS _last_tile")
+        return cls(cells, max(tasks, 2), math.ceil(totals["most_full_bands"] * pieces), totals["most_blocks"])
+
+    def share_out(self, rows: DataFrame, copies: int, *keys: str) -> DataFrame:
+        """Divide rows that are about to be copied many times among all tasks, however few bytes they take now."""
+        return rows.repartition(task_count(rows.sparkSession), *keys) if copies > _MAX_BAND_PIECES else rows
+
+    def to_all_blocks(self, rows: DataFrame) -> DataFrame:
+        """Copy rows with a `_band` to each tile of that band."""
+        shared = self.share_out(rows, self.most_blocks, "cell", "_band")
+        return shared.selectExpr("*", "explode(sequence(0L, _blocks - 1)) AS _block")
+
+    def to_all_bands(self, articles: DataFrame) -> DataFrame:
+        """Copy articles with a `_block` to each tile of that block."""
+        shared = self.share_out(articles, self.most_bands, "cell", "news_id")
+        return shared.selectExpr("*", "explode(sequence(0L, _bands - 1)) AS _band")
+
+
+class Tiling:
+    """Queries and articles laid out in tiles. Both are read twice, so they should be cheap to scan.
+
+    Args:
+        queries: rows with a `cell`.
+        articles: rows with a `cell` and a `news_id` that is unique in it.
+        query_key: columns that identify a query. Rows that agree in them stay in one band.
+    """
+
+    def __init__(self, queries: DataFrame, articles: DataFrame, query_key: Sequence[str], size: TileSize):
+        self._grid = _Grid.over(_cell_sizes(queries, articles, size))
+        band, block = f"pmod(xxhash64({', '.join(query_key)}), _bands)", "pmod(xxhash64(news_id), _blocks)"
+        self._queries = lookup(queries, self._grid.cells, "cell").selectExpr("*", f"{band} AS _band")
+        self._articles = lookup(articles, self._grid.cells, "cell").selectExpr("*", f"{block} AS _block")
         self._query_columns, self._article_columns = _payload(queries), _payload(articles)
 
     def facts_about_queries(self, facts: DataFrame, key: str) -> DataFrame:
         """Address to each tile the `facts` that share their `key`, and their `cell` if any, with a query of it."""
         needs = self._queries.selectExpr("cell", "_last_tile", "_band", "_blocks", key).distinct()
+        needs = self._grid.share_out(needs, self._grid.most_bands, "cell", "_band")
         matched = lookup(needs, facts, [name for name in ("cell", key) if name in facts.columns])
-        return matched.selectExpr("*", _each("_block")).selectExpr(*_ADDRESS, *_payload(facts))
+        return self._grid.to_all_blocks(matched).selectExpr(*_ADDRESS, *_payload(facts))
 
     def facts_about_pairs(self, facts: DataFrame, key: str) -> DataFrame:
         """Address to each tile the `facts` that link the `key` of one of its queries to one of its articles."""
@@ -104,8 +133,8 @@ class Tiling:
     def apply(self, kernel: Kernel, schema: StructType, *facts: DataFrame) -> DataFrame:
         """Call `kernel(queries, articles, *facts)` per tile, with Arrow tables and articles sorted by id."""
         sides = [
-            self._queries.selectExpr("*", _each("_block")).selectExpr(*_ADDRESS, *self._query_columns),
-            self._articles.selectExpr("*", _each("_band")).selectExpr(*_ADDRESS, *self._article_columns),
+            self._grid.to_all_blocks(self._queries).selectExpr(*_ADDRESS, *self._query_columns),
+            self._grid.to_all_bands(self._articles).selectExpr(*_ADDRESS, *self._article_columns),
             *facts,
         ]
         columns = [_payload(side) for side in sides]
@@ -123,7 +152,8 @@ class Tiling:
             return kernel(queries, articles.sort_by("news_id"), *rest)
 
         # Tiles are few and heavy, so they are dealt out in turn rather than hashed or coalesced by size.
-        dealt = rows.selectExpr("*", f"int(_tile % {self._tasks}) AS _task").repartitionById(self._tasks, "_task")
+        tasks = self._grid.tasks
+        dealt = rows.selectExpr("*", f"int(_tile % {tasks}) AS _task").repartitionById(tasks, "_task")
         return dealt.groupBy("_task", "_tile", "cell").applyInArrow(run_tile, schema)
 
     def candidates(self, kernel: Kernel, keys: Sequence[str], *facts: DataFrame, lists=("picks",)) -> DataFrame:
@@ -138,17 +168,13 @@ class Tiling:
     def best(self, kernel: Kernel, keys: Sequence[str], k: int, *facts: DataFrame, lists=("picks",)) -> DataFrame:
         """Like `candidates`, but with one row per query. Every query must be in just one cell."""
         found = self.candidates(kernel, keys, *facts, lists=lists)
-        return merge_picks(found, k, lists) if self._has_split_cells else found
+        return merge_picks(found, k, lists) if self._grid.most_blocks > 1 else found
 
 
 def _payload(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in ("cell", "_tile")]
 
 
-def _each(part: str) -> str:
-    return f"explode(sequence(0L, {part}s - 1)) AS {part}"
-
-
 def merge_picks(found: DataFrame, k: int, lists: Sequence[str] = ("picks",)) -> DataFrame:
     """Merge the lists that a query got from different tiles: highest score first, ties by lower id."""
 
@@ -157,41 +183,3 @@ def merge_picks(found: DataFrame, k: int, lists: Sequence[str] = ("picks",)) ->
         return F.expr(f"slice(sort_array({sortable}), 1, {k}).pick AS {name}")
 
     return found.groupBy(*(name for name in found.columns if name not in lists)).agg(*map(merged, lists))
-
-
-def whole(column: pa.ChunkedArray) -> pa.Array:
-    """A column of a tile as one Arrow array."""
-    return column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
-
-
-def matrix(column: pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long vectors as a matrix with one row each."""
-    return whole(column).flatten().to_numpy().reshape(len(column), -1)
-
-
-def positions_in(values: pa.ChunkedArray | pa.Array, known: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """Where each value stands among the `known` ones, or -1."""
-    return pc.index_in(values, known).fill_null(-1).to_numpy().astype(np.intp)
-
-
-def chunks(count: int, size: int = 256) -> Iterator[np.ndarray]:
-    """The numbers below `count`, in runs short enough for their scores to stay in the processor's cache."""
-    return (np.arange(start, min(start + size, count)) for start in range(0, count, size))
-
-
-def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Consecutive runs of items whose sizes, apart from the first one's, add up to less than `limit`."""
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1
-    return map(slice, [0, *cuts], [*cuts, len(sizes)])
-
-
-def expand_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every position of the given half-open ranges, as (number of the range, position)."""
-    lengths = stops - starts
-    owners = np.repeat(np.arange(len(starts)), lengths)
-    return owners, np.arange(len(owners)) + np.repeat(stops - np.cumsum(lengths), lengths)
-
-
-def matches(ascending: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every place at which a sorted array holds one of the values, as (number of the value, place)."""
-    return expand_ranges(np.searchsorted(ascending, values), np.searchsorted(ascending, values, "right"))

@@ -136,7 +136,7 @@ def load_app_database(
         return {"table_name": name, "loaded": database[name].read().count(), "rejected": rejected}
 
     tallies = list(run_together(spark, *(partial(tally, name) for name in SCHEMAS)))
-    summary = spark.createDataFrame(tallies, "table_name string, loaded bigint, rejected bigint")
+    summary = tables.of_rows(spark, tallies, "table_name string, loaded bigint, rejected bigint")
     return finish(summary, output, tables=tallies)
 
 
@@ -159,4 +159,5 @@ def export_app_database(
     for name, column_types in SCHEMAS.items():
         target.append_missing(name, source[name].read(), KEYS[name], column_types)
         sizes[name] = target.read(name).count()
-    return finish(spark.createDataFrame(sizes.items(), "table_name string, stored bigint"), output, **sizes)
+    summary = ({"table_name": name, "stored": size} for name, size in sizes.items())
+    return finish(tables.of_rows(spark, summary, "table_name string, stored bigint"), output, **sizes)

@@ -86,4 +86,4 @@ def compare_topic_counts(
 
     rows = run_together(spark, *(partial(assess, topics) for topics in topic_counts if counts.vocabulary.terms))
     schema = "topics int, vocabulary_size int, tokens bigint, log_likelihood double, log_perplexity double"
-    return spark.createDataFrame(list(rows), schema)
+    return tables.of_rows(spark, rows, schema)

@@ -14,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.core.arrays import chunks, matrix
 from clickrank.core.joins import lookup
 from clickrank.core.leaders import Leaders
 from clickrank.core.ranking import first_copies
 from clickrank.core.scratch import materialize
-from clickrank.core.tiles import TileSize, Tiling, chunks, matrix, merge_picks
+from clickrank.core.tiles import TileSize, Tiling, merge_picks
 from clickrank.defaults import FRESH_WINDOW, SLATE_SIZE
 from clickrank.functions.vectors import has_direction
 from clickrank.operators.profiles import Catalogue, mean_profiles

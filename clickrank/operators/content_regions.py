@@ -12,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.core.arrays import chunks
 from clickrank.core.ranking import explode_picks
 from clickrank.core.scratch import materialize
-from clickrank.core.tiles import Tiling, chunks, merge_picks
+from clickrank.core.tiles import Tiling, merge_picks
 from clickrank.defaults import FRESH_WINDOW, SLATE_SIZE
 from clickrank.operators.content import TILE_SIZE, ContentSearch, prepare, score_tile, unit_rows
 from clickrank.operators.profiles import Catalogue

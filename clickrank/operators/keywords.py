@@ -7,11 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.core.arrays import chunks
 from clickrank.core.joins import flag_members, lookup
 from clickrank.core.leaders import Leaders
 from clickrank.core.ranking import first_copies, top_k
 from clickrank.core.scratch import measured
-from clickrank.core.tiles import TileSize, Tiling, chunks
+from clickrank.core.tiles import TileSize, Tiling
 from clickrank.core.word_index import WordIndex, number_words
 from clickrank.defaults import SCORE_DECIMALS
 from clickrank.functions.text import split_words

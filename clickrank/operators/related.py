@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickrank.core.arrays import chunks, true_entries
 from clickrank.core.joins import lookup, stack
-from clickrank.core.leaders import cells
 from clickrank.core.scratch import materialize, measured
-from clickrank.core.tiles import TileSize, Tiling, chunks
+from clickrank.core.tiles import TileSize, Tiling
 from clickrank.core.word_index import WordIndex, number_words
 from clickrank.defaults import SCORE_DECIMALS
 from clickrank.operators.similarity import Wording
@@ -41,7 +41,7 @@ def _pairs_in_tile(queries: pa.Table, articles: pa.Table, threshold: float) -> p
     index, found = WordIndex(targets), []
     for rows in chunks(len(sources), index.rows_at_once):
         cosines = index.products(sources.take(rows))
-        row, column = cells(cosines >= threshold - 0.5 * 10**-SCORE_DECIMALS)
+        row, column = true_entries(cosines >= threshold - 0.5 * 10**-SCORE_DECIMALS)
         found.append((rows[row], column, cosines[row, column].round(SCORE_DECIMALS)))
     row, column, cosine = map(np.concatenate, zip(*found))
     return pa.table({"a": articles["news_id"].take(column), "b": queries["news_id"].take(row), "similarity": cosine})

@@ -1,7 +1,10 @@
 """Parquet tables: the inputs, each stored as `NAME.parquet` in one folder, and the outputs of jobs."""
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SCHEMAS = {
@@ -41,10 +44,15 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as(spark, path_of(data_dir, name), name)
 
 
+def of_rows(spark: SparkSession, rows: Iterable[dict], schema: StructType | str) -> DataFrame:
+    """A few rows, such as a job's summary, as a table that is part of the plan and takes no task to read."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)
+
+
 def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which the optimizer removes from any plan."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
+    return of_rows(spark, [], schema)
 
 
 def replace(rows: DataFrame, path: str) -> DataFrame:

@@ -3,12 +3,15 @@
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from clickrank.core.joins import flag_members, lookup
 from clickrank.core.ordered import asof_join, number_rows, running
 from clickrank.core.ranking import top_k
+from clickrank.core.tiles import TileSize, Tiling
 from clickrank.plans import content, ranking, site, text
 from tests.comparing import assert_rows
 
@@ -74,6 +77,19 @@ def test_top_k_is_cut_before_the_shuffle(spark, capsys):
     assert_rows(best, [(0, 998, 1), (0, 996, 2), (1, 999, 1), (1, 997, 2)])
 
 
+def test_a_crowded_cell_is_cut_into_small_tiles_that_cover_each_pair_once(spark):
+    queries = spark.range(400).selectExpr("if(id < 390, 0, id) AS cell", "id AS user_id")
+    articles = spark.range(396).selectExpr("if(id < 380, 0, id) AS cell", "id AS news_id")
+
+    def sizes(band: pa.Table, block: pa.Table) -> pa.Table:
+        return pa.table({"queries": [band.num_rows], "articles": [block.num_rows]})
+
+    tiling = Tiling(queries, articles, ["user_id"], TileSize(queries=22, articles=22))
+    tiles = tiling.apply(sizes, StructType.fromDDL("queries bigint, articles bigint")).coalesce(4).collect()
+    assert sum(tile.queries * tile.articles for tile in tiles) == 390 * 380 + 6
+    assert max(map(max, tiles)) < 2 * 22
+
+
 @pytest.mark.parametrize("query", [content.content_top_five, ranking.ranking_features, site.similar_articles_hit_rate])
 def test_searches_use_only_equality_joins(spark, small_dir, capsys, query):
     query(spark, small_dir).explain()
