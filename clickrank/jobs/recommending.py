@@ -21,18 +21,29 @@ from clickrank.sources import files, tables
 from clickrank.sources.files import Form
 
 
-def _read_inputs(spark: SparkSession, corpus: str, logs: str, form: Form) -> tuple[DataFrame, DataFrame, DataFrame]:
-    articles, (train, test) = run_together(
-        spark, partial(read_corpus, spark, corpus, form), partial(read_logs, spark, logs, form)
-    )
-    return articles, train, test
-
-
 def topic_periods(train: DataFrame, test: DataFrame, mixtures: DataFrame, topics: int) -> tuple[Period, Period]:
     """The train and the test period with their side's topic mixtures as article vectors."""
     return Period(train, as_catalogue(mixtures, "train", topics)), Period(test, as_catalogue(mixtures, "test", topics))
 
 
+def _learn_periods(
+    spark: SparkSession,
+    corpus: str,
+    logs: str,
+    stop_words: str,
+    form: Form,
+    settings: TopicSettings,
+    output: str,
+    topic_model: str | None,
+) -> tuple[Period, Period]:
+    def learn() -> DataFrame:
+        articles, ignored = read_corpus(spark, corpus, form), files.read_list(spark, stop_words, "word")
+        return learn_mixtures(articles, ignored, settings, output, topic_model)
+
+    mixtures, (train, test) = run_together(spark, learn, partial(read_logs, spark, logs, form))
+    return topic_periods(train, test, mixtures, settings.topics)
+
+
 def content_hot_recommend(
     spark: SparkSession,
     *,
@@ -52,13 +63,14 @@ def content_hot_recommend(
 
     Uses the saved `topic_model`, or fits and saves it. Replaces `slates` (CSV of user, time and article).
     """
-    articles, train, test = _read_inputs(spark, corpus, logs, form)
     settings = TopicSettings(topics, iterations, seed=seed)
-    mixtures = learn_mixtures(articles, files.read_list(spark, stop_words, "word"), settings, output, topic_model)
-    built = materialize(recommenders.blended(*topic_periods(train, test, mixtures, topics), slate_size, hot_slots))
+    train, test = _learn_periods(spark, corpus, logs, stop_words, form, settings, output, topic_model)
+    built = materialize(recommenders.blended(train, test, slate_size, hot_slots))
     entries = slates.entries(built)
     written, score = run_together(
-        spark, partial(files.RECOMMENDATIONS.write, entries, f"{output}/slates"), evaluation.hit_rate(test, built).first
+        spark,
+        partial(files.RECOMMENDATIONS.write, entries, f"{output}/slates"),
+        evaluation.hit_rate(test.reads, built).first,
     )
     return finish(entries, output, slate_entries=written, **score.asDict())
 
@@ -83,18 +95,16 @@ def learned_rank_recommend(
     `negatives` is the CSV written by `negative-samples`. Uses the saved `topic_model`, or fits and saves
     it. Replaces `ranker.json` and the table `ranked_lists`.
     """
-    articles, train, test = _read_inputs(spark, corpus, logs, form)
     settings = TopicSettings(topics, iterations, seed=seed)
-    mixtures = learn_mixtures(articles, files.read_list(spark, stop_words, "word"), settings, output, topic_model)
-    before, after = topic_periods(train, test, mixtures, topics)
-    ranker = recommenders.fit_ranker(before, files.READ_LOG.scan(spark, negatives))
+    train, test = _learn_periods(spark, corpus, logs, stop_words, form, settings, output, topic_model)
+    ranker = recommenders.fit_ranker(train, files.READ_LOG.scan(spark, negatives))
     ranker.save(spark, f"{output}/ranker.json")
 
-    lists = materialize(recommenders.by_ranker(ranker, before, after, list_length))
+    lists = materialize(recommenders.by_ranker(ranker, train, test, list_length))
     ranked, score = run_together(
         spark,
         partial(tables.replace, explode_picks(lists, "probability"), f"{output}/ranked_lists"),
-        evaluation.hit_rate(test, evaluation.as_id_lists(lists)).first,
+        evaluation.hit_rate(test.reads, evaluation.as_id_lists(lists)).first,
     )
     return finish(ranked, output, training_loss=ranker.loss, **score.asDict())
 
@@ -113,7 +123,9 @@ def keyword_recommend(
     Replaces the tables `article_keywords` (a folder per side), `user_keywords`, `recommendations` and
     `true_positives`.
     """
-    articles, train, test = _read_inputs(spark, corpus, logs, form)
+    articles, (train, test) = run_together(
+        spark, partial(read_corpus, spark, corpus, form), partial(read_logs, spark, logs, form)
+    )
     run = recommenders.by_keywords(articles, train, test, list_length)
     recommended, *_ = run_together(
         spark,

@@ -18,7 +18,7 @@ from clickrank.session import task_count
 from clickrank.sources import tables
 
 # Every iteration gathers a topics-by-terms matrix from each task, which has to be worth the task's work.
-_TOKENS_PER_TASK = 60_000
+_TOKENS_PER_TASK = 45_000
 
 
 @dataclass(frozen=True)

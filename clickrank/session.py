@@ -4,31 +4,34 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Results do not depend on these, and whatever spark-submit sets wins over them.
-RECOMMENDED_SETTINGS = {
+# Results do not depend on any of these settings.
+_AT_START = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Join by hashing instead of sorting wherever every partition of one side is measured to be small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Jobs and stream batches repeat many plans, whose generated code is worth keeping and sharing.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_UNLESS_SET = {
+    # Join by hashing instead of sorting wherever every partition of one side is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+}
 
 
 def get_session(app_name: str = "clickrank", settings: dict[str, str] | None = None) -> SparkSession:
-    """The running session, or a new one with the recommended settings and then `settings`."""
+    """The running session as it is, or a new one that is tuned for these jobs and then given `settings`."""
     running = SparkSession.getActiveSession()
     if running is not None:
         return running
-    conf = SparkConf().setAppName(app_name).setAll([*RECOMMENDED_SETTINGS.items(), *(settings or {}).items()])
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=_AT_START | (settings or {})).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in _UNLESS_SET.items():
+        spark.conf.set(key, given.get(key, value))
+    return spark
 
 
 def task_count(spark: SparkSession) -> int:
