@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.core.joins import lookup
-from clickrank.core.ranking import list_by
 from clickrank.core.scratch import measured
 from clickrank.defaults import MAX_BROADCAST_BYTES
 from clickrank.session import task_count
@@ -20,6 +19,10 @@ from clickrank.session import task_count
 # A term that fewer documents hold says nothing about which documents are alike, and weighs 0.
 MIN_DOCUMENTS = 2
 
+_SMOOTH_WEIGHT = "occurrences * (idf + 1)"
+_ENTRIES = "sort_array(collect_list(struct(term, weight))) AS _entries"
+
+# What a term takes in a broadcast, with its counts.
 _TERM_BYTES = "octet_length(term) + 48"
 
 
@@ -80,13 +83,19 @@ def smooth_weights(
 ) -> DataFrame:
     """`term, weight` per document: occurrences times (idf + 1), scaled so that each document has length 1."""
     weighed = _with_idf(documents, keys, terms, (), max_broadcast_bytes)
-    raw = weighed.selectExpr(*keys, "term", "occurrences * (idf + 1) AS raw")
+    raw = weighed.selectExpr(*keys, "term", f"{_SMOOTH_WEIGHT} AS raw")
     return raw.selectExpr(*keys, "term", f"raw / sqrt(sum(raw * raw) OVER (PARTITION BY {', '.join(keys)})) AS weight")
 
 
+def smooth_vectors(documents: DataFrame, keys: Sequence[str], terms: Column) -> DataFrame:
+    """The `smooth_weights` of each document that has terms, as the arrays `terms` and `weights`."""
+    weighed = _with_idf(documents, keys, terms, (), MAX_BROADCAST_BYTES).selectExpr("*", f"{_SMOOTH_WEIGHT} AS weight")
+    vectors = weighed.groupBy(*keys).agg(F.expr(_ENTRIES), F.expr("sqrt(sum(weight * weight)) AS norm"))
+    return vectors.selectExpr(*keys, "_entries.term AS terms", "transform(_entries.weight, w -> w / norm) AS weights")
+
+
 def as_vectors(weights: DataFrame, documents: DataFrame, key: str) -> DataFrame:
     """Add to every document its `terms` and their `weights` as two arrays, empty if it has none."""
-    vectors = weights.groupBy(key).agg(list_by(["term"], "struct(term, weight)").alias("_entries"))
-    return documents.join(vectors.hint("merge"), key, "left").selectExpr(
+    return documents.join(weights.groupBy(key).agg(F.expr(_ENTRIES)).hint("merge"), key, "left").selectExpr(
         *documents.columns, "ifnull(_entries.term, array()) AS terms", "ifnull(_entries.weight, array()) AS weights"
     )

@@ -82,13 +82,16 @@ class TopicModel:
         """Read a model written by `save`."""
         stored = storage.read_json(spark, f"{path}/vocabulary.json")
         lda = LocalLDAModel.load(f"{path}/lda") if stored["terms"] else None
+        if lda is not None and lda.uid != stored["lda"]:
+            raise ValueError(f"{path} was only partly replaced: its model and its vocabulary are of different fits.")
         return cls(stored["topics"], Vocabulary(stored["terms"], stored["tokens"]), lda)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model and its vocabulary. The folder counts as finished only once both are there."""
         if self.lda is not None:
             self.lda.write().overwrite().save(f"{path}/lda")
-        storage.write_json(spark, f"{path}/vocabulary.json", {"topics": self.topics, **asdict(self.vocabulary)})
+        described = {"topics": self.topics, "lda": self.lda and self.lda.uid, **asdict(self.vocabulary)}
+        storage.write_json(spark, f"{path}/vocabulary.json", described)
         storage.mark_finished(spark, path)
 
     def mixtures(self, articles: DataFrame) -> DataFrame:

@@ -7,12 +7,14 @@ from statistics import mean
 
 import pytest
 
+from clickrank.core import storage
 from clickrank.jobs.topics import compare_topic_counts
 from clickrank.operators.topics import TopicModel, TopicSettings
 from clickrank.plans import inputs, text
 from clickrank.plans.text_sql import COUNT_VECTORS
 from clickrank.sources.tables import load
 from tests.comparing import assert_rows, report_of, rows_of, run_sql
+from tests.failures import Stop, stop_once
 from tests.odd_tables import numbered, write_table
 
 
@@ -57,7 +59,7 @@ def test_exploration_recovers_planted_themes(spark, themed_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "mixtures")).count() == 92
 
 
-def test_a_sweep_reuses_its_saved_models(spark, themed_dir, tmp_path, monkeypatch):
+def test_a_sweep_reuses_its_saved_models_unless_half_replaced(spark, themed_dir, tmp_path, monkeypatch):
     articles, stop_words = inputs.corpus_articles(spark, themed_dir), load(spark, themed_dir, "stop_words")
     rows = rows_of(compare_topic_counts(articles, stop_words, str(tmp_path), settings=TopicSettings(iterations=5)))
     assert [row[:3] for row in rows] == [(4, 42, 900), (6, 42, 900), (8, 42, 900)]
@@ -65,6 +67,12 @@ def test_a_sweep_reuses_its_saved_models(spark, themed_dir, tmp_path, monkeypatc
     monkeypatch.setattr(TopicModel, "fit", refuse_to_fit)
     assert_rows(text.topic_count_sweep(spark, themed_dir, str(tmp_path)), rows)
 
+    stop_once(monkeypatch, storage, "write_json")
+    with pytest.raises(Stop):
+        TopicModel.load(spark, f"{tmp_path}/topics_6").save(spark, f"{tmp_path}/topics_4")
+    with pytest.raises(ValueError, match="partly replaced"):
+        TopicModel.load(spark, f"{tmp_path}/topics_4")
+
 
 def test_a_corpus_without_vocabulary_has_no_topics(spark, tmp_path):
     write_table(tmp_path, "news_corpus", [(1, "train", 1, "alone", 0), (2, "test", 2, None, 0)])
