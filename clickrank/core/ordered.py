@@ -32,7 +32,7 @@ def running(
     """
     totals = totals or {}
     sources = {**totals, **(latest or {})}
-    group = f"struct({', '.join(keys)})" if keys else "true"
+    group = f"struct({', '.join(keys)})" if keys else "_slice >= 0"
 
     def fold(name: str, value: str, window: str) -> str:
         aggregate = f"sum({value})" if name in totals else f"last_value({value}) IGNORE NULLS"

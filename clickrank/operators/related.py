@@ -49,7 +49,7 @@ def _pairs_in_tile(queries: pa.Table, articles: pa.Table, threshold: float) -> p
 
 def _exact_pairs(sources: DataFrame, texts: DataFrame, threshold: float, tile_size: TileSize) -> DataFrame:
     """`a, b, similarity` of all related pairs with `a` from `sources`."""
-    sides = (side.selectExpr("news_id", "terms", "weights", "0 AS cell") for side in (texts, sources))
+    sides = (side.select("cell", "news_id", "terms", "weights") for side in (texts, sources))
     schema = StructType().add("a", "string").add("b", "string").add("similarity", "double")
     pairs = Tiling(*sides, ["news_id"], tile_size).apply(partial(_pairs_in_tile, threshold=threshold), schema)
     return pairs.where("a != b")
@@ -64,6 +64,8 @@ def _distinct_texts(articles: DataFrame, threshold: float) -> DataFrame:
     heavy = f"filter(rarest, entry -> entry.weights >= {threshold - 10**-SCORE_DECIMALS}D)"
     return texts.selectExpr("*", "sort_array(arrays_zip(weights, terms), false) AS rarest").selectExpr(
         *texts.columns,
+        # Any two texts may be related, so an exact search has them all in one cell.
+        "0 AS cell",
         f"transform(slice(rarest, 1, {CORE_SIZES[-1]}), entry -> xxhash64(entry.terms)) AS core",
         f"transform({heavy}, entry -> xxhash64(entry.terms)) AS heavy",
     )

@@ -21,7 +21,7 @@ def in_batches(rows: DataFrame, arrival: str, count: int = BATCHES) -> list[Data
 
 def deliver(rows: DataFrame, arrival: str, inbox: str, write: Callable[[DataFrame, str], object]) -> int:
     """Write a table's batches one after another below `inbox`, and return the most files that a batch has."""
-    files_per_batch = max(rows.rdd.getNumPartitions(), 1)
+    files_per_batch = max(rows.rdd.getNumPartitions(), 2)
     for number, batch in enumerate(in_batches(rows, arrival)):
         write(batch.repartition(files_per_batch, arrival), f"{inbox}/delivery-{number:05d}")
     return files_per_batch
