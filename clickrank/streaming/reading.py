@@ -132,17 +132,20 @@ def stream_transitions(
     follow: bool = False,
 ) -> JobResult:
     """Keep article-to-article step counts in the table `steps`, from reads that arrive out of order."""
-    history = AppendTable(spark, f"{output}/reads", tables.SCHEMAS["read_log"])
+    followed = AppendTable(spark, f"{output}/followed_reads", tables.SCHEMAS["read_log"] + ", next_time bigint")
+    latest = UpsertTable(spark, f"{output}/latest_reads", tables.SCHEMAS["read_log"], ["user_id"])
     schema = "prev_news_id bigint, news_id bigint, steps bigint"
     steps = UpsertTable(spark, f"{output}/steps", schema, transitions.STEP, is_live="steps > 0")
 
     def update(reads: DataFrame, batch: int) -> None:
-        changes, _ = run_together(
+        last_reads = materialize(latest.read(before=batch, keys_of=reads))
+        arrival = transitions.Arrival.of(reads, followed.read(before=batch), last_reads)
+        run_together(
             spark,
-            lambda: materialize(transitions.step_changes(history.read(before=batch), reads)),
-            partial(history.write, batch, reads),
+            lambda: steps.accumulate(batch, materialize(arrival.step_changes), steps="sum(steps)"),
+            partial(followed.write, batch, arrival.followed),
+            partial(latest.write, batch, arrival.latest),
         )
-        steps.accumulate(batch, changes, steps="sum(steps)")
 
     run_stream(files.READ_LOG.stream(spark, inbox, form, **source_options(files_per_batch)), update, output, follow)
     return finish(steps.read(), output, batches=steps.next_batch())

@@ -67,13 +67,15 @@ def may(day: int) -> datetime:
 def test_late_reads_undo_the_steps_they_fall_between(spark, inbox, with_a_stop):
     chance = random.Random(9)
     reads = numbered((chance.choice([1, 1, 2, 3, 4]), chance.randrange(12), chance.randrange(25)) for _ in range(90))
-    arrival = chance.sample(reads, len(reads))
-    for start, stop in pairwise([0, 70, 74, 90]):
+    arrival = sorted(reads, key=lambda read: read[3] + chance.choice([0, 0, 3, 8, 30]) * chance.random())
+    for start, stop in pairwise([0, 25, 50, 54, 80, 90]):
         inbox.add(arrival[start:stop])
     ordered = sorted(reads, key=lambda read: (read[1], read[3], read[0]))
     steps = Counter((a[2], b[2]) for a, b in pairwise(ordered) if a[1] == b[1])
-    result = with_a_stop(partial(reading.stream_transitions, spark, **inbox.arguments), "reads")
+    result = with_a_stop(partial(reading.stream_transitions, spark, **inbox.arguments), "latest_reads")
     assert_rows(result.rows, [(*pair, count) for pair, count in steps.items()])
+    kept = spark.read.parquet(str(inbox.output / "followed_reads")).drop("next_time", "batch")
+    assert_rows(kept, [a for a, b in pairwise(ordered) if a[1] == b[1]])
 
 
 def test_late_reads_correct_a_past_hot_list(spark, inbox, with_a_stop):
