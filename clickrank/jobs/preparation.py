@@ -15,6 +15,7 @@ from clickrank.operators import lines, sampling
 from clickrank.operators.corpus import SIDES, articles, on_side
 from clickrank.operators.dump import as_corpus, complete_rows, corpus_articles, named_logs, with_verdicts
 from clickrank.operators.reads import of_users
+from clickrank.operators.segmentation import Cutting
 from clickrank.session import run_together
 from clickrank.sources import files, tables
 from clickrank.sources.daily_log import DailyLog
@@ -53,18 +54,19 @@ def prepare_corpus(
     stop_words: str,
     output: str,
     form: Form = "plain",
+    cutting: Cutting = "longest",
     split_time: int = SPLIT_TIME,
 ) -> JobResult:
     """Cut the dump's articles into content words, one article per headline and side of the split.
 
     `lexicon` is a Parquet table and `stop_words` a file with one word per line. Replaces `train` and
     `test` (CSV of article, words and publication time) and `quarantine` with the articles whose
-    publication time cannot be read.
+    publication time cannot be read. Text is cut by the `longest` word or in the most `probable` way.
     """
     rows = files.DUMP.read(spark, dump) if form == "plain" else files.DUMP.scan(spark, dump, form)
     screened = corpus_articles(complete_rows(rows, split_time)).materialized()
     word_lists = tables.read_as(spark, lexicon, "lexicon"), files.read_list(spark, stop_words, "word")
-    corpus = materialize(as_corpus(screened.accepted, *word_lists))
+    corpus = materialize(as_corpus(screened.accepted, *word_lists, cutting))
 
     def write_side(side: str) -> int:
         return files.CORPUS.write(on_side(corpus, side).orderBy("line_no"), f"{output}/{side}")

@@ -8,7 +8,7 @@ from clickrank.core.scratch import materialize
 from clickrank.core.screening import Screened
 from clickrank.defaults import SPLIT_TIME, UTC_OFFSET
 from clickrank.functions.times import epoch_seconds, parse_loose_date, parse_padded_date
-from clickrank.operators.segmentation import word_sets
+from clickrank.operators.segmentation import Cutting, word_sets
 from clickrank.session import task_count
 
 READ_COLUMNS = ("user_id", "news_id", "read_time")
@@ -85,9 +85,9 @@ def corpus_articles(rows: DataFrame) -> Screened:
     return Screened(dated, {"unreadable_date": "pub_time IS NULL"})
 
 
-def as_corpus(articles: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:
+def as_corpus(articles: DataFrame, lexicon: DataFrame, stop_words: DataFrame, cutting: Cutting) -> DataFrame:
     """`line_no, side, news_id, words, pub_time`: the content words of each article's headline and text."""
     text = F.concat_ws("_", "news_title", "news_content")
     shared_out = articles.repartition(task_count(articles.sparkSession), "line_no")
-    cut = word_sets(shared_out, "line_no", text, lexicon, stop_words)
+    cut = word_sets(shared_out, "line_no", text, lexicon, stop_words, cutting=cutting)
     return cut.select("line_no", "side", "news_id", F.array_join("words", " ").alias("words"), "pub_time")

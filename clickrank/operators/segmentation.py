@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable
 from functools import partial
 from math import log
+from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,9 @@ _BYTES_PER_ENTRY = 32
 _COST_UNITS = 1_000_000
 UNKNOWN_TAG = "x"
 
+# From the left by the longest word, or as in `most_probable_cuts`, which is slower and cuts better.
+Cutting = Literal["longest", "probable"]
+
 # Each word's value, and for each pair of opening characters the word lengths worth trying. Plain
 # containers, because executors unpickle a broadcast without this package.
 _Dictionary = tuple[dict[str, object], dict[str, list[int]]]
@@ -67,6 +71,19 @@ def _cheapest_cut(text: str, dictionary: _Dictionary, unknown: dict) -> tuple[li
     return pieces, [entries.get(piece, unknown)["tag"] for piece in pieces]
 
 
+def _cheapest_words(text: str, dictionary: _Dictionary, unknown: dict) -> list[str]:
+    return sorted({piece for piece, is_kept in zip(*_cheapest_cut(text, dictionary, unknown)) if is_kept})
+
+
+def _priced(lexicon: DataFrame, tag: Column, unknown_tag: object) -> tuple[DataFrame, dict]:
+    """Entries whose value is a `cost` and a `tag`, and the same for a character outside the lexicon."""
+    frequency = F.greatest("freq", F.lit(1))
+    total = lexicon.agg(F.sum(frequency)).first()[0] or 1
+    cost = F.round(F.log(total / frequency) * _COST_UNITS).cast("bigint")
+    entries = lexicon.select("word", F.struct(cost.alias("cost"), tag.alias("tag")).alias("value"))
+    return entries, {"cost": round(log(total) * _COST_UNITS), "tag": unknown_tag}
+
+
 def _with_own_entries(texts: DataFrame, key: str, entries: DataFrame) -> DataFrame:
     """Add `_entries`: the lexicon entries that occur in a row's `_text`, so no more than the text allows."""
     lengths = entries.agg(F.collect_set(F.char_length("word"))).scalar()
@@ -107,17 +124,22 @@ def word_sets(
     lexicon: DataFrame,
     stop_words: DataFrame,
     keep: Column | None = None,
+    cutting: Cutting = "longest",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Add `words`: the distinct words of a text in code point order, cut from the left by longest match.
+    """Add `words`: the distinct words of a text in code point order.
 
     Words of one character and stop words are dropped after cutting, and so are those that fail `keep`,
     a condition on lexicon entries that by default asks for a content word. `key` identifies a row.
     """
-    keep = is_content_word() if keep is None else keep
-    flagged = flag_members(lexicon, stop_words.select(F.trim("word").alias("word")), "word", "is_stop_word")
-    entries = flagged.where(F.char_length("word") > 1).select("word", (keep & ~F.col("is_stop_word")).alias("value"))
-    cut = _cut(texts, key, text, entries, _longest_matches, pa.list_(pa.string()), max_broadcast_bytes)
+    flagged = flag_members(lexicon, stop_words.selectExpr("trim(word) AS word"), "word", "is_stop_word")
+    is_kept = (is_content_word() if keep is None else keep) & F.expr("char_length(word) > 1 AND NOT is_stop_word")
+    if cutting == "longest":
+        entries, cutter = flagged.select("word", is_kept.alias("value")), _longest_matches
+    else:
+        entries, unknown = _priced(flagged, tag=is_kept, unknown_tag=False)
+        cutter = partial(_cheapest_words, unknown=unknown)
+    cut = _cut(texts, key, text, entries, cutter, pa.list_(pa.string()), max_broadcast_bytes)
     return cut.withColumnRenamed("_cut", "words")
 
 
@@ -129,10 +151,7 @@ def most_probable_cuts(
     Any single character may be a piece, as if it had frequency 1. Costs are whole numbers so that ties
     are exact, and a tie goes to the cut with the longer piece where the two first differ.
     """
-    frequency = F.greatest("freq", F.lit(1))
-    total = lexicon.agg(F.sum(frequency)).first()[0] or 1
-    cost = F.round(F.log(total / frequency) * _COST_UNITS).cast("bigint")
-    entries = lexicon.select("word", F.struct(cost.alias("cost"), "tag").alias("value"))
-    cutter = partial(_cheapest_cut, unknown={"cost": round(log(total) * _COST_UNITS), "tag": UNKNOWN_TAG})
+    entries, unknown = _priced(lexicon, F.col("tag"), UNKNOWN_TAG)
+    cutter = partial(_cheapest_cut, unknown=unknown)
     result = pa.struct([("pieces", pa.list_(pa.string())), ("tags", pa.list_(pa.string()))])
     return _cut(texts, key, text, entries, cutter, result, max_broadcast_bytes).select(*texts.columns, "_cut.*")

@@ -58,7 +58,7 @@ def _with_idf(
     # Terms that are each counted this often in `of_entries` cannot take more than `limit` bytes together.
     is_common = F.col("df") >= math.ceil(size["of_entries"] / limit)
     common = F.broadcast(frequencies.where(is_common))
-    rare = lookup(counts.join(common, term, "left_anti"), frequencies.where(~is_common), term)
+    rare = lookup(counts.join(common, term, "left_anti"), frequencies.where(~is_common), term, "left")
     return counts.join(common, term).unionByName(rare.repartition(tasks, *keys))
 
 

@@ -32,6 +32,15 @@ def all_cuts(text: str) -> Iterator[list[str]]:
             yield from ([text[:end], *rest] for rest in all_cuts(text[end:]))
 
 
+def longest_first(cut: list[str]) -> list[int]:
+    return [-len(piece) for piece in cut]
+
+
+def cheapest_first(cut: list[str]) -> tuple:
+    total = sum(max(freq, 1) for freq in LEXICON.values())
+    return sum(round(math.log(total / max(LEXICON.get(piece, 1), 1)) * 1e6) for piece in cut), longest_first(cut)
+
+
 @pytest.fixture(scope="module")
 def texts() -> list[tuple]:
     chance = random.Random(2)
@@ -46,24 +55,20 @@ def lexicon(frame):
 
 @EITHER_WAY
 def test_the_cut_is_the_cheapest_of_all(frame, texts, lexicon, limit):
-    total = sum(max(freq, 1) for freq in LEXICON.values())
-
-    def preference(cut: list[str]) -> tuple:
-        cost = sum(round(math.log(total / max(LEXICON.get(piece, 1), 1)) * 1e6) for piece in cut)
-        return cost, [-len(piece) for piece in cut]
-
-    cuts = [(key, text, min(all_cuts(text or ""), key=preference)) for key, text in texts]
+    cuts = [(key, text, min(all_cuts(text or ""), key=cheapest_first)) for key, text in texts]
     rows = frame(texts, "key bigint, text string")
     found = segmentation.most_probable_cuts(rows, "key", F.col("text"), lexicon, limit)
     assert_rows(found, [(*row, list(map(tag_of, row[2]))) for row in cuts])
 
 
 @EITHER_WAY
-def test_word_sets_take_the_longest_match_before_any_filter(frame, texts, lexicon, limit):
-    cuts = [(key, text, max(all_cuts(text or ""), key=lambda cut: list(map(len, cut)))) for key, text in texts]
+@pytest.mark.parametrize(("cutting", "preference"), [("longest", longest_first), ("probable", cheapest_first)])
+def test_word_sets_are_cut_before_any_filter(frame, texts, lexicon, limit, cutting, preference):
+    cuts = [(key, text, min(all_cuts(text or ""), key=preference)) for key, text in texts]
     kept = LEXICON.keys() - {"甲", "丙丙", "乙乙"}
     rows, stop_words = frame(texts, "key bigint, text string"), frame([("乙乙 ",), ("",), ("a乙",)], "stop_words")
-    found = segmentation.word_sets(rows, "key", F.col("text"), lexicon, stop_words, max_broadcast_bytes=limit)
+    options = {"cutting": cutting, "max_broadcast_bytes": limit}
+    found = segmentation.word_sets(rows, "key", F.col("text"), lexicon, stop_words, **options)
     assert_rows(found, [(key, text, sorted(kept & set(cut))) for key, text, cut in cuts])
 
 
