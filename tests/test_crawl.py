@@ -4,6 +4,7 @@ import re
 from datetime import datetime
 from html import unescape
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickrank.functions.urls import CrawlScope
@@ -56,6 +57,50 @@ def test_fields_are_read_as_html(spark, tmp_path):
     assert_rows(site.page_fields(spark, str(tmp_path)), numbered(("5", "economy", *found) for found in cases.values()))
 
 
+# Made-up malformed or unusual markup, with the text that a paragraph "a…b" has around it.
+ODD_MARKUP = {
+    "<![foo]>": "a\nb",
+    "<![CDATA[x]]>": "a\nb",
+    "<?x ?>": "a\nb",
+    "<!-->": "a\nb",
+    "<!-- x --!>": "a\nb",
+    f"&#{'9' * 5000};": "a\ufffdb",
+    f"&#{'0' * 5000}65;": "aAb",
+    f"<i title='&#{'9' * 5000};>'></i>": "a\nb",
+    f"<textarea></p>{links(url(99))}</textarea>": "a\nb",
+    f"<script>{links(url(99))}</script x>": "a\nb",
+    "<svg><title/></svg>": "a\nb",
+}
+
+
+@pytest.fixture
+def odd_pages(tmp_path) -> str:
+    """For each piece of odd markup, a page with it in the middle and with a link to the next page after it."""
+    pages = [(FRONT, at(0), "".join(ODD_MARKUP) + links(url(0)))]
+    for number, markup in enumerate(ODD_MARKUP):
+        html = page(f"<p>a{markup}b</p><p>end</p>{links(url(number + 1))}").replace('"text">', '"text"/>')
+        pages.append((url(number), at(1), html))
+    write_table(tmp_path, "crawl_pages", numbered(pages))
+    write_table(tmp_path, "site_news", [])
+    return str(tmp_path)
+
+
+def test_text_after_odd_markup_is_kept(spark, odd_pages):
+    expected = [(str(number), f"{text}\nend") for number, text in enumerate(ODD_MARKUP.values())]
+    for query in (site.page_fields, site.crawl_to_articles, site.upsert_recrawled_articles):
+        assert_rows(query(spark, odd_pages).select("news_id", "body").dropna(), expected)
+
+
+def test_links_after_odd_markup_are_kept(spark, odd_pages):
+    assert_rows(site.crawl_frontier(spark, odd_pages), [(url(len(ODD_MARKUP)), 1, at(1))])
+    assert_rows(site.crawl_depths(spark, odd_pages).where("depth > 0"), [(url(n), n + 1, True) for n in range(5)])
+
+
+def test_a_query_string_is_not_taken_for_a_character_reference(spark, tmp_path):
+    write_table(tmp_path, "crawl_pages", [(1, FRONT, at(0), links(f"{url(1)}?a&copy=1&region=2&amp;b=&#51;"))])
+    assert_rows(site.crawl_frontier(spark, str(tmp_path)).select("url"), [(f"{url(1)}?a&copy=1&region=2&b=3",)])
+
+
 def test_sample_pages_agree_with_patterns_for_their_template(spark, medium_dir):
     def first(pattern: str, html: str) -> str | None:
         found = re.search(pattern, html, re.S)
@@ -118,4 +163,4 @@ def test_the_newest_complete_page_wins_in_any_order(spark, tmp_path):
     assert rows_of(site.upsert_recrawled_articles(spark, folder, folder)) == expected
     older = load(spark, folder, "crawl_pages").where(F.col("fetch_id") != 4)
     replayed = merge_recrawls(spark, [older], None, CrawlScope(), folder)
-    assert rows_of(replayed.rows) == expected and replayed.report == {"changed_articles": [0]}
+    assert rows_of(replayed.rows) == expected and replayed.report == {"changed_articles": [0], "superseded": []}
