@@ -1,52 +1,36 @@
 """Approximate content search, for catalogues in which even the newest hour is too much to score.
 
-Articles are grouped into regions around sampled directions, and a request looks only into the regions
-nearest its profile. How many it needs is measured against the exact search on a sample of the requests,
-so the promised recall does not rest on assumptions about the vectors. Scores are always the true ones.
+The articles are grouped into regions around some of their own directions, about as many regions as each has
+fresh articles. A request first scores its nearest regions, which sets the score to beat. An article of another
+region lies beyond the plane halfway between that region's centre and the nearest one, which limits its cosine.
+The request visits only the regions whose limit beats the score, and there only articles that are new enough.
+
+An article that close would have to lie straight across the plane, and in several dimensions hardly any does.
+So the distance to the plane is stretched, which is the only approximation. Scores are always the true ones.
 """
 
+import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.core.arrays import chunks
-from clickrank.core.ranking import explode_picks
+from clickrank.core.arrays import chunks, expand_ranges, matrix, portions, true_entries
+from clickrank.core.leaders import Leaders
 from clickrank.core.scratch import materialize
 from clickrank.core.tiles import Tiling, merge_picks
 from clickrank.defaults import FRESH_WINDOW, SLATE_SIZE
-from clickrank.operators.content import TILE_SIZE, ContentSearch, prepare, score_tile, unit_rows
+from clickrank.operators.content import TILE_SIZE, prepare, unit_rows
 from clickrank.operators.profiles import Catalogue
 from clickrank.operators.reads import REQUEST
 
-# With fewer regions a request would visit most of them, and the exact search is the cheaper one.
-MIN_REGIONS = 32
-MAX_REGIONS = 4096
-ARTICLES_PER_REGION = 8192
-CALIBRATION_REQUESTS = 2000
-
-
-def _nearest_regions(vector: str, centres: np.ndarray, count: int) -> Column:
-    def nearest(vectors: pa.Array) -> pa.Array:
-        directions = unit_rows(vectors.flatten().to_numpy().reshape(-1, centres.shape[1]))
-        regions = np.empty((len(directions), count), np.int32)
-        for rows in chunks(len(directions)):
-            regions[rows] = np.argsort(-directions[rows] @ centres.T, axis=1)[:, :count]
-        return pa.FixedSizeListArray.from_arrays(regions.ravel(), count).cast(pa.list_(pa.int32()))
-
-    return F.arrow_udf(nearest, "array<int>")(vector)
+FIRST_REGIONS = 3
 
-
-def _regions_needed(
-    queries: DataFrame, search: ContentSearch, located: DataFrame, centres: np.ndarray, recall: float
-) -> int:
-    """How many of its nearest regions hold the share `recall` of a sampled request's exact list."""
-    sample = materialize(queries.orderBy(F.xxhash64(*REQUEST)).limit(CALIBRATION_REQUESTS))
-    preferences = sample.select(*REQUEST, _nearest_regions("profile", centres, len(centres)).alias("regions"))
-    found = explode_picks(search.best(sample)).join(located, "news_id").join(preferences, REQUEST)
-    return found.selectExpr(f"percentile_approx(array_position(regions, region), {recall})").first()[0] or len(centres)
+_PAIRS_AT_ONCE = 2**16
+_VISITS = "user_id bigint, read_time bigint, profile array<double>, region int, reach double"
 
 
 def approximate_fresh_articles(
@@ -54,26 +38,78 @@ def approximate_fresh_articles(
     catalogue: Catalogue,
     k: int = SLATE_SIZE,
     window: int = FRESH_WINDOW,
-    recall: float = 0.95,
-    articles_per_region: int = ARTICLES_PER_REGION,
+    stretch: float | None = None,
 ) -> DataFrame:
-    """Like `content.best_fresh_articles`, but returning about the share `recall` of its entries."""
+    """Like `content.best_fresh_articles`, but returning most of its entries rather than all.
+
+    A `stretch` of 1 is exact, and more scores fewer pairs. The default follows from the length of the vectors and
+    keeps about 97% of the entries. The client holds one direction per region: the root of the fresh articles.
+    """
     queries, search = prepare(profiled, catalogue, k, window)
-    regions = min(search.busiest // articles_per_region, MAX_REGIONS)
-    if regions < MIN_REGIONS:
-        return search.best(queries)
-
-    seeds = search.articles.select("vec").distinct().orderBy(F.xxhash64("vec")).limit(regions).collect()
-    centres = unit_rows(np.array([seed.vec for seed in seeds]))
-    located = materialize(search.articles.withColumn("region", _nearest_regions("vec", centres, 1)[0]))
-    probes = _regions_needed(queries, search, located, centres, recall)
-
-    visits = materialize(queries.withColumn("regions", _nearest_regions("profile", centres, probes)))
-    visits = visits.selectExpr(*queries.columns, "explode(regions) AS region", f"floor(read_time / {window}) AS bin")
-    article_bin = f"floor(pub_time / {window})"
-    offers = located.selectExpr("*", f"explode(array({article_bin}, {article_bin} + 1)) AS bin")
-    cell = f"bin * {MAX_REGIONS} + region AS cell"
-    sides = (side.selectExpr("* EXCEPT (bin, region)", cell) for side in (visits, offers))
-    kernel = partial(score_tile, k=k, window=window)
-    found = Tiling(*sides, REQUEST, TILE_SIZE).candidates(kernel, REQUEST)
-    return merge_picks(found.where("size(picks) > 0"), k)
+    stretch = stretch or max(math.sqrt(catalogue.size) / 1.9, 1)
+    seeds = search.articles.select("vec").distinct().orderBy(F.xxhash64("vec")).limit(math.isqrt(search.busiest) + 1)
+    centres = unit_rows(np.array([seed.vec for seed in seeds.collect()] or np.ones((1, catalogue.size))))
+
+    def nearest(vectors: pa.Array) -> pa.Array:
+        directions = unit_rows(matrix(pa.chunked_array([vectors])))
+        regions = [(directions[rows] @ centres.T).argmax(axis=1) for rows in chunks(len(directions))]
+        return pa.array(np.concatenate(regions))
+
+    def cell(time: str) -> str:
+        return f"floor({time} / {window}) * {len(centres)} + region"
+
+    located = materialize(search.articles.withColumn("region", F.arrow_udf(nearest, "bigint")("vec")))
+    offers = located.selectExpr("*", f"explode(array({cell('pub_time')}, {cell('pub_time')} + {len(centres)})) AS cell")
+
+    def lists_for(asking: DataFrame) -> DataFrame:
+        visits = materialize(asking.mapInArrow(partial(_plan_visits, centres=centres, stretch=stretch), _VISITS))
+        tiling = Tiling(visits.selectExpr("*", f"{cell('read_time')} AS cell"), offers, REQUEST, TILE_SIZE)
+        return tiling.candidates(partial(_score_visits, k=k, window=window), REQUEST).where("size(picks) > 0")
+
+    first = materialize(merge_picks(lists_for(queries), k))
+    to_beat = F.expr(f"ifnull(get(picks, {k - 1}).score, 0) AS to_beat")
+    further = lists_for(queries.join(first, REQUEST, "left").select(*queries.columns, to_beat))
+    return merge_picks(first.unionByName(further), k)
+
+
+def _plan_visits(batches: Iterator[pa.RecordBatch], centres: np.ndarray, stretch: float) -> Iterator[pa.RecordBatch]:
+    """Each request's first regions or, given its score `to_beat`, the others. `reach` is a share of the window."""
+    for batch in batches:
+        profiles = unit_rows(matrix(pa.chunked_array([batch["profile"]])))
+        for rows in chunks(len(profiles)):
+            cosines = profiles[rows] @ centres.T
+            is_first = np.zeros(cosines.shape, bool)
+            for _ in range(FIRST_REGIONS):
+                is_first[np.arange(len(rows)), np.where(is_first, -np.inf, cosines.round(9)).argmax(axis=1)] = True
+            if "to_beat" in batch.schema.names:
+                ceilings = np.where(is_first, 0, _likely_ceilings(cosines, centres, stretch))
+                reach = ceilings - batch["to_beat"].to_numpy()[rows, None]
+            else:
+                reach = is_first.astype(float)
+            row, region = true_entries(reach > 0)
+            visits = batch.select([*REQUEST, "profile"]).take(rows[row])
+            visits = visits.append_column("region", pa.array(region, pa.int32()))
+            yield visits.append_column("reach", pa.array(reach[row, region]))
+
+
+def _likely_ceilings(cosines: np.ndarray, centres: np.ndarray, stretch: float) -> np.ndarray:
+    """For requests with these cosines to the centres, the highest cosine to be expected in each region."""
+    apart = np.sqrt(np.maximum(2 - 2 * centres[cosines.argmax(axis=1)] @ centres.T, 1e-12))
+    to_plane = (cosines.max(axis=1, keepdims=True) - cosines) / apart
+    return np.sqrt(np.maximum(1 - np.square(stretch * to_plane), 0))
+
+
+def _score_visits(visits: pa.Table, articles: pa.Table, k: int, window: int) -> pa.Table:
+    by_time = np.argsort(articles["pub_time"].to_numpy())
+    published, vectors = articles["pub_time"].to_numpy()[by_time], unit_rows(matrix(articles["vec"]))[by_time]
+    times, profiles = visits["read_time"].to_numpy(), unit_rows(matrix(visits["profile"]))
+    starts = np.searchsorted(published, times - np.ceil(visits["reach"].to_numpy() * window))
+    stops = np.searchsorted(published, times)
+    by_length = np.argsort(stops - starts)
+    leaders = Leaders(np.full(len(times), k), above=0)
+    for part in portions((stops - starts)[by_length], _PAIRS_AT_ONCE):
+        line, column = expand_ranges(starts[by_length[part]], stops[by_length[part]])
+        row = by_length[part][line]
+        scores = np.einsum("ij,ij->i", profiles[row], vectors[column]) - (times[row] - published[column]) / window
+        leaders.offer_pairs(part.start + line, by_time[column], scores)
+    return visits.select(REQUEST).take(by_length).append_column("picks", leaders.picks(articles["news_id"]))

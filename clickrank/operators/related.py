@@ -1,9 +1,8 @@
 """Pairs of closely related articles across all topics, found without comparing every pair.
 
-Related articles nearly always share two of their rarest words, and unrelated ones hardly ever do. So
-articles are matched on pairs of their rarest words, and only the matches are scored. How many words that
-takes is measured against an exact search from a sample of the articles. If no setting reaches the wanted
-recall, the exact search runs for all.
+Every text gets a weighted min-hash sketch: all of its words draw lots, the same in every text, and heavier words
+are likelier to win. Related texts nearly always have two winners in common and unrelated ones hardly ever do, so
+texts are matched on pairs of their winners and only the matches are scored.
 """
 
 from functools import partial
@@ -15,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickrank.core.arrays import chunks, true_entries
-from clickrank.core.joins import lookup, stack
-from clickrank.core.scratch import materialize, measured
+from clickrank.core.joins import lookup
+from clickrank.core.scratch import materialize
 from clickrank.core.tiles import TileSize, Tiling
 from clickrank.core.word_index import WordIndex, number_words
 from clickrank.defaults import SCORE_DECIMALS
@@ -24,18 +23,54 @@ from clickrank.operators.similarity import Wording
 from clickrank.session import task_count
 
 THRESHOLD = 0.3
-RECALL = 0.95
 
-# So many texts are sampled for the exact search. A quarter as many of the longest join them, whose rarest
-# words say least, and of the most copied, for which a miss costs most.
-SAMPLE_SIZE = 2000
-
-# The numbers of rarest words to try, cheapest first.
-CORE_SIZES = (10, 12, 14, 17, 20, 25, 32)
+# Texts that share three tenths of their words have two of twenty winners in common 99 times in 100.
+SKETCH_WORDS = 20
+# A word's chance grows with this power of its weight. Rare words are seldom shared by accident.
+_RARITY_BIAS = 6
+# A key with more texts than this is a crowd, whose pairs are never listed.
+_LARGEST_BUCKET = 8
 
 _COPIES_PER_PART = 512
 
 
+def _keys(texts: DataFrame, threshold: float, sketch_words: int) -> DataFrame:
+    """`news_id, key` for every two words of a sketch, and for every word that could reach the threshold alone."""
+    lot = f"-ln(xxhash64(term) / pow(2, 64) + 0.5D) / pow(weight, {_RARITY_BIAS})"
+    drawn = f"sort_array(zip_with(terms, weights, (term, weight) -> struct({lot}, xxhash64(term) AS word)))"
+    sketches = texts.selectExpr("news_id", f"sort_array(slice({drawn}, 1, {sketch_words:d}).word) AS sketch")
+    firsts = sketches.selectExpr("news_id", "sketch", "posexplode(sketch) AS (at, word)")
+    twos = firsts.selectExpr("news_id", "word", f"explode(slice(sketch, at + 2, {sketch_words:d})) AS other")
+    heavy = f"filter(terms, (term, at) -> weights[at] >= {threshold - 10**-SCORE_DECIMALS}D)"
+    ones = texts.selectExpr("news_id", f"explode({heavy}) AS term")
+    return twos.selectExpr("news_id", "xxhash64(word, other) AS key").union(ones.select("news_id", F.xxhash64("term")))
+
+
+def candidates(texts: DataFrame, threshold: float, sketch_words: int) -> tuple[DataFrame, DataFrame]:
+    """What has to be scored: the pairs `a, b` of small buckets, and the members `cell, news_id` of crowds.
+
+    Near copies share nearly all of their keys. Crowds with the same first member are therefore merged, so that
+    such a group is scored a few times rather than once per key.
+    """
+    keys = materialize(_keys(texts, threshold, sketch_words))
+    buckets = keys.groupBy("key").agg(F.expr("count(*) AS size"), F.expr("min(news_id) AS cell")).where("size > 1")
+    members = materialize(lookup(keys, buckets, "key"))
+    few = members.where(f"size <= {_LARGEST_BUCKET}")
+    pairs = few.selectExpr("key", "news_id AS a").join(few.selectExpr("key", "news_id AS b"), "key").where("a < b")
+    crowds = members.where(f"size > {_LARGEST_BUCKET}").select("cell", "news_id")
+    return pairs.select("a", "b").distinct(), crowds.distinct()
+
+
+def _scored_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    for side in "ab":
+        own = texts.selectExpr(f"news_id AS {side}", f"terms AS {side}_terms", f"weights AS {side}_weights")
+        pairs = lookup(pairs, own.hint("merge"), side)
+    product = " * ".join(f"element_at({side}_weights, int(array_position({side}_terms, term)))" for side in "ab")
+    cosine = f"aggregate(array_intersect(a_terms, b_terms), 0D, (so_far, term) -> so_far + {product})"
+    scored = pairs.selectExpr("a", "b", f"round({cosine}, {SCORE_DECIMALS}) AS similarity")
+    return scored.where(F.col("similarity") >= threshold)
+
+
 def _pairs_in_tile(queries: pa.Table, articles: pa.Table, threshold: float) -> pa.Table:
     _, (sources, targets) = number_words(queries, articles)
     index, found = WordIndex(targets), []
@@ -47,78 +82,11 @@ def _pairs_in_tile(queries: pa.Table, articles: pa.Table, threshold: float) -> p
     return pa.table({"a": articles["news_id"].take(column), "b": queries["news_id"].take(row), "similarity": cosine})
 
 
-def _exact_pairs(sources: DataFrame, texts: DataFrame, threshold: float, tile_size: TileSize) -> DataFrame:
-    """`a, b, similarity` of all related pairs with `a` from `sources`."""
-    sides = (side.select("cell", "news_id", "terms", "weights") for side in (texts, sources))
+def _scored_crowds(crowds: DataFrame, texts: DataFrame, threshold: float, tile_size: TileSize) -> DataFrame:
+    members = materialize(lookup(crowds, texts.select("news_id", "terms", "weights"), "news_id"))
     schema = StructType().add("a", "string").add("b", "string").add("similarity", "double")
-    pairs = Tiling(*sides, ["news_id"], tile_size).apply(partial(_pairs_in_tile, threshold=threshold), schema)
-    return pairs.where("a != b")
-
-
-def _distinct_texts(articles: DataFrame, threshold: float) -> DataFrame:
-    """One row per set of words with its `copies`, and hashes of its rarest (`core`) and its `heavy` words."""
-    texts = articles.groupBy("terms").agg(
-        F.expr("min(news_id) AS news_id"), F.expr("first(weights) AS weights"), F.expr("count(*) AS copies")
-    )
-    # One shared word can reach the threshold only if it weighs that much in both articles.
-    heavy = f"filter(rarest, entry -> entry.weights >= {threshold - 10**-SCORE_DECIMALS}D)"
-    return texts.selectExpr("*", "sort_array(arrays_zip(weights, terms), false) AS rarest").selectExpr(
-        *texts.columns,
-        # Any two texts may be related, so an exact search has them all in one cell.
-        "0 AS cell",
-        f"transform(slice(rarest, 1, {CORE_SIZES[-1]}), entry -> xxhash64(entry.terms)) AS core",
-        f"transform({heavy}, entry -> xxhash64(entry.terms)) AS heavy",
-    )
-
-
-def _sample(texts: DataFrame, size: int) -> DataFrame:
-    """`news_id, is_outlier` of the texts to search exactly."""
-    choices = (
-        (F.xxhash64("news_id"), size, False),
-        (F.size("terms").desc(), size // 4, True),
-        (F.desc("copies"), size // 4, True),
-    )
-    chosen = stack(
-        texts.orderBy(order, "news_id").limit(count).select("news_id", F.lit(is_outlier).alias("is_outlier"))
-        for order, count, is_outlier in choices
-    )
-    return materialize(chosen.groupBy("news_id").agg(F.expr("max(is_outlier) AS is_outlier")))
-
-
-def _with_both(pairs: DataFrame, texts: DataFrame, *columns: str) -> DataFrame:
-    for side in ("a", "b"):
-        own = texts.selectExpr(f"news_id AS {side}", *(f"{name} AS {side}_{name}" for name in columns))
-        pairs = lookup(pairs, own.hint("merge"), side)
-    return pairs
-
-
-def _core_size(sampled_pairs: DataFrame, texts: DataFrame, recall: float) -> int | None:
-    """The fewest rarest words on which the share `recall` of the sampled pairs of ordinary texts would match."""
-    pairs = _with_both(sampled_pairs, texts.where("is_outlier IS NOT TRUE"), "core", "heavy")
-    counts = (
-        f"count_if(size(array_intersect(slice(a_core, 1, {size}), slice(b_core, 1, {size}))) > 1"
-        " OR arrays_overlap(a_heavy, b_heavy))"
-        for size in CORE_SIZES
-    )
-    related, *matched = pairs.selectExpr("count(*)", *counts).first()
-    # One imagined miss keeps a sample with few related pairs from vouching for the cheapest setting.
-    sufficient = [size for size, count in zip(CORE_SIZES, matched) if count >= recall * (related + 1)]
-    return min(sufficient, default=CORE_SIZES[-1] if matched[-1] >= recall * related else None)
-
-
-def _matched_pairs(texts: DataFrame, core_size: int, threshold: float) -> DataFrame:
-    firsts = texts.selectExpr("news_id", "core", f"posexplode(slice(core, 1, {core_size})) AS (at, rarer)")
-    twos = firsts.selectExpr("news_id", "rarer", f"explode(slice(core, at + 2, {core_size - 1} - at)) AS other")
-    keys = twos.selectExpr("news_id", "xxhash64(rarer, other)").union(texts.selectExpr("news_id", "explode(heavy)"))
-    # Sizes are estimated before the explosion, so the join must not be left to the broadcast threshold.
-    left, right = (keys.toDF(side, "key").hint("merge") for side in ("a", "b"))
-    matches = left.join(right, "key").where("a < b").select("a", "b").distinct()
-
-    product = " * ".join(f"element_at({side}_weights, int(array_position({side}_terms, term)))" for side in "ab")
-    cosine = f"aggregate(array_intersect(a_terms, b_terms), 0D, (so_far, term) -> so_far + {product})"
-    scored = _with_both(matches, texts, "terms", "weights")
-    scored = scored.selectExpr("a", "b", f"round({cosine}, {SCORE_DECIMALS}) AS similarity")
-    return scored.where(F.col("similarity") >= threshold)
+    tiling = Tiling(members, members, ["news_id"], tile_size)
+    return tiling.apply(partial(_pairs_in_tile, threshold=threshold), schema).where("a < b")
 
 
 def _with_copies(pairs: DataFrame, texts: DataFrame, articles: DataFrame) -> DataFrame:
@@ -138,22 +106,16 @@ def _with_copies(pairs: DataFrame, texts: DataFrame, articles: DataFrame) -> Dat
     return whole.selectExpr("least(one, other) AS news_id", "greatest(one, other) AS similar_id", "similarity")
 
 
-def related_pairs(
-    vectors: Wording, threshold: float = THRESHOLD, recall: float = RECALL, sample_size: int = SAMPLE_SIZE
-) -> DataFrame:
-    """`news_id, similar_id, similarity` for about the share `recall` of the pairs that reach `threshold`.
+def related_pairs(vectors: Wording, threshold: float = THRESHOLD, sketch_words: int = SKETCH_WORDS) -> DataFrame:
+    """`news_id, similar_id, similarity` for nearly all pairs that reach `threshold`. A lower one needs more words.
 
     Every pair returned has its true cosine, and articles with equal words are always paired.
     """
-    texts, totals = measured(_distinct_texts(vectors.articles, threshold), texts="count(*)")
-    search = partial(_exact_pairs, texts=texts, threshold=threshold, tile_size=vectors.tile_size)
-    if totals["texts"] > sample_size:
-        marked = texts.join(_sample(texts, sample_size), "news_id", "left")
-        sampled = materialize(search(marked.where("is_outlier IS NOT NULL")))
-        core_size = _core_size(sampled, marked, recall)
-        if core_size is not None:
-            found = _matched_pairs(texts, core_size, threshold)
-            found = found.union(sampled.selectExpr("least(a, b)", "greatest(a, b)", "similarity"))
-            pairs = found.groupBy("a", "b").agg(F.expr("max(similarity) AS similarity"))
-            return _with_copies(pairs, texts, vectors.articles)
-    return _with_copies(search(texts).where("a < b"), texts, vectors.articles)
+    texts = materialize(
+        vectors.articles.groupBy("terms").agg(
+            F.expr("min(news_id) AS news_id"), F.expr("first(weights) AS weights"), F.expr("count(*) AS copies")
+        )
+    )
+    pairs, crowds = candidates(texts, threshold, sketch_words)
+    found = _scored_pairs(pairs, texts, threshold).union(_scored_crowds(crowds, texts, threshold, vectors.tile_size))
+    return _with_copies(found.groupBy("a", "b").agg(F.expr("max(similarity) AS similarity")), texts, vectors.articles)

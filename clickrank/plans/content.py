@@ -43,7 +43,7 @@ def content_top_five(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_content_top_five(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all of `content_top_five`, at a cost per request that does not grow with the catalogue."""
+    """Nearly all of `content_top_five`, at a cost per request that grows with the root of the catalogue."""
     log, catalogue = inputs.split_log(spark, data_dir), inputs.catalogue(spark, data_dir)
     profiled = content.profiled_requests(log.train, log.test, catalogue)
     return explode_picks(approximate_fresh_articles(profiled, catalogue))
