@@ -152,12 +152,14 @@ def export_app_database(
     """Append to a relational database the rows that it lacks of the tables that `load-app-database` has `loaded`.
 
     Users and articles go first, so the database may enforce the references. `jdbc_properties` names a JSON
-    file of connection properties such as user and password.
+    file of connection properties such as user and password. Rows that the database refuses go to `refused`.
     """
     source, target = AppDatabase(spark, loaded), Database.at(spark, jdbc_url, jdbc_properties, connections)
     sizes = {}
     for name, column_types in SCHEMAS.items():
-        target.append_missing(name, source[name].read(), KEYS[name], column_types)
-        sizes[name] = target.read(name).count()
+        target.create_if_absent(name, column_types, KEYS[name])
+        refused = target.append_missing(name, source[name].read(), KEYS[name], split_on=KEYS[name][0])
+        tables.replace(refused, f"{output}/refused/{name}")
+        sizes[name] = target.read(name, split_on=KEYS[name][0]).count()
     summary = ({"table_name": name, "stored": size} for name, size in sizes.items())
     return finish(tables.of_rows(spark, summary, "table_name string, stored bigint"), output, **sizes)

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickrank.core.joins import flag_members
 from clickrank.core.scratch import materialize
 from clickrank.functions.urls import CrawlScope
+from clickrank.jobs import live_site
 from clickrank.jobs import site as jobs
 from clickrank.operators import crawl, evaluation, live, pages, related, similarity
 from clickrank.plans import inputs
@@ -60,6 +62,20 @@ def database_reads_by_topic(spark: SparkSession, data_dir: str, output: str | No
     ).rows
 
 
+def refresh_live_site(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every user's live recommendations from the site's database, after appending the newly crawled articles."""
+    recommended = live_site.refresh_live_site(
+        spark,
+        site_tables=data_dir,
+        pages=path_of(data_dir, "crawl_pages"),
+        lexicon=path_of(data_dir, "lexicon"),
+        stop_words=path_of(data_dir, "stop_words"),
+        output=inputs.destination(spark, output),
+    ).rows
+    flagged = flag_members(recommended, load(spark, data_dir, "site_news"), "news_id", "was_stored")
+    return flagged.selectExpr(*recommended.columns, "NOT was_stored AS added")
+
+
 def topic_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site user's candidate pool and quota, showing whom the live recommender leaves without results."""
     return live.candidate_pools(load(spark, data_dir, "site_reads"), load(spark, data_dir, "site_news"))

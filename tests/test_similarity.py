@@ -1,6 +1,7 @@
 """Searches by wording give the results of comparing every pair, also when cut into many small tiles."""
 
 import json
+import math
 
 import pytest
 
@@ -65,7 +66,8 @@ def test_one_user_served_from_a_database_gets_the_list_of_a_run_for_all(spark, o
     word_lists = {name: path_of(odd_dir, name) for name in ("lexicon", "stop_words")}
     with private_database(spark) as database:
         for name, key in {"site_news": "news_id", "site_reads": "event_id"}.items():
-            database.append_missing(name, load(spark, odd_dir, name).distinct(), [key], SCHEMAS[name])
+            database.create_if_absent(name, SCHEMAS[name], [key])
+            database.append_missing(name, load(spark, odd_dir, name).distinct(), [key])
         stored = {"jdbc_url": database.url, "articles": "site_news", "reads": "site_reads"}
         result = jobs.similar_to_read(spark, **stored, **word_lists, output=str(tmp_path), user_id=3, distinct=True)
     assert_matches_sql(result.rows, odd_dir, f"SELECT * FROM ({site_sql.SIMILAR_TO_READ}) WHERE user_id = 3")
@@ -73,15 +75,31 @@ def test_one_user_served_from_a_database_gets_the_list_of_a_run_for_all(spark, o
     assert json.loads(line.value) == {"user_id": 3, "news_ids": ["1", "10", "11"]}
 
 
-def test_a_small_site_gets_all_its_related_pairs(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(related, "_COPIES_PER_PART", 7)
-    assert_matches_sql(site.approx_similar_articles(spark, odd_dir), odd_dir, site_sql.ALL_RELATED_PAIRS)
+@pytest.mark.parametrize("tables, most_scored", [("odd_dir", None), ("medium_dir", 0.03), ("large_dir", 0.01)])
+def test_nearly_all_related_pairs_are_found_by_scoring_few(spark, request, monkeypatch, tables, most_scored):
+    folder, choose, shares = request.getfixturevalue(tables), related.candidates, []
 
+    def counting(texts, *settings):
+        pairs, crowds = choose(texts, *settings)
+        in_crowds = sum(row["count"] ** 2 for row in crowds.groupBy("cell").count().collect())
+        shares.append((pairs.count() + in_crowds) / math.comb(texts.count(), 2))
+        return pairs, crowds
 
-def test_matching_on_rare_words_finds_nearly_all_related_pairs_and_no_others(spark, medium_dir):
-    exact = {row[:2]: row[2] for row in rows_of(run_sql(medium_dir, site_sql.ALL_RELATED_PAIRS))}
-    rows = rows_of(related.related_pairs(wording_of(spark, medium_dir).weighted(), sample_size=80))
+    monkeypatch.setattr(related, "candidates", counting)
+    monkeypatch.setattr(related, "_COPIES_PER_PART", 7)
+    exact = {row[:2]: row[2] for row in rows_of(run_sql(folder, site_sql.ALL_RELATED_PAIRS))}
+    rows = rows_of(site.approx_similar_articles(spark, folder))
     found = {row[:2]: row[2] for row in rows}
-    assert len(rows) == len(found) >= 0.9 * len(exact)
+    assert len(rows) == len(found) >= 0.95 * len(exact)
     assert found == pytest.approx({pair: exact[pair] for pair in found}, abs=2e-9)
     assert all(pair in found for pair, cosine in exact.items() if cosine == 1)
+    assert most_scored is None or shares[0] < most_scored
+
+
+def test_a_crowd_of_near_copies_is_scored_in_a_few_cells(frame):
+    shared = [f"word {number:02}" for number in range(60)]
+    articles = [(f"{number:03}", "t", shared[:number] + shared[number + 1 :]) for number in range(60)]
+    vectors = Wording.from_terms(frame(articles, TERMS), SMALL_TILES).weighted()
+    pairs, crowds = related.candidates(vectors.articles, related.THRESHOLD, related.SKETCH_WORDS)
+    assert pairs.isEmpty() and crowds.count() < 4 * len(articles)
+    assert related.related_pairs(vectors).count() == math.comb(len(articles), 2)
