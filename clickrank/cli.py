@@ -10,11 +10,22 @@ from typing import Literal, get_args, get_origin
 
 from pyspark.sql import SparkSession
 
-from clickrank.jobs import end_to_end, loading, preparation, publishing, readership, recommending, site, topics
+from clickrank.jobs import (
+    end_to_end,
+    live_site,
+    loading,
+    preparation,
+    publishing,
+    readership,
+    recommending,
+    site,
+    topics,
+)
 from clickrank.jobs.result import JobResult
 from clickrank.plans.directory import named_queries
 from clickrank.session import get_session
 from clickrank.sources import tables
+from clickrank.streaming import closed_days
 from clickrank.streaming import reading as reading_streams
 from clickrank.streaming import site as site_streams
 
@@ -53,6 +64,7 @@ JOBS = (
     site.refresh_articles,
     site.similar_to_read,
     site.database_reads_by_topic,
+    live_site.refresh_live_site,
     reading_streams.stream_dump_articles,
     reading_streams.stream_hot_list,
     reading_streams.stream_user_profiles,
@@ -60,7 +72,7 @@ JOBS = (
     reading_streams.stream_content_top_five,
     site_streams.stream_collect_reads,
     site_streams.stream_daily_popularity,
-    site_streams.stream_closed_day_counts,
+    closed_days.stream_closed_day_counts,
     site_streams.stream_similar_to_latest,
     query,
 )

@@ -5,6 +5,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from clickrank.defaults import MAX_BROADCAST_BYTES
+
+_STREAM_SALTS = 16
+
 
 def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join `facts` to `table` so that a hot key is shared among many tasks.
@@ -23,6 +27,19 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return facts.selectExpr("*", route).join(table.selectExpr("*", route), [*keys, "_route"], how).drop("_route")
 
 
+def stream_lookup(stream: DataFrame, table: DataFrame, on: str, row_bytes: str, how: str = "inner") -> DataFrame:
+    """Like `lookup`, for a stream, where adaptive execution cannot split a hot key.
+
+    `table` is broadcast if the SQL expression `row_bytes` adds up to a small size. Otherwise the stream's rows are
+    salted by their content, and the table is repeated for every salt.
+    """
+    if (table.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        return stream.join(table.hint("broadcast"), on, how)
+    salted = stream.selectExpr("*", f"pmod(hash(*), {_STREAM_SALTS}) AS _salt")
+    repeated = table.selectExpr("*", f"explode(sequence(0, {_STREAM_SALTS - 1})) AS _salt")
+    return salted.join(repeated.hint("merge"), [on, "_salt"], how).drop("_salt")
+
+
 def flag_members(facts: DataFrame, members: DataFrame, on: str | Sequence[str], name: str) -> DataFrame:
     """Add the boolean column `name`: whether `members` has a row with the fact's key."""
     keys = [on] if isinstance(on, str) else list(on)

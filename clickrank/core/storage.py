@@ -1,6 +1,7 @@
 """Small metadata files, on whichever file system Spark is set up to reach."""
 
 import json
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -18,19 +19,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    file_system, location = locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
-
-
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether the writing of a folder came to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def finished_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The names of the finished folders in `folder` that begin with `prefix`."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{folder}/{prefix}")
+    file_system, pattern = locate(spark, f"{literal}*/_SUCCESS")
+    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern)]
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Record that a folder is whole. Spark's own writers usually have done so already."""
     file_system, marker = locate(spark, f"{folder}/_SUCCESS")

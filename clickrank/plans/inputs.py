@@ -103,8 +103,8 @@ def record_replay(spark: SparkSession, data_dir: str, table: str, layout: files.
     return {"inbox": inbox, "form": "numbered", "files_per_batch": per_batch, "output": new_folder(spark, "output")}
 
 
-def event_replay(spark: SparkSession, data_dir: str) -> dict:
+def event_replay(spark: SparkSession, data_dir: str, table: str = "site_reads", arrival: str = "event_id") -> dict:
     """The arguments for a new run of a streaming job that receives all of the site's click events."""
-    inbox, events = new_folder(spark, "inbox"), load(spark, data_dir, "site_reads")
-    per_batch = replay.deliver(events, "event_id", inbox, lambda batch, path: batch.write.parquet(path))
+    inbox, events = new_folder(spark, "inbox"), load(spark, data_dir, table)
+    per_batch = replay.deliver(events, arrival, inbox, lambda batch, path: batch.write.parquet(path))
     return {"inbox": inbox, "files_per_batch": per_batch, "output": new_folder(spark, "output")}

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickrank.plans import inputs
 from clickrank.sources import files
 from clickrank.sources.tables import path_of
-from clickrank.streaming import reading, site
+from clickrank.streaming import closed_days, reading, site
 
 
 def stream_collect_reads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,13 @@ def stream_daily_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_closed_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site's reads per article on the days that have closed, without the events that came too late."""
-    return site.stream_closed_day_counts(spark, **inputs.event_replay(spark, data_dir)).rows
+    return closed_days.stream_closed_day_counts(spark, **inputs.event_replay(spark, data_dir)).rows
+
+
+def stream_delivered_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same counts from the collector's log of deliveries, with days closed by the collector's own clock."""
+    replay = inputs.event_replay(spark, data_dir, "site_deliveries", arrival="received_at")
+    return closed_days.stream_closed_day_counts(spark, **replay, with_receipts=True).rows
 
 
 def stream_similar_to_latest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,6 +47,11 @@ class DailyLog:
         self._journal.append(stack([stored, arrived]).groupBy(*_READ).agg(F.expr(first_line), F.expr(is_change)))
         self._publish()
 
+    def superseded(self) -> list[str]:
+        """The journal's folders that are never read again, for housekeeping to expire."""
+        journal, last = self._journal.path, f"batch={self._journal.next_batch() - 1}"
+        return [f"{journal}/{name}" for name in storage.finished_in(self.spark, journal, "batch=") if name != last]
+
     def _publish(self) -> None:
         last = self._journal.next_batch() - 1
         receipt = f"{self._journal.path}/batch={last}/_published"

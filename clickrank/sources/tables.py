@@ -23,6 +23,10 @@ SCHEMAS = {
     ),
     "site_users": "user_id bigint",
     "site_reads": "event_id bigint, user_id bigint, news_id string, read_time timestamp_ntz",
+    "site_deliveries": (
+        "delivery_no bigint, received_at timestamp_ntz, "
+        "event_id bigint, user_id bigint, news_id string, read_time timestamp_ntz"
+    ),
     "lexicon": "word string, freq bigint, tag string",
     "stop_words": "word string",
     "documents": "doc_id bigint, text string",

@@ -2,6 +2,7 @@
 
 Each job watches the folder `inbox`, keeps its tables and its checkpoint in `output`, and goes on where
 it stopped. No row is ever too late, and the tables do not depend on how rows fall into batches.
+Running aggregates live in Spark's state store, so a batch reads and writes only the keys that it changes.
 """
 
 from functools import partial
@@ -10,11 +11,11 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.core.joins import lookup
+from clickrank.core.joins import stack, stream_lookup
 from clickrank.core.ranking import explode_picks, list_by
 from clickrank.core.scratch import materialize
 from clickrank.defaults import HOT_SLOTS, SLATE_SIZE, VECTOR_SIZE
-from clickrank.jobs.result import JobResult, finish
+from clickrank.jobs.result import JobResult
 from clickrank.operators import popularity, transitions
 from clickrank.operators.content import ContentSearch, scorable_requests
 from clickrank.operators.dump import screen_rows
@@ -23,7 +24,7 @@ from clickrank.session import run_together
 from clickrank.sources import files, tables
 from clickrank.sources.files import Form
 from clickrank.sources.incremental import AppendTable, UpsertTable
-from clickrank.streaming.runner import run_stream, source_options
+from clickrank.streaming.runner import finish_upserts, run_stream, source_options
 
 # Jobs that depend on the order of lines need files that carry their line numbers.
 OrderedForm = Literal["numbered", "parquet"]
@@ -52,24 +53,13 @@ def stream_hot_list(
 
     reads = files.READ_LOG.stream(spark, inbox, form, **source_options(files_per_batch))
     run_stream(popularity.daily_reads(reads), rerank, output, follow, mode="update")
-    return finish(lists.read().select("read_day", F.inline("entries")), output, batches=lists.next_batch())
+    return finish_upserts(lists.read().select("read_day", F.inline("entries")), output, lists)
 
 
-class _ProfileSums:
-    """Each user's last read and the additive parts of their profile."""
-
-    def __init__(self, spark: SparkSession, vectors: str, size: int, output: str):
-        self.catalogue = Catalogue.from_store(tables.read_as(spark, vectors, "article_vectors"), size)
-        count, *totals = self.catalogue.sum_columns
-        schema = ", ".join(["user_id bigint", "last_read bigint", f"{count} bigint", *(f"{n} double" for n in totals)])
-        self.table = UpsertTable(spark, f"{output}/profiles", schema, ["user_id"])
-
-    def add(self, reads: DataFrame, batch: int, with_vector_only: bool) -> None:
-        """Fold a batch in. Unless `with_vector_only`, reads of articles without a vector move `last_read` too."""
-        joined = lookup(reads, self.catalogue.vectors, "news_id", "inner" if with_vector_only else "left")
-        sums = joined.groupBy("user_id").agg(F.max("read_time").alias("last_read"), *self.catalogue.sums())
-        totals = {name: f"sum({name})" for name in self.catalogue.sum_columns}
-        self.table.accumulate(batch, sums, last_read="max(last_read)", **totals)
+def _profile_sums(reads: DataFrame, catalogue: Catalogue, how: str) -> DataFrame:
+    """Each user's last read and the additive parts of their profile, over the reads that the join `how` keeps."""
+    joined = stream_lookup(reads, catalogue.vectors, "news_id", f"{8 * catalogue.size + 48}", how)
+    return joined.groupBy("user_id").agg(F.max("read_time").alias("last_read"), *catalogue.sums())
 
 
 def stream_user_profiles(
@@ -84,11 +74,12 @@ def stream_user_profiles(
     follow: bool = False,
 ) -> JobResult:
     """Keep every user's mean article vector, as sums and a count, in the table `profiles`."""
-    sums = _ProfileSums(spark, vectors, vector_size, output)
+    catalogue = Catalogue.from_store(tables.read_as(spark, vectors, "article_vectors"), vector_size)
     reads = files.READ_LOG.stream(spark, inbox, form, **source_options(files_per_batch))
-    run_stream(reads, partial(sums.add, with_vector_only=True), output, follow)
-    profiles = sums.table.read().select("user_id", "read_count", "last_read", sums.catalogue.mean())
-    return finish(profiles, output, batches=sums.table.next_batch())
+    sums = _profile_sums(reads, catalogue, "inner")
+    stored = UpsertTable(spark, f"{output}/profiles", sums.schema, ["user_id"])
+    run_stream(sums, lambda changed, batch: stored.write(batch, changed), output, follow, mode="update")
+    return finish_upserts(stored.read().select("user_id", "read_count", "last_read", catalogue.mean()), output, stored)
 
 
 def stream_content_top_five(
@@ -104,22 +95,21 @@ def stream_content_top_five(
     follow: bool = False,
 ) -> JobResult:
     """Refresh a user's content recommendations in the table `lists` whenever one of their reads arrives."""
-    sums = _ProfileSums(spark, vectors, vector_size, output)
+    catalogue = Catalogue.from_store(tables.read_as(spark, vectors, "article_vectors"), vector_size)
     schema = "user_id bigint, last_read bigint, picks array<struct<news_id: bigint, score: double>>"
     lists = UpsertTable(spark, f"{output}/lists", schema, ["user_id"])
-    search = ContentSearch.over(sums.catalogue, list_length)
+    search = ContentSearch.over(catalogue, list_length)
 
-    def refresh(reads: DataFrame, batch: int) -> None:
-        sums.add(reads, batch, with_vector_only=False)
-        users = sums.table.batch(batch)
-        profiled = users.select("user_id", F.col("last_read").alias("read_time"), sums.catalogue.mean())
+    def refresh(users: DataFrame, batch: int) -> None:
+        profiled = users.select("user_id", F.col("last_read").alias("read_time"), catalogue.mean())
         found = search.best(scorable_requests(profiled)).hint("merge")
         # A user left without candidates still gets a row, which takes the place of their earlier list.
         lists.write(batch, users.select("user_id", "last_read").join(found, "user_id", "left"))
 
-    run_stream(files.READ_LOG.stream(spark, inbox, form, **source_options(files_per_batch)), refresh, output, follow)
+    reads = files.READ_LOG.stream(spark, inbox, form, **source_options(files_per_batch))
+    run_stream(_profile_sums(reads, catalogue, "left"), refresh, output, follow, mode="update")
     ranked = explode_picks(lists.read()).select("user_id", "rank", "last_read", "news_id", "score")
-    return finish(ranked, output, batches=lists.next_batch())
+    return finish_upserts(ranked, output, lists)
 
 
 def stream_transitions(
@@ -148,7 +138,7 @@ def stream_transitions(
         )
 
     run_stream(files.READ_LOG.stream(spark, inbox, form, **source_options(files_per_batch)), update, output, follow)
-    return finish(steps.read(), output, batches=steps.next_batch())
+    return finish_upserts(steps.read(), output, steps, latest)
 
 
 def stream_dump_articles(
@@ -161,43 +151,21 @@ def stream_dump_articles(
     follow: bool = False,
 ) -> JobResult:
     """Keep the table `articles` current from dump files: first text, latest headline and read counts."""
-    schema = (
-        "news_id bigint, title string, body string, latest_title string, read_count bigint, "
-        "first_read bigint, last_read bigint, first_line bigint, last_line bigint"
+    screened = screen_rows(files.DUMP.stream(spark, inbox, form, **source_options(files_per_batch)))
+    summaries = screened.accepted.groupBy("news_id").agg(
+        F.min_by("news_title", "line_no").alias("title"),
+        F.min_by("news_content", "line_no").alias("body"),
+        F.max_by("news_title", "line_no").alias("latest_title"),
+        F.count("*").alias("read_count"),
+        F.min("read_time").alias("first_read"),
+        F.max("read_time").alias("last_read"),
     )
-    articles = UpsertTable(spark, f"{output}/articles", schema, ["news_id"])
+    articles = UpsertTable(spark, f"{output}/articles", summaries.schema, ["news_id"])
     quarantine = AppendTable(spark, f"{output}/quarantine", tables.SCHEMAS["click_dump"] + ", reason string")
 
-    def merge(rows: DataFrame, batch: int) -> None:
-        singles = rows.selectExpr(
-            "news_id",
-            "news_title AS title",
-            "news_content AS body",
-            "news_title AS latest_title",
-            "1L AS read_count",
-            "read_time AS first_read",
-            "read_time AS last_read",
-            "line_no AS first_line",
-            "line_no AS last_line",
-        )
-        articles.accumulate(
-            batch,
-            singles,
-            title="min_by(title, first_line)",
-            body="min_by(body, first_line)",
-            latest_title="max_by(latest_title, last_line)",
-            read_count="sum(read_count)",
-            first_read="min(first_read)",
-            last_read="max(last_read)",
-            first_line="min(first_line)",
-            last_line="max(last_line)",
-        )
-
-    def update(rows: DataFrame, batch: int) -> None:
-        screened = screen_rows(rows)
-        run_together(
-            spark, partial(merge, screened.accepted, batch), partial(quarantine.write, batch, screened.rejected)
-        )
+    def store(rows: DataFrame, batch: int) -> None:
+        changed, refused = rows.where("reason IS NULL"), rows.where("reason IS NOT NULL")
+        run_together(spark, partial(articles.write, batch, changed), partial(quarantine.write, batch, refused))
 
-    run_stream(files.DUMP.stream(spark, inbox, form, **source_options(files_per_batch)), update, output, follow)
-    return finish(articles.read().drop("first_line", "last_line"), output, batches=articles.next_batch())
+    run_stream(stack([summaries, screened.rejected]), store, output, follow, mode="update")
+    return finish_upserts(articles.read(), output, articles)

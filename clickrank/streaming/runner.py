@@ -10,6 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from clickrank.core import scratch
+from clickrank.jobs.result import JobResult, finish
+from clickrank.sources.incremental import UpsertTable
 
 
 def source_options(files_per_batch: int | None) -> dict:
@@ -37,3 +39,9 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def finish_upserts(rows: DataFrame, output: str, *kept: UpsertTable) -> JobResult:
+    """Report a job's number of batches, and the folders of its tables that housekeeping may now expire."""
+    superseded = [folder for table in kept for folder in table.superseded()]
+    return finish(rows, output, batches=kept[0].next_batch(), superseded=superseded)

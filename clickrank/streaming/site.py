@@ -9,9 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.core import storage
-from clickrank.core.joins import flag_members, lookup
-from clickrank.core.ranking import explode_picks, first_per
+from clickrank.core.joins import flag_members, lookup, stream_lookup
+from clickrank.core.ranking import explode_picks
 from clickrank.core.scratch import materialize
 from clickrank.core.screening import Screened
 from clickrank.functions.times import epoch_seconds
@@ -20,13 +19,9 @@ from clickrank.operators import similarity
 from clickrank.session import run_together
 from clickrank.sources import tables
 from clickrank.sources.incremental import AppendTable, UpsertTable
-from clickrank.streaming.runner import run_stream, source_options
+from clickrank.streaming.runner import finish_upserts, run_stream, source_options
 
 _EVENT = tables.SCHEMAS["site_reads"]
-_DAY_COUNTS = "news_id string, read_day date, day_reads bigint, anonymous bigint"
-
-# Days are counted from 1970-01-01; no date lies before this one.
-_FIRST_DAY = -(2**31)
 
 
 def _events(spark: SparkSession, inbox: str, files_per_batch: int | None) -> DataFrame:
@@ -34,27 +29,14 @@ def _events(spark: SparkSession, inbox: str, files_per_batch: int | None) -> Dat
 
 
 def _once(events: DataFrame, redelivery_window: str | None) -> DataFrame:
-    """In update mode, each event in the batch that first brings it.
+    """Each event in the batch that first brings it.
 
-    An event is remembered for good, or for an interval such as `3 days` from its delivery.
+    Only its id is remembered: for good, or for an interval such as `3 days` from its delivery.
     """
-    delivered = events.withColumn("delivered_at", F.current_timestamp())
-    if redelivery_window is not None:
-        recent = delivered.withWatermark("delivered_at", redelivery_window)
-        return recent.dropDuplicatesWithinWatermark(["event_id"]).drop("delivered_at")
-    # Unlike `dropDuplicates` on a stream, an aggregate folds a storm of redeliveries before the shuffle.
-    seen = delivered.groupBy(*events.columns).agg(F.expr("min(delivered_at) = max(delivered_at) AS is_new"))
-    return seen.where("is_new").drop("is_new")
-
-
-def _countable(events: DataFrame) -> DataFrame:
-    return events.where("read_time IS NOT NULL AND news_id != ''").selectExpr("*", "date(read_time) AS read_day")
-
-
-def _day_counts(events: DataFrame) -> DataFrame:
-    return events.groupBy("news_id", "read_day").agg(
-        F.expr("count(*) AS day_reads"), F.expr("count_if(user_id IS NULL) AS anonymous")
-    )
+    if redelivery_window is None:
+        return events.dropDuplicates(["event_id"])
+    recent = events.withColumn("delivered_at", F.current_timestamp()).withWatermark("delivered_at", redelivery_window)
+    return recent.dropDuplicatesWithinWatermark(["event_id"]).drop("delivered_at")
 
 
 def stream_collect_reads(
@@ -85,7 +67,7 @@ def stream_collect_reads(
             spark, partial(records.write, batch, screened.accepted), partial(quarantine.write, batch, screened.rejected)
         )
 
-    run_stream(_once(_events(spark, inbox, files_per_batch), redelivery_window), collect, output, follow, mode="update")
+    run_stream(_once(_events(spark, inbox, files_per_batch), redelivery_window), collect, output, follow)
     return finish(records.read(), output, batches=records.next_batch())
 
 
@@ -102,55 +84,12 @@ def stream_daily_popularity(
 
     A `redelivery_window` such as `3 days` bounds the state, if events never come again after that long.
     """
-    counts = UpsertTable(spark, f"{output}/day_counts", _DAY_COUNTS, ["news_id", "read_day"])
-
-    def add(events: DataFrame, batch: int) -> None:
-        counts.accumulate(batch, _day_counts(events), day_reads="sum(day_reads)", anonymous="sum(anonymous)")
-
-    countable = _countable(_events(spark, inbox, files_per_batch))
-    run_stream(_once(countable, redelivery_window), add, output, follow, mode="update")
-    return finish(counts.read(), output, batches=counts.next_batch())
-
-
-def stream_closed_day_counts(
-    spark: SparkSession,
-    *,
-    inbox: str,
-    output: str,
-    grace_days: int = 1,
-    files_per_batch: int | None = None,
-    follow: bool = False,
-) -> JobResult:
-    """Append a UTC day's read counts to `day_counts` once, when events show that its grace period is over.
-
-    Only the events of open days are kept. Those that come after their day was published go to
-    `late_events`; a watermark would drop them unseen, which is why the job keeps its own clock.
-    """
-    published = AppendTable(spark, f"{output}/day_counts", _DAY_COUNTS)
-    late = AppendTable(spark, f"{output}/late_events", _EVENT)
-    pending = UpsertTable(spark, f"{output}/open_events", f"{_EVENT}, read_day date", ["event_id"])
-    day = F.unix_date("read_day")
-
-    def advance(rows: DataFrame, batch: int) -> None:
-        events = _countable(rows).distinct()
-        first_open = storage.read_json(spark, f"{output}/clock/{batch - 1}.json") if batch else _FIRST_DAY
-        # An event dated in the future must not close the days before it.
-        plausible = events.where(F.col("read_day") <= F.current_date())
-        (newest,), *_ = run_together(
-            spark,
-            plausible.agg(F.max(day)).first,
-            partial(late.write, batch, events.where(day < first_open)),
-            partial(pending.write, batch, events.where(day >= first_open)),
-        )
-        still_open = first_open if newest is None else max(first_open, newest - grace_days)
-        if still_open > first_open:
-            closing = pending.read(before=batch + 1).where(day.between(first_open, still_open - 1))
-            published.write(batch, _day_counts(closing))
-            pending.snapshot(batch, keep=f"unix_date(read_day) >= {still_open}")
-        storage.write_json(spark, f"{output}/clock/{batch}.json", still_open)
-
-    run_stream(_events(spark, inbox, files_per_batch), advance, output, follow)
-    return finish(published.read(), output, batches=late.next_batch(), late_events=late.read().count())
+    countable = _events(spark, inbox, files_per_batch).where("read_time IS NOT NULL AND news_id != ''")
+    days = _once(countable, redelivery_window).groupBy("news_id", F.expr("date(read_time) AS read_day"))
+    totals = days.agg(F.expr("count(*) AS day_reads"), F.expr("count_if(user_id IS NULL) AS anonymous"))
+    counts = UpsertTable(spark, f"{output}/day_counts", totals.schema, ["news_id", "read_day"])
+    run_stream(totals, lambda changed, batch: counts.write(batch, changed), output, follow, mode="update")
+    return finish_upserts(counts.read(), output, counts)
 
 
 def stream_similar_to_latest(
@@ -178,14 +117,13 @@ def stream_similar_to_latest(
     )
     lists = UpsertTable(spark, f"{output}/lists", schema, ["user_id"])
 
-    def refresh(events: DataFrame, batch: int) -> None:
-        known = lookup(events.dropna(), wording.articles.select("news_id"), "news_id", "left_semi")
-        stored = lists.read(before=batch, keys_of=known).drop("picks")
-        together = known.withColumnRenamed("news_id", "read_news_id").unionByName(stored)
-        latest = first_per(together, ["user_id"], "read_time DESC, event_id DESC")
-        lists.write(batch, lookup(latest, neighbours, "read_news_id", "left"))
+    def refresh(users: DataFrame, batch: int) -> None:
+        lists.write(batch, lookup(users.select("user_id", "latest.*"), neighbours, "read_news_id", "left"))
 
-    run_stream(_events(spark, inbox, files_per_batch), refresh, output, follow)
+    events = _events(spark, inbox, files_per_batch).dropna()
+    known = stream_lookup(events, wording.articles.select("news_id"), "news_id", "octet_length(news_id) + 32")
+    latest = known.groupBy("user_id").agg(F.expr("max(struct(read_time, event_id, news_id AS read_news_id)) AS latest"))
+    run_stream(latest, refresh, output, follow, mode="update")
     ranked = explode_picks(lists.read(), "similarity")
     ranked = ranked.select("user_id", "rank", "read_news_id", "news_id", "similarity")
-    return finish(ranked, output, batches=lists.next_batch())
+    return finish_upserts(ranked, output, lists)

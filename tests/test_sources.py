@@ -51,8 +51,8 @@ def test_batches_hold_every_row_once_and_in_order(frame):
     assert [row for batch in batches for row in sorted(rows_of(batch))] == [(number // 2,) for number in range(60)]
 
 
-def test_upserts_deletes_snapshots_and_unfinished_batches(spark, frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(incremental, "BATCHES_PER_SNAPSHOT", 2)
+def test_upserts_deletes_merges_and_unfinished_batches(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "FOLDERS_PER_MERGE", 2)
     schema = "key bigint, total bigint"
     table = UpsertTable(spark, str(tmp_path), schema, ["key"], is_live="total > 0")
     for batch, rows in [(0, [(1, 5), (2, 5)]), (1, [(1, -5), (3, 1)]), (1, [(3, 100)]), (2, [(1, 2), (2, 1)])]:
@@ -67,6 +67,20 @@ def test_upserts_deletes_snapshots_and_unfinished_batches(spark, frame, tmp_path
     assert_rows(table.read(), [(1, 2), (3, 1)])
 
 
+def test_merges_rewrite_only_recent_batches_and_lookups_only_read_their_buckets(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "FOLDERS_PER_MERGE", 2)
+    schema = "key bigint, total bigint"
+    table = UpsertTable(spark, str(tmp_path), schema, ["key"], is_live="total > 0")
+    for rows in ([(key, 1) for key in range(50)], [(1, 2)], [(2, 3)], [(1, 4)], [(3, 0)], [(2, 6)], [(4, 7)]):
+        table.append(frame(rows, schema))
+    assert_rows(spark.read.parquet(str(tmp_path / "merged=5")).select("key", "total"), [(2, 6), (3, 0)])
+    needed = {path.name for path in tmp_path.iterdir()} - {Path(folder).name for folder in table.superseded()}
+    assert needed == {"merged=3", "merged=5", "batch=6"}
+    found = table.read(keys_of=frame([(1,), (2,), (3,), (4,), (5,)], "key bigint"))
+    assert_rows(found, [(1, 4), (2, 6), (4, 7), (5, 1)])
+    assert "In(key_bucket" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_daily_merge_touches_only_changed_days_and_survives_a_stop(spark, frame, tmp_path, monkeypatch):
     log, first_day, second_day = DailyLog(spark, str(tmp_path / "reads")), date(1970, 1, 1), date(1970, 1, 2)
 
@@ -86,6 +100,7 @@ def test_a_daily_merge_touches_only_changed_days_and_survives_a_stop(spark, fram
     before = stored_files()
     log.merge(late)
     assert stored_files() == before
+    assert sorted(Path(folder).name for folder in log.superseded()) == ["batch=0", "batch=1", "batch=2"]
 
 
 def test_the_database_keeps_values_and_adds_no_key_twice(spark, frame):
@@ -93,10 +108,43 @@ def test_the_database_keeps_values_and_adds_no_key_twice(spark, frame):
     rows = numbered([(None, None, None), *((1, text, moment) for text in [*AWKWARD_TEXTS, "", "𠀀" * 50_000])])
     with private_database(spark) as database:
         for part in (rows[:5], rows):
-            database.append_missing("events", frame(part, "site_reads"), ["event_id"], tables.SCHEMAS["site_reads"])
+            database.create_if_absent("events", tables.SCHEMAS["site_reads"], ["event_id"])
+            database.append_missing("events", frame(part, "site_reads"), ["event_id"])
         assert_rows(database.read("events"), rows)
 
 
+@pytest.fixture
+def application(spark):
+    """A database with a table that the library did not create."""
+    with private_database(spark) as database:
+        database.execute(
+            "CREATE TABLE notes (name VARCHAR(8), stars INT CHECK (stars < 90), noted TIMESTAMP, own INT DEFAULT 7)",
+            "INSERT INTO notes VALUES ('stored', NULL, NULL, 0)",
+        )
+        yield database
+
+
+def test_an_applications_table_is_read_in_parts_that_hold_each_row_once(frame, application):
+    rows = [(str(number), number, datetime(2014, 3, 1 + number // 2, 2, 30)) for number in range(40)]
+    application.append_missing("notes", frame(rows, "name string, stars int, noted timestamp_ntz"), ["name"])
+    expected = [("stored", None, None, 0), *((*row, 7) for row in rows)]
+    for split_on, predicates, parts in [("stars", (), 8), ("noted", (), 8), (None, ("own = 0", "own > 0"), 2)]:
+        scan = application.read("notes", split_on, predicates)
+        assert scan.columns == ["name", "stars", "noted", "own"] and scan.rdd.getNumPartitions() == parts
+        assert_rows(scan, expected)
+
+
+def test_repeated_tasks_double_nothing_and_refused_rows_stop_nothing(frame, application, monkeypatch):
+    write = Database._write
+    monkeypatch.setattr(Database, "_write", lambda *arguments: [write(*arguments) for _ in range(2)])
+    good, bad = [(str(number), number) for number in range(60)], [("much too long", 1), ("greedy", 99)]
+    for _ in range(2):
+        offered = frame([*good, *bad, ("stored", 5)], "name string, stars int")
+        assert_rows(application.append_missing("notes", offered, ["name"]), bad)
+        assert_rows(application.read("notes").select("name", "stars"), [*good, ("stored", None)])
+    assert_rows(application.read("sys.systables").where("tabletype = 'T'").select("tablename"), [("NOTES",)])
+
+
 def test_connection_settings_stay_out_of_logs():
     # These credentials are made up for the test.
     assert "invented" not in repr(Database(None, "jdbc:none://invented@host", {"password": "invented"}))

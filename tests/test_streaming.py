@@ -3,21 +3,23 @@
 import os
 import random
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from clickrank.core import joins
 from clickrank.defaults import DAY
+from clickrank.plans import streams, streams_sql
 from clickrank.sources.incremental import AppendTable
-from clickrank.streaming import reading, site
-from tests.comparing import assert_rows
+from clickrank.streaming import closed_days, reading, site
+from tests.comparing import assert_rows, rows_of, run_sql
 from tests.failures import stop_once
-from tests.odd_tables import arrow_table, numbered, write_table
+from tests.odd_tables import arrow_table, numbered, stored_rows, write_table
 
 
 class Inbox:
@@ -91,7 +93,7 @@ def test_a_user_left_without_candidates_loses_their_list(spark, inbox, tmp_path,
     inbox.add([(1, 1, 10), (2, 1, DAY)])
     inbox.add([(1, 99, 9 * DAY), (2, 2, 5)])
     job = partial(reading.stream_content_top_five, spark, **inbox.arguments, vectors=vectors, vector_size=2)
-    assert_rows(with_a_stop(job, "profiles").rows, [(2, 1, DAY, 1, 0.4)])
+    assert_rows(with_a_stop(job, "lists").rows, [(2, 1, DAY, 1, 0.4)])
 
 
 def test_an_earlier_line_that_arrives_later_becomes_the_first_version(spark, inbox, with_a_stop):
@@ -119,13 +121,87 @@ def test_each_event_is_collected_or_refused_once(spark, inbox, tmp_path, with_a_
     assert_rows(refused, [(3, "unknown_user"), (4, "unknown_article"), (5, "missing_time")])
 
 
-def test_a_day_is_published_once_and_later_events_are_set_aside(spark, inbox, with_a_stop):
-    early, too_late = (1, 1, "7", may(1)), (6, 1, "7", may(1))
-    inbox.add([early, (2, 1, "7", may(2)), (3, 1, "7", datetime(2999, 1, 1)), (9, 1, "", may(1))], "site_reads")
-    inbox.add([early, (4, None, "7", may(1)), (5, 1, "8", may(3))], "site_reads")
-    inbox.add([too_late, (7, 1, "7", may(2)), (8, 1, "8", may(4))], "site_reads")
-    result = with_a_stop(partial(site.stream_closed_day_counts, spark, **inbox.arguments), "day_counts")
-    assert_rows(result.rows, [("7", date(2017, 5, 1), 2, 1), ("7", date(2017, 5, 2), 2, 0)])
-    assert_rows(spark.read.parquet(str(inbox.output / "late_events")).drop("batch"), [too_late])
-    still_open = spark.read.parquet(str(inbox.output / "open_events" / "snapshot=2"))
-    assert_rows(still_open.select("event_id"), [(3,), (5,), (8,)])
+@pytest.mark.parametrize("redelivery_window", [None, "3 days"])
+def test_an_event_redelivered_in_later_batches_counts_once(spark, inbox, with_a_stop, redelivery_window):
+    first, second, other = (1, 1, "7", may(20)), (2, None, "7", may(20)), (3, 1, "8", may(1))
+    inbox.add([first, other, (4, 1, "", may(1)), (5, 1, "7", None)], "site_reads")
+    inbox.add([first, second, second], "site_reads")
+    inbox.add([second, other], "site_reads")
+    job = partial(site.stream_daily_popularity, spark, **inbox.arguments, redelivery_window=redelivery_window)
+    assert_rows(with_a_stop(job, "day_counts").rows, [("7", date(2017, 5, 20), 2, 1), ("8", date(2017, 5, 1), 1, 0)])
+    written = spark.read.parquet(str(inbox.output / "day_counts")).select("batch", "news_id")
+    assert_rows(written, [(0, "7"), (0, "8"), (1, "7")])
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 10**6])
+def test_profiles_go_on_after_a_stop(spark, inbox, tmp_path, with_a_stop, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_limit)
+    vectors = write_table(tmp_path, "article_vectors", [(1, 0, [3.0, 0.0]), (2, None, [0.0, 6.0]), (3, 0, None)])
+    inbox.add([(1, 1, 50), (2, 2, 10), (3, 3, 10)])
+    inbox.add([(1, 2, 20), (1, 3, 99)])
+    inbox.add([(1, 1, 50)])
+    job = partial(reading.stream_user_profiles, spark, **inbox.arguments, vectors=vectors, vector_size=2)
+    assert_rows(with_a_stop(job, "profiles").rows, [(1, 3, 50, [2.0, 2.0]), (2, 1, 10, [0.0, 6.0])])
+
+
+def test_a_late_or_redelivered_event_never_replaces_a_newer_list(spark, inbox, tmp_path, with_a_stop):
+    bodies = {"1": "apple", "2": "apple", "3": "pear", "4": "pear", "5": "nothing known"}
+    articles = [(news_id, "", may(1), body, "t", "", "") for news_id, body in bodies.items()]
+    known = {
+        "articles": write_table(tmp_path, "site_news", articles),
+        "lexicon": write_table(tmp_path, "lexicon", [("apple", 1, "n"), ("pear", 1, "n")]),
+        "stop_words": write_table(tmp_path, "stop_words", []),
+    }
+    oldest = (5, 1, "1", may(2))
+    inbox.add([oldest, (6, 2, "1", may(2)), (7, 3, "2", may(2))], "site_reads")
+    inbox.add([(8, 1, "3", may(3)), (9, 2, "5", may(3))], "site_reads")
+    inbox.add([oldest, (4, 1, "2", may(3)), (10, 1, "2", may(1)), (11, 3, "unknown", may(9))], "site_reads")
+    result = with_a_stop(partial(site.stream_similar_to_latest, spark, **inbox.arguments, **known), "lists")
+    assert_rows(result.rows, [(1, 1, "3", "4", 1.0), (3, 1, "2", "1", 1.0)])
+
+
+def test_a_day_is_published_once_and_no_misdated_event_closes_it(spark, inbox, with_a_stop):
+    def crowd(day: int) -> list[tuple]:
+        return [(100 * day + number, 1, "8", may(day)) for number in range(3)]
+
+    early, too_late, misdated = (1, 1, "7", may(1)), (6, 1, "7", may(1)), (3, 1, "7", datetime(2018, 1, 1))
+    inbox.add([early, *crowd(2), *[misdated] * 5, (9, 1, "", may(1))], "site_reads")
+    inbox.add([(2, 1, "7", datetime(2999, 1, 1))], "site_reads")
+    inbox.add(crowd(3), "site_reads")
+    inbox.add([early, (4, None, "7", may(1)), *crowd(4)], "site_reads")
+    inbox.add([too_late, (7, 1, "7", may(2))], "site_reads")
+    inbox.add([too_late, too_late], "site_reads")
+    result = with_a_stop(partial(closed_days.stream_closed_day_counts, spark, **inbox.arguments), "day_counts")
+    first_day, second_day = date(2017, 5, 1), date(2017, 5, 2)
+    assert_rows(result.rows, [("7", first_day, 2, 1), ("7", second_day, 1, 0), ("8", second_day, 3, 0)])
+    set_aside = spark.read.parquet(str(inbox.output / "set_aside"))
+    assert_rows(set_aside.select("event_id", "reason"), [(3, "misdated"), (6, "late")])
+    states = spark.read.format("statestore").option("path", str(inbox.output / "checkpoint"))
+    assert sorted(states.load(operatorId=number).count() for number in range(3)) == [0, 0, 7]
+
+
+def test_days_closed_by_receipts_equal_the_batch_counts_of_what_came_in_time(spark, medium_dir, inbox):
+    deliveries = sorted(stored_rows(medium_dir, "site_deliveries"), key=lambda row: (row[1], row[0]))
+    closed_through, over_through, counted, late = date(1970, 1, 1), date(1970, 1, 1), set(), set()
+    for batch in batched(deliveries, len(deliveries) // 5 + 1):
+        inbox.add(list(batch), "site_deliveries")
+        for _, received, event, user, article, time in (row for row in batch if row[4] and row[5]):
+            if closed_through < time.date() <= received.date() + timedelta(7):
+                counted.add((event, user is None, article, time.date()))
+            else:
+                late.add((event,))
+        closed_through, over_through = over_through, batch[-1][1].date() - timedelta(2)
+    final = [event for event in counted if event[3] <= over_through]
+    reads, anonymous = Counter(event[2:] for event in final), Counter(event[2:] for event in final if event[1])
+    result = closed_days.stream_closed_day_counts(spark, **inbox.arguments, with_receipts=True)
+    assert_rows(result.rows, [(*key, count, anonymous[key]) for key, count in reads.items()])
+    assert_rows(closed_days.set_aside_table(spark, str(inbox.output)).read().select("event_id"), late)
+
+
+@pytest.mark.parametrize("query", [streams.stream_closed_day_counts, streams.stream_delivered_day_counts])
+def test_replayed_closed_days_hold_nearly_all_of_their_reads(spark, medium_dir, query):
+    closed = {row[:2]: row[2] for row in rows_of(query(spark, medium_dir))}
+    last_day = max(day for _, day in closed)
+    days = rows_of(run_sql(medium_dir, streams_sql.STREAM_DAILY_POPULARITY))
+    due = sum(reads for _, day, reads, _ in days if day <= last_day)
+    assert last_day >= date(2017, 5, 28) and sum(closed.values()) == pytest.approx(due, rel=0.05)
