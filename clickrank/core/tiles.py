@@ -125,9 +125,13 @@ class Tiling:
         return self._grid.to_all_blocks(matched).selectExpr(*_ADDRESS, *_payload(facts))
 
     def facts_about_pairs(self, facts: DataFrame, key: str) -> DataFrame:
-        """Address to each tile the `facts` that link the `key` of one of its queries to one of its articles."""
+        """Address to each tile the `facts` that link the `key` of one of its queries to one of its articles.
+
+        A fact names its article by all the columns that it shares with the articles.
+        """
+        named_by = [name for name in self._article_columns if name in facts.columns]
         needs = self._queries.selectExpr("cell", "_last_tile", "_band", "_blocks", key).distinct()
-        placed = lookup(facts, self._articles.selectExpr("cell", "_block", "news_id"), "news_id")
+        placed = lookup(facts, self._articles.selectExpr("cell", "_block", *named_by), named_by)
         return lookup(placed, needs, ["cell", key]).selectExpr(*_ADDRESS, *facts.columns)
 
     def apply(self, kernel: Kernel, schema: StructType, *facts: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from clickrank.core.scratch import materialize
 from clickrank.defaults import HOT_SLOTS, SEED, SLATE_SIZE
 from clickrank.operators import content, evaluation, keywords, sampling, slates
 from clickrank.operators.corpus import on_side
-from clickrank.operators.features import FEATURES, with_features
+from clickrank.operators.features import FEATURES, with_features, with_nightly_features
 from clickrank.operators.profiles import Catalogue, mean_profiles
-from clickrank.operators.ranked_search import rank_fresh_articles, rank_with_each
+from clickrank.operators.ranked_search import rank_with_each
 from clickrank.operators.ranker import Ranker
 from clickrank.operators.reads import of_users
 from clickrank.session import run_together
@@ -37,12 +37,15 @@ def blended(train: Period, test: Period, size: int = SLATE_SIZE, hot_slots: int
     return slates.blend(by_content(train, test, size), test.reads, size, hot_slots)
 
 
+def _labelled(reads: DataFrame, negatives: DataFrame | None, seed: int) -> DataFrame:
+    if negatives is None:
+        negatives = sampling.as_log(sampling.draw_negatives(reads, seed))
+    return stack([reads.selectExpr("*", "1 AS label"), negatives.selectExpr("*", "0 AS label")])
+
+
 def training_examples(train: Period, negatives: DataFrame | None = None, seed: int = SEED) -> DataFrame:
     """The train reads and a log of negatives, drawn here if none is given, with labels and raw features."""
-    if negatives is None:
-        negatives = sampling.as_log(sampling.draw_negatives(train.reads, seed))
-    examples = stack([train.reads.selectExpr("*", "1 AS label"), negatives.selectExpr("*", "0 AS label")])
-    return with_features(examples, train.reads, train.catalogue)
+    return with_features(_labelled(train.reads, negatives, seed), train.reads, train.catalogue)
 
 
 def fit_ranker(train: Period, negatives: DataFrame | None = None, seed: int = SEED) -> Ranker:
@@ -52,7 +55,20 @@ def fit_ranker(train: Period, negatives: DataFrame | None = None, seed: int = SE
 
 def by_ranker(ranker: Ranker, train: Period, test: Period, k: int = SLATE_SIZE) -> DataFrame:
     """`user_id, read_time, picks`: the fresh articles that a ranker finds most probable."""
-    return rank_fresh_articles(ranker, test.reads, mean_profiles(train.reads, train.catalogue), test.catalogue, k)
+    profiles = mean_profiles(train.reads, train.catalogue)
+    return rank_with_each({"picks": ranker}, test.reads, profiles, test.catalogue, k)
+
+
+def by_nightly_ranker(train: Period, test: Period, k: int = SLATE_SIZE, seed: int = SEED) -> DataFrame:
+    """Like `by_ranker`, but as it could have been served: no list depends on a read of its own day or a later one.
+
+    The ranker is fitted on the train period, and sees counts and steps that are renewed every night. Only the
+    user's previous article is known up to the second.
+    """
+    examples = with_nightly_features(_labelled(train.reads, None, seed), train.reads, train.catalogue)
+    ranker = Ranker.fit(materialize(examples.select("label", *FEATURES)))
+    profiles = mean_profiles(train.reads, train.catalogue)
+    return rank_with_each({"picks": ranker}, test.reads, profiles, test.catalogue, k, history=train.reads)
 
 
 def ablation(train: Period, test: Period, seed: int = SEED) -> DataFrame:

@@ -29,7 +29,7 @@ def recommender_comparison(spark: SparkSession, data_dir: str, output: str | Non
 
     `hit_rate` is over all test reads and `read_coverage` is the share of them that got a list.
     `catalogue_coverage` is the share shown of the articles that are in the test corpus or in a test read.
-    The learned ranker knows each article's reads over the whole test period, which flatters it.
+    Like the hot list, the learned ranker knows the counts of earlier days only.
     """
     log, articles = inputs.split_log(spark, data_dir), inputs.corpus_articles(spark, data_dir)
     test, settings = materialize(log.test), TopicSettings()
@@ -47,7 +47,7 @@ def recommender_comparison(spark: SparkSession, data_dir: str, output: str | Non
         topic, learned = run_together(
             spark,
             lambda: materialize(recommenders.by_content(*periods)),
-            lambda: materialize(recommenders.by_ranker(recommenders.fit_ranker(periods[0]), *periods)),
+            lambda: materialize(recommenders.by_nightly_ranker(*periods)),
         )
         return {"topic": evaluation.as_id_lists(topic), "learned": evaluation.as_id_lists(learned)}
 

@@ -70,13 +70,6 @@ SELECT user_id, read_time,
        news_id, probability
 FROM scored QUALIFY rank <= 5"""
 
-RANKER_DAILY_HIT_RATE = f"""
-WITH {HOLDOUT},
-lists AS (SELECT user_id, read_time, list(news_id) AS news_ids FROM ({RANKER_TOP_FIVE}) GROUP BY ALL)
-SELECT read_day, count(*) AS test_reads, count(news_ids) AS evaluated,
-       count(*) FILTER (list_contains(news_ids, news_id)) AS hits, hits / nullif(evaluated, 0) AS hit_rate
-FROM test LEFT JOIN lists USING (user_id, read_time) GROUP BY read_day"""
-
 NEXT_READ_RECOMMEND = f"""
 WITH {_statistics_of("reads")},
 latest AS (SELECT user_id, arg_max(news_id, (read_time, line_no)) AS origin FROM reads GROUP BY user_id)

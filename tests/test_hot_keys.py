@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import StructType
 
 from clickrank.core.joins import flag_members, lookup
@@ -90,11 +90,29 @@ def test_a_crowded_cell_is_cut_into_small_tiles_that_cover_each_pair_once(spark)
     assert max(map(max, tiles)) < 2 * 22
 
 
-@pytest.mark.parametrize("query", [content.content_top_five, ranking.ranking_features, site.similar_articles_hit_rate])
-def test_searches_use_only_equality_joins(spark, small_dir, capsys, query):
+@pytest.mark.parametrize(
+    "query",
+    [
+        content.content_top_five,
+        content.approx_content_top_five,
+        ranking.ranking_features,
+        ranking.ranker_top_five,
+        site.similar_articles_hit_rate,
+        site.approx_similar_articles,
+    ],
+)
+def test_searches_use_only_equality_joins_in_every_step(spark, small_dir, capsys, monkeypatch, query):
+    write = DataFrameWriter.parquet
+
+    def explained(writer: DataFrameWriter, *arguments) -> None:
+        writer._df.explain()
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
     query(spark, small_dir).explain()
-    plan = capsys.readouterr().out
-    assert "CartesianProduct" not in plan and "NestedLoop" not in plan and "SinglePartition" not in plan
+    plans = capsys.readouterr().out
+    assert plans.count("== Physical Plan ==") > 1
+    assert "CartesianProduct" not in plans and "NestedLoop" not in plans and "SinglePartition" not in plans
 
 
 def test_term_weights_shuffle_whole_documents_only(spark, small_dir, capsys):

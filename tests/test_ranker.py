@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -12,14 +13,16 @@ from clickrank.core.ranking import explode_picks
 from clickrank.core.scratch import materialize
 from clickrank.core.tiles import TileSize
 from clickrank.defaults import DAY, FRESH_WINDOW, SPLIT_TIME, UTC_OFFSET
-from clickrank.operators.features import FEATURES
+from clickrank.operators import ranked_search
+from clickrank.operators.features import FEATURES, with_nightly_features
 from clickrank.operators.profiles import Catalogue, mean_profiles
+from clickrank.operators.ranked_blocks import further_visits
 from clickrank.operators.ranked_search import rank_with_each
 from clickrank.operators.ranker import STARTER_RANKER, Ranker
 from clickrank.operators.sampling import draw_negatives
 from clickrank.plans import preparation, ranking
 from tests.comparing import assert_rows, random_hit_rate, report_of, rows_of
-from tests.odd_tables import numbered, stored_rows
+from tests.odd_tables import numbered, stored_rows, write_table
 
 
 class Statistics:
@@ -125,6 +128,50 @@ def test_search_equals_scoring_everything_for_any_model(frame):
         assert_rows(explode_picks(lists.selectExpr("user_id", "read_time", f"{name} AS picks")), rows)
 
 
+def test_most_requests_visit_only_a_few_of_many_blocks(frame, monkeypatch):
+    chance = random.Random(6)
+    articles = [(at, chance.randrange(-5 * DAY, 0), [chance.gauss(0, 0.3) for _ in range(8)]) for at in range(3000)]
+    popular = [int(3000 * chance.random() ** 6) for _ in range(1500)]
+    reads = numbered((chance.randrange(200), article, chance.randrange(DAY // 2)) for article in popular)
+    log, catalogue = frame(reads, "read_log"), Catalogue.from_store(frame(articles, "article_vectors"))
+    search = partial(rank_with_each, {"picks": STARTER_RANKER}, log, mean_profiles(log, catalogue), catalogue)
+    seen = {}
+
+    def counting(listed, blocked, *others):
+        visits = further_visits(listed, blocked, *others)
+        seen.update(requests=listed.count(), blocks=blocked.select("block").distinct().count(), visits=visits.count())
+        return visits
+
+    monkeypatch.setattr(ranked_search, "further_visits", counting)
+    assert_rows(explode_picks(search(tile_size=TileSize(2000, 60))), rows_of(explode_picks(search())))
+    assert seen["blocks"] > 50 and seen["visits"] < 0.15 * seen["blocks"] * seen["requests"]
+
+
+def test_nightly_features_come_from_earlier_days_in_training_and_in_serving(frame):
+    yesterday = [(1, 7, 0), (1, 8, 1), (2, 7, 2), (2, 9, 3), (3, 7, 4), (3, 8, 5), (4, 8, -DAY)]
+    today = [(1, 7, DAY), (1, 8, DAY + 3600), (2, 8, DAY)]
+    history, served = frame(numbered(yesterday), "read_log"), frame(numbered(today, 100), "read_log")
+    catalogue = Catalogue.from_store(frame([(7, None, [0.0]), (8, -DAY, [4.0])], "article_vectors"), 1)
+    example = with_nightly_features(served.where("line_no = 101"), history.union(served), catalogue)
+    features = (3, 2, 2.0, 49.0, 2 / 3)
+    assert_rows(example.select(*FEATURES), [features])
+
+    profiles = mean_profiles(history, catalogue)
+    lists = rank_with_each({"picks": STARTER_RANKER}, served, profiles, catalogue, history=history)
+    probability = float(STARTER_RANKER.probability(dict(zip(FEATURES, features))))
+    assert_rows(explode_picks(lists).where(f"read_time > {DAY}"), [(1, DAY + 3600, 1, 8, probability)])
+
+
+def test_later_reads_do_not_change_an_earlier_days_hits(spark, medium_dir, tmp_path):
+    midnight = SPLIT_TIME + 60 + 4 * DAY
+    write_table(tmp_path, "read_log", [read for read in stored_rows(medium_dir, "read_log") if read[3] < midnight])
+    write_table(tmp_path, "article_vectors", stored_rows(medium_dir, "article_vectors"))
+    early, whole = (sorted(rows_of(ranking.ranker_daily_hit_rate(spark, str(at)))) for at in (tmp_path, medium_dir))
+    assert 4 <= len(early) < len(whole) and whole[: len(early)] == early
+    hit_rate = sum(day[3] for day in whole) / sum(day[2] for day in whole)
+    assert hit_rate > 1.2 * random_hit_rate(medium_dir, "article_vectors", 5)
+
+
 def test_the_full_ranker_beats_chance_on_held_out_reads(spark, medium_dir):
     rows = {row.dropped: row for row in ranking.ranker_ablation(spark, medium_dir).collect()}
     assert rows.keys() == {"none", *FEATURES}
