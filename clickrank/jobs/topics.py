@@ -7,9 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from clickrank.core import storage
+from clickrank.core.scratch import materialize
 from clickrank.defaults import SEED
 from clickrank.jobs.preparation import read_corpus
 from clickrank.jobs.result import JobResult, finish
+from clickrank.operators.corpus import on_side
 from clickrank.operators.topics import TermCounts, TopicModel, TopicSettings
 from clickrank.session import run_together, task_count
 from clickrank.sources import files, tables
@@ -32,10 +34,11 @@ def learn_mixtures(
     """Store all articles' mixtures under a saved model, fitting it to the train side first if there is none."""
     spark, model_path = articles.sparkSession, model_path or f"{output}/topic_model"
     if not storage.is_finished(spark, model_path):
+        articles = materialize(articles)
         TopicModel.fit(TermCounts.of(articles, stop_words), settings).save(spark, model_path)
     model = TopicModel.load(spark, model_path)
-    if model.topics != settings.topics:
-        raise ValueError(f"{model_path} holds a model of {model.topics} topics, not {settings.topics}.")
+    if model.settings.topics != settings.topics:
+        raise ValueError(f"{model_path} holds a model of {model.settings.topics} topics, not {settings.topics}.")
     return store_mixtures(articles, model, output)
 
 
@@ -55,7 +58,7 @@ def topic_exploration(
 
     Replaces `topic_model`, `topic_terms` and `mixtures`, and reports the model's likelihood and perplexity.
     """
-    articles = read_corpus(spark, corpus, form, sides=("train",))
+    articles = materialize(read_corpus(spark, corpus, form, sides=("train",)))
     counts = TermCounts.of(articles, files.read_list(spark, stop_words, "word"))
     model = TopicModel.fit(counts, TopicSettings(topics, iterations, seed=seed))
     described, quality, *_ = run_together(
@@ -76,7 +79,7 @@ def compare_topic_counts(
     settings: TopicSettings = EXPLORATION,
 ) -> DataFrame:
     """The likelihood and perplexity of one model per topic count. Models already in `output` are reused."""
-    spark, counts = articles.sparkSession, TermCounts.of(articles, stop_words)
+    spark, counts = articles.sparkSession, TermCounts.of(materialize(on_side(articles, "train")), stop_words)
 
     def assess(topics: int) -> dict:
         path = f"{output}/topics_{topics}"

@@ -1,7 +1,7 @@
 """Topic models of the corpus: latent Dirichlet allocation, kept together with its vocabulary."""
 
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.functions import vector_to_array
@@ -14,21 +14,26 @@ from clickrank.defaults import SEED
 from clickrank.operators import corpus
 from clickrank.operators.corpus import Vocabulary
 from clickrank.operators.profiles import Catalogue
-from clickrank.session import task_count
 from clickrank.sources import tables
 
-# Every iteration gathers a topics-by-terms matrix from each task, which has to be worth the task's work.
-_TOKENS_PER_TASK = 45_000
+# Every iteration gathers a topics-by-terms matrix from each partition, which has to be worth its work. With
+# this unit, there are about as many partitions as each has units of tokens.
+_TOKENS_PER_UNIT = 10_000
 
 
 @dataclass(frozen=True)
 class TopicSettings:
-    """How a model is fitted. Each iteration learns from the share `batch_share` of the articles."""
+    """How a model is fitted. Each iteration learns from the share `batch_share` of the articles.
+
+    That share is drawn per partition, so the model depends on `partitions`. By default their number follows from
+    the size of the corpus alone, never from the cluster.
+    """
 
     topics: int = 4
     iterations: int = 60
     batch_share: float = 0.8
     seed: int = SEED
+    partitions: int | None = None
 
 
 @dataclass(frozen=True)
@@ -49,24 +54,28 @@ class TermCounts:
         """Choose a vocabulary of at most `size` terms and encode the train side with it."""
         vocabulary = Vocabulary.of(corpus.train_terms(articles, stop_words, size, min_articles))
         vectors = materialize(vocabulary.count(corpus.on_side(articles, "train").select("news_id", "words")))
-        # A fixed layout makes the seeded samples of the fit repeatable, also after the loss of an executor.
-        tasks = min(math.ceil((vocabulary.tokens + 1) / _TOKENS_PER_TASK), task_count(articles.sparkSession))
-        return cls(vocabulary, vectors.repartition(tasks, "news_id").sortWithinPartitions("news_id"))
+        return cls(vocabulary, vectors)
+
+    def laid_out(self, partitions: int) -> DataFrame:
+        """The vectors in a fixed layout, which makes seeded samples repeatable, also after the loss of an executor."""
+        return self.vectors.repartition(partitions, "news_id").sortWithinPartitions("news_id")
 
 
 @dataclass(frozen=True)
 class TopicModel:
     """A fitted model. One that found no vocabulary has no `lda`, and gives every article zero shares."""
 
-    topics: int
+    settings: TopicSettings
     vocabulary: Vocabulary
     lda: LocalLDAModel | None
 
     @classmethod
     def fit(cls, counts: TermCounts, settings: TopicSettings) -> "TopicModel":
         """Fit by online variational inference."""
+        by_size = math.isqrt(counts.vocabulary.tokens // _TOKENS_PER_UNIT) + 1
+        settings = replace(settings, partitions=settings.partitions or by_size)
         if not counts.vocabulary.terms:
-            return cls(settings.topics, counts.vocabulary, None)
+            return cls(settings, counts.vocabulary, None)
         estimator = LDA(
             k=settings.topics,
             maxIter=settings.iterations,
@@ -75,7 +84,7 @@ class TopicModel:
             optimizer="online",
             optimizeDocConcentration=False,
         )
-        return cls(settings.topics, counts.vocabulary, estimator.fit(counts.vectors))
+        return cls(settings, counts.vocabulary, estimator.fit(counts.laid_out(settings.partitions)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TopicModel":
@@ -84,13 +93,13 @@ class TopicModel:
         lda = LocalLDAModel.load(f"{path}/lda") if stored["terms"] else None
         if lda is not None and lda.uid != stored["lda"]:
             raise ValueError(f"{path} was only partly replaced: its model and its vocabulary are of different fits.")
-        return cls(stored["topics"], Vocabulary(stored["terms"], stored["tokens"]), lda)
+        return cls(TopicSettings(**stored["settings"]), Vocabulary(stored["terms"], stored["tokens"]), lda)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model and its vocabulary. The folder counts as finished only once both are there."""
+        """Write the model, its settings and its vocabulary. The folder counts as finished once all are there."""
         if self.lda is not None:
             self.lda.write().overwrite().save(f"{path}/lda")
-        described = {"topics": self.topics, "lda": self.lda and self.lda.uid, **asdict(self.vocabulary)}
+        described = {"settings": asdict(self.settings), "lda": self.lda and self.lda.uid, **asdict(self.vocabulary)}
         storage.write_json(spark, f"{path}/vocabulary.json", described)
         storage.mark_finished(spark, path)
 
@@ -98,7 +107,8 @@ class TopicModel:
         """`side, news_id, pub_time, known_terms, mixture`. Articles without known terms get all zeros."""
         keys = ["side", "news_id", "pub_time"]
         if self.lda is None:
-            return articles.selectExpr(*keys, "0L AS known_terms", f"array_repeat(0D, {self.topics}) AS mixture")
+            zeros = f"array_repeat(0D, {self.settings.topics}) AS mixture"
+            return articles.selectExpr(*keys, "0L AS known_terms", zeros)
         inferred = self.lda.transform(self.vocabulary.count(articles)).select(
             *keys, F.unwrap_udt("features").alias("counts"), vector_to_array("topicDistribution").alias("mixture")
         )
@@ -121,7 +131,7 @@ class TopicModel:
             return {}
         if counts.vocabulary.terms != self.vocabulary.terms:
             raise ValueError("The model was fitted on another vocabulary; fit a new one in a folder of its own.")
-        log_likelihood = self.lda.logLikelihood(counts.vectors)
+        log_likelihood = self.lda.logLikelihood(counts.laid_out(self.settings.partitions))
         return {
             "vocabulary_size": len(counts.vocabulary.terms),
             "tokens": counts.vocabulary.tokens,
