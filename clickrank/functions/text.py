@@ -25,6 +25,11 @@ def word_runs(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}_]{2,}"), 0)
 
 
+def letter_runs(text: Column) -> Column:
+    """The longest runs of letters and marks of any script, unchanged."""
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0)
+
+
 def is_content_word() -> Column:
     """Whether a lexicon entry belongs to one of the word classes that carry content."""
     return F.col("tag").isin(*CONTENT_TAGS)

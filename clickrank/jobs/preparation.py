@@ -15,7 +15,7 @@ from clickrank.operators import lines, sampling
 from clickrank.operators.corpus import SIDES, articles, on_side
 from clickrank.operators.dump import as_corpus, complete_rows, corpus_articles, named_logs, with_verdicts
 from clickrank.operators.reads import of_users
-from clickrank.operators.segmentation import Cutting
+from clickrank.operators.segmentation import Cutting, Tokenizer
 from clickrank.session import run_together
 from clickrank.sources import files, tables
 from clickrank.sources.daily_log import DailyLog
@@ -48,6 +48,7 @@ def prepare_read_logs(
 
 def prepare_corpus(
     spark: SparkSession,
+    tokenizer: Tokenizer | None = None,
     *,
     dump: str,
     lexicon: str,
@@ -62,11 +63,13 @@ def prepare_corpus(
     `lexicon` is a Parquet table and `stop_words` a file with one word per line. Replaces `train` and
     `test` (CSV of article, words and publication time) and `quarantine` with the articles whose
     publication time cannot be read. Text is cut by the `longest` word or in the most `probable` way.
+    From Python, a `tokenizer` of the caller's own may cut it instead.
     """
     rows = files.DUMP.read(spark, dump) if form == "plain" else files.DUMP.scan(spark, dump, form)
     screened = corpus_articles(complete_rows(rows, split_time)).materialized()
-    word_lists = tables.read_as(spark, lexicon, "lexicon"), files.read_list(spark, stop_words, "word")
-    corpus = materialize(as_corpus(screened.accepted, *word_lists, cutting))
+    word_lists = files.read_list(spark, stop_words, "word"), tables.read_as(spark, lexicon, "lexicon")
+    cut = as_corpus(screened.accepted, "line_no", ["news_title", "news_content"], *word_lists, tokenizer or cutting)
+    corpus = materialize(cut.select("line_no", "side", "news_id", "words", "pub_time"))
 
     def write_side(side: str) -> int:
         return files.CORPUS.write(on_side(corpus, side).orderBy("line_no"), f"{output}/{side}")
@@ -110,7 +113,7 @@ def merge_reads(spark: SparkSession, *, log: str, output: str, form: Form = "num
     """Merge a batch of reads into the table `reads`, which has one folder per day and no repeats."""
     table = DailyLog(spark, f"{output}/reads")
     table.merge(files.READ_LOG.read(spark, log, form))
-    return finish(table.read(), output)
+    return finish(table.read(), output, superseded=table.superseded())
 
 
 def read_corpus(spark: SparkSession, folder: str, form: Form, sides: tuple[str, ...] = SIDES) -> DataFrame:

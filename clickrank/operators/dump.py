@@ -1,5 +1,7 @@
 """The raw click dump: one row per read, with the whole article repeated on each."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from clickrank.core.scratch import materialize
 from clickrank.core.screening import Screened
 from clickrank.defaults import SPLIT_TIME, UTC_OFFSET
 from clickrank.functions.times import epoch_seconds, parse_loose_date, parse_padded_date
-from clickrank.operators.segmentation import Cutting, word_sets
+from clickrank.operators.segmentation import Cutting, Tokenizer, word_sets
 from clickrank.session import task_count
 
 READ_COLUMNS = ("user_id", "news_id", "read_time")
@@ -85,9 +87,18 @@ def corpus_articles(rows: DataFrame) -> Screened:
     return Screened(dated, {"unreadable_date": "pub_time IS NULL"})
 
 
-def as_corpus(articles: DataFrame, lexicon: DataFrame, stop_words: DataFrame, cutting: Cutting) -> DataFrame:
-    """`line_no, side, news_id, words, pub_time`: the content words of each article's headline and text."""
-    text = F.concat_ws("_", "news_title", "news_content")
-    shared_out = articles.repartition(task_count(articles.sparkSession), "line_no")
-    cut = word_sets(shared_out, "line_no", text, lexicon, stop_words, cutting=cutting)
-    return cut.select("line_no", "side", "news_id", F.array_join("words", " ").alias("words"), "pub_time")
+def as_corpus(
+    texts: DataFrame,
+    key: str,
+    text_columns: Sequence[str],
+    stop_words: DataFrame,
+    lexicon: DataFrame | None = None,
+    tokenizer: Cutting | Tokenizer = "longest",
+) -> DataFrame:
+    """Replace the `text_columns` of each row by `words`: their distinct words in order, joined by spaces.
+
+    `tokenizer` names a way of cutting by the `lexicon`, or is the caller's own function from texts to tokens.
+    """
+    shared_out = texts.repartition(task_count(texts.sparkSession), key)
+    cut = word_sets(shared_out, key, F.concat_ws("_", *text_columns), lexicon, stop_words, cutting=tokenizer)
+    return cut.drop(*text_columns).withColumn("words", F.array_join("words", " "))

@@ -3,7 +3,7 @@
 A lexicon of usual size is broadcast. A larger one is joined to the texts instead.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
 from functools import partial
 from math import log
@@ -25,6 +25,9 @@ UNKNOWN_TAG = "x"
 # From the left by the longest word, or as in `most_probable_cuts`, which is slower and cuts better.
 Cutting = Literal["longest", "probable"]
 
+# A caller's own rule for cutting: from a column of texts to a column of arrays of tokens.
+Tokenizer = Callable[[Column], Column]
+
 # Each word's value, and for each pair of opening characters the word lengths worth trying. Plain
 # containers, because executors unpickle a broadcast without this package.
 _Dictionary = tuple[dict[str, object], dict[str, list[int]]]
@@ -53,6 +56,13 @@ def _longest_matches(text: str, dictionary: _Dictionary) -> list[str]:
     return sorted(word for word in found if is_kept[word])
 
 
+def _all_matches(text: str, dictionary: _Dictionary) -> list[tuple[str, int]]:
+    words, lengths = dictionary
+    spans = ((start, start + size) for start in range(len(text)) for size in lengths.get(text[start : start + 2], ()))
+    stretches = (text[start:stop] for start, stop in spans if stop <= len(text))
+    return list(Counter(word for word in stretches if word in words).items())
+
+
 def _cheapest_cut(text: str, dictionary: _Dictionary, unknown: dict) -> tuple[list[str], list[str]]:
     (entries, lengths), end = dictionary, len(text)
     # Working backwards makes the choice at a position final before the positions left of it are weighed.
@@ -117,23 +127,38 @@ def _cut(
     return rows.select(*texts.columns, cut.alias("_cut"))
 
 
+def _with_usable(words: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Add `is_usable`: whether a `word` has two or more characters and is no stop word."""
+    flagged = flag_members(words, stop_words.selectExpr("trim(word) AS word"), "word", "is_stop_word")
+    return flagged.selectExpr("* EXCEPT (is_stop_word)", "char_length(word) > 1 AND NOT is_stop_word AS is_usable")
+
+
+def _token_sets(texts: DataFrame, key: str, tokens: Column, stop_words: DataFrame) -> DataFrame:
+    found = _with_usable(texts.select(key, F.explode(F.array_distinct(tokens)).alias("word")), stop_words)
+    sets = found.where("is_usable").groupBy(key).agg(F.sort_array(F.collect_list("word")).alias("words"))
+    return texts.join(sets, key, "left").selectExpr(*texts.columns, "ifnull(words, array()) AS words")
+
+
 def word_sets(
     texts: DataFrame,
     key: str,
     text: Column,
-    lexicon: DataFrame,
+    lexicon: DataFrame | None,
     stop_words: DataFrame,
     keep: Column | None = None,
-    cutting: Cutting = "longest",
+    cutting: Cutting | Tokenizer = "longest",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Add `words`: the distinct words of a text in code point order.
 
     Words of one character and stop words are dropped after cutting, and so are those that fail `keep`,
-    a condition on lexicon entries that by default asks for a content word. `key` identifies a row.
+    a condition on lexicon entries that by default asks for a content word. `key` identifies a row. A
+    `Tokenizer` takes the place of the lexicon and of `keep`.
     """
-    flagged = flag_members(lexicon, stop_words.selectExpr("trim(word) AS word"), "word", "is_stop_word")
-    is_kept = (is_content_word() if keep is None else keep) & F.expr("char_length(word) > 1 AND NOT is_stop_word")
+    if callable(cutting):
+        return _token_sets(texts, key, cutting(F.coalesce(text, F.lit(""))), stop_words)
+    flagged = _with_usable(lexicon, stop_words)
+    is_kept = (is_content_word() if keep is None else keep) & F.col("is_usable")
     if cutting == "longest":
         entries, cutter = flagged.select("word", is_kept.alias("value")), _longest_matches
     else:
@@ -143,6 +168,26 @@ def word_sets(
     return cut.withColumnRenamed("_cut", "words")
 
 
+def word_clouds(
+    texts: DataFrame,
+    key: str,
+    text: Column,
+    lexicon: DataFrame,
+    stop_words: DataFrame,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """`key, word, occurrences, weight` for every lexicon word in a text, also where it overlaps or lies in another.
+
+    Words of one character and stop words are left out. A text's most frequent words weigh 1.
+    """
+    entries = _with_usable(lexicon, stop_words).where("is_usable").selectExpr("word", "true AS value")
+    result = pa.list_(pa.struct([("word", pa.string()), ("occurrences", pa.int64())]))
+    counted = _cut(texts, key, text, entries, _all_matches, result, max_broadcast_bytes)
+    with_most = counted.selectExpr(key, "_cut", "array_max(_cut.occurrences) AS most")
+    words = with_most.selectExpr(key, "most", "inline(_cut)")
+    return words.selectExpr(key, "word", "occurrences", "occurrences / most AS weight")
+
+
 def most_probable_cuts(
     texts: DataFrame, key: str, text: Column, lexicon: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:

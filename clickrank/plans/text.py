@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.core.scratch import materialize
-from clickrank.functions.text import is_plain_word, word_runs
+from clickrank.functions.text import is_plain_word, letter_runs, word_runs
 from clickrank.jobs import topics as jobs
-from clickrank.operators import corpus, lines, segmentation, tfidf
+from clickrank.operators import corpus, dump, lines, segmentation, tfidf
 from clickrank.operators.topics import TopicSettings
 from clickrank.plans import inputs
 from clickrank.session import spread
-from clickrank.sources import tables
+from clickrank.sources import files, tables
 from clickrank.sources.tables import load
 
 
@@ -29,6 +29,22 @@ def plain_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmentation.word_sets(articles, "news_id", text, *word_lists, keep=is_plain_word()).drop("title", "body")
 
 
+def own_tokenizer_corpus(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The raw documents as a corpus, cut into runs of letters instead of by the lexicon, and written as CSV."""
+    documents, stop_words = load(spark, data_dir, "documents"), load(spark, data_dir, "stop_words")
+    prepared = materialize(dump.as_corpus(documents, "doc_id", ["text"], stop_words, tokenizer=letter_runs))
+    files.DOCUMENT_CORPUS.write(prepared, f"{inputs.destination(spark, output)}/corpus")
+    return prepared.selectExpr("*", "regexp_count(words, '[^ ]+') AS word_count")
+
+
+def article_word_clouds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The weighted words of every site article's word cloud, saved by article as the table `word_clouds`."""
+    articles = spread(load(spark, data_dir, "site_news").select("news_id", "body"))
+    word_lists = load(spark, data_dir, "lexicon"), load(spark, data_dir, "stop_words")
+    clouds = segmentation.word_clouds(articles, "news_id", F.expr("replace(body, '?')"), *word_lists)
+    return tables.replace(clouds.sortWithinPartitions("news_id"), f"{inputs.destination(spark, output)}/word_clouds")
+
+
 def vocabulary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The topic model's vocabulary, chosen from the train corpus and saved as the table `vocabulary`."""
     chosen = corpus.train_terms(inputs.corpus_articles(spark, data_dir), load(spark, data_dir, "stop_words"))

@@ -9,6 +9,26 @@ WITH RECURSIVE {longest_matches("SELECT news_id AS id, title || '_' || body AS t
 SELECT news_id, coalesce((SELECT list(word ORDER BY word) FROM kept_words WHERE id = news_id), []) AS words
 FROM site_news"""
 
+_IS_USABLE = "length(word) > 1 AND word NOT IN (SELECT trim(word, ' ') FROM stop_words)"
+
+OWN_TOKENIZER_CORPUS = rf"""
+WITH tokens AS (SELECT DISTINCT doc_id, unnest(regexp_extract_all(text, '[\pL\pM]+')) AS word FROM documents)
+SELECT doc_id, coalesce(string_agg(word, ' ' ORDER BY word), '') AS words, count(word)::INTEGER AS word_count
+FROM documents LEFT JOIN (SELECT * FROM tokens WHERE {_IS_USABLE}) USING (doc_id) GROUP BY doc_id"""
+
+ARTICLE_WORD_CLOUDS = f"""
+WITH characters AS (
+    SELECT news_id, unnest(range(length(text))) AS start, unnest(string_split(text, '')) AS character
+    FROM (SELECT news_id, replace(body, '?', '') AS text FROM site_news)),
+openings AS (
+    SELECT news_id, string_agg(character, '') OVER (
+               PARTITION BY news_id ORDER BY start
+               ROWS BETWEEN CURRENT ROW AND (SELECT coalesce(max(length(word)), 0) FROM lexicon) FOLLOWING) AS opening
+    FROM characters)
+SELECT news_id, word, count(*) AS occurrences, count(*) / max(count(*)) OVER (PARTITION BY news_id) AS weight
+FROM (SELECT news_id, left(opening, unnest(range(1, length(opening) + 1))) AS word FROM openings)
+JOIN (SELECT word FROM lexicon WHERE {_IS_USABLE}) USING (word) GROUP BY news_id, word"""
+
 _VOCABULARIES = f"""{CORPUS},
 terms AS (
     SELECT * FROM (SELECT side, news_id, unnest({words_of("lower(words)")}) AS term FROM articles)

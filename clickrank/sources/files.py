@@ -139,6 +139,7 @@ CORPUS = Layout(
     required=("news_id", "pub_time"),
     decimal_text=("pub_time",),
 )
+DOCUMENT_CORPUS = Layout({"doc_id": "bigint", "words": "string"}, required=("doc_id",))
 USER_IDS = Layout({"user_id": "bigint"})
 RECOMMENDATIONS = Layout({"user_id": "bigint", "read_time": "bigint", "news_id": "bigint"})
 

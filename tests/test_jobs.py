@@ -1,21 +1,24 @@
 """Whole jobs: their command line, their files, reruns and restarts, and hits on held-out reads."""
 
 import json
+import math
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickrank import cli
 from clickrank.defaults import SPLIT_TIME
-from clickrank.jobs import end_to_end
-from clickrank.jobs.loading import AppDatabase
-from clickrank.plans import application, application_sql, comparison, content, content_sql, ranking
+from clickrank.jobs import end_to_end, preparation
+from clickrank.jobs.loading import ARTICLE_TABLES, RECORD_TABLES, AppDatabase
+from clickrank.plans import application, application_sql, comparison, content, content_sql, ranking, reading, text
 from clickrank.sources.database import private_database
 from clickrank.sources.tables import path_of
 from tests.comparing import assert_matches_sql, assert_rows, random_hit_rate, report_of, rows_of, run_sql
 from tests.failures import Stop, stop_once
-from tests.odd_tables import stored_rows, write_table
+from tests.odd_tables import numbered, stored_rows, write_table
 
 TEST_SIDE = "(SELECT DISTINCT ON (news_id) * FROM news_corpus WHERE side = 'test' ORDER BY line_no)"
 
@@ -95,6 +98,72 @@ def test_a_stopped_load_is_finished_and_then_adds_nothing(spark, command, odd_di
         assert rows_of(relational.read("records")) == records
 
 
+@pytest.mark.parametrize(
+    "name, stored",
+    [
+        ("load_users", ["users"]),
+        ("load_news_tables", ARTICLE_TABLES.values()),
+        ("load_read_records", RECORD_TABLES.values()),
+        ("load_recommendations", ["recommendations"]),
+    ],
+)
+def test_a_second_load_adds_nothing(spark, odd_dir, tmp_path, name, stored):
+    def load() -> list[list[tuple]]:
+        getattr(application, name)(spark, odd_dir, str(tmp_path))
+        return [rows_of(AppDatabase(spark, str(tmp_path))[table].read()) for table in stored]
+
+    first = load()
+    assert all(first) and load() == first
+
+
+def test_slates_are_written_as_csv(spark, tmp_path):
+    write_table(tmp_path, "read_log", numbered([(1, 7, 0), (1, 8, SPLIT_TIME), (1, 9, SPLIT_TIME + 60)]))
+    write_table(tmp_path, "article_vectors", [(7, SPLIT_TIME - 1, [1.0] * 8)])
+    content.blended_slates(spark, str(tmp_path), str(tmp_path))
+    expected = [f"1,{SPLIT_TIME},7", f"1,{SPLIT_TIME + 60},7", f"1,{SPLIT_TIME + 60},8"]
+    assert sorted(lines_in(tmp_path / "slates")) == expected
+
+
+def test_click_times_are_written_as_json(spark, tmp_path):
+    times = (0, SPLIT_TIME + 5, SPLIT_TIME)
+    write_table(tmp_path, "read_log", numbered((1, 7, time) for time in times))
+    reading.click_times_json(spark, str(tmp_path), str(tmp_path))
+    (line,) = map(json.loads, lines_in(tmp_path / "click_times"))
+    assert (line["user_id"], json.loads(line["payload"])) == (1, [SPLIT_TIME, SPLIT_TIME + 5])
+
+
+def test_document_vectors_are_written_one_row_each(spark, tmp_path):
+    write_table(tmp_path, "text_lines", numbered(("docs", line) for line in ("1 a a b", "2 a", "3")))
+    text.doc_lines_tfidf(spark, str(tmp_path), str(tmp_path))
+    weight = math.log(4 / 3)
+    expected = [(1, ["a", "b"], [2 * weight, 0.0]), (2, ["a"], [weight]), (3, [], [])]
+    assert_rows(spark.read.parquet(str(tmp_path / "vectors")), expected)
+
+
+def test_a_callers_tokenizer_prepares_both_the_dump_and_raw_documents(spark, tmp_path):
+    dump = write_table(tmp_path, "click_dump", [(1, 1, 7, 0, "zz-a", "the-Ab-zz", "1970年01月02日")])
+    (tmp_path / "stop.txt").write_text("the \n")
+    paths = {"lexicon": write_table(tmp_path, "lexicon", []), "stop_words": str(tmp_path / "stop.txt")}
+    at_dashes = partial(F.split, pattern="[-_]")
+    preparation.prepare_corpus(spark, at_dashes, dump=dump, form="parquet", output=str(tmp_path), **paths)
+    assert lines_in(tmp_path / "train") == ["7,Ab zz,57600"]
+
+    write_table(tmp_path, "documents", [(1, "the l'été2Été e\u0301 été"), (2, None)])
+    write_table(tmp_path, "stop_words", [("the ",)])
+    corpus = text.own_tokenizer_corpus(spark, str(tmp_path), str(tmp_path))
+    assert_rows(corpus, [(1, "e\u0301 Été été", 3), (2, "", 0)])
+    assert sorted(lines_in(tmp_path / "corpus")) == ["1,e\u0301 Été été", "2,"]
+
+
+def test_word_clouds_count_overlapping_words_and_are_saved(spark, tmp_path):
+    write_table(tmp_path, "site_news", [("1", "", None, "aa?abc", "", "", ""), ("2", "", None, "A", "", "", "")])
+    write_table(tmp_path, "lexicon", [(word, 1, "u") for word in ("a", "aa", "aab", "ab", "bc", "bcd")])
+    write_table(tmp_path, "stop_words", [(" ab",)])
+    text.article_word_clouds(spark, str(tmp_path), str(tmp_path))
+    expected = [("1", "aa", 2, 1.0), ("1", "aab", 1, 0.5), ("1", "bc", 1, 0.5)]
+    assert_rows(spark.read.parquet(str(tmp_path / "word_clouds")), expected)
+
+
 def test_front_pages_of_one_day_replace_only_that_day(command, odd_dir, tmp_path):
     options = {"articles": path_of(odd_dir, "site_news"), "output": tmp_path}
     command("front-pages", **options)
