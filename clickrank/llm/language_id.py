@@ -141,11 +141,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", model.predict(F.col("text")).alias("found")).select("doc_id", "found.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.25) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows, unchanged, whose text is in a known language with at least `min_score`.
 
-    The default rejects what has no letter and what no family claims; 0.5 also rejects many mixed and very short
-    texts. A model that knows no language cannot judge, and rejects only texts without a letter.
+    The default rejects texts without a letter, in an unknown script, or so mixed that the answer is a toss-up.
+    A model that knows no language cannot judge, and rejects only texts without a letter.
     """
     lettered = docs.where(F.col("text").rlike(_LETTER))
     return lettered.where(model.predict(F.col("text"))["score"] >= min_score) if model.families else lettered
