@@ -6,7 +6,7 @@ ever removed: when it exits, or earlier at the end of a `scope`.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -68,6 +68,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_from(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and then remove the scratch tables that it made on the way."""
+    folder = new_folder(spark, "table")
+    with scope():
+        rows = build()
+        rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
     """Materialize `rows`, and take the named SQL aggregates over them in the same pass."""
     observation = Observation()

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from clickrank.core import storage
-from clickrank.core.scratch import materialize
+from clickrank.core.scratch import materialize, scope
 from clickrank.defaults import SEED
 from clickrank.jobs.preparation import read_corpus
 from clickrank.jobs.result import JobResult, finish
@@ -28,6 +28,7 @@ def store_mixtures(articles: DataFrame, model: TopicModel, output: str) -> DataF
     return tables.replace(model.mixtures(shared_out), f"{output}/mixtures")
 
 
+@scope()
 def learn_mixtures(
     articles: DataFrame, stop_words: DataFrame, settings: TopicSettings, output: str, model_path: str | None = None
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from clickrank.core.joins import stack
-from clickrank.core.scratch import materialize
+from clickrank.core.scratch import materialize, scope
 from clickrank.defaults import HOT_SLOTS, SEED, SLATE_SIZE
 from clickrank.operators import content, evaluation, keywords, sampling, slates
 from clickrank.operators.corpus import on_side
@@ -50,7 +50,8 @@ def training_examples(train: Period, negatives: DataFrame | None = None, seed: i
 
 def fit_ranker(train: Period, negatives: DataFrame | None = None, seed: int = SEED) -> Ranker:
     """A ranker that tells the train reads from their negatives."""
-    return Ranker.fit(materialize(training_examples(train, negatives, seed).select("label", *FEATURES)))
+    with scope():
+        return Ranker.fit(materialize(training_examples(train, negatives, seed).select("label", *FEATURES)))
 
 
 def by_ranker(ranker: Ranker, train: Period, test: Period, k: int = SLATE_SIZE) -> DataFrame:
@@ -65,8 +66,9 @@ def by_nightly_ranker(train: Period, test: Period, k: int = SLATE_SIZE, seed: in
     The ranker is fitted on the train period, and sees counts and steps that are renewed every night. Only the
     user's previous article is known up to the second.
     """
-    examples = with_nightly_features(_labelled(train.reads, None, seed), train.reads, train.catalogue)
-    ranker = Ranker.fit(materialize(examples.select("label", *FEATURES)))
+    with scope():
+        examples = with_nightly_features(_labelled(train.reads, None, seed), train.reads, train.catalogue)
+        ranker = Ranker.fit(materialize(examples.select("label", *FEATURES)))
     profiles = mean_profiles(train.reads, train.catalogue)
     return rank_with_each({"picks": ranker}, test.reads, profiles, test.catalogue, k, history=train.reads)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.core.ranking import list_by
-from clickrank.core.scratch import materialize
+from clickrank.core.scratch import materialize, materialize_from
 from clickrank.defaults import SLATE_SIZE
 from clickrank.jobs.recommending import topic_periods
 from clickrank.jobs.topics import learn_mixtures
@@ -46,8 +46,8 @@ def recommender_comparison(spark: SparkSession, data_dir: str, output: str | Non
         periods = topic_periods(log.train, test, mixtures, settings.topics)
         topic, learned = run_together(
             spark,
-            lambda: materialize(recommenders.by_content(*periods)),
-            lambda: materialize(recommenders.by_nightly_ranker(*periods)),
+            lambda: materialize_from(spark, lambda: recommenders.by_content(*periods)),
+            lambda: materialize_from(spark, lambda: recommenders.by_nightly_ranker(*periods)),
         )
         return {"topic": evaluation.as_id_lists(topic), "learned": evaluation.as_id_lists(learned)}
 

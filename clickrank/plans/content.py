@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickrank.core.joins import lookup
 from clickrank.core.ranking import explode_picks
-from clickrank.core.scratch import materialize
+from clickrank.core.scratch import materialize_from
 from clickrank.functions.times import read_day
 from clickrank.jobs import recommending as jobs
 from clickrank.jobs.result import finish
@@ -51,7 +51,7 @@ def approx_content_top_five(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blended_slates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each test request's slate of three personal and two hot articles, also written as CSV in `slates`."""
-    entries = slates.entries(materialize(recommenders.blended(*inputs.periods(spark, data_dir))))
+    entries = slates.entries(materialize_from(spark, lambda: recommenders.blended(*inputs.periods(spark, data_dir))))
     files.RECOMMENDATIONS.write(entries, f"{inputs.destination(spark, output)}/slates")
     return entries.drop("score")
 
@@ -73,7 +73,7 @@ def new_user_hot_slates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slate_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the blended slate holds the article that was read."""
-    train, test = inputs.periods(spark, data_dir)
+    train, test = inputs.periods(spark, data_dir, store_test=True)
     return evaluation.hit_rate(test.reads, recommenders.blended(train, test))
 
 
@@ -87,13 +87,13 @@ def hot_baseline_hit_rate(spark: SparkSession, data_dir: str, output: str | None
 
 def slate_mix_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hit rate for every split of the five slots between personal and hot articles."""
-    train, test = inputs.periods(spark, data_dir)
+    train, test = inputs.periods(spark, data_dir, store_test=True)
     return evaluation.slate_mixes(test.reads, recommenders.by_content(train, test))
 
 
 def list_length_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How hit rate and catalogue coverage grow with the length of the content list, from 1 to 20."""
-    train, test = inputs.periods(spark, data_dir)
+    train, test = inputs.periods(spark, data_dir, store_test=True)
     return evaluation.list_lengths(test.reads, recommenders.by_content(train, test, LONGEST_LIST), LONGEST_LIST)
 
 

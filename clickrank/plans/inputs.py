@@ -1,11 +1,12 @@
 """The stored tables in the shapes that operators and file-based jobs take. No row is altered on the way."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.core.scratch import new_folder
+from clickrank.core.scratch import materialize, new_folder
 from clickrank.operators import corpus
 from clickrank.operators.profiles import Catalogue
 from clickrank.operators.reads import Holdout, holdout
@@ -20,9 +21,10 @@ def destination(spark: SparkSession, output: str | None) -> str:
     return output or new_folder(spark, "output")
 
 
-def split_log(spark: SparkSession, data_dir: str) -> Holdout:
-    """The reading log, split in time."""
-    return holdout(load(spark, data_dir, "read_log"))
+def split_log(spark: SparkSession, data_dir: str, store_test: bool = False) -> Holdout:
+    """The reading log, split in time. `store_test` joins the test reads once, for callers that scan them often."""
+    log = holdout(load(spark, data_dir, "read_log"))
+    return replace(log, test=materialize(log.test)) if store_test else log
 
 
 def catalogue(spark: SparkSession, data_dir: str) -> Catalogue:
@@ -30,9 +32,9 @@ def catalogue(spark: SparkSession, data_dir: str) -> Catalogue:
     return Catalogue.from_store(load(spark, data_dir, "article_vectors"))
 
 
-def periods(spark: SparkSession, data_dir: str) -> tuple[Period, Period]:
+def periods(spark: SparkSession, data_dir: str, store_test: bool = False) -> tuple[Period, Period]:
     """The train and the test period, both with the stored article vectors."""
-    log, articles = split_log(spark, data_dir), catalogue(spark, data_dir)
+    log, articles = split_log(spark, data_dir, store_test), catalogue(spark, data_dir)
     return Period(log.train, articles), Period(log.test, articles)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickrank.core.scratch import materialize
+from clickrank.core.scratch import materialize, scope
 from clickrank.jobs import recommending as jobs
 from clickrank.operators import keywords, recommenders
 from clickrank.operators.corpus import on_side
@@ -12,9 +12,10 @@ from clickrank.sources import tables
 
 def article_keywords(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each article's twenty heaviest TF-IDF words, saved in `article_keywords` with one folder per side."""
-    heaviest = keywords.of_articles(inputs.corpus_articles(spark, data_dir))
     path = f"{inputs.destination(spark, output)}/article_keywords"
-    return tables.replace_partitions(heaviest, path, "side", keep_others=False)
+    with scope():
+        heaviest = keywords.of_articles(inputs.corpus_articles(spark, data_dir))
+        return tables.replace_partitions(heaviest, path, "side", keep_others=False)
 
 
 def user_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +32,6 @@ def keyword_recommend(spark: SparkSession, data_dir: str, output: str | None = N
 
 def keyword_true_positives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """True positives, precision and recall of each old user's keyword list. Their sum goes to the report."""
-    log = inputs.split_log(spark, data_dir)
+    log = inputs.split_log(spark, data_dir, store_test=True)
     run = recommenders.by_keywords(inputs.corpus_articles(spark, data_dir), log.train, log.test)
     return jobs.score_keywords(run.recommendations, log.test, inputs.destination(spark, output)).rows

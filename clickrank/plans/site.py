@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickrank.core.joins import flag_members
-from clickrank.core.scratch import materialize
+from clickrank.core.scratch import materialize, scope
 from clickrank.functions.urls import CrawlScope
 from clickrank.jobs import live_site
 from clickrank.jobs import site as jobs
@@ -100,8 +100,9 @@ def live_recommendation_pages(spark: SparkSession, data_dir: str, output: str |
 
 def similar_articles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each site article's ten closest articles of the same topic, saved as the table `neighbours`."""
-    closest = similarity.neighbours(_vectors(spark, data_dir))
-    return tables.replace(closest, f"{inputs.destination(spark, output)}/neighbours")
+    path = f"{inputs.destination(spark, output)}/neighbours"
+    with scope():
+        return tables.replace(similarity.neighbours(_vectors(spark, data_dir)), path)
 
 
 def similar_articles_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:

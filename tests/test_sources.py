@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from clickrank.core import scratch
+from clickrank.core import scratch, storage
 from clickrank.defaults import DAY
 from clickrank.sources import files, incremental, replay, tables
 from clickrank.sources.daily_log import DailyLog
@@ -159,6 +159,17 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     assert os.path.isdir(kept) and not os.path.exists(passing)
 
 
+def test_the_steps_to_a_stored_result_are_released(spark):
+    steps = []
+
+    def build():
+        steps.append(scratch.materialize(spark.range(3)))
+        return steps[0].selectExpr("id * 2 AS double")
+
+    assert_rows(scratch.materialize_from(spark, build), [(0,), (2,), (4,)])
+    assert not any(storage.exists(spark, path) for path in steps[0].inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
