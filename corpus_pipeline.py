@@ -5,13 +5,14 @@ return the columns of `docs`, whichever further ones it has, and no rows give no
 processed whole. From the second stage on, a row without `doc_id` is dropped and rows that share one count as one.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.core import storage
 from clickrank.core.scratch import new_folder, scope
 from clickrank.llm import exact_dedup, language_id, queries, simhash, substring_dedup
-from clickrank.sources.tables import replace
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,14 +53,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the table `documents` of `sf_dir`, and return the last one's result.
 
-    Each stage is written to its own Parquet table in `output`, by default a scratch folder, and read from there.
+    Each stage is written to a new Parquet folder in `output`, by default a scratch folder, and read from there.
     A run that is started again with the same `output` skips the stages that were finished.
     """
     output = output or new_folder(spark, "corpus")
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        if not storage.is_finished(spark, f"{output}/{name}"):
+        attempt = min(storage.finished_in(spark, output, f"{name}-"), default=None)
+        if attempt is None:
+            attempt = f"{name}-{uuid.uuid4().hex[:8]}"
             with scope():
-                replace(stage(spark, docs, sf_dir), f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+                stage(spark, docs, sf_dir).write.parquet(f"{output}/{attempt}")
+        docs = spark.read.parquet(f"{output}/{attempt}")
     return docs
