@@ -24,7 +24,7 @@ def test_each_stage_removes_its_planted_case_and_a_second_run_skips_all(spark, s
 
     pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).collect()
     for number, name in enumerate(list(STAGES)[:4]):
-        kept = spark.read.parquet(str(tmp_path / "out" / name))
+        kept = spark.read.parquet(str(tmp_path / "out" / f"{name}-*"))
         texts = {row.doc_id: row.text for row in kept.collect()}
         assert kept.dtypes == docs.dtypes
         assert {key for key in texts if key >= 9000} == {9000, *range(9002 + number, 9004), 9004}
