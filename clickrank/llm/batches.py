@@ -12,6 +12,8 @@ from clickrank.core.arrays import portions
 
 SLICE_BYTES = 4 << 20
 
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about `limit` bytes. A longer text is never cut."""
@@ -31,7 +33,7 @@ def text_udf(function: Callable[..., pa.Array], result_type: str, limit: int = S
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings in a row, null as empty, and the boundaries between the strings."""
-    values = values.cast(pa.large_binary()).fill_null(b"")
+    values = (values.fill_null(b"") if values.null_count else values).cast(pa.large_binary())
     _, offsets, data = values.buffers()
     bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
@@ -60,6 +62,12 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(boundary)
 
 
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """A hash of each 64-bit number, by two multiplications with the golden ratio."""
+    once = values.view(np.uint64) * _GOLDEN_RATIO
+    return (once ^ once >> 32) * _GOLDEN_RATIO
+
+
 class Words:
     """The words of a batch of texts, numbered through. Words are separated by space and tab to carriage return.
 

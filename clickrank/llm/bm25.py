@@ -2,13 +2,14 @@
 
 import numpy as np
 
-from clickrank.core.arrays import expand_ranges
+from clickrank.core.arrays import expand_ranges, portions
 from clickrank.llm.batches import bounds_of, run_bounds
 
 # The usual BM25 constants: how soon repeats of a term stop counting, and how much a document's length matters.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 # The postings of a term that more than this share of the documents hold are kept as a full row.
 _DENSE_SHARE = 1 / 32
+_WORDS_AT_ONCE = 1 << 16
 
 
 class Bm25Index:
@@ -21,33 +22,42 @@ class Bm25Index:
 
     def __init__(self, terms: np.ndarray, bounds: np.ndarray):
         self._size = size = len(bounds) - 1
-        occurrences = np.sort((np.repeat(np.arange(size) << 32, np.diff(bounds)) + terms)[terms >= 0])
-        runs = run_bounds(occurrences)
-        docs, terms, repeats = occurrences[runs[:-1]] >> 32, occurrences[runs[:-1]] & 0xFFFFFFFF, np.diff(runs)
+        counted = (_count_terms(terms, bounds, some) for some in portions(np.diff(bounds), _WORDS_AT_ONCE))
+        docs, terms, repeats = map(np.concatenate, zip(*counted))
         lengths, holders = np.bincount(docs, repeats, size), np.bincount(terms)
         # A term in half of the documents weighs nothing, and one in a single document finds no other.
-        rarity = np.log((size - holders + 0.5) / (holders + 0.5)) * (holders > 1)
-        useful = np.flatnonzero((rarity > 0)[terms])
-        docs, terms, repeats = docs[useful], terms[useful], repeats[useful]
+        rarity = np.log((size - holders + 0.5) / (holders + 0.5), dtype=np.float32) * (holders > 1)
         damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / (lengths.mean() or 1))
-        weights = rarity[terms] * repeats * (SATURATION + 1) / (repeats + damping[docs])
+        weights = rarity[terms] * repeats * (SATURATION + 1) / (repeats + damping.astype(np.float32)[docs])
 
         is_dense = (holders > size * _DENSE_SHARE) & (rarity > 0)
-        dense = is_dense[terms]
+        dense = np.flatnonzero(is_dense[terms])
         self._dense_terms = (np.cumsum(is_dense) - 1)[terms[dense]]
         self._dense_bounds = bounds_of(np.bincount(docs[dense], minlength=size))
-        self._rows = np.zeros((is_dense.sum(), size), np.float32)
-        self._rows[self._dense_terms, docs[dense]] = weights[dense]
+        rows = np.zeros((is_dense.sum(), size), np.float32)
+        rows[self._dense_terms, docs[dense]] = weights[dense]
+        self._rows = list(rows)
 
-        docs, self._terms, weights = docs[~dense], terms[~dense], weights[~dense]
-        self._term_bounds = bounds_of(np.bincount(docs, minlength=size))
-        by_term = np.argsort(self._terms)
+        sparse = np.flatnonzero(((rarity > 0) & ~is_dense)[terms])
+        self._terms, self._term_bounds = terms[sparse], bounds_of(np.bincount(docs[sparse], minlength=size))
+        by_term = np.sort(self._terms.astype(np.int64) << 32 | sparse) & 0xFFFFFFFF
         self._posting_bounds = bounds_of(np.bincount(self._terms))
         self._docs, self._weights = docs[by_term], weights[by_term]
 
     def scores(self, query: int) -> np.ndarray:
         """The score of every other document for the document number `query`."""
+        scores = np.zeros(self._size, np.float32)
+        for row in self._dense_terms[self._dense_bounds[query] : self._dense_bounds[query + 1]].tolist():
+            scores += self._rows[row]
         terms = self._terms[self._term_bounds[query] : self._term_bounds[query + 1]]
         _, postings = expand_ranges(self._posting_bounds[terms], self._posting_bounds[terms + 1])
-        rows = self._dense_terms[self._dense_bounds[query] : self._dense_bounds[query + 1]]
-        return np.bincount(self._docs[postings], self._weights[postings], self._size) + self._rows[rows].sum(axis=0)
+        return scores + np.bincount(self._docs[postings], self._weights[postings], self._size)
+
+
+def _count_terms(terms: np.ndarray, bounds: np.ndarray, docs: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct terms of some documents, as (document, term, repeats)."""
+    own, sizes = terms[bounds[docs.start] : bounds[docs.stop]], np.diff(bounds[docs.start : docs.stop + 1])
+    occurrences = np.sort((np.repeat(np.arange(docs.start, docs.stop) << 32, sizes) + own)[own >= 0])
+    runs = run_bounds(occurrences)
+    distinct = occurrences[runs[:-1]]
+    return (distinct >> 32).astype(np.int32), distinct.astype(np.int32), np.diff(runs).astype(np.float32)

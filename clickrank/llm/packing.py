@@ -19,18 +19,17 @@ from tokenizers import Tokenizer
 
 from clickrank.core.ordered import running
 from clickrank.core.scratch import measured
-from clickrank.llm.batches import bounds_of, byte_strings, list_bounds, raw_bytes, text_udf
+from clickrank.llm.batches import bounds_of, byte_strings, raw_bytes, scrambled, text_udf
 from clickrank.llm.bm25 import Bm25Index
 from clickrank.llm.corpus import texts_of
-from clickrank.llm.word_encoder import WordEncoder, split_words
+from clickrank.llm.word_encoder import ID_TYPE, WordEncoder, split_words
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 # A document takes up this many bytes of a shard beside its text, which bounds a shard of empty texts too.
 _ROW_BYTES = 256
-_SHARDS_PER_TASK = 8
+_SHARDS_PER_TASK = 16
 _STEM_BYTES = 8
-_STEM_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def pack_documents(
@@ -112,8 +111,8 @@ def _least_stems(texts: pa.Array) -> pa.Array:
     data, bounds = raw_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", " " * _STEM_BYTES))
     edges = np.flatnonzero(np.diff(data > 0x20, prepend=False))
     starts = edges[::2][edges[1::2] - edges[::2] >= _STEM_BYTES]
-    stems = np.ndarray(len(data) - _STEM_BYTES + 1, "<u8", data, strides=(1,))[starts] * _STEM_MIXER
-    hashes = np.append((stems ^ stems >> 32) * _STEM_MIXER, np.iinfo(np.uint64).max)
+    stems = np.ndarray(len(data) - _STEM_BYTES + 1, "<u8", data, strides=(1,))[starts]
+    hashes = np.append(scrambled(stems), np.iinfo(np.uint64).max)
     firsts = np.searchsorted(starts, bounds)
     return pa.array(np.where(np.diff(firsts), np.minimum.reduceat(hashes, firsts[:-1]), 0).view(np.int64))
 
@@ -121,12 +120,14 @@ def _least_stems(texts: pa.Array) -> pa.Array:
 def _pack_shard(shard: pa.Table, encoder: WordEncoder, end_id: int, window: int) -> pa.Table:
     texts = shard["text"].combine_chunks()
     words, word_bounds = split_words(texts)
-    encoded = encoder.encode(texts, words, word_bounds)
-    bounds = list_bounds(encoded)
-    ids = np.insert(encoded.flatten().to_numpy().astype("<u4", copy=False), bounds[1:], end_id)
-    lengths = np.diff(bounds) + 1
-
-    index = Bm25Index(_terms(words), word_bounds)
+    encoded = encoder.encode(texts, words, word_bounds).cast(pa.binary())
+    ids, bounds = raw_bytes(pc.binary_join_element_wise(encoded, b"", np.array(end_id, ID_TYPE).tobytes()))
+    lengths = np.diff(bounds) // ID_TYPE.itemsize
+
+    terms = _terms(words)
+    # Arrow would keep the memory that it has used so far, beside what NumPy now takes.
+    pa.default_memory_pool().release_unused()
+    index = Bm25Index(terms, word_bounds)
     docs, starts, sizes, sequences, offsets = np.array(list(fill_windows(lengths.tolist(), index, window))).T
     # In the order of the documents, the pieces are consecutive stretches of the ids.
     order = np.lexsort((starts, docs))
@@ -138,7 +139,7 @@ def _pack_shard(shard: pa.Table, encoder: WordEncoder, end_id: int, window: int)
         "sequence_id": (shard["shard"][0].as_py() << 32) + sequences,
         "offset": offsets,
     }
-    stretches = byte_strings(ids, bounds_of(sizes[order])).cast(pa.binary())
+    stretches = byte_strings(ids, bounds_of(sizes[order]) * ID_TYPE.itemsize).cast(pa.binary())
     return pa.table(pieces).take(order).append_column("ids", stretches)
 
 

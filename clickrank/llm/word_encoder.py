@@ -1,71 +1,99 @@
-"""Token ids from the `tokenizers` library, asking it for each distinct word once where that is exact."""
+"""Token ids from the `tokenizers` library, asking it for each distinct word once where that is exact.
+
+Ids are held as binary values of little-endian unsigned 32-bit numbers, which Arrow gathers fastest.
+"""
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from clickrank.llm.batches import list_bounds, text_slices
+from clickrank.llm.batches import bounds_of, byte_strings, list_bounds, raw_bytes, text_slices
+
+ID_TYPE = np.dtype("<u4")
 
-_IDS = pa.list_(pa.uint32())
 _CALL_BYTES = 8 << 10
-_REMEMBERED_WORDS = 1_000_000
-# A made-up text with every kind of whitespace, which shows whether a tokenizer looks across it.
-_PROBE = " It's  the\tend,\nof\x0bthe\x0c12th\r\nday. Ça va ? "
-# Many words go through the tokenizer in one call, with this rare word between them.
-_SEPARATOR = "\x01"
+_REMEMBERED_PARTS = 2_000_000
+# A plain word is Latin, Greek or Cyrillic letters, perhaps followed by some of these marks. The dotted capital I
+# is left out, because its lower case ends in an accent that is no letter.
+_LETTERS = "^[A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ωЀ-ҁ]+$"
+_TRAILING_MARKS = '!"#$%&)*,.:;?'
+# A made-up text that shows whether a tokenizer minds whitespace or case, or joins words to their marks.
+_PROBE = " It's  THE\tend,\nof\x0bthe\x0c12th\r\nDay... Ça va ? " + " ".join(f"Né{mark}" for mark in _TRAILING_MARKS)
 
 
 class WordEncoder:
     """Encodes texts exactly as `tokenizer.encode(text, add_special_tokens=False)` does.
 
-    If the tokenizer drops whitespace, the ids of a text are those of its words in a row. The encoder then
-    remembers the ids of a bounded number of words. Any other tokenizer is given whole texts.
+    A tokenizer that drops whitespace, folds case and marks word ends encodes a text as the letters and the marks of
+    its words, one after the other. The encoder then remembers the ids of a bounded number of such parts. Any other
+    tokenizer is given whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer
-        whole, self._separator, *parts = self._each([_PROBE, _SEPARATOR, *_PROBE.split()])
-        self._by_word = whole == sum(parts, [])
-        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], _IDS)
+        self._known_parts, self._known_ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
+        suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        probe = pa.array([_PROBE])
+        self._by_word = bool(suffix) and self._from_words(*split_words(probe)).equals(self._each(probe))
 
-    def encode(self, texts: pa.Array, words: pa.DictionaryArray, bounds: np.ndarray) -> pa.ListArray:
+    def encode(self, texts: pa.Array, words: pa.DictionaryArray, bounds: np.ndarray) -> pa.Array:
         """The ids of each text, given the `words` and `bounds` that `split_words` makes of the texts."""
-        if not self._by_word:
-            parts = text_slices(texts, _CALL_BYTES)
-            return pa.concat_arrays([pa.array(self._each(texts[part].to_pylist()), _IDS) for part in parts])
-        encoded = self._of_distinct(words.dictionary).take(words.indices)
-        return pa.ListArray.from_arrays(encoded.offsets.take(bounds), encoded.values)
-
-    def _of_distinct(self, words: pa.Array) -> pa.ListArray:
-        places = pc.index_in(self._known_words, words)
-        numbers = np.full(len(words), -1)
+        return self._from_words(words, bounds) if self._by_word else self._each(texts)
+
+    def _from_words(self, words: pa.DictionaryArray, bounds: np.ndarray) -> pa.Array:
+        distinct, letters = words.dictionary, pc.ascii_rtrim(words.dictionary, _TRAILING_MARKS)
+        is_plain = pc.match_substring_regex(letters, _LETTERS)
+        data, word_bounds = raw_bytes(pc.if_else(is_plain, pc.ascii_lower(distinct), distinct))
+        cuts = np.repeat(word_bounds, 2)[:-1]
+        cuts[1::2] += pc.if_else(is_plain, pc.binary_length(letters), pc.binary_length(distinct)).to_numpy()
+        parts = byte_strings(data, cuts).cast(pa.string()).dictionary_encode()
+        of_words = _joined(self._of_parts(parts.dictionary).take(parts.indices), np.arange(0, len(cuts), 2))
+        return _joined(of_words.take(words.indices), bounds)
+
+    def _of_parts(self, parts: pa.Array) -> pa.Array:
+        places = pc.index_in(self._known_parts, parts)
+        numbers = np.full(len(parts), -1)
         numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
-        new = words.filter(numbers < 0)
-        numbers[numbers < 0] = len(self._known_words) + np.arange(len(new))
-        new_ids = (self._together(new[part].to_pylist()) for part in text_slices(new, _CALL_BYTES))
-        all_ids = pa.concat_arrays([self._known_ids, *new_ids])
-        if len(self._known_words) < _REMEMBERED_WORDS:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), all_ids
+        new = np.flatnonzero(numbers < 0)
+        is_letters = pc.match_substring_regex(parts.take(new), _LETTERS).to_numpy(zero_copy_only=False)
+        plain, others = parts.take(new[is_letters]), parts.take(new[~is_letters])
+        numbers[np.append(new[is_letters], new[~is_letters])] = len(self._known_parts) + np.arange(len(new))
+        of_plain = (self._together(plain[some]) for some in text_slices(plain, _CALL_BYTES))
+        all_ids = pa.concat_arrays([self._known_ids, *of_plain, self._each(others)])
+        if len(self._known_parts) < _REMEMBERED_PARTS:
+            self._known_parts, self._known_ids = pa.concat_arrays([self._known_parts, plain, others]), all_ids
         return all_ids.take(numbers)
 
-    def _together(self, words: list[str]) -> pa.ListArray:
-        if len(self._separator) == 1:
-            ids = np.array(self._each([f" {_SEPARATOR} ".join([*words, ""])])[0], np.uint32)
-            ends = np.flatnonzero(ids == self._separator[0])
-            if len(ends) == len(words):
-                return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
-        return pa.array(self._each(words), _IDS)
+    def _together(self, words: pa.Array) -> pa.Array:
+        """Encode many words as one text, which is faster, and tell them apart by their word ends."""
+        (encoding,) = self._tokenizer.encode_batch_fast([" ".join(words.to_pylist())], add_special_tokens=False)
+        ids = np.array(encoding.ids, ID_TYPE)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return byte_strings(ids, np.append(0, ends)) if len(ends) == len(words) else self._each(words)
 
-    def _each(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _each(self, texts: pa.Array) -> pa.Array:
+        encoded = []
+        for some in text_slices(texts, _CALL_BYTES):
+            encodings = self._tokenizer.encode_batch_fast(texts[some].to_pylist(), add_special_tokens=False)
+            ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+            encoded.append(byte_strings(ids, bounds_of(list(map(len, encodings)))))
+        return pa.concat_arrays(encoded)
 
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """What lies between ASCII whitespace in all texts, in a row, and the boundaries of the texts in that row."""
     lists = pc.ascii_split_whitespace(texts.cast(pa.string()))
     return lists.flatten().dictionary_encode(), list_bounds(lists)
+
+
+def _joined(values: pa.Array, bounds: np.ndarray) -> pa.Array:
+    data, value_bounds = raw_bytes(values)
+    return byte_strings(data, value_bounds[bounds])

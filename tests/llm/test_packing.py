@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -14,6 +15,7 @@ from clickrank.llm.batches import bounds_of
 from clickrank.llm.bm25 import Bm25Index
 from clickrank.llm.packing import PIECES, fill_windows, pack_documents, padded_sequences
 from clickrank.llm.unigram import tokenizer_file
+from clickrank.llm.word_encoder import WordEncoder, split_words
 from tests.comparing import assert_rows, rows_of
 from tests.llm.samples import ODD_TEXTS, prose, table, with_clashing_columns
 
@@ -75,10 +77,20 @@ def test_the_best_neighbours_fill_a_window_and_the_rest_seeds_the_next():
     ]
 
 
+def test_encoding_by_words_is_exact_next_to_any_character():
+    tokenizer = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    encoder = WordEncoder(tokenizer)
+    for template in ("Ab{0}. {0}, {0}", "{0}a!? A{0}b ab.{0}"):
+        texts = [template.format(chr(code)) for code in range(0x2100)]
+        encoded = encoder.encode(pa.array(texts), *split_words(pa.array(texts)))
+        assert encoded.to_pylist() == [packed(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+
+
 @pytest.mark.parametrize("tokenizer_name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 def test_odd_documents_are_packed_whole(spark, tokenizer_name):
     chance = random.Random(1)
     ordinary = [prose(chance, chance.randrange(60), 300) for _ in range(150)]
+    ordinary += ["".join(chance.choices("aSt'ÉİΣж\u0301中9.,!<|>   ", k=400)) for _ in range(40)] + ["<|ENDOFTEXT|>."]
     texts = dict(enumerate([*ODD_TEXTS, *ordinary, *["the same copy"] * 80, prose(chance, 20_000)], -3))
     docs = with_clashing_columns(table(spark, [*texts.items(), (4, texts[4]), (None, "unnamed")]))
     pieces = pack_documents(docs, tokenizer_file(tokenizer_name), 2, window=100, shard_bytes=8000).collect()
