@@ -13,12 +13,13 @@ third of all documents loads its bucket no more than one that is in every batch.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.core.arrays import expand_ranges
@@ -29,6 +30,7 @@ from clickrank.llm.batches import (
     list_bounds,
     raw_bytes,
     run_bounds,
+    scrambled,
     text_slices,
     text_udf,
 )
@@ -46,11 +48,13 @@ DIFFERENCE_COVERS = {
     57: (0, 1, 3, 13, 32, 36, 43, 52),
 }
 
+BUCKET_BYTES = 32 << 20
+
 _BLOCKS = "bucket int, keys binary, doc_ids binary, places binary"
 _HITS = "doc_id bigint, hits array<int>"
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 13, bucket_bytes: int = 32 << 20) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 13, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Cut every word that lies in `window` consecutive words which a document with a smaller id holds too.
 
     Words are compared unchanged, and windows are judged on the input. Repeats within one document stay. A word is
@@ -67,6 +71,24 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, bucket_bytes: in
     Returns:
         Per document: `doc_id`, the remaining `text`, `n_words` before the cut and `n_removed`.
     """
+    marked, cut = _marked(texts_of(docs), window, bucket_bytes)
+    return marked.select("doc_id", cut).select("doc_id", "cut.*")
+
+
+def trim_documents(docs: DataFrame, window: int = 13, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """The documents with all of their columns and the text that `remove_repeated_passages` leaves.
+
+    A document that loses all of its words is dropped.
+    """
+    docs = one_row_per_id(docs)
+    marked, cut = _marked(texts_of(docs), window, bucket_bytes)
+    others = docs.drop("text").selectExpr("bigint(doc_id) AS doc_id", "struct(*) AS others")
+    left = marked.join(others, "doc_id").select("others", cut).where("cut.n_removed < greatest(cut.n_words, 1)")
+    return same_columns(left.select("others.*", "cut.text"), docs)
+
+
+def _marked(texts: DataFrame, window: int, bucket_bytes: int) -> tuple[DataFrame, Column]:
+    """The texts with the `hits` of their repeated windows, and the column `cut` that is computed from both."""
     if window < 1:
         raise ValueError("A window needs at least one word.")
     period = max(size for size in DIFFERENCE_COVERS if 2 * size <= window + 1)
@@ -87,25 +109,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, bucket_bytes: in
         repeated = windows.like_hits(words, hits, np.ones(len(words.owners), bool))
         return _cut_words(texts, words, _within(repeated, repeated + window, len(words.owners)))
 
-    texts = texts_of(docs)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(task_count(docs.sparkSession), math.ceil(size / bucket_bytes))
+    buckets = max(task_count(texts.sparkSession), math.ceil(size / bucket_bytes))
     texts = texts.repartition(buckets, "doc_id")
     shared_anchors = anchors.hits(texts, at_cover, buckets)
     repeated_windows = windows.hits(texts.join(shared_anchors, "doc_id"), around_shared_anchors, buckets)
     result = text_udf(cut, "text string, n_words bigint, n_removed bigint")("text", F.ifnull("hits", F.array()))
-    marked = texts.join(repeated_windows, "doc_id", "left")
-    return marked.select("doc_id", result.alias("cut")).select("doc_id", "cut.*")
-
-
-def trim_documents(docs: DataFrame, window: int = 13) -> DataFrame:
-    """The documents with all of their columns and the text that `remove_repeated_passages` leaves.
-
-    A document that loses all of its words is dropped.
-    """
-    docs = one_row_per_id(docs)
-    left = remove_repeated_passages(docs, window).where("n_removed = 0 OR n_removed < n_words")
-    return same_columns(docs.drop("text").join(left.select("doc_id", "text"), "doc_id"), docs)
+    return texts.join(repeated_windows, "doc_id", "left"), result.alias("cut")
 
 
 @dataclass(frozen=True)
@@ -129,9 +139,9 @@ class _Phrases:
 
         # What a batch settles depends on its rows, so a repeated task must cut the same batches.
         blocks = texts.sortWithinPartitions("doc_id").mapInArrow(deal, _BLOCKS)
-        found = blocks.repartitionById(buckets, "bucket").mapInArrow(self._compare, _HITS)
-        by_document = found.repartition(buckets, "doc_id").groupBy("doc_id")
-        return by_document.agg(F.flatten(F.collect_list("hits")).alias("hits")).hint("merge")
+        found = blocks.repartitionById(buckets, "bucket").mapInArrow(partial(self._compare, buckets=buckets), _BLOCKS)
+        by_document = found.repartitionById(buckets, "bucket").mapInArrow(self._gather, _HITS)
+        return by_document.repartition(buckets, "doc_id").hint("merge")
 
     def like_hits(self, words: Words, hits: pa.ListArray, chosen: np.ndarray) -> np.ndarray:
         """The first words of all `chosen` phrases that equal one of the hits of their document."""
@@ -167,19 +177,26 @@ class _Phrases:
         sent = np.sort(order[earliest[np.searchsorted(earliest, bounds[:-1])]])
         yield _pack(hashes[sent, 0], buckets, hashes[sent, 1].astype(self.key_type), doc_ids[sent], places[sent])
         settled = np.sort(order[is_hit])
-        yield _pack(doc_ids[settled] + owners[settled], buckets, None, doc_ids[settled], places[settled])
-
-    def _compare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The hits of one bucket."""
-        waiting = []
-        for batch in batches:
-            yield _by_document(*self._unpack(batch.filter(batch["keys"].is_null()))[1:])
-            waiting.append(self._unpack(batch.filter(batch["keys"].is_valid())))
-        if waiting:
-            keys, doc_ids, places = map(np.concatenate, zip(*waiting))
+        yield _pack_hits(doc_ids[settled], places[settled], buckets)
+
+    def _compare(self, batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+        """The hits among the phrases of one bucket and the settled ones, in blocks for their documents' buckets."""
+        if received := list(batches):
+            blocks = pa.concat_batches(received)
+            keys, doc_ids, places = self._unpack(blocks.filter(blocks["keys"].is_valid()))
             order = np.argsort(keys)
-            found = order[self._judged(run_bounds(keys[order]), doc_ids[order])[0]]
-            yield _by_document(doc_ids[found], places[found])
+            found = np.sort(order[self._judged(run_bounds(keys[order]), doc_ids[order])[0]])
+            yield _pack_hits(doc_ids[found], places[found], buckets)
+            yield blocks.filter(blocks["keys"].is_null())
+
+    def _gather(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row of hits for each document of a bucket."""
+        if received := list(batches):
+            _, doc_ids, places = self._unpack(pa.concat_batches(received))
+            order = np.lexsort((places, doc_ids))
+            bounds = run_bounds(doc_ids[order])
+            hits = pa.ListArray.from_arrays(bounds, places[order])
+            yield pa.record_batch({"doc_id": doc_ids[order[bounds[:-1]]], "hits": hits})
 
     def _unpack(self, blocks: pa.RecordBatch) -> list[np.ndarray]:
         types = {"keys": self.key_type, "doc_ids": np.int64, "places": np.int32}
@@ -199,11 +216,8 @@ def _pack(
     return pa.record_batch(block)
 
 
-def _by_document(doc_ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(doc_ids)
-    bounds = run_bounds(doc_ids[order])
-    hits = pa.ListArray.from_arrays(bounds, places[order])
-    return pa.record_batch({"doc_id": doc_ids[order[bounds[:-1]]], "hits": hits})
+def _pack_hits(doc_ids: np.ndarray, places: np.ndarray, buckets: int) -> pa.RecordBatch:
+    return _pack(scrambled(doc_ids) >> 32, buckets, None, doc_ids, places)
 
 
 def _within(starts: np.ndarray, stops: np.ndarray, count: int) -> np.ndarray:
