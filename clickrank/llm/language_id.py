@@ -76,9 +76,10 @@ class LanguageModel:
         if len(sizes) < 2:
             return cls(grouped, np.zeros((0, 1 << _FEATURE_BITS), np.float32))
 
-        machines = _samples(examples, sizes, contests(grouped), sample_size).groupBy("contest")
-        fitted = machines.applyInArrow(_fit_machine, "contest int, weights array<float>").toArrow().sort_by("contest")
-        return cls(grouped, np.stack(fitted["weights"].to_numpy()))
+        sides = contests(grouped)
+        dealt = _samples(examples, sizes, sides, sample_size).repartitionById(len(sides), "contest")
+        fitted = dealt.groupBy("contest").applyInArrow(_fit_machine, "contest int, weights array<float>")
+        return cls(grouped, np.stack(fitted.toArrow().sort_by("contest")["weights"].to_numpy()))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as one JSON file."""
