@@ -9,6 +9,8 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from clickrank.core import storage
 
 _made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
+_making_root = Lock()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -26,8 +29,13 @@ def shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="clickrank-"))
-    return context.getCheckpointDir()
+    with _making_root:
+        return f"file://{_own_root().name}"
+
+
+@cache
+def _own_root() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="clickrank-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
