@@ -96,7 +96,7 @@ def test_links_after_odd_markup_are_kept(spark, odd_pages):
     assert_rows(site.crawl_depths(spark, odd_pages).where("depth > 0"), [(url(n), n + 1, True) for n in range(5)])
 
 
-def test_a_query_string_is_not_taken_for_a_character_reference(spark, tmp_path):
+def test_a_query_string_is_not_taken_for_an_entity(spark, tmp_path):
     write_table(tmp_path, "crawl_pages", [(1, FRONT, at(0), links(f"{url(1)}?a&copy=1&region=2&amp;b=&#51;"))])
     assert_rows(site.crawl_frontier(spark, str(tmp_path)).select("url"), [(f"{url(1)}?a&copy=1&region=2&b=3",)])
 

@@ -1,6 +1,7 @@
 """The building blocks stay right, and stay parallel, when one key holds most of the rows."""
 
 import random
+import re
 from collections import defaultdict
 
 import pyarrow as pa
@@ -111,8 +112,10 @@ def test_searches_use_only_equality_joins_in_every_step(spark, small_dir, capsys
     monkeypatch.setattr(DataFrameWriter, "parquet", explained)
     query(spark, small_dir).explain()
     plans = capsys.readouterr().out
-    assert plans.count("== Physical Plan ==") > 1
-    assert "CartesianProduct" not in plans and "NestedLoop" not in plans and "SinglePartition" not in plans
+    stored_steps, _, last_step = plans.rpartition("== Physical Plan ==")
+    assert stored_steps and "CartesianProduct" not in plans and "NestedLoop" not in plans
+    # On the way, one task may add up the totals of the others.
+    assert "SinglePartition" not in re.sub(r"SinglePartition.*\n.*Aggregate\(keys=\[\]", "", stored_steps) + last_step
 
 
 def test_term_weights_shuffle_whole_documents_only(spark, small_dir, capsys):

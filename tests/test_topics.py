@@ -9,7 +9,7 @@ import pytest
 
 from clickrank.core import storage
 from clickrank.jobs.topics import compare_topic_counts
-from clickrank.operators.topics import TopicModel, TopicSettings
+from clickrank.operators.topics import TermCounts, TopicModel, TopicSettings
 from clickrank.plans import inputs, text
 from clickrank.plans.text_sql import COUNT_VECTORS
 from clickrank.sources.tables import load
@@ -74,6 +74,18 @@ def test_a_sweep_reuses_its_saved_models_unless_half_replaced(spark, themed_dir,
         TopicModel.load(spark, f"{tmp_path}/topics_4")
 
 
+def test_a_model_does_not_depend_on_the_cluster_and_keeps_its_settings(spark, themed_dir, tmp_path, configure):
+    articles, stop_words = inputs.corpus_articles(spark, themed_dir), load(spark, themed_dir, "stop_words")
+    settings, described = TopicSettings(iterations=3, partitions=2), []
+    for shuffle_partitions in (1, 7):
+        configure("spark.sql.shuffle.partitions", shuffle_partitions)
+        model = TopicModel.fit(TermCounts.of(articles, stop_words), settings)
+        described.append(model.top_terms(spark))
+    assert_rows(described[0], rows_of(described[1]))
+    model.save(spark, str(tmp_path))
+    assert TopicModel.load(spark, str(tmp_path)).settings == settings
+
+
 def test_a_corpus_without_vocabulary_has_no_topics(spark, tmp_path):
     write_table(tmp_path, "news_corpus", [(1, "train", 1, "alone", 0), (2, "test", 2, None, 0)])
     write_table(tmp_path, "stop_words", [])
