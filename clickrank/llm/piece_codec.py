@@ -1,12 +1,15 @@
 """SentencePiece encoding and decoding as column functions. Decoding an encoded text gives exactly that text."""
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.core.arrays import portions
-from clickrank.llm.batches import SLICE_BYTES, bounds_of, byte_strings, list_bounds, raw_bytes, text_udf
+from clickrank.llm.batches import SLICE_BYTES, bounds_of, byte_strings, list_bounds, raw_bytes, text_slices, text_udf
 from clickrank.llm.tries import PrefixTrie
 from clickrank.llm.unigram import Vocabulary
 
@@ -17,13 +20,7 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
     A character without a piece becomes its UTF-8 bytes, and so does a literal space marker, which would
     otherwise come back as a space. Of equal cuts, the longer last piece wins. Null and empty texts have no ids.
     """
-
-    def of_texts(texts: pa.Array) -> pa.Array:
-        pre_tokens, bounds = vocabulary.pre_tokens(texts)
-        encoded = _best_pieces(pre_tokens.dictionary, vocabulary).take(pre_tokens.indices)
-        return pa.ListArray.from_arrays(encoded.offsets.take(bounds), encoded.values)
-
-    return text_udf(of_texts, "array<int>")(text)
+    return text_udf(partial(_encoded, vocabulary=vocabulary), "array<int>")(text)
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -32,18 +29,10 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     Control ids spell nothing. Unknown, null and impossible ids spell " ⁇ ", bytes that are no UTF-8 become
     U+FFFD, and a null array gives the empty text.
     """
-    surfaces, unknown_id = vocabulary.surfaces, vocabulary.unknown_id
-
-    def spell(lists: pa.Array) -> pa.Array:
-        numbers = lists.flatten().fill_null(unknown_id).to_numpy()
-        impossible = (numbers < 0) | (numbers >= len(surfaces))
-        data, bounds = raw_bytes(surfaces.take(np.where(impossible, unknown_id, numbers)))
-        spelled = byte_strings(data, bounds[list_bounds(lists)]).to_pylist()
-        return pa.array([one.removeprefix(b" ").decode(errors="replace") for one in spelled], pa.string())
 
     def of_lists(lists: pa.Array) -> pa.Array:
         parts = portions(np.diff(list_bounds(lists)), SLICE_BYTES // 4)
-        return pa.concat_arrays([spell(lists[part]) for part in parts])
+        return pa.concat_arrays([_decoded(lists[part], vocabulary) for part in parts])
 
     return F.arrow_udf(of_lists, "string")(ids)
 
@@ -58,6 +47,39 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("text", decode(F.col("ids"), vocabulary))
 
 
+def round_trips(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Encode every row and decode it again in one pass, which shows that a vocabulary loses nothing of a corpus.
+
+    Repeated rows and null ids are carried along, other columns are ignored, and no rows give no rows.
+
+    Returns:
+        Per row: `doc_id`, `text_sha256` of the text (null as empty), its `ids`, and the `decoded` text.
+    """
+
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+            ids = _encoded(part["text"], vocabulary)
+            encoded = part.drop_columns("text").append_column("ids", ids)
+            yield encoded.append_column("decoded", _decoded(ids, vocabulary))
+
+    digested = docs.selectExpr("bigint(doc_id) AS doc_id", "sha2(ifnull(text, ''), 256) AS text_sha256", "text")
+    return digested.mapInArrow(there_and_back, "doc_id bigint, text_sha256 string, ids array<int>, decoded string")
+
+
+def _encoded(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    pre_tokens, bounds = vocabulary.pre_tokens(texts)
+    encoded = _best_pieces(pre_tokens.dictionary, vocabulary).take(pre_tokens.indices)
+    return pa.ListArray.from_arrays(encoded.offsets.take(bounds), encoded.values)
+
+
+def _decoded(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    numbers = lists.flatten().fill_null(vocabulary.unknown_id).to_numpy()
+    impossible = (numbers < 0) | (numbers >= len(vocabulary.surfaces))
+    data, bounds = raw_bytes(vocabulary.surfaces.take(np.where(impossible, vocabulary.unknown_id, numbers)))
+    spelled = byte_strings(data, bounds[list_bounds(lists)]).to_pylist()
+    return pa.array([one.removeprefix(b" ").decode(errors="replace") for one in spelled], pa.string())
+
+
 def _best_pieces(pre_tokens: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """Follow the best paths of distinct pre-tokens back from their ends."""
     trie = PrefixTrie(pre_tokens)

@@ -32,10 +32,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Every document's piece `ids`, and whether decoding them gives its text back (null as empty)."""
     vocabulary = Vocabulary(tokenizer_file(PIECE_MODEL, tokenizer_dir))
     docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    encoded = piece_codec.encode_documents(docs, vocabulary).selectExpr(
-        "doc_id", "ids", "sha2(ifnull(text, ''), 256) AS text_sha256"
-    )
-    decoded = piece_codec.decode_documents(encoded, vocabulary).withColumn("decoded_sha256", F.sha2("text", 256))
+    decoded = piece_codec.round_trips(docs, vocabulary).withColumn("decoded_sha256", F.sha2("decoded", 256))
     return decoded.selectExpr(
         "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "decoded_sha256", "decoded_sha256 = text_sha256 AS round_trip"
     )

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from clickrank.llm import queries
-from clickrank.llm.piece_codec import decode_documents, encode_documents
+from clickrank.llm.piece_codec import decode_documents, encode_documents, round_trips
 from clickrank.llm.token_counts import count_tokens, token_totals
 from clickrank.llm.tries import DoubleArray, PrefixTrie
 from clickrank.llm.unigram import SCORE_UNIT, Vocabulary, tokenizer_file
@@ -71,11 +71,13 @@ def test_a_prefix_trie_has_one_node_per_prefix(keys):
 
 
 def test_encoding_finds_the_best_pieces_and_decodes_to_the_text(spark, vocabulary, best_cuts):
-    encoded = encode_documents(with_clashing_columns(table(spark, enumerate(TEXTS))), vocabulary)
+    docs = with_clashing_columns(table(spark, enumerate(TEXTS)))
+    encoded = encode_documents(docs, vocabulary)
     decoded = decode_documents(encoded.drop("text"), vocabulary)
     assert set(decoded.columns) == {"doc_id", "text", *CLASHING}
     expected = [(number, ids, text or "") for number, (ids, text) in enumerate(zip(best_cuts, TEXTS))]
     assert_rows(decoded.select("doc_id", "ids", "text"), expected)
+    assert_rows(round_trips(docs, vocabulary).select("doc_id", "ids", "decoded"), expected)
 
 
 def test_a_unigram_model_is_encoded_as_its_own_library_does(spark, vocabulary, small_dir, tmp_path):
@@ -120,7 +122,7 @@ def test_repeated_rows_and_null_keys_are_counted_and_encoded(spark, vocabulary):
 
 def test_no_rows_give_no_rows(spark, vocabulary):
     docs = table(spark, [])
-    assert not rows_of(count_tokens(docs, vocabulary))
+    assert not rows_of(count_tokens(docs, vocabulary)) and not rows_of(round_trips(docs, vocabulary))
     assert not rows_of(decode_documents(encode_documents(docs, vocabulary), vocabulary))
 
 
