@@ -109,7 +109,8 @@ def near_copy_vectors(
 
 def audit_recall(nodes: DataFrame, link_counts: DataFrame, threshold: float, audit_size: int) -> float:
     """The share of the links of `audit_size` nodes that was found: the lower of the total and the mean per node."""
-    probes = nodes.select("node", "scope", "unit").orderBy(F.xxhash64("node")).limit(audit_size).toArrow()
+    thinned = nodes.where(F.pmod(F.xxhash64("node"), F.lit(nodes.count() + 1)) < 2 * audit_size)
+    probes = thinned.select("node", "scope", "unit").orderBy(F.xxhash64("node")).limit(audit_size).toArrow()
     scopes = _by_scope(probes, probes["scope"])
     shared = nodes.sparkSession.sparkContext.broadcast(
         {scope: (part["node"].to_numpy(), unit_matrix(part["unit"])) for scope, part in scopes}

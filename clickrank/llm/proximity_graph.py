@@ -6,7 +6,7 @@ a batch advance together.
 
 import numpy as np
 
-from clickrank.core.arrays import chunks, true_entries
+from clickrank.core.arrays import chunks, matches, true_entries
 from clickrank.llm.batches import run_bounds
 
 _ENTRY_POINTS = 8
@@ -112,27 +112,30 @@ def greedy_search(
 def range_search(units: np.ndarray, graph: np.ndarray, starts: np.ndarray, width: int, reach: float) -> np.ndarray:
     """Which vectors each vector finds with a cosine of at least `reach`, as a boolean matrix.
 
-    A greedy search from the medoids and the vector's own place leads into the range. From there the search has no
-    width: every vector in range is expanded, so a vector may have any number of partners.
+    A greedy search from the medoids and the vector's own place leads into the range. From its results on, the search
+    has no width: every vector in range is expanded, so a vector may have any number of partners. Edges are then
+    also followed backwards, because in a crowd of near copies nearly all of them point at a few central ones.
     """
     size = len(units)
+    sources, places = true_entries(graph < size)
+    targets = graph[sources, places]
+    sources, targets = np.divmod(np.union1d(sources * size + targets, targets * size + sources), size)
     found = np.zeros((size, size), bool)
     for queries in chunks(size):
         own = np.where(np.isin(queries, starts), size, queries)
         entries = np.column_stack([np.tile(starts, (len(own), 1)), own])
         beam, closeness = greedy_search(units, graph, queries, entries, width)
-        rows, places = true_entries(closeness >= reach)
-        reached = beam[rows, places]
-        tried = np.zeros((len(queries), size + 1), bool)
-        tried[rows, reached] = tried[:, size] = True
+        rows, places = true_entries(beam < size)
+        reached, tried = beam[rows, places], np.zeros((len(queries), size), bool)
+        tried[rows, reached], found[queries[rows], reached] = True, closeness[rows, places] >= reach
         while len(rows):
-            found[queries[rows], reached] = True
-            offered = np.zeros_like(tried)
-            offered[rows[:, None], graph[reached]] = True
+            offered, (walkers, edges) = np.zeros_like(tried), matches(sources, reached)
+            offered[rows[walkers], targets[edges]] = True
             rows, reached = true_entries(offered & ~tried)
             tried |= offered
             close = pair_cosines(units, queries[rows], reached) >= reach
             rows, reached = rows[close], reached[close]
+            found[queries[rows], reached] = True
     return found
 
 

@@ -20,7 +20,8 @@ def planted(seed: int, crowd: int, dimensions: int = 32) -> np.ndarray:
     base = chance.normal(size=(900, dimensions))
     noise = chance.normal(size=(300, dimensions)) * chance.uniform(0, 0.45, (300, 1))
     near = base[chance.integers(0, 150, 300)] + noise
-    vectors = np.vstack([base, near, base[-1] + 0.12 * chance.normal(size=(crowd, dimensions))])
+    spreads = chance.uniform(0.02, 0.2, (crowd, 1))
+    vectors = np.vstack([base, near, base[-1] + spreads * chance.normal(size=(crowd, dimensions))])
     return chance.permutation(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
 
 
