@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OPEN, OPENED, BREAK, CLOSE = '<turn role="', '">', "<break/>", "</turn>\n"
+TURNS_PER_ROW = 512
+
 _ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"))
 _BLOCKS = "array<struct<role: string, first: int, turns: int>>"
 
@@ -27,7 +29,12 @@ def unescape(text: Column) -> Column:
     return reduce(lambda done, pair: F.replace(done, F.lit(pair[1]), F.lit(pair[0])), reversed(_ESCAPES), text)
 
 
-def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_row: int | None = None) -> DataFrame:
+def part_number(turns_per_row: int = TURNS_PER_ROW) -> Column:
+    """The `part` of its conversation to which a `turn` belongs. Turns without a number form the part null."""
+    return F.floor(F.col("turn") / turns_per_row).alias("part")
+
+
+def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_row: int = TURNS_PER_ROW) -> DataFrame:
     """Format the rows `(conv_id, turn, role, text)`, in one shuffle.
 
     Turns are ordered by `turn`, null last, then by role and text. Every row is a turn, repeated ones too. A null
@@ -36,11 +43,11 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_ro
 
     Args:
         trained_role: the role whose texts are under the loss mask.
-        turns_per_row: if given, a conversation is split into parts of this many turn numbers, which are formatted
-            in parallel. Use it where a conversation may be too long for one row.
+        turns_per_row: a longer conversation is split into parts of this many turn numbers, which are formatted in
+            parallel. In order, their texts are that of the whole, except that no block spans two parts.
 
     Returns:
-        Per conversation and part: `conv_id`, `part` (0 unless split), `formatted`, `n_blocks`, and `loss_spans`,
+        Per conversation and part: `conv_id`, `part`, `formatted`, `n_blocks`, and `loss_spans`,
         the `start` (from 0) and `length` in code points of each trained text within `formatted`.
     """
     turn = F.struct(
@@ -49,10 +56,9 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_ro
         F.ifnull("role", F.lit("")).alias("role"),
         F.ifnull("text", F.lit("")).alias("text"),
     )
-    part = F.floor(F.col("turn") / turns_per_row) if turns_per_row else F.lit(0).cast("bigint")
     ordered = F.sort_array(F.collect_list("turn"))
     escaped = F.transform(ordered, lambda one: F.struct(*(escape(one[name]).alias(name) for name in ("role", "text"))))
-    gathered = turns.select("conv_id", part.alias("part"), turn.alias("turn")).groupBy("conv_id", "part")
+    gathered = turns.select("conv_id", part_number(turns_per_row), turn.alias("turn")).groupBy("conv_id", "part")
     merged = gathered.agg(escaped.alias("turns")).withColumn("blocks", _merge_roles(F.col("turns.role")))
     laid_out = merged.withColumn("pieces", _pieces(F.col("turns"), F.col("blocks")))
     return laid_out.select(

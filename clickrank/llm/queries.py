@@ -1,6 +1,6 @@
 """The operators with production settings, each over a whole table of a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.llm import chat_format, piece_codec, sharding
@@ -79,23 +79,33 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, read their turns and trained text back from the result, and digest both."""
-    read_back = chat_format.format_chats(turns).select(
-        "conv_id",
-        chat_format.read_turns(F.col("formatted")).alias("turns"),
-        chat_format.trained_text(F.col("formatted"), F.col("loss_spans")).alias("trained"),
-        F.length("formatted").cast("bigint").alias("formatted_chars"),
-        "n_blocks",
+    """Format conversations, read their turns and trained text back from the result, and digest both.
+
+    A conversation in one part is digested where it was formatted. Only the parts of a longer one have to meet,
+    because a digest cannot be computed in pieces.
+    """
+    formatted, end = F.col("formatted"), F.lit("\n")
+    lines = F.transform(chat_format.read_turns(formatted), lambda turn: F.concat(turn.role, end, turn.text, end))
+    read_back = chat_format.format_chats(turns).withColumn("lines", lines)
+    read_back = read_back.withColumns(
+        {"turns": F.array_join("lines", ""), "loss": chat_format.trained_text(formatted, F.col("loss_spans"))}
     )
-    lines = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
-    return read_back.selectExpr(
-        "conv_id",
-        "bigint(size(turns)) AS n_turns",
-        f"sha2({lines}, 256) AS turns_sha256",
-        "bigint(length(trained)) AS loss_chars",
-        "sha2(trained, 256) AS loss_sha256",
-        "formatted_chars",
-        "n_blocks",
+    parts = turns.select("conv_id", chat_format.part_number()).distinct()
+    whole = parts.groupBy("conv_id").agg(F.min("part").alias("part"), F.expr("count(*) = 1 AS is_whole"))
+
+    def digest(text: str) -> Column:
+        pieces = f"collect_list(struct(part IS NULL, part, {text})) FILTER (WHERE is_whole IS NOT TRUE)"
+        of_pieces = f"sha2(array_join(sort_array({pieces}).{text}, ''), 256)"
+        return F.expr(f"ifnull(max(sha2({text}, 256)) FILTER (WHERE is_whole), {of_pieces}) AS {text}_sha256")
+
+    conversations = read_back.join(whole, ["conv_id", "part"], "left").groupBy("conv_id")
+    return conversations.agg(
+        F.sum(F.size("lines")).alias("n_turns"),
+        digest("turns"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        digest("loss"),
+        F.sum(F.length(formatted)).alias("formatted_chars"),
+        F.sum("n_blocks").alias("n_blocks"),
     )
 
 

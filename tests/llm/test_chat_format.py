@@ -56,9 +56,10 @@ def test_a_long_conversation_can_be_formatted_in_parts(spark):
     assert_rows(texts, [(0, ["0", "1", "2"]), (1, ["3", "4", "5"]), (2, ["6"])])
 
 
-def test_one_shuffle_and_no_python(spark):
-    plan = plan_of(chat_digests(table(spark, [(1, 0, "user", "hello")], TURNS)))
-    assert plan.count("Exchange") == 1 and not any(word in plan for word in ("Python", "Arrow", "Pandas"))
+def test_formatting_takes_one_shuffle_and_nothing_takes_python(spark):
+    turns = table(spark, [(1, 0, "user", "hello")], TURNS)
+    assert plan_of(format_chats(turns)).count("Exchange") == 1
+    assert not any(word in plan_of(chat_digests(turns)) for word in ("Python", "Arrow", "Pandas"))
 
 
 def test_no_rows_give_no_rows(spark):
