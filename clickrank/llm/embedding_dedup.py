@@ -7,12 +7,13 @@
 5. A sample of nodes is compared with all nodes. If the search missed too much, it is repeated with more effort.
 
 A pair counts in the first shard that holds both of its nodes. So shards return counts and spanning forests, and no
-list of all pairs is ever shuffled.
+list of all pairs is ever shuffled. Crowds of near copies too large for a shard are counted by `vector_crowds`.
 """
 
 import warnings
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,13 @@ from pyspark.sql import functions as F
 
 from clickrank.core.arrays import chunks, positions_in, true_entries, whole
 from clickrank.core.joins import lookup
-from clickrank.core.scratch import materialize
+from clickrank.core.scratch import materialize, materialize_from
 from clickrank.llm import proximity_graph
 from clickrank.llm.batches import bounds_of, byte_strings, list_bounds
 from clickrank.llm.corpus import one_row_per_id
-from clickrank.llm.linking import connected_components, unite
-from clickrank.llm.vector_shards import overlapping_shards, unit_matrix
+from clickrank.llm.linking import connected_components
+from clickrank.llm.vector_crowds import LINKS, crowd_links, link_summary, unit_matrix
+from clickrank.llm.vector_shards import overlapping_shards
 from clickrank.session import task_count
 
 # A search passes through vectors whose cosine is this much too low, which also covers its single precision.
@@ -84,7 +86,7 @@ def near_copy_vectors(
     nodes = materialize(alike.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
 
     for _ in range(settings.attempts):
-        found = materialize(_search(nodes, threshold, settings))
+        found = materialize_from(nodes.sparkSession, partial(_search, nodes, threshold, settings))
         link_counts = found.groupBy("node").agg(F.sum("links").alias("links"))
         recall = audit_recall(nodes, link_counts, threshold, settings.audit_size)
         if recall >= settings.min_recall:
@@ -154,14 +156,15 @@ def _search(nodes: DataFrame, threshold: float, settings: GraphSettings) -> Data
     """Per shard and linked node: `node`, its `links` there, and `other`, a node that it is connected with."""
     tasks = task_count(nodes.sparkSession)
 
-    def per_shard(rows: DataFrame, work, schema: str) -> DataFrame:
+    def per_shard(rows: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
         def run(shard: pa.Table) -> pa.Table:
             return work(shard.sort_by("node"), threshold, settings)
 
         # Shards are small in bytes and large in work, so their partitions must not be merged.
         return rows.repartition(tasks, "shard").groupBy("shard").applyInArrow(run, schema)
 
-    members = materialize(overlapping_shards(nodes, settings.shard_size, settings.overlap, threshold))
+    members, around_crowds = overlapping_shards(nodes, settings.shard_size, settings.overlap, threshold)
+    members = materialize(members)
     lists = per_shard(
         members.join(nodes.select("node", "unit"), "node"),
         _adjacency_lists,
@@ -175,7 +178,10 @@ def _search(nodes: DataFrame, threshold: float, settings: GraphSettings) -> Data
     seats = members.union(guests.select("guest", "shard")).groupBy("node").agg(F.collect_set("shard").alias("shards"))
     loaded = seats.join(nodes.select("node", "unit", "copies"), "node").join(graph, "node")
     loaded = loaded.selectExpr("* EXCEPT (edges)", "edges.other AS neighbours", "explode(shards) AS shard")
-    return per_shard(loaded, _shard_links, "node bigint, links bigint, other bigint")
+    found = per_shard(loaded, _shard_links, LINKS)
+    if around_crowds is None:
+        return found
+    return found.union(crowd_links(around_crowds, nodes, threshold, settings.shard_size))
 
 
 def _adjacency_lists(shard: pa.Table, threshold: float, settings: GraphSettings) -> pa.Table:
@@ -199,11 +205,7 @@ def _shard_links(shard: pa.Table, threshold: float, settings: GraphSettings) ->
 
     left, right = true_entries(np.triu(found | found.T, 1) & ~_met_before(shard))
     verified = proximity_graph.pair_cosines(exact, left, right) >= threshold
-    left, right, copies = left[verified], right[verified], shard["copies"].to_numpy()
-    links = (np.bincount(left, copies[right], size) + np.bincount(right, copies[left], size)).astype(np.int64)
-    roots = np.arange(size)
-    unite(roots, left, right)
-    return pa.table({"node": ids, "links": links, "other": ids[roots]}).filter(links > 0)
+    return link_summary(shard, left[verified], right[verified])
 
 
 def _met_before(shard: pa.Table) -> np.ndarray:

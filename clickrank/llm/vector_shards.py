@@ -8,12 +8,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.core.arrays import whole
+from clickrank.core.arrays import true_entries
 from clickrank.core.joins import lookup, stack
 from clickrank.core.scratch import materialize, measured
-from clickrank.llm.batches import raw_bytes
 from clickrank.llm.linking import meeting_cells
 from clickrank.llm.proximity_graph import cluster_centres
+from clickrank.llm.vector_crowds import crowd_limits, unit_matrix
 
 _MOST_CENTRES = 128
 # The centres of one split are fitted on about this many vectors, and one task assigns about as many.
@@ -21,39 +21,46 @@ _SAMPLE_SIZE = 8192
 # A cluster that keeps more than this share of what was split is too dense for clustering.
 _DENSE_SHARE = 0.8
 
+_FITTED = "shard string, size bigint, centres binary, crowds binary"
+_ASSIGNED = "node bigint, unit binary, split_from bigint, shard string, is_core boolean"
 
-def unit_matrix(column: pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long vectors, each stored as the bytes of its doubles, as a matrix."""
-    return np.require(raw_bytes(whole(column))[0].view(np.float64), requirements="A").reshape(len(column), -1)
 
-
-def overlapping_shards(nodes: DataFrame, shard_size: int, overlap: int, threshold: float) -> DataFrame:
-    """The rows `(node, shard)` for the vectors `(node, scope, unit)`. No shard mixes scopes.
+def overlapping_shards(
+    nodes: DataFrame, shard_size: int, overlap: int, threshold: float
+) -> tuple[DataFrame, DataFrame | None]:
+    """Deal out the vectors `(node, scope, unit)`. No shard or crowd mixes scopes.
 
     A scope, and in turn any cluster, with more than `shard_size` vectors is split by k-means, and each vector goes
-    to its `overlap` nearest centres. What clustering cannot split, such as a large group of near copies, is dealt
-    into cells in which every two of its vectors meet.
+    to its `overlap` nearest centres. The core of a crowd of near copies that would fill half a shard is taken out.
+    What else clustering cannot split is dealt into cells in which every two of its vectors meet.
+
+    Returns:
+        The rows `(node, shard)` of all vectors outside cores, and `(node, crowd, is_core)` if there is any crowd.
     """
+    in_core, near_core = crowd_limits(threshold)
 
     def fit(sample: pa.Table) -> pa.Table:
-        size = sample["size"][0].as_py()
-        count = min(math.ceil(2 * overlap * size / shard_size), _MOST_CENTRES)
-        centres = cluster_centres(unit_matrix(sample.sort_by("node")["unit"]), count, threshold)
-        return pa.table({"shard": sample["shard"][:1], "size": [size], "centres": [centres.tobytes()]})
+        size, units = sample["size"][0].as_py(), unit_matrix(sample.sort_by("node")["unit"])
+        centres = cluster_centres(units, min(math.ceil(2 * overlap * size / shard_size), _MOST_CENTRES), threshold)
+        crowds = centres[(units @ centres.T >= in_core).mean(axis=0) * size > shard_size / 2]
+        centres = centres if len(centres) > overlap else centres[:1]
+        fitted = {"size": [size], "centres": [centres.tobytes()], "crowds": [crowds.tobytes()]}
+        return pa.table({"shard": sample["shard"][:1], **fitted})
 
     def assign(vectors: pa.Table, fitted: pa.Table) -> pa.Table:
         units = unit_matrix(vectors["unit"])
-        centres = np.frombuffer(fitted["centres"][0].as_py()).reshape(-1, units.shape[1])
-        centres = centres if len(centres) > overlap else centres[:1]
-        nearest = np.argsort(-units @ centres.T, axis=1, kind="stable")[:, :overlap]
-        copies = vectors.take(np.repeat(np.arange(len(units)), nearest.shape[1]))
-        shards = pc.binary_join_element_wise(copies["shard"], pa.array(nearest.ravel()).cast(pa.string()), "/")
-        return pa.table({"node": copies["node"], "unit": copies["unit"], "shard": shards, "split_from": copies["size"]})
+        directions = (np.frombuffer(fitted[name][0].as_py()) for name in ("centres", "crowds"))
+        to_centres, to_crowds = (units @ flat.reshape(-1, units.shape[1]).T for flat in directions)
+        free = np.flatnonzero((to_crowds < in_core).all(axis=1))
+        nearest = np.argsort(-to_centres[free], axis=1, kind="stable")[:, :overlap]
+        clustered = _placed(vectors, np.repeat(free, nearest.shape[1]), nearest.ravel(), [None] * nearest.size)
+        near, crowds = true_entries(to_crowds >= near_core)
+        return pa.concat_tables([clustered, _placed(vectors, near, crowds, to_crowds[near, crowds] >= in_core)])
 
     rows = nodes.selectExpr("node", "unit", "scope AS shard", "bigint(NULL) AS split_from")
     is_split = f"size > {shard_size:d} AND ifnull(size <= {_DENSE_SHARE} * split_from, true) AS is_split"
     chunks = F.ceil(F.col("size") / _SAMPLE_SIZE)
-    finished = []
+    finished, around = [], []
     while True:
         counted = rows.groupBy("shard", "split_from").agg(F.count("*").alias("size"))
         sizes, figures = measured(counted.selectExpr("shard", "size", is_split), splits="count_if(is_split)")
@@ -61,11 +68,24 @@ def overlapping_shards(nodes: DataFrame, shard_size: int, overlap: int, threshol
         cells = lookup(rows, sizes.where("NOT is_split"), "shard").withColumn("cell", cell)
         finished.append(cells.selectExpr("node", "concat(shard, '#', cell) AS shard"))
         if not figures["splits"]:
-            return stack(finished)
+            break
         large = lookup(rows, sizes.where("is_split"), "shard")
         large = large.withColumn("chunk", F.pmod(F.xxhash64("node", "shard"), chunks))
-        samples = large.where("chunk = 0").groupBy("shard")
-        fitted = materialize(samples.applyInArrow(fit, "shard string, size bigint, centres binary"))
+        fitted = materialize(large.where("chunk = 0").groupBy("shard").applyInArrow(fit, _FITTED))
         fitted = fitted.withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
         chunked = large.groupBy("shard", "chunk").cogroup(fitted.groupBy("shard", "chunk"))
-        rows = materialize(chunked.applyInArrow(assign, "node bigint, unit binary, shard string, split_from bigint"))
+        assigned, figures = measured(chunked.applyInArrow(assign, _ASSIGNED), in_cores="count_if(is_core)")
+        rows = assigned.where("is_core IS NULL")
+        if figures["in_cores"]:
+            around.append(assigned.where("is_core IS NOT NULL").selectExpr("node", "shard AS crowd", "is_core"))
+    if not around:
+        return stack(finished), None
+    return stack(finished).join(stack(around).where("is_core"), "node", "left_anti"), stack(around)
+
+
+def _placed(vectors: pa.Table, rows: np.ndarray, numbers: np.ndarray, is_core: np.ndarray | list[None]) -> pa.Table:
+    """Some rows, each under the name of its shard with a further number."""
+    chosen = vectors.take(rows)
+    names = pc.binary_join_element_wise(chosen["shard"], pa.array(numbers).cast(pa.string()), "/")
+    kept = chosen.select(["node", "unit", "size"]).rename_columns({"size": "split_from"})
+    return kept.append_column("shard", names).append_column("is_core", pa.array(is_core, pa.bool_()))

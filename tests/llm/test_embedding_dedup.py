@@ -7,20 +7,23 @@ import pytest
 
 from clickrank.llm import proximity_graph, queries
 from clickrank.llm.embedding_dedup import GraphSettings, near_copy_vectors
+from clickrank.llm.vector_crowds import crowd_limits, crowd_links
 from clickrank.llm.vector_shards import overlapping_shards
 from tests.comparing import assert_rows, rows_of
 from tests.llm.samples import smallest_reachable, table, with_clashing_columns
 
 VECTORS = "vec_id bigint, embedding array<double>, label int"
+# How far the vectors of a crowd lie from its centre: most within its core, or hardly any.
+MIXED, LOOSE = (0.02, 0.2), (0.22, 0.3)
 
 
-def planted(seed: int, crowd: int, dimensions: int = 32) -> np.ndarray:
+def planted(seed: int, crowd: int, spread: tuple[float, float] = MIXED, dimensions: int = 32) -> np.ndarray:
     """Unit vectors: 900 unrelated ones, 300 copies around the threshold, and one crowd of near copies."""
     chance = np.random.default_rng(seed)
     base = chance.normal(size=(900, dimensions))
     noise = chance.normal(size=(300, dimensions)) * chance.uniform(0, 0.45, (300, 1))
     near = base[chance.integers(0, 150, 300)] + noise
-    spreads = chance.uniform(0.02, 0.2, (crowd, 1))
+    spreads = chance.uniform(*spread, (crowd, 1))
     vectors = np.vstack([base, near, base[-1] + spreads * chance.normal(size=(crowd, dimensions))])
     return chance.permutation(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
 
@@ -34,9 +37,9 @@ def search(spark, units: np.ndarray, labels: np.ndarray, settings: GraphSettings
     return near_copy_vectors(rows, 0.93, settings).toArrow().sort_by("vec_id")
 
 
-@pytest.mark.parametrize("crowd", [0, 600])
-def test_nearly_all_links_are_found_and_none_is_false(spark, crowd):
-    units = planted(0, crowd)
+@pytest.mark.parametrize("crowd, spread", [(90, MIXED), (600, MIXED), (600, LOOSE)])
+def test_nearly_all_links_are_found_and_none_is_false(spark, crowd, spread):
+    units = planted(0, crowd, spread)
     labels = (np.arange(len(units)) % 10 == 0).astype(int)
     due, found = links_of(units, labels), search(spark, units, labels, GraphSettings(shard_size=200, attempts=1))
     counts, components = found["n_links"].to_numpy(), found["component_id"].to_numpy()
@@ -56,11 +59,34 @@ def test_a_weak_search_is_repeated_or_warned_of(spark):
     assert found["n_links"].to_numpy().sum() >= 0.95 * links_of(units, labels).sum()
 
 
-def test_no_shard_is_large_even_if_a_third_of_the_vectors_are_alike(spark):
-    rows = [(node, "all", unit.tobytes()) for node, unit in enumerate(planted(2, 600))]
-    members = overlapping_shards(table(spark, rows, "node bigint, scope string, unit binary"), 200, 2, 0.93).toPandas()
-    assert members.groupby("shard").size().max() < 260
-    assert members["node"].nunique() == len(rows) and members.groupby("node").size().min() >= 2
+def nodes_of(spark, units: np.ndarray):
+    rows = [(node, "all", unit.tobytes(), 1) for node, unit in enumerate(units)]
+    return table(spark, rows, "node bigint, scope string, unit binary, copies bigint")
+
+
+def test_no_shard_is_large_even_if_a_third_of_the_vectors_are_loosely_alike(spark):
+    units = planted(2, 600, LOOSE)
+    members, around = overlapping_shards(nodes_of(spark, units), 200, 2, 0.93)
+    members = members.toPandas()
+    assert around is None and members.groupby("shard").size().max() < 260
+    assert members["node"].nunique() == len(units) and members.groupby("node").size().min() >= 2
+
+
+def test_a_tight_crowd_takes_no_room_in_shards(spark):
+    members, around = overlapping_shards(nodes_of(spark, planted(3, 20_000, (0.02, 0.1))), 1024, 2, 0.93)
+    assert members.count() <= 2 * 1200 and 20_000 <= around.where("is_core").count() <= around.count() < 20_010
+
+
+def test_overlapping_crowds_count_each_link_once(spark):
+    angles = np.radians(np.random.default_rng(4).uniform(0, 90, 300))
+    units = np.column_stack([np.cos(angles), np.sin(angles)])
+    to_centres = np.cos(angles[:, None] - np.radians([30, 35, 55]))
+    in_core, near = (to_centres >= limit for limit in crowd_limits(0.93))
+    rows = [(node, str(crowd), bool(in_core[node, crowd])) for node, crowd in np.argwhere(near).tolist()]
+    around = table(spark, rows, "node bigint, crowd string, is_core boolean")
+    found = crowd_links(around, nodes_of(spark, units), 0.93, block_size=40).groupBy("node").sum("links")
+    due = links_of(units, np.zeros(300)) & (in_core.any(axis=1)[:, None] | in_core.any(axis=1))
+    assert_rows(found, [(node, count) for node, count in enumerate(due.sum(axis=1).tolist()) if count])
 
 
 def test_pruning_keeps_one_of_the_candidates_in_a_direction():
