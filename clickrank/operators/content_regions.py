@@ -47,13 +47,14 @@ def approximate_fresh_articles(
     """
     queries, search = prepare(profiled, catalogue, k, window)
     stretch = stretch or max(math.sqrt(catalogue.size) / 1.9, 1)
-    seeds = search.articles.select("vec").distinct().orderBy(F.xxhash64("vec")).limit(math.isqrt(search.busiest) + 1)
+    regions, lot = math.isqrt(search.busiest) + 1, F.xxhash64("vec")
+    seeds = search.articles.where(F.pmod(lot, F.lit(regions)) < 4).select("vec").distinct().orderBy(lot).limit(regions)
     centres = unit_rows(np.array([seed.vec for seed in seeds.collect()] or np.ones((1, catalogue.size))))
 
     def nearest(vectors: pa.Array) -> pa.Array:
         directions = unit_rows(matrix(pa.chunked_array([vectors])))
-        regions = [(directions[rows] @ centres.T).argmax(axis=1) for rows in chunks(len(directions))]
-        return pa.array(np.concatenate(regions))
+        closest = [(directions[rows] @ centres.T).argmax(axis=1) for rows in chunks(len(directions))]
+        return pa.array(np.concatenate(closest))
 
     def cell(time: str) -> str:
         return f"floor({time} / {window}) * {len(centres)} + region"
