@@ -6,6 +6,7 @@
 4. Every node searches the united graph in each of its shards, and what it finds is verified in double precision.
 5. A sample of nodes is compared with all nodes. If the search missed too much, it is repeated with more effort.
 
+Vectors travel as single-precision sketches, and only nodes with a candidate fetch their original to be verified.
 A pair counts in the first shard that holds both of its nodes. So shards return counts and spanning forests, and no
 list of all pairs is ever shuffled. Crowds of near copies too large for a shard are counted by `vector_crowds`.
 """
@@ -25,14 +26,15 @@ from clickrank.core.arrays import chunks, positions_in, true_entries, whole
 from clickrank.core.joins import lookup
 from clickrank.core.scratch import materialize, materialize_from
 from clickrank.llm import proximity_graph
-from clickrank.llm.batches import bounds_of, byte_strings, list_bounds
+from clickrank.llm.batches import bounds_of, byte_strings, raw_bytes
 from clickrank.llm.corpus import one_row_per_id
 from clickrank.llm.linking import connected_components
-from clickrank.llm.vector_crowds import LINKS, crowd_links, link_summary, unit_matrix
+from clickrank.llm.unit_vectors import at_length_one, sketch_matrix, unit_bytes, unit_matrix, with_units
+from clickrank.llm.vector_crowds import LINKS, crowd_links, link_summary
 from clickrank.llm.vector_shards import overlapping_shards
 from clickrank.session import task_count
 
-# A search passes through vectors whose cosine is this much too low, which also covers its single precision.
+# A search passes through vectors whose cosine is this much too low, which also covers the error of sketches.
 _SLACK = 0.02
 # How many of its closest neighbours in range a node brings into its shards.
 _GUESTS = 2
@@ -77,18 +79,18 @@ def near_copy_vectors(
     """
     rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding", "label")
     rows = one_row_per_id(rows, "vec_id", "embedding")
-    scope = F.expr("concat(size(embedding), ':', hex(string(label))) AS scope")
-    unit = F.arrow_udf(_unit_vectors, "binary")(F.col("embedding").cast("array<double>")).alias("unit")
-    vectors = materialize(
-        rows.select("vec_id", scope, unit).selectExpr("*", "unhex(sha2(concat(binary(scope), unit), 256)) AS direction")
-    )
-    alike = vectors.where("direction IS NOT NULL").groupBy("direction", "scope", "unit")
-    nodes = materialize(alike.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+    scope = "concat(size(embedding), ':', hex(string(label))) AS scope"
+    originals = rows.selectExpr("vec_id AS node", scope, "embedding")
+    unit, sketch = (at_length_one(F.col("embedding"), precision) for precision in (np.float64, np.float32))
+    direction = F.unhex(F.sha2(F.concat(F.col("scope").cast("binary"), unit), 256))
+    vectors = materialize(originals.select("node", "scope", sketch.alias("sketch"), direction.alias("direction")))
+    alike = vectors.where("direction IS NOT NULL").groupBy("direction", "scope", "sketch")
+    nodes = materialize(alike.agg(F.min("node").alias("node"), F.count("*").alias("copies")))
 
     for _ in range(settings.attempts):
-        found = materialize_from(nodes.sparkSession, partial(_search, nodes, threshold, settings))
+        found = materialize_from(nodes.sparkSession, partial(_search, nodes, originals, threshold, settings))
         link_counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-        recall = audit_recall(nodes, link_counts, threshold, settings.audit_size)
+        recall = audit_recall(nodes, originals, link_counts, threshold, settings.audit_size)
         if recall >= settings.min_recall:
             break
         settings = replace(settings, overlap=settings.overlap + 1, degree=settings.degree * 2, width=settings.width * 2)
@@ -101,18 +103,21 @@ def near_copy_vectors(
         "direction", "ifnull(links, 0) + copies - 1 AS links", "ifnull(component_id, node) AS smallest"
     )
     return lookup(vectors, outcome, "direction", "left").selectExpr(
-        "vec_id",
+        "node AS vec_id",
         "ifnull(links, 0) AS n_links",
-        "ifnull(smallest, vec_id) AS component_id",
-        "ifnull(smallest, vec_id) = vec_id AS kept",
+        "ifnull(smallest, node) AS component_id",
+        "ifnull(smallest, node) = node AS kept",
         f"{recall}D AS audited_recall",
     )
 
 
-def audit_recall(nodes: DataFrame, link_counts: DataFrame, threshold: float, audit_size: int) -> float:
+def audit_recall(
+    nodes: DataFrame, originals: DataFrame, link_counts: DataFrame, threshold: float, audit_size: int
+) -> float:
     """The share of the links of `audit_size` nodes that was found: the lower of the total and the mean per node."""
     thinned = nodes.where(F.pmod(F.xxhash64("node"), F.lit(nodes.count() + 1)) < 2 * audit_size)
-    probes = thinned.select("node", "scope", "unit").orderBy(F.xxhash64("node")).limit(audit_size).toArrow()
+    chosen = materialize(thinned.select("node", "scope", "copies").orderBy(F.xxhash64("node")).limit(audit_size))
+    probes = with_units(chosen, originals).toArrow()
     scopes = _by_scope(probes, probes["scope"])
     shared = nodes.sparkSession.sparkContext.broadcast(
         {scope: (part["node"].to_numpy(), unit_matrix(part["unit"])) for scope, part in scopes}
@@ -121,17 +126,17 @@ def audit_recall(nodes: DataFrame, link_counts: DataFrame, threshold: float, aud
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {scope: np.zeros(len(ids), np.int64) for scope, (ids, _) in shared.value.items()}
         for batch in batches:
-            for scope, part in _by_scope(pa.table(batch), pa.array(list(totals), pa.string())):
-                ids, queries = shared.value[scope]
-                others, units, copies = part["node"].to_numpy(), unit_matrix(part["unit"]), part["copies"].to_numpy()
-                for rows in chunks(len(ids)):
-                    linked = (queries[rows] @ units.T >= threshold) & (ids[rows, None] != others)
-                    totals[scope][rows] += linked @ copies
+            usable = pa.table({"scope": batch["scope"], "unit": unit_bytes(batch["embedding"])}).drop_null()
+            for scope, part in _by_scope(usable, pa.array(list(totals), pa.string())):
+                queries, units = shared.value[scope][1], unit_matrix(part["unit"])
+                for rows in chunks(len(queries)):
+                    totals[scope][rows] += (queries[rows] @ units.T >= threshold).sum(axis=1)
         for scope, counts in totals.items():
-            yield pa.record_batch({"node": shared.value[scope][0], "due": counts}).filter(counts > 0)
+            yield pa.record_batch({"node": shared.value[scope][0], "in_range": counts}).filter(counts > 0)
 
-    due = nodes.select("node", "scope", "unit", "copies").mapInArrow(compare, "node bigint, due bigint")
-    judged = due.groupBy("node").agg(F.sum("due").alias("due")).join(link_counts, "node", "left").fillna(0)
+    counted = originals.select("scope", "embedding").mapInArrow(compare, "node bigint, in_range bigint")
+    due = counted.join(chosen, "node").groupBy("node").agg(F.expr("sum(in_range) - max(copies) AS due"))
+    judged = due.where("due > 0").join(link_counts, "node", "left").fillna(0)
     return judged.selectExpr("least(sum(links) / sum(due), avg(links / due), 1D)").first()[0]
 
 
@@ -140,19 +145,7 @@ def _by_scope(rows: pa.Table, wanted: pa.Array | pa.ChunkedArray) -> Iterator[tu
     return ((scope, rows.filter(pc.equal(rows["scope"], scope))) for scope in pc.unique(rows["scope"]).to_pylist())
 
 
-def _unit_vectors(vectors: pa.Array) -> pa.Array:
-    """Each vector at length one as the bytes of its doubles, or null if it has no direction."""
-    bounds, values = list_bounds(vectors), vectors.flatten().to_numpy(zero_copy_only=False)
-    owners = np.repeat(np.arange(len(vectors)), np.diff(bounds))
-    largest = np.zeros(len(vectors))
-    with np.errstate(all="ignore"):
-        np.maximum.at(largest, owners, np.abs(values))
-        scaled = values / largest[owners]
-        units = scaled / np.sqrt(np.bincount(owners, scaled * scaled))[owners] + 0.0
-    return pc.if_else(np.isfinite(largest) & (largest > 0), byte_strings(units, bounds).cast(pa.binary()), None)
-
-
-def _search(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
+def _search(nodes: DataFrame, originals: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
     """Per shard and linked node: `node`, its `links` there, and `other`, a node that it is connected with."""
     tasks = task_count(nodes.sparkSession)
 
@@ -166,7 +159,7 @@ def _search(nodes: DataFrame, threshold: float, settings: GraphSettings) -> Data
     members, around_crowds = overlapping_shards(nodes, settings.shard_size, settings.overlap, threshold)
     members = materialize(members)
     lists = per_shard(
-        members.join(nodes.select("node", "unit"), "node"),
+        members.join(nodes.select("node", "sketch"), "node"),
         _adjacency_lists,
         "node bigint, edges array<struct<cosine: float, other: bigint>>",
     )
@@ -176,16 +169,17 @@ def _search(nodes: DataFrame, threshold: float, settings: GraphSettings) -> Data
     in_range = f"filter(slice(edges, 1, {_GUESTS}), edge -> edge.cosine >= {threshold - _SLACK}D)"
     guests = graph.selectExpr("node", f"explode({in_range}.other) AS guest").join(members, "node")
     seats = members.union(guests.select("guest", "shard")).groupBy("node").agg(F.collect_set("shard").alias("shards"))
-    loaded = seats.join(nodes.select("node", "unit", "copies"), "node").join(graph, "node")
+    loaded = seats.join(nodes.select("node", "sketch", "copies"), "node").join(graph, "node")
     loaded = loaded.selectExpr("* EXCEPT (edges)", "edges.other AS neighbours", "explode(shards) AS shard")
-    found = per_shard(loaded, _shard_links, LINKS)
+    candidates = per_shard(loaded, _candidates, "shard string, node bigint, copies bigint, partners binary")
+    found = per_shard(materialize(candidates).join(originals.drop("scope"), "node"), _verified_links, LINKS)
     if around_crowds is None:
         return found
-    return found.union(crowd_links(around_crowds, nodes, threshold, settings.shard_size))
+    return found.union(crowd_links(around_crowds, nodes, originals, threshold, settings.shard_size))
 
 
 def _adjacency_lists(shard: pa.Table, threshold: float, settings: GraphSettings) -> pa.Table:
-    ids, units = shard["node"].to_numpy(), unit_matrix(shard["unit"]).astype(np.float32)
+    ids, units = shard["node"].to_numpy(), sketch_matrix(shard["sketch"])
     starts = proximity_graph.medoids(units, threshold)
     graph = proximity_graph.build_graph(units, starts, settings.degree, settings.width)
     sources, places = true_entries(graph < len(ids))
@@ -195,15 +189,26 @@ def _adjacency_lists(shard: pa.Table, threshold: float, settings: GraphSettings)
     return pa.table({"node": ids, "edges": pa.ListArray.from_arrays(bounds, edges)})
 
 
-def _shard_links(shard: pa.Table, threshold: float, settings: GraphSettings) -> pa.Table:
-    ids, exact, size = shard["node"].to_numpy(), unit_matrix(shard["unit"]), len(shard)
-    units, neighbours = exact.astype(np.float32), whole(shard["neighbours"])
+def _candidates(shard: pa.Table, threshold: float, settings: GraphSettings) -> pa.Table:
+    """The nodes that found another or were found. `partners` has one bit for each of them, in the order of ids."""
+    ids, units, size = shard["node"].to_numpy(), sketch_matrix(shard["sketch"]), len(shard)
+    neighbours = whole(shard["neighbours"])
     sources, targets = neighbours.value_parent_indices().to_numpy(), positions_in(neighbours.flatten(), pa.array(ids))
     graph = proximity_graph.neighbour_matrix(sources[targets >= 0], targets[targets >= 0], size, 2 * settings.degree)
     starts = proximity_graph.medoids(units, threshold)
     found = proximity_graph.range_search(units, graph, starts, settings.width, threshold - _SLACK)
 
-    left, right = true_entries(np.triu(found | found.T, 1) & ~_met_before(shard))
+    pairs = np.triu(found | found.T, 1) & ~_met_before(shard)
+    paired = np.flatnonzero(pairs.any(axis=0) | pairs.any(axis=1))
+    bits = np.packbits(pairs[np.ix_(paired, paired)], axis=1)
+    partners = byte_strings(bits.ravel(), np.arange(len(paired) + 1) * bits.shape[1]).cast(pa.binary())
+    return shard.select(["shard", "node", "copies"]).take(paired).append_column("partners", partners)
+
+
+def _verified_links(shard: pa.Table, threshold: float, settings: GraphSettings) -> pa.Table:
+    exact = unit_matrix(pa.chunked_array([unit_bytes(whole(shard["embedding"]))]))
+    bits = raw_bytes(whole(shard["partners"]))[0].reshape(len(shard), -1)
+    left, right = true_entries(np.unpackbits(bits, axis=1))
     verified = proximity_graph.pair_cosines(exact, left, right) >= threshold
     return link_summary(shard, left[verified], right[verified])
 

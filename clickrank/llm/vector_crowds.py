@@ -16,19 +16,12 @@ from pyspark.sql import functions as F
 from clickrank.core.arrays import true_entries, whole
 from clickrank.core.joins import lookup
 from clickrank.core.scratch import materialize
-from clickrank.llm.batches import raw_bytes
 from clickrank.llm.linking import unite
+from clickrank.llm.unit_vectors import SKETCH_ERROR, unit_matrix, with_units
 from clickrank.session import task_count
 
 LINKS = "node bigint, links bigint, other bigint"
 
-_ROUNDING = 1e-9
-
-
-def unit_matrix(column: pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long vectors, each stored as the bytes of its doubles, as a matrix."""
-    return np.require(raw_bytes(whole(column))[0].view(np.float64), requirements="A").reshape(len(column), -1)
-
 
 def link_summary(nodes: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
     """For links between rows, each linked `node`, its number of `links` and an `other` that it is connected with."""
@@ -39,12 +32,14 @@ def link_summary(nodes: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Tab
 
 
 def crowd_limits(threshold: float) -> tuple[float, float]:
-    """The least cosine with a crowd's centre of a vector in its core, and of one that could link with the core."""
+    """The least cosine with a crowd's centre of a sketch in its core, and of one that could link with the core."""
     angle = math.acos(threshold)
-    return math.cos(angle / 2) + _ROUNDING, math.cos(min(1.5 * angle, math.pi)) - _ROUNDING
+    return math.cos(angle / 2) + SKETCH_ERROR, math.cos(min(1.5 * angle, math.pi)) - SKETCH_ERROR
 
 
-def crowd_links(around: DataFrame, nodes: DataFrame, threshold: float, block_size: int) -> DataFrame:
+def crowd_links(
+    around: DataFrame, nodes: DataFrame, originals: DataFrame, threshold: float, block_size: int
+) -> DataFrame:
     """The `link_summary` of all links with an end in a core, from the rows `(node, crowd, is_core)` near crowds.
 
     A node in the core of several crowds belongs to the first.
@@ -56,7 +51,7 @@ def crowd_links(around: DataFrame, nodes: DataFrame, threshold: float, block_siz
     placed = around.groupBy("node").agg(
         F.expr("min(crowd) FILTER (WHERE is_core) AS core"), F.collect_set("crowd").alias("crowds")
     )
-    placed = materialize(placed.join(nodes.select("node", "unit", "copies"), "node"))
+    placed = materialize(with_units(placed.join(nodes.select("node", "copies"), "node"), originals))
     members = placed.where("core IS NOT NULL")
     cores = members.groupBy("core").agg(F.sum("copies").alias("total"), F.min("node").alias("other"))
     within = lookup(members, cores, "core").selectExpr("node", "total - copies AS links", "other")

@@ -13,7 +13,8 @@ from clickrank.core.joins import lookup, stack
 from clickrank.core.scratch import materialize, measured
 from clickrank.llm.linking import meeting_cells
 from clickrank.llm.proximity_graph import cluster_centres
-from clickrank.llm.vector_crowds import crowd_limits, unit_matrix
+from clickrank.llm.unit_vectors import sketch_matrix
+from clickrank.llm.vector_crowds import crowd_limits
 
 _MOST_CENTRES = 128
 # The centres of one split are fitted on about this many vectors, and one task assigns about as many.
@@ -22,13 +23,13 @@ _SAMPLE_SIZE = 8192
 _DENSE_SHARE = 0.8
 
 _FITTED = "shard string, size bigint, centres binary, crowds binary"
-_ASSIGNED = "node bigint, unit binary, split_from bigint, shard string, is_core boolean"
+_ASSIGNED = "node bigint, sketch binary, split_from bigint, shard string, is_core boolean"
 
 
 def overlapping_shards(
     nodes: DataFrame, shard_size: int, overlap: int, threshold: float
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Deal out the vectors `(node, scope, unit)`. No shard or crowd mixes scopes.
+    """Deal out the vectors `(node, scope, sketch)`. No shard or crowd mixes scopes.
 
     A scope, and in turn any cluster, with more than `shard_size` vectors is split by k-means, and each vector goes
     to its `overlap` nearest centres. The core of a crowd of near copies that would fill half a shard is taken out.
@@ -40,7 +41,7 @@ def overlapping_shards(
     in_core, near_core = crowd_limits(threshold)
 
     def fit(sample: pa.Table) -> pa.Table:
-        size, units = sample["size"][0].as_py(), unit_matrix(sample.sort_by("node")["unit"])
+        size, units = sample["size"][0].as_py(), sketch_matrix(sample.sort_by("node")["sketch"], np.float64)
         centres = cluster_centres(units, min(math.ceil(2 * overlap * size / shard_size), _MOST_CENTRES), threshold)
         crowds = centres[(units @ centres.T >= in_core).mean(axis=0) * size > shard_size / 2]
         centres = centres if len(centres) > overlap else centres[:1]
@@ -48,7 +49,7 @@ def overlapping_shards(
         return pa.table({"shard": sample["shard"][:1], **fitted})
 
     def assign(vectors: pa.Table, fitted: pa.Table) -> pa.Table:
-        units = unit_matrix(vectors["unit"])
+        units = sketch_matrix(vectors["sketch"], np.float64)
         directions = (np.frombuffer(fitted[name][0].as_py()) for name in ("centres", "crowds"))
         to_centres, to_crowds = (units @ flat.reshape(-1, units.shape[1]).T for flat in directions)
         free = np.flatnonzero((to_crowds < in_core).all(axis=1))
@@ -57,7 +58,7 @@ def overlapping_shards(
         near, crowds = true_entries(to_crowds >= near_core)
         return pa.concat_tables([clustered, _placed(vectors, near, crowds, to_crowds[near, crowds] >= in_core)])
 
-    rows = nodes.selectExpr("node", "unit", "scope AS shard", "bigint(NULL) AS split_from")
+    rows = nodes.selectExpr("node", "sketch", "scope AS shard", "bigint(NULL) AS split_from")
     is_split = f"size > {shard_size:d} AND ifnull(size <= {_DENSE_SHARE} * split_from, true) AS is_split"
     chunks = F.ceil(F.col("size") / _SAMPLE_SIZE)
     finished, around = [], []
@@ -87,5 +88,5 @@ def _placed(vectors: pa.Table, rows: np.ndarray, numbers: np.ndarray, is_core: n
     """Some rows, each under the name of its shard with a further number."""
     chosen = vectors.take(rows)
     names = pc.binary_join_element_wise(chosen["shard"], pa.array(numbers).cast(pa.string()), "/")
-    kept = chosen.select(["node", "unit", "size"]).rename_columns({"size": "split_from"})
+    kept = chosen.select(["node", "sketch", "size"]).rename_columns({"size": "split_from"})
     return kept.append_column("shard", names).append_column("is_core", pa.array(is_core, pa.bool_()))

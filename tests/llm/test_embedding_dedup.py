@@ -3,10 +3,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clickrank.llm import proximity_graph, queries
-from clickrank.llm.embedding_dedup import GraphSettings, near_copy_vectors
+from clickrank.llm.embedding_dedup import GraphSettings, audit_recall, near_copy_vectors
+from clickrank.llm.unit_vectors import SKETCH_ERROR, sketch_matrix, unit_bytes
 from clickrank.llm.vector_crowds import crowd_limits, crowd_links
 from clickrank.llm.vector_shards import overlapping_shards
 from tests.comparing import assert_rows, rows_of
@@ -60,8 +62,8 @@ def test_a_weak_search_is_repeated_or_warned_of(spark):
 
 
 def nodes_of(spark, units: np.ndarray):
-    rows = [(node, "all", unit.tobytes(), 1) for node, unit in enumerate(units)]
-    return table(spark, rows, "node bigint, scope string, unit binary, copies bigint")
+    rows = [(node, "all", unit.astype(np.float32).tobytes(), 1) for node, unit in enumerate(units)]
+    return table(spark, rows, "node bigint, scope string, sketch binary, copies bigint")
 
 
 def test_no_shard_is_large_even_if_a_third_of_the_vectors_are_loosely_alike(spark):
@@ -84,11 +86,29 @@ def test_overlapping_crowds_count_each_link_once(spark):
     in_core, near = (to_centres >= limit for limit in crowd_limits(0.93))
     rows = [(node, str(crowd), bool(in_core[node, crowd])) for node, crowd in np.argwhere(near).tolist()]
     around = table(spark, rows, "node bigint, crowd string, is_core boolean")
-    found = crowd_links(around, nodes_of(spark, units), 0.93, block_size=40).groupBy("node").sum("links")
+    originals = table(spark, enumerate(units.tolist()), "node bigint, embedding array<double>")
+    found = crowd_links(around, nodes_of(spark, units), originals, 0.93, block_size=40).groupBy("node").sum("links")
     due = links_of(units, np.zeros(300)) & (in_core.any(axis=1)[:, None] | in_core.any(axis=1))
     assert_rows(found, [(node, count) for node, count in enumerate(due.sum(axis=1).tolist()) if count])
 
 
+@pytest.mark.parametrize("dimensions", [2, 64, 5000])
+def test_a_sketch_stays_within_its_error(dimensions):
+    vectors = np.random.default_rng(5).standard_cauchy((200, dimensions))
+    sketches = sketch_matrix(pa.chunked_array([unit_bytes(pa.array(list(vectors)), np.float32)]), np.float64)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert np.linalg.norm(sketches - units, axis=1).max() < SKETCH_ERROR
+
+
+def test_the_audit_counts_copies_of_other_vectors_but_not_its_own(spark):
+    vectors = [[1.0, 0.0]] * 3 + [[1.0, 0.1]] * 2 + [[0.0, 1.0]] * 2 + [[0.0, 0.0]]
+    rows = [(node, "all", vector) for node, vector in enumerate(vectors)]
+    originals = table(spark, rows, "node bigint, scope string, embedding array<float>")
+    nodes = table(spark, [(0, "all", 3), (3, "all", 2), (5, "all", 2)], "node bigint, scope string, copies bigint")
+    one_way = table(spark, [(0, 2)], "node bigint, links bigint")
+    assert audit_recall(nodes, originals, one_way, 0.93, audit_size=10) == 2 / 5
+
+
 def test_pruning_keeps_one_of_the_candidates_in_a_direction():
     angles = np.radians([0, 30, 31, 32, -50])
     units = np.column_stack([np.cos(angles), np.sin(angles)])
