@@ -56,7 +56,10 @@ def running(
     ends = sliced.where("_ends_slice").selectExpr(
         "_slice", f"{group} AS _group", *(f"{combine(name, name, value)} AS {name}" for name, value in sources.items())
     )
-    carried = ends.selectExpr(
+    # Only a slice's first and last group can cross a cut, and tasks pick them out before the shuffle.
+    first, last = (f"{pick}(struct(_group, {', '.join(sources)}), _group)" for pick in ("min_by", "max_by"))
+    outermost = ends.groupBy("_slice").agg(F.expr(f"array_distinct(array({first}, {last})) AS _outermost"))
+    carried = outermost.selectExpr("_slice", "inline(_outermost)").selectExpr(
         "_slice",
         "_group",
         f"row_number() OVER ({across_slices}) > 1 AS _crosses_cut",
