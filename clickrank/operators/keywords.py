@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from clickrank.core.arrays import chunks
 from clickrank.core.joins import flag_members, lookup
 from clickrank.core.leaders import Leaders
-from clickrank.core.ranking import first_copies, top_k
-from clickrank.core.scratch import measured
+from clickrank.core.ranking import first_copies, list_by, top_k
+from clickrank.core.scratch import materialize, measured
 from clickrank.core.tiles import TileSize, Tiling
 from clickrank.core.word_index import WordIndex, number_words
 from clickrank.defaults import SCORE_DECIMALS
@@ -28,6 +28,7 @@ MAX_JOIN_FAN_OUT = 256
 
 _TILE_SIZE = TileSize(queries=16_384, articles=16_384)
 _HEAVIEST_FIRST = "weight DESC, word"
+_KEYWORD_SET = ["rare_words", "terms"]
 
 
 def of_articles(articles: DataFrame, k: int = ARTICLE_KEYWORDS) -> DataFrame:
@@ -81,32 +82,40 @@ def recommend(
 
     A user meets every article that shares a rare word with them. Any other article can only be among
     their best `k` if it is among the best `k` by common words alone. So the result is exact, and no user
-    has more offers than `max_fan_out` per keyword and `k`.
+    has more offers than `max_fan_out` per keyword and `k`. Users with equal keywords share one search.
     """
     spark = user_keywords.sparkSession
     common = article_keywords.groupBy("word").count().where(f"count > {max_fan_out}")
 
     def word_sets(keywords: DataFrame, key: str) -> tuple[DataFrame, dict]:
         sets = lookup(keywords, common, "word", "left").groupBy(key)
-        rare_words = F.expr("collect_set(word) FILTER (WHERE count IS NULL) AS rare_words")
+        rare_words = F.expr("sort_array(collect_set(word) FILTER (WHERE count IS NULL)) AS rare_words")
         terms = F.expr("sort_array(collect_set(word) FILTER (WHERE count IS NOT NULL)) AS terms")
         return measured(sets.agg(rare_words, terms), common_words="sum(size(terms))")
 
     (users, held), (articles, _) = run_together(
         spark, partial(word_sets, user_keywords, "user_id"), partial(word_sets, article_keywords, "news_id")
     )
+    searchers = materialize(users.groupBy(*_KEYWORD_SET).agg(F.min("user_id").alias("user_id")))
+    lists = _best_lists(searchers, articles, k, bool(held["common_words"])).join(searchers, "user_id").drop("user_id")
+    return lookup(users, lists.hint("merge"), _KEYWORD_SET).selectExpr("user_id", "inline(entries)")
+
+
+def _best_lists(users: DataFrame, articles: DataFrame, k: int, with_common_words: bool) -> DataFrame:
+    """`user_id, entries`: the ranked articles for users and articles that are given as `rare_words` and `terms`."""
     postings = articles.selectExpr("explode(rare_words) AS word", "struct(news_id, terms) AS holder").groupBy("word")
     postings = postings.agg(F.expr("collect_list(holder) AS holders")).hint("merge")
     shared = "if(size(terms) = 0, 0, size(array_intersect(terms, holder.terms)))"
     offers = lookup(users.selectExpr("user_id", "terms", "explode(rare_words) AS word"), postings, "word").selectExpr(
         "user_id", f"transform(holders, holder -> struct(holder.news_id, {shared} AS common, 1 AS rare)) AS offers"
     )
-    if held["common_words"]:
+    if with_common_words:
         offers = offers.union(_best_by_common_words(users, articles, k))
 
-    pairs = offers.repartition(task_count(spark), "user_id").selectExpr("user_id", "inline(offers)")
+    pairs = offers.repartition(task_count(users.sparkSession), "user_id").selectExpr("user_id", "inline(offers)")
     overlaps = pairs.groupBy("user_id", "news_id").agg(F.expr("int(sum(rare) + max(common)) AS overlap"))
-    return top_k(overlaps, ["user_id"], "overlap DESC, news_id", k).select("user_id", "rank", "news_id", "overlap")
+    best = top_k(overlaps, ["user_id"], "overlap DESC, news_id", k).groupBy("user_id")
+    return best.agg(list_by(["rank"], "struct(rank, news_id, overlap)").alias("entries"))
 
 
 def mark_read(recommendations: DataFrame, reads: DataFrame) -> DataFrame:
