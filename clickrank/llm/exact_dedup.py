@@ -76,14 +76,28 @@ class DigestIndex:
         best = F.min(F.struct(-F.col("length"), "doc_id"))["doc_id"]
         groups = materialize(digests.groupBy("digest").agg(best.alias("keep_id"), F.count("*").alias("group_size")))
         with self.table() as name:
-            fresh = unseen(groups.select("digest", "keep_id"), self._spark.table(name))
-            fresh.repartition(self.buckets, "digest").write.insertInto(name)
-            self._spark.catalog.refreshTable(name)
+            self._append(groups, name)
             keepers = materialize(groups.drop("keep_id").join(self._spark.table(name).hint("merge"), "digest"))
         return lookup(digests, keepers, "digest").selectExpr(
             "doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "lower(hex(digest)) AS text_sha256"
         )
 
+    def compacted(self, folder: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy in `folder` with one sorted file per bucket, and more `buckets` if the index has outgrown its own.
+
+        Every batch adds a file to each bucket, so compact now and then. This index is left as it is. Digests that
+        `folder` already holds are not copied again, so the call can be repeated after a failure.
+        """
+        copy = DigestIndex(self._spark, folder, buckets or self.buckets)
+        with self.table() as source, copy.table() as target:
+            copy._append(self._spark.table(source), target)
+        return copy
+
+    def _append(self, entries: DataFrame, name: str) -> None:
+        fresh = unseen(entries.select("digest", "keep_id"), self._spark.table(name))
+        fresh.repartition(self.buckets, "digest").write.insertInto(name)
+        self._spark.catalog.refreshTable(name)
+
 
 def unseen(groups: DataFrame, index: DataFrame) -> DataFrame:
     """The rows whose digest the index lacks, by a sort-merge anti-join. Digests are distinct, so none is hot."""

@@ -2,6 +2,8 @@
 
 from hashlib import sha256
 
+import pytest
+
 from clickrank.llm import queries, queries_sql
 from clickrank.llm.exact_dedup import DigestIndex, drop_copies, unseen
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
@@ -51,6 +53,20 @@ def test_the_index_is_sorted_in_buckets_and_is_not_shuffled(spark, tmp_path):
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and plan.count("Exchange") == 1
 
 
+@pytest.mark.parametrize("buckets, files", [(None, 2), (5, 5)])
+def test_a_compacted_index_has_one_file_per_bucket_and_knows_the_same_texts(spark, tmp_path, buckets, files):
+    index = DigestIndex(spark, str(tmp_path / "grown"), buckets=2)
+    for first in (0, 100):
+        index.add(table(spark, [(number, f"text {number}") for number in range(first, first + 100)]))
+    entries = rows_of(spark.read.parquet(index.folder))
+    for _ in range(2):
+        copy = index.compacted(str(tmp_path / "compact"), buckets)
+        assert len(list(tmp_path.glob("compact/*.parquet"))) == files
+    assert rows_of(spark.read.parquet(copy.folder)) == rows_of(spark.read.parquet(index.folder)) == entries
+    verdicts = copy.add(table(spark, [(500, "text 107"), (501, "new")]))
+    assert_rows(verdicts.select("doc_id", "keep_id"), [(500, 107), (501, 501)])
+
+
 def test_dropping_copies_keeps_all_columns(spark):
     docs = with_clashing_columns(table(spark, [(1, "a"), (1, "a"), (2, "a"), (3, None), (None, "b")]))
     assert_rows(drop_copies(docs), [(1, "a", *CLASHING), (3, None, *CLASHING)])
