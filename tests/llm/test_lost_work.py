@@ -5,9 +5,11 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import Event
 
+import pytest
 from pyspark.sql import SparkSession
 
 import corpus_pipeline
+from clickrank.llm import queries
 from tests.comparing import assert_rows, rows_of
 
 JOBS_BETWEEN_LOSSES = 3
@@ -41,3 +43,11 @@ def test_the_pipeline_gives_the_same_pieces(spark, small_dir):
         pieces = corpus_pipeline.run(spark, small_dir)
     assert len(hit) >= 2 * len(corpus_pipeline.STAGES)
     assert_rows(pieces, expected)
+
+
+@pytest.mark.parametrize("query", [queries.document_shards, queries.embedding_groups])
+def test_other_queries_of_several_steps_give_the_same_rows(spark, small_dir, query):
+    with losing_shuffle_output(spark) as hit:
+        found = rows_of(query(spark, small_dir))
+    assert hit
+    assert_rows(query(spark, small_dir), found)
