@@ -1,8 +1,10 @@
-"""The BM25 inverted index of one shard of documents."""
+"""The BM25 inverted index of one shard of documents, weighted by the statistics of the whole corpus."""
+
+from typing import NamedTuple
 
 import numpy as np
 
-from clickrank.core.arrays import expand_ranges, portions
+from clickrank.core.arrays import chunks, expand_ranges, portions
 from clickrank.llm.batches import bounds_of, run_bounds
 
 # The usual BM25 constants: how soon repeats of a term stop counting, and how much a document's length matters.
@@ -10,6 +12,23 @@ SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 # The postings of a term that more than this share of the documents hold are kept as a full row.
 _DENSE_SHARE = 1 / 32
 _WORDS_AT_ONCE = 1 << 16
+_LOW_BITS = 0xFFFFFFFF
+
+
+class Statistics(NamedTuple):
+    """A corpus's number of documents, their mean number of terms, and how many of them hold each term."""
+
+    size: int
+    mean_length: float
+    holders: np.ndarray
+
+
+class Queries(NamedTuple):
+    """The distinct `terms` of several documents in a row, as places in a `vocabulary` of term hashes."""
+
+    vocabulary: np.ndarray
+    terms: np.ndarray
+    bounds: np.ndarray
 
 
 class Bm25Index:
@@ -18,19 +37,14 @@ class Bm25Index:
     Args:
         terms: the term number of every word of all documents in a row, or -1 for a word that is no term.
         bounds: the boundaries of the documents among these words.
+        corpus: the statistics of the corpus, if these documents are only a part of it.
     """
 
-    def __init__(self, terms: np.ndarray, bounds: np.ndarray):
+    def __init__(self, terms: np.ndarray, bounds: np.ndarray, corpus: Statistics | None = None):
         self._size = size = len(bounds) - 1
-        counted = (_count_terms(terms, bounds, some) for some in portions(np.diff(bounds), _WORDS_AT_ONCE))
-        docs, terms, repeats = map(np.concatenate, zip(*counted))
-        lengths, holders = np.bincount(docs, repeats, size), np.bincount(terms)
-        # A term in half of the documents weighs nothing, and one in a single document finds no other.
-        rarity = np.log((size - holders + 0.5) / (holders + 0.5), dtype=np.float32) * (holders > 1)
-        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / (lengths.mean() or 1))
-        weights = rarity[terms] * repeats * (SATURATION + 1) / (repeats + damping.astype(np.float32)[docs])
-
-        is_dense = (holders > size * _DENSE_SHARE) & (rarity > 0)
+        docs, terms, weights = _weighted_terms(terms, bounds, corpus)
+
+        is_dense = np.bincount(terms) > size * _DENSE_SHARE
         dense = np.flatnonzero(is_dense[terms])
         self._dense_terms = (np.cumsum(is_dense) - 1)[terms[dense]]
         self._dense_bounds = bounds_of(np.bincount(docs[dense], minlength=size))
@@ -38,9 +52,9 @@ class Bm25Index:
         rows[self._dense_terms, docs[dense]] = weights[dense]
         self._rows = list(rows)
 
-        sparse = np.flatnonzero(((rarity > 0) & ~is_dense)[terms])
+        sparse = np.flatnonzero(~is_dense[terms])
         self._terms, self._term_bounds = terms[sparse], bounds_of(np.bincount(docs[sparse], minlength=size))
-        by_term = np.sort(self._terms.astype(np.int64) << 32 | sparse) & 0xFFFFFFFF
+        by_term = np.sort(self._terms.astype(np.int64) << 32 | sparse) & _LOW_BITS
         self._posting_bounds = bounds_of(np.bincount(self._terms))
         self._docs, self._weights = docs[by_term], weights[by_term]
 
@@ -54,6 +68,82 @@ class Bm25Index:
         return scores + np.bincount(self._docs[postings], self._weights[postings], self._size)
 
 
+class Postings(NamedTuple):
+    """A shard's index as it is stored: per term hash of the `vocabulary`, a stretch of `docs` and `weights`."""
+
+    vocabulary: np.ndarray
+    bounds: np.ndarray
+    docs: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, vocabulary: np.ndarray, terms: np.ndarray, bounds: np.ndarray, corpus: Statistics) -> "Postings":
+        """Index what a `Bm25Index` is given, the term numbers being places in the ascending `vocabulary`."""
+        docs, terms, weights = _weighted_terms(terms, bounds, corpus)
+        by_term = np.sort(terms.astype(np.int64) << 32 | np.arange(len(terms))) & _LOW_BITS
+        stretches = bounds_of(np.bincount(terms, minlength=len(vocabulary)))
+        return cls(vocabulary, stretches, docs[by_term], weights[by_term])
+
+    @classmethod
+    def from_bytes(cls, *fields: bytes) -> "Postings":
+        """The postings whose arrays have these bytes."""
+        return cls(*map(np.frombuffer, fields, (np.int64, np.int64, np.int32, np.float32)))
+
+    def best(self, queries: Queries, is_free: np.ndarray, first: int, depth: int) -> np.ndarray:
+        """Per query, the keys of the `depth` best free documents, which are numbered from `first`.
+
+        A key is greater for a higher score and then for a smaller number, so keys of different shards compare.
+        """
+        size, kept = int(is_free.sum()), is_free[self.docs]
+        docs, weights = (np.cumsum(is_free) - 1)[self.docs[kept]], self.weights[kept].astype(np.float64)
+        bounds = bounds_of(kept)[self.bounds]
+        starts, stops = (bounds[self.vocabulary.searchsorted(queries.vocabulary, side)] for side in ("left", "right"))
+
+        is_dense = stops - starts > max(size * _DENSE_SHARE, 1)
+        is_sparse, row_of = ~is_dense & (stops > starts), np.cumsum(is_dense) - 1
+        rows = np.zeros((is_dense.sum(), size), np.float32)
+        owners, postings = expand_ranges(starts[is_dense], stops[is_dense])
+        rows[owners, docs[postings]] = weights[postings]
+
+        ties, passed_over, found = _LOW_BITS - first - np.flatnonzero(is_free), max(size - depth, 0), []
+        for some in chunks(len(queries.bounds) - 1):
+            asked = [queries.terms[queries.bounds[query] : queries.bounds[query + 1]] for query in some]
+            holds = np.zeros((len(some), len(rows)), np.float32)
+            for held, terms in zip(holds, asked):
+                held[row_of[terms[is_dense[terms]]]] = 1
+            for scores, terms in zip(holds @ rows, asked):
+                terms = terms[is_sparse[terms]]
+                _, postings = expand_ranges(starts[terms], stops[terms])
+                scores += np.bincount(docs[postings], weights[postings], size)
+                keys = scores.view(np.int32).astype(np.int64) << 32 | ties
+                found.append(np.partition(keys, passed_over)[passed_over:].copy())
+        return np.array(found)
+
+
+def ranked(keys: np.ndarray) -> np.ndarray:
+    """The numbers of the documents with these keys, the best first."""
+    return _LOW_BITS - (np.sort(keys)[::-1] & _LOW_BITS)
+
+
+def distinct_terms(terms: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct terms of all documents, as (document, term, repeats)."""
+    counted = (_count_terms(terms, bounds, some) for some in portions(np.diff(bounds), _WORDS_AT_ONCE))
+    return tuple(map(np.concatenate, zip(*counted)))
+
+
+def _weighted_terms(terms: np.ndarray, bounds: np.ndarray, corpus: Statistics | None) -> tuple[np.ndarray, ...]:
+    """The distinct terms that can add to a score, as (document, term, weight)."""
+    docs, terms, repeats = distinct_terms(terms, bounds)
+    lengths = np.bincount(docs, repeats, len(bounds) - 1)
+    size, mean_length, holders = corpus or Statistics(len(lengths), lengths.mean(), np.bincount(terms))
+    # A term in half of the documents weighs nothing, and one in a single document finds no other.
+    rarity = np.log((size - holders + 0.5) / (holders + 0.5), dtype=np.float32) * (holders > 1)
+    damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / (mean_length or 1))
+    weights = rarity[terms] * repeats * (SATURATION + 1) / (repeats + damping.astype(np.float32)[docs])
+    counts = weights > 0
+    return docs[counts], terms[counts], weights[counts]
+
+
 def _count_terms(terms: np.ndarray, bounds: np.ndarray, docs: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct terms of some documents, as (document, term, repeats)."""
     own, sizes = terms[bounds[docs.start] : bounds[docs.stop]], np.diff(bounds[docs.start : docs.stop + 1])

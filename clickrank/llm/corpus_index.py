@@ -1,0 +1,115 @@
+"""Exact BM25 search of a whole corpus, whose index is stored in shards. Every query is put to every shard."""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickrank.core.arrays import positions_in, whole
+from clickrank.core.scratch import materialize, new_folder
+from clickrank.llm.batches import bounds_of, raw_bytes
+from clickrank.llm.bm25 import Postings, Queries, Statistics, ranked
+from clickrank.session import task_count
+
+_STORED = "shard bigint, " + ", ".join(f"{name} binary" for name in Postings._fields)
+
+
+class CorpusIndex:
+    """Searches documents that are numbered from 0 without gaps.
+
+    Args:
+        docs: per document `number`, `shard`, and as bytes its distinct `terms` (64-bit hashes) and their `repeats`.
+        shard_of: the shard of every document, ascending.
+        mean_length: the mean number of terms in a document.
+    """
+
+    def __init__(self, docs: DataFrame, shard_of: np.ndarray, mean_length: float):
+        self._docs, self._spark = docs.select("number", "shard", "terms", "repeats"), docs.sparkSession
+        self._size, self._mean_length = len(shard_of), mean_length
+        shards, firsts = np.unique(shard_of, return_index=True)
+        self._spans = dict(zip(shards.tolist(), map(slice, firsts.tolist(), [*firsts[1:].tolist(), self._size])))
+        self._holders = materialize(_vocabularies(self._docs).groupBy("term").agg(F.sum("holders").alias("holders")))
+        self._stored = None
+
+    def rows(self, numbers: np.ndarray) -> DataFrame:
+        """The documents with these numbers."""
+        wanted = self._spark.createDataFrame(pa.table({"number": pa.array(numbers, pa.int64())}))
+        return self._docs.join(F.broadcast(wanted), "number", "left_semi")
+
+    def per_shard(self, docs: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
+        """Apply `work(shard, vocabulary, terms, bounds, statistics)` to each shard of some of the `rows`."""
+        size, mean_length = self._size, self._mean_length
+
+        def run(key: tuple, shard: pa.Table, known: pa.Table) -> pa.Table:
+            shard, known = shard.sort_by("number"), known.sort_by("term")
+            (hashes, bounds), (repeats, _) = _numbers(shard["terms"], np.int64), _numbers(shard["repeats"], np.int32)
+            terms = np.repeat(positions_in(pa.array(hashes), known["term"]), repeats)
+            statistics = Statistics(size, mean_length, known["holders"].to_numpy())
+            return work(key[0].as_py(), known["term"].to_numpy(), terms, bounds_of(repeats)[bounds], statistics)
+
+        known = _vocabularies(docs).select("shard", "term").join(self._holders, "term")
+        docs, known = (side.repartition(task_count(self._spark), "shard") for side in (docs, known))
+        return docs.groupBy("shard").cogroup(known.distinct().groupBy("shard")).applyInArrow(run, schema)
+
+    def neighbours(self, seeds: list[int], is_free: np.ndarray, depth: int) -> Iterator[np.ndarray]:
+        """For each seed, the beginning of the ranking of all free documents, without gaps and never empty.
+
+        The shards together offer about `depth` documents. A ranking ends where one of them may have more to offer.
+        """
+        found = self.rows(np.array(seeds)).select("number", "terms").toArrow()
+        hashes, bounds = _numbers(found["terms"].take(positions_in(pa.array(seeds), found["number"])), np.int64)
+        vocabulary, terms = np.unique(hashes, return_inverse=True)
+        queries = Queries(vocabulary, terms.astype(np.int32), bounds)
+        spans = {shard: span for shard, span in self._spans.items() if is_free[span].any()}
+        offered = max(depth // len(spans), 1)
+        shared = self._spark.sparkContext.broadcast((queries, np.packbits(is_free)))
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            asked, free = shared.value[0], np.unpackbits(shared.value[1]).view(bool)
+            for batch in batches:
+                for shard, *fields in zip(*batch.columns):
+                    if span := spans.get(shard.as_py()):
+                        postings = Postings.from_bytes(*(field.as_py() for field in fields))
+                        keys = postings.best(asked, free[span], span.start, offered)
+                        yield pa.record_batch({"keys": [keys.tobytes()], "has_more": [free[span].sum() > offered]})
+
+        answers = self._postings().mapInArrow(search, "keys binary, has_more boolean").toArrow().to_pydict()
+        shared.destroy()
+        offers = [np.frombuffer(keys, np.int64).reshape(len(seeds), -1) for keys in answers["keys"]]
+        floors = np.max([keys.min(axis=1) * has_more for keys, has_more in zip(offers, answers["has_more"])], axis=0)
+        return (ranked(keys[keys >= floor]) for keys, floor in zip(np.hstack(offers), floors))
+
+    def _postings(self) -> DataFrame:
+        if self._stored is None:
+            folder, shards = new_folder(self._spark, "index"), self.per_shard(self._docs, _stored_shard, _STORED)
+            # A row is a whole shard, so a reader must not load a batch of them.
+            shards.write.mode("append").option("maxRecordsPerFile", 1).parquet(folder)
+            self._stored = self._spark.read.schema(_STORED).parquet(folder)
+        return self._stored
+
+
+def _stored_shard(shard: int, *indexed) -> pa.Table:
+    fields = Postings.of(*indexed)._asdict()
+    return pa.table({"shard": [shard]} | {name: [values.tobytes()] for name, values in fields.items()})
+
+
+def _numbers(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in all binary values in a row, and the boundaries of the values among them."""
+    data, bounds = raw_bytes(whole(column))
+    return data.view(kind), bounds // np.dtype(kind).itemsize
+
+
+def _vocabularies(docs: DataFrame) -> DataFrame:
+    """Per batch of a `shard`, each `term` and its number of `holders` there."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in map(pa.table, batches):
+            for shard in pc.unique(batch["shard"]):
+                hashes, _ = _numbers(batch["terms"].filter(pc.equal(batch["shard"], shard)), np.int64)
+                terms, holders = np.unique(hashes, return_counts=True)
+                yield pa.record_batch({"shard": pa.repeat(shard, len(terms)), "term": terms, "holders": holders})
+
+    return docs.select("shard", "terms").mapInArrow(count, "shard bigint, term bigint, holders bigint")

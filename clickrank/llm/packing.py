@@ -1,14 +1,17 @@
 """Packing documents into training sequences so that each sequence holds documents with similar wording.
 
-The corpus is cut into shards of bounded size, with documents that share a long word side by side. Each shard gets
-a BM25 inverted index. A seed document opens a sequence, and its best unused neighbours fill it. The last of them
-is cut at the end of the window, and its rest is the seed of the next sequence. So only the last sequence of a
-shard needs padding.
+A seed document opens a sequence, and its best unused neighbours in the whole corpus, by BM25, fill it. The last of
+them is cut at the end of the window, and its rest is first in line to seed another sequence.
+
+Many sequences are open at a time, so that one pass over the index serves all of their seeds. They choose in turn, and
+one whose neighbours were all taken asks again. Once the unused documents fit into one shard, a single task finishes
+them without further passes. Only the very last sequence needs padding.
 """
 
 import math
 import string
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from xxhash import xxh3_64_intdigest
 
 from clickrank.core.ordered import running
-from clickrank.core.scratch import measured
-from clickrank.llm.batches import bounds_of, byte_strings, raw_bytes, scrambled, text_udf
-from clickrank.llm.bm25 import Bm25Index
+from clickrank.core.scratch import materialize_from, measured, new_folder
+from clickrank.llm.batches import bounds_of, byte_strings
+from clickrank.llm.bm25 import Bm25Index, distinct_terms
 from clickrank.llm.corpus import texts_of
+from clickrank.llm.corpus_index import CorpusIndex
 from clickrank.llm.word_encoder import ID_TYPE, WordEncoder, split_words
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
@@ -29,7 +34,15 @@ PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequenc
 # A document takes up this many bytes of a shard beside its text, which bounds a shard of empty texts too.
 _ROW_BYTES = 256
 _SHARDS_PER_TASK = 16
-_STEM_BYTES = 8
+# The most seeds of one pass, and how many neighbours they are offered in all. Neither limits what a seed can reach.
+_SEEDS_PER_PASS, _OFFERS_PER_PASS = 2048, 1 << 23
+_PLACES_PER_WRITE = 100_000
+_PLACE = ("number", "start", "length", "sequence_id", "offset")
+_PLACES = ", ".join(f"{name} bigint" for name in _PLACE)
+_ENCODED = (
+    "doc_id bigint, number bigint, shard bigint, size bigint, "
+    "doc_tokens bigint, n_terms bigint, ids binary, terms binary, repeats binary"
+)
 
 
 def pack_documents(
@@ -45,11 +58,14 @@ def pack_documents(
     needs. Rows without an id are left out and rows that share one count once (`one_row_per_id`). Other columns are
     ignored, and no rows give no rows.
 
+    The search is exact, so its time grows with the square of the corpus. The client decides the places, for which
+    it holds a few numbers per document; texts and ids stay on the executors.
+
     Args:
-        shard_bytes: the text of one index, apart from its last document. Larger shards offer better neighbours.
+        shard_bytes: the text of one shard of the index, apart from its last document. It bounds a task's memory.
 
     Returns:
-        Per piece: `doc_id`, `start` and `length` among the document's `doc_tokens` ids, `sequence_id` (the shard
+        Per piece: `doc_id`, `start` and `length` among the document's `doc_tokens` ids, `sequence_id` (a shard
         times 2³² plus a count), `offset` in that sequence, and `ids` as little-endian unsigned 32-bit numbers.
     """
     if window < 1:
@@ -61,18 +77,27 @@ def pack_documents(
     shared_tokenizer = context.broadcast(tokenizer)
     encoders = []
 
-    def pack_shard(shard: pa.Table) -> pa.Table:
+    def encode_shard(shard: pa.Table) -> pa.Table:
         if not encoders:
             encoders.append(WordEncoder(shared_tokenizer.value))
-        return _pack_shard(shard.sort_by("doc_id"), encoders[0], end_id, window)
+        return _encode_shard(shard, encoders[0], end_id)
 
     texts = texts_of(docs)
     shards, count = _assign_shards(texts, shard_bytes)
-    # A task packs several shards in turn, so that it meets most words again.
+    if not count:
+        return docs.sparkSession.createDataFrame([], PIECES)
+    # A task encodes several shards in turn, so that it meets most words again.
     cores = context.defaultParallelism
-    tasks = max(min(count, cores * math.ceil(count / (cores * _SHARDS_PER_TASK))), 1)
+    tasks = min(count, cores * math.ceil(count / (cores * _SHARDS_PER_TASK)))
     dealt = texts.join(shards, "doc_id").selectExpr("*", f"int(shard % {tasks}) AS task").repartitionById(tasks, "task")
-    return dealt.groupBy("task", "shard").applyInArrow(pack_shard, PIECES)
+    encoded = dealt.groupBy("task", "shard").applyInArrow(encode_shard, _ENCODED)
+    encoded, figures = measured(encoded, mean_length="sum(n_terms) / count(*)")
+    places = materialize_from(docs.sparkSession, lambda: _places(encoded, figures["mean_length"], window, shard_bytes))
+
+    own = places.groupBy("number").agg(F.collect_list(F.struct(*_PLACE[1:])).alias("places"))
+    ids = f"substring(ids, int(at.start * {ID_TYPE.itemsize} + 1), int(at.length * {ID_TYPE.itemsize})) AS ids"
+    piece = f"struct(at.start, at.length, doc_tokens, at.sequence_id, at.offset, {ids})"
+    return encoded.join(own, "number").selectExpr("doc_id", f"inline(transform(places, at -> {piece}))")
 
 
 def padded_sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> DataFrame:
@@ -96,58 +121,133 @@ def padded_sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> Data
 
 
 def _assign_shards(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
-    """Each document's `shard`, and a bound on their number. A common stem simply spans several shards."""
-    stem = text_udf(_least_stems, "bigint")("text").alias("stem")
-    profiles, figures = measured(
-        texts.select("doc_id", stem, (F.octet_length("text") + _ROW_BYTES).alias("size")), size="ifnull(sum(size), 0)"
-    )
-    placed = running(profiles, [], ["stem", "doc_id"], totals={"size_before": "size"})
-    shards = placed.selectExpr("doc_id", f"size_before div {shard_bytes:d} AS shard")
+    """Each document's `number` in the order of ids, its `size` and its `shard`, and a bound on the number of shards."""
+    sizes = texts.selectExpr("doc_id", f"octet_length(text) + {_ROW_BYTES}L AS size")
+    sizes, figures = measured(sizes, size="ifnull(sum(size), 0)")
+    placed = running(sizes, [], ["doc_id"], totals={"size_before": "size", "number": "1"})
+    shards = placed.selectExpr("doc_id", "number", "size", f"size_before div {shard_bytes:d} AS shard")
     return shards, math.ceil(figures["size"] / shard_bytes)
 
 
-def _least_stems(texts: pa.Array) -> pa.Array:
-    """The min-hash of the first eight bytes of each text's long words: more often equal the more two texts share."""
-    data, bounds = raw_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", " " * _STEM_BYTES))
-    edges = np.flatnonzero(np.diff(data > 0x20, prepend=False))
-    starts = edges[::2][edges[1::2] - edges[::2] >= _STEM_BYTES]
-    stems = np.ndarray(len(data) - _STEM_BYTES + 1, "<u8", data, strides=(1,))[starts]
-    hashes = np.append(scrambled(stems), np.iinfo(np.uint64).max)
-    firsts = np.searchsorted(starts, bounds)
-    return pa.array(np.where(np.diff(firsts), np.minimum.reduceat(hashes, firsts[:-1]), 0).view(np.int64))
-
-
-def _pack_shard(shard: pa.Table, encoder: WordEncoder, end_id: int, window: int) -> pa.Table:
+def _encode_shard(shard: pa.Table, encoder: WordEncoder, end_id: int) -> pa.Table:
     texts = shard["text"].combine_chunks()
     words, word_bounds = split_words(texts)
     encoded = encoder.encode(texts, words, word_bounds).cast(pa.binary())
-    ids, bounds = raw_bytes(pc.binary_join_element_wise(encoded, b"", np.array(end_id, ID_TYPE).tobytes()))
-    lengths = np.diff(bounds) // ID_TYPE.itemsize
+    ids = pc.binary_join_element_wise(encoded, b"", np.array(end_id, ID_TYPE).tobytes())
 
-    terms = _terms(words)
+    terms, hashes = _terms(words)
     # Arrow would keep the memory that it has used so far, beside what NumPy now takes.
     pa.default_memory_pool().release_unused()
-    index = Bm25Index(terms, word_bounds)
-    docs, starts, sizes, sequences, offsets = np.array(list(fill_windows(lengths.tolist(), index, window))).T
-    # In the order of the documents, the pieces are consecutive stretches of the ids.
-    order = np.lexsort((starts, docs))
-    pieces = {
-        "doc_id": shard["doc_id"].to_numpy()[docs],
-        "start": starts,
-        "length": sizes,
-        "doc_tokens": lengths[docs],
-        "sequence_id": (shard["shard"][0].as_py() << 32) + sequences,
-        "offset": offsets,
+    docs, terms, repeats = distinct_terms(terms, word_bounds)
+    bounds = bounds_of(np.bincount(docs, minlength=len(shard)))
+    columns = {
+        "doc_tokens": pc.binary_length(ids).to_numpy().astype(np.int64) // ID_TYPE.itemsize,
+        "n_terms": np.bincount(docs, repeats, len(shard)).astype(np.int64),
+        "ids": ids,
+        "terms": byte_strings(hashes[terms], bounds).cast(pa.binary()),
+        "repeats": byte_strings(repeats.astype(np.int32), bounds).cast(pa.binary()),
     }
-    stretches = byte_strings(ids, bounds_of(sizes[order]) * ID_TYPE.itemsize).cast(pa.binary())
-    return pa.table(pieces).take(order).append_column("ids", stretches)
+    return pa.table({name: shard[name] for name in ("doc_id", "number", "shard", "size")} | columns)
 
 
-def _terms(words: pa.DictionaryArray) -> np.ndarray:
-    """A number for every word, the same regardless of case and surrounding punctuation; -1 if nothing else is left."""
+def _terms(words: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for every word, the same regardless of case and surrounding punctuation, and each number's hash.
+
+    A word of which nothing else is left gets -1.
+    """
     terms = pc.ascii_trim(pc.utf8_lower(words.dictionary), string.punctuation)
-    numbers = np.where(pc.binary_length(terms).to_numpy(), terms.dictionary_encode().indices.to_numpy(), -1)
-    return numbers[words.indices.to_numpy()]
+    distinct = terms.dictionary_encode()
+    numbers = np.where(pc.binary_length(terms).to_numpy(), distinct.indices.to_numpy(), -1)
+    spellings = distinct.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return numbers[words.indices.to_numpy()], np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)
+
+
+@dataclass
+class _Sequence:
+    id: int
+    seed: int
+    room: int
+
+
+class _Packer:
+    """The open sequences, how many ids are `left` of each document, and the `places` given out since the last write."""
+
+    def __init__(self, lengths: np.ndarray, shard_of: np.ndarray, window: int):
+        self.left, self.open, self.places, self.greatest_id = lengths.copy(), [], [], -1
+        self._lengths, self._shard_of, self._window, self._count = lengths, shard_of, window, 0
+
+    def open_up_to(self, count: int) -> None:
+        """Open sequences with rests and then the smallest ids, but none that the ids left could not fill."""
+        room = sum(sequence.room for sequence in self.open)
+        spare = (int(self.left.sum()) - room) // self._window
+        # A seed is nobody's neighbour, and a neighbour gives a window at most. Most is kept for choosing from.
+        on_offer = int(np.minimum(self.left, self._window).sum()) - room
+        count = min(count, len(self.open) + math.ceil(on_offer / (3 * self._window)))
+        is_whole = self.left == self._lengths
+        for seed in np.append(np.flatnonzero(~is_whole & (self.left > 0)), np.flatnonzero(is_whole)):
+            if not spare or len(self.open) >= count:
+                return
+            while spare and self.left[seed]:
+                sequence = _Sequence((int(self._shard_of[seed]) << 32) + self._count, int(seed), self._window)
+                self._count, spare = self._count + 1, spare - 1
+                self.greatest_id = max(self.greatest_id, sequence.id)
+                self._place(sequence.seed, sequence)
+                if sequence.room:
+                    self.open.append(sequence)
+
+    def fill(self, index: CorpusIndex, count: int) -> float:
+        """Let the first `count` open sequences take their best unused neighbours, and return the share now full."""
+        asking, is_free = self.open[:count], self.left > 0
+        rankings = index.neighbours([sequence.seed for sequence in asking], is_free, _OFFERS_PER_PASS // len(asking))
+        for sequence, ranking in zip(asking, rankings):
+            for doc in ranking[is_free[ranking]]:
+                is_free[doc] = False
+                self._place(int(doc), sequence)
+                if not sequence.room:
+                    break
+        self.open = [sequence for sequence in self.open if sequence.room]
+        return sum(not sequence.room for sequence in asking) / len(asking)
+
+    def _place(self, doc: int, sequence: _Sequence) -> None:
+        start, size = int(self._lengths[doc] - self.left[doc]), min(int(self.left[doc]), sequence.room)
+        self.places.append((doc, start, size, sequence.id, self._window - sequence.room))
+        self.left[doc] -= size
+        sequence.room -= size
+
+
+def _places(encoded: DataFrame, mean_length: float, window: int, shard_bytes: int) -> DataFrame:
+    """Where every piece lies, by the `number` of its document."""
+    spark = encoded.sparkSession
+    profiles = encoded.select("number", "shard", "size", "doc_tokens").toArrow().sort_by("number")
+    shard_of, sizes, lengths = (column.to_numpy() for column in profiles.columns[1:])
+    index, packer = CorpusIndex(encoded, shard_of, mean_length), _Packer(lengths, shard_of, window)
+    folder, seeds = new_folder(spark, "places"), _SEEDS_PER_PASS
+    while True:
+        if sizes[packer.left > 0].sum() > shard_bytes:
+            packer.open_up_to(seeds)
+        if len(packer.places) >= (_PLACES_PER_WRITE if packer.open else 1):
+            spark.createDataFrame(pa.table(list(zip(*packer.places)), _PLACE)).write.mode("append").parquet(folder)
+            packer.places.clear()
+        if not packer.open:
+            break
+        # Seeds that want the same documents get further if fewer of them ask for more each.
+        filled = packer.fill(index, seeds)
+        if filled < 0.5:
+            seeds = max(seeds // 2, 1)
+        elif filled > 0.9:
+            seeds = min(seeds * 2, _SEEDS_PER_PASS)
+
+    numbers = np.flatnonzero(packer.left)
+    left, first_sequence = packer.left[numbers], ((packer.greatest_id >> 32) + 1) << 32
+    done = lengths[numbers] - left
+
+    def finish(_shard: int, _vocabulary: np.ndarray, *indexed) -> pa.Table:
+        pieces = np.array(list(fill_windows(left.tolist(), Bm25Index(*indexed), window)))
+        docs, starts, taken, sequences, offsets = pieces.T
+        return pa.table([numbers[docs], done[docs] + starts, taken, first_sequence + sequences, offsets], _PLACE)
+
+    last = index.per_shard(index.rows(numbers).withColumn("shard", F.expr("0L")), finish, _PLACES)
+    return spark.read.schema(_PLACES).parquet(folder).union(last)
 
 
 def fill_windows(lengths: list[int], index: Bm25Index, window: int) -> Iterator[tuple[int, int, int, int, int]]:

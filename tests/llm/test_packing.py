@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from clickrank.llm import queries
+from clickrank.llm import packing, queries
 from clickrank.llm.batches import bounds_of
 from clickrank.llm.bm25 import Bm25Index
 from clickrank.llm.packing import PIECES, fill_windows, pack_documents, padded_sequences
@@ -113,6 +113,41 @@ def test_sequences_stay_on_a_topic_whatever_the_partitioning(spark):
     assert sorted(again) == sorted(pieces)
 
 
+def whole_corpus_scores(docs: list[list[str]], seed: int) -> np.ndarray:
+    holders, mean = Counter(term for doc in docs for term in set(doc)), sum(map(len, docs)) / len(docs)
+
+    def weight(term: str, doc: list[str]) -> float:
+        rarity = max(math.log((len(docs) - holders[term] + 0.5) / (holders[term] + 0.5)), 0)
+        return rarity * doc.count(term) * 2.2 / (doc.count(term) + 1.2 * (0.25 + 0.75 * len(doc) / mean))
+
+    return np.array([sum(weight(term, doc) for term in set(docs[seed]) & set(doc)) for doc in docs])
+
+
+@pytest.mark.parametrize("offers", [1 << 23, 1])
+def test_every_neighbour_is_the_best_unused_one_of_the_whole_corpus(spark, monkeypatch, offers):
+    monkeypatch.setattr(packing, "_OFFERS_PER_PASS", offers)
+    chance = random.Random(3)
+    docs = [[f"w{chance.randrange(150)}" for _ in range(chance.randrange(5, 25))] for _ in range(48)]
+    texts = {number: " ".join(doc) for number, doc in enumerate(docs)}
+    pieces = pack_documents(table(spark, texts.items()), tokenizer_file(WORD_TOKENIZER), 2, 200, 3000).collect()
+    lengths = assert_whole(pieces, texts, 200)
+    assert len(lengths) == math.ceil(sum(lengths) / 200)
+
+    last_shard = max(piece.sequence_id >> 32 for piece in pieces)
+    seeds = {piece.sequence_id: piece.doc_id for piece in pieces if piece.offset == 0}
+    for piece in (piece for piece in pieces if piece.offset):
+        # Certainly unused were the documents that begin later in this sequence or in those that are filled last.
+        unused = [
+            other.doc_id
+            for other in pieces
+            if other.start == 0
+            and (other.sequence_id, other.offset) > (piece.sequence_id, piece.offset)
+            and (other.sequence_id == piece.sequence_id or other.sequence_id >> 32 == last_shard)
+        ]
+        scores = whole_corpus_scores(docs, seeds[piece.sequence_id])
+        assert scores[piece.doc_id] >= scores[unused].max(initial=0) - 1e-4
+
+
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     rows = [(7, 0, 1, 1, 0, 2, packed([2])), (8, 0, 2, 2, 0, 0, packed([70000, 2])), (9, 0, 2, 2, 1, 0, packed([5, 2]))]
     assert_rows(
