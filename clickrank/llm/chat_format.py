@@ -12,10 +12,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.core.joins import stack
+from clickrank.core.ordered import running
+from clickrank.core.scratch import measured
+
 OPEN, OPENED, BREAK, CLOSE = '<turn role="', '">', "<break/>", "</turn>\n"
 TURNS_PER_ROW = 512
 
 _ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"))
+_ORDER = ("unnumbered", "turn", "role", "text")
 _BLOCKS = "array<struct<role: string, first: int, turns: int>>"
 
 
@@ -29,13 +34,8 @@ def unescape(text: Column) -> Column:
     return reduce(lambda done, pair: F.replace(done, F.lit(pair[1]), F.lit(pair[0])), reversed(_ESCAPES), text)
 
 
-def part_number(turns_per_row: int = TURNS_PER_ROW) -> Column:
-    """The `part` of its conversation to which a `turn` belongs. Turns without a number form the part null."""
-    return F.floor(F.col("turn") / turns_per_row).alias("part")
-
-
 def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_row: int = TURNS_PER_ROW) -> DataFrame:
-    """Format the rows `(conv_id, turn, role, text)`, in one shuffle.
+    """Format the rows `(conv_id, turn, role, text)`, in one shuffle of the texts, or two for a long conversation.
 
     Turns are ordered by `turn`, null last, then by role and text. Every row is a turn, repeated ones too. A null
     text or role counts as empty, and rows without `conv_id` form one conversation. Texts of any length stay
@@ -43,33 +43,55 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_ro
 
     Args:
         trained_role: the role whose texts are under the loss mask.
-        turns_per_row: a longer conversation is split into parts of this many turn numbers, which are formatted in
-            parallel. In order, their texts are that of the whole, except that no block spans two parts.
+        turns_per_row: a longer conversation is split into parts of this many turns, which are formatted in
+            parallel. In order, their texts are exactly that of the whole, so a block may span several parts.
 
     Returns:
-        Per conversation and part: `conv_id`, `part`, `formatted`, `n_blocks`, and `loss_spans`,
-        the `start` (from 0) and `length` in code points of each trained text within `formatted`.
+        Per conversation and part: `conv_id`, `part` (from 0), `formatted`, the `n_blocks` that begin in it,
+        `loss_spans`, the `start` (from 0) and `length` in code points of each trained text within `formatted`,
+        `open_role`, the role of a block that goes on from the part before, and `is_whole` if there is no other part.
     """
-    turn = F.struct(
-        F.col("turn").isNull().alias("unnumbered"),
-        "turn",
-        F.ifnull("role", F.lit("")).alias("role"),
-        F.ifnull("text", F.lit("")).alias("text"),
-    )
-    ordered = F.sort_array(F.collect_list("turn"))
+    turn = F.when(F.col("text").isNotNull(), F.struct(*_ORDER))
+    ordered = F.sort_array(F.collect_list(turn))
     escaped = F.transform(ordered, lambda one: F.struct(*(escape(one[name]).alias(name) for name in ("role", "text"))))
-    gathered = turns.select("conv_id", part_number(turns_per_row), turn.alias("turn")).groupBy("conv_id", "part")
-    merged = gathered.agg(escaped.alias("turns")).withColumn("blocks", _merge_roles(F.col("turns.role")))
-    laid_out = merged.withColumn("pieces", _pieces(F.col("turns"), F.col("blocks")))
+    cuts = (F.max(name).alias(name) for name in ("open_role", "stays_open", "is_whole"))
+    gathered = _in_parts(turns, turns_per_row).groupBy("conv_id", "part").agg(escaped.alias("turns"), *cuts)
+    merged = gathered.withColumn("blocks", _merge_roles(F.col("turns.role")))
+    goes_on, stays_open = F.col("open_role").isNotNull(), F.col("stays_open")
+    laid_out = merged.withColumn("pieces", _pieces(F.col("turns"), F.col("blocks"), goes_on, stays_open))
     return laid_out.select(
         "conv_id",
         "part",
         F.array_join(F.transform("pieces", _written), "").alias("formatted"),
-        F.size("blocks").alias("n_blocks"),
+        (F.size("blocks") - goes_on.cast("int")).alias("n_blocks"),
         _loss_spans(F.col("pieces"), trained_role).alias("loss_spans"),
+        "open_role",
+        "is_whole",
     )
 
 
+def _in_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """The turns with their `part`, cut by rank. A row without text tells a part that its last block `stays_open`."""
+    filled = "ifnull(role, '') AS role", "ifnull(text, '') AS text"
+    turns = turns.selectExpr("conv_id", "turn IS NULL AS unnumbered", "turn", *filled, "false AS stays_open")
+    sizes = turns.groupBy("conv_id").count().where(f"count > {turns_per_row:d}")
+    long, found = measured(sizes.selectExpr("conv_id AS long_id"), conversations="count(*)")
+    uncut = "*", "0L AS part", "string(NULL) AS open_role", "true AS is_whole"
+    if not found["conversations"]:
+        return turns.selectExpr(*uncut)
+
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    ranked = running(turns.join(long, is_long, "left_semi"), ["conv_id"], _ORDER, {"place": "1"}, {"previous": "role"})
+    cut = ranked.selectExpr(
+        *turns.columns,
+        f"place div {turns_per_row:d} AS part",
+        f"if(place % {turns_per_row:d} = 0 AND role = previous, role, NULL) AS open_role",
+        "false AS is_whole",
+    )
+    notices = cut.where("open_role IS NOT NULL").selectExpr("conv_id", "part - 1 AS part", "true AS stays_open")
+    return stack([turns.join(long, is_long, "left_anti").selectExpr(*uncut), cut, notices])
+
+
 def _merge_roles(roles: Column) -> Column:
     """The runs of equal roles, each with the position of its first turn and its number of turns."""
 
@@ -85,17 +107,19 @@ def _merge_roles(roles: Column) -> Column:
     return F.aggregate(roles, F.array().cast(_BLOCKS), add)
 
 
-def _pieces(turns: Column, blocks: Column) -> Column:
-    """Every turn's role and text, with the markup that comes before and after it."""
+def _pieces(turns: Column, blocks: Column, goes_on: Column, stays_open: Column) -> Column:
+    """Every turn's role and text, with the markup that comes before and after it in the whole conversation."""
 
     def of_block(block: Column) -> Column:
         def piece(place: Column) -> Column:
-            header = F.concat(F.lit(OPEN), block["role"], F.lit(OPENED))
+            header, at = F.concat(F.lit(OPEN), block["role"], F.lit(OPENED)), block["first"] + place
+            opens = (place == 0) & ~(goes_on & (at == 0))
+            closes = (place == block["turns"] - 1) & ~(stays_open & (at == F.size(turns) - 1))
             return F.struct(
                 block["role"].alias("role"),
-                F.when(place == 0, header).otherwise(BREAK).alias("before"),
-                F.get(turns, block["first"] + place)["text"].alias("text"),
-                F.when(place == block["turns"] - 1, CLOSE).otherwise("").alias("after"),
+                F.when(opens, header).otherwise(BREAK).alias("before"),
+                F.get(turns, at)["text"].alias("text"),
+                F.when(closes, CLOSE).otherwise("").alias("after"),
             )
 
         return F.transform(F.sequence(F.lit(0), block["turns"] - 1), piece)
@@ -119,8 +143,14 @@ def _loss_spans(pieces: Column, trained_role: str) -> Column:
     return F.array_compact(F.zip_with(pieces, offsets, span))
 
 
-def read_turns(formatted: Column) -> Column:
-    """The `(role, text)` of the turns that a formatted text was made from, merged ones apart again."""
+def read_turns(formatted: Column, open_role: Column | None = None) -> Column:
+    """The `(role, text)` of the turns that a formatted text was made from, merged ones apart again.
+
+    A part that begins inside a block does not name that block's role, which is `open_role`, or else empty.
+    """
+    header = F.concat(F.lit(OPEN), F.lit("") if open_role is None else escape(open_role), F.lit(OPENED))
+    reopened = F.concat(header, F.substr(formatted, F.lit(len(BREAK) + 1)))
+    formatted = F.when(formatted.startswith(BREAK), reopened).otherwise(formatted)
 
     def of_block(halves: Column) -> Column:
         role = unescape(F.substr(halves[0], F.lit(len(OPEN) + 1)))

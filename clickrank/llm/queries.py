@@ -85,21 +85,19 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     because a digest cannot be computed in pieces.
     """
     formatted, end = F.col("formatted"), F.lit("\n")
-    lines = F.transform(chat_format.read_turns(formatted), lambda turn: F.concat(turn.role, end, turn.text, end))
+    read = chat_format.read_turns(formatted, F.col("open_role"))
+    lines = F.transform(read, lambda turn: F.concat(turn.role, end, turn.text, end))
     read_back = chat_format.format_chats(turns).withColumn("lines", lines)
     read_back = read_back.withColumns(
         {"turns": F.array_join("lines", ""), "loss": chat_format.trained_text(formatted, F.col("loss_spans"))}
     )
-    parts = turns.select("conv_id", chat_format.part_number()).distinct()
-    whole = parts.groupBy("conv_id").agg(F.min("part").alias("part"), F.expr("count(*) = 1 AS is_whole"))
 
     def digest(text: str) -> Column:
-        pieces = f"collect_list(struct(part IS NULL, part, {text})) FILTER (WHERE is_whole IS NOT TRUE)"
+        pieces = f"collect_list(struct(part, {text})) FILTER (WHERE NOT is_whole)"
         of_pieces = f"sha2(array_join(sort_array({pieces}).{text}, ''), 256)"
         return F.expr(f"ifnull(max(sha2({text}, 256)) FILTER (WHERE is_whole), {of_pieces}) AS {text}_sha256")
 
-    conversations = read_back.join(whole, ["conv_id", "part"], "left").groupBy("conv_id")
-    return conversations.agg(
+    return read_back.groupBy("conv_id").agg(
         F.sum(F.size("lines")).alias("n_turns"),
         digest("turns"),
         F.sum(F.length("loss")).alias("loss_chars"),

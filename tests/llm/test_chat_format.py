@@ -56,6 +56,21 @@ def test_a_long_conversation_can_be_formatted_in_parts(spark):
     assert_rows(texts, [(0, ["0", "1", "2"]), (1, ["3", "4", "5"]), (2, ["6"])])
 
 
+def test_blocks_span_parts_and_gaps_in_the_turn_numbers(spark):
+    roles = ["user"] * 5 + ["assistant", "user", "assistant", "assistant"]
+    steps = {1: 1, None: 1_000_000}
+    rows = [(chat, step * turn, role, str(turn)) for chat, step in steps.items() for turn, role in enumerate(roles)]
+    parts = sorted(format_chats(table(spark, rows, TURNS), turns_per_row=2).collect(), key=lambda part: part.part)
+    for chat in steps:
+        own = [part for part in parts if part.conv_id == chat]
+        assert "".join(part.formatted for part in own) == (
+            '<turn role="user">0<break/>1<break/>2<break/>3<break/>4</turn>\n<turn role="assistant">5</turn>\n'
+            '<turn role="user">6</turn>\n<turn role="assistant">7<break/>8</turn>\n'
+        )
+        assert [part.n_blocks for part in own] == [1, 0, 1, 2, 0]
+        assert [part.formatted[at : at + size] for part in own for at, size in part.loss_spans] == ["5", "7", "8"]
+
+
 def test_formatting_takes_one_shuffle_and_nothing_takes_python(spark):
     turns = table(spark, [(1, 0, "user", "hello")], TURNS)
     assert plan_of(format_chats(turns)).count("Exchange") == 1
