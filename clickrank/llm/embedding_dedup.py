@@ -4,6 +4,7 @@
 2. The nodes are dealt into overlapping cluster shards, and each shard builds a graph.
 3. The adjacency lists of a node's shards are united. Nodes in range that the union brings in join the shard too.
 4. Every node searches the united graph in each of its shards, and what it finds is verified in double precision.
+   So is every edge in range whose ends share no shard.
 5. A sample of nodes is compared with all nodes. If the search missed too much, it is repeated with more effort.
 
 Vectors travel as single-precision sketches, and only nodes with a candidate fetch their original to be verified.
@@ -11,6 +12,7 @@ A pair counts in the first shard that holds both of its nodes. So shards return
 list of all pairs is ever shuffled. Crowds of near copies too large for a shard are counted by `vector_crowds`.
 """
 
+import math
 import warnings
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
@@ -23,8 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.core.arrays import chunks, positions_in, true_entries, whole
-from clickrank.core.joins import lookup
-from clickrank.core.scratch import materialize, materialize_from
+from clickrank.core.joins import flag_members, lookup, stack
+from clickrank.core.scratch import materialize, materialize_from, measured
 from clickrank.llm import proximity_graph
 from clickrank.llm.batches import bounds_of, byte_strings, raw_bytes
 from clickrank.llm.corpus import one_row_per_id
@@ -38,6 +40,9 @@ from clickrank.session import task_count
 _SLACK = 0.02
 # How many of its closest neighbours in range a node brings into its shards.
 _GUESTS = 2
+# Every id divisible by this is audited, so that the audit grows with the table.
+_AUDIT_EVERY = 100
+_PROBES_PER_BLOCK = 8192
 
 
 @dataclass(frozen=True)
@@ -47,10 +52,10 @@ class GraphSettings:
     Attributes:
         shard_size: about the most nodes of one graph. With guests, a search sees at most three times as many.
         overlap: how many clusters of a split each node joins.
-        degree: the most neighbours of a node in one shard. The union keeps the closest, twice as many.
+        degree: the most neighbours of a node in one shard. A search follows the closest of the union, twice as many.
         width: how many vectors a greedy search holds on to.
-        audit_size: how many nodes, chosen by hash, are compared with all nodes.
-        min_recall: the share of their links that must be found, both in all and on average per node.
+        audit_size: how many nodes, chosen by hash, are compared with all nodes, besides every hundredth id.
+        min_recall: the share of their links that must be found, in all and per node, with and without crowds.
         attempts: how often to search, each time with more overlap, degree and width, before warning.
     """
 
@@ -75,7 +80,7 @@ def near_copy_vectors(
 
     Returns:
         Per vector: `vec_id`, `n_links`, `component_id` (the smallest id it can reach), `kept` (whether that is its
-        own) and `audited_recall`, which is the same on all rows.
+        own) and `audited_recall`, which is the same on all rows, and null if no audited vector has a link to find.
     """
     rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding", "label")
     rows = one_row_per_id(rows, "vec_id", "embedding")
@@ -85,13 +90,18 @@ def near_copy_vectors(
     direction = F.unhex(F.sha2(F.concat(F.col("scope").cast("binary"), unit), 256))
     vectors = materialize(originals.select("node", "scope", sketch.alias("sketch"), direction.alias("direction")))
     alike = vectors.where("direction IS NOT NULL").groupBy("direction", "scope", "sketch")
-    nodes = materialize(alike.agg(F.min("node").alias("node"), F.count("*").alias("copies")))
+    is_probe = F.expr(f"any(node % {_AUDIT_EVERY} = 0) AS is_probe")
+    nodes = materialize(alike.agg(F.min("node").alias("node"), F.count("*").alias("copies"), is_probe))
+    nodes, probes = nodes.drop("is_probe"), nodes.where("is_probe")
 
     for _ in range(settings.attempts):
         found = materialize_from(nodes.sparkSession, partial(_search, nodes, originals, threshold, settings))
         link_counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-        recall = audit_recall(nodes, originals, link_counts, threshold, settings.audit_size)
-        if recall >= settings.min_recall:
+        cores = found.where("is_core")
+        recall = audit_recall(
+            nodes, originals, link_counts, threshold, settings.audit_size, probes, cores, settings.min_recall
+        )
+        if recall is None or recall >= settings.min_recall:
             break
         settings = replace(settings, overlap=settings.overlap + 1, degree=settings.degree * 2, width=settings.width * 2)
     else:
@@ -107,19 +117,49 @@ def near_copy_vectors(
         "ifnull(links, 0) AS n_links",
         "ifnull(smallest, node) AS component_id",
         "ifnull(smallest, node) = node AS kept",
-        f"{recall}D AS audited_recall",
+        f"double({'NULL' if recall is None else f'{recall}D'}) AS audited_recall",
     )
 
 
 def audit_recall(
-    nodes: DataFrame, originals: DataFrame, link_counts: DataFrame, threshold: float, audit_size: int
-) -> float:
-    """The share of the links of `audit_size` nodes that was found: the lower of the total and the mean per node."""
+    nodes: DataFrame,
+    originals: DataFrame,
+    link_counts: DataFrame,
+    threshold: float,
+    audit_size: int,
+    probes: DataFrame | None = None,
+    cores: DataFrame | None = None,
+    min_recall: float = GraphSettings.min_recall,
+) -> float | None:
+    """The share of the links of `audit_size` nodes and all `probes` that was found, or None if they have none.
+
+    It is the lower of the total and the mean per node. The many links of `cores` are counted exactly and could hide
+    the misses of the search, so the other nodes' own share counts too if it is below `min_recall`.
+    """
+    columns = "node", "scope", "copies"
     thinned = nodes.where(F.pmod(F.xxhash64("node"), F.lit(nodes.count() + 1)) < 2 * audit_size)
-    chosen = materialize(thinned.select("node", "scope", "copies").orderBy(F.xxhash64("node")).limit(audit_size))
+    chosen = thinned.select(*columns).orderBy(F.xxhash64("node")).limit(audit_size)
+    if probes is not None:
+        chosen = chosen.union(probes.select(*columns)).distinct()
+    chosen, figures = measured(chosen, size="count(*)")
+    blocks = math.ceil(figures["size"] / _PROBES_PER_BLOCK)
+    if not blocks:
+        return None
+    parts = (chosen.where(f"pmod(xxhash64(node), {blocks}) = {block}") for block in range(blocks))
+    counted = stack(_count_in_range(part, originals, threshold) for part in parts)
+    due = counted.join(chosen, "node").groupBy("node").agg(F.expr("sum(in_range) - max(copies) AS due"))
+    judged = due.where("due > 0").join(link_counts, "node", "left").fillna(0)
+    judged = flag_members(judged, nodes.limit(0) if cores is None else cores, "node", "is_core")
+    shares = (f"sum(links) {of} / sum(due) {of}, avg(links / due) {of}" for of in ("", "FILTER (WHERE NOT is_core)"))
+    overall, outside = judged.selectExpr(*(f"least({pair})" for pair in shares)).first()
+    return overall if outside is None or outside >= min_recall else min(overall, outside)
+
+
+def _count_in_range(chosen: DataFrame, originals: DataFrame, threshold: float) -> DataFrame:
+    """Per task and chosen `node`, how many of all vectors are `in_range` of it."""
     probes = with_units(chosen, originals).toArrow()
     scopes = _by_scope(probes, probes["scope"])
-    shared = nodes.sparkSession.sparkContext.broadcast(
+    shared = chosen.sparkSession.sparkContext.broadcast(
         {scope: (part["node"].to_numpy(), unit_matrix(part["unit"])) for scope, part in scopes}
     )
 
@@ -134,10 +174,9 @@ def audit_recall(
         for scope, counts in totals.items():
             yield pa.record_batch({"node": shared.value[scope][0], "in_range": counts}).filter(counts > 0)
 
-    counted = originals.select("scope", "embedding").mapInArrow(compare, "node bigint, in_range bigint")
-    due = counted.join(chosen, "node").groupBy("node").agg(F.expr("sum(in_range) - max(copies) AS due"))
-    judged = due.where("due > 0").join(link_counts, "node", "left").fillna(0)
-    return judged.selectExpr("least(sum(links) / sum(due), avg(links / due), 1D)").first()[0]
+    counted = materialize(originals.select("scope", "embedding").mapInArrow(compare, "node bigint, in_range bigint"))
+    shared.destroy()
+    return counted
 
 
 def _by_scope(rows: pa.Table, wanted: pa.Array | pa.ChunkedArray) -> Iterator[tuple[str, pa.Table]]:
@@ -146,7 +185,7 @@ def _by_scope(rows: pa.Table, wanted: pa.Array | pa.ChunkedArray) -> Iterator[tu
 
 
 def _search(nodes: DataFrame, originals: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    """Per shard and linked node: `node`, its `links` there, and `other`, a node that it is connected with."""
+    """Per shard and linked node: `node`, its `links` there, an `other` that it is connected with, and `is_core`."""
     tasks = task_count(nodes.sparkSession)
 
     def per_shard(rows: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
@@ -163,19 +202,51 @@ def _search(nodes: DataFrame, originals: DataFrame, threshold: float, settings:
         _adjacency_lists,
         "node bigint, edges array<struct<cosine: float, other: bigint>>",
     )
-    union = f"slice(array_distinct(sort_array(flatten(collect_list(edges)), false)), 1, {2 * settings.degree:d})"
-    graph = materialize(lists.groupBy("node").agg(F.expr(f"{union} AS edges")))
+    union = F.expr("array_distinct(sort_array(flatten(collect_list(edges)), false)) AS edges")
+    could_link = f"edge.cosine >= {threshold - _SLACK}D"
+    kept = f"filter(edges, (edge, at) -> at < {2 * settings.degree:d} OR {could_link}) AS edges"
+    graph = materialize(lists.groupBy("node").agg(union).selectExpr("node", kept))
 
-    in_range = f"filter(slice(edges, 1, {_GUESTS}), edge -> edge.cosine >= {threshold - _SLACK}D)"
+    in_range = f"filter(slice(edges, 1, {_GUESTS}), edge -> {could_link})"
     guests = graph.selectExpr("node", f"explode({in_range}.other) AS guest").join(members, "node")
     seats = members.union(guests.select("guest", "shard")).groupBy("node").agg(F.collect_set("shard").alias("shards"))
+    seats = materialize(seats)
+    neighbours = f"slice(edges.other, 1, {2 * settings.degree:d}) AS neighbours"
     loaded = seats.join(nodes.select("node", "sketch", "copies"), "node").join(graph, "node")
-    loaded = loaded.selectExpr("* EXCEPT (edges)", "edges.other AS neighbours", "explode(shards) AS shard")
+    loaded = loaded.selectExpr("* EXCEPT (edges)", neighbours, "explode(shards) AS shard")
     candidates = per_shard(loaded, _candidates, "shard string, node bigint, copies bigint, partners binary")
     found = per_shard(materialize(candidates).join(originals.drop("scope"), "node"), _verified_links, LINKS)
+    edges = graph.selectExpr("node", f"explode(filter(edges, edge -> {could_link}).other) AS other")
+    found = found.union(links_between_shards(edges, seats, nodes, originals, threshold))
     if around_crowds is None:
-        return found
-    return found.union(crowd_links(around_crowds, nodes, originals, threshold, settings.shard_size))
+        return found.withColumn("is_core", F.lit(False))
+    found = found.union(crowd_links(around_crowds, nodes, originals, threshold, settings.shard_size))
+    return flag_members(found, around_crowds.where("is_core"), "node", "is_core")
+
+
+def links_between_shards(
+    edges: DataFrame, seats: DataFrame, nodes: DataFrame, originals: DataFrame, threshold: float
+) -> DataFrame:
+    """The `link_summary` of those edges `(node, other)` that are links and whose ends have no `shards` in common."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.Table.from_struct_array(pa.concat_arrays(batch.columns))
+            exact = unit_matrix(pa.chunked_array([unit_bytes(whole(ends["embedding"]))]))
+            left, right = np.arange(len(ends)).reshape(2, -1)
+            verified = proximity_graph.pair_cosines(exact, left, right) >= threshold
+            yield from link_summary(ends, left[verified], right[verified]).to_batches()
+
+    pairs = edges.selectExpr("least(node, other) AS a", "greatest(node, other) AS b").distinct()
+    for side in "ab":
+        pairs = lookup(pairs, seats.selectExpr(f"node AS {side}", f"shards AS {side}_shards"), side)
+    pairs = materialize(pairs.where("NOT arrays_overlap(a_shards, b_shards)").select("a", "b"))
+    wanted = nodes.join(pairs.selectExpr("explode(array(a, b)) AS node"), "node", "left_semi").select("node", "copies")
+    vectors = materialize(wanted).join(originals.select("node", "embedding"), "node")
+    for side in "ab":
+        own = vectors.selectExpr(f"node AS {side}", f"struct(node, copies, embedding) AS {side}_end")
+        pairs = lookup(pairs, own, side)
+    return pairs.select("a_end", "b_end").mapInArrow(verify, LINKS)
 
 
 def _adjacency_lists(shard: pa.Table, threshold: float, settings: GraphSettings) -> pa.Table:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from clickrank.llm import proximity_graph, queries
+from clickrank.llm import embedding_dedup, proximity_graph, queries
 from clickrank.llm.embedding_dedup import GraphSettings, audit_recall, near_copy_vectors
 from clickrank.llm.unit_vectors import SKETCH_ERROR, sketch_matrix, unit_bytes
 from clickrank.llm.vector_crowds import crowd_limits, crowd_links
@@ -109,6 +109,33 @@ def test_the_audit_counts_copies_of_other_vectors_but_not_its_own(spark):
     assert audit_recall(nodes, originals, one_way, 0.93, audit_size=10) == 2 / 5
 
 
+def test_an_edge_that_leaves_its_shards_is_verified_and_counted_once(spark):
+    angles = np.radians([0, 5, 10, 22])
+    units = np.column_stack([np.cos(angles), np.sin(angles)])
+    originals = table(spark, enumerate(units.tolist()), "node bigint, embedding array<double>")
+    seats = table(spark, enumerate([["a"], ["a", "b"], ["b"], ["c"]]), "node bigint, shards array<string>")
+    edges = table(spark, [(0, 1), (0, 2), (2, 0), (0, 3)], "node bigint, other bigint")
+    found = embedding_dedup.links_between_shards(edges, seats, nodes_of(spark, units), originals, 0.93)
+    assert_rows(found, [(0, 1, 0), (2, 1, 0)])
+
+
+def test_a_crowd_hides_no_misses_from_the_audit(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_PROBES_PER_BLOCK", 60)
+    angles = np.radians([*np.linspace(0, 5, 100), 90, 91])
+    units = np.column_stack([np.cos(angles), np.sin(angles)])
+    rows = [(node, "all", unit) for node, unit in enumerate(units.tolist())]
+    nodes, originals = nodes_of(spark, units), table(spark, rows, "node bigint, scope string, embedding array<double>")
+    crowd = table(spark, [(node, 99) for node in range(100)], "node bigint, links bigint")
+    assert audit_recall(nodes, originals, crowd, 0.93, audit_size=200, cores=crowd) == 0
+
+
+@pytest.mark.parametrize("linked_id, recall", [(300, 1.0), (301, None)])
+def test_every_hundredth_id_is_audited_and_no_audited_link_gives_no_recall(spark, linked_id, recall):
+    rows = [(0, [0.0, 1.0], 0), (1, [1.0, 0.0], 0), (2, [1.0, 0.1], 0), (linked_id, [1.0, 0.1], 0)]
+    found = near_copy_vectors(table(spark, rows, VECTORS), settings=GraphSettings(audit_size=0))
+    assert_rows(found.select("n_links", "audited_recall"), [(0, recall), *[(2, recall)] * 3])
+
+
 def test_pruning_keeps_one_of_the_candidates_in_a_direction():
     angles = np.radians([0, 30, 31, 32, -50])
     units = np.column_stack([np.cos(angles), np.sin(angles)])
