@@ -21,7 +21,8 @@ def stream_daily_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_closed_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site's reads per article on the days that have closed, without the events that came too late."""
-    return closed_days.stream_closed_day_counts(spark, **inputs.event_replay(spark, data_dir)).rows
+    replay = inputs.received_event_replay(spark, data_dir)
+    return closed_days.stream_closed_day_counts(spark, **replay, with_receipts=True).rows
 
 
 def stream_delivered_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -198,6 +198,15 @@ def test_days_closed_by_receipts_equal_the_batch_counts_of_what_came_in_time(spa
     assert_rows(closed_days.set_aside_table(spark, str(inbox.output)).read().select("event_id"), late)
 
 
+def test_misdated_events_cannot_vouch_for_each_other(spark, tmp_path):
+    events = [(may(day), 10 * day + number, 1, "7", may(day)) for day in range(1, 10) for number in range(3)]
+    events += [(may(1), number, 1, "7", datetime(2099, 1, 1)) for number in range(8)]
+    write_table(tmp_path, "site_deliveries", [(number, *event) for number, event in enumerate(events)])
+    write_table(tmp_path, "site_reads", [*(event[1:] for event in events), (500, None, "8", may(2))])
+    expected = [("7", date(2017, 5, day), 3, 0) for day in range(1, 8)] + [("8", date(2017, 5, 2), 1, 1)]
+    assert_rows(streams.stream_closed_day_counts(spark, str(tmp_path)), expected)
+
+
 @pytest.mark.parametrize("query", [streams.stream_closed_day_counts, streams.stream_delivered_day_counts])
 def test_replayed_closed_days_hold_nearly_all_of_their_reads(spark, medium_dir, query):
     closed = {row[:2]: row[2] for row in rows_of(query(spark, medium_dir))}
