@@ -162,6 +162,16 @@ def test_nightly_features_come_from_earlier_days_in_training_and_in_serving(fram
     assert_rows(explode_picks(lists).where(f"read_time > {DAY}"), [(1, DAY + 3600, 1, 8, probability)])
 
 
+def test_nightly_steps_count_all_earlier_days(frame):
+    steps = [(0, 8), (0, 8), (2, 9), (3, 8), (5, 8), (5, 9), (6, 9)]
+    reads = [(user, 7, day * DAY) for user, (day, _) in enumerate(steps)]
+    reads += [(user, article, day * DAY + 1) for user, (day, article) in enumerate(steps)]
+    log = frame(numbered(reads), "read_log")
+    catalogue = Catalogue.from_store(frame([(8, -DAY, [4.0]), (9, -DAY, [1.0])], "article_vectors"), 1)
+    examples = with_nightly_features(log.where("news_id != 7"), log, catalogue)
+    assert_rows(examples.select("user_id", "trans_prob"), enumerate([0.0, 0.0, 0.0, 2 / 3, 3 / 4, 1 / 4, 2 / 6]))
+
+
 def test_later_reads_do_not_change_an_earlier_days_hits(spark, medium_dir, tmp_path):
     midnight = SPLIT_TIME + 60 + 4 * DAY
     write_table(tmp_path, "read_log", [read for read in stored_rows(medium_dir, "read_log") if read[3] < midnight])
