@@ -3,8 +3,12 @@
 Every text gets a weighted min-hash sketch: all of its words draw lots, the same in every text, and heavier words
 are likelier to win. Related texts nearly always have two winners in common and unrelated ones hardly ever do, so
 texts are matched on pairs of their winners and only the matches are scored.
+
+A text that is r times as long as another needs only 1/√r times the share of its words to reach the same cosine, so
+against shorter texts its sketch is √r times as deep.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -14,17 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickrank.core.arrays import chunks, true_entries
-from clickrank.core.joins import lookup
+from clickrank.core.joins import lookup, stack
 from clickrank.core.scratch import materialize
 from clickrank.core.tiles import TileSize, Tiling
 from clickrank.core.word_index import WordIndex, number_words
 from clickrank.defaults import SCORE_DECIMALS
 from clickrank.operators.similarity import Wording
-from clickrank.session import task_count
+from clickrank.session import spread, task_count
 
 THRESHOLD = 0.3
 
-# Texts that share three tenths of their words have two of twenty winners in common 99 times in 100.
+# Texts of like length that share three tenths of their words have two of twenty winners in common 99 times in 100.
 SKETCH_WORDS = 20
 # A word's chance grows with this power of its weight. Rare words are seldom shared by accident.
 _RARITY_BIAS = 6
@@ -36,14 +40,24 @@ _COPIES_PER_PART = 512
 
 def _keys(texts: DataFrame, threshold: float, sketch_words: int) -> DataFrame:
     """`news_id, key` for every two words of a sketch, and for every word that could reach the threshold alone."""
+    # Shared words hold at least the threshold squared of a text's weight, however short the other text is.
+    deepest = math.ceil(sketch_words / threshold) if threshold > 0 else "size(terms)"
     lot = f"-ln(xxhash64(term) / pow(2, 64) + 0.5D) / pow(weight, {_RARITY_BIAS})"
     drawn = f"sort_array(zip_with(terms, weights, (term, weight) -> struct({lot}, xxhash64(term) AS word)))"
-    sketches = texts.selectExpr("news_id", f"sort_array(slice({drawn}, 1, {sketch_words:d}).word) AS sketch")
-    firsts = sketches.selectExpr("news_id", "sketch", "posexplode(sketch) AS (at, word)")
-    twos = firsts.selectExpr("news_id", "word", f"explode(slice(sketch, at + 2, {sketch_words:d})) AS other")
+    sketches = texts.selectExpr("news_id", "size(terms) AS length", f"slice({drawn}, 1, {deepest}).word AS sketch")
+    lasts = spread(materialize(sketches)).selectExpr("*", "posexplode(sketch) AS (at, word)")
+    twos = lasts.selectExpr("news_id", "length", "at", "word", "explode(slice(sketch, 1, at)) AS other")
+    twos = twos.selectExpr("news_id", "length", "at", "xxhash64(least(word, other), greatest(word, other)) AS key")
+
+    leading = twos.where(f"at < {sketch_words:d}")
+    # The shorter text shares √r times as much of itself, so the two words come that much earlier in its sketch.
+    longest = F.expr(f"max(length * pow({sketch_words:d} / (at + 1), 2)) AS longest_partner")
+    wanted = leading.groupBy("key").agg(F.min("length").alias("shortest"), longest)
+    deeper = lookup(twos.where(f"at >= {sketch_words:d}"), wanted, "key")
+    deeper = deeper.where(f"at + 1 <= {sketch_words:d} * sqrt(length / shortest) AND length <= longest_partner")
     heavy = f"filter(terms, (term, at) -> weights[at] >= {threshold - 10**-SCORE_DECIMALS}D)"
-    ones = texts.selectExpr("news_id", f"explode({heavy}) AS term")
-    return twos.selectExpr("news_id", "xxhash64(word, other) AS key").union(ones.select("news_id", F.xxhash64("term")))
+    ones = texts.selectExpr("news_id", f"explode({heavy}) AS term").withColumn("key", F.xxhash64("term"))
+    return stack(keys.select("news_id", "key") for keys in (leading, deeper, ones))
 
 
 def candidates(texts: DataFrame, threshold: float, sketch_words: int) -> tuple[DataFrame, DataFrame]:

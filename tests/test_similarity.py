@@ -2,6 +2,7 @@
 
 import json
 import math
+from dataclasses import replace
 
 import pytest
 
@@ -96,6 +97,17 @@ def test_nearly_all_related_pairs_are_found_by_scoring_few(spark, request, monke
     assert most_scored is None or shares[0] < most_scored
 
 
+def test_excerpts_are_found_in_articles_ten_times_as_long(frame):
+    rows = []
+    for number in range(100):
+        words = [f"word {number} {place:03}" for place in range(400)]
+        for name, own in (("excerpt", words[:40]), ("whole", words)):
+            rows.append((f"{number} {name}", "t", own, [len(own) ** -0.5] * len(own)))
+    articles = frame(rows, f"{TERMS}, weights array<double>")
+    vectors = replace(Wording.from_terms(articles.drop("weights"), SMALL_TILES), articles=articles)
+    assert related.related_pairs(vectors).count() >= 95
+
+
 def test_a_crowd_of_near_copies_is_scored_in_a_few_cells(frame):
     shared = [f"word {number:02}" for number in range(60)]
     articles = [(f"{number:03}", "t", shared[:number] + shared[number + 1 :]) for number in range(60)]
