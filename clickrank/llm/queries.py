@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.llm import chat_format, piece_codec, sharding
+from clickrank.llm import chat_format, importance, piece_codec, sharding, source_audit
+from clickrank.llm.decontamination import benchmark_overlap
 from clickrank.llm.embedding_dedup import near_copy_vectors
 from clickrank.llm.exact_dedup import DigestIndex
 from clickrank.llm.language_id import LanguageModel, identify_languages
 from clickrank.llm.packing import pack_documents
+from clickrank.llm.positional_index import PositionalIndex
+from clickrank.llm.recount import TermCounts
 from clickrank.llm.simhash import near_copy_groups
 from clickrank.llm.substring_dedup import remove_repeated_passages
 from clickrank.llm.token_counts import count_tokens
@@ -21,6 +24,9 @@ SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
 PASSAGE_WORDS = 13
 MIN_COSINE = 0.93
 SHARDS = 24
+DRAWN_PERCENT, MIN_DRAWN_WORDS, DRAW_SEED = 5, 20, 42
+MIN_TERM_DOCUMENTS, LISTED_TERMS = 3, 200
+BENCHMARK_WINDOW_WORDS = 10
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -127,3 +133,34 @@ def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
     return pieces.selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )
+
+
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's weight by its likeness to the benchmark, and its rank if it is among those drawn."""
+    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    target = read_table(spark, data_dir, "benchmark")
+    ranks = importance.resample(docs, target, DRAWN_PERCENT, MIN_DRAWN_WORDS, DRAW_SEED)
+    return ranks.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source, how far it is from every other of its language (`pair`), and what it overuses (`term`)."""
+    docs = spread(read_table(spark, data_dir, "documents").select("lang", "source", "text"))
+    counted = TermCounts.of(docs, MIN_TERM_DOCUMENTS)
+    pairs, terms = source_audit.source_divergences(counted), source_audit.distinctive_terms(counted, LISTED_TERMS)
+    return pairs.selectExpr("lang", "source", "'pair' AS part", "other AS item", "divergence AS value", "rank").union(
+        terms.selectExpr("lang", "source", "'term'", "term", "excess", "rank")
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of the benchmark, and a digest of the items that it quotes."""
+    index = PositionalIndex.build(spread(read_table(spark, data_dir, "documents").select("doc_id", "text")))
+    return benchmark_overlap(index, read_table(spark, data_dir, "benchmark"), BENCHMARK_WINDOW_WORDS).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(sort_array(CAST(item_ids AS array<string>)), ','), 256) AS items_sha256",
+        "contaminated",
+    )

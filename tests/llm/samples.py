@@ -2,11 +2,14 @@
 
 import random
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from clickrank.sources.tables import of_rows
+from clickrank.sources.tables import of_rows, path_of
+from tests.comparing import assert_rows, rows_of
 
 ODD_TEXTS = [
     None,
@@ -46,6 +49,16 @@ def prose(chance: random.Random, words: int, vocabulary: int = 100_000) -> str:
     return " ".join(f"w{chance.randrange(vocabulary)}" for _ in range(words))
 
 
+def assert_equals_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+    """The result has the columns, types and rows of a DuckDB statement over the corpus tables of a folder."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark", "conversations"):
+            connection.read_parquet(path_of(data_dir, name)).create_view(name)
+        expected = connection.sql(sql).to_arrow_table()
+    assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
+    assert_rows(result, rows_of(expected))
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
