@@ -19,6 +19,7 @@ from clickrank.core import storage
 
 _made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
 _making_root = Lock()
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -64,7 +65,23 @@ def scope() -> Iterator[None]:
             file_system.cancelDeleteOnExit(location)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a write's shuffle files when it ends, not at some later garbage collection.
+
+    A session that has chosen either way keeps its choice.
+    """
+    is_chosen = spark.conf.get(_SHUFFLE_CLEANUP, None) is not None
+    if not is_chosen:
+        spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        if not is_chosen:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and read that instead, in session `spark` if one is given.
 
     This cuts the lineage, fixes anything that depends on partitioning, and tells the optimizer the true
@@ -72,7 +89,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "table")
-    rows.write.mode("append").parquet(folder)
+    rows.write.parquet(folder, "append", compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -85,8 +102,8 @@ def materialize_from(spark: SparkSession, build: Callable[[], DataFrame]) -> Dat
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+def measured(rows: DataFrame, compression: str | None = None, /, **aggregates: str) -> tuple[DataFrame, dict]:
     """Materialize `rows`, and take the named SQL aggregates over them in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())))
-    return stored, observation.get
+    observed = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+    return materialize(observed, compression=compression), observation.get

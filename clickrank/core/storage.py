@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder unless it is there."""
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether the writing of a folder came to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
@@ -55,3 +61,12 @@ def read_json(spark: SparkSession, path: str) -> Any:
         return json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
+
+
+def claim(spark: SparkSession, folder: str, settings: dict) -> None:
+    """Record in `folder` the settings of work that can be resumed, and refuse to resume it with other ones."""
+    if not is_finished(spark, folder):
+        write_json(spark, f"{folder}/settings.json", settings)
+        mark_finished(spark, folder)
+    elif read_json(spark, f"{folder}/settings.json") != settings:
+        raise ValueError(f"{folder} records a run with other settings; choose a new output folder.")

@@ -22,16 +22,6 @@ def _parse_dump(spark: SparkSession, *, dump: str, form: Form, output: str) -> J
     return finish(parsed, output, rows=parsed.count())
 
 
-def _claim(spark: SparkSession, output: str, settings: dict) -> None:
-    """Refuse to go on with stages that were made from other inputs or parameters."""
-    folder = f"{output}/run"
-    if not storage.is_finished(spark, folder):
-        storage.write_json(spark, f"{folder}/settings.json", settings)
-        storage.mark_finished(spark, folder)
-    elif storage.read_json(spark, f"{folder}/settings.json") != settings:
-        raise ValueError(f"{output} holds a run with other settings; choose a new output folder.")
-
-
 def dump_to_served_slates(
     spark: SparkSession,
     *,
@@ -51,7 +41,8 @@ def dump_to_served_slates(
     keeps a topic model that it had already saved.
     """
     model = {"topics": topics, "iterations": iterations, "seed": seed}
-    _claim(spark, output, {"inputs": [dump, form, lexicon, stop_words], "split_time": split_time, **model})
+    settings = {"inputs": [dump, form, lexicon, stop_words], "split_time": split_time, **model}
+    storage.claim(spark, f"{output}/run", settings)
     reports = {}
 
     def stage(name: str, job: Callable[..., JobResult], **arguments) -> str:
