@@ -5,11 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickrank.core import storage
 from clickrank.defaults import SPLIT_TIME
 from clickrank.jobs.result import JobResult, finish
 from clickrank.operators import pages
 from clickrank.operators.dump import complete_rows
+from clickrank.session import task_count
 from clickrank.sources import files, tables
+from clickrank.sources.buckets import Buckets, read_all
 from clickrank.sources.files import Form
 
 
@@ -23,17 +26,34 @@ def front_pages(spark: SparkSession, *, articles: str, output: str, day: date |
     return finish(stored, output)
 
 
-def _store_by_user(entries: DataFrame, path: str) -> DataFrame:
-    """Sorting each file lets a lookup skip nearly all of it, without shuffling the texts once more."""
-    return tables.replace(entries.sortWithinPartitions("user_id"), path)
+def _store_by_user(entries: DataFrame, path: str, buckets: int | None) -> DataFrame:
+    spark = entries.sparkSession
+    layout = {"buckets": buckets or task_count(spark), "columns": entries.schema.toDDL()}
+    Buckets("user_id", layout["buckets"]).writer(entries).mode("overwrite").parquet(path)
+    storage.write_json(spark, f"{path}/_layout.json", layout)
+    return read_all(spark, [path], entries.schema)
+
+
+def _of_user(spark: SparkSession, path: str, user_id: int) -> DataFrame:
+    layout = storage.read_json(spark, f"{path}/_layout.json")
+    return Buckets("user_id", layout["buckets"]).find(spark, [path], layout["columns"], [user_id])
 
 
 def history_pages(
-    spark: SparkSession, *, dump: str, output: str, form: Form = "plain", split_time: int = SPLIT_TIME
+    spark: SparkSession,
+    *,
+    dump: str,
+    output: str,
+    form: Form = "plain",
+    split_time: int = SPLIT_TIME,
+    buckets: int | None = None,
 ) -> JobResult:
-    """Replace the table `history_pages` with every user's train reads, in order and with their texts."""
+    """Replace the table `history_pages` with every user's train reads, in order and with their texts.
+
+    Users are dealt into `buckets`, by default one per shuffle task, and a lookup opens one of them.
+    """
     entries = pages.history_entries(complete_rows(files.DUMP.read(spark, dump, form), split_time))
-    return finish(_store_by_user(entries, f"{output}/history_pages"), output)
+    return finish(_store_by_user(entries, f"{output}/history_pages", buckets), output)
 
 
 def recommendation_pages(
@@ -45,22 +65,26 @@ def recommendation_pages(
     form: Form = "plain",
     recommendations_form: Form = "plain",
     split_time: int = SPLIT_TIME,
+    buckets: int | None = None,
 ) -> JobResult:
-    """Replace the table `recommendation_pages` with each request's articles and their texts, oldest first."""
+    """Replace the table `recommendation_pages` with each request's articles and their texts, oldest first.
+
+    Users are dealt into `buckets`, by default one per shuffle task, and a lookup opens one of them.
+    """
     recommended = files.RECOMMENDATIONS.scan(spark, recommendations, recommendations_form)
     entries = pages.recommendation_entries(recommended, complete_rows(files.DUMP.read(spark, dump, form), split_time))
-    return finish(_store_by_user(entries, f"{output}/recommendation_pages"), output)
+    return finish(_store_by_user(entries, f"{output}/recommendation_pages", buckets), output)
 
 
 def history_page(spark: SparkSession, folder: str, user_id: int) -> DataFrame:
     """One user's page from the output folder of `history_pages`."""
-    return spark.read.parquet(f"{folder}/history_pages").where(F.col("user_id") == user_id).orderBy("entry_no")
+    return _of_user(spark, f"{folder}/history_pages", user_id).orderBy("entry_no")
 
 
 def recommendation_page(spark: SparkSession, folder: str, user_id: int, read_time: int) -> DataFrame:
     """One request's page from the output folder of `recommendation_pages`."""
-    stored = spark.read.parquet(f"{folder}/recommendation_pages")
-    return stored.where((F.col("user_id") == user_id) & (F.col("read_time") == read_time)).orderBy("entry_no")
+    stored = _of_user(spark, f"{folder}/recommendation_pages", user_id)
+    return stored.where(F.col("read_time") == read_time).orderBy("entry_no")
 
 
 def look_up_page(
