@@ -12,6 +12,7 @@ from clickrank.core.screening import Screened
 from clickrank.defaults import SEED, SPLIT_TIME
 from clickrank.jobs.result import JobResult, finish
 from clickrank.operators import lines, sampling
+from clickrank.operators.character_model import CharacterModel
 from clickrank.operators.corpus import SIDES, articles, on_side
 from clickrank.operators.dump import as_corpus, complete_rows, corpus_articles, named_logs, with_verdicts
 from clickrank.operators.reads import of_users
@@ -56,6 +57,7 @@ def prepare_corpus(
     output: str,
     form: Form = "plain",
     cutting: Cutting = "longest",
+    character_model: str | None = None,
     split_time: int = SPLIT_TIME,
 ) -> JobResult:
     """Cut the dump's articles into content words, one article per headline and side of the split.
@@ -63,12 +65,14 @@ def prepare_corpus(
     `lexicon` is a Parquet table and `stop_words` a file with one word per line. Replaces `train` and
     `test` (CSV of article, words and publication time) and `quarantine` with the articles whose
     publication time cannot be read. Text is cut by the `longest` word or in the most `probable` way.
-    From Python, a `tokenizer` of the caller's own may cut it instead.
+    With the `character_model` that `segment-unknown-words` has saved, words outside the lexicon are found too.
+    From Python, a `tokenizer` of the caller's own may cut the text instead.
     """
+    cutter = tokenizer or (CharacterModel.load(spark, character_model) if character_model else cutting)
     rows = files.DUMP.read(spark, dump) if form == "plain" else files.DUMP.scan(spark, dump, form)
     screened = corpus_articles(complete_rows(rows, split_time)).materialized()
     word_lists = files.read_list(spark, stop_words, "word"), tables.read_as(spark, lexicon, "lexicon")
-    cut = as_corpus(screened.accepted, "line_no", ["news_title", "news_content"], *word_lists, tokenizer or cutting)
+    cut = as_corpus(screened.accepted, "line_no", ["news_title", "news_content"], *word_lists, cutter)
     corpus = materialize(cut.select("line_no", "side", "news_id", "words", "pub_time"))
 
     def write_side(side: str) -> int:

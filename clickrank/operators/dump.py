@@ -10,6 +10,7 @@ from clickrank.core.scratch import materialize
 from clickrank.core.screening import Screened
 from clickrank.defaults import SPLIT_TIME, UTC_OFFSET
 from clickrank.functions.times import epoch_seconds, parse_loose_date, parse_padded_date
+from clickrank.operators.character_model import CharacterModel
 from clickrank.operators.segmentation import Cutting, Tokenizer, word_sets
 from clickrank.session import task_count
 
@@ -93,11 +94,12 @@ def as_corpus(
     text_columns: Sequence[str],
     stop_words: DataFrame,
     lexicon: DataFrame | None = None,
-    tokenizer: Cutting | Tokenizer = "longest",
+    tokenizer: Cutting | CharacterModel | Tokenizer = "longest",
 ) -> DataFrame:
     """Replace the `text_columns` of each row by `words`: their distinct words in order, joined by spaces.
 
-    `tokenizer` names a way of cutting by the `lexicon`, or is the caller's own function from texts to tokens.
+    `tokenizer` names a way of cutting by the `lexicon`, or is a model that also finds words outside it, or is the
+    caller's own function from texts to tokens.
     """
     shared_out = texts.repartition(task_count(texts.sparkSession), key)
     cut = word_sets(shared_out, key, F.concat_ws("_", *text_columns), lexicon, stop_words, cutting=tokenizer)

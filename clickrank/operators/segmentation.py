@@ -6,6 +6,7 @@ A lexicon of usual size is broadcast. A larger one is joined to the texts instea
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
 from functools import partial
+from itertools import groupby
 from math import log
 from typing import Literal
 
@@ -17,11 +18,14 @@ from pyspark.sql.pandas.types import from_arrow_type
 from clickrank.core.joins import flag_members, lookup
 from clickrank.defaults import MAX_BROADCAST_BYTES
 from clickrank.functions.text import is_content_word
+from clickrank.operators.character_model import COST_UNITS, CharacterModel, StateCosts
 
 _BYTES_PER_ENTRY = 32
-_COST_UNITS = 1_000_000
 UNKNOWN_TAG = "x"
 
+# The first and the last of the common ideographs, which are what new words are made of.
+IDEOGRAPHS = ("\u4e00", "\u9fff")
+
 # From the left by the longest word, or as in `most_probable_cuts`, which is slower and cuts better.
 Cutting = Literal["longest", "probable"]
 
@@ -81,6 +85,20 @@ def _cheapest_cut(text: str, dictionary: _Dictionary, unknown: dict) -> tuple[li
     return pieces, [entries.get(piece, unknown)["tag"] for piece in pieces]
 
 
+def _cut_with_new_words(text: str, dictionary: _Dictionary, unknown: dict, states: StateCosts) -> tuple[list, list]:
+    def is_loose(tagged: tuple[str, str]) -> bool:
+        return len(tagged[0]) == 1 and IDEOGRAPHS[0] <= tagged[0] <= IDEOGRAPHS[1]
+
+    entries, cut = dictionary[0], []
+    for loose, stretch in groupby(zip(*_cheapest_cut(text, dictionary, unknown)), is_loose):
+        stretch = list(stretch)
+        if loose and len(stretch) > 1 and (run := "".join(piece for piece, _ in stretch)) not in entries:
+            guessed = states.cheapest_words([entries.get(character, unknown).get("emissions") or [] for character in run])
+            stretch = [(run[start:stop], tag) for start, stop, tag in guessed] or stretch
+        cut += stretch
+    return [piece for piece, _ in cut], [tag for _, tag in cut]
+
+
 def _cheapest_words(text: str, dictionary: _Dictionary, unknown: dict) -> list[str]:
     return sorted({piece for piece, is_kept in zip(*_cheapest_cut(text, dictionary, unknown)) if is_kept})
 
@@ -89,9 +107,9 @@ def _priced(lexicon: DataFrame, tag: Column, unknown_tag: object) -> tuple[DataF
     """Entries whose value is a `cost` and a `tag`, and the same for a character outside the lexicon."""
     frequency = F.greatest("freq", F.lit(1))
     total = lexicon.agg(F.sum(frequency)).first()[0] or 1
-    cost = F.round(F.log(total / frequency) * _COST_UNITS).cast("bigint")
+    cost = F.round(F.log(total / frequency) * COST_UNITS).cast("bigint")
     entries = lexicon.select("word", F.struct(cost.alias("cost"), tag.alias("tag")).alias("value"))
-    return entries, {"cost": round(log(total) * _COST_UNITS), "tag": unknown_tag}
+    return entries, {"cost": round(log(total) * COST_UNITS), "tag": unknown_tag}
 
 
 def _with_own_entries(texts: DataFrame, key: str, entries: DataFrame) -> DataFrame:
@@ -133,9 +151,9 @@ def _with_usable(words: DataFrame, stop_words: DataFrame) -> DataFrame:
     return flagged.selectExpr("* EXCEPT (is_stop_word)", "char_length(word) > 1 AND NOT is_stop_word AS is_usable")
 
 
-def _token_sets(texts: DataFrame, key: str, tokens: Column, stop_words: DataFrame) -> DataFrame:
-    found = _with_usable(texts.select(key, F.explode(F.array_distinct(tokens)).alias("word")), stop_words)
-    sets = found.where("is_usable").groupBy(key).agg(F.sort_array(F.collect_list("word")).alias("words"))
+def _token_sets(texts: DataFrame, key: str, tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
+    found = _with_usable(tokens.select(key, "word"), stop_words)
+    sets = found.where("is_usable").groupBy(key).agg(F.sort_array(F.collect_set("word")).alias("words"))
     return texts.join(sets, key, "left").selectExpr(*texts.columns, "ifnull(words, array()) AS words")
 
 
@@ -146,19 +164,26 @@ def word_sets(
     lexicon: DataFrame | None,
     stop_words: DataFrame,
     keep: Column | None = None,
-    cutting: Cutting | Tokenizer = "longest",
+    cutting: Cutting | CharacterModel | Tokenizer = "longest",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Add `words`: the distinct words of a text in code point order.
 
     Words of one character and stop words are dropped after cutting, and so are those that fail `keep`,
     a condition on lexicon entries that by default asks for a content word. `key` identifies a row. A
-    `Tokenizer` takes the place of the lexicon and of `keep`.
+    `CharacterModel` also finds words that the lexicon lacks, which `keep` judges by their `word` and their
+    guessed `tag`. A `Tokenizer` takes the place of the lexicon and of `keep`.
     """
     if callable(cutting):
-        return _token_sets(texts, key, cutting(F.coalesce(text, F.lit(""))), stop_words)
+        tokens = F.array_distinct(cutting(F.coalesce(text, F.lit(""))))
+        return _token_sets(texts, key, texts.select(key, F.explode(tokens).alias("word")), stop_words)
+    keep = is_content_word() if keep is None else keep
+    if isinstance(cutting, CharacterModel):
+        cut = most_probable_cuts(texts, key, text, lexicon, cutting, max_broadcast_bytes)
+        tagged = cut.selectExpr(key, "inline(arrays_zip(pieces, tags)) AS (word, tag)")
+        return _token_sets(texts, key, tagged.where(keep), stop_words)
     flagged = _with_usable(lexicon, stop_words)
-    is_kept = (is_content_word() if keep is None else keep) & F.col("is_usable")
+    is_kept = keep & F.col("is_usable")
     if cutting == "longest":
         entries, cutter = flagged.select("word", is_kept.alias("value")), _longest_matches
     else:
@@ -189,14 +214,29 @@ def word_clouds(
 
 
 def most_probable_cuts(
-    texts: DataFrame, key: str, text: Column, lexicon: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    texts: DataFrame,
+    key: str,
+    text: Column,
+    lexicon: DataFrame,
+    model: CharacterModel | None = None,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Add `pieces` and `tags`: the most probable cut of a text under the lexicon's word frequencies.
 
     Any single character may be a piece, as if it had frequency 1. Costs are whole numbers so that ties
     are exact, and a tie goes to the cut with the longer piece where the two first differ.
+
+    A word that the lexicon lacks falls apart into single ideographs. A `model` cuts and tags every run of two
+    or more of those anew, unless the run is a lexicon word or the model knows no way to cut it.
     """
     entries, unknown = _priced(lexicon, F.col("tag"), UNKNOWN_TAG)
     cutter = partial(_cheapest_cut, unknown=unknown)
+    if model is not None:
+        # A character's emissions travel with its entry, by broadcast or by join as the lexicon does.
+        states, characters = model.for_decoding()
+        known = F.coalesce("value", F.struct(*(F.lit(value).alias(name) for name, value in unknown.items())))
+        entries = entries.join(characters.withColumnRenamed("character", "word"), "word", "full")
+        entries = entries.select("word", known.withField("emissions", F.col("emissions")).alias("value"))
+        cutter = partial(_cut_with_new_words, unknown=unknown, states=states)
     result = pa.struct([("pieces", pa.list_(pa.string())), ("tags", pa.list_(pa.string()))])
     return _cut(texts, key, text, entries, cutter, result, max_broadcast_bytes).select(*texts.columns, "_cut.*")

@@ -57,7 +57,7 @@ def lexicon(frame):
 def test_the_cut_is_the_cheapest_of_all(frame, texts, lexicon, limit):
     cuts = [(key, text, min(all_cuts(text or ""), key=cheapest_first)) for key, text in texts]
     rows = frame(texts, "key bigint, text string")
-    found = segmentation.most_probable_cuts(rows, "key", F.col("text"), lexicon, limit)
+    found = segmentation.most_probable_cuts(rows, "key", F.col("text"), lexicon, max_broadcast_bytes=limit)
     assert_rows(found, [(*row, list(map(tag_of, row[2]))) for row in cuts])
 
 
