@@ -7,10 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from clickrank.core import storage
+from clickrank.core.joins import stack
+from clickrank.core.ranking import list_by
 from clickrank.core.scratch import materialize, scope
 from clickrank.defaults import SEED
 from clickrank.jobs.preparation import read_corpus
 from clickrank.jobs.result import JobResult, finish
+from clickrank.operators import coherence
 from clickrank.operators.corpus import on_side
 from clickrank.operators.topics import TermCounts, TopicModel, TopicSettings
 from clickrank.session import run_together, task_count
@@ -72,6 +75,13 @@ def topic_exploration(
     return finish(described, output, **quality)
 
 
+def _model_of_size(counts: TermCounts, settings: TopicSettings, output: str, topics: int) -> TopicModel:
+    spark, path = counts.vectors.sparkSession, f"{output}/topics_{topics}"
+    if not storage.is_finished(spark, path):
+        TopicModel.fit(counts, replace(settings, topics=topics)).save(spark, path)
+    return TopicModel.load(spark, path)
+
+
 def compare_topic_counts(
     articles: DataFrame,
     stop_words: DataFrame,
@@ -83,11 +93,58 @@ def compare_topic_counts(
     spark, counts = articles.sparkSession, TermCounts.of(materialize(on_side(articles, "train")), stop_words)
 
     def assess(topics: int) -> dict:
-        path = f"{output}/topics_{topics}"
-        if not storage.is_finished(spark, path):
-            TopicModel.fit(counts, replace(settings, topics=topics)).save(spark, path)
-        return {"topics": topics} | TopicModel.load(spark, path).quality(counts)
+        return {"topics": topics} | _model_of_size(counts, settings, output, topics).quality(counts)
 
     rows = run_together(spark, *(partial(assess, topics) for topics in topic_counts if counts.vocabulary.terms))
     schema = "topics int, vocabulary_size int, tokens bigint, log_likelihood double, log_perplexity double"
     return tables.of_rows(spark, rows, schema)
+
+
+@scope()
+def choose_by_coherence(
+    articles: DataFrame,
+    stop_words: DataFrame,
+    output: str,
+    topic_counts: Sequence[int] = TOPIC_COUNTS,
+    settings: TopicSettings = EXPLORATION,
+) -> JobResult:
+    """Score one model per topic count on the unseen articles, and save the best as `topic_model`.
+
+    Models already in `output`, such as those of `compare_topic_counts`, are reused.
+    """
+    spark, articles = articles.sparkSession, materialize(articles)
+    model_of = partial(_model_of_size, TermCounts.of(articles, stop_words), settings, output)
+    sizes = sorted(set(topic_counts))
+    models = dict(zip(sizes, run_together(spark, *(partial(model_of, topics) for topics in sizes))))
+    terms = stack(
+        model.top_terms(spark, coherence.TERMS_PER_TOPIC).selectExpr("*", f"{topics:d} AS topics")
+        for topics, model in models.items()
+    )
+    lists = terms.groupBy("topics", "topic").agg(list_by(["rank"], "term").alias("terms"))
+    scores = tables.replace(coherence.score_topics(lists, coherence.unseen_articles(articles)), f"{output}/coherence")
+    best = scores.where("chosen").select("topics", "model_coherence").first()
+    if best is None:
+        return finish(scores, output, topics=None)
+    models[best.topics].save(spark, f"{output}/topic_model")
+    return finish(scores, output, **best.asDict())
+
+
+def choose_topic_count(
+    spark: SparkSession,
+    *,
+    corpus: str,
+    stop_words: str,
+    output: str,
+    form: Form = "plain",
+    topic_counts: str = ",".join(map(str, TOPIC_COUNTS)),
+    iterations: int = EXPLORATION.iterations,
+    seed: int = SEED,
+) -> JobResult:
+    """Choose the number of topics by how coherent each model's topics are in test articles that it never saw.
+
+    Reuses or saves a model `topics_N` for each of `topic_counts`. Replaces the table `coherence`, and `topic_model`
+    with the chosen model, which the recommenders take together with the number of `topics` in the report.
+    """
+    articles, ignored = read_corpus(spark, corpus, form), files.read_list(spark, stop_words, "word")
+    sizes, settings = list(map(int, topic_counts.split(","))), TopicSettings(iterations=iterations, seed=seed)
+    return choose_by_coherence(articles, ignored, output, sizes, settings)
