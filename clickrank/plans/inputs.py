@@ -110,13 +110,3 @@ def event_replay(spark: SparkSession, data_dir: str, table: str = "site_reads",
     inbox, events = new_folder(spark, "inbox"), load(spark, data_dir, table)
     per_batch = replay.deliver(events, arrival, inbox, lambda batch, path: batch.write.parquet(path))
     return {"inbox": inbox, "files_per_batch": per_batch, "output": new_folder(spark, "output")}
-
-
-def received_event_replay(spark: SparkSession, data_dir: str) -> dict:
-    """Like `event_replay`, with each event arriving whenever the collector received it, or first if it never did."""
-    receipts = load(spark, data_dir, "site_deliveries").select("event_id", "delivery_no", "received_at")
-    inbox, events = new_folder(spark, "inbox"), load(spark, data_dir, "site_reads").distinct()
-    arrival = "ifnull(received_at, TIMESTAMP_NTZ '1970-01-01 00:00:00') AS arrival"
-    events = materialize(events.join(receipts, "event_id", "left").selectExpr("*", arrival))
-    per_batch = replay.deliver(events, "arrival", inbox, lambda batch, path: batch.drop("arrival").write.parquet(path))
-    return {"inbox": inbox, "files_per_batch": per_batch, "output": new_folder(spark, "output")}

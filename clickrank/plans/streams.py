@@ -1,11 +1,16 @@
 """Queries that replay a whole table through a streaming job and return the table it ends with."""
 
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame, SparkSession
 
+from clickrank.core.scratch import new_folder
 from clickrank.plans import inputs
-from clickrank.sources import files
-from clickrank.sources.tables import path_of
-from clickrank.streaming import closed_days, reading, site
+from clickrank.sources import files, replay
+from clickrank.sources.tables import load, path_of
+from clickrank.streaming import closed_days, hit_rate, reading, site
+
+_ARRIVAL = "ifnull(read_time, 0) AS arrival"
 
 
 def stream_collect_reads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,14 +26,13 @@ def stream_daily_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_closed_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site's reads per article on the days that have closed, without the events that came too late."""
-    replay = inputs.received_event_replay(spark, data_dir)
-    return closed_days.stream_closed_day_counts(spark, **replay, with_receipts=True).rows
+    return closed_days.stream_closed_day_counts(spark, **inputs.event_replay(spark, data_dir)).rows
 
 
 def stream_delivered_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same counts from the collector's log of deliveries, with days closed by the collector's own clock."""
-    replay = inputs.event_replay(spark, data_dir, "site_deliveries", arrival="received_at")
-    return closed_days.stream_closed_day_counts(spark, **replay, with_receipts=True).rows
+    deliveries = inputs.event_replay(spark, data_dir, "site_deliveries", arrival="received_at")
+    return closed_days.stream_closed_day_counts(spark, **deliveries, with_receipts=True).rows
 
 
 def stream_similar_to_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,5 +73,20 @@ def stream_content_top_five(spark: SparkSession, data_dir: str) -> DataFrame:
     return reading.stream_content_top_five(spark, **_log_replay(spark, data_dir), vectors=vectors).rows
 
 
+def stream_live_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how often the article read had been recommended to its user in the half hour before."""
+    folders = {name: new_folder(spark, name) for name in ("dump_inbox", "recommendations_inbox", "output")}
+    timed = (load(spark, data_dir, name).selectExpr("*", _ARRIVAL) for name in ("click_dump", "served_recs"))
+    deliveries = list(zip_longest(*(replay.in_batches(rows, "arrival") for rows in timed)))
+    # The job runs after each delivery, because a batch that took only some files of one would be out of order.
+    for number, (reads, recommended) in enumerate(deliveries, 1):
+        if reads is not None:
+            files.DUMP.write(reads, f"{folders['dump_inbox']}/{number}", "numbered")
+        if recommended is not None:
+            files.RECOMMENDATIONS.write(recommended, f"{folders['recommendations_inbox']}/{number}")
+        result = hit_rate.stream_live_hit_rate(spark, **folders, form="numbered", ended=number == len(deliveries))
+    return result.rows
+
+
 def _log_replay(spark: SparkSession, data_dir: str) -> dict:
     return inputs.record_replay(spark, data_dir, "read_log", files.READ_LOG)

@@ -48,3 +48,14 @@ FROM read_log LEFT JOIN vectors USING (news_id) GROUP BY user_id"""
 STREAM_CONTENT_TOP_FIVE = f"""
 WITH {VECTORS}, {content_scores(_AT_LAST_READ)}
 SELECT user_id, rank, read_time AS last_read, news_id, score FROM ranked WHERE rank <= 5"""
+
+STREAM_LIVE_HIT_RATE = f"""
+WITH {DUMP},
+judged AS (
+    SELECT dump.read_time, count(offer.news_id) > 0 AS is_evaluated, bool_or(offer.news_id = dump.news_id) AS is_hit
+    FROM dump LEFT JOIN served_recs offer
+      ON offer.user_id = dump.user_id AND dump.read_time - offer.read_time BETWEEN 0 AND 1800
+    GROUP BY line_no, dump.read_time)
+SELECT {READ_DAY} AS read_day, count(*) AS day_reads, count(*) FILTER (is_evaluated) AS evaluated,
+       count(*) FILTER (is_hit) AS hits, hits / nullif(evaluated, 0) AS hit_rate
+FROM judged GROUP BY read_day"""

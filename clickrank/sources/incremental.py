@@ -16,9 +16,6 @@ from clickrank.core import storage
 from clickrank.core.ranking import first_per
 from clickrank.sources import tables
 
-FOLDERS_PER_MERGE = 8
-BUCKETS = 1024
-
 
 class AppendTable:
     """A table whose rows are those of all its batches."""
@@ -29,19 +26,22 @@ class AppendTable:
 
     def next_batch(self) -> int:
         """The number after that of the last finished batch."""
-        return max(self._finished("batch"), default=-1) + 1
+        return max(self._finished(), default=-1) + 1
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store `rows` as the given batch, unless that batch is there already."""
-        self._write_once(f"batch={batch}", rows)
+        folder = f"{self.path}/batch={batch}"
+        if not storage.is_finished(self.spark, folder):
+            rows.to(self.schema).write.mode("overwrite").parquet(folder)
+            storage.mark_finished(self.spark, folder)
 
     def batch(self, batch: int) -> DataFrame:
         """The rows of one finished batch."""
-        return self._scan("batch", [batch]).drop("batch")
+        return self._scan([batch]).drop("batch")
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The table now, or as it was `before` a batch."""
-        return self._scan("batch", self._finished("batch", before)).drop("batch")
+        return self._scan(self._finished(before)).drop("batch")
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add those of the distinct `rows` whose key the table lacks, and return them."""
@@ -57,95 +57,25 @@ class AppendTable:
         self.write(batch, rows)
         return self.batch(batch)
 
-    def _write_once(self, name: str, rows: DataFrame) -> None:
-        folder = f"{self.path}/{name}"
-        if not storage.is_finished(self.spark, folder):
-            rows.to(self.schema).write.mode("overwrite").parquet(folder)
-            storage.mark_finished(self.spark, folder)
-
-    def _finished(self, kind: str, before: float = math.inf) -> list[int]:
-        """The numbers of the finished folders of a kind."""
-        numbers = (int(name.partition("=")[2]) for name in storage.finished_in(self.spark, self.path, f"{kind}="))
+    def _finished(self, before: float = math.inf) -> list[int]:
+        numbers = (int(name.partition("=")[2]) for name in storage.finished_in(self.spark, self.path, "batch="))
         return sorted(number for number in numbers if number < before)
 
-    def _scan(self, kind: str, numbers: Iterable[int]) -> DataFrame:
-        schema = StructType(list(self.schema)).add(kind, "long")
-        folders = [f"{self.path}/{kind}={number}" for number in numbers]
+    def _scan(self, numbers: Iterable[int]) -> DataFrame:
+        schema = StructType(list(self.schema)).add("batch", "long")
+        folders = [f"{self.path}/batch={number}" for number in numbers]
         if not folders:
             return tables.empty(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
 
-class UpsertTable(AppendTable):
-    """A table with one row per key, where a batch's rows replace the earlier ones of their keys.
+class ChangeLog(AppendTable):
+    """A table whose batches hold only the rows that changed. A key's row is that of its last batch."""
 
-    A batch writes only the rows it changes. Every eight batches are merged into one folder, every eight of those
-    again, and so on. So a row is rewritten only a few times in its life, and a read combines few folders. Files
-    are sorted by a hash bucket of the key, which lets a lookup skip the pages of other buckets. A row that fails
-    the SQL condition `is_live` deletes its key.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], is_live: str = "true"
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]):
         super().__init__(spark, path, schema)
-        self.key, self._is_live, self._columns = list(key), is_live, list(self.schema.names)
-        self._bucket = F.pmod(F.hash(*(F.col(name).cast(self.schema[name].dataType) for name in key)), F.lit(BUCKETS))
-        self.schema.add("key_bucket", "integer")
-
-    def write(self, batch: int, rows: DataFrame) -> None:
-        """Store `rows`, at most one per key, as the given batch."""
-        super().write(batch, rows)
-        if _merged_from(batch) < batch:
-            newest = self._newest(first=_merged_from(batch), before=batch + 1)
-            self._write_once(f"merged={batch}", newest if _merged_from(batch) else newest.where(self._is_live))
+        self.key = list(key)
 
-    def batch(self, batch: int) -> DataFrame:
-        """The rows of one finished batch."""
-        return super().batch(batch).select(*self._columns)
-
-    def read(self, before: float = math.inf, keys_of: DataFrame | None = None) -> DataFrame:
-        """The table now or `before` a batch; with `keys_of`, only the rows whose key occurs there."""
-        return self._newest(0, before, keys_of).where(self._is_live).select(*self._columns)
-
-    def accumulate(self, batch: int, rows: DataFrame, **merged: str) -> None:
-        """Fold `rows` into the stored rows of their keys, with one SQL aggregate for each other column."""
-        together = rows.unionByName(self.read(before=batch, keys_of=rows)).groupBy(*self.key)
-        self.write(batch, together.agg(*(F.expr(f"{sql} AS {name}") for name, sql in merged.items())))
-
-    def superseded(self) -> list[str]:
-        """The folders that neither a read nor a repeated last batch needs, for housekeeping to expire."""
-        last = self.next_batch() - 1
-        needed = self._cover(0, last)
-        stored = ((kind, number) for kind in needed for number in self._finished(kind, last))
-        return [f"{self.path}/{kind}={number}" for kind, number in stored if number not in needed[kind]]
-
-    def _write_once(self, name: str, rows: DataFrame) -> None:
-        super()._write_once(name, rows.withColumn("key_bucket", self._bucket).sortWithinPartitions("key_bucket"))
-
-    def _cover(self, first: int, before: float) -> dict[str, list[int]]:
-        """The fewest folders of each kind that hold the batches from `first` to just `before` another."""
-        cover, merges = {"batch": [], "merged": []}, set(self._finished("merged", before))
-        for number in sorted(merges.union(self._finished("batch", before)), reverse=True):
-            if first <= number < before:
-                cover["merged" if number in merges else "batch"].append(number)
-                before = _merged_from(number) if number in merges else number
-        return cover
-
-    def _newest(self, first: int, before: float, keys_of: DataFrame | None = None) -> DataFrame:
-        cover = self._cover(first, before)
-        versions = self._scan("batch", cover["batch"]).union(self._scan("merged", cover["merged"]))
-        folders = sum(map(len, cover.values()))
-        if keys_of is not None and folders:
-            touched = keys_of.agg(F.collect_set(self._bucket)).first()[0]
-            versions = versions.where(f"key_bucket IN ({', '.join(map(str, touched)) or 'NULL'})")
-            versions = versions.join(keys_of.select(*self.key).distinct(), self.key, "left_semi")
-        return first_per(versions, self.key, "batch DESC") if folders > 1 else versions
-
-
-def _merged_from(batch: int) -> int:
-    """The first of the batches that are merged when `batch` is written."""
-    span = 1
-    while (batch + 1) % (span * FOLDERS_PER_MERGE) == 0:
-        span *= FOLDERS_PER_MERGE
-    return batch + 1 - span
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The table now, or as it was `before` a batch."""
+        return first_per(self._scan(self._finished(before)), self.key, "batch DESC").drop("batch")

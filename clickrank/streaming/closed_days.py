@@ -1,18 +1,15 @@
 """Final read counts per day, from click events whose senders' clocks cannot be trusted.
 
-Days are closed by when events are received, not by the times they claim. Spark's watermark is the earliest of a
-query's watermarks, so one branch turns receipts into the days that are over, and the events, whatever their dates,
-cannot outrun it. Spark holds the events of open days in its state and releases each day once.
+Days are closed by the collector's receipts, or else by a clock that the bulk of the events has to agree on. Spark's
+watermark is the earliest of a query's watermarks, so one branch names the days that are over, and single events,
+whatever their dates, cannot outrun it. Spark holds the events of open days in its state and releases each day once.
 """
 
-from collections.abc import Iterator
 from datetime import date
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from clickrank.core.joins import stack
 from clickrank.core.ranking import first_per
@@ -20,14 +17,13 @@ from clickrank.defaults import DAY
 from clickrank.jobs.result import JobResult, finish
 from clickrank.session import run_together
 from clickrank.sources import tables
-from clickrank.sources.incremental import AppendTable, UpsertTable
+from clickrank.sources.incremental import AppendTable
+from clickrank.streaming.event_clock import EventClock
 from clickrank.streaming.runner import run_stream, source_options
 
 _DAY_COUNTS = "news_id string, read_day date, day_reads bigint, anonymous bigint"
 # Spark's watermark begins at the epoch.
 _CLOSED_AT_START = {"read_day": date(1970, 1, 1)}
-# At least one in so many of the events that arrive together must have reached a time for it to be believed.
-_EVENTS_PER_WITNESS = 50
 
 
 def stream_closed_day_counts(
@@ -44,14 +40,14 @@ def stream_closed_day_counts(
 ) -> JobResult:
     """Append a UTC day's read counts to `day_counts` once, with the batch after that which ends its grace period.
 
-    `with_receipts`, the files are the collector's log and say when each delivery was `received_at`. Otherwise that
-    time is estimated as the latest which a fiftieth of the events that arrive together have reached, and at least
-    `witnesses` of them; fewer events close no day. An event more than `max_lead_days` ahead of its receipt is
-    misdated, and one that comes, or comes again, after its day was closed is late. Both go to `set_aside`, once.
-    Each batch of `closed_through` names the last day that is final.
+    `with_receipts`, the files are the collector's log and say when each delivery was `received_at`. Otherwise the
+    day is judged from the events themselves, of which it takes a tenth and at least `witnesses` to move it, by at
+    most `max_lead_days` in a batch. An event more than `max_lead_days` ahead of its receipt, or without one of the
+    real date, is misdated. One that comes, or comes again, after its day was closed is late. Both go to `set_aside`,
+    once. Each batch of `closed_through` names the last day that is final.
     """
     published = AppendTable(spark, f"{output}/day_counts", _DAY_COUNTS)
-    progress = AppendTable(spark, f"{output}/closed_through", "read_day date")
+    progress = AppendTable(spark, f"{output}/closed_through", "read_day date, closing_next date")
     aside = set_aside_table(spark, output)
 
     def publish(rows: DataFrame, batch: int) -> None:
@@ -59,52 +55,50 @@ def stream_closed_day_counts(
         is_late = F.col("read_day") <= earlier.agg(F.max("read_day")).scalar()
         reason = F.when(F.col("is_misdated"), "misdated").when(is_late, "late")
         refused = rows.where("kind = 'event'").withColumn("reason", reason).where("reason IS NOT NULL")
-        stored = aside.read(before=batch, keys_of=refused)
-        new = first_per(refused, ["event_id"], "received_at, read_time").join(stored, "event_id", "left_anti")
-        closed = earlier.union(rows.where("kind = 'closing'").select("read_day"))
+        new = first_per(refused, ["event_id"], "received_at, read_time")
+        news = rows.selectExpr("if(kind = 'closing', read_day, NULL)", "if(kind = 'over', read_day, NULL)")
+        closed = earlier.selectExpr("greatest(read_day, closing_next) AS read_day", "closing_next").union(news)
         run_together(
             spark,
-            partial(aside.write, batch, new),
+            partial(aside.write, batch, new.join(aside.read(before=batch), "event_id", "left_anti")),
             partial(published.write, batch, rows.where("kind = 'count'")),
-            partial(progress.write, batch, closed.agg(F.max("read_day").alias("read_day"))),
+            partial(progress.write, batch, closed.agg(*(F.max(name).alias(name) for name in closed.columns))),
         )
 
     schema = tables.SCHEMAS["site_deliveries" if with_receipts else "site_reads"]
     arrivals = spark.readStream.schema(schema).options(**source_options(files_per_batch)).parquet(inbox)
     if not with_receipts:
-        stamped = StructType(list(arrivals.schema)).add("received_at", "timestamp_ntz")
-        arrivals = arrivals.mapInArrow(partial(_estimate_receipts, witnesses=witnesses), stamped)
+        arrivals = arrivals.selectExpr("*", "convert_timezone('UTC', localtimestamp()) AS received_at")
     events = arrivals.where("read_time IS NOT NULL AND news_id != ''").selectExpr(
         "*", "date(read_time) AS read_day", f"(read_day > date(received_at) + {max_lead_days:d}) IS TRUE AS is_misdated"
     )
-    days_over = arrivals.selectExpr(f"date(received_at) - {grace_days + 1:d} AS read_day").dropna()
-    counts = _final_counts(events.where("NOT is_misdated"))
-    branches = {"count": counts, "closing": _once_closed(days_over), "event": events}
+    credible = events.where("NOT is_misdated")
+    branches = {"count": _final_counts(credible), "event": events}
+    if with_receipts:
+        days_over = arrivals.selectExpr(f"date(received_at) - {grace_days + 1:d} AS read_day").dropna()
+        branches["closing"] = _once_closed(days_over)
+    else:
+        branches["over"] = _watermarked(EventClock(grace_days, max_lead_days, witnesses).days_over(credible))
     run_stream(stack(rows.withColumn("kind", F.lit(kind)) for kind, rows in branches.items()), publish, output, follow)
     return finish(published.read(), output, batches=progress.next_batch(), set_aside=aside.read().count())
 
 
-def set_aside_table(spark: SparkSession, output: str) -> UpsertTable:
+def set_aside_table(spark: SparkSession, output: str) -> AppendTable:
     """The late and misdated events of the job that writes to `output`, with their `reason`."""
-    return UpsertTable(spark, f"{output}/set_aside", f"{tables.SCHEMAS['site_reads']}, reason string", ["event_id"])
+    return AppendTable(spark, f"{output}/set_aside", f"{tables.SCHEMAS['site_reads']}, reason string")
+
+
+def _watermarked(rows: DataFrame) -> DataFrame:
+    dated = rows.withColumn("midnight", F.expr(f"timestamp_seconds(unix_date(read_day) * {DAY}L)"))
+    return dated.withWatermark("midnight", "0 seconds")
 
 
 def _once_closed(rows: DataFrame) -> DataFrame:
     """The distinct rows of each `read_day`, held back until the watermark reaches the day's `midnight`."""
-    dated = rows.withColumn("midnight", F.expr(f"timestamp_seconds(unix_date(read_day) * {DAY}L)"))
-    return dated.withWatermark("midnight", "0 seconds").groupBy(*dated.columns).count().drop("count")
+    return _watermarked(rows).groupBy(*rows.columns, "midnight").count().drop("count")
 
 
 def _final_counts(events: DataFrame) -> DataFrame:
     distinct = _once_closed(events.selectExpr("read_day", "event_id", "news_id", "user_id IS NULL AS is_anonymous"))
     days = distinct.groupBy("midnight", "read_day", "news_id")
     return days.agg(F.expr("count(*) AS day_reads"), F.expr("count_if(is_anonymous) AS anonymous"))
-
-
-def _estimate_receipts(batches: Iterator[pa.RecordBatch], witnesses: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        distinct = pa.table(batch).group_by(["event_id", "read_time"]).aggregate([])
-        times = distinct["read_time"].drop_null().sort("descending")
-        needed = max(witnesses, len(times) // _EVENTS_PER_WITNESS)
-        receipt = times[needed - 1] if needed <= len(times) else pa.scalar(None, times.type)
-        yield batch.append_column("received_at", pa.repeat(receipt, len(batch)))

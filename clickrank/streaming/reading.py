@@ -5,17 +5,20 @@ it stopped. No row is ever too late, and the tables do not depend on how rows fa
 Running aggregates live in Spark's state store, so a batch reads and writes only the keys that it changes.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from typing import Literal
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from clickrank.core.joins import stack, stream_lookup
-from clickrank.core.ranking import explode_picks, list_by
+from clickrank.core.ranking import explode_picks
 from clickrank.core.scratch import materialize
 from clickrank.defaults import HOT_SLOTS, SLATE_SIZE, VECTOR_SIZE
-from clickrank.jobs.result import JobResult
+from clickrank.jobs.result import JobResult, finish
 from clickrank.operators import popularity, transitions
 from clickrank.operators.content import ContentSearch, scorable_requests
 from clickrank.operators.dump import screen_rows
@@ -23,12 +26,14 @@ from clickrank.operators.profiles import Catalogue
 from clickrank.session import run_together
 from clickrank.sources import files, tables
 from clickrank.sources.files import Form
-from clickrank.sources.incremental import AppendTable, UpsertTable
-from clickrank.streaming.runner import finish_upserts, run_stream, source_options
+from clickrank.sources.incremental import AppendTable, ChangeLog
+from clickrank.streaming.runner import run_stream, source_options
 
 # Jobs that depend on the order of lines need files that carry their line numbers.
 OrderedForm = Literal["numbered", "parquet"]
 
+_READ = ["read_time", "line_no", "news_id"]
+
 
 def stream_hot_list(
     spark: SparkSession,
@@ -40,20 +45,23 @@ def stream_hot_list(
     files_per_batch: int | None = None,
     follow: bool = False,
 ) -> JobResult:
-    """Keep each day's most read articles in the table `hot_lists`, correcting past days as late reads arrive."""
-    schema = "read_day date, entries array<struct<rank: int, news_id: bigint, day_reads: bigint>>"
-    lists = UpsertTable(spark, f"{output}/hot_lists", schema, ["read_day"])
+    """Keep each day's most read articles in the table `hot_lists`, correcting past days as late reads arrive.
+
+    The table has a few rows per calendar day, so every batch holds all of it.
+    """
+    lists = AppendTable(spark, f"{output}/hot_lists", "read_day date, rank int, news_id bigint, day_reads bigint")
+
+    def before(batch: int) -> DataFrame:
+        return lists.batch(batch - 1) if batch else tables.empty(spark, lists.schema)
 
     def rerank(changed: DataFrame, batch: int) -> None:
         # Counts only grow, so a day's new leaders are among its old ones and the articles just read.
-        leaders = lists.read(before=batch, keys_of=changed).select("read_day", F.inline("entries")).drop("rank")
-        counts = leaders.unionByName(changed).groupBy("read_day", "news_id").agg(F.max("day_reads").alias("day_reads"))
-        entries = list_by(["rank"], "struct(rank, news_id, day_reads)").alias("entries")
-        lists.write(batch, popularity.hottest(counts, list_length).groupBy("read_day").agg(entries))
+        counts = before(batch).drop("rank").unionByName(changed).groupBy("read_day", "news_id")
+        lists.write(batch, popularity.hottest(counts.agg(F.max("day_reads").alias("day_reads")), list_length))
 
     reads = files.READ_LOG.stream(spark, inbox, form, **source_options(files_per_batch))
     run_stream(popularity.daily_reads(reads), rerank, output, follow, mode="update")
-    return finish_upserts(lists.read().select("read_day", F.inline("entries")), output, lists)
+    return finish(before(lists.next_batch()), output, batches=lists.next_batch())
 
 
 def _profile_sums(reads: DataFrame, catalogue: Catalogue, how: str) -> DataFrame:
@@ -77,9 +85,10 @@ def stream_user_profiles(
     catalogue = Catalogue.from_store(tables.read_as(spark, vectors, "article_vectors"), vector_size)
     reads = files.READ_LOG.stream(spark, inbox, form, **source_options(files_per_batch))
     sums = _profile_sums(reads, catalogue, "inner")
-    stored = UpsertTable(spark, f"{output}/profiles", sums.schema, ["user_id"])
+    stored = ChangeLog(spark, f"{output}/profiles", sums.schema, ["user_id"])
     run_stream(sums, lambda changed, batch: stored.write(batch, changed), output, follow, mode="update")
-    return finish_upserts(stored.read().select("user_id", "read_count", "last_read", catalogue.mean()), output, stored)
+    profiles = stored.read().select("user_id", "read_count", "last_read", catalogue.mean())
+    return finish(profiles, output, batches=stored.next_batch())
 
 
 def stream_content_top_five(
@@ -97,7 +106,7 @@ def stream_content_top_five(
     """Refresh a user's content recommendations in the table `lists` whenever one of their reads arrives."""
     catalogue = Catalogue.from_store(tables.read_as(spark, vectors, "article_vectors"), vector_size)
     schema = "user_id bigint, last_read bigint, picks array<struct<news_id: bigint, score: double>>"
-    lists = UpsertTable(spark, f"{output}/lists", schema, ["user_id"])
+    lists = ChangeLog(spark, f"{output}/lists", schema, ["user_id"])
     search = ContentSearch.over(catalogue, list_length)
 
     def refresh(users: DataFrame, batch: int) -> None:
@@ -109,7 +118,23 @@ def stream_content_top_five(
     reads = files.READ_LOG.stream(spark, inbox, form, **source_options(files_per_batch))
     run_stream(_profile_sums(reads, catalogue, "left"), refresh, output, follow, mode="update")
     ranked = explode_picks(lists.read()).select("user_id", "rank", "last_read", "news_id", "score")
-    return finish_upserts(ranked, output, lists)
+    return finish(ranked, output, batches=lists.next_batch())
+
+
+def _previous_latest(reads: DataFrame) -> DataFrame:
+    """For each user of a batch, their latest read of all earlier batches, which is all that the state holds of them."""
+
+    def newest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (batch.sort_values(_READ).drop_duplicates("user_id", keep="last") for batch in batches)
+
+    def swap(user: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = [state.get] if state.exists else []
+        state.update(max(known + [max(zip(*(batch[name].tolist() for name in _READ))) for batch in batches]))
+        return (pd.DataFrame([(*user, *read)], columns=["user_id", *_READ]) for read in known)
+
+    columns = ", ".join(f"{name} bigint" for name in _READ)
+    users = reads.mapInPandas(newest, reads.schema).groupBy("user_id")
+    return users.applyInPandasWithState(swap, f"user_id bigint, {columns}", columns, "append", "NoTimeout")
 
 
 def stream_transitions(
@@ -121,24 +146,33 @@ def stream_transitions(
     files_per_batch: int | None = None,
     follow: bool = False,
 ) -> JobResult:
-    """Keep article-to-article step counts in the table `steps`, from reads that arrive out of order."""
+    """Keep article-to-article step counts in the table `steps`, from reads that arrive out of order.
+
+    Each batch stores by how much it changes the counts, and `step_counts` adds that up.
+    """
     followed = AppendTable(spark, f"{output}/followed_reads", tables.SCHEMAS["read_log"] + ", next_time bigint")
-    latest = UpsertTable(spark, f"{output}/latest_reads", tables.SCHEMAS["read_log"], ["user_id"])
-    schema = "prev_news_id bigint, news_id bigint, steps bigint"
-    steps = UpsertTable(spark, f"{output}/steps", schema, transitions.STEP, is_live="steps > 0")
+    steps = _step_changes(spark, output)
 
-    def update(reads: DataFrame, batch: int) -> None:
-        last_reads = materialize(latest.read(before=batch, keys_of=reads))
-        arrival = transitions.Arrival.of(reads, followed.read(before=batch), last_reads)
+    def update(rows: DataFrame, batch: int) -> None:
+        arrived, latest = (rows.where(kind).drop("is_new") for kind in ("is_new", "is_new IS NULL"))
+        arrival = transitions.Arrival.of(arrived, followed.read(before=batch), latest)
         run_together(
-            spark,
-            lambda: steps.accumulate(batch, materialize(arrival.step_changes), steps="sum(steps)"),
-            partial(followed.write, batch, arrival.followed),
-            partial(latest.write, batch, arrival.latest),
+            spark, partial(steps.write, batch, arrival.step_changes), partial(followed.write, batch, arrival.followed)
         )
 
-    run_stream(files.READ_LOG.stream(spark, inbox, form, **source_options(files_per_batch)), update, output, follow)
-    return finish_upserts(steps.read(), output, steps, latest)
+    reads = files.READ_LOG.stream(spark, inbox, form, **source_options(files_per_batch))
+    run_stream(stack([reads.selectExpr("*", "true AS is_new"), _previous_latest(reads)]), update, output, follow)
+    return finish(step_counts(spark, output), output, batches=steps.next_batch())
+
+
+def _step_changes(spark: SparkSession, output: str) -> AppendTable:
+    return AppendTable(spark, f"{output}/steps", "prev_news_id bigint, news_id bigint, steps bigint")
+
+
+def step_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The counts that `stream_transitions` keeps in `output`, without the pairs that have fallen to zero."""
+    pairs = _step_changes(spark, output).read().groupBy(*transitions.STEP)
+    return pairs.agg(F.sum("steps").alias("steps")).where("steps > 0")
 
 
 def stream_dump_articles(
@@ -150,22 +184,36 @@ def stream_dump_articles(
     files_per_batch: int | None = None,
     follow: bool = False,
 ) -> JobResult:
-    """Keep the table `articles` current from dump files: first text, latest headline and read counts."""
+    """Keep the table `articles` current from dump files: first line, latest headline and read counts.
+
+    Bodies never enter the state. An article's text goes to `texts` only with the batch that brings its first line.
+    """
     screened = screen_rows(files.DUMP.stream(spark, inbox, form, **source_options(files_per_batch)))
     summaries = screened.accepted.groupBy("news_id").agg(
-        F.min_by("news_title", "line_no").alias("title"),
-        F.min_by("news_content", "line_no").alias("body"),
+        F.min("line_no").alias("line_no"),
         F.max_by("news_title", "line_no").alias("latest_title"),
         F.count("*").alias("read_count"),
         F.min("read_time").alias("first_read"),
         F.max("read_time").alias("last_read"),
     )
-    articles = UpsertTable(spark, f"{output}/articles", summaries.schema, ["news_id"])
+    articles, version = ChangeLog(spark, f"{output}/articles", summaries.schema, ["news_id"]), ["news_id", "line_no"]
+    texts = AppendTable(spark, f"{output}/texts", "news_id bigint, line_no bigint, title string, body string")
     quarantine = AppendTable(spark, f"{output}/quarantine", tables.SCHEMAS["click_dump"] + ", reason string")
 
+    def first_texts(rows: DataFrame, title: str, body: str) -> DataFrame:
+        first = F.expr(f"min_by(struct(line_no, {title} AS title, {body} AS body), line_no) AS first")
+        return rows.groupBy("news_id").agg(first).select("news_id", "first.*")
+
     def store(rows: DataFrame, batch: int) -> None:
-        changed, refused = rows.where("reason IS NULL"), rows.where("reason IS NOT NULL")
-        run_together(spark, partial(articles.write, batch, changed), partial(quarantine.write, batch, refused))
+        changed, arrived = rows.where("read_count IS NOT NULL"), rows.where("read_count IS NULL")
+        candidates = first_texts(arrived.where("reason IS NULL"), "news_title", "news_content")
+        run_together(
+            spark,
+            partial(texts.write, batch, candidates.join(changed, version, "left_semi")),
+            partial(quarantine.write, batch, arrived.where("reason IS NOT NULL")),
+        )
+        articles.write(batch, changed)
 
-    run_stream(stack([summaries, screened.rejected]), store, output, follow, mode="update")
-    return finish_upserts(articles.read(), output, articles)
+    run_stream(stack([summaries, screened.judged]), store, output, follow, mode="update")
+    current = first_texts(texts.read(), "title", "body").drop("line_no").join(articles.read(), "news_id")
+    return finish(current.drop("line_no"), output, batches=articles.next_batch())

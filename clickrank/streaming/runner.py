@@ -5,13 +5,22 @@ read tables as they were before that number and write each table once under it,
 what is missing and doubles nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from clickrank.core import scratch
-from clickrank.jobs.result import JobResult, finish
-from clickrank.sources.incremental import UpsertTable
+
+# The state of streams lies on disk instead of in the heap, and a batch uploads only what it changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = Lock()
 
 
 def source_options(files_per_batch: int | None) -> dict:
@@ -21,10 +30,27 @@ def source_options(files_per_batch: int | None) -> dict:
     return {"recursiveFileLookup": True, "maxFileAge": "36500d", **limit}
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Lend a session the settings that its owner has not chosen, for as long as a query takes to copy them."""
+    with _starting:
+        lent = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+        for key in lent:
+            spark.conf.set(key, _STATE_ON_DISK[key])
+        try:
+            yield
+        finally:
+            for key in lent:
+                spark.conf.unset(key)
+
+
 def run_stream(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], output: str, follow: bool, mode: str = "append"
 ) -> None:
-    """Pass each batch and its number to `handle`, until the inbox is drained or, with `follow`, for good."""
+    """Pass each batch and its number to `handle`, until the inbox is drained or, with `follow`, for good.
+
+    State is kept in RocksDB, unless the session names another store.
+    """
     spark = stream.sparkSession
 
     def on_batch(rows: DataFrame, batch: int) -> None:
@@ -34,14 +60,9 @@ def run_stream(
             handle(scratch.materialize(rows, spark), batch)
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")
-    query = (writer if follow else writer.trigger(availableNow=True)).foreachBatch(on_batch).start()
+    with _state_on_disk(spark):
+        query = (writer if follow else writer.trigger(availableNow=True)).foreachBatch(on_batch).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def finish_upserts(rows: DataFrame, output: str, *kept: UpsertTable) -> JobResult:
-    """Report a job's number of batches, and the folders of its tables that housekeeping may now expire."""
-    superseded = [folder for table in kept for folder in table.superseded()]
-    return finish(rows, output, batches=kept[0].next_batch(), superseded=superseded)

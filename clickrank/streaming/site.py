@@ -18,8 +18,8 @@ from clickrank.jobs.result import JobResult, finish
 from clickrank.operators import similarity
 from clickrank.session import run_together
 from clickrank.sources import tables
-from clickrank.sources.incremental import AppendTable, UpsertTable
-from clickrank.streaming.runner import finish_upserts, run_stream, source_options
+from clickrank.sources.incremental import AppendTable, ChangeLog
+from clickrank.streaming.runner import run_stream, source_options
 
 _EVENT = tables.SCHEMAS["site_reads"]
 
@@ -87,9 +87,9 @@ def stream_daily_popularity(
     countable = _events(spark, inbox, files_per_batch).where("read_time IS NOT NULL AND news_id != ''")
     days = _once(countable, redelivery_window).groupBy("news_id", F.expr("date(read_time) AS read_day"))
     totals = days.agg(F.expr("count(*) AS day_reads"), F.expr("count_if(user_id IS NULL) AS anonymous"))
-    counts = UpsertTable(spark, f"{output}/day_counts", totals.schema, ["news_id", "read_day"])
+    counts = ChangeLog(spark, f"{output}/day_counts", totals.schema, ["news_id", "read_day"])
     run_stream(totals, lambda changed, batch: counts.write(batch, changed), output, follow, mode="update")
-    return finish_upserts(counts.read(), output, counts)
+    return finish(counts.read(), output, batches=counts.next_batch())
 
 
 def stream_similar_to_latest(
@@ -115,7 +115,7 @@ def stream_similar_to_latest(
         "user_id bigint, read_time timestamp_ntz, event_id bigint, read_news_id string, "
         "picks array<struct<news_id: string, score: double>>"
     )
-    lists = UpsertTable(spark, f"{output}/lists", schema, ["user_id"])
+    lists = ChangeLog(spark, f"{output}/lists", schema, ["user_id"])
 
     def refresh(users: DataFrame, batch: int) -> None:
         lists.write(batch, lookup(users.select("user_id", "latest.*"), neighbours, "read_news_id", "left"))
@@ -126,4 +126,4 @@ def stream_similar_to_latest(
     run_stream(latest, refresh, output, follow, mode="update")
     ranked = explode_picks(lists.read(), "similarity")
     ranked = ranked.select("user_id", "rank", "read_news_id", "news_id", "similarity")
-    return finish_upserts(ranked, output, lists)
+    return finish(ranked, output, batches=lists.next_batch())

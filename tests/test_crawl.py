@@ -70,6 +70,10 @@ ODD_MARKUP = {
     f"<textarea></p>{links(url(99))}</textarea>": "a\nb",
     f"<script>{links(url(99))}</script x>": "a\nb",
     "<svg><title/></svg>": "a\nb",
+    f"<svg><script/><script>s = '{links(url(99))}'</script></svg>": "a\nb",
+    f"<script><!-- document.write('<script></script>{links(url(99))}') --></script>": "a\nb",
+    f"<script><!-- {links(url(99))}</script>": "a\nb",
+    "<script><!--><script></script>": "a\nb",
 }
 
 
@@ -96,6 +100,12 @@ def test_links_after_odd_markup_are_kept(spark, odd_pages):
     assert_rows(site.crawl_depths(spark, odd_pages).where("depth > 0"), [(url(n), n + 1, True) for n in range(5)])
 
 
+def test_an_unclosed_drawing_does_not_turn_later_code_into_links(spark, tmp_path):
+    code, form = f"<script>s = '{links(url(98))}'</script>", f"<div><textarea>{links(url(99))}</textarea>"
+    write_table(tmp_path, "crawl_pages", [(1, FRONT, at(0), f"<svg><path>{code}{form}{code}{links(url(1))}")])
+    assert_rows(site.crawl_frontier(spark, str(tmp_path)).select("url"), [(url(1),)])
+
+
 def test_a_query_string_is_not_taken_for_an_entity(spark, tmp_path):
     write_table(tmp_path, "crawl_pages", [(1, FRONT, at(0), links(f"{url(1)}?a&copy=1&region=2&amp;b=&#51;"))])
     assert_rows(site.crawl_frontier(spark, str(tmp_path)).select("url"), [(f"{url(1)}?a&copy=1&region=2&b=3",)])
@@ -163,4 +173,4 @@ def test_the_newest_complete_page_wins_in_any_order(spark, tmp_path):
     assert rows_of(site.upsert_recrawled_articles(spark, folder, folder)) == expected
     older = load(spark, folder, "crawl_pages").where(F.col("fetch_id") != 4)
     replayed = merge_recrawls(spark, [older], None, CrawlScope(), folder)
-    assert rows_of(replayed.rows) == expected and replayed.report == {"changed_articles": [0], "superseded": []}
+    assert rows_of(replayed.rows) == expected and replayed.report == {"changed_articles": [0]}

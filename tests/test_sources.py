@@ -9,10 +9,10 @@ import pytest
 
 from clickrank.core import scratch, storage
 from clickrank.defaults import DAY
-from clickrank.sources import files, incremental, replay, tables
+from clickrank.sources import files, replay, tables
 from clickrank.sources.daily_log import DailyLog
 from clickrank.sources.database import Database, private_database
-from clickrank.sources.incremental import UpsertTable
+from clickrank.sources.incremental import ChangeLog
 from tests.comparing import assert_rows, rows_of
 from tests.failures import Stop, stop_once
 from tests.odd_tables import AWKWARD_TEXTS, numbered
@@ -51,34 +51,19 @@ def test_batches_hold_every_row_once_and_in_order(frame):
     assert [row for batch in batches for row in sorted(rows_of(batch))] == [(number // 2,) for number in range(60)]
 
 
-def test_upserts_deletes_merges_and_unfinished_batches(spark, frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(incremental, "FOLDERS_PER_MERGE", 2)
+def test_later_rows_win_and_repeated_or_unfinished_batches_do_not_count(spark, frame, tmp_path):
     schema = "key bigint, total bigint"
-    table = UpsertTable(spark, str(tmp_path), schema, ["key"], is_live="total > 0")
-    for batch, rows in [(0, [(1, 5), (2, 5)]), (1, [(1, -5), (3, 1)]), (1, [(3, 100)]), (2, [(1, 2), (2, 1)])]:
-        table.accumulate(batch, frame(rows, schema), total="sum(total)")
+    table = ChangeLog(spark, str(tmp_path), schema, ["key"])
+    for batch, rows in [(0, [(1, 5), (2, 5)]), (1, [(1, 0), (3, 1)]), (1, [(3, 100)]), (2, [(1, 2), (2, 6)])]:
+        table.write(batch, frame(rows, schema))
+    assert spark.read.parquet(str(tmp_path)).count() == 6
     (tmp_path / "batch=3").mkdir()
     (tmp_path / "batch=3" / "part-0.parquet").write_text("cut short, made up for the test")
 
     assert_rows(table.read(), [(1, 2), (2, 6), (3, 1)])
-    assert_rows(table.read(before=2), [(2, 5), (3, 1)])
-    assert {Path(folder).name for folder in table.superseded()} == {"batch=0", "batch=1"}
+    assert_rows(table.read(before=2), [(1, 0), (2, 5), (3, 1)])
     table.append(frame([(2, 0)], schema))
-    assert_rows(table.read(), [(1, 2), (3, 1)])
-
-
-def test_merges_rewrite_only_recent_batches_and_lookups_only_read_their_buckets(spark, frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(incremental, "FOLDERS_PER_MERGE", 2)
-    schema = "key bigint, total bigint"
-    table = UpsertTable(spark, str(tmp_path), schema, ["key"], is_live="total > 0")
-    for rows in ([(key, 1) for key in range(50)], [(1, 2)], [(2, 3)], [(1, 4)], [(3, 0)], [(2, 6)], [(4, 7)]):
-        table.append(frame(rows, schema))
-    assert_rows(spark.read.parquet(str(tmp_path / "merged=5")).select("key", "total"), [(2, 6), (3, 0)])
-    needed = {path.name for path in tmp_path.iterdir()} - {Path(folder).name for folder in table.superseded()}
-    assert needed == {"merged=3", "merged=5", "batch=6"}
-    found = table.read(keys_of=frame([(1,), (2,), (3,), (4,), (5,)], "key bigint"))
-    assert_rows(found, [(1, 4), (2, 6), (4, 7), (5, 1)])
-    assert "In(key_bucket" in found._jdf.queryExecution().executedPlan().toString()
+    assert_rows(table.read(), [(1, 2), (2, 0), (3, 1)])
 
 
 def test_a_daily_merge_touches_only_changed_days_and_survives_a_stop(spark, frame, tmp_path, monkeypatch):

@@ -8,6 +8,7 @@ from functools import partial
 from itertools import batched, pairwise
 from pathlib import Path
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,6 +18,7 @@ from clickrank.defaults import DAY
 from clickrank.plans import streams, streams_sql
 from clickrank.sources.incremental import AppendTable
 from clickrank.streaming import closed_days, reading, site
+from clickrank.streaming.event_clock import EventClock
 from tests.comparing import assert_rows, rows_of, run_sql
 from tests.failures import stop_once
 from tests.odd_tables import arrow_table, numbered, stored_rows, write_table
@@ -74,7 +76,7 @@ def test_late_reads_undo_the_steps_they_fall_between(spark, inbox, with_a_stop):
         inbox.add(arrival[start:stop])
     ordered = sorted(reads, key=lambda read: (read[1], read[3], read[0]))
     steps = Counter((a[2], b[2]) for a, b in pairwise(ordered) if a[1] == b[1])
-    result = with_a_stop(partial(reading.stream_transitions, spark, **inbox.arguments), "latest_reads")
+    result = with_a_stop(partial(reading.stream_transitions, spark, **inbox.arguments), "steps")
     assert_rows(result.rows, [(*pair, count) for pair, count in steps.items()])
     kept = spark.read.parquet(str(inbox.output / "followed_reads")).drop("next_time", "batch")
     assert_rows(kept, [a for a, b in pairwise(ordered) if a[1] == b[1]])
@@ -99,8 +101,10 @@ def test_a_user_left_without_candidates_loses_their_list(spark, inbox, tmp_path,
 def test_an_earlier_line_that_arrives_later_becomes_the_first_version(spark, inbox, with_a_stop):
     inbox.add([(5, 1, 7, 50, "second", "b", "date"), (6, 1, 7, 60, "", "c", "date")], separator="\t")
     inbox.add([(2, 1, 7, 70, "first", "a", "date")], separator="\t")
+    inbox.add([(3, 1, 7, 60, "between", "d", "date")], separator="\t")
     result = with_a_stop(partial(reading.stream_dump_articles, spark, **inbox.arguments), "articles")
-    assert_rows(result.rows, [(7, "first", "a", "second", 2, 50, 70)])
+    assert_rows(result.rows, [(7, "first", "a", "second", 3, 50, 70)])
+    assert_rows(spark.read.parquet(str(inbox.output / "texts")).select("batch", "body"), [(0, "b"), (1, "a")])
     refused = spark.read.parquet(str(inbox.output / "quarantine"))
     assert_rows(refused.select("line_no", "reason"), [(6, "missing_news_title")])
 
@@ -175,9 +179,9 @@ def test_a_day_is_published_once_and_no_misdated_event_closes_it(spark, inbox, w
     first_day, second_day = date(2017, 5, 1), date(2017, 5, 2)
     assert_rows(result.rows, [("7", first_day, 2, 1), ("7", second_day, 1, 0), ("8", second_day, 3, 0)])
     set_aside = spark.read.parquet(str(inbox.output / "set_aside"))
-    assert_rows(set_aside.select("event_id", "reason"), [(3, "misdated"), (6, "late")])
+    assert_rows(set_aside.select("event_id", "reason"), [(2, "misdated"), (6, "late")])
     states = spark.read.format("statestore").option("path", str(inbox.output / "checkpoint"))
-    assert sorted(states.load(operatorId=number).count() for number in range(3)) == [0, 0, 7]
+    assert sorted(states.load(operatorId=number).count() for number in range(3)) == [0, 1, 7]
 
 
 def test_days_closed_by_receipts_equal_the_batch_counts_of_what_came_in_time(spark, medium_dir, inbox):
@@ -198,13 +202,46 @@ def test_days_closed_by_receipts_equal_the_batch_counts_of_what_came_in_time(spa
     assert_rows(closed_days.set_aside_table(spark, str(inbox.output)).read().select("event_id"), late)
 
 
-def test_misdated_events_cannot_vouch_for_each_other(spark, tmp_path):
-    events = [(may(day), 10 * day + number, 1, "7", may(day)) for day in range(1, 10) for number in range(3)]
-    events += [(may(1), number, 1, "7", datetime(2099, 1, 1)) for number in range(8)]
-    write_table(tmp_path, "site_deliveries", [(number, *event) for number, event in enumerate(events)])
-    write_table(tmp_path, "site_reads", [*(event[1:] for event in events), (500, None, "8", may(2))])
-    expected = [("7", date(2017, 5, day), 3, 0) for day in range(1, 8)] + [("8", date(2017, 5, 2), 1, 1)]
-    assert_rows(streams.stream_closed_day_counts(spark, str(tmp_path)), expected)
+def test_misdated_events_cannot_vouch_for_each_other(spark, inbox, configure):
+    configure("spark.sql.shuffle.partitions", 1)
+    real = [(100 * day + number, 1, "7", may(day)) for day in range(1, 9) for number in range(20)]
+    years_ahead = [(-number, 1, "7", datetime(2020 + 79 * (number % 2), 1, 1)) for number in range(1, 101)]
+    days_ahead = [(number, 1, "7", may(9)) for number in range(3)]
+    for events in (years_ahead[:6], real[:80], years_ahead, days_ahead * 9, real[80:]):
+        inbox.add(events, "site_reads")
+    result = closed_days.stream_closed_day_counts(spark, **inbox.arguments)
+    assert_rows(result.rows, [("7", date(2017, 5, day), 20, 0) for day in range(1, 7)])
+    refused = closed_days.set_aside_table(spark, str(inbox.output)).read()
+    assert_rows(refused, [(*event, "misdated") for event in years_ahead[::2]])
+
+
+@pytest.mark.parametrize(
+    "today, events, expected",
+    [
+        (None, {900: 3}, None),
+        (None, {900: 500, 901: 500}, None),
+        (None, {5: 9, 100: 30, 101: 30, 102: 30, 900: 40}, 102),
+        (102, {101: 30, 102: 30, 900: 5000, 901: 5000, 902: 5000}, 102),
+        (102, {101: 30, 102: 30, 108: 5}, 102),
+        (102, {101: 3, 102: 3, 103: 2}, 102),
+        (102, {101: 30, 102: 30, 105: 30}, 105),
+        (102, dict.fromkeys(range(101, 130), 30), 109),
+    ],
+)
+def test_the_clock_follows_the_bulk_of_the_events_by_bounded_steps(today, events, expected):
+    assert EventClock(grace_days=1, max_lead_days=7, witnesses=3).advanced(today, pd.Series(events)) == expected
+
+
+@pytest.mark.parametrize("chosen, suffix", [(None, ".changelog"), ("HDFSBackedStateStoreProvider", ".delta")])
+def test_state_lies_in_rocksdb_unless_the_session_names_another_store(spark, inbox, chosen, suffix):
+    session, setting = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    provider = chosen and f"org.apache.spark.sql.execution.streaming.state.{chosen}"
+    if provider:
+        session.conf.set(setting, provider)
+    inbox.add([(1, 1, "7", may(1))], "site_reads")
+    site.stream_daily_popularity(session, **inbox.arguments)
+    assert {path.suffix for path in inbox.output.glob("checkpoint/state/*/*/1.*")} - {".crc", ".zip"} == {suffix}
+    assert session.conf.get(setting, None) == provider
 
 
 @pytest.mark.parametrize("query", [streams.stream_closed_day_counts, streams.stream_delivered_day_counts])
