@@ -18,14 +18,17 @@ from clickrank.jobs import (
     publishing,
     readership,
     recommending,
+    segmenting,
     site,
     topics,
+    tuning,
+    word_index,
 )
 from clickrank.jobs.result import JobResult
 from clickrank.plans.directory import named_queries
 from clickrank.session import get_session
 from clickrank.sources import tables
-from clickrank.streaming import closed_days
+from clickrank.streaming import closed_days, hit_rate
 from clickrank.streaming import reading as reading_streams
 from clickrank.streaming import site as site_streams
 
@@ -47,7 +50,10 @@ JOBS = (
     preparation.negative_samples,
     preparation.parse_lines,
     preparation.merge_reads,
+    segmenting.segment_unknown_words,
     topics.topic_exploration,
+    topics.choose_topic_count,
+    tuning.choose_ranker_penalty,
     recommending.content_hot_recommend,
     recommending.learned_rank_recommend,
     recommending.keyword_recommend,
@@ -60,9 +66,14 @@ JOBS = (
     publishing.look_up_page,
     readership.summarise_readers,
     readership.estimate_readers,
+    site.infer_page_selectors,
     site.crawl_to_articles,
     site.refresh_articles,
     site.similar_to_read,
+    word_index.append_to_word_index,
+    word_index.compact_word_index,
+    word_index.recommend_from_word_index,
+    site.story_threads,
     site.database_reads_by_topic,
     live_site.refresh_live_site,
     reading_streams.stream_dump_articles,
@@ -74,6 +85,7 @@ JOBS = (
     site_streams.stream_daily_popularity,
     closed_days.stream_closed_day_counts,
     site_streams.stream_similar_to_latest,
+    hit_rate.stream_live_hit_rate,
     query,
 )
 

@@ -8,6 +8,7 @@ from clickrank.functions.urls import CrawlScope
 from clickrank.jobs import live_site
 from clickrank.jobs import site as jobs
 from clickrank.operators import crawl, evaluation, live, pages, related, similarity
+from clickrank.operators.live_index import LiveIndex
 from clickrank.plans import inputs
 from clickrank.sources import files, replay, tables
 from clickrank.sources.tables import load, path_of
@@ -23,6 +24,12 @@ def page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.extract_fields(load(spark, data_dir, "crawl_pages")).drop("url", "fetched_at")
 
 
+def infer_page_selectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How much distinct text each host's pages hold at each path, and which path is that of the article's body."""
+    folder = inputs.destination(spark, output)
+    return jobs.infer_page_selectors(spark, pages=path_of(data_dir, "crawl_pages"), output=folder).rows
+
+
 def crawl_frontier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The article links that still have to be fetched, also written as the list `frontier`."""
     unfetched = materialize(crawl.frontier(load(spark, data_dir, "crawl_pages"), CrawlScope()))
@@ -93,6 +100,15 @@ def similar_to_read(spark: SparkSession, data_dir: str, output: str | None = Non
     ).rows
 
 
+def live_word_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every article's words with their counts, read from the stored `word_index` after appending them by date."""
+    word_lists = load(spark, data_dir, "lexicon"), load(spark, data_dir, "stop_words")
+    index = LiveIndex.open_or_create(f"{inputs.destination(spark, output)}/word_index", *word_lists)
+    for batch in replay.in_batches(load(spark, data_dir, "site_news"), "pub_date"):
+        index.append(batch, *word_lists)
+    return index.entries()
+
+
 def live_recommendation_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every site user's page of live recommendations: each article once, with headline, image and snippet."""
     return pages.live_entries(similar_to_read(spark, data_dir, output), load(spark, data_dir, "site_news"))
@@ -120,3 +136,14 @@ def similar_unread(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs of closely related site articles, of any topics."""
     return related.related_pairs(_vectors(spark, data_dir))
+
+
+def story_threads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each site article's closest earlier relative of any topic, and the article that began its story."""
+    return jobs.story_threads(
+        spark,
+        articles=path_of(data_dir, "site_news"),
+        lexicon=path_of(data_dir, "lexicon"),
+        stop_words=path_of(data_dir, "stop_words"),
+        output=inputs.destination(spark, output),
+    ).rows

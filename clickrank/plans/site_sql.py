@@ -73,3 +73,24 @@ SEMI JOIN opened topics USING (user_id, topic) ANTI JOIN opened USING (user_id,
 ALL_RELATED_PAIRS = f"""
 WITH RECURSIVE {COSINES}
 SELECT one AS news_id, other AS similar_id, similarity FROM cosines WHERE one < other AND similarity >= 0.3"""
+
+LIVE_WORD_INDEX = f"""
+WITH RECURSIVE {SITE_WORDS}
+SELECT news_id, word, topic, topic_articles,
+       count(*) OVER (PARTITION BY topic, word) AS topic_df, count(*) OVER (PARTITION BY word) AS df
+FROM (SELECT news_id, topic, count(*) OVER (PARTITION BY topic) AS topic_articles FROM site_news)
+JOIN kept_words ON id = news_id"""
+
+STORY_THREADS = f"""
+WITH RECURSIVE {COSINES},
+relatives AS (SELECT * FROM cosines WHERE similarity >= 0.3),
+sources AS MATERIALIZED (
+    SELECT one AS news_id, other AS source_id, similarity
+    FROM relatives JOIN site_news a ON a.news_id = one JOIN site_news b ON b.news_id = other
+    WHERE (b.pub_date, other) < (a.pub_date, one)
+    QUALIFY row_number() OVER (PARTITION BY one ORDER BY similarity DESC, b.pub_date, other) = 1),
+stories AS (
+    SELECT news_id, news_id AS story_id FROM site_news ANTI JOIN sources USING (news_id)
+    UNION ALL SELECT sources.news_id, story_id FROM stories JOIN sources ON source_id = stories.news_id)
+SELECT news_id, (SELECT count(*) FROM relatives WHERE one = news_id) AS related, source_id, similarity, story_id
+FROM stories LEFT JOIN sources USING (news_id)"""

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from clickrank.core.scratch import materialize
 from clickrank.functions.text import is_plain_word, letter_runs, word_runs
+from clickrank.jobs import segmenting
 from clickrank.jobs import topics as jobs
 from clickrank.operators import corpus, dump, lines, segmentation, tfidf
 from clickrank.operators.topics import TopicSettings
 from clickrank.plans import inputs
 from clickrank.session import spread
 from clickrank.sources import files, tables
-from clickrank.sources.tables import load
+from clickrank.sources.tables import load, path_of
 
 
 def segment_most_probable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +22,13 @@ def segment_most_probable(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.drop("body")
 
 
+def segment_unknown_words(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The same cut with the words that the lexicon lacks, found and tagged by a character model of the lexicon."""
+    articles, lexicon = path_of(data_dir, "site_news"), path_of(data_dir, "lexicon")
+    folder = inputs.destination(spark, output)
+    return segmenting.segment_unknown_words(spark, articles=articles, lexicon=lexicon, output=folder).rows
+
+
 def plain_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site article's distinct words, cleaned by their spelling rather than by their word class."""
     articles = spread(load(spark, data_dir, "site_news").select("news_id", "title", "body"))
@@ -99,3 +107,9 @@ def topic_count_sweep(spark: SparkSession, data_dir: str, output: str | None = N
     """The likelihood and perplexity of models with 4, 6 and 8 topics, for choosing among them."""
     articles, stop_words = inputs.corpus_articles(spark, data_dir), load(spark, data_dir, "stop_words")
     return jobs.compare_topic_counts(articles, stop_words, inputs.destination(spark, output))
+
+
+def topic_coherence(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How coherent the topics of those three models are in unseen articles. The best is saved as `topic_model`."""
+    articles, stop_words = inputs.corpus_articles(spark, data_dir), load(spark, data_dir, "stop_words")
+    return jobs.choose_by_coherence(articles, stop_words, inputs.destination(spark, output)).rows
