@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from itertools import count
 from threading import Lock
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -60,9 +61,24 @@ def scope() -> Iterator[None]:
         yield
     finally:
         _made_in_scope.reset(token)
-        for file_system, location in made:
-            file_system.delete(location, True)
-            file_system.cancelDeleteOnExit(location)
+        _remove(made)
+
+
+def generations() -> Iterator[int]:
+    """Number the rounds of a loop inside a `scope`, removing each round's scratch folders once the next has ended."""
+    made = _made_in_scope.get()
+    first = len(made)
+    for number in count():
+        own = len(made)
+        yield number
+        _remove(made[first:own])
+        del made[first:own]
+
+
+def _remove(made: list) -> None:
+    for file_system, location in made:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
 
 
 @contextmanager

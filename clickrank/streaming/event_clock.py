@@ -48,19 +48,19 @@ class EventClock:
     def advanced(self, today: int | None, events: pd.Series) -> int | None:
         """The clock's day, given the number of `events` of each open day in order. None until it has started.
 
-        It starts near the median event, and only once there are witnesses on both sides of a grace period. So
+        It starts near the median event, and only once a tenth of the events lie on each side of a grace period. So
         misdated events that happen to arrive first do not start it.
         """
         if events.empty:
             return today
         anchor = events.index[events.cumsum() >= events.sum() / 2][0] if today is None else today
         heard = events.loc[anchor - self.grace_days - self.max_lead_days : anchor + self.max_lead_days]
-        needed = max(self.witnesses, _QUORUM * heard.sum())
-        reached = heard.index[heard.iloc[::-1].cumsum().iloc[::-1] >= needed]
+        quorum = _QUORUM * heard.sum()
+        reached = heard.index[heard.iloc[::-1].cumsum().iloc[::-1] >= max(quorum, self.witnesses)]
         if reached.empty:
             return today
         if today is None:
-            return int(reached[-1]) if heard.loc[: self._last_over(reached[-1])].sum() >= needed else None
+            return int(reached[-1]) if heard.loc[: self._last_over(reached[-1])].sum() >= quorum else None
         return max(today, int(reached[-1]))
 
     def _last_over(self, today: int) -> int:

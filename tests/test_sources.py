@@ -66,6 +66,17 @@ def test_later_rows_win_and_repeated_or_unfinished_batches_do_not_count(spark, f
     assert_rows(table.read(), [(1, 2), (2, 0), (3, 1)])
 
 
+def test_a_loop_keeps_only_the_scratch_folders_of_its_last_two_rounds(spark):
+    with scratch.scope():
+        folders = [scratch.new_folder(spark, "before")]
+        for number in scratch.generations():
+            folders.append(scratch.new_folder(spark, "round"))
+            if number == 3:
+                break
+        assert [storage.exists(spark, folder) for folder in folders] == [True, False, False, True, True]
+    assert not any(storage.exists(spark, folder) for folder in folders)
+
+
 def test_a_daily_merge_touches_only_changed_days_and_survives_a_stop(spark, frame, tmp_path, monkeypatch):
     log, first_day, second_day = DailyLog(spark, str(tmp_path / "reads")), date(1970, 1, 1), date(1970, 1, 2)
 
