@@ -1,153 +1,136 @@
-"""The BM25 inverted index of one shard of documents, weighted by the statistics of the whole corpus."""
+"""BM25 search of one shard of documents by a band of seeds, weighted by the statistics of the whole corpus.
 
+A seed asks for all of its distinct terms. A posting's weight is rounded to a whole number that fits a byte, so a
+score is an exact sum and the same in whichever shard its document lies.
+"""
+
+import math
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from clickrank.core.arrays import chunks, expand_ranges, portions
-from clickrank.llm.batches import bounds_of, run_bounds
+from clickrank.core.arrays import chunks, expand_ranges, portions, true_entries, whole
+from clickrank.llm.batches import bounds_of, byte_strings, list_bounds, raw_bytes, scrambled
 
 # The usual BM25 constants: how soon repeats of a term stop counting, and how much a document's length matters.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
-# The postings of a term that more than this share of the documents hold are kept as a full row.
-_DENSE_SHARE = 1 / 32
-_WORDS_AT_ONCE = 1 << 16
-_LOW_BITS = 0xFFFFFFFF
+# A term is known by 32 bits of its hash, and its repeats in a document are counted in 16.
+TERM_TYPE, REPEATS_TYPE = np.dtype("<i4"), np.dtype("<u2")
+
+# The postings of a term that more than this share of the documents hold are added as a full row.
+_DENSE_SHARE = 1 / 16
+# One index holds about this many postings, a document counting as at least so many, which keeps its number in 16 bits.
+_POSTINGS_AT_ONCE, _LEAST_POSTINGS = 2 << 20, 256
+_SEEDS_AT_ONCE = 64
+_SPARSE_AT_ONCE = 1 << 20
 
 
-class Statistics(NamedTuple):
-    """A corpus's number of documents, their mean number of terms, and how many of them hold each term."""
+class Corpus(NamedTuple):
+    """The number of documents, and their mean number of terms."""
 
     size: int
     mean_length: float
-    holders: np.ndarray
-
-
-class Queries(NamedTuple):
-    """The distinct `terms` of several documents in a row, as places in a `vocabulary` of term hashes."""
-
-    vocabulary: np.ndarray
-    terms: np.ndarray
-    bounds: np.ndarray
-
 
-class Bm25Index:
-    """Scores all documents for any one of them as the query, over all of its distinct terms.
-
-    Args:
-        terms: the term number of every word of all documents in a row, or -1 for a word that is no term.
-        bounds: the boundaries of the documents among these words.
-        corpus: the statistics of the corpus, if these documents are only a part of it.
-    """
-
-    def __init__(self, terms: np.ndarray, bounds: np.ndarray, corpus: Statistics | None = None):
-        self._size = size = len(bounds) - 1
-        docs, terms, weights = _weighted_terms(terms, bounds, corpus)
-
-        is_dense = np.bincount(terms) > size * _DENSE_SHARE
-        dense = np.flatnonzero(is_dense[terms])
-        self._dense_terms = (np.cumsum(is_dense) - 1)[terms[dense]]
-        self._dense_bounds = bounds_of(np.bincount(docs[dense], minlength=size))
-        rows = np.zeros((is_dense.sum(), size), np.float32)
-        rows[self._dense_terms, docs[dense]] = weights[dense]
+    def weights(self, holders: np.ndarray) -> np.ndarray:
+        """The most that terms with so many `holders` can add to a score: below 255, and nothing from half of all."""
+        return 255 * np.log((self.size - holders + 0.5) / (holders + 0.5)).clip(0) / math.log(self.size + 1)
+
+    def damping(self, lengths: np.ndarray) -> np.ndarray:
+        """The repeats at which a term adds half of its weight, in documents of these lengths."""
+        return SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / (self.mean_length or 1))
+
+
+def numbers_in(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in all binary values in a row, and the boundaries of the values among them."""
+    data, bounds = raw_bytes(column)
+    return data.view(kind), bounds // kind.itemsize
+
+
+class InvertedIndex:
+    """The weighted postings of some `docs` for the terms of an ascending `vocabulary`."""
+
+    def __init__(self, docs: pa.Table, vocabulary: np.ndarray, weights: np.ndarray, corpus: Corpus):
+        hashes, bounds = numbers_in(whole(docs["terms"]), TERM_TYPE)
+        entries = np.empty(len(hashes), [("repeats", REPEATS_TYPE), ("doc", "<u2"), ("term", TERM_TYPE)])
+        entries["repeats"], _ = numbers_in(whole(docs["repeats"]), REPEATS_TYPE)
+        entries["doc"], entries["term"] = np.repeat(np.arange(len(docs), dtype="<u2"), np.diff(bounds)), hashes
+        packed, first_of_term = entries.view("<i8"), vocabulary.astype(np.int64) << 32
+        packed.sort()
+        starts, stops = packed.searchsorted(first_of_term), packed.searchsorted(first_of_term | 0xFFFFFFFF, "right")
+        terms, places = expand_ranges(starts, stops)
+        found = packed.take(places).view(entries.dtype)
+        damping = corpus.damping(docs["n_terms"].to_numpy()).take(found["doc"])
+        impacts = np.rint(weights.take(terms) * found["repeats"] / (found["repeats"] + damping)).astype(np.uint16)
+
+        self._size, self._holders = len(docs), stops - starts
+        is_dense = self._holders > max(_DENSE_SHARE * len(docs), 16)
+        self._row_of = np.where(is_dense, np.cumsum(is_dense) - 1, -1)
+        rows, dense = np.zeros((is_dense.sum(), len(docs)), np.uint16), np.repeat(is_dense, self._holders)
+        rows[self._row_of[terms[dense]], found["doc"][dense]] = impacts[dense]
         self._rows = list(rows)
-
-        sparse = np.flatnonzero(~is_dense[terms])
-        self._terms, self._term_bounds = terms[sparse], bounds_of(np.bincount(docs[sparse], minlength=size))
-        by_term = np.sort(self._terms.astype(np.int64) << 32 | sparse) & _LOW_BITS
-        self._posting_bounds = bounds_of(np.bincount(self._terms))
-        self._docs, self._weights = docs[by_term], weights[by_term]
-
-    def scores(self, query: int) -> np.ndarray:
-        """The score of every other document for the document number `query`."""
-        scores = np.zeros(self._size, np.float32)
-        for row in self._dense_terms[self._dense_bounds[query] : self._dense_bounds[query + 1]].tolist():
-            scores += self._rows[row]
-        terms = self._terms[self._term_bounds[query] : self._term_bounds[query + 1]]
-        _, postings = expand_ranges(self._posting_bounds[terms], self._posting_bounds[terms + 1])
-        return scores + np.bincount(self._docs[postings], self._weights[postings], self._size)
-
-
-class Postings(NamedTuple):
-    """A shard's index as it is stored: per term hash of the `vocabulary`, a stretch of `docs` and `weights`."""
-
-    vocabulary: np.ndarray
-    bounds: np.ndarray
-    docs: np.ndarray
-    weights: np.ndarray
-
-    @classmethod
-    def of(cls, vocabulary: np.ndarray, terms: np.ndarray, bounds: np.ndarray, corpus: Statistics) -> "Postings":
-        """Index what a `Bm25Index` is given, the term numbers being places in the ascending `vocabulary`."""
-        docs, terms, weights = _weighted_terms(terms, bounds, corpus)
-        by_term = np.sort(terms.astype(np.int64) << 32 | np.arange(len(terms))) & _LOW_BITS
-        stretches = bounds_of(np.bincount(terms, minlength=len(vocabulary)))
-        return cls(vocabulary, stretches, docs[by_term], weights[by_term])
-
-    @classmethod
-    def from_bytes(cls, *fields: bytes) -> "Postings":
-        """The postings whose arrays have these bytes."""
-        return cls(*map(np.frombuffer, fields, (np.int64, np.int64, np.int32, np.float32)))
-
-    def best(self, queries: Queries, is_free: np.ndarray, first: int, depth: int) -> np.ndarray:
-        """Per query, the keys of the `depth` best free documents, which are numbered from `first`.
-
-        A key is greater for a higher score and then for a smaller number, so keys of different shards compare.
-        """
-        size, kept = int(is_free.sum()), is_free[self.docs]
-        docs, weights = (np.cumsum(is_free) - 1)[self.docs[kept]], self.weights[kept].astype(np.float64)
-        bounds = bounds_of(kept)[self.bounds]
-        starts, stops = (bounds[self.vocabulary.searchsorted(queries.vocabulary, side)] for side in ("left", "right"))
-
-        is_dense = stops - starts > max(size * _DENSE_SHARE, 1)
-        is_sparse, row_of = ~is_dense & (stops > starts), np.cumsum(is_dense) - 1
-        rows = np.zeros((is_dense.sum(), size), np.float32)
-        owners, postings = expand_ranges(starts[is_dense], stops[is_dense])
-        rows[owners, docs[postings]] = weights[postings]
-
-        ties, passed_over, found = _LOW_BITS - first - np.flatnonzero(is_free), max(size - depth, 0), []
-        for some in chunks(len(queries.bounds) - 1):
-            asked = [queries.terms[queries.bounds[query] : queries.bounds[query + 1]] for query in some]
-            holds = np.zeros((len(some), len(rows)), np.float32)
-            for held, terms in zip(holds, asked):
-                held[row_of[terms[is_dense[terms]]]] = 1
-            for scores, terms in zip(holds @ rows, asked):
-                terms = terms[is_sparse[terms]]
-                _, postings = expand_ranges(starts[terms], stops[terms])
-                scores += np.bincount(docs[postings], weights[postings], size)
-                keys = scores.view(np.int32).astype(np.int64) << 32 | ties
-                found.append(np.partition(keys, passed_over)[passed_over:].copy())
-        return np.array(found)
-
-
-def ranked(keys: np.ndarray) -> np.ndarray:
-    """The numbers of the documents with these keys, the best first."""
-    return _LOW_BITS - (np.sort(keys)[::-1] & _LOW_BITS)
-
-
-def distinct_terms(terms: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct terms of all documents, as (document, term, repeats)."""
-    counted = (_count_terms(terms, bounds, some) for some in portions(np.diff(bounds), _WORDS_AT_ONCE))
-    return tuple(map(np.concatenate, zip(*counted)))
-
-
-def _weighted_terms(terms: np.ndarray, bounds: np.ndarray, corpus: Statistics | None) -> tuple[np.ndarray, ...]:
-    """The distinct terms that can add to a score, as (document, term, weight)."""
-    docs, terms, repeats = distinct_terms(terms, bounds)
-    lengths = np.bincount(docs, repeats, len(bounds) - 1)
-    size, mean_length, holders = corpus or Statistics(len(lengths), lengths.mean(), np.bincount(terms))
-    # A term in half of the documents weighs nothing, and one in a single document finds no other.
-    rarity = np.log((size - holders + 0.5) / (holders + 0.5), dtype=np.float32) * (holders > 1)
-    damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / (mean_length or 1))
-    weights = rarity[terms] * repeats * (SATURATION + 1) / (repeats + damping.astype(np.float32)[docs])
-    counts = weights > 0
-    return docs[counts], terms[counts], weights[counts]
-
-
-def _count_terms(terms: np.ndarray, bounds: np.ndarray, docs: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct terms of some documents, as (document, term, repeats)."""
-    own, sizes = terms[bounds[docs.start] : bounds[docs.stop]], np.diff(bounds[docs.start : docs.stop + 1])
-    occurrences = np.sort((np.repeat(np.arange(docs.start, docs.stop) << 32, sizes) + own)[own >= 0])
-    runs = run_bounds(occurrences)
-    distinct = occurrences[runs[:-1]]
-    return (distinct >> 32).astype(np.int32), distinct.astype(np.int32), np.diff(runs).astype(np.float32)
+        self._lists = [byte_strings(values, bounds_of(self._holders)) for values in (found["doc"].copy(), impacts)]
+
+    def scores(self, terms: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Every document's score for each of some queries, given their `terms` in a row and their `lengths`."""
+        scores = np.zeros((len(lengths), self._size), np.uint16 if lengths.max() <= 256 else np.uint32)
+        queries, rows, totals = np.repeat(np.arange(len(lengths)), lengths), self._row_of[terms], list(scores)
+        for query, row in zip(queries[rows >= 0].tolist(), rows[rows >= 0].tolist()):
+            totals[query] += self._rows[row]
+        queries, terms = queries[rows < 0], terms[rows < 0]
+        holders = self._holders[terms]
+        for some in portions(holders, _SPARSE_AT_ONCE):
+            docs, impacts = (np.frombuffer(lists.take(terms[some]).buffers()[2], np.uint16) for lists in self._lists)
+            places = np.repeat(queries[some] * self._size, holders[some])
+            places += docs
+            np.add.at(scores.reshape(-1), places, impacts.astype(scores.dtype, copy=False))
+        return scores
+
+
+def best_neighbours(
+    seeds: pa.Table, docs: pa.Table, corpus: Corpus, depth: int, bits: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the `seeds`, the rows of its `depth` best `docs`, which are in the order of ids, and their keys.
+
+    A key is greater for a higher score, of which the leading `bits` count, and then for a higher lot of the pair.
+    So keys of different shards compare, and seeds with equally good neighbours ask for different ones.
+    """
+    asked = whole(seeds["query"])
+    hashes, holders = (field.to_numpy() for field in asked.flatten().flatten())
+    numbered = pa.array(hashes).dictionary_encode()
+    order = np.argsort(numbered.dictionary.to_numpy())
+    vocabulary, terms = numbered.dictionary.to_numpy()[order], np.argsort(order)[numbered.indices.to_numpy()]
+    of_terms, bounds, depth = np.zeros(len(order)), list_bounds(asked), min(depth, len(docs))
+    of_terms[terms] = holders
+
+    seed_lots, doc_ids = scrambled(seeds["sequence_id"].to_numpy()), docs["doc_id"].to_numpy().view(np.uint64)
+    best_keys, best_docs = np.full((2, len(seeds), depth), -1)
+    for block in portions(np.maximum(docs["n_postings"].to_numpy(), _LEAST_POSTINGS), _POSTINGS_AT_ONCE):
+        index = InvertedIndex(docs[block], vocabulary, corpus.weights(of_terms), corpus)
+        for some in chunks(len(seeds), _SEEDS_AT_ONCE):
+            scores = index.scores(terms[bounds[some[0]] : bounds[some[-1] + 1]], bounds[some + 1] - bounds[some])
+            bar = best_keys[some, -1] >> 32 if block.start >= depth else _leading(_reached_by(scores, depth), bits)
+            row, column = true_entries(scores >= bar.astype(scores.dtype)[:, None])
+            lots = (scrambled(seed_lots[some[row]] ^ doc_ids[block][column]) >> 32).view(np.int64)
+            place = depth + np.arange(len(row)) - row.searchsorted(row)
+            keys, found = np.full((2, len(some), place.max(initial=depth) + 1), -1)
+            keys[:, :depth], keys[row, place] = best_keys[some], _leading(scores[row, column], bits) << 32 | lots
+            found[:, :depth], found[row, place] = best_docs[some], block.start + column
+            kept = np.arange(len(some))[:, None], np.argsort(-keys, axis=1, kind="stable")[:, :depth]
+            best_keys[some], best_docs[some] = keys[kept], found[kept]
+    return best_docs, best_keys
+
+
+def _reached_by(scores: np.ndarray, count: int) -> np.ndarray:
+    """Per row, a high score that at least `count` of its scores reach, or 0."""
+    groups = min(8 * count, scores.shape[1])
+    if groups < count:
+        return np.zeros(len(scores), scores.dtype)
+    peaks = scores[:, : scores.shape[1] // groups * groups].reshape(len(scores), -1, groups).max(axis=1)
+    return np.partition(peaks, -count, axis=1)[:, -count]
+
+
+def _leading(scores: np.ndarray, bits: int) -> np.ndarray:
+    """The scores with all but their leading `bits` cleared."""
+    cleared = (np.frexp(scores)[1] - bits).clip(0)
+    return scores.astype(np.int64) >> cleared << cleared

@@ -1,103 +1,104 @@
 """Packing documents into training sequences so that each sequence holds documents with similar wording.
 
-A seed document opens a sequence, and its best unused neighbours in the whole corpus, by BM25, fill it. The last of
-them is cut at the end of the window, and its rest is first in line to seed another sequence.
+A long document first fills whole sequences of its own. What is left of all documents is packed in rounds:
 
-Many sequences are open at a time, so that one pass over the index serves all of their seeds. They choose in turn, and
-one whose neighbours were all taken asks again. Once the unused documents fit into one shard, a single task finishes
-them without further passes. Only the very last sequence needs padding.
+1. In the first few rounds, the shortest unused documents open new sequences as their seeds. These are seldom anyone's
+   best neighbour, so they only get related company by asking for it. No more are opened than the ids need.
+2. Every shard of the BM25 index lists each open sequence's best unused neighbours, and the lists are merged.
+3. A document goes to the sequence on whose list it stands highest, measured by the room that is left there.
+4. Each sequence takes the documents that it has won, the best first. The last is cut at the end of the window, and
+   its rest, like all that was won in vain, is on offer again in the next round.
+
+The open sequences and the unused documents are tables that every round writes anew, and that shrink by about half.
 """
 
 import math
-import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from xxhash import xxh3_64_intdigest
 
-from clickrank.core.ordered import running
-from clickrank.core.scratch import materialize_from, measured, new_folder
-from clickrank.llm.batches import bounds_of, byte_strings
-from clickrank.llm.bm25 import Bm25Index, distinct_terms
+from clickrank.core.joins import stack
+from clickrank.core.ordered import number_rows, running
+from clickrank.core.ranking import first_per, top_k
+from clickrank.core.scratch import freeing_shuffles, generations, materialize_from, measured, new_folder
+from clickrank.llm.batches import byte_strings
+from clickrank.llm.bm25 import Corpus, best_neighbours, numbers_in
 from clickrank.llm.corpus import texts_of
-from clickrank.llm.corpus_index import CorpusIndex
-from clickrank.llm.word_encoder import ID_TYPE, WordEncoder, split_words
+from clickrank.llm.packing_inputs import EncodedCorpus
+from clickrank.llm.word_encoder import ID_TYPE
+from clickrank.session import run_together
+from clickrank.sources import tables
+from clickrank.sources.incremental import AppendTable
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
-# A document takes up this many bytes of a shard beside its text, which bounds a shard of empty texts too.
-_ROW_BYTES = 256
-_SHARDS_PER_TASK = 16
-# The most seeds of one pass, and how many neighbours they are offered in all. Neither limits what a seed can reach.
-_SEEDS_PER_PASS, _OFFERS_PER_PASS = 2048, 1 << 23
-_PLACES_PER_WRITE = 100_000
-_PLACE = ("number", "start", "length", "sequence_id", "offset")
-_PLACES = ", ".join(f"{name} bigint" for name in _PLACE)
-_ENCODED = (
-    "doc_id bigint, number bigint, shard bigint, size bigint, "
-    "doc_tokens bigint, n_terms bigint, ids binary, terms binary, repeats binary"
-)
+# The shares of the sequences still needed that the first rounds open. Opening them by and by lets later seeds come
+# from the kinds of text that are left.
+OPENING_SHARES = (0.5, 0.5, 0.5, 1)
+# The lists of a round are together this many times as long as there are unused documents.
+OFFERS_PER_DOCUMENT = 6
+# Sequences that all want the same few documents would be served one by one. So once all are open, each round that
+# uses up less than this share of the ids has scores compared on fewer leading bits, and the lot spreads the wishes.
+BRISK_SHARE, SCORE_BITS = 0.25, (31, 5, 3, 1, 0)
+
+_PLACE = ["doc_id", "start", "length", "sequence_id", "offset"]
+_OPEN = "pool bigint, sequence_id bigint, room bigint, query array<struct<term: int, holders: bigint>>"
+_UNUSED = ["pool", "doc_id", "doc_tokens", "rest", "n_terms", "n_postings", "terms", "repeats"]
+_UNUSED_SUMS = {"docs": "1", "ids": "rest", "index_bytes": "6 * n_postings + 256"}
+_OPEN_SUMS = {"sequences": "1", "query_bytes": "12 * size(query) + 64"}
+_OFFERS = "sequence_id bigint, room bigint, doc_id bigint, doc_tokens bigint, rest bigint, key bigint"
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 4096, shard_bytes: int = 16 << 20
+    docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 4096, shard_bytes: int = 48 << 20, pools: int = 1
 ) -> DataFrame:
     """Cut the ids of all documents into pieces and place each in a sequence of at most `window` ids.
 
     A document is its ids under the `tokenizers` file at `tokenizer_path`, and then `end_id`. Every id lies in
-    exactly one piece. Equal scores, and seeds without any neighbour, go by the smallest id, so the result does not
-    depend on partitioning. A copy is a document's best neighbour, so remove copies first.
+    exactly one piece, and the padding of a pool adds up to less than one window. Equal scores, and seeds without
+    any neighbour, go by a fixed lot, so the result does not depend on partitioning. A copy is a document's best
+    neighbour, so remove copies first.
 
     A null or empty text is `end_id` alone. A text of any length is packed whole, across as many sequences as it
     needs. Rows without an id are left out and rows that share one count once (`one_row_per_id`). Other columns are
     ignored, and no rows give no rows.
 
-    The search is exact, so its time grows with the square of the corpus. The client decides the places, for which
-    it holds a few numbers per document; texts and ids stay on the executors.
-
     Args:
-        shard_bytes: the text of one shard of the index, apart from its last document. It bounds a task's memory.
+        shard_bytes: about how much of the index, and how much of the queries, one task holds. It changes no row.
+        pools: into how many pools the documents are dealt by their id. A seed is scored against all unused
+            documents of its pool, which takes time in the square of the pool's size. One pool is the exact search
+            of the whole corpus. With a pool per few gigabytes the time grows only in proportion to the corpus,
+            whose statistics still weigh the terms.
 
     Returns:
-        Per piece: `doc_id`, `start` and `length` among the document's `doc_tokens` ids, `sequence_id` (a shard
-        times 2³² plus a count), `offset` in that sequence, and `ids` as little-endian unsigned 32-bit numbers.
+        Per piece: `doc_id`, `start` and `length` among the document's `doc_tokens` ids, `sequence_id` (without gaps
+        in one pool), `offset` in that sequence, and `ids` as little-endian unsigned 32-bit numbers.
     """
-    if window < 1:
-        raise ValueError("A sequence needs room for at least one id.")
-    context = docs.sparkSession.sparkContext
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    shared_tokenizer = context.broadcast(tokenizer)
-    encoders = []
-
-    def encode_shard(shard: pa.Table) -> pa.Table:
-        if not encoders:
-            encoders.append(WordEncoder(shared_tokenizer.value))
-        return _encode_shard(shard, encoders[0], end_id)
-
-    texts = texts_of(docs)
-    shards, count = _assign_shards(texts, shard_bytes)
-    if not count:
-        return docs.sparkSession.createDataFrame([], PIECES)
-    # A task encodes several shards in turn, so that it meets most words again.
-    cores = context.defaultParallelism
-    tasks = min(count, cores * math.ceil(count / (cores * _SHARDS_PER_TASK)))
-    dealt = texts.join(shards, "doc_id").selectExpr("*", f"int(shard % {tasks}) AS task").repartitionById(tasks, "task")
-    encoded = dealt.groupBy("task", "shard").applyInArrow(encode_shard, _ENCODED)
-    encoded, figures = measured(encoded, mean_length="sum(n_terms) / count(*)")
-    places = materialize_from(docs.sparkSession, lambda: _places(encoded, figures["mean_length"], window, shard_bytes))
-
-    own = places.groupBy("number").agg(F.collect_list(F.struct(*_PLACE[1:])).alias("places"))
-    ids = f"substring(ids, int(at.start * {ID_TYPE.itemsize} + 1), int(at.length * {ID_TYPE.itemsize})) AS ids"
+    if window < 1 or pools < 1:
+        raise ValueError("A sequence needs room for at least one id, and the documents at least one pool.")
+    spark = docs.sparkSession
+    with freeing_shuffles(spark):
+        corpus = EncodedCorpus.of(texts_of(docs), tokenizer_path, end_id)
+        places = materialize_from(spark, partial(_places, corpus, window, shard_bytes, pools))
+
+    id_type = corpus.id_type
+
+    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            narrow, bounds = numbers_in(batch["ids"], id_type)
+            wide = byte_strings(narrow.astype(ID_TYPE), bounds).cast(pa.binary())
+            yield batch.drop_columns("ids").append_column("ids", wide)
+
+    own = places.groupBy("doc_id").agg(F.collect_list(F.struct(*_PLACE[1:])).alias("places"))
+    ids = f"substring(ids, int(at.start * {id_type.itemsize} + 1), int(at.length * {id_type.itemsize})) AS ids"
     piece = f"struct(at.start, at.length, doc_tokens, at.sequence_id, at.offset, {ids})"
-    return encoded.join(own, "number").selectExpr("doc_id", f"inline(transform(places, at -> {piece}))")
+    pieces = corpus.docs.join(own, "doc_id").selectExpr("doc_id", f"inline(transform(places, at -> {piece}))")
+    return pieces.mapInArrow(widen, PIECES)
 
 
 def padded_sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> DataFrame:
@@ -120,147 +121,131 @@ def padded_sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> Data
     )
 
 
-def _assign_shards(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
-    """Each document's `number` in the order of ids, its `size` and its `shard`, and a bound on the number of shards."""
-    sizes = texts.selectExpr("doc_id", f"octet_length(text) + {_ROW_BYTES}L AS size")
-    sizes, figures = measured(sizes, size="ifnull(sum(size), 0)")
-    placed = running(sizes, [], ["doc_id"], totals={"size_before": "size", "number": "1"})
-    shards = placed.selectExpr("doc_id", "number", "size", f"size_before div {shard_bytes:d} AS shard")
-    return shards, math.ceil(figures["size"] / shard_bytes)
-
-
-def _encode_shard(shard: pa.Table, encoder: WordEncoder, end_id: int) -> pa.Table:
-    texts = shard["text"].combine_chunks()
-    words, word_bounds = split_words(texts)
-    encoded = encoder.encode(texts, words, word_bounds).cast(pa.binary())
-    ids = pc.binary_join_element_wise(encoded, b"", np.array(end_id, ID_TYPE).tobytes())
-
-    terms, hashes = _terms(words)
-    # Arrow would keep the memory that it has used so far, beside what NumPy now takes.
-    pa.default_memory_pool().release_unused()
-    docs, terms, repeats = distinct_terms(terms, word_bounds)
-    bounds = bounds_of(np.bincount(docs, minlength=len(shard)))
-    columns = {
-        "doc_tokens": pc.binary_length(ids).to_numpy().astype(np.int64) // ID_TYPE.itemsize,
-        "n_terms": np.bincount(docs, repeats, len(shard)).astype(np.int64),
-        "ids": ids,
-        "terms": byte_strings(hashes[terms], bounds).cast(pa.binary()),
-        "repeats": byte_strings(repeats.astype(np.int32), bounds).cast(pa.binary()),
-    }
-    return pa.table({name: shard[name] for name in ("doc_id", "number", "shard", "size")} | columns)
-
-
-def _terms(words: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """A number for every word, the same regardless of case and surrounding punctuation, and each number's hash.
-
-    A word of which nothing else is left gets -1.
+@dataclass(frozen=True)
+class _Round:
+    """The `open` sequences with their `room` and `query`, and the `unused` documents with their `rest`.
+
+    The `figures` are the sums over both tables, the number of `pools`, and how many sequence numbers are `taken`.
     """
-    terms = pc.ascii_trim(pc.utf8_lower(words.dictionary), string.punctuation)
-    distinct = terms.dictionary_encode()
-    numbers = np.where(pc.binary_length(terms).to_numpy(), distinct.indices.to_numpy(), -1)
-    spellings = distinct.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return numbers[words.indices.to_numpy()], np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)
-
-
-@dataclass
-class _Sequence:
-    id: int
-    seed: int
-    room: int
-
-
-class _Packer:
-    """The open sequences, how many ids are `left` of each document, and the `places` given out since the last write."""
-
-    def __init__(self, lengths: np.ndarray, shard_of: np.ndarray, window: int):
-        self.left, self.open, self.places, self.greatest_id = lengths.copy(), [], [], -1
-        self._lengths, self._shard_of, self._window, self._count = lengths, shard_of, window, 0
-
-    def open_up_to(self, count: int) -> None:
-        """Open sequences with rests and then the smallest ids, but none that the ids left could not fill."""
-        room = sum(sequence.room for sequence in self.open)
-        spare = (int(self.left.sum()) - room) // self._window
-        # A seed is nobody's neighbour, and a neighbour gives a window at most. Most is kept for choosing from.
-        on_offer = int(np.minimum(self.left, self._window).sum()) - room
-        count = min(count, len(self.open) + math.ceil(on_offer / (3 * self._window)))
-        is_whole = self.left == self._lengths
-        for seed in np.append(np.flatnonzero(~is_whole & (self.left > 0)), np.flatnonzero(is_whole)):
-            if not spare or len(self.open) >= count:
-                return
-            while spare and self.left[seed]:
-                sequence = _Sequence((int(self._shard_of[seed]) << 32) + self._count, int(seed), self._window)
-                self._count, spare = self._count + 1, spare - 1
-                self.greatest_id = max(self.greatest_id, sequence.id)
-                self._place(sequence.seed, sequence)
-                if sequence.room:
-                    self.open.append(sequence)
-
-    def fill(self, index: CorpusIndex, count: int) -> float:
-        """Let the first `count` open sequences take their best unused neighbours, and return the share now full."""
-        asking, is_free = self.open[:count], self.left > 0
-        rankings = index.neighbours([sequence.seed for sequence in asking], is_free, _OFFERS_PER_PASS // len(asking))
-        for sequence, ranking in zip(asking, rankings):
-            for doc in ranking[is_free[ranking]]:
-                is_free[doc] = False
-                self._place(int(doc), sequence)
-                if not sequence.room:
-                    break
-        self.open = [sequence for sequence in self.open if sequence.room]
-        return sum(not sequence.room for sequence in asking) / len(asking)
-
-    def _place(self, doc: int, sequence: _Sequence) -> None:
-        start, size = int(self._lengths[doc] - self.left[doc]), min(int(self.left[doc]), sequence.room)
-        self.places.append((doc, start, size, sequence.id, self._window - sequence.room))
-        self.left[doc] -= size
-        sequence.room -= size
-
-
-def _places(encoded: DataFrame, mean_length: float, window: int, shard_bytes: int) -> DataFrame:
-    """Where every piece lies, by the `number` of its document."""
-    spark = encoded.sparkSession
-    profiles = encoded.select("number", "shard", "size", "doc_tokens").toArrow().sort_by("number")
-    shard_of, sizes, lengths = (column.to_numpy() for column in profiles.columns[1:])
-    index, packer = CorpusIndex(encoded, shard_of, mean_length), _Packer(lengths, shard_of, window)
-    folder, seeds = new_folder(spark, "places"), _SEEDS_PER_PASS
-    while True:
-        if sizes[packer.left > 0].sum() > shard_bytes:
-            packer.open_up_to(seeds)
-        if len(packer.places) >= (_PLACES_PER_WRITE if packer.open else 1):
-            spark.createDataFrame(pa.table(list(zip(*packer.places)), _PLACE)).write.mode("append").parquet(folder)
-            packer.places.clear()
-        if not packer.open:
-            break
-        # Seeds that want the same documents get further if fewer of them ask for more each.
-        filled = packer.fill(index, seeds)
-        if filled < 0.5:
-            seeds = max(seeds // 2, 1)
-        elif filled > 0.9:
-            seeds = min(seeds * 2, _SEEDS_PER_PASS)
-
-    numbers = np.flatnonzero(packer.left)
-    left, first_sequence = packer.left[numbers], ((packer.greatest_id >> 32) + 1) << 32
-    done = lengths[numbers] - left
-
-    def finish(_shard: int, _vocabulary: np.ndarray, *indexed) -> pa.Table:
-        pieces = np.array(list(fill_windows(left.tolist(), Bm25Index(*indexed), window)))
-        docs, starts, taken, sequences, offsets = pieces.T
-        return pa.table([numbers[docs], done[docs] + starts, taken, first_sequence + sequences, offsets], _PLACE)
-
-    last = index.per_shard(index.rows(numbers).withColumn("shard", F.expr("0L")), finish, _PLACES)
-    return spark.read.schema(_PLACES).parquet(folder).union(last)
-
-
-def fill_windows(lengths: list[int], index: Bm25Index, window: int) -> Iterator[tuple[int, int, int, int, int]]:
-    """The pieces of documents with these lengths, as (document, start, length, sequence, offset)."""
-    barred, scores = np.zeros(len(lengths)), np.zeros(len(lengths))
-    sequence = offset = 0
-    for _ in lengths:
-        doc, start = int(scores.argmax()), 0
-        barred[doc] = scores[doc] = -np.inf
-        while start < lengths[doc]:
-            size, is_seed = min(lengths[doc] - start, window - offset), offset == 0
-            yield doc, start, size, sequence, offset
-            start += size
-            sequence, offset = (sequence + 1, 0) if offset + size == window else (sequence, offset + size)
-        if is_seed:
-            scores = index.scores(doc) + barred
+
+    open: DataFrame
+    unused: DataFrame
+    figures: dict
+    shard_bytes: int
+
+    @property
+    def shards(self) -> int:
+        """The shards of all pools, which is also how many files the round's tables are written in."""
+        cores = self.open.sparkSession.sparkContext.defaultParallelism
+        return max(math.ceil(self.figures["index_bytes"] / self.shard_bytes), cores)
+
+    def seeded(self, corpus: EncodedCorpus, window: int, share: float) -> tuple[DataFrame, "_Round"]:
+        """The places of seeds for a share of the sequences that each pool still needs, and the round with them."""
+        order, pools, taken = ["doc_tokens", "doc_id"], self.figures["pools"], self.figures["taken"]
+        surplus = self.unused.select("pool", "rest").union(self.open.selectExpr("pool", "-room")).groupBy("pool")
+        needs = surplus.agg(F.expr(f"ceil({share} * ((sum(rest) + {window - 1:d}) div {window:d})) AS needed"))
+        # There is one row per pool in both broadcasts.
+        seeds = number_rows(self.unused.drop("terms", "repeats"), ["pool"], order, "number")
+        seeds = seeds.join(F.broadcast(needs), "pool").where("number <= needed")
+        seeds = seeds.selectExpr("*", f"({taken} + number - 1) * {pools} + pool AS sequence_id").coalesce(self.shards)
+        seeds, of_seeds = measured(seeds, taken=f"{taken} + ifnull(max(number), 0)", **_sums(_UNUSED_SUMS))
+        last_seeds = seeds.groupBy("pool").agg(F.max(F.struct(*order)).alias("last_seed"))
+        docs = self.unused.join(F.broadcast(last_seeds), "pool", "left")
+        is_seed = F.coalesce(F.struct(*order) <= F.col("last_seed"), F.lit(False))
+
+        asking = seeds.join(corpus.queries(docs.where(is_seed)), "doc_id", "left")
+        columns = "pool", "sequence_id", f"{window:d} - rest AS room", "ifnull(query, array()) AS query"
+        opened = self.open.unionByName(asking.selectExpr(*columns)).coalesce(self.shards)
+        opened, of_open = measured(opened, **_sums(_OPEN_SUMS))
+        of_unused = {name: self.figures[name] - of_seeds.pop(name) for name in _UNUSED_SUMS}
+        places = seeds.selectExpr("*", "doc_tokens - rest AS start", "rest AS length", "0 AS offset")
+        unused = docs.where(~is_seed).select(*_UNUSED)
+        return places, replace(self, open=opened, unused=unused, figures=self.figures | of_open | of_unused | of_seeds)
+
+    def lists(self, statistics: Corpus, bits: int) -> DataFrame:
+        """Each open sequence's best unused neighbours in all shards of its pool, by `rank`."""
+        figures, cores = self.figures, self.open.sparkSession.sparkContext.defaultParallelism
+        depth, pools = math.ceil(OFFERS_PER_DOCUMENT * figures["docs"] / figures["sequences"]), figures["pools"]
+        shards = math.ceil(self.shards / pools)
+        bands = math.ceil((figures["query_bytes"] + 16 * depth * figures["sequences"]) / self.shard_bytes / pools)
+        tasks = min(pools * shards * bands, 64 * cores)
+
+        def search(seeds: pa.Table, docs: pa.Table) -> pa.Table:
+            if not len(seeds) or not len(docs):
+                return pa.table({})
+            docs = docs.sort_by("doc_id")
+            # Arrow would keep the memory that it has used so far, beside what NumPy now takes.
+            pa.default_memory_pool().release_unused()
+            found, keys = best_neighbours(seeds, docs, statistics, depth, bits)
+            asking = seeds.select(["sequence_id", "room"]).take(np.repeat(np.arange(len(seeds)), found.shape[1]))
+            offered = docs.select(["doc_id", "doc_tokens", "rest"]).take(found.ravel())
+            names = [*asking.column_names, *offered.column_names, "key"]
+            return pa.table([*asking.columns, *offered.columns, keys.ravel()], names)
+
+        def tiled(rows: DataFrame, *address: str):
+            tile = f"(pool * {bands} + band) * {shards} + shard"
+            placed = rows.selectExpr("*", *address).selectExpr("*", f"{tile} AS tile", f"int(tile % {tasks}) AS task")
+            return placed.drop("pool", "band", "shard").repartitionById(tasks, "task").groupBy("task", "tile")
+
+        seeds = tiled(self.open, f"pmod(xxhash64(sequence_id), {bands}) AS band", _each(shards, "shard"))
+        docs = tiled(self.unused, f"pmod(xxhash64(doc_id, pool), {shards}) AS shard", _each(bands, "band"))
+        return top_k(seeds.cogroup(docs).applyInArrow(search, _OFFERS), ["sequence_id"], "key DESC, doc_id", depth)
+
+    def after(self, taken: DataFrame) -> "_Round":
+        """The next round, once the pieces `taken` have their places."""
+
+        def shrunk(rows: DataFrame, key: str, amount: str, sums: dict) -> tuple[DataFrame, dict]:
+            used = rows.join(taken.groupBy(key).agg(F.sum("length").alias("used")), key, "left")
+            left = used.withColumn(amount, F.expr(f"{amount} - ifnull(used, 0)")).drop("used")
+            return measured(left.where(f"{amount} > 0").coalesce(self.shards), **_sums(sums))
+
+        (still_open, of_open), (unused, of_unused) = run_together(
+            taken.sparkSession,
+            partial(shrunk, self.open, "sequence_id", "room", _OPEN_SUMS),
+            partial(shrunk, self.unused, "doc_id", "rest", _UNUSED_SUMS),
+        )
+        return replace(self, open=still_open, unused=unused, figures=self.figures | of_open | of_unused)
+
+
+def _sums(values: dict) -> dict:
+    return {name: f"ifnull(sum({value}), 0)" for name, value in values.items()}
+
+
+def _each(count: int, name: str) -> str:
+    return f"explode(sequence(0, {count - 1})) AS {name}"
+
+
+def _taken(lists: DataFrame, window: int) -> DataFrame:
+    """The places that a round gives out. Of equal claims, the higher lot wins a document."""
+    won = first_per(lists, ["doc_id"], f"rank / room, key % {1 << 32} DESC, sequence_id")
+    free = "room + rest - sum(rest) OVER (PARTITION BY sequence_id ORDER BY rank) AS free"
+    place = "doc_tokens - rest AS start", "least(rest, free) AS length", "sequence_id", f"{window:d} - free AS offset"
+    return won.selectExpr("*", free).where("free > 0").selectExpr("doc_id", *place)
+
+
+def _places(corpus: EncodedCorpus, window: int, shard_bytes: int, pools: int) -> DataFrame:
+    """Where every piece lies. In the end there is room for all that is unused, and every round places some of it."""
+    spark = corpus.docs.sparkSession
+    places = AppendTable(spark, new_folder(spark, "places"), ", ".join(f"{name} bigint" for name in _PLACE))
+    docs = corpus.docs.selectExpr("*", f"pmod(xxhash64(doc_id), {pools:d}) AS pool", f"doc_tokens % {window:d} AS rest")
+    starts = f"explode(sequence(0L, doc_tokens - {window:d}, {window:d})) AS start"
+    full = docs.where(f"doc_tokens >= {window:d}").selectExpr("pool", "doc_id", starts)
+    full = number_rows(full, ["pool"], ["doc_id", "start"], "number")
+    sequence_id = f"(number - 1) * {pools:d} + pool AS sequence_id"
+    full = full.selectExpr("*", f"{window:d} AS length", sequence_id, "0 AS offset")
+    (taken,) = places.append(full).selectExpr(f"ifnull(max(sequence_id) div {pools:d} + 1, 0)").first()
+
+    unused = docs.where("rest > 0").select(*_UNUSED)
+    sums = unused.selectExpr(*(f"{sql} AS {name}" for name, sql in _sums(_UNUSED_SUMS).items())).first().asDict()
+    current = _Round(tables.empty(spark, _OPEN), unused, sums | {"pools": pools, "taken": taken}, shard_bytes)
+    slow_rounds = 0
+    for number in generations():
+        if number < len(OPENING_SHARES) and current.figures["ids"]:
+            seeds, current = current.seeded(corpus, window, OPENING_SHARES[number])
+            places.append(seeds)
+        if not (ids := current.figures["ids"]):
+            return places.read()
+        lists = current.lists(corpus.statistics, SCORE_BITS[min(slow_rounds, len(SCORE_BITS) - 1)])
+        current = current.after(places.append(_taken(lists, window).coalesce(current.shards)))
+        if number + 1 >= len(OPENING_SHARES) and current.figures["ids"] > (1 - BRISK_SHARE) * ids:
+            slow_rounds += 1

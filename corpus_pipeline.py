@@ -6,6 +6,7 @@ processed whole. From the second stage on, a row without `doc_id` is dropped and
 """
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +17,19 @@ from clickrank.llm import exact_dedup, language_id, queries, simhash, substring_
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop texts that are in none of them or have no letter."""
+    """Learn the languages from the labelled documents, and drop texts without a letter or with a score below 0.5.
+
+    Tied votes and the limit on the number of languages are as `language_id` defines them.
+    """
     return language_id.keep_identified(docs, language_id.LanguageModel.fit(docs))
 
 
-def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in whitespace, null being empty, keep the longest and then the smallest id."""
-    return exact_dedup.drop_copies(docs)
+def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str, digest_index: str | None = None) -> DataFrame:
+    """Of texts that differ only in whitespace, null being empty, keep the longest and then the smallest id.
+
+    A text that the lasting `digest_index` holds keeps its earlier document instead.
+    """
+    return exact_dedup.drop_copies(docs, exact_dedup.DigestIndex(spark, digest_index))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,15 +57,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def _settings(docs: DataFrame) -> dict:
+    """All that a finished stage depends on, with the input as a hash of its files' names, sizes and times."""
+    files = docs.select(*(f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time"))).distinct()
+    return {
+        "input": files.selectExpr("bit_xor(xxhash64(*))").first()[0],
+        "stages": [name for name, _ in STAGES],
+        "near_copies": [queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE],
+        "passage_words": queries.PASSAGE_WORDS,
+        "packing": [queries.PACKING_TOKENIZER, queries.END_ID, queries.SEQUENCE_TOKENS],
+    }
+
+
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, digest_index: str | None = None) -> DataFrame:
     """Apply the stages to the table `documents` of `sf_dir`, and return the last one's result.
 
     Each stage is written to a new Parquet folder in `output`, by default a scratch folder, and read from there.
-    A run that is started again with the same `output` skips the stages that were finished.
+    A run that is started again with the same `output` skips the stages that were finished, and is refused if the
+    input files or the settings have changed. With a lasting `digest_index`, copies of earlier runs' texts go too.
     """
     output = output or new_folder(spark, "corpus")
     docs = queries.read_table(spark, sf_dir, "documents")
+    storage.claim(spark, f"{output}/run", _settings(docs) | {"digest_index": digest_index})
     for name, stage in STAGES:
+        stage = partial(stage, digest_index=digest_index) if stage is drop_exact_copies else stage
         attempt = min(storage.finished_in(spark, output, f"{name}-"), default=None)
         if attempt is None:
             attempt = f"{name}-{uuid.uuid4().hex[:8]}"

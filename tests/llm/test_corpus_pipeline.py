@@ -6,7 +6,7 @@ import corpus_pipeline
 from clickrank.llm.queries import read_table
 from tests.comparing import assert_rows, rows_of
 from tests.llm.samples import CLASHING, table, with_clashing_columns
-from tests.llm.test_packing import assert_whole
+from tests.llm.test_packing import assert_whole, brute_force, places_of
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 STAGES = dict(corpus_pipeline.STAGES)
@@ -34,6 +34,15 @@ def test_each_stage_removes_its_planted_case_and_a_second_run_skips_all(spark, s
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name in STAGES])
     assert sorted(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).collect()) == sorted(pieces)
+    with pytest.raises(ValueError, match="other settings"):
+        corpus_pipeline.run(spark, small_dir, str(tmp_path / "out"))
+
+
+def test_a_lasting_digest_index_drops_the_copies_of_an_earlier_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("exact_dedup", STAGES["exact_dedup"])])
+    for crawl, rows, kept in [("may", [(1, "old")], [(1, "old")]), ("june", [(2, "o ld"), (3, "new")], [(3, "new")])]:
+        table(spark, rows).write.parquet(str(tmp_path / crawl / "documents.parquet"))
+        assert_rows(corpus_pipeline.run(spark, str(tmp_path / crawl), digest_index=str(tmp_path / "digests")), kept)
 
 
 @pytest.mark.parametrize(
@@ -55,9 +64,11 @@ def test_odd_rows_and_further_columns(spark, name, kept_ids):
 
 
 def test_packing_odd_rows(spark):
-    rows = [(1, "a", None, None, None)] * 2 + [(2, None, None, None, None), (None, "b", None, None, None)]
+    texts = {1: "a", 2: None, 3: "long " * 50_000} | dict.fromkeys(range(4, 9), "a tie " * 500)
+    rows = [(*row, None, None, None) for row in [*texts.items(), (1, "a"), (None, "b")]]
     pieces = STAGES["packing"](spark, with_clashing_columns(table(spark, rows, DOCUMENTS)), "").collect()
-    assert_whole(pieces, {1: "a", 2: None}, 4096)
+    assert_whole(pieces, texts, 4096)
+    assert places_of(pieces) == brute_force(texts, 4096)
 
 
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):

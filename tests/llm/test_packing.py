@@ -2,6 +2,7 @@
 
 import math
 import random
+import string
 import zlib
 from collections import Counter, defaultdict
 
@@ -10,10 +11,9 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from clickrank.llm import packing, queries
-from clickrank.llm.batches import bounds_of
-from clickrank.llm.bm25 import Bm25Index
-from clickrank.llm.packing import PIECES, fill_windows, pack_documents, padded_sequences
+from clickrank.llm import bm25, packing, queries
+from clickrank.llm.bm25 import Corpus, InvertedIndex, best_neighbours
+from clickrank.llm.packing import PIECES, pack_documents, padded_sequences
 from clickrank.llm.unigram import tokenizer_file
 from clickrank.llm.word_encoder import WordEncoder, split_words
 from tests.comparing import assert_rows, rows_of
@@ -43,38 +43,106 @@ def assert_whole(pieces: list, texts: dict, window: int, tokenizer_name: str = W
     return list(filled.values())
 
 
-def index_of(docs: list[list[int]]) -> Bm25Index:
-    return Bm25Index(np.array(sum(docs, []), int), bounds_of([len(doc) for doc in docs]))
+def places_of(pieces: list) -> list[tuple]:
+    return sorted((piece.doc_id, piece.start, piece.length, piece.sequence_id, piece.offset) for piece in pieces)
 
 
-def test_scores_follow_the_formula():
+def bm25_weights(docs: dict) -> dict:
+    """For documents given as counts of terms, what each term adds to the score of each."""
+    holders = Counter(term for doc in docs.values() for term in doc)
+    rarity = {term: max(math.log((len(docs) - count + 0.5) / (count + 0.5)), 0) for term, count in holders.items()}
+    mean = sum(map(Counter.total, docs.values())) / len(docs)
+
+    def weights(doc: Counter) -> dict:
+        damping = 1.2 * (0.25 + 0.75 * doc.total() / mean)
+        return {term: rarity[term] * repeats * 2.2 / (repeats + damping) for term, repeats in doc.items()}
+
+    return {key: weights(doc) for key, doc in docs.items()}
+
+
+def terms_of(text: str | None) -> Counter:
+    words = (word.decode().lower().strip(string.punctuation) for word in (text or "").encode().split())
+    return Counter(filter(None, words))
+
+
+def lot(sequence: int, doc: int) -> int:
+    def scrambled(value: int) -> int:
+        once = value * 0x9E3779B97F4A7C15 % 2**64
+        return (once ^ once >> 32) * 0x9E3779B97F4A7C15 % 2**64
+
+    return scrambled(scrambled(sequence) ^ doc % 2**64) >> 32
+
+
+def brute_force(texts: dict, window: int, tokenizer_name: str = WORD_TOKENIZER) -> list[tuple]:
+    """The places that the rounds give out, with every seed scored against every unused document."""
+    tokenizer = Tokenizer.from_file(tokenizer_file(tokenizer_name))
+    sizes = {key: len(tokenizer.encode(text or "", add_special_tokens=False)) + 1 for key, text in texts.items()}
+    weights = bm25_weights({key: terms_of(text) for key, text in texts.items()})
+    unit = 2.2 * math.log(len(texts) + 1) / 255
+
+    by_size = sorted(texts, key=lambda key: (sizes[key], key))
+    unused, seeds, room = {key: sizes[key] % window for key in by_size}, {}, {}
+    own_windows = [(key, start) for key in sorted(texts) for start in range(0, sizes[key] - window + 1, window)]
+    places = [(key, start, window, number, 0) for number, (key, start) in enumerate(own_windows)]
+
+    def take(sequence: int, doc: int) -> None:
+        if length := min(unused[doc], room[sequence]):
+            places.append((doc, sizes[doc] - unused[doc], length, sequence, window - room[sequence]))
+            room[sequence], unused[doc] = room[sequence] - length, unused[doc] - length
+
+    def order(sequence: int, doc: int, bits: int) -> tuple:
+        score = sum(round(weights[doc].get(term, 0) / unit) for term in weights[seeds[sequence]])
+        cleared = max(score.bit_length() - bits, 0)
+        return -(score >> cleared << cleared), -lot(sequence, doc), doc
+
+    shares, precisions = list(packing.OPENING_SHARES), list(packing.SCORE_BITS)
+    while any(unused.values()):
+        needed = max(math.ceil((sum(unused.values()) - sum(room.values())) / window), 0)
+        for seed in list(filter(unused.get, unused))[: math.ceil(needed * shares.pop(0)) if shares else 0]:
+            sequence = len(own_windows) + len(seeds)
+            seeds[sequence], room[sequence] = seed, window
+            take(sequence, seed)
+        offered, asking, before = list(filter(unused.get, unused)), list(filter(room.get, room)), sum(unused.values())
+        depth, wishes = math.ceil(packing.OFFERS_PER_DOCUMENT * len(offered) / len(asking)), defaultdict(list)
+        for sequence in asking:
+            ranking = sorted(order(sequence, doc, precisions[0]) for doc in offered)
+            for rank, (_, draw, doc) in enumerate(ranking[:depth]):
+                wishes[doc].append(((rank + 1) / room[sequence], draw, sequence, doc))
+        for _, _, sequence, doc in sorted(map(min, wishes.values())):
+            take(sequence, doc)
+        if not shares and sum(unused.values()) > (1 - packing.BRISK_SHARE) * before:
+            precisions = precisions[1:] or precisions
+    return sorted(places)
+
+
+def test_scores_follow_the_formula_and_the_best_are_the_same_in_any_blocks(monkeypatch):
     chance = random.Random(0)
-    docs = [[int(chance.paretovariate(0.4)) % 500 for _ in range(chance.randrange(40))] for _ in range(200)]
-    holders, mean = Counter(term for doc in docs for term in set(doc)), sum(map(len, docs)) / len(docs)
-
-    def weight(term: int, doc: list[int]) -> float:
-        rarity = max(math.log((len(docs) - holders[term] + 0.5) / (holders[term] + 0.5)), 0)
-        return rarity * doc.count(term) * 2.2 / (doc.count(term) + 1.2 * (0.25 + 0.75 * len(doc) / mean))
-
-    index = index_of([[-1, *doc] for doc in docs])
-    for query in range(0, 200, 9):
-        expected = [sum(weight(term, doc) for term in set(docs[query])) for doc in docs]
-        assert np.allclose(np.delete(index.scores(query), query), np.delete(expected, query), atol=1e-4)
-
-
-def test_the_best_neighbours_fill_a_window_and_the_rest_seeds_the_next():
-    index = index_of([[0, 1, 2], [7], [2, 3], [0, 1], [3], [8]])
-    assert list(fill_windows([4, 1, 5, 3, 2, 25], index, window=10)) == [
-        (0, 0, 4, 0, 0),
-        (3, 0, 3, 0, 4),
-        (2, 0, 3, 0, 7),
-        (2, 3, 2, 1, 0),
-        (4, 0, 2, 1, 2),
-        (1, 0, 1, 1, 4),
-        (5, 0, 5, 1, 5),
-        (5, 5, 10, 2, 0),
-        (5, 15, 10, 3, 0),
-    ]
+    lengths = [chance.randrange(40) for _ in range(198)] + [3000, 3000]
+    docs = [Counter(int(chance.paretovariate(0.1)) % 500 - 9 for _ in range(length)) for length in lengths]
+    holders, weights = Counter(term for doc in docs for term in doc), bm25_weights(dict(enumerate(docs)))
+    shard = pa.table(
+        {
+            "doc_id": range(200),
+            "n_terms": lengths,
+            "n_postings": list(map(len, docs)),
+            "terms": [np.array(list(doc), bm25.TERM_TYPE).tobytes() for doc in docs],
+            "repeats": [np.array(list(doc.values()), bm25.REPEATS_TYPE).tobytes() for doc in docs],
+        }
+    )
+    corpus, (vocabulary, held) = Corpus(200, np.mean(lengths)), np.array(sorted(holders.items())).T
+    index, unit = InvertedIndex(shard, vocabulary, corpus.weights(held), corpus), 2.2 * math.log(201) / 255
+    all_terms = vocabulary.searchsorted([term for doc in docs for term in doc])
+    scores = index.scores(all_terms, shard["n_postings"].to_numpy())
+    expected = [[sum(round(own.get(term, 0) / unit) for term in query) for own in weights.values()] for query in docs]
+    assert scores.tolist() == expected
+
+    asked = [[{"term": term, "holders": holders[term]} for term in doc] for doc in docs]
+    query_type = pa.list_(pa.struct({"term": pa.int32(), "holders": pa.int64()}))
+    seeds = pa.table({"sequence_id": range(200), "query": pa.array(asked, query_type)})
+    best = [sorted(range(200), key=lambda doc: (-own[doc], -lot(seed, doc)))[:9] for seed, own in enumerate(expected)]
+    for postings in (1000, 10_000, 10**6):
+        monkeypatch.setattr(bm25, "_POSTINGS_AT_ONCE", postings)
+        assert best_neighbours(seeds, shard, corpus, depth=9, bits=31)[0].tolist() == best
 
 
 def test_encoding_by_words_is_exact_next_to_any_character():
@@ -93,10 +161,10 @@ def test_odd_documents_are_packed_whole(spark, tokenizer_name):
     ordinary += ["".join(chance.choices("aSt'ÉİΣж\u0301中9.,!<|>   ", k=400)) for _ in range(40)] + ["<|ENDOFTEXT|>."]
     texts = dict(enumerate([*ODD_TEXTS, *ordinary, *["the same copy"] * 80, prose(chance, 20_000)], -3))
     docs = with_clashing_columns(table(spark, [*texts.items(), (4, texts[4]), (None, "unnamed")]))
-    pieces = pack_documents(docs, tokenizer_file(tokenizer_name), 2, window=100, shard_bytes=8000).collect()
+    pieces = pack_documents(docs, tokenizer_file(tokenizer_name), 2, window=100, shard_bytes=30_000).collect()
     lengths = assert_whole(pieces, texts, 100, tokenizer_name)
-    shards = {piece.sequence_id >> 32 for piece in pieces}
-    assert len(shards) > 8 and sum(length < 100 for length in lengths) <= len(shards)
+    assert {piece.sequence_id for piece in pieces} == set(range(math.ceil(sum(lengths) / 100)))
+    assert places_of(pieces) == brute_force(texts, 100, tokenizer_name)
 
 
 def test_sequences_stay_on_a_topic_whatever_the_partitioning(spark):
@@ -113,39 +181,22 @@ def test_sequences_stay_on_a_topic_whatever_the_partitioning(spark):
     assert sorted(again) == sorted(pieces)
 
 
-def whole_corpus_scores(docs: list[list[str]], seed: int) -> np.ndarray:
-    holders, mean = Counter(term for doc in docs for term in set(doc)), sum(map(len, docs)) / len(docs)
-
-    def weight(term: str, doc: list[str]) -> float:
-        rarity = max(math.log((len(docs) - holders[term] + 0.5) / (holders[term] + 0.5)), 0)
-        return rarity * doc.count(term) * 2.2 / (doc.count(term) + 1.2 * (0.25 + 0.75 * len(doc) / mean))
-
-    return np.array([sum(weight(term, doc) for term in set(docs[seed]) & set(doc)) for doc in docs])
-
-
-@pytest.mark.parametrize("offers", [1 << 23, 1])
-def test_every_neighbour_is_the_best_unused_one_of_the_whole_corpus(spark, monkeypatch, offers):
-    monkeypatch.setattr(packing, "_OFFERS_PER_PASS", offers)
+@pytest.mark.parametrize("shard_bytes", [1500, 1 << 30])
+def test_the_places_are_those_of_a_search_of_the_whole_corpus_however_it_is_sharded(spark, shard_bytes):
     chance = random.Random(3)
-    docs = [[f"w{chance.randrange(150)}" for _ in range(chance.randrange(5, 25))] for _ in range(48)]
-    texts = {number: " ".join(doc) for number, doc in enumerate(docs)}
-    pieces = pack_documents(table(spark, texts.items()), tokenizer_file(WORD_TOKENIZER), 2, 200, 3000).collect()
+    texts = {number: prose(chance, chance.randrange(5, 25), 150) for number in range(48)}
+    pieces = pack_documents(table(spark, texts.items()), tokenizer_file(WORD_TOKENIZER), 2, 200, shard_bytes).collect()
     lengths = assert_whole(pieces, texts, 200)
-    assert len(lengths) == math.ceil(sum(lengths) / 200)
-
-    last_shard = max(piece.sequence_id >> 32 for piece in pieces)
-    seeds = {piece.sequence_id: piece.doc_id for piece in pieces if piece.offset == 0}
-    for piece in (piece for piece in pieces if piece.offset):
-        # Certainly unused were the documents that begin later in this sequence or in those that are filled last.
-        unused = [
-            other.doc_id
-            for other in pieces
-            if other.start == 0
-            and (other.sequence_id, other.offset) > (piece.sequence_id, piece.offset)
-            and (other.sequence_id == piece.sequence_id or other.sequence_id >> 32 == last_shard)
-        ]
-        scores = whole_corpus_scores(docs, seeds[piece.sequence_id])
-        assert scores[piece.doc_id] >= scores[unused].max(initial=0) - 1e-4
+    assert len(lengths) == math.ceil(sum(lengths) / 200) and places_of(pieces) == brute_force(texts, 200)
+
+
+def test_each_pool_is_packed_whole_by_itself(spark):
+    chance = random.Random(4)
+    texts = {number: prose(chance, chance.randrange(60), 150) for number in range(40)}
+    pieces = pack_documents(table(spark, texts.items()), tokenizer_file(WORD_TOKENIZER), 2, 150, pools=3).collect()
+    lengths = assert_whole(pieces, texts, 150)
+    assert len({(piece.doc_id, piece.sequence_id % 3) for piece in pieces}) == 40
+    assert len(lengths) < sum(lengths) / 150 + 3
 
 
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
@@ -158,8 +209,9 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark):
 
 def test_the_query_packs_every_document_with_little_padding(spark, small_dir):
     texts = dict(rows_of(queries.read_table(spark, small_dir, "documents").select("doc_id", "text")))
-    lengths = assert_whole(queries.packed_pieces(spark, small_dir).collect(), texts, 4096)
-    assert len(lengths) == math.ceil(sum(lengths) / 4096)
+    pieces = queries.packed_pieces(spark, small_dir).collect()
+    lengths = assert_whole(pieces, texts, 4096)
+    assert len(lengths) == math.ceil(sum(lengths) / 4096) and places_of(pieces) == brute_force(texts, 4096)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
