@@ -5,11 +5,11 @@ A long document first fills whole sequences of its own. What is left of all docu
 1. In the first few rounds, the shortest unused documents open new sequences as their seeds. These are seldom anyone's
    best neighbour, so they only get related company by asking for it. No more are opened than the ids need.
 2. Every shard of the BM25 index lists each open sequence's best unused neighbours, and the lists are merged.
-3. A document goes to the sequence on whose list it stands highest, measured by the room that is left there.
-4. Each sequence takes the documents that it has won, the best first. The last is cut at the end of the window, and
-   its rest, like all that was won in vain, is on offer again in the next round.
+3. The sequences form groups of bounded size, and a document goes to the group on whose lists it stands highest.
+4. In each group the sequences take turns, each taking the next neighbour on its list that is still unused. The last is
+   cut at the end of the window, and its rest stays on offer. A sequence whose list runs out asks again.
 
-The open sequences and the unused documents are tables that every round writes anew, and that shrink by about half.
+The open sequences and the unused documents are tables that every round writes anew.
 """
 
 import math
@@ -22,7 +22,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.core.joins import stack
 from clickrank.core.ordered import number_rows, running
 from clickrank.core.ranking import first_per, top_k
 from clickrank.core.scratch import freeing_shuffles, generations, materialize_from, measured, new_folder
@@ -39,14 +38,15 @@ PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequenc
 
 # The shares of the sequences still needed that the first rounds open. Opening them by and by lets later seeds come
 # from the kinds of text that are left.
-OPENING_SHARES = (0.5, 0.5, 0.5, 1)
-# The lists of a round are together this many times as long as there are unused documents.
-OFFERS_PER_DOCUMENT = 6
+OPENING_SHARES = (0.5, 0.5, 1)
+# The lists of a round hold this many offers per unused document, in whole groups of this many.
+OFFERS_PER_DOCUMENT, OFFERS_PER_GROUP = 6, 1 << 18
 # Sequences that all want the same few documents would be served one by one. So once all are open, each round that
 # uses up less than this share of the ids has scores compared on fewer leading bits, and the lot spreads the wishes.
-BRISK_SHARE, SCORE_BITS = 0.25, (31, 5, 3, 1, 0)
+BRISK_SHARE, SCORE_BITS = 0.25, (31, 3, 0)
 
 _PLACE = ["doc_id", "start", "length", "sequence_id", "offset"]
+_PLACES = ", ".join(f"{name} bigint" for name in _PLACE)
 _OPEN = "pool bigint, sequence_id bigint, room bigint, query array<struct<term: int, holders: bigint>>"
 _UNUSED = ["pool", "doc_id", "doc_tokens", "rest", "n_terms", "n_postings", "terms", "repeats"]
 _UNUSED_SUMS = {"docs": "1", "ids": "rest", "index_bytes": "6 * n_postings + 256"}
@@ -86,19 +86,19 @@ def pack_documents(
         corpus = EncodedCorpus.of(texts_of(docs), tokenizer_path, end_id)
         places = materialize_from(spark, partial(_places, corpus, window, shard_bytes, pools))
 
-    id_type = corpus.id_type
-
-    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            narrow, bounds = numbers_in(batch["ids"], id_type)
-            wide = byte_strings(narrow.astype(ID_TYPE), bounds).cast(pa.binary())
-            yield batch.drop_columns("ids").append_column("ids", wide)
-
     own = places.groupBy("doc_id").agg(F.collect_list(F.struct(*_PLACE[1:])).alias("places"))
-    ids = f"substring(ids, int(at.start * {id_type.itemsize} + 1), int(at.length * {id_type.itemsize})) AS ids"
+    ids = "substring(ids, int(at.start * id_bytes + 1), int(at.length * id_bytes)) AS ids"
     piece = f"struct(at.start, at.length, doc_tokens, at.sequence_id, at.offset, {ids})"
-    pieces = corpus.docs.join(own, "doc_id").selectExpr("doc_id", f"inline(transform(places, at -> {piece}))")
-    return pieces.mapInArrow(widen, PIECES)
+    placed = corpus.docs.join(own, "doc_id")
+    pieces = placed.selectExpr("doc_id", f"inline(transform(places, at -> {piece}))", "id_bytes")
+    return pieces.mapInArrow(_widened, PIECES)
+
+
+def _widened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        narrow, bounds = numbers_in(batch["ids"], np.dtype(f"<u{batch['id_bytes'][0]}"))
+        wide = byte_strings(narrow.astype(ID_TYPE), bounds).cast(pa.binary())
+        yield batch.drop_columns(["ids", "id_bytes"]).append_column("ids", wide)
 
 
 def padded_sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> DataFrame:
@@ -139,6 +139,11 @@ class _Round:
         cores = self.open.sparkSession.sparkContext.defaultParallelism
         return max(math.ceil(self.figures["index_bytes"] / self.shard_bytes), cores)
 
+    @property
+    def groups(self) -> int:
+        """In how many groups the offers are settled."""
+        return math.ceil(OFFERS_PER_DOCUMENT * self.figures["docs"] / OFFERS_PER_GROUP)
+
     def seeded(self, corpus: EncodedCorpus, window: int, share: float) -> tuple[DataFrame, "_Round"]:
         """The places of seeds for a share of the sequences that each pool still needs, and the round with them."""
         order, pools, taken = ["doc_tokens", "doc_id"], self.figures["pools"], self.figures["taken"]
@@ -165,9 +170,10 @@ class _Round:
     def lists(self, statistics: Corpus, bits: int) -> DataFrame:
         """Each open sequence's best unused neighbours in all shards of its pool, by `rank`."""
         figures, cores = self.figures, self.open.sparkSession.sparkContext.defaultParallelism
-        depth, pools = math.ceil(OFFERS_PER_DOCUMENT * figures["docs"] / figures["sequences"]), figures["pools"]
+        depth, pools = math.ceil(self.groups * OFFERS_PER_GROUP / figures["sequences"]), figures["pools"]
         shards = math.ceil(self.shards / pools)
-        bands = math.ceil((figures["query_bytes"] + 16 * depth * figures["sequences"]) / self.shard_bytes / pools)
+        list_bytes = 16 * figures["sequences"] * min(depth, figures["docs"] / self.shards)
+        bands = math.ceil((figures["query_bytes"] + list_bytes) / self.shard_bytes / pools)
         tasks = min(pools * shards * bands, 64 * cores)
 
         def search(seeds: pa.Table, docs: pa.Table) -> pa.Table:
@@ -215,18 +221,31 @@ def _each(count: int, name: str) -> str:
     return f"explode(sequence(0, {count - 1})) AS {name}"
 
 
-def _taken(lists: DataFrame, window: int) -> DataFrame:
-    """The places that a round gives out. Of equal claims, the higher lot wins a document."""
-    won = first_per(lists, ["doc_id"], f"rank / room, key % {1 << 32} DESC, sequence_id")
-    free = "room + rest - sum(rest) OVER (PARTITION BY sequence_id ORDER BY rank) AS free"
-    place = "doc_tokens - rest AS start", "least(rest, free) AS length", "sequence_id", f"{window:d} - free AS offset"
-    return won.selectExpr("*", free).where("free > 0").selectExpr("doc_id", *place)
+def _taken(lists: DataFrame, groups: int, window: int) -> DataFrame:
+    """The places that a round gives out. Turns go by rank, and then to the higher lot."""
+
+    def settle(claims: pa.Table) -> pa.Table:
+        claims = claims.sort_by([(name, "ascending") for name in ("rank", "delay", "sequence_id")]).to_pydict()
+        rooms, rests = dict(zip(claims["sequence_id"], claims["room"])), dict(zip(claims["doc_id"], claims["rest"]))
+        places = []
+        for sequence, doc, doc_tokens in zip(claims["sequence_id"], claims["doc_id"], claims["doc_tokens"]):
+            if length := min(rooms[sequence], rests[doc]):
+                places.append((doc, doc_tokens - rests[doc], length, sequence, window - rooms[sequence]))
+                rooms[sequence] -= length
+                rests[doc] -= length
+        return pa.table(list(zip(*places)), _PLACE)
+
+    claim = f"struct(rank, -(key % {1 << 32}) AS delay, sequence_id, room)"
+    wanted = lists.groupBy(F.expr(f"sequence_id % {groups:d} AS group"), "doc_id", "doc_tokens", "rest")
+    wanted = wanted.agg(F.expr(f"collect_list({claim}) AS claims")).selectExpr("*", "array_min(claims) AS best")
+    won = first_per(wanted, ["doc_id"], "best").selectExpr("group", "doc_id", "doc_tokens", "rest", "inline(claims)")
+    return won.groupBy("group").applyInArrow(settle, _PLACES)
 
 
 def _places(corpus: EncodedCorpus, window: int, shard_bytes: int, pools: int) -> DataFrame:
     """Where every piece lies. In the end there is room for all that is unused, and every round places some of it."""
     spark = corpus.docs.sparkSession
-    places = AppendTable(spark, new_folder(spark, "places"), ", ".join(f"{name} bigint" for name in _PLACE))
+    places = AppendTable(spark, new_folder(spark, "places"), _PLACES)
     docs = corpus.docs.selectExpr("*", f"pmod(xxhash64(doc_id), {pools:d}) AS pool", f"doc_tokens % {window:d} AS rest")
     starts = f"explode(sequence(0L, doc_tokens - {window:d}, {window:d})) AS start"
     full = docs.where(f"doc_tokens >= {window:d}").selectExpr("pool", "doc_id", starts)
@@ -246,6 +265,6 @@ def _places(corpus: EncodedCorpus, window: int, shard_bytes: int, pools: int) ->
         if not (ids := current.figures["ids"]):
             return places.read()
         lists = current.lists(corpus.statistics, SCORE_BITS[min(slow_rounds, len(SCORE_BITS) - 1)])
-        current = current.after(places.append(_taken(lists, window).coalesce(current.shards)))
+        current = current.after(places.append(_taken(lists, current.groups, window).coalesce(current.shards)))
         if number + 1 >= len(OPENING_SHARES) and current.figures["ids"] > (1 - BRISK_SHARE) * ids:
             slow_rounds += 1

@@ -3,6 +3,8 @@
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,44 +21,56 @@ from clickrank.llm.bm25 import REPEATS_TYPE, TERM_TYPE, Corpus, numbers_in
 from clickrank.llm.word_encoder import ID_TYPE, WordEncoder, split_words
 
 _ENCODED = (
-    "doc_id bigint, doc_tokens bigint, n_terms bigint, n_postings bigint, ids binary, terms binary, repeats binary"
+    "doc_id bigint, doc_tokens bigint, n_terms bigint, n_postings bigint, "
+    "id_bytes bigint, ids binary, terms binary, repeats binary"
 )
 _SLICE_BYTES = 8 << 20
 # A task adds up the holders of about this many postings before it ships them.
 _POSTINGS_COUNTED_TOGETHER = 1 << 22
 
 
+@dataclass
+class _Tokenizing:
+    """The `definition` of a tokenizer, from which each worker builds it once."""
+
+    definition: bytes
+    end_id: int
+
+    @cached_property
+    def tools(self) -> tuple[WordEncoder, np.ndarray]:
+        """The encoder, and the end id in the smallest type that holds all ids."""
+        tokenizer = Tokenizer.from_buffer(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        id_type = np.min_scalar_type(max(self.end_id, *tokenizer.get_vocab().values()))
+        return WordEncoder(tokenizer), np.array([self.end_id], id_type)
+
+
 @dataclass(frozen=True)
 class EncodedCorpus:
     """A table of documents with their statistics.
 
     Attributes:
-        docs: `doc_id`, its `doc_tokens` `ids`, its `n_postings` distinct `terms` with their `repeats`, all three as
-            bytes, and its `n_terms` with repeats.
+        docs: `doc_id`, its `doc_tokens` `ids` of `id_bytes` each, its `n_postings` distinct `terms` with their
+            `repeats`, all three as bytes, and its `n_terms` with repeats.
         holders: how many documents hold each `term` that can add to a score. One of a single document finds no
             other, and one of half of them weighs nothing.
-        id_type: the smallest type that holds the tokenizer's ids, which is how they are stored.
     """
 
     docs: DataFrame
     statistics: Corpus
     holders: DataFrame
-    id_type: np.dtype
 
     @classmethod
     def of(cls, texts: DataFrame, tokenizer_path: str, end_id: int) -> "EncodedCorpus":
         """Encode rows of `doc_id, text`, each followed by `end_id`."""
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        id_type = np.min_scalar_type(max(end_id, *tokenizer.get_vocab().values()))
         # A worker keeps a broadcast from task to task, and with it the words that the encoder has met.
-        encoder = texts.sparkSession.sparkContext.broadcast(WordEncoder(tokenizer))
+        tokenizing = texts.sparkSession.sparkContext.broadcast(_Tokenizing(Path(tokenizer_path).read_bytes(), end_id))
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for some in text_slices(batch["text"], _SLICE_BYTES):
-                    yield _encoded(batch[some], encoder.value, np.array([end_id], id_type))
+                    yield _encoded(batch[some], *tokenizing.value.tools)
             pa.default_memory_pool().release_unused()
 
         sizes = {"size": "count(*)", "mean_length": "try_divide(sum(n_terms), count(*))"}
@@ -64,7 +78,7 @@ class EncodedCorpus:
         counted = docs.select("terms").mapInArrow(_count_holders, "term int, holders bigint")
         holders = counted.groupBy("term").agg(F.sum("holders").alias("holders"))
         useful = materialize(holders.where(f"holders > 1 AND 2 * holders < {figures['size']}L"))
-        return cls(docs, Corpus(**figures), useful, id_type)
+        return cls(docs, Corpus(**figures), useful)
 
     def queries(self, seeds: DataFrame) -> DataFrame:
         """For some of the `docs`, the `query` of those that have one: their terms with their holders."""
@@ -92,6 +106,7 @@ def _encoded(batch: pa.RecordBatch, encoder: WordEncoder, end: np.ndarray) -> pa
         "doc_tokens": np.diff(id_bounds),
         "n_terms": np.diff(use_bounds),
         "n_postings": np.diff(bounds),
+        "id_bytes": np.full(len(batch), end.itemsize),
         "ids": byte_strings(ids, id_bounds).cast(pa.binary()),
         "terms": byte_strings(uses[runs[:-1]].astype(TERM_TYPE), bounds).cast(pa.binary()),
         "repeats": byte_strings(repeats.astype(REPEATS_TYPE), bounds).cast(pa.binary()),

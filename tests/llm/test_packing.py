@@ -103,13 +103,14 @@ def brute_force(texts: dict, window: int, tokenizer_name: str = WORD_TOKENIZER)
             seeds[sequence], room[sequence] = seed, window
             take(sequence, seed)
         offered, asking, before = list(filter(unused.get, unused)), list(filter(room.get, room)), sum(unused.values())
-        depth, wishes = math.ceil(packing.OFFERS_PER_DOCUMENT * len(offered) / len(asking)), defaultdict(list)
+        groups = math.ceil(packing.OFFERS_PER_DOCUMENT * len(offered) / packing.OFFERS_PER_GROUP)
+        depth, wishes, owners = math.ceil(groups * packing.OFFERS_PER_GROUP / len(asking)), [], {}
         for sequence in asking:
             ranking = sorted(order(sequence, doc, precisions[0]) for doc in offered)
-            for rank, (_, draw, doc) in enumerate(ranking[:depth]):
-                wishes[doc].append(((rank + 1) / room[sequence], draw, sequence, doc))
-        for _, _, sequence, doc in sorted(map(min, wishes.values())):
-            take(sequence, doc)
+            wishes += [(rank, draw, sequence, doc) for rank, (_, draw, doc) in enumerate(ranking[:depth])]
+        for _, _, sequence, doc in sorted(wishes):
+            if owners.setdefault(doc, sequence % groups) == sequence % groups:
+                take(sequence, doc)
         if not shares and sum(unused.values()) > (1 - packing.BRISK_SHARE) * before:
             precisions = precisions[1:] or precisions
     return sorted(places)
@@ -182,7 +183,8 @@ def test_sequences_stay_on_a_topic_whatever_the_partitioning(spark):
 
 
 @pytest.mark.parametrize("shard_bytes", [1500, 1 << 30])
-def test_the_places_are_those_of_a_search_of_the_whole_corpus_however_it_is_sharded(spark, shard_bytes):
+def test_the_places_are_those_of_a_search_of_the_whole_corpus_however_it_is_sharded(spark, monkeypatch, shard_bytes):
+    monkeypatch.setattr(packing, "OFFERS_PER_GROUP", 64)
     chance = random.Random(3)
     texts = {number: prose(chance, chance.randrange(5, 25), 150) for number in range(48)}
     pieces = pack_documents(table(spark, texts.items()), tokenizer_file(WORD_TOKENIZER), 2, 200, shard_bytes).collect()
