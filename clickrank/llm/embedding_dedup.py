@@ -231,11 +231,13 @@ def links_between_shards(
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ends = pa.Table.from_struct_array(pa.concat_arrays(batch.columns))
-            exact = unit_matrix(pa.chunked_array([unit_bytes(whole(ends["embedding"]))]))
-            left, right = np.arange(len(ends)).reshape(2, -1)
-            verified = proximity_graph.pair_cosines(exact, left, right) >= threshold
-            yield from link_summary(ends, left[verified], right[verified]).to_batches()
+            lengths = batch["a_end"].field("embedding").value_lengths()
+            for length in lengths.unique():
+                ends = pa.Table.from_struct_array(pa.concat_arrays(batch.filter(pc.equal(lengths, length)).columns))
+                exact = unit_matrix(pa.chunked_array([unit_bytes(whole(ends["embedding"]))]))
+                left, right = np.arange(len(ends)).reshape(2, -1)
+                verified = proximity_graph.pair_cosines(exact, left, right) >= threshold
+                yield from link_summary(ends, left[verified], right[verified]).to_batches()
 
     pairs = edges.selectExpr("least(node, other) AS a", "greatest(node, other) AS b").distinct()
     for side in "ab":

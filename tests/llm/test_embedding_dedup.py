@@ -167,3 +167,26 @@ def test_the_query_equals_brute_force(spark, small_dir):
     due = links_of(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), stored["label"].to_numpy())
     found = queries.embedding_groups(spark, small_dir).select("vec_id", "n_links")
     assert_rows(found, zip(stored["vec_id"].to_pylist(), due.sum(axis=1).tolist()))
+
+
+def test_edges_between_shards_may_have_vectors_of_different_lengths(spark):
+    vectors = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0, 0.0]), (4, [0.0, 1.0, 0.1]), (5, [1.0, 0.0, 0.0])]
+    originals = table(spark, vectors, "node bigint, embedding array<double>")
+    nodes = originals.selectExpr("node", "1L AS copies", "array(string(node)) AS shards")
+    edges = table(spark, [(1, 2), (3, 4), (4, 5)], "node bigint, other bigint")
+    found = embedding_dedup.links_between_shards(edges, nodes, nodes, originals, 0.93)
+    assert_rows(found.select("node", "links"), [(node, 1) for node in (1, 2, 3, 4)])
+
+
+def test_the_query_finds_planted_links(spark, tmp_path):
+    units = planted(5, 0)[:400]
+    labels = np.arange(len(units)) % 2
+    rows = zip(range(len(units)), units.tolist(), labels.tolist())
+    table(spark, rows, VECTORS).write.parquet(str(tmp_path / "embeddings.parquet"))
+    due = links_of(units, labels)
+    groups = smallest_reachable(range(len(units)), np.argwhere(due).tolist())
+    assert due.sum() > 30
+    assert_rows(
+        queries.embedding_groups(spark, str(tmp_path)).drop("audited_recall"),
+        [(key, int(due[key].sum()), group, key == group) for key, group in groups.items()],
+    )
