@@ -84,6 +84,11 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_copy_vectors(read_table(spark, data_dir, "embeddings"), MIN_COSINE)
 
 
+def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `chat_digests` of all conversations."""
+    return chat_digests(read_table(spark, data_dir, "conversations"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read their turns and trained text back from the result, and digest both.
 

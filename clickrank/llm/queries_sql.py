@@ -77,3 +77,20 @@ SELECT doc_id, any_value(len(list)) AS n_words, count(DISTINCT hit) AS n_hit, co
        n_hit > 0 AS contaminated
 FROM docs LEFT JOIN hits USING (doc_id)
 GROUP BY doc_id"""
+
+CONVERSATION_DIGESTS = """
+WITH turns AS (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations),
+placed AS (
+    SELECT *, row_number() OVER chat AS place, role IS DISTINCT FROM lag(role) OVER chat AS opens
+    FROM turns
+    WINDOW chat AS (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text))
+SELECT conv_id, count(*) AS n_turns,
+       sha256(string_agg(role || chr(10) || text || chr(10), '' ORDER BY place)) AS turns_sha256,
+       sum(if(role = 'assistant', length(text), 0))::bigint AS loss_chars,
+       sha256(string_agg(if(role = 'assistant', text, ''), '' ORDER BY place)) AS loss_sha256,
+       sum(length(if(opens, '<turn role=""></turn>' || chr(10), '<break/>'))
+           + length(replace(replace(replace(if(opens, role, '') || text, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'))
+           )::bigint AS formatted_chars,
+       count(*) FILTER (opens) AS n_blocks
+FROM placed
+GROUP BY conv_id"""
