@@ -45,7 +45,8 @@ def score_topics(lists: DataFrame, unseen: DataFrame) -> DataFrame:
     alone = (f"max(together) OVER (PARTITION BY topics, topic, {term}) AS with_{term}" for term in ("one", "other"))
     information = f"ln(together * {articles} / (with_one * with_other)) / ln({articles} / together)"
     score = f"CASE together WHEN 0 THEN -1D WHEN {articles} THEN 1D ELSE {information} END"
-    scores = pairs.selectExpr("*", *alone).where("one < other").groupBy(*_TOPIC).agg(F.expr(f"avg({score}) AS coherence"))
+    scores = pairs.selectExpr("*", *alone).where("one < other")
+    scores = scores.groupBy(*_TOPIC).agg(F.expr(f"avg({score}) AS coherence"))
 
     means = lists.join(scores, _TOPIC).selectExpr(
         *_TOPIC,

@@ -99,7 +99,8 @@ class LiveIndex:
         in_topics = materialize(table("counts").groupBy("topic", "word").agg(F.sum("holders").alias("topic_df")))
         sizes = in_topics.where("word = ''").selectExpr("topic", "topic_df AS topic_articles")
         overall = in_topics.where("word != ''").groupBy("word").agg(F.sum("topic_df").alias("df"))
-        counted = lookup(table("postings"), lookup(lookup(in_topics, overall, "word"), sizes, "topic"), ["topic", "word"])
+        counts = lookup(lookup(in_topics, overall, "word"), sizes, "topic")
+        counted = lookup(table("postings"), counts, ["topic", "word"])
         return counted.select("news_id", "word", "topic", "topic_articles", "topic_df", "df")
 
     def closest_to_each(self, reads: DataFrame, budget: int = BUDGET, exclude_read: bool = False) -> DataFrame:

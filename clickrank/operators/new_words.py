@@ -48,7 +48,9 @@ def recovery(texts: DataFrame, key: str, text: Column, lexicon: DataFrame, withh
     pieces = both.selectExpr(key, "inline(arrays_zip(concat(pieces, due), tags)) AS (word, guess)")
     counted = lookup(pieces, lexicon.where(withheld).select("word", "tag"), "word").groupBy(key, "word")
     counted = counted.agg(
-        F.expr("count_if(guess IS NULL) AS due"), F.expr("count(guess) AS found"), F.expr("count_if(guess = tag) AS own")
+        F.expr("count_if(guess IS NULL) AS due"),
+        F.expr("count(guess) AS found"),
+        F.expr("count_if(guess = tag) AS own"),
     )
     totals = counted.selectExpr(
         "ifnull(sum(due), 0) AS occurrences",

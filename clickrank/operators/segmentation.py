@@ -93,8 +93,8 @@ def _cut_with_new_words(text: str, dictionary: _Dictionary, unknown: dict, state
     for loose, stretch in groupby(zip(*_cheapest_cut(text, dictionary, unknown)), is_loose):
         stretch = list(stretch)
         if loose and len(stretch) > 1 and (run := "".join(piece for piece, _ in stretch)) not in entries:
-            guessed = states.cheapest_words([entries.get(character, unknown).get("emissions") or [] for character in run])
-            stretch = [(run[start:stop], tag) for start, stop, tag in guessed] or stretch
+            emissions = [entries.get(character, unknown).get("emissions") or [] for character in run]
+            stretch = [(run[start:stop], tag) for start, stop, tag in states.cheapest_words(emissions)] or stretch
         cut += stretch
     return [piece for piece, _ in cut], [tag for _, tag in cut]
 

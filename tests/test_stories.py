@@ -41,7 +41,7 @@ def all_cosines(texts: list[list[str]]) -> dict:
 def test_every_pair_is_found_at_any_threshold_and_few_others_are_scored(frame, monkeypatch):
     monkeypatch.setattr(threshold_join, "_BLOCK_TEXTS", 8)
     texts = word_sets(250)
-    rows = frame([(key, words, 1) for key, words in enumerate(texts)], "text bigint, terms array<string>, copies bigint")
+    rows = frame([(*text, 1) for text in enumerate(texts)], "text bigint, terms array<string>, copies bigint")
     vectors, cosines = WordVectors.of(rows, len(texts)), all_cosines(texts)
     for threshold in (0.3, 1.0, min(cosine for cosine in cosines.values() if cosine > 0.1)):
         assert_rows(vectors.pairs(threshold), [(*pair, value) for pair, value in cosines.items() if value >= threshold])

@@ -52,8 +52,8 @@ def test_sample_paths_equal_another_parsers_and_their_selectors_give_the_known_f
 
     inferred = spark.read.parquet(str(tmp_path / "selectors"))
     assert_rows(inferred.select("host", "body"), [row[:2] for row in expected if row[-1]])
-    pages = load(spark, medium_dir, "crawl_pages")
-    assert_rows(crawl.extract_fields(pages, inferred.where("body = 'div.text>p'")), rows_of(crawl.extract_fields(pages)))
+    pages, usual = load(spark, medium_dir, "crawl_pages"), inferred.where("body = 'div.text>p'")
+    assert_rows(crawl.extract_fields(pages, usual), rows_of(crawl.extract_fields(pages)))
 
 
 def test_fragments_boilerplate_and_ties(frame):
@@ -93,8 +93,8 @@ def test_a_second_template_needs_only_data(spark, tmp_path):
     pages = write_table(tmp_path, "crawl_pages", numbered(rows + [(posts[key], at(0), blog(key)) for key in posts]))
     by_hand = [("blog.daily.example", "h1", "body>time", None, "figure>img")]
     pq.write_table(arrow_table(by_hand, templates.SELECTORS)[0], tmp_path / "given")
-    report = jobs.infer_page_selectors(spark, pages=pages, selectors=str(tmp_path / "given"), output=str(tmp_path)).report
-    assert report == {"hosts": 2, "pages": 4, "bodies": 4}
+    result = jobs.infer_page_selectors(spark, pages=pages, selectors=str(tmp_path / "given"), output=str(tmp_path))
+    assert result.report == {"hosts": 2, "pages": 4, "bodies": 4}
 
     added = jobs.crawl_to_articles(spark, pages=pages, selectors=str(tmp_path / "selectors"), output=str(tmp_path))
     expected = [

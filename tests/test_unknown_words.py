@@ -48,7 +48,7 @@ def exhaustive_recut(lexicon: list[tuple]):
 
     def recut(pieces: list[str], tags: list[str]) -> tuple[list, list]:
         result = []
-        for loose, group in groupby(zip(pieces, tags), lambda one: len(one[0]) == 1 and 0x4E00 <= ord(one[0]) <= 0x9FFF):
+        for loose, group in groupby(zip(pieces, tags), lambda one: len(one[0]) == 1 and "一" <= one[0] <= "鿿"):
             group = list(group)
             run = "".join(piece for piece, _ in group)
             is_recut = loose and len(run) > 1 and run not in spelled and cheapest(run)[0] < math.inf

@@ -88,7 +88,8 @@ def test_two_appends_and_their_compacted_copy_equal_one_build(index, tmp_path):
 
 def test_stored_articles_and_other_word_lists_change_nothing(spark, frame, index, folder, capsys):
     sources = (f"--{name.replace('_', '-')}={path_of(folder, name)}" for name in ("lexicon", "stop_words"))
-    cli.main(["append-to-word-index", f"--articles={path_of(folder, 'site_news')}", *sources, f"--output={index.folder}"])
+    options = f"--articles={path_of(folder, 'site_news')}", *sources, f"--output={index.folder}"
+    cli.main(["append-to-word-index", *options])
     assert json.loads(capsys.readouterr().out) == {"added": 0, "appends": 2}
     with pytest.raises(ValueError, match="other word lists"):
         index.append(load(spark, folder, "site_news"), load(spark, folder, "lexicon"), frame([("w01",)], "stop_words"))
