@@ -2,8 +2,9 @@
 
 A long document first fills whole sequences of its own. What is left of all documents is packed in rounds:
 
-1. In the first few rounds, the shortest unused documents open new sequences as their seeds. These are seldom anyone's
-   best neighbour, so they only get related company by asking for it. No more are opened than the ids need.
+1. In the first few rounds, short unused documents open as many sequences as the ids need. They are seldom anyone's
+   best neighbour, so they only get related company by asking for it. Length goes with the kind of text, so it counts
+   only by powers of two, and within those a hash of the id spreads these seeds over all kinds.
 2. Every shard of the BM25 index lists each open sequence's best unused neighbours, and the lists are merged.
 3. The sequences form groups of bounded size, and a document goes to the group on whose lists it stands highest.
 4. In each group the sequences take turns, each taking the next neighbour on its list that is still unused. The last is
@@ -48,7 +49,7 @@ BRISK_SHARE, SCORE_BITS = 0.25, (31, 3, 0)
 _PLACE = ["doc_id", "start", "length", "sequence_id", "offset"]
 _PLACES = ", ".join(f"{name} bigint" for name in _PLACE)
 _OPEN = "pool bigint, sequence_id bigint, room bigint, query array<struct<term: int, holders: bigint>>"
-_UNUSED = ["pool", "doc_id", "doc_tokens", "rest", "n_terms", "n_postings", "terms", "repeats"]
+_UNUSED = ["pool", "doc_id", "doc_tokens", "turn", "rest", "n_terms", "n_postings", "terms", "repeats"]
 _UNUSED_SUMS = {"docs": "1", "ids": "rest", "index_bytes": "6 * n_postings + 256"}
 _OPEN_SUMS = {"sequences": "1", "query_bytes": "12 * size(query) + 64"}
 _OFFERS = "sequence_id bigint, room bigint, doc_id bigint, doc_tokens bigint, rest bigint, key bigint"
@@ -146,7 +147,7 @@ class _Round:
 
     def seeded(self, corpus: EncodedCorpus, window: int, share: float) -> tuple[DataFrame, "_Round"]:
         """The places of seeds for a share of the sequences that each pool still needs, and the round with them."""
-        order, pools, taken = ["doc_tokens", "doc_id"], self.figures["pools"], self.figures["taken"]
+        order, pools, taken = ["turn", "doc_id"], self.figures["pools"], self.figures["taken"]
         surplus = self.unused.select("pool", "rest").union(self.open.selectExpr("pool", "-room")).groupBy("pool")
         needs = surplus.agg(F.expr(f"ceil({share} * ((sum(rest) + {window - 1:d}) div {window:d})) AS needed"))
         # There is one row per pool in both broadcasts.
@@ -254,7 +255,8 @@ def _places(corpus: EncodedCorpus, window: int, shard_bytes: int, pools: int) ->
     full = full.selectExpr("*", f"{window:d} AS length", sequence_id, "0 AS offset")
     (taken,) = places.append(full).selectExpr(f"ifnull(max(sequence_id) div {pools:d} + 1, 0)").first()
 
-    unused = docs.where("rest > 0").select(*_UNUSED)
+    turn = "shiftleft(bigint(length(bin(doc_tokens))), 32) + shiftrightunsigned(xxhash64(doc_id), 32) AS turn"
+    unused = docs.where("rest > 0").selectExpr("*", turn).select(*_UNUSED)
     sums = unused.selectExpr(*(f"{sql} AS {name}" for name, sql in _sums(_UNUSED_SUMS).items())).first().asDict()
     current = _Round(tables.empty(spark, _OPEN), unused, sums | {"pools": pools, "taken": taken}, shard_bytes)
     slow_rounds = 0

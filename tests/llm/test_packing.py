@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
 from clickrank.llm import bm25, packing, queries
 from clickrank.llm.bm25 import Corpus, InvertedIndex, best_neighbours
@@ -80,7 +81,8 @@ def brute_force(texts: dict, window: int, tokenizer_name: str = WORD_TOKENIZER)
     weights = bm25_weights({key: terms_of(text) for key, text in texts.items()})
     unit = 2.2 * math.log(len(texts) + 1) / 255
 
-    by_size = sorted(texts, key=lambda key: (sizes[key], key))
+    hashes = {key: xxh64_intdigest(key.to_bytes(8, "little", signed=True), 42) >> 32 for key in texts}
+    by_size = sorted(texts, key=lambda key: (sizes[key].bit_length(), hashes[key], key))
     unused, seeds, room = {key: sizes[key] % window for key in by_size}, {}, {}
     own_windows = [(key, start) for key in sorted(texts) for start in range(0, sizes[key] - window + 1, window)]
     places = [(key, start, window, number, 0) for number, (key, start) in enumerate(own_windows)]
