@@ -5,14 +5,14 @@
 3. The adjacency lists of a node's shards are united. Nodes in range that the union brings in join the shard too.
 4. Every node searches the united graph in each of its shards, and what it finds is verified in double precision.
    So is every edge in range whose ends share no shard.
-5. A sample of nodes is compared with all nodes. If the search missed too much, it is repeated with more effort.
+5. A sample of nodes is compared with all nodes. If the search missed too much, it is repeated with more effort,
+   and a result that stays too incomplete is refused.
 
 Vectors travel as single-precision sketches, and only nodes with a candidate fetch their original to be verified.
 A pair counts in the first shard that holds both of its nodes. So shards return counts and spanning forests, and no
 list of all pairs is ever shuffled. Crowds of near copies too large for a shard are counted by `vector_crowds`.
 """
 
-import math
 import warnings
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
@@ -21,11 +21,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clickrank.core.arrays import chunks, positions_in, true_entries, whole
-from clickrank.core.joins import flag_members, lookup, stack
+from clickrank.core.joins import flag_members, lookup
 from clickrank.core.scratch import materialize, materialize_from, measured
 from clickrank.llm import proximity_graph
 from clickrank.llm.batches import bounds_of, byte_strings, raw_bytes
@@ -42,7 +42,9 @@ _SLACK = 0.02
 _GUESTS = 2
 # Every id divisible by this is audited, so that the audit grows with the table.
 _AUDIT_EVERY = 100
+# One task of the audit compares about so many audited nodes with about so many vectors of their scope.
 _PROBES_PER_BLOCK = 8192
+_VECTORS_PER_BLOCK = 8192
 
 
 @dataclass(frozen=True)
@@ -57,6 +59,7 @@ class GraphSettings:
         audit_size: how many nodes, chosen by hash, are compared with all nodes, besides every hundredth id.
         min_recall: the share of their links that must be found, in all and per node, with and without crowds.
         attempts: how often to search, each time with more overlap, degree and width, before warning.
+        required_recall: if the last attempt stays below this share, it is an error instead of a warning.
     """
 
     shard_size: int = 1024
@@ -66,6 +69,7 @@ class GraphSettings:
     audit_size: int = 2000
     min_recall: float = 0.95
     attempts: int = 3
+    required_recall: float = 0.9
 
 
 def near_copy_vectors(
@@ -81,6 +85,9 @@ def near_copy_vectors(
     Returns:
         Per vector: `vec_id`, `n_links`, `component_id` (the smallest id it can reach), `kept` (whether that is its
         own) and `audited_recall`, which is the same on all rows, and null if no audited vector has a link to find.
+
+    Raises:
+        RuntimeError: if the audited recall of the last attempt is below `settings.required_recall`.
     """
     rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding", "label")
     rows = one_row_per_id(rows, "vec_id", "embedding")
@@ -105,7 +112,10 @@ def near_copy_vectors(
             break
         settings = replace(settings, overlap=settings.overlap + 1, degree=settings.degree * 2, width=settings.width * 2)
     else:
-        warnings.warn(f"The graph search found only {recall:.1%} of the audited links.", stacklevel=2)
+        shortfall = f"The graph search found only {recall:.1%} of the audited links."
+        if recall < settings.required_recall:
+            raise RuntimeError(f"{shortfall} Allow more attempts or larger shards.")
+        warnings.warn(shortfall, stacklevel=2)
 
     components = connected_components(found.select("node", "other"))
     outcome = nodes.join(link_counts, "node", "left").join(components, "node", "left")
@@ -142,11 +152,9 @@ def audit_recall(
     if probes is not None:
         chosen = chosen.union(probes.select(*columns)).distinct()
     chosen, figures = measured(chosen, size="count(*)")
-    blocks = math.ceil(figures["size"] / _PROBES_PER_BLOCK)
-    if not blocks:
+    if not figures["size"]:
         return None
-    parts = (chosen.where(f"pmod(xxhash64(node), {blocks}) = {block}") for block in range(blocks))
-    counted = stack(_count_in_range(part, originals, threshold) for part in parts)
+    counted = _count_in_range(chosen, nodes, originals, threshold)
     due = counted.join(chosen, "node").groupBy("node").agg(F.expr("sum(in_range) - max(copies) AS due"))
     judged = due.where("due > 0").join(link_counts, "node", "left").fillna(0)
     judged = flag_members(judged, nodes.limit(0) if cores is None else cores, "node", "is_core")
@@ -155,33 +163,35 @@ def audit_recall(
     return overall if outside is None or outside >= min_recall else min(overall, outside)
 
 
-def _count_in_range(chosen: DataFrame, originals: DataFrame, threshold: float) -> DataFrame:
-    """Per task and chosen `node`, how many of all vectors are `in_range` of it."""
-    probes = with_units(chosen, originals).toArrow()
-    scopes = _by_scope(probes, probes["scope"])
-    shared = chosen.sparkSession.sparkContext.broadcast(
-        {scope: (part["node"].to_numpy(), unit_matrix(part["unit"])) for scope, part in scopes}
-    )
+def _count_in_range(chosen: DataFrame, nodes: DataFrame, originals: DataFrame, threshold: float) -> DataFrame:
+    """Per tile and chosen `node`, how many of all vectors are `in_range` of it.
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {scope: np.zeros(len(ids), np.int64) for scope, (ids, _) in shared.value.items()}
-        for batch in batches:
-            usable = pa.table({"scope": batch["scope"], "unit": unit_bytes(batch["embedding"])}).drop_null()
-            for scope, part in _by_scope(usable, pa.array(list(totals), pa.string())):
-                queries, units = shared.value[scope][1], unit_matrix(part["unit"])
-                for rows in chunks(len(queries)):
-                    totals[scope][rows] += (queries[rows] @ units.T >= threshold).sum(axis=1)
-        for scope, counts in totals.items():
-            yield pa.record_batch({"node": shared.value[scope][0], "in_range": counts}).filter(counts > 0)
-
-    counted = materialize(originals.select("scope", "embedding").mapInArrow(compare, "node bigint, in_range bigint"))
-    shared.destroy()
-    return counted
-
-
-def _by_scope(rows: pa.Table, wanted: pa.Array | pa.ChunkedArray) -> Iterator[tuple[str, pa.Table]]:
-    rows = rows.filter(pc.is_in(rows["scope"], pc.unique(wanted)))
-    return ((scope, rows.filter(pc.equal(rows["scope"], scope))) for scope in pc.unique(rows["scope"]).to_pylist())
+    Each scope is a grid with a row per block of chosen nodes and a column per block of vectors.
+    """
+
+    def compare(probes: pa.Table, vectors: pa.Table) -> pa.Table:
+        counts, usable = np.zeros(len(probes), np.int64), unit_bytes(whole(vectors["embedding"])).drop_null()
+        if len(probes) and len(usable):
+            queries, units = unit_matrix(probes["unit"]), unit_matrix(pa.chunked_array([usable]))
+            for rows in chunks(len(queries)):
+                counts[rows] = (queries[rows] @ units.T >= threshold).sum(axis=1)
+        return pa.table({"node": probes["node"], "in_range": counts}).filter(counts > 0)
+
+    heights = chosen.groupBy("scope").agg(F.expr(f"ceil(count(*) / {_PROBES_PER_BLOCK}) AS rows"))
+    widths = nodes.groupBy("scope").agg(F.expr(f"ceil(sum(copies) / {_VECTORS_PER_BLOCK}) AS columns"))
+    grids, tile = materialize(heights.join(widths, "scope")), ("scope", "row", "column")
+
+    def tiled(side: DataFrame, own: str, other: str, *values: str) -> GroupedData:
+        address = {
+            own: f"pmod(xxhash64(node, '{own}'), {own}s) AS {own}",
+            other: f"explode(sequence(0L, {other}s - 1)) AS {other}",
+        }
+        copied = lookup(side, grids, "scope").selectExpr("scope", address["row"], address["column"], *values)
+        return copied.repartition(task_count(side.sparkSession), *tile).groupBy(*tile)
+
+    probes = tiled(with_units(chosen, originals), "row", "column", "node", "unit")
+    vectors = tiled(originals, "column", "row", "embedding")
+    return probes.cogroup(vectors).applyInArrow(compare, "node bigint, in_range bigint")
 
 
 def _search(nodes: DataFrame, originals: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:

@@ -52,11 +52,13 @@ def test_nearly_all_links_are_found_and_none_is_false(spark, crowd, spread):
     assert (true_components[components] == true_components).all() and (components == true_components).mean() > 0.98
 
 
-def test_a_weak_search_is_repeated_or_warned_of(spark):
+def test_a_weak_search_is_repeated_or_warned_of_or_refused(spark):
     units = planted(1, 0)
     labels, weak = np.zeros(len(units), int), {"shard_size": 400, "overlap": 1, "degree": 6, "width": 6}
     with pytest.warns(UserWarning, match="audited links"):
-        search(spark, units, labels, GraphSettings(**weak, attempts=1))
+        search(spark, units, labels, GraphSettings(**weak, attempts=1, required_recall=0))
+    with pytest.raises(RuntimeError, match="more attempts"):
+        search(spark, units, labels, GraphSettings(shard_size=400, overlap=1, degree=2, width=2, attempts=1))
     found = search(spark, units, labels, GraphSettings(**weak))
     assert found["n_links"].to_numpy().sum() >= 0.95 * links_of(units, labels).sum()
 
@@ -109,6 +111,19 @@ def test_the_audit_counts_copies_of_other_vectors_but_not_its_own(spark):
     assert audit_recall(nodes, originals, one_way, 0.93, audit_size=10) == 2 / 5
 
 
+@pytest.mark.parametrize("block", [2, 25])
+def test_the_audit_counts_every_link_once_however_it_is_tiled(spark, monkeypatch, block):
+    monkeypatch.setattr(embedding_dedup, "_PROBES_PER_BLOCK", block)
+    monkeypatch.setattr(embedding_dedup, "_VECTORS_PER_BLOCK", block)
+    angles, labels = np.random.default_rng(6).uniform(0, 2, 60), np.arange(60) % 3 // 2
+    units = np.column_stack([np.cos(angles), np.sin(angles)])
+    rows = [*zip(range(60), map(str, labels), units.tolist()), (60, "0", [0.0, 0.0]), (61, None, None)]
+    originals = table(spark, rows, "node bigint, scope string, embedding array<double>")
+    nodes = originals.where("node < 60").selectExpr("node", "scope", "1L AS copies")
+    due = table(spark, enumerate(links_of(units, labels).sum(axis=1).tolist()), "node bigint, links bigint")
+    assert audit_recall(nodes, originals, due, 0.93, audit_size=60) == 1
+
+
 def test_an_edge_that_leaves_its_shards_is_verified_and_counted_once(spark):
     angles = np.radians([0, 5, 10, 22])
     units = np.column_stack([np.cos(angles), np.sin(angles)])
