@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.core.joins import lookup
+from clickrank.core.joins import flag_members, lookup
 from clickrank.core.scratch import materialize
-from clickrank.llm.corpus import without
-from clickrank.llm.positional_index import PositionalIndex, words_of
+from clickrank.llm.corpus import one_row_per_id, without
+from clickrank.llm.positional_index import SEPARATORS, PositionalIndex, words_of
 
 WINDOW_WORDS = 10
 
@@ -31,15 +31,7 @@ def benchmark_overlap(
         Per document: `doc_id`, `n_words`, `n_hit`, the `spans` of hit words (`start` and `stop`, from 0, in order),
         the sorted `item_ids` whose windows occur, and whether it is `contaminated`.
     """
-    if window < 1:
-        raise ValueError("A window needs at least one word.")
-    items = benchmark.select("item_id", words_of(F.col("text")).alias("all_words")).where("size(all_words) > 0")
-    starts = items.selectExpr("*", f"explode(sequence(1, greatest(size(all_words) - {window - 1:d}, 1))) AS at")
-    windows = materialize(starts.selectExpr("item_id", f"slice(all_words, at, {window:d}) AS words").distinct())
-    phrases = materialize(windows.select("words").distinct().withColumn("phrase_id", F.monotonically_increasing_id()))
-    matches = materialize(index.matches(phrases, slop))
-
-    owners = lookup(windows, phrases, "words").drop("words")
+    owners, matches = _search(index, benchmark, window, slop)
     quoted = lookup(matches.select("doc_id", "phrase_id").distinct(), owners, "phrase_id")
     item_ids = quoted.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     judged = index.lengths().join(_covered(matches), "doc_id", "left").join(item_ids, "doc_id", "left")
@@ -58,6 +50,55 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     return without(docs, benchmark_overlap(PositionalIndex.build(docs), benchmark, window, slop).where("contaminated"))
 
 
+def cut_passages(docs: DataFrame, overlap: DataFrame) -> DataFrame:
+    """All documents without the `spans` of their `benchmark_overlap`, so that one quotation does not cost a book.
+
+    A hit word goes with the separators that follow it. All other characters and columns stay as they are, and so
+    do null texts and documents that `overlap` lacks. A text that is hit throughout keeps only what precedes its
+    first word. What remains is not searched again. There is one row per id (`one_row_per_id`), and none for no rows.
+    """
+    rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
+    text, words = F.col("row.text"), F.lit(f"[^{SEPARATORS}]+[{SEPARATORS}]*")
+    marked = rows.join(overlap.where("contaminated").select("doc_id", "spans"), "doc_id", "left")
+    marked = marked.withColumn("words", F.when(F.col("spans").isNotNull(), F.regexp_extract_all(text, words, 0)))
+    between = F.expr(
+        "zip_with(array_prepend(spans.stop, 0), array_append(spans.start, size(words)),"
+        " (start, stop) -> array_join(slice(words, start + 1, stop - start), ''))"
+    )
+    rest = F.concat(F.regexp_extract(text, rf"\A[{SEPARATORS}]*", 0), F.array_join(between, ""))
+    cut = F.col("row").withField("text", F.when(F.col("spans").isNotNull(), rest).otherwise(text))
+    return marked.select(cut.alias("row")).select("row.*")
+
+
+def leaked_items(index: PositionalIndex, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
+    """The overlap as the benchmark sees it: which items no longer test a model that was trained on the corpus.
+
+    Windows and odd rows are as in `benchmark_overlap`. Items without an id or without words have no row.
+
+    Returns:
+        Per `item_id`: its distinct windows `n_windows`, the `n_found` of them that occur, and the `n_documents`
+        that hold any.
+    """
+    owners, matches = _search(index, benchmark.where("item_id IS NOT NULL"), window, slop)
+    found = flag_members(owners, matches, "phrase_id", "is_found").groupBy("item_id")
+    windows = found.agg(F.count("*").alias("n_windows"), F.count_if("is_found").alias("n_found"))
+    quoted = lookup(matches.select("doc_id", "phrase_id").distinct(), owners, "phrase_id")
+    documents = quoted.groupBy("item_id").agg(F.count_distinct("doc_id").alias("n_documents"))
+    return windows.join(documents, "item_id", "left").fillna(0, "n_documents")
+
+
+def _search(index: PositionalIndex, benchmark: DataFrame, window: int, slop: int) -> tuple[DataFrame, DataFrame]:
+    """The rows `(phrase_id, item_id)` of all distinct windows, and the `PositionalIndex.matches` of these phrases."""
+    if window < 1:
+        raise ValueError("A window needs at least one word.")
+    items = benchmark.select("item_id", words_of(F.col("text")).alias("all_words")).where("size(all_words) > 0")
+    starts = items.selectExpr("*", f"explode(sequence(1, greatest(size(all_words) - {window - 1:d}, 1))) AS at")
+    windows = materialize(starts.selectExpr("item_id", f"slice(all_words, at, {window:d}) AS words").distinct())
+    phrases = materialize(windows.select("words").distinct().withColumn("phrase_id", F.monotonically_increasing_id()))
+    matches = materialize(index.matches(phrases, slop))
+    return lookup(windows, phrases, "words").drop("words"), matches
+
+
 def _covered(matches: DataFrame) -> DataFrame:
     """Each document's occurrences, at most one per word, merged into `spans`, and their length `n_hit`."""
     longest = matches.groupBy("doc_id", "start").agg(F.max("stop").alias("stop"))

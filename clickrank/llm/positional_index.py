@@ -16,6 +16,9 @@ from clickrank.core.joins import lookup
 from clickrank.core.scratch import materialize, measured, new_folder
 from clickrank.llm.corpus import texts_of
 
+# The characters between words, for a character class: all of ASCII but letters and digits.
+SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+
 _POSTINGS = "term_hash bigint, term string, doc_id bigint, position int"
 _CANDIDATE = ["phrase_id", "doc_id", "origin", "length"]
 # A filter on terms or documents has at most this many rows of 64 bits, which bounds its broadcast.
@@ -34,12 +37,14 @@ class PositionalIndex:
     """The postings `(term, doc_id, position)` of all words, in a folder that any later session can search.
 
     Positions count words from 0. Every document also has a posting of the empty term, just after its last word.
+    Several folders, such as one per crawl, are searched as one index. They must not share a document id.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        if not storage.is_finished(spark, folder):
-            raise ValueError(f"{folder} holds no finished index.")
-        self.postings = spark.read.schema(_POSTINGS).parquet(folder)
+    def __init__(self, spark: SparkSession, *folders: str):
+        for folder in folders:
+            if not storage.is_finished(spark, folder):
+                raise ValueError(f"{folder} holds no finished index.")
+        self.postings = spark.read.schema(_POSTINGS).parquet(*folders)
 
     @classmethod
     def build(cls, docs: DataFrame, folder: str | None = None) -> "PositionalIndex":
