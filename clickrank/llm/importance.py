@@ -9,14 +9,15 @@ document. All logarithms are whole numbers of thousandths, so no sum depends on
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickrank.core import storage
 from clickrank.core.ordered import number_rows
 from clickrank.core.scratch import measured
 from clickrank.llm.batches import raw_bytes, text_slices, text_udf
@@ -93,6 +94,16 @@ class ImportanceModel:
         ratios = wanted * float(raw.sum()) / (raw * float(wanted.sum()))
         return cls(features, np.floor(LOG_UNITS * np.log(ratios)).astype(np.int64))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON file."""
+        storage.write_json(spark, path, {"features": asdict(self.features), "gains": self.gains.tolist()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ImportanceModel":
+        """Read a saved model."""
+        saved = storage.read_json(spark, path)
+        return cls(HashedNgrams(**saved["features"]), np.array(saved["gains"], np.int64))
+
     def weigh(self, text: Column) -> Column:
         """A struct of a text's `n_words`, its `n_features` and its `weight`, the sum of their gains."""
 
@@ -134,10 +145,26 @@ def resample(
         Per document: `doc_id`, `n_words`, `n_features`, `weight`, `score` (the weight with noise) and `rank`,
         from 1 among those drawn and null for the others.
     """
+    _check_share(percent)
+    texts = texts_of(docs)
+    return _draw(texts, ImportanceModel.fit(texts, target, features), percent, min_words, seed)
+
+
+def resample_by(
+    docs: DataFrame, model: ImportanceModel, percent: float = 5, min_words: int = 20, seed: int = 42
+) -> DataFrame:
+    """Like `resample`, by a fitted model: the texts are scanned once, and the scores of all crawls are comparable."""
+    _check_share(percent)
+    return _draw(texts_of(docs), model, percent, min_words, seed)
+
+
+def _check_share(percent: float) -> None:
     if not 0 <= percent <= 100:
         raise ValueError("The share to draw must lie between 0 and 100 percent.")
-    texts = texts_of(docs)
-    weighed = texts.select("doc_id", ImportanceModel.fit(texts, target, features).weigh(F.col("text")).alias("found"))
+
+
+def _draw(texts: DataFrame, model: ImportanceModel, percent: float, min_words: int, seed: int) -> DataFrame:
+    weighed = texts.select("doc_id", model.weigh(F.col("text")).alias("found"))
     noise, takes_part = gumbel_noise(F.col("doc_id"), seed), f"n_words >= {min_words:d}"
     scored = weighed.select("doc_id", "found.*").withColumn("score", F.col("weight") + noise)
     scored, figures = measured(scored, entrants=f"count_if({takes_part})")

@@ -13,7 +13,7 @@ import pytest
 
 from clickrank.llm import importance, queries
 from clickrank.llm.crc_matrices import crc32_of_spans
-from clickrank.llm.importance import HashedNgrams, keep_drawn, resample
+from clickrank.llm.importance import HashedNgrams, ImportanceModel, keep_drawn, resample, resample_by
 from tests.comparing import assert_rows, rows_of
 from tests.llm.samples import CLASHING, ODD_TEXTS, prose, table, with_clashing_columns
 
@@ -85,3 +85,14 @@ def test_texts_like_the_target_are_drawn_and_ties_go_to_the_smaller_id(spark, mo
 def test_tables_without_words(spark, rows):
     docs = table(spark, rows)
     assert_rows(resample(docs, docs), [(1, 0, 0, 0, plain_noise(1, 42), None)] * len(rows))
+
+
+def test_a_saved_model_gives_a_part_of_the_corpus_the_scores_of_the_whole(spark, tmp_path):
+    chance, path = random.Random(2), str(tmp_path / "model.json")
+    texts = {key: prose(chance, 30, 9) for key in range(40)}
+    docs, target = table(spark, texts.items()), table(spark, [("w1 w2 w3",)], "text string")
+    ImportanceModel.fit(docs, target, HashedNgrams(longest=2, buckets=97)).save(spark, path)
+    ranks = resample_by(docs.where("doc_id < 10"), ImportanceModel.load(spark, path), percent=30)
+    best_first = sorted(brute_force(texts, ["w1 w2 w3"], longest=2, size=97)[:10], key=lambda row: -row[3])
+    expected = [(*row[:4], rank if rank <= 3 else None) for rank, row in enumerate(best_first, 1)]
+    assert_rows(ranks.drop("n_words"), expected)
