@@ -30,6 +30,10 @@ def vocabulary() -> Vocabulary:
 
 @pytest.fixture(scope="module")
 def best_cuts(vocabulary) -> list[list[int]]:
+    return plain_cuts(vocabulary, TEXTS)
+
+
+def plain_cuts(vocabulary: Vocabulary, texts: list[str | None]) -> list[list[int]]:
     """The best pieces of each of the texts, by trying every piece at every position of the uncut text."""
     pieces = {piece: number for number, piece in enumerate(vocabulary.surfaces.to_pylist()) if number > 2}
     scores = [round(score / SCORE_UNIT) for score in vocabulary.log_scores]
@@ -45,7 +49,7 @@ def best_cuts(vocabulary) -> list[list[int]]:
             end = -best[end][1]
         return ids[::-1]
 
-    return [cut(f" {text}".encode() if text else b"") for text in TEXTS]
+    return [cut(f" {text}".encode() if text else b"") for text in texts]
 
 
 @settings(database=None, deadline=None)
@@ -130,3 +134,11 @@ def test_the_queries_agree_and_every_document_comes_back(spark, small_dir):
     round_trip = queries.piece_round_trip(spark, small_dir).select("doc_id", "n_tokens", "round_trip")
     counts = queries.document_token_counts(spark, small_dir)
     assert_rows(round_trip, rows_of(counts.selectExpr("doc_id", "n_tokens", "true")))
+
+
+def test_the_queries_give_the_ids_and_counts_of_plain_viterbi(spark, vocabulary, small_dir):
+    stored = pq.read_table(f"{small_dir}/documents.parquet").to_pydict()
+    cuts = dict(zip(stored["doc_id"], plain_cuts(vocabulary, stored["text"])))
+    assert_rows(queries.piece_round_trip(spark, small_dir).select("doc_id", "ids"), cuts.items())
+    counts = queries.document_token_counts(spark, small_dir).select("doc_id", "n_tokens")
+    assert_rows(counts, [(key, len(ids)) for key, ids in cuts.items()])
