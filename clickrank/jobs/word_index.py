@@ -23,9 +23,15 @@ def append_to_word_index(
     return finish(index.table("articles"), output, added=added, appends=len(index.appends()))
 
 
-def compact_word_index(spark: SparkSession, *, index: str, output: str, buckets: int | None = None) -> JobResult:
-    """Copy a word index of many appends to `output` as one of a single append, optionally with more `buckets`."""
-    articles = LiveIndex(spark, index).compacted(output, buckets).table("articles")
+def compact_word_index(
+    spark: SparkSession, *, index: str, output: str, buckets: int | None = None, withdrawn: str | None = None
+) -> JobResult:
+    """Copy a word index of many appends to `output` as one of a single append, optionally with more `buckets`.
+
+    The articles whose `news_id` is in the table `withdrawn` are left out, and can then be appended with a new text.
+    """
+    left_out = None if withdrawn is None else spark.read.parquet(withdrawn).selectExpr("string(news_id) AS news_id")
+    articles = LiveIndex(spark, index).compacted(output, buckets, left_out).table("articles")
     return finish(articles, output, articles=articles.count())
 
 

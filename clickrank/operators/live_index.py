@@ -75,11 +75,19 @@ class LiveIndex:
                 self._store(cut.selectExpr("topic", "explode(array_append(words, '')) AS word", "news_id"))
         return figures["articles"]
 
-    def compacted(self, folder: str, buckets: int | None = None) -> "LiveIndex":
-        """A copy in a new `folder` that holds all appends as one, which makes lookups fast again."""
+    def compacted(self, folder: str, buckets: int | None = None, withdrawn: DataFrame | None = None) -> "LiveIndex":
+        """A copy in a new `folder` that holds all appends as one, which makes lookups fast again.
+
+        The `news_id` values of `withdrawn` leave the copy and all of its counts, so a corrected version of such an
+        article can be appended to it.
+        """
         storage.claim(self.spark, f"{folder}/layout", self._layout | {"buckets": buckets or self._layout["buckets"]})
-        copy = LiveIndex(self.spark, folder)
-        copy._store(self.table("postings").join(copy.table("articles"), "news_id", "left_anti"))
+        copy, postings = LiveIndex(self.spark, folder), self.table("postings")
+        if withdrawn is not None:
+            if not copy.table("articles").join(withdrawn, "news_id", "left_semi").isEmpty():
+                raise ValueError(f"{folder} already holds withdrawn articles; choose a new folder.")
+            postings = postings.join(withdrawn, "news_id", "left_anti")
+        copy._store(postings.join(copy.table("articles"), "news_id", "left_anti"))
         return copy
 
     def table(self, name: str, keys: list[str] | None = None, appends: list[str] | None = None) -> DataFrame:

@@ -86,6 +86,18 @@ def test_two_appends_and_their_compacted_copy_equal_one_build(index, tmp_path):
     assert_rows(copy.entries(), plain_entries())
 
 
+def test_withdrawn_articles_leave_all_counts_and_can_come_back(spark, frame, index, folder, tmp_path, monkeypatch):
+    withdrawn, output = write_table(tmp_path, "site_news", as_news(["5", "7", "7"])), str(tmp_path / "copy")
+    cli.main(["compact-word-index", f"--index={index.folder}", f"--withdrawn={withdrawn}", f"--output={output}"])
+    monkeypatch.delitem(ARTICLES, "7")
+    monkeypatch.setitem(ARTICLES, "5", ("c", WORDS[:3]))
+    copy, word_lists = LiveIndex(spark, output), (load(spark, folder, "lexicon"), load(spark, folder, "stop_words"))
+    assert copy.append(frame(as_news(ARTICLES), "site_news"), *word_lists) == 1
+    assert_rows(copy.entries(), plain_entries())
+    with pytest.raises(ValueError, match="already holds withdrawn"):
+        index.compacted(output, withdrawn=frame([("9",)], "news_id string"))
+
+
 def test_stored_articles_and_other_word_lists_change_nothing(spark, frame, index, folder, capsys):
     sources = (f"--{name.replace('_', '-')}={path_of(folder, name)}" for name in ("lexicon", "stop_words"))
     options = f"--articles={path_of(folder, 'site_news')}", *sources, f"--output={index.folder}"
