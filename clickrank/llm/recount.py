@@ -14,15 +14,16 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from clickrank.core.arrays import whole
+from clickrank.core.arrays import portions, whole
 from clickrank.core.joins import lookup, stack
 from clickrank.core.scratch import materialize, measured
 from clickrank.defaults import MAX_BROADCAST_BYTES
-from clickrank.llm.batches import bounds_of, run_bounds, text_slices
+from clickrank.llm.batches import SLICE_BYTES, bounds_of, run_bounds
 from clickrank.llm.perfect_hash import PerfectHash, build_shard
 from clickrank.llm.terms import LETTERS, folded_words
 from clickrank.session import task_count
@@ -31,7 +32,6 @@ GROUP = ["lang", "source"]
 
 # What a term takes in the broadcast, with its pilot and its offset.
 _SLOT_BYTES = "octet_length(lang) + octet_length(term) + 8"
-_SLICE_BYTES = 16 << 20
 _TALLIES = pa.schema(
     {
         "lang": pa.string(),
@@ -100,11 +100,14 @@ def _runs(values: pa.Array) -> Iterator[tuple[str, slice]]:
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch, pa.Array, np.ndarray]]:
     """Some sorted rows of one language at a time, with their dictionary-encoded terms and their bounds among these."""
     for batch in batches:
-        batch = batch.sort_by([(name, "ascending") for name in batch.column_names[:-1]])
-        for lang, rows in _runs(batch["lang"]):
-            for some in text_slices(batch[rows]["text"], _SLICE_BYTES):
-                terms, bounds = folded_words(batch[rows][some]["text"], LETTERS)
-                yield lang, batch[rows][some], terms.dictionary_encode(), bounds
+        # Only the order is sorted, so that the texts are copied one slice at a time.
+        order = pc.sort_indices(batch, [(name, "ascending") for name in batch.column_names[:-1]]).to_numpy()
+        sizes = pc.binary_length(batch["text"]).to_numpy()[order]
+        for lang, own in _runs(batch["lang"].take(order)):
+            for some in portions(sizes[own], SLICE_BYTES):
+                rows = batch.take(order[own][some])
+                terms, bounds = folded_words(rows["text"], LETTERS)
+                yield lang, rows, terms.dictionary_encode(), bounds
 
 
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
