@@ -105,9 +105,9 @@ def test_a_crowded_cell_is_cut_into_small_tiles_that_cover_each_pair_once(spark)
 def test_searches_use_only_equality_joins_in_every_step(spark, small_dir, capsys, monkeypatch, query):
     write = DataFrameWriter.parquet
 
-    def explained(writer: DataFrameWriter, *arguments) -> None:
+    def explained(writer: DataFrameWriter, *arguments, **options) -> None:
         writer._df.explain()
-        write(writer, *arguments)
+        write(writer, *arguments, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", explained)
     query(spark, small_dir).explain()
