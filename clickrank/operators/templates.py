@@ -1,35 +1,53 @@
-"""Finding where a host's pages keep their article text, from the pages themselves.
+"""Finding where a host's pages keep the fields of their articles, from the pages themselves.
 
-Menus and footers say the same on every page, and articles do not. So the text lies at the path whose distinct
-texts are longest in all.
+Menus, logos and footers are the same on every page, and articles are not. So the text lies at the path whose distinct
+texts are longest in all, and title, date and image at the headings, dates and images that differ most often.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.core.joins import lookup
+from clickrank.core.ranking import first_per
 from clickrank.core.scratch import materialize
 from clickrank.functions import urls
-from clickrank.functions.html import Selectors, text_nodes
+from clickrank.functions.html import Selectors, path_values
+from clickrank.functions.times import parse_page_date
 from clickrank.session import spread
 
 SELECTORS = ", ".join(f"{name} string" for name in ("host", *Selectors._fields))
 
+# The selectors of the fields that a page has once, and the columns that are extracted by them.
+_SINGLE_FIELDS = {"title": "title", "date": "pub_date", "image": "img_href"}
 
-def path_statistics(pages: DataFrame) -> DataFrame:
-    """Per `host` and `path`: the `pages` with text there, its distinct `texts`, their `text_chars`, and `is_body`.
 
-    A path is an element with its parent, such as `div.text>p`. Texts are told apart by their SHA-256, so none is
+def path_totals(pages: DataFrame) -> DataFrame:
+    """What each `host` holds at each `path`, which is an element of some `tag` with its parent, such as `div.text>p`.
+
+    These are the `pages` with a text or image source there, the distinct `texts` and their `text_chars`, and how many
+    distinct `leads` and `dates` come first there on a page. Texts are told apart by their SHA-256, so none is
     shuffled, and each task sends one row for a text however many of its pages hold it.
     """
     parsed = spread(pages.where("html IS NOT NULL").select("url", "html"))
-    parsed = parsed.select(urls.host_key(F.col("url")).alias("host"), F.inline(text_nodes(F.col("html"))))
-    nodes = parsed.selectExpr("host", "path", "posexplode(texts) AS (at, text)")
-    distinct = nodes.groupBy("host", "path", F.expr("unhex(sha2(text, 256))")).agg(
-        F.expr("count_if(at = 0) AS pages"), F.expr("max(char_length(text)) AS chars")
+    parsed = parsed.select(urls.host_key(F.col("url")).alias("host"), F.inline(path_values(F.col("html"))))
+    nodes = parsed.selectExpr("host", "path", "tag", "posexplode(texts) AS (at, text)")
+    nodes = nodes.withColumn("date", F.when(F.col("at") == 0, parse_page_date(F.col("text"))))
+    distinct = nodes.groupBy("host", "path", "tag", F.expr("unhex(sha2(text, 256))")).agg(
+        F.expr("count_if(at = 0) AS pages"), F.expr("max(char_length(text)) AS chars"), F.max("date").alias("date")
+    )
+    totals = distinct.groupBy("host", "path", "tag").agg(
+        F.sum("pages").alias("pages"),
+        F.count("*").alias("texts"),
+        F.sum("chars").alias("text_chars"),
+        F.expr("count_if(pages > 0) AS leads"),
+        F.count_distinct("date").alias("dates"),
     )
-    totals = F.sum("pages").alias("pages"), F.count("*").alias("texts"), F.sum("chars").alias("text_chars")
-    paths = materialize(distinct.groupBy("host", "path").agg(*totals))
+    return materialize(totals)
+
+
+def path_statistics(totals: DataFrame) -> DataFrame:
+    """Of the `path_totals` of texts: `host, path, pages, texts, text_chars`, and whether the path `is_body`."""
+    paths = totals.where("tag != 'img'").select("host", "path", "pages", "texts", "text_chars")
     bodies = paths.groupBy("host").agg(F.expr("min(struct(-text_chars, path)).path AS body"))
     return lookup(paths, bodies, "host").selectExpr(*paths.columns, "path = body AS is_body")
 
@@ -39,4 +57,25 @@ def selector_table(paths: DataFrame, given: DataFrame | None = None) -> DataFram
     inferred = paths.where("is_body").selectExpr("host", "path")
     if given is None:
         given = inferred.selectExpr("host", *(f"string(NULL) AS {name}" for name in Selectors._fields)).limit(0)
-    return given.join(inferred, "host", "full").withColumn("body", F.coalesce("body", "path")).drop("path")
+    by_hand = given.withColumn("host", F.lower("host"))
+    return by_hand.join(inferred, "host", "full").withColumn("body", F.coalesce("body", "path")).drop("path")
+
+
+def with_single_fields(selectors: DataFrame, totals: DataFrame, extracted: DataFrame) -> DataFrame:
+    """Fill in the title, date and image paths that `selectors` leaves open, given the fields `extracted` by them.
+
+    A field's path is the one that leads with the most distinct headings, dates or image sources. Of equally good
+    paths, that with the fewest other values wins, so a list of teasers loses to the article's own field. It replaces
+    the default only if it tells pages apart, and gives more than twice as many values as the default does.
+    """
+    values = "'title', if(tag RLIKE '^h[1-6]$', leads, 0), 'date', dates, 'image', if(tag = 'img', leads, 0)"
+    offers = totals.selectExpr("host", "path", "tag", "texts", f"stack(3, {values}) AS (field, offered)")
+    best = first_per(offers.where("offered > 1"), ["host", "field"], "offered DESC, texts, tag, path")
+
+    columns = ", ".join(f"'{field}', string({column})" for field, column in _SINGLE_FIELDS.items())
+    found = extracted.select(urls.host_key(F.col("url")).alias("host"), F.expr(f"stack(3, {columns}) AS (field, own)"))
+    found = found.dropna().distinct().groupBy("host", "field").count()
+    better = best.join(found, ["host", "field"], "left").where("offered > 2 * ifnull(count, 0)")
+    inferred = better.groupBy("host").agg(F.expr("map_from_entries(collect_list(struct(field, path))) AS inferred"))
+    filled = {field: F.coalesce(field, F.col("inferred")[field]) for field in _SINGLE_FIELDS}
+    return selectors.join(inferred, "host", "left").withColumns(filled).drop("inferred")

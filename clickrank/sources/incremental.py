@@ -79,3 +79,8 @@ class ChangeLog(AppendTable):
     def read(self, before: float = math.inf) -> DataFrame:
         """The table now, or as it was `before` a batch."""
         return first_per(self._scan(self._finished(before)), self.key, "batch DESC").drop("batch")
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The present rows of some `keys`. The versions of all other keys are dropped before any are compared."""
+        versions = self._scan(self._finished()).join(keys.select(*self.key), self.key, "left_semi")
+        return first_per(versions, self.key, "batch DESC").select(*self.schema.names)

@@ -64,6 +64,7 @@ def test_later_rows_win_and_repeated_or_unfinished_batches_do_not_count(spark, f
     assert_rows(table.read(before=2), [(1, 0), (2, 5), (3, 1)])
     table.append(frame([(2, 0)], schema))
     assert_rows(table.read(), [(1, 2), (2, 0), (3, 1)])
+    assert_rows(table.rows_of(frame([(2,), (2,), (3,), (4,), (None,)], "key bigint")), [(2, 0), (3, 1)])
 
 
 def test_a_loop_keeps_only_the_scratch_folders_of_its_last_two_rounds(spark):

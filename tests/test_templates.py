@@ -64,9 +64,9 @@ def test_fragments_boilerplate_and_ties(frame):
         ("no host", "<i>𠀀𠀀</i><b>ab</b>"),
         ("http://b.example/", None),
     ]
-    paths = templates.path_statistics(frame(numbered((address, at(0), html) for address, html in pages), "crawl_pages"))
+    totals = templates.path_totals(frame(numbered((address, at(0), html) for address, html in pages), "crawl_pages"))
     assert_rows(
-        paths,
+        templates.path_statistics(totals),
         [
             ("a.example", "html>body", 1, 1, 4, False),
             ("a.example", "ul>li", 2, 2, 6, True),
@@ -102,3 +102,48 @@ def test_a_second_template_needs_only_data(spark, tmp_path):
         for key, address in posts.items()
     ]
     assert_rows(added.rows, [article("9", "A body that is longer than the date line."), *expected])
+
+
+def magazine(number: int) -> str:
+    """A page whose logo, site name and list of teasers come before the article's own image, title and date."""
+    teasers = (f"<li><h3>Post {n}</h3><i>2017年4月1日 1:{n}</i><img src=t{n}.png></li>" for n in (number + 1, number + 2))
+    return (
+        f"<title>Magazine</title><header><img src=logo.png><h1>Magazine</h1></header><ul>{''.join(teasers)}</ul>"
+        f"<main><h2>Post {number}</h2><time>2017年5月30日 7:{number}</time><div class=lead><img src={number}.png></div>"
+        f"<p>{f'The long story of post {number}. ' * 3}</p></main>"
+    )
+
+
+def test_a_new_template_needs_no_selector_by_hand(spark, tmp_path):
+    posts = {number: url(number).replace("economy", "magazine") for number in range(3)}
+    rows = [(url(9), at(0), page("<p>A body that is longer than the date line.</p>"))]
+    pages = write_table(tmp_path, "crawl_pages", numbered(rows + [(posts[key], at(0), magazine(key)) for key in posts]))
+    jobs.infer_page_selectors(spark, pages=pages, output=str(tmp_path))
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "selectors")),
+        [
+            ("economy.daily.example", None, None, "div.text>p", None),
+            ("magazine.daily.example", "main>h2", "main>time", "main>p", "div.lead>img"),
+        ],
+    )
+    added = jobs.crawl_to_articles(spark, pages=pages, selectors=str(tmp_path / "selectors"), output=str(tmp_path))
+    assert added.report == {"added": 4, "quarantine": 0}
+    assert_rows(
+        added.rows.where("topic = 'magazine'").select("title", "pub_date", "img_href"),
+        [(f"Post {key}", PUBLISHED.replace(minute=key), f"{key}.png") for key in posts],
+    )
+
+
+def test_selectors_by_hand_win_and_copies_of_one_page_show_only_its_body(spark, tmp_path):
+    rows = [(f"http://many.example/{number}", at(0), magazine(number)) for number in range(2)]
+    pages = write_table(tmp_path, "crawl_pages", numbered(rows + [("http://one.example/", at(0), magazine(0))] * 5))
+    by_hand = [("Many.example", "header>h1", None, None, None)]
+    pq.write_table(arrow_table(by_hand, templates.SELECTORS)[0], tmp_path / "given")
+    jobs.infer_page_selectors(spark, pages=pages, selectors=str(tmp_path / "given"), output=str(tmp_path))
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "selectors")),
+        [
+            ("many.example", "header>h1", "main>time", "main>p", "div.lead>img"),
+            ("one.example", None, None, "main>p", None),
+        ],
+    )
