@@ -51,6 +51,7 @@ JOBS = (
     preparation.parse_lines,
     preparation.merge_reads,
     segmenting.segment_unknown_words,
+    segmenting.grow_lexicon,
     topics.topic_exploration,
     topics.choose_topic_count,
     tuning.choose_ranker_penalty,

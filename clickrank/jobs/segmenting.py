@@ -4,10 +4,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.core import storage
-from clickrank.core.scratch import scope
+from clickrank.core.scratch import materialize, scope
 from clickrank.defaults import SEED
 from clickrank.jobs.result import JobResult, finish
-from clickrank.operators import new_words
+from clickrank.operators import lexicon_growth, new_words
 from clickrank.operators.character_model import CharacterModel
 from clickrank.operators.segmentation import most_probable_cuts
 from clickrank.session import run_together, spread
@@ -47,3 +47,23 @@ def segment_unknown_words(
 
     (pieces, found), withheld_words = run_together(spark, cut, assess)
     return finish(pieces, output, new_words=found.count(), withheld_words=withheld_words)
+
+
+@scope()
+def grow_lexicon(
+    spark: SparkSession, *, articles: str, lexicon: str, output: str, min_variety: int = lexicon_growth.MIN_VARIETY
+) -> JobResult:
+    """Add to the lexicon the new words that articles use in varied company, so that every later cut knows them.
+
+    A word needs `min_variety` different neighbours on each side. Replaces the table `candidates` with the evidence on
+    all that was found, and `lexicon` with the old entries and the accepted ones. That can be the next run's input.
+    """
+    bodies = spread(tables.read_as(spark, articles, "site_news").select("news_id", "body"))
+    # The given lexicon may be the one that is replaced.
+    words = materialize(tables.read_as(spark, lexicon, "lexicon"))
+    cut = most_probable_cuts(bodies, "news_id", F.col("body"), words, CharacterModel.fit(words))
+    vetted = lexicon_growth.vetted_candidates(materialize(cut.select("pieces", "tags")), words, min_variety)
+    candidates = tables.replace(vetted, f"{output}/candidates")
+    tables.replace(lexicon_growth.grown(words, candidates), f"{output}/lexicon")
+    figures = candidates.selectExpr("count(*) AS candidates", "count_if(accepted) AS accepted")
+    return finish(candidates, output, **figures.first().asDict())

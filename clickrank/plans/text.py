@@ -29,6 +29,13 @@ def segment_unknown_words(spark: SparkSession, data_dir: str, output: str | None
     return segmenting.segment_unknown_words(spark, articles=articles, lexicon=lexicon, output=folder).rows
 
 
+def grow_lexicon(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The words found outside the lexicon, how varied their neighbours are, and whether they enter the `lexicon`."""
+    articles, lexicon = path_of(data_dir, "site_news"), path_of(data_dir, "lexicon")
+    folder = inputs.destination(spark, output)
+    return segmenting.grow_lexicon(spark, articles=articles, lexicon=lexicon, output=folder).rows
+
+
 def plain_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site article's distinct words, cleaned by their spelling rather than by their word class."""
     articles = spread(load(spark, data_dir, "site_news").select("news_id", "title", "body"))
