@@ -26,6 +26,16 @@ def clicks(dump) -> list[Click]:
     return [click for click in dump if not lacks(*click)]
 
 
+def test_prepare_read_logs(spark, odd_dir, clicks):
+    old_users = {click.user for click in clicks if click.time < SPLIT}
+
+    def log_of(click: Click) -> str:
+        return "train" if click.time < SPLIT else "test_old" if click.user in old_users else "test_new"
+
+    expected = [(click.line, log_of(click), click.user, click.article, click.time) for click in clicks]
+    assert_rows(preparation.prepare_read_logs(spark, odd_dir), expected)
+
+
 def test_dump_audit(spark, odd_dir, dump):
     expected = []
     for side, rows in grouped(dump, lambda row: "unknown" if row.time is None else side_of(row.time)).items():

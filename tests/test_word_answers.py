@@ -2,14 +2,12 @@
 
 import math
 import re
-from collections import Counter, namedtuple
-
-import pytest
+from collections import Counter, defaultdict, namedtuple
 
 from clickrank.plans import keywords, site, text
 from tests.comparing import assert_rows
 from tests.odd_tables import stored_rows
-from tests.plain_log import Log, leading
+from tests.plain_log import Log, grouped, leading
 from tests.test_stories import all_cosines
 
 # The word classes that carry content: nouns, adjectives, adverbs and verbs.
@@ -33,6 +31,16 @@ def plain_keywords(articles: dict[int, list[str]]) -> dict[int, list[tuple[str,
     return found
 
 
+def longest_pieces(text: str, words: dict[str, str], sizes: list[int]) -> set[str]:
+    """The pieces of a text that is cut from the left, trying words of the given sizes in turn."""
+    at, pieces = 0, set()
+    while at < len(text):
+        piece = next((text[at : at + size] for size in sizes if text[at : at + size] in words), text[at])
+        pieces.add(piece)
+        at += len(piece)
+    return pieces
+
+
 def site_articles(data_dir: str) -> list[Article]:
     """The site's articles by date, each cut from the left into its longest words."""
     tags = {word: tag for word, _, tag in stored_rows(data_dir, "lexicon")}
@@ -40,12 +48,7 @@ def site_articles(data_dir: str) -> list[Article]:
     kept -= {word.strip(" ") for (word,) in stored_rows(data_dir, "stop_words")}
     sizes, articles = sorted({len(word) for word in tags if word}, reverse=True), []
     for key, _, published, body, topic, *_ in stored_rows(data_dir, "site_news"):
-        at, pieces = 0, set()
-        while at < len(body):
-            piece = next((body[at : at + size] for size in sizes if body[at : at + size] in tags), body[at])
-            pieces.add(piece)
-            at += len(piece)
-        articles.append(Article(published, key, topic, sorted(pieces & kept)))
+        articles.append(Article(published, key, topic, sorted(longest_pieces(body, tags, sizes) & kept)))
     return sorted(articles)
 
 
@@ -67,6 +70,30 @@ def test_user_keywords(spark, odd_dir):
     assert_rows(keywords.user_keywords(spark, odd_dir), expected)
 
 
+def test_keyword_recommend(spark, odd_dir):
+    log, expected = Log(odd_dir), []
+    train, test = (plain_keywords(corpus_side(odd_dir, side)) for side in ("train", "test"))
+    for user, later in grouped(log.test, lambda read: read.user).items():
+        pool = sorted((-weight, word) for read in log.train_of[user] for word, weight in train.get(read.article, ()))
+        own, read = {word for _, word in pool[:10]}, {read.article for read in later}
+        overlaps = +Counter({article: len(own & dict(words).keys()) for article, words in test.items()})
+        expected += [(user, rank, key, overlaps[key], key in read) for rank, key in enumerate(leading(overlaps, 20), 1)]
+    assert expected
+    assert_rows(keywords.keyword_recommend(spark, odd_dir), expected)
+
+
+def test_plain_word_sets(spark, odd_dir):
+    tags = {word: tag for word, _, tag in stored_rows(odd_dir, "lexicon")}
+    kept = {word for word in tags if len(word) > 1 and not re.search("[一二三四五六七八九十A-Za-z0-9_]", word)}
+    kept -= {word.strip(" ") for (word,) in stored_rows(odd_dir, "stop_words")}
+    sizes = sorted({len(word) for word in tags if word}, reverse=True)
+    expected = [
+        (key, sorted(longest_pieces(f"{title}_{body}", tags, sizes) & kept))
+        for key, title, _, body, *_ in stored_rows(odd_dir, "site_news")
+    ]
+    assert_rows(text.plain_word_sets(spark, odd_dir), expected)
+
+
 def test_vocabulary_drift(spark, odd_dir):
     stop_words, numbers, holders = {word.lower() for (word,) in stored_rows(odd_dir, "stop_words")}, [], []
     for side in ("train", "test"):
@@ -91,6 +118,16 @@ def test_live_word_index(spark, odd_dir):
     assert_rows(site.live_word_index(spark, odd_dir), expected)
 
 
+def test_similar_articles(spark, odd_dir):
+    articles, scores = site_articles(odd_dir), defaultdict(dict)
+    for pair, cosine in all_cosines([article.words for article in articles]).items():
+        one, other = (articles[number] for number in pair)
+        if cosine > 0 and one.topic == other.topic:
+            scores[one.key][other.key] = scores[other.key][one.key] = cosine
+    ranked = ((key, *entry) for key, own in scores.items() for entry in enumerate(leading(own, 10), 1))
+    assert_rows(site.similar_articles(spark, odd_dir), [(*row, scores[row[0]][row[2]]) for row in ranked])
+
+
 def test_story_threads(spark, medium_dir):
     articles, stories, expected = site_articles(medium_dir), {}, []
     cosines = all_cosines([article.words for article in articles])
