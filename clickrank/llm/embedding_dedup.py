@@ -10,7 +10,8 @@
 
 Vectors travel as single-precision sketches, and only nodes with a candidate fetch their original to be verified.
 A pair counts in the first shard that holds both of its nodes. So shards return counts and spanning forests, and no
-list of all pairs is ever shuffled. Crowds of near copies too large for a shard are counted by `vector_crowds`.
+list of all pairs is ever shuffled. Crowds of near copies too large for a shard are counted exactly: tight ones by
+`vector_crowds`, and loose ones by `loose_crowds`.
 """
 
 import warnings
@@ -25,12 +26,13 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clickrank.core.arrays import chunks, positions_in, true_entries, whole
-from clickrank.core.joins import flag_members, lookup
+from clickrank.core.joins import flag_members, lookup, stack
 from clickrank.core.scratch import materialize, materialize_from, measured
 from clickrank.llm import proximity_graph
 from clickrank.llm.batches import bounds_of, byte_strings, raw_bytes
 from clickrank.llm.corpus import one_row_per_id
 from clickrank.llm.linking import connected_components
+from clickrank.llm.loose_crowds import earlier_seats, is_loose, loose_crowd_links
 from clickrank.llm.unit_vectors import at_length_one, sketch_matrix, unit_bytes, unit_matrix, with_units
 from clickrank.llm.vector_crowds import LINKS, crowd_links, link_summary
 from clickrank.llm.vector_shards import overlapping_shards
@@ -104,7 +106,7 @@ def near_copy_vectors(
     for _ in range(settings.attempts):
         found = materialize_from(nodes.sparkSession, partial(_search, nodes, originals, threshold, settings))
         link_counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-        cores = found.where("is_core")
+        cores = found.where("in_crowd")
         recall = audit_recall(
             nodes, originals, link_counts, threshold, settings.audit_size, probes, cores, settings.min_recall
         )
@@ -195,7 +197,7 @@ def _count_in_range(chosen: DataFrame, nodes: DataFrame, originals: DataFrame, t
 
 
 def _search(nodes: DataFrame, originals: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    """Per shard and linked node: `node`, its `links` there, an `other` that it is connected with, and `is_core`."""
+    """Per shard and linked node: `node`, its `links` there, an `other` that it is connected with, and `in_crowd`."""
     tasks = task_count(nodes.sparkSession)
 
     def per_shard(rows: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
@@ -206,9 +208,10 @@ def _search(nodes: DataFrame, originals: DataFrame, threshold: float, settings:
         return rows.repartition(tasks, "shard").groupBy("shard").applyInArrow(run, schema)
 
     members, around_crowds = overlapping_shards(nodes, settings.shard_size, settings.overlap, threshold)
-    members = materialize(members)
+    members, figures = measured(members.withColumn("is_loose", is_loose()), loose="count_if(is_loose)")
+    in_graphs = members.where("NOT is_loose").drop("is_loose")
     lists = per_shard(
-        members.join(nodes.select("node", "sketch"), "node"),
+        in_graphs.join(nodes.select("node", "sketch"), "node"),
         _adjacency_lists,
         "node bigint, edges array<struct<cosine: float, other: bigint>>",
     )
@@ -218,20 +221,26 @@ def _search(nodes: DataFrame, originals: DataFrame, threshold: float, settings:
     graph = materialize(lists.groupBy("node").agg(union).selectExpr("node", kept))
 
     in_range = f"filter(slice(edges, 1, {_GUESTS}), edge -> {could_link})"
-    guests = graph.selectExpr("node", f"explode({in_range}.other) AS guest").join(members, "node")
-    seats = members.union(guests.select("guest", "shard")).groupBy("node").agg(F.collect_set("shard").alias("shards"))
-    seats = materialize(seats)
+    guests = graph.selectExpr("node", f"explode({in_range}.other) AS guest").join(in_graphs, "node")
+    seats = members.select("node", "shard").union(guests.select("guest", "shard"))
+    seats = materialize(seats.groupBy("node").agg(F.collect_set("shard").alias("shards")))
     neighbours = f"slice(edges.other, 1, {2 * settings.degree:d}) AS neighbours"
     loaded = seats.join(nodes.select("node", "sketch", "copies"), "node").join(graph, "node")
-    loaded = loaded.selectExpr("* EXCEPT (edges)", neighbours, "explode(shards) AS shard")
+    loaded = loaded.selectExpr("* EXCEPT (edges)", neighbours, "explode(shards) AS shard").where(~is_loose())
     candidates = per_shard(loaded, _candidates, "shard string, node bigint, copies bigint, partners binary")
     found = per_shard(materialize(candidates).join(originals.drop("scope"), "node"), _verified_links, LINKS)
     edges = graph.selectExpr("node", f"explode(filter(edges, edge -> {could_link}).other) AS other")
     found = found.union(links_between_shards(edges, seats, nodes, originals, threshold))
-    if around_crowds is None:
-        return found.withColumn("is_core", F.lit(False))
-    found = found.union(crowd_links(around_crowds, nodes, originals, threshold, settings.shard_size))
-    return flag_members(found, around_crowds.where("is_core"), "node", "is_core")
+    crowds = []
+    if around_crowds is not None:
+        found = found.union(crowd_links(around_crowds, nodes, originals, threshold, settings.shard_size))
+        crowds.append(around_crowds.where("is_core"))
+    if figures["loose"]:
+        found = found.union(loose_crowd_links(seats, nodes, originals, threshold))
+        crowds.append(members.where("is_loose"))
+    if not crowds:
+        return found.withColumn("in_crowd", F.lit(False))
+    return flag_members(found, stack(crowds), "node", "in_crowd")
 
 
 def links_between_shards(
@@ -281,7 +290,8 @@ def _candidates(shard: pa.Table, threshold: float, settings: GraphSettings) -> p
     starts = proximity_graph.medoids(units, threshold)
     found = proximity_graph.range_search(units, graph, starts, settings.width, threshold - _SLACK)
 
-    pairs = np.triu(found | found.T, 1) & ~_met_before(shard)
+    seated = earlier_seats(shard)
+    pairs = np.triu(found | found.T, 1) & (seated @ seated.T == 0)
     paired = np.flatnonzero(pairs.any(axis=0) | pairs.any(axis=1))
     bits = np.packbits(pairs[np.ix_(paired, paired)], axis=1)
     partners = byte_strings(bits.ravel(), np.arange(len(paired) + 1) * bits.shape[1]).cast(pa.binary())
@@ -294,13 +304,3 @@ def _verified_links(shard: pa.Table, threshold: float, settings: GraphSettings)
     left, right = true_entries(np.unpackbits(bits, axis=1))
     verified = proximity_graph.pair_cosines(exact, left, right) >= threshold
     return link_summary(shard, left[verified], right[verified])
-
-
-def _met_before(shard: pa.Table) -> np.ndarray:
-    """Which pairs of a shard's nodes also share a shard with a smaller name."""
-    seats = whole(shard["shards"])
-    earlier = pc.less(seats.flatten(), shard["shard"][0])
-    names = seats.flatten().filter(earlier).dictionary_encode()
-    seated = np.zeros((len(shard), len(names.dictionary)), np.float32)
-    seated[seats.value_parent_indices().filter(earlier).to_numpy(), names.indices.to_numpy()] = 1
-    return seated @ seated.T > 0

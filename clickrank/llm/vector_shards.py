@@ -5,13 +5,14 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.core.arrays import true_entries
 from clickrank.core.joins import lookup, stack
 from clickrank.core.scratch import materialize, measured
 from clickrank.llm.linking import meeting_cells
+from clickrank.llm.loose_crowds import LOOSE_MARK
 from clickrank.llm.proximity_graph import cluster_centres
 from clickrank.llm.unit_vectors import sketch_matrix
 from clickrank.llm.vector_crowds import crowd_limits
@@ -21,6 +22,8 @@ _MOST_CENTRES = 128
 _SAMPLE_SIZE = 8192
 # A cluster that keeps more than this share of what was split is too dense for clustering.
 _DENSE_SHARE = 0.8
+# A dense cluster of up to this many shards is dealt into cells, which gives a vector fewer than twice as many seats.
+_MOST_DENSE_SHARDS = 4
 
 _FITTED = "shard string, size bigint, centres binary, crowds binary"
 _ASSIGNED = "node bigint, sketch binary, split_from bigint, shard string, is_core boolean"
@@ -33,7 +36,8 @@ def overlapping_shards(
 
     A scope, and in turn any cluster, with more than `shard_size` vectors is split by k-means, and each vector goes
     to its `overlap` nearest centres. The core of a crowd of near copies that would fill half a shard is taken out.
-    What else clustering cannot split is dealt into cells in which every two of its vectors meet.
+    What else clustering cannot split is dealt into cells in which every two of its vectors meet. If that would take
+    many cells, it stays whole under a name that marks it for `loose_crowds`, and gets no graph.
 
     Returns:
         The rows `(node, shard)` of all vectors outside cores, and `(node, crowd, is_core)` if there is any crowd.
@@ -65,9 +69,8 @@ def overlapping_shards(
     while True:
         counted = rows.groupBy("shard", "split_from").agg(F.count("*").alias("size"))
         sizes, figures = measured(counted.selectExpr("shard", "size", is_split), splits="count_if(is_split)")
-        cell = F.explode(meeting_cells(F.col("node"), F.col("size"), shard_size))
-        cells = lookup(rows, sizes.where("NOT is_split"), "shard").withColumn("cell", cell)
-        finished.append(cells.selectExpr("node", "concat(shard, '#', cell) AS shard"))
+        unsplit = lookup(rows, sizes.where("NOT is_split"), "shard")
+        finished.append(unsplit.select("node", F.explode(_seats(shard_size)).alias("shard")))
         if not figures["splits"]:
             break
         large = lookup(rows, sizes.where("is_split"), "shard")
@@ -84,6 +87,14 @@ def overlapping_shards(
     return stack(finished).join(stack(around).where("is_core"), "node", "left_anti"), stack(around)
 
 
+def _seats(shard_size: int) -> Column:
+    """The names of the shards of a `node` whose cluster, `shard`, has `size` vectors and is not split any further."""
+    cells = meeting_cells(F.col("node"), F.col("size"), shard_size)
+    in_cells = F.transform(cells, lambda cell: F.concat_ws("#", "shard", cell))
+    in_crowd = F.array(F.concat(F.lit(LOOSE_MARK), "shard"))
+    return F.when(F.col("size") <= _MOST_DENSE_SHARDS * shard_size, in_cells).otherwise(in_crowd)
+
+
 def _placed(vectors: pa.Table, rows: np.ndarray, numbers: np.ndarray, is_core: np.ndarray | list[None]) -> pa.Table:
     """Some rows, each under the name of its shard with a further number."""
     chosen = vectors.take(rows)

@@ -8,6 +8,7 @@ import pytest
 
 from clickrank.llm import embedding_dedup, proximity_graph, queries
 from clickrank.llm.embedding_dedup import GraphSettings, audit_recall, near_copy_vectors
+from clickrank.llm.loose_crowds import LOOSE_MARK, is_loose, loose_crowd_links
 from clickrank.llm.unit_vectors import SKETCH_ERROR, sketch_matrix, unit_bytes
 from clickrank.llm.vector_crowds import crowd_limits, crowd_links
 from clickrank.llm.vector_shards import overlapping_shards
@@ -15,8 +16,8 @@ from tests.comparing import assert_rows, rows_of
 from tests.llm.samples import smallest_reachable, table, with_clashing_columns
 
 VECTORS = "vec_id bigint, embedding array<double>, label int"
-# How far the vectors of a crowd lie from its centre: most within its core, or hardly any.
-MIXED, LOOSE = (0.02, 0.2), (0.22, 0.3)
+# How far the vectors of a crowd lie from its centre: most within its core, hardly any, or some.
+MIXED, LOOSE, CORED = (0.02, 0.2), (0.22, 0.3), (0.16, 0.3)
 
 
 def planted(seed: int, crowd: int, spread: tuple[float, float] = MIXED, dimensions: int = 32) -> np.ndarray:
@@ -39,7 +40,7 @@ def search(spark, units: np.ndarray, labels: np.ndarray, settings: GraphSettings
     return near_copy_vectors(rows, 0.93, settings).toArrow().sort_by("vec_id")
 
 
-@pytest.mark.parametrize("crowd, spread", [(90, MIXED), (600, MIXED), (600, LOOSE)])
+@pytest.mark.parametrize("crowd, spread", [(90, MIXED), (600, MIXED), (600, LOOSE), (1000, LOOSE), (1500, CORED)])
 def test_nearly_all_links_are_found_and_none_is_false(spark, crowd, spread):
     units = planted(0, crowd, spread)
     labels = (np.arange(len(units)) % 10 == 0).astype(int)
@@ -81,6 +82,34 @@ def test_a_tight_crowd_takes_no_room_in_shards(spark):
     assert members.count() <= 2 * 1200 and 20_000 <= around.where("is_core").count() <= around.count() < 20_010
 
 
+def test_the_seats_of_a_loose_crowd_grow_in_proportion_to_it(spark):
+    seats = []
+    for crowd in (2000, 8000):
+        members, around = overlapping_shards(nodes_of(spark, planted(7, crowd, LOOSE)), 200, 2, 0.93)
+        in_cores = 0 if around is None else around.where("is_core").select("node").distinct().count()
+        members = members.withColumn("loose", is_loose()).toPandas()
+        assert members["node"].nunique() + in_cores == 1200 + crowd and members["loose"].sum() >= crowd
+        assert members[~members["loose"]].groupby("shard").size().max() < 260
+        seats.append(len(members))
+    assert seats[1] < 5 * seats[0]
+
+
+@pytest.mark.parametrize("block_numbers", [64 * 8, 64 * 90, 1 << 21])
+def test_overlapping_loose_crowds_count_each_link_once_however_they_are_tiled(spark, block_numbers):
+    chance, names = np.random.default_rng(8), np.array([f"{LOOSE_MARK}a", f"{LOOSE_MARK}b", "graph"])
+    angles = np.radians(chance.uniform(0, 40, 200) + 90 * chance.integers(0, 3, 200))
+    units, copies = np.column_stack([np.cos(angles), np.sin(angles)]), chance.integers(1, 4, 200)
+    seated = chance.random((200, 3)) < (0.7, 0.3, 0.5)
+    seats = table(spark, enumerate(names[own].tolist() for own in seated), "node bigint, shards array<string>")
+    nodes = table(spark, enumerate(copies.tolist()), "node bigint, copies bigint")
+    originals = table(spark, enumerate((3 * units).tolist()), "node bigint, embedding array<double>")
+    found = loose_crowd_links(seats, nodes, originals, 0.93, block_numbers).toPandas()
+    due = links_of(units, np.zeros(200)) & (seated[:, :2] @ seated[:, :2].T)
+    assert np.array_equal(np.bincount(found["node"], found["links"], 200), due @ copies)
+    reached = smallest_reachable(range(200), found[["node", "other"]].values.tolist())
+    assert reached == smallest_reachable(range(200), np.argwhere(due).tolist())
+
+
 def test_overlapping_crowds_count_each_link_once(spark):
     angles = np.radians(np.random.default_rng(4).uniform(0, 90, 300))
     units = np.column_stack([np.cos(angles), np.sin(angles)])
