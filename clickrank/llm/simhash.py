@@ -20,6 +20,8 @@ from clickrank.llm.linking import connected_components, meeting_cells, unite
 from clickrank.session import task_count
 
 _HASH_SEED = 42
+# The size of a key that just fills a cell is estimated from about this many of its fingerprints.
+_COUNTED_PER_CELL = 64
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 
@@ -81,7 +83,11 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
 
 
 def fingerprint_links(nodes: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
-    """Links `(node, other)` that connect just those rows `(fingerprint, node)` that close fingerprints connect."""
+    """Links `(node, other)` that connect just those rows `(fingerprint, node)` that close fingerprints connect.
+
+    All keys of all fingerprints are shuffled once, straight to their cells. The number of cells of a crowded key
+    comes from an estimate of its size, which changes no result: any two of its fingerprints meet in some cell.
+    """
 
     def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,11 +97,17 @@ def fingerprint_links(nodes: DataFrame, max_distance: int, cell_size: int) -> Da
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_spanning_links(batch["members"], max_distance) for batch in batches)
 
-    dealt = nodes.select("fingerprint", "node").repartition(task_count(nodes.sparkSession), "fingerprint")
-    keyed = dealt.mapInArrow(with_keys, "fingerprint bigint, node bigint, key bigint")
-    shared_keys = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    cell = F.explode(meeting_cells(F.col("fingerprint"), F.col("size"), cell_size))
-    cells = lookup(keyed, shared_keys, "key").withColumn("cell", cell).groupBy("key", "cell")
+    def keyed(rows: DataFrame) -> DataFrame:
+        dealt = rows.select("fingerprint", "node").repartition(task_count(nodes.sparkSession), "fingerprint")
+        return dealt.mapInArrow(with_keys, "fingerprint bigint, node bigint, key bigint")
+
+    step = max(cell_size // _COUNTED_PER_CELL, 1)
+    counted = keyed(nodes.where(f"pmod(xxhash64(fingerprint), {step:d}) = 0")).groupBy("key")
+    crowded = materialize(counted.agg((F.count("*") * step).alias("size")).where(F.col("size") > cell_size))
+    cell = F.explode(meeting_cells(F.col("fingerprint"), F.expr("ifnull(size, 0)"), cell_size))
+    placed = lookup(keyed(nodes), crowded, "key", "left").select("fingerprint", "node", "key", cell.alias("cell"))
+    shared = placed.selectExpr("*", "count(*) OVER (PARTITION BY key, cell) > 1 AS is_shared").where("is_shared")
+    cells = shared.groupBy("key", "cell")
     members = cells.agg(F.collect_list(F.struct("fingerprint", "node")).alias("members")).select("members")
     return members.mapInArrow(verify, "node bigint, other bigint")
 

@@ -78,6 +78,17 @@ def test_crowded_buckets_are_split_without_losing_links_or_listing_all_pairs(spa
     assert len(links) < 3 * len(prints)
 
 
+def test_estimated_sizes_lose_no_link_and_keys_are_shuffled_once(spark):
+    chance = random.Random(3)
+    centre = chance.getrandbits(64)
+    crowd = {centre ^ chance.getrandbits(18) << 46 for _ in range(700)}
+    prints = dict(enumerate(crowd))
+    nodes = table(spark, [(node, signed(value)) for node, value in prints.items()], "node bigint, fingerprint bigint")
+    links, groups = fingerprint_links(nodes, 3, cell_size=256), groups_of(prints)
+    assert links._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(key") == 1
+    assert 1 < len(set(groups.values())) < len(prints) and smallest_reachable(prints, rows_of(links)) == groups
+
+
 def test_components_of_chains_stars_and_loops(spark):
     shuffled = random.Random(2).sample(range(1000, 1150), 150)
     links = [(node, node + 1) for node in range(100)] + list(zip(shuffled, shuffled[1:]))
