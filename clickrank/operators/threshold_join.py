@@ -1,91 +1,148 @@
-"""All pairs of word sets whose TF-IDF cosine reaches a threshold: an exact join by prefix filtering.
+"""All pairs of word vectors whose cosine reaches a threshold: an exact join by prefix filtering.
 
-All texts list their words in one order, the rarest first. What two texts share from some word on cannot weigh more
-than what either has left there. That ceiling on the rest of their cosine falls from word to word, so texts are
-joined only on the words at which it is still high, which leaves out the common ones.
+All texts list their words in one order, the rarest first. What two texts share from some word on cannot add more to
+their cosine than the product of the lengths that they have left there. That ceiling falls from word to word, so texts
+are joined only on the words at which it is still high, which leaves out the common ones.
 
 The join goes a little further than is needed to meet every related pair. Most pairs that met by chance can then be
-dropped on the words that they have met on, and only the few others fetch both texts to be scored.
+dropped on the words that they have met on, and only the few others are scored.
+
+Over a fixed lexicon, a fixed share of all pairs meets by chance, so these pairs are never shuffled or stored. The
+texts are indexed once, in blocks of bounded size, and a task joins the blocks of two shelves. These tiles are worked
+off in waves, so that the disk holds only a few copies of the index at any time.
 """
 
+import math
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.core.joins import lookup
+from clickrank.core.arrays import expand_ranges, matrix, portions, whole
+from clickrank.core.joins import lookup, stack
 from clickrank.core.ordered import number_rows
-from clickrank.core.scratch import materialize
+from clickrank.core.scratch import freeing_shuffles, materialize, materialize_from
 from clickrank.defaults import SCORE_DECIMALS
-from clickrank.session import task_count
 
 # Texts are joined on a word while the ceiling is at least this share of the threshold.
-_JOINED_SHARE = 0.85
-# The holders of a word meet in blocks of about this many, so a word that many texts lead with makes many small keys.
-_BLOCK_TEXTS = 1024
+_JOINED_SHARE = 0.75
+# A block has at most about this many texts, and this many words in them.
+_BLOCK_TEXTS, _BLOCK_WORDS = 8192, 2**19
+# A shelf has at most this many blocks. A wave pairs each shelf with this many that follow it in a ring.
+_SHELF_BLOCKS, _WAVE_PARTNERS = 10, 3
 # A word's code is its document frequency, followed by this many bits for its number among equally frequent words.
 _NUMBER_BITS = 27
 
+_TEXTS_AT_ONCE, _WORDS_AT_ONCE = 32, 2**16
+
+_ARRAYS = {
+    "vocabulary": "<i8",
+    "offsets": "<i8",
+    "words": "<i4",
+    "weights": "<f8",
+    "postings": "<i4",
+    "rests": "<f4",
+    "groups": "<i8",
+}
+
+
+@dataclass(frozen=True)
+class Candidates:
+    """The pairs `a < b` that have to be scored, with their `cosine`, as `waves` to be computed one after another."""
+
+    waves: list[DataFrame]
+
+    def count(self) -> int:
+        """How many pairs are scored."""
+        return sum(wave.count() for wave in self.waves)
+
+    def isEmpty(self) -> bool:
+        """Whether no pair is scored, named as for a DataFrame."""
+        return all(wave.isEmpty() for wave in self.waves)
+
+    def reaching(self, threshold: float) -> DataFrame:
+        """`a, b, similarity` of the pairs whose rounded cosine reaches `threshold`. No other pair is stored."""
+
+        def related(wave: DataFrame) -> DataFrame:
+            close = wave.where(F.col("cosine") >= threshold - 10**-SCORE_DECIMALS)
+            rounded = close.selectExpr("a", "b", f"round(cosine, {SCORE_DECIMALS}) AS similarity")
+            return materialize(rounded.where(F.col("similarity") >= threshold))
+
+        with freeing_shuffles(self.waves[0].sparkSession):
+            return stack(map(related, self.waves))
+
 
 @dataclass(frozen=True)
 class WordVectors:
-    """Texts as their sorted word `codes` and their `norm`, among so many `articles`."""
+    """Texts as vectors of length 1, in an `index` that has one row for each of so many `blocks`."""
 
-    texts: DataFrame
-    articles: int
+    index: DataFrame
+    blocks: int
 
     @classmethod
     def of(cls, texts: DataFrame, articles: int) -> "WordVectors":
-        """Weigh rows of a numeric `text` id, distinct `terms` and the number of `copies` among the articles."""
-        held = texts.selectExpr("text", "copies", "explode(terms) AS term")
-        words = number_rows(held.groupBy("term").agg(F.sum("copies").alias("df")), ["df"], ["term"], "number")
-        number = f"if(number < {1 << _NUMBER_BITS}, number, raise_error('The vocabulary is too large.'))"
-        coded = lookup(held, words.selectExpr("term", f"df * {1 << _NUMBER_BITS} + {number} AS code"), "term")
-        norm = F.expr(f"sqrt(sum({_square('code', articles)})) AS norm")
-        vectors = coded.groupBy("text").agg(F.expr("sort_array(collect_list(code)) AS codes"), norm)
-        return cls(materialize(vectors), articles)
-
-    def meetings(self, threshold: float) -> DataFrame:
-        """The pairs `a < b` that share a leading word, with a `ceiling` on their cosine."""
-        floor = _JOINED_SHARE * _least_cosine(threshold)
-        entries = self.texts.selectExpr("text", "norm", "explode(codes) AS code")
-        rest = f"sum({_square('code', self.articles)}) OVER (PARTITION BY text ORDER BY code DESC) AS rest"
-        # Against any other text, the ceiling is at most the remaining share of the norm.
-        leading = materialize(entries.selectExpr("*", rest).where(f"sqrt(rest) / norm >= {floor}D"))
-        blocks = leading.groupBy("code").agg(F.expr(f"ceil(count(*) / {_BLOCK_TEXTS}) AS blocks"))
-        placed = lookup(leading, blocks, "code").selectExpr("*", "pmod(xxhash64(text), blocks) AS block")
-
-        def side(name: str, own: str, other: str, blocks_met: str) -> DataFrame:
-            columns = f"text AS {name}", f"norm AS {name}_norm", f"rest AS {name}_rest", f"block AS {own}"
-            copied = placed.selectExpr("code", *columns, f"explode(sequence({blocks_met})) AS {other}")
-            # A pair of blocks is small in bytes and large in work, so its partitions must not be merged.
-            return copied.repartition(task_count(copied.sparkSession), "code", "low", "high")
-
-        lower, upper = side("one", "low", "high", "block, blocks - 1"), side("other", "high", "low", "0L, block")
-        met = lower.join(upper.hint("merge"), ["code", "low", "high"]).where("low < high OR one < other")
-        met = met.selectExpr(
-            "least(one, other) AS a",
-            "greatest(one, other) AS b",
-            f"{_square('code', self.articles)} / one_norm / other_norm AS product",
-            "least(one_rest, other_rest) / one_norm / other_norm AS from_here",
-        )
-        ceiling = f"sum(product) + least(min(from_here - product), {floor}D) AS ceiling"
-        return met.where(f"from_here >= {floor}D").groupBy("a", "b").agg(F.expr(ceiling))
-
-    def candidates(self, threshold: float) -> DataFrame:
-        """The pairs `a < b` that have to be scored."""
-        return self.meetings(threshold).where(F.col("ceiling") >= _least_cosine(threshold)).select("a", "b")
+        """Weigh rows of a `text` id, distinct `terms` and the number of `copies` among so many articles."""
+        held = texts.selectExpr("text", "array(0L) AS groups", "copies", "explode(terms) AS term")
+        weight = f"ln((1 + {articles:d}L) / (1 + shiftright(code, {_NUMBER_BITS}))) + 1"
+        return cls._indexed(texts, held, weight)
+
+    @classmethod
+    def of_weighted(cls, texts: DataFrame) -> "WordVectors":
+        """Take rows of a `text` id, distinct `terms`, their positive `weights`, and equally many `groups` each.
+
+        Two texts are never paired if they have the same group, other than 0, in the same place.
+        """
+        entries = "inline(arrays_zip(terms, weights)) AS (term, weight)"
+        return cls._indexed(texts, texts.selectExpr("text", "groups", "1 AS copies", entries), "weight")
+
+    @classmethod
+    def _indexed(cls, texts: DataFrame, held: DataFrame, weight: str) -> "WordVectors":
+        count, words = texts.selectExpr("count(*)", "ifnull(sum(size(terms)), 0)").first()
+        blocks = max(math.ceil(count / _BLOCK_TEXTS), math.ceil(words / _BLOCK_WORDS), 1)
+        id_type = texts.schema["text"].dataType.simpleString()
+        schema = ", ".join(["block int", f"ids array<{id_type}>", *(f"{name} binary" for name in _ARRAYS)])
+
+        def build() -> DataFrame:
+            terms = number_rows(held.groupBy("term").agg(F.sum("copies").alias("df")), ["df"], ["term"], "number")
+            number = f"if(number < {1 << _NUMBER_BITS}, number, raise_error('The vocabulary is too large.'))"
+            coded = lookup(held, terms.selectExpr("term", f"df * {1 << _NUMBER_BITS} + {number} AS code"), "term")
+            block = f"int(pmod(xxhash64(text), {blocks})) AS block"
+            entries = coded.selectExpr(block, "text", "groups", "code", f"{weight} AS weight")
+            return entries.repartitionById(max(blocks, 2), "block").groupBy("block").applyInArrow(_index, schema)
+
+        return cls(materialize_from(texts.sparkSession, build), blocks)
+
+    def candidates(self, threshold: float) -> Candidates:
+        """The pairs that share enough of their leading words to be scored."""
+        kernel = partial(_join_shelves, least=_least_cosine(threshold))
+        id_type = self.index.schema["ids"].dataType.elementType.simpleString()
+        cores = self.index.sparkSession.sparkContext.defaultParallelism
+        shelves = max(math.ceil(self.blocks / _SHELF_BLOCKS), min(self.blocks, math.ceil(2 * cores / _WAVE_PARTNERS)))
+        shelved = self.index.selectExpr(f"block % {shelves} AS shelf", "struct(*) AS indexed")
+
+        def wave(first: int) -> DataFrame:
+            last = min(first + _WAVE_PARTNERS - 1, shelves // 2)
+            copies = shelved.selectExpr("*", f"explode(sequence({first}, {last})) AS gap")
+            lows = f"array_distinct(array(shelf, pmod(shelf - gap, {shelves})))"
+            copies = copies.selectExpr("*", f"explode({lows}) AS low")
+            # Shelves that face each other in the ring would otherwise meet twice.
+            copies = copies.where(f"2 * gap < {shelves} OR low < gap")
+            tiles = copies.selectExpr(f"(gap - {first}) * {shelves} + low AS tile", "gap", "shelf", "indexed")
+            tiles = tiles.repartitionById(max((last - first + 1) * shelves, 2), "tile")
+            scored = tiles.mapInArrow(kernel, f"one {id_type}, other {id_type}, cosine double")
+            return scored.selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "cosine")
+
+        return Candidates([wave(first) for first in range(0, shelves // 2 + 1, _WAVE_PARTNERS)])
 
     def pairs(self, threshold: float) -> DataFrame:
         """`a < b` and their rounded `similarity` for every pair that reaches `threshold`, which is above 0."""
-        pairs = materialize(self.candidates(threshold))
-        for side in "ab":
-            own = self.texts.selectExpr(f"text AS {side}", f"codes AS {side}_codes", f"norm AS {side}_norm")
-            pairs = lookup(pairs, own, side)
-        add_word = f"(so_far, code) -> so_far + {_square('code', self.articles)}"
-        cosine = f"aggregate(array_intersect(a_codes, b_codes), 0D, {add_word}) / a_norm / b_norm"
-        scored = pairs.selectExpr("a", "b", f"round({cosine}, {SCORE_DECIMALS}) AS similarity")
-        return scored.where(F.col("similarity") >= threshold)
+        return self.candidates(threshold).reaching(threshold)
 
 
 def _least_cosine(threshold: float) -> float:
@@ -95,6 +152,119 @@ def _least_cosine(threshold: float) -> float:
     return threshold - 10**-SCORE_DECIMALS
 
 
-def _square(code: str, articles: int) -> str:
-    """SQL for the squared weight of a word."""
-    return f"pow(ln((1 + {articles:d}L) / (1 + shiftright({code}, {_NUMBER_BITS}))) + 1, 2)"
+@dataclass(frozen=True)
+class _Block:
+    """Text i has the `words` and `weights` from `offsets[i]` up to `offsets[i + 1]`, by place in the `vocabulary`.
+
+    The `postings` are the places of all these entries by word, and then by falling `rests`: a little more than the
+    length of their text's vector from that word on.
+    """
+
+    ids: pa.Array
+    vocabulary: np.ndarray
+    offsets: np.ndarray
+    words: np.ndarray
+    weights: np.ndarray
+    postings: np.ndarray
+    rests: np.ndarray
+    groups: np.ndarray
+
+    @classmethod
+    def of(cls, row: pa.StructScalar) -> "_Block":
+        arrays = {name: np.frombuffer(row[name].as_buffer(), kind) for name, kind in _ARRAYS.items()}
+        return cls(row["ids"].values, **arrays)
+
+    def text_of_entry(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.ids)), np.diff(self.offsets))
+
+
+def _index(entries: pa.Table) -> pa.Table:
+    entries = entries.sort_by([("text", "ascending"), ("code", "ascending")])
+    texts, weights = whole(entries["text"]).dictionary_encode(), entries["weight"].to_numpy()
+    text = texts.indices.to_numpy()
+    offsets = np.append(0, np.cumsum(np.bincount(text)))
+    vocabulary, words = np.unique(entries["code"].to_numpy(), return_inverse=True)
+    weights = weights / np.sqrt(np.bincount(text, np.square(weights)))[text]
+    before = np.append(0, np.cumsum(np.square(weights)))
+    # The margin covers the rounding of these sums and of single precision.
+    rests = np.sqrt(before[offsets[1:]][text] - before[:-1] + 1e-5)
+    postings, groups = np.lexsort((-rests, words)), matrix(entries["groups"])[offsets[:-1]].T
+    block = _Block(texts.dictionary, vocabulary, offsets, words, weights, postings, rests[postings], groups)
+    arrays = {name: [getattr(block, name).astype(kind).tobytes()] for name, kind in _ARRAYS.items()}
+    ids = pa.ListArray.from_arrays([0, len(block.ids)], block.ids)
+    return pa.table({"block": entries["block"][:1], "ids": ids} | arrays)
+
+
+def _join_shelves(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Join every block of a tile to those of its other shelf, or of the same one if the `gap` is 0."""
+    tiles = defaultdict(list)
+    for batch in batches:
+        for tile, gap, shelf, row in zip(*(column.to_pylist() for column in batch.columns[:3]), batch["indexed"]):
+            tiles[tile, gap].append((shelf, _Block.of(row)))
+    for (_, gap), blocks in tiles.items():
+        for (our_shelf, one), (their_shelf, other) in combinations_with_replacement(blocks, 2):
+            if not gap or our_shelf != their_shelf:
+                yield from _join_blocks(one, other, least)
+
+
+def _join_blocks(one: _Block, other: _Block, least: float) -> Iterator[pa.RecordBatch]:
+    found, count = [], 0
+    for scored in _scored(one, other, least):
+        found.append(scored)
+        count += len(scored[0])
+        if count >= _WORDS_AT_ONCE:
+            yield _named(found, one, other)
+            found, count = [], 0
+    if count:
+        yield _named(found, one, other)
+
+
+def _named(found: list[tuple], one: _Block, other: _Block) -> pa.RecordBatch:
+    ours, theirs, cosines = map(np.concatenate, zip(*found))
+    return pa.record_batch({"one": one.ids.take(ours), "other": other.ids.take(theirs), "cosine": cosines})
+
+
+def _meetings(one: _Block, other: _Block, floor: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each entry of `one` as a word of `other`, and the range of postings with which its ceiling reaches `floor`."""
+    places = other.vocabulary.searchsorted(one.vocabulary)
+    places[other.vocabulary.take(places, mode="clip") != one.vocabulary] = len(other.vocabulary)
+    words, keys = places.take(one.words), 4.0 * other.words.take(other.postings) - other.rests
+    starts = keys.searchsorted(4.0 * np.arange(len(other.vocabulary) + 1) - 2).take(words)
+    stops = np.empty_like(starts)
+    stops[one.postings] = keys.searchsorted(4.0 * words.take(one.postings) - (floor / one.rests).clip(0, 2), "right")
+    return words, starts, stops
+
+
+def _scored(one: _Block, other: _Block, least: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """The texts of either block in each pair that could reach `least`, and its cosine, for a few texts at a time."""
+    floor, size, width = _JOINED_SHARE * least, len(other.ids), len(other.vocabulary) + 1
+    words, starts, stops = _meetings(one, other, floor)
+    holders, held_weights = other.text_of_entry().take(other.postings), other.weights.take(other.postings)
+    text, lengths = one.text_of_entry(), np.diff(other.offsets)
+    groups = zip(one.groups.reshape(-1, len(one.ids)), other.groups.reshape(-1, size))
+    groups = [(ours, theirs) for ours, theirs in groups if ours.any()]
+
+    # Both matrices have a row for each text at hand, and are all zeros again before the next ones.
+    sums, vectors = np.zeros(_TEXTS_AT_ONCE * size), np.zeros(_TEXTS_AT_ONCE * width)
+    loads = np.add.reduceat(stops - starts, one.offsets[:-1]).clip(_WORDS_AT_ONCE // _TEXTS_AT_ONCE)
+    for texts in portions(loads, _WORDS_AT_ONCE):
+        own = slice(one.offsets[texts.start], one.offsets[texts.stop])
+        lines = text[own] - texts.start
+        entry, posting = expand_ranges(starts[own], stops[own])
+        met = (lines * size).take(entry) + holders.take(posting)
+        np.add.at(sums, met, one.weights[own].take(entry) * held_weights.take(posting))
+        hopeful = np.sort(met[sums.take(met) >= least - floor])
+        sums[met] = 0
+        line, partner = np.divmod(hopeful[np.diff(hopeful, prepend=-1) > 0], size)
+        is_due = texts.start + line < partner if one is other else np.ones(len(line), bool)
+        for ours, theirs in groups:
+            is_due &= (ours[texts.start + line] != theirs[partner]) | (theirs[partner] == 0)
+        line, partner = line[is_due], partner[is_due]
+
+        filled = lines * width + words[own]
+        vectors[filled] = one.weights[own]
+        for some in portions(lengths[partner], _WORDS_AT_ONCE):
+            pair, entry = expand_ranges(other.offsets[partner[some]], other.offsets[partner[some] + 1])
+            products = vectors.take((line[some] * width).take(pair) + other.words.take(entry))
+            yield texts.start + line[some], partner[some], np.bincount(pair, products * other.weights.take(entry))
+        vectors[filled] = 0

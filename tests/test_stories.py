@@ -7,6 +7,7 @@ from datetime import datetime
 from itertools import combinations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from clickrank.operators import threshold_join
 from clickrank.operators.stories import chain_ends, threads
@@ -50,6 +51,24 @@ def test_every_pair_is_found_at_any_threshold_and_few_others_are_scored(frame, m
         vectors.pairs(0)
 
 
+@pytest.mark.parametrize("block_texts", [7, 8])
+def test_each_pair_is_met_in_one_wave_and_never_shuffled(frame, monkeypatch, capsys, block_texts):
+    monkeypatch.setattr(threshold_join, "_BLOCK_TEXTS", block_texts)
+    monkeypatch.setattr(threshold_join, "_SHELF_BLOCKS", 1, raising=False)
+    texts, write = word_sets(60), DataFrameWriter.parquet
+    rows = frame([(*text, 1) for text in enumerate(texts)], "text bigint, terms array<string>, copies bigint")
+    vectors = WordVectors.of(rows, len(texts))
+
+    def explained(writer: DataFrameWriter, *arguments, **options) -> None:
+        writer._df.explain()
+        above_shuffle, _, below = capsys.readouterr().out.partition("Exchange")
+        assert "MapInArrow" in above_shuffle and "Join" not in below and "MapInArrow" not in below
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    assert_rows(vectors.pairs(0.1), [(*pair, value) for pair, value in all_cosines(texts).items() if value >= 0.1])
+
+
 def test_threads_with_copies_ties_and_wordless_articles(frame):
     chance, texts = random.Random(1), word_sets(80)
     texts += [texts[3]] * 40 + [texts[9], [], [], ["x", "y"], ["x", "z"], ["x", "y", "z"], ["x", "y", "z"]]
