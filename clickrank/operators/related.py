@@ -1,11 +1,11 @@
 """Pairs of closely related articles across all topics, found without comparing every pair.
 
 Every text gets a weighted min-hash sketch: all of its words draw lots, the same in every text, and heavier words
-are likelier to win. Related texts nearly always have two winners in common and unrelated ones hardly ever do, so
-texts are matched on pairs of their winners and only the matches are scored.
+are likelier to win. Near copies agree on the winners in some band of their words. Where they are many, they form a
+crowd, which is scored by matrix products.
 
-A text that is r times as long as another needs only 1/√r times the share of its words to reach the same cosine, so
-against shorter texts its sketch is √r times as deep.
+All other pairs come from the threshold join, which scores only texts that share enough of their rare words. A pair
+is shuffled or stored only if it is related, and never with its texts.
 """
 
 import math
@@ -18,18 +18,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickrank.core.arrays import chunks, true_entries
-from clickrank.core.joins import lookup, stack
+from clickrank.core.joins import lookup
 from clickrank.core.scratch import materialize
 from clickrank.core.tiles import TileSize, Tiling
 from clickrank.core.word_index import WordIndex, number_words
 from clickrank.defaults import SCORE_DECIMALS
 from clickrank.operators.similarity import Wording
-from clickrank.session import spread, task_count
+from clickrank.operators.threshold_join import Candidates, WordVectors
+from clickrank.session import task_count
 
 THRESHOLD = 0.3
 
-# Texts of like length that share three tenths of their words have two of twenty winners in common 99 times in 100.
-SKETCH_WORDS = 20
+# The winners of a sketch, which are shared among its bands. Texts that differ in two words agree on one of three.
+SKETCH_WORDS, _BANDS = 20, 3
 # A word's chance grows with this power of its weight. Rare words are seldom shared by accident.
 _RARITY_BIAS = 6
 # A key with more texts than this is a crowd, whose pairs are never listed.
@@ -38,51 +39,33 @@ _LARGEST_BUCKET = 8
 _COPIES_PER_PART = 512
 
 
-def _keys(texts: DataFrame, threshold: float, sketch_words: int) -> DataFrame:
-    """`news_id, key` for every two words of a sketch, and for every word that could reach the threshold alone."""
-    # Shared words hold at least the threshold squared of a text's weight, however short the other text is.
-    deepest = math.ceil(sketch_words / threshold) if threshold > 0 else "size(terms)"
+def _keys(texts: DataFrame, sketch_words: int) -> DataFrame:
+    """`news_id, band, key` for the winners of every band that has enough words."""
+    winners = math.ceil(sketch_words / _BANDS)
     lot = f"-ln(xxhash64(term) / pow(2, 64) + 0.5D) / pow(weight, {_RARITY_BIAS})"
     drawn = f"sort_array(zip_with(terms, weights, (term, weight) -> struct({lot}, xxhash64(term) AS word)))"
-    sketches = texts.selectExpr("news_id", "size(terms) AS length", f"slice({drawn}, 1, {deepest}).word AS sketch")
-    lasts = spread(materialize(sketches)).selectExpr("*", "posexplode(sketch) AS (at, word)")
-    twos = lasts.selectExpr("news_id", "length", "at", "word", "explode(slice(sketch, 1, at)) AS other")
-    twos = twos.selectExpr("news_id", "length", "at", "xxhash64(least(word, other), greatest(word, other)) AS key")
-
-    leading = twos.where(f"at < {sketch_words:d}")
-    # The shorter text shares √r times as much of itself, so the two words come that much earlier in its sketch.
-    longest = F.expr(f"max(length * pow({sketch_words:d} / (at + 1), 2)) AS longest_partner")
-    wanted = leading.groupBy("key").agg(F.min("length").alias("shortest"), longest)
-    deeper = lookup(twos.where(f"at >= {sketch_words:d}"), wanted, "key")
-    deeper = deeper.where(f"at + 1 <= {sketch_words:d} * sqrt(length / shortest) AND length <= longest_partner")
-    heavy = f"filter(terms, (term, at) -> weights[at] >= {threshold - 10**-SCORE_DECIMALS}D)"
-    ones = texts.selectExpr("news_id", f"explode({heavy}) AS term").withColumn("key", F.xxhash64("term"))
-    return stack(keys.select("news_id", "key") for keys in (leading, deeper, ones))
-
-
-def candidates(texts: DataFrame, threshold: float, sketch_words: int) -> tuple[DataFrame, DataFrame]:
-    """What has to be scored: the pairs `a, b` of small buckets, and the members `cell, news_id` of crowds.
-
-    Near copies share nearly all of their keys. Crowds with the same first member are therefore merged, so that
-    such a group is scored a few times rather than once per key.
-    """
-    keys = materialize(_keys(texts, threshold, sketch_words))
-    buckets = keys.groupBy("key").agg(F.expr("count(*) AS size"), F.expr("min(news_id) AS cell")).where("size > 1")
-    members = materialize(lookup(keys, buckets, "key"))
-    few = members.where(f"size <= {_LARGEST_BUCKET}")
-    pairs = few.selectExpr("key", "news_id AS a").join(few.selectExpr("key", "news_id AS b"), "key").where("a < b")
-    crowds = members.where(f"size > {_LARGEST_BUCKET}").select("cell", "news_id")
-    return pairs.select("a", "b").distinct(), crowds.distinct()
+    sketches = texts.selectExpr("news_id", f"{drawn}.word AS words")
+    bands = sketches.selectExpr("*", f"explode(sequence(0, {_BANDS - 1})) AS band")
+    bands = bands.withColumn("words", F.expr(f"filter(words, word -> pmod(word, {_BANDS}) = band)"))
+    key = f"xxhash64(slice(words, 1, {winners})) AS key"
+    return bands.where(f"size(words) >= {winners}").selectExpr("news_id", "band", key)
+
 
+def candidates(texts: DataFrame, threshold: float, sketch_words: int) -> tuple[Candidates, DataFrame]:
+    """What has to be scored: the pairs that share no crowd, and the members `cell, news_id` of crowds.
 
-def _scored_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    for side in "ab":
-        own = texts.selectExpr(f"news_id AS {side}", f"terms AS {side}_terms", f"weights AS {side}_weights")
-        pairs = lookup(pairs, own.hint("merge"), side)
-    product = " * ".join(f"element_at({side}_weights, int(array_position({side}_terms, term)))" for side in "ab")
-    cosine = f"aggregate(array_intersect(a_terms, b_terms), 0D, (so_far, term) -> so_far + {product})"
-    scored = pairs.selectExpr("a", "b", f"round({cosine}, {SCORE_DECIMALS}) AS similarity")
-    return scored.where(F.col("similarity") >= threshold)
+    Near copies share most of their keys. Crowds with the same first member are therefore merged, so that such a
+    group is seldom scored once per key.
+    """
+    keys = materialize(_keys(texts, sketch_words))
+    buckets = keys.groupBy("band", "key").agg(F.expr("count(*) AS size"), F.expr("min(news_id) AS cell"))
+    members = materialize(lookup(keys, buckets.where(f"size > {_LARGEST_BUCKET}"), ["band", "key"]))
+    by_band = members.groupBy("news_id").agg(F.expr("map_from_entries(collect_list(struct(band, key))) AS keys"))
+    groups = f"transform(sequence(0, {_BANDS - 1}), band -> ifnull(keys[band], 0)) AS groups"
+    grouped = texts.join(by_band, "news_id", "left").selectExpr("news_id AS text", "terms", "weights", groups)
+    # Whatever the threshold, texts without a common word are not related.
+    pairs = WordVectors.of_weighted(materialize(grouped)).candidates(max(threshold, 10**-SCORE_DECIMALS))
+    return pairs, members.select("cell", "news_id").distinct()
 
 
 def _pairs_in_tile(queries: pa.Table, articles: pa.Table, threshold: float) -> pa.Table:
@@ -121,7 +104,7 @@ def _with_copies(pairs: DataFrame, texts: DataFrame, articles: DataFrame) -> Dat
 
 
 def related_pairs(vectors: Wording, threshold: float = THRESHOLD, sketch_words: int = SKETCH_WORDS) -> DataFrame:
-    """`news_id, similar_id, similarity` for nearly all pairs that reach `threshold`. A lower one needs more words.
+    """`news_id, similar_id, similarity` for the pairs that reach `threshold`. Fewer words make looser crowds.
 
     Every pair returned has its true cosine, and articles with equal words are always paired.
     """
@@ -131,5 +114,5 @@ def related_pairs(vectors: Wording, threshold: float = THRESHOLD, sketch_words:
         )
     )
     pairs, crowds = candidates(texts, threshold, sketch_words)
-    found = _scored_pairs(pairs, texts, threshold).union(_scored_crowds(crowds, texts, threshold, vectors.tile_size))
+    found = pairs.reaching(threshold).union(_scored_crowds(crowds, texts, threshold, vectors.tile_size))
     return _with_copies(found.groupBy("a", "b").agg(F.expr("max(similarity) AS similarity")), texts, vectors.articles)

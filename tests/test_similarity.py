@@ -2,9 +2,11 @@
 
 import json
 import math
+import random
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from clickrank.core import word_index
 from clickrank.core.tiles import TileSize
@@ -108,6 +110,28 @@ def test_excerpts_are_found_in_articles_ten_times_as_long(frame):
     assert related.related_pairs(vectors).count() >= 95
 
 
+def test_pairs_inside_and_outside_a_crowd_are_found_without_shuffling_texts_by_pair(frame, monkeypatch, capsys):
+    chance, write = random.Random(8), DataFrameWriter.parquet
+    texts = [set(chance.sample(range(400), 40)) for _ in range(60)]
+    texts += [texts[0] - {word} for word in sorted(texts[0])[:20]] + [set(sorted(texts[0])[:20]) | texts[1]]
+    rows = [(f"{at:02}", "t", sorted(map(str, own)), [len(own) ** -0.5] * len(own)) for at, own in enumerate(texts)]
+    articles = frame(rows, f"{TERMS}, weights array<double>")
+    vectors = replace(Wording.from_terms(articles.drop("weights"), SMALL_TILES), articles=articles)
+
+    def explained(writer: DataFrameWriter, *arguments, **options) -> None:
+        writer._df.explain()
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    cosines = [
+        (f"{a:02}", f"{b:02}", round(len(one & other) / math.sqrt(len(one) * len(other)), 9))
+        for b, other in enumerate(texts)
+        for a, one in enumerate(texts[:b])
+    ]
+    assert_rows(related.related_pairs(vectors), [pair for pair in cosines if pair[2] >= 0.3])
+    assert not any("[b#" in step and "terms#" in step for step in capsys.readouterr().out.splitlines())
+
+
 def test_a_crowd_of_near_copies_is_scored_in_a_few_cells(frame):
     shared = [f"word {number:02}" for number in range(60)]
     articles = [(f"{number:03}", "t", shared[:number] + shared[number + 1 :]) for number in range(60)]
