@@ -14,11 +14,14 @@ from clickrank.defaults import SEED
 from clickrank.operators import corpus
 from clickrank.operators.corpus import Vocabulary
 from clickrank.operators.profiles import Catalogue
+from clickrank.operators.topic_batches import fit_in_batches
 from clickrank.sources import tables
 
 # Every iteration gathers a topics-by-terms matrix from each partition, which has to be worth its work. With
 # this unit, there are about as many partitions as each has units of tokens.
 _TOKENS_PER_UNIT = 10_000
+# From this many tokens on, inferring many articles at once saves more than its Python tasks cost.
+_BATCHED_TOKENS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -84,6 +87,8 @@ class TopicModel:
             optimizer="online",
             optimizeDocConcentration=False,
         )
+        if counts.vocabulary.tokens >= _BATCHED_TOKENS:
+            return cls(settings, counts.vocabulary, fit_in_batches(estimator, counts.vectors, settings.partitions))
         return cls(settings, counts.vocabulary, estimator.fit(counts.laid_out(settings.partitions)))
 
     @classmethod

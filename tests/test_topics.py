@@ -6,9 +6,11 @@ from itertools import combinations
 from statistics import mean
 
 import pytest
+from pyspark.ml.clustering import LDA
 
 from clickrank.core import storage
 from clickrank.jobs.topics import compare_topic_counts
+from clickrank.operators import topics
 from clickrank.operators.topics import TermCounts, TopicModel, TopicSettings
 from clickrank.plans import inputs, text
 from clickrank.plans.text_sql import COUNT_VECTORS
@@ -86,6 +88,25 @@ def test_a_model_does_not_depend_on_the_cluster_and_keeps_its_settings(spark, th
     assert TopicModel.load(spark, str(tmp_path)).settings == settings
 
 
+def test_a_large_corpus_is_fitted_in_batches_as_well_as_article_by_article(spark, themed_dir, tmp_path, monkeypatch):
+    counts = TermCounts.of(inputs.corpus_articles(spark, themed_dir), load(spark, themed_dir, "stop_words"))
+    settings, fit, plain_iterations = TopicSettings(iterations=40, partitions=2), LDA._fit, []
+    plain = TopicModel.fit(counts, settings)
+
+    def recording(estimator: LDA, vectors):
+        plain_iterations.append(estimator.getMaxIter())
+        return fit(estimator, vectors)
+
+    monkeypatch.setattr(LDA, "_fit", recording)
+    monkeypatch.setattr(topics, "_BATCHED_TOKENS", counts.vocabulary.tokens, raising=False)
+    TopicModel.fit(counts, settings).save(spark, str(tmp_path))
+    batched = TopicModel.load(spark, str(tmp_path))
+    assert not any(plain_iterations) and batched.lda.getMaxIter() == 40
+    assert batched.quality(counts) == pytest.approx(plain.quality(counts), rel=0.03)
+    ours, theirs = (model.lda.topicsMatrix().toArray().sum(axis=1) for model in (batched, plain))
+    assert ours == pytest.approx(theirs, rel=0.2) and ours.sum() == pytest.approx(theirs.sum(), rel=0.04)
+
+
 def test_a_corpus_without_vocabulary_has_no_topics(spark, tmp_path):
     write_table(tmp_path, "news_corpus", [(1, "train", 1, "alone", 0), (2, "test", 2, None, 0)])
     write_table(tmp_path, "stop_words", [])
