@@ -11,7 +11,7 @@ import pytest
 
 from clickrank.core.ranking import explode_picks
 from clickrank.core.scratch import materialize
-from clickrank.core.tiles import TileSize
+from clickrank.core.tiles import TileSize, Tiling
 from clickrank.defaults import DAY, FRESH_WINDOW, SPLIT_TIME, UTC_OFFSET
 from clickrank.operators import ranked_search
 from clickrank.operators.features import FEATURES, with_nightly_features
@@ -147,6 +147,23 @@ def test_most_requests_visit_only_a_few_of_many_blocks(frame, monkeypatch):
     assert seen["blocks"] > 50 and seen["visits"] < 0.15 * seen["blocks"] * seen["requests"]
 
 
+def test_a_request_travels_once_more_however_many_blocks_it_needs(frame, monkeypatch):
+    chance, travelling = random.Random(7), []
+    articles = [(at, chance.randrange(-4 * DAY, 0), [chance.gauss(0, 1) for _ in range(8)]) for at in range(400)]
+    log = frame(numbered((user, 399 - user % 20, user) for user in range(50)), "read_log")
+    catalogue = Catalogue.from_store(frame(articles, "article_vectors"))
+
+    def counting(requests, *others):
+        travelling.append(requests.count())
+        return Tiling(requests, *others)
+
+    monkeypatch.setattr(ranked_search, "Tiling", counting)
+    indifferent = {"picks": Ranker(0.0, (0.0,) * 5)}
+    lists = rank_with_each(indifferent, log, mean_profiles(log, catalogue), catalogue, tile_size=TileSize(100, 10))
+    assert_rows(explode_picks(lists), [(user, user, at + 1, at, 0.5) for user in range(50) for at in range(5)])
+    assert travelling == [50, 50]
+
+
 def test_nightly_features_come_from_earlier_days_in_training_and_in_serving(frame):
     yesterday = [(1, 7, 0), (1, 8, 1), (2, 7, 2), (2, 9, 3), (3, 7, 4), (3, 8, 5), (4, 8, -DAY)]
     today = [(1, 7, DAY), (1, 8, DAY + 3600), (2, 8, DAY)]
