@@ -5,6 +5,7 @@ infers the topics of one article after another, and spends its time on tiny vect
 are padded into slabs once. Every iteration is one job, whose tasks add up the expected counts of their slabs.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from operator import add
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.linalg import DenseMatrix
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.core.arrays import expand_ranges, portions, whole
@@ -39,11 +40,7 @@ def fit_in_batches(estimator: LDA, vectors: DataFrame, partitions: int) -> Local
     start = estimator.fit(vectors, {estimator.maxIter: 0})
     weights = start.topicsMatrix().toArray()
 
-    part = F.expr(f"int(pmod(xxhash64(news_id), {partitions:d})) AS part")
-    rows = vectors.select(part, "news_id", F.unwrap_udt("features").alias("counts"))
-    rows = rows.selectExpr("part", "xxhash64(news_id) AS lot", "counts.indices", "counts.values")
-    parts = rows.where("size(indices) > 0").repartitionById(max(partitions, 2), "part").groupBy("part")
-    stored = materialize(parts.applyInArrow(_slabs, _SLABS))
+    stored = materialize(_in_parts(vectors, partitions).applyInArrow(_slabs, _SLABS))
     slabs = stored.repartition(spark.sparkContext.defaultParallelism).rdd.map(tuple)
     slabs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -60,6 +57,26 @@ def fit_in_batches(estimator: LDA, vectors: DataFrame, partitions: int) -> Local
     return _with_topics(spark, start.copy({start.maxIter: estimator.getMaxIter()}), weights)
 
 
+def likelihood_in_batches(model: LocalLDAModel, vectors: DataFrame, partitions: int) -> float:
+    """The bound that `model.logLikelihood` gives for default priors.
+
+    That method exponentiates the whole terms-by-topics matrix again for every article. Here an article costs only
+    as much as its own terms.
+    """
+    weights = model.topicsMatrix().toArray()
+    logs, seed = _expected_logs(weights.T).T, model.getSeed()
+    of_parts = _in_parts(vectors, partitions).applyInArrow(lambda part: _bound_of(part, logs, seed), "bound double")
+    return math.fsum(part.bound for part in of_parts.collect()) - _divergence(weights.T, 1 / model.getK())
+
+
+def _in_parts(vectors: DataFrame, partitions: int) -> GroupedData:
+    """`lot, indices, values` of the articles that have terms, in groups that do not depend on the cluster."""
+    part = F.expr(f"int(pmod(xxhash64(news_id), {partitions:d})) AS part")
+    rows = vectors.select(part, "news_id", F.unwrap_udt("features").alias("counts"))
+    rows = rows.selectExpr("part", "xxhash64(news_id) AS lot", "counts.indices", "counts.values")
+    return rows.where("size(indices) > 0").repartitionById(max(partitions, 2), "part").groupBy("part")
+
+
 def _with_topics(spark: SparkSession, model: LocalLDAModel, weights: np.ndarray) -> LocalLDAModel:
     """The model with another terms-by-topics matrix. It has no setter, so this goes by way of its saved form."""
     folder = new_folder(spark, "model")
@@ -99,7 +116,7 @@ def _expected_counts(slabs: Iterator[tuple], topics: np.ndarray, share: float, s
         is_drawn = chance.random(len(terms)) < share
         terms, counts = terms[is_drawn].astype(np.intp), counts[is_drawn]
         own = np.ascontiguousarray(topics.take(terms, axis=0).transpose(0, 2, 1))
-        shares = _settled(own, counts, chance.gamma(100, 0.01, own.shape[:2]).astype(np.float32))
+        shares = np.exp(_digamma(_settled(own, counts, chance)))
         ratios = _ratios(own, counts, shares)
         for topic in range(topics.shape[1]):
             used = np.bincount(terms.ravel(), (ratios * shares[:, topic, None]).ravel(), len(topics))
@@ -107,8 +124,35 @@ def _expected_counts(slabs: Iterator[tuple], topics: np.ndarray, share: float, s
     yield totals
 
 
-def _settled(own: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Each article's unscaled topic shares, given the topics of its `own` terms and topic `weights` to start from."""
+def _bound_of(articles: pa.Table, logs: np.ndarray, seed: int) -> pa.Table:
+    """The articles' part of the likelihood `bound`, given the expected `logs` of each term in each topic."""
+    highest = logs.max(axis=1)
+    topics, bound = np.exp(logs - highest[:, None]).astype(np.float32, order="C"), 0.0
+    for slab, width, terms, counts in zip(*_slabs(articles).to_pydict().values()):
+        terms, counts = np.frombuffer(terms, "<i4").reshape(-1, width), np.frombuffer(counts, "<f4").reshape(-1, width)
+        own = np.ascontiguousarray(topics.take(terms, axis=0).transpose(0, 2, 1))
+        weights = _settled(own, counts, np.random.default_rng([seed % 2**64, slab % 2**64])).astype(float)
+        of_terms = np.log(np.einsum("at,atw->aw", np.exp(_expected_logs(weights)), own)) + highest[terms]
+        bound += np.sum(counts * of_terms) - _divergence(weights, 1 / weights.shape[1])
+    return pa.table({"bound": [bound]})
+
+
+def _expected_logs(weights: np.ndarray) -> np.ndarray:
+    """The mean logarithm of each share under the Dirichlet distributions that have these rows as parameters."""
+    return _digamma(weights) - _digamma(weights.sum(axis=1, keepdims=True))
+
+
+def _divergence(weights: np.ndarray, prior: float) -> float:
+    """The Kullback-Leibler divergences of those distributions from the symmetric `prior`, added up."""
+    log_gamma = np.vectorize(math.lgamma, otypes=[float])
+    of_prior = math.lgamma(prior * weights.shape[1]) - weights.shape[1] * math.lgamma(prior)
+    of_weights = log_gamma(weights.sum(axis=1)) - log_gamma(weights).sum(axis=1)
+    return float(np.sum(of_weights - of_prior) + np.sum((weights - prior) * _expected_logs(weights)))
+
+
+def _settled(own: np.ndarray, counts: np.ndarray, chance: np.random.Generator) -> np.ndarray:
+    """Each article's topic weights, given the topics of its `own` terms, from a random start."""
+    weights = chance.gamma(100, 0.01, own.shape[:2]).astype(np.float32)
     settled, rows, updated = np.empty_like(weights), np.arange(len(weights)), weights
     prior, steps = 1 / weights.shape[1], 0
     evenly = np.full(weights.shape[1], prior, np.float32)
@@ -126,7 +170,7 @@ def _settled(own: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> np.nda
         if np.count_nonzero(is_moving) < 0.7 * len(rows):
             settled[rows] = updated
             rows, own, counts, weights, updated = (each[is_moving] for each in (rows, own, counts, weights, updated))
-    return np.exp(_digamma(settled))
+    return settled
 
 
 def _ratios(own: np.ndarray, counts: np.ndarray, shares: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ from clickrank.defaults import SEED
 from clickrank.operators import corpus
 from clickrank.operators.corpus import Vocabulary
 from clickrank.operators.profiles import Catalogue
-from clickrank.operators.topic_batches import fit_in_batches
+from clickrank.operators.topic_batches import fit_in_batches, likelihood_in_batches
 from clickrank.sources import tables
 
 # Every iteration gathers a topics-by-terms matrix from each partition, which has to be worth its work. With
@@ -136,7 +136,10 @@ class TopicModel:
             return {}
         if counts.vocabulary.terms != self.vocabulary.terms:
             raise ValueError("The model was fitted on another vocabulary; fit a new one in a folder of its own.")
-        log_likelihood = self.lda.logLikelihood(counts.laid_out(self.settings.partitions))
+        if counts.vocabulary.tokens >= _BATCHED_TOKENS:
+            log_likelihood = likelihood_in_batches(self.lda, counts.vectors, self.settings.partitions)
+        else:
+            log_likelihood = self.lda.logLikelihood(counts.laid_out(self.settings.partitions))
         return {
             "vocabulary_size": len(counts.vocabulary.terms),
             "tokens": counts.vocabulary.tokens,

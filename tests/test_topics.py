@@ -6,7 +6,7 @@ from itertools import combinations
 from statistics import mean
 
 import pytest
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LocalLDAModel
 
 from clickrank.core import storage
 from clickrank.jobs.topics import compare_topic_counts
@@ -107,6 +107,15 @@ def test_a_large_corpus_is_fitted_in_batches_as_well_as_article_by_article(spark
     assert ours == pytest.approx(theirs, rel=0.2) and ours.sum() == pytest.approx(theirs.sum(), rel=0.04)
 
 
+def test_a_large_corpus_gets_the_same_likelihood_in_batches(spark, medium_dir, monkeypatch):
+    counts = TermCounts.of(inputs.corpus_articles(spark, medium_dir), load(spark, medium_dir, "stop_words"))
+    model = TopicModel.fit(counts, TopicSettings(topics=6, iterations=10, partitions=3))
+    article_by_article = model.quality(counts)
+    monkeypatch.setattr(topics, "_BATCHED_TOKENS", counts.vocabulary.tokens)
+    monkeypatch.setattr(LocalLDAModel, "logLikelihood", lambda *_: pytest.fail("Articles were judged one by one."))
+    assert model.quality(counts) == pytest.approx(article_by_article, rel=2e-4)
+
+
 def test_a_corpus_without_vocabulary_has_no_topics(spark, tmp_path):
     write_table(tmp_path, "news_corpus", [(1, "train", 1, "alone", 0), (2, "test", 2, None, 0)])
     write_table(tmp_path, "stop_words", [])
