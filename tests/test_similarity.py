@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from clickrank.core import word_index
-from clickrank.core.tiles import TileSize
+from clickrank.core.tiles import TileSize, Tiling
 from clickrank.jobs import site as jobs
 from clickrank.operators import live, related, similarity
 from clickrank.operators.similarity import Wording
@@ -58,6 +58,22 @@ def test_closest_to_each_read(odd_dir, reads, wording, monkeypatch):
     assert_matches_sql(live.closest_to_each_read(reads, wording), odd_dir, site_sql.SIMILAR_TO_READ)
 
 
+def test_no_task_copies_much_of_the_topics_words_to_the_tiles(frame, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    chance, apply, copies = random.Random(5), Tiling.apply, []
+    articles = [(str(at), f"t{at % 60}", sorted(map(str, chance.sample(range(90), 6)))) for at in range(180)]
+    opened = [(user, *article[:2]) for user in range(150) for article in chance.sample(articles, 4)]
+
+    def counting(tiling, kernel, schema, topics):
+        copies.extend(topics.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect())
+        return apply(tiling, kernel, schema, topics)
+
+    monkeypatch.setattr(Tiling, "apply", counting)
+    wording = Wording.from_terms(frame(articles, TERMS), replace(SMALL_TILES, queries=300))
+    live.closest_to_each_read(frame(opened, "user_id bigint, news_id string, topic string"), wording)
+    assert max(task["count"] for task in copies) < 0.35 * sum(task["count"] for task in copies)
+
+
 def test_read_articles_can_be_left_out(frame):
     articles = [(name, "t", ["x", "y"]) for name in "abcdefg"] + [("h", "t", []), ("0", "other", ["x", "y"])]
     reads = frame([(1, "a", "t"), (2, "b", "t"), (2, "h", "t")], "user_id bigint, news_id string, topic string")
