@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.core.arrays import chunks, matrix
-from clickrank.core.joins import lookup
+from clickrank.core.joins import lookup, stack
 from clickrank.core.leaders import Leaders
 from clickrank.core.ranking import first_copies
 from clickrank.core.scratch import materialize
-from clickrank.core.tiles import TileSize, Tiling, merge_picks
+from clickrank.core.tiles import Kernel, TileSize, Tiling, merge_picks
 from clickrank.defaults import FRESH_WINDOW, SLATE_SIZE
 from clickrank.functions.vectors import has_direction
 from clickrank.operators.profiles import Catalogue, mean_profiles
@@ -38,7 +38,7 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
 
 
 def score_tile(queries: pa.Table, articles: pa.Table, k: int, window: int) -> pa.Table:
-    """The `k` best articles of a tile for each of its requests."""
+    """Add to each request of a tile its `k` best articles as `picks`."""
     queries = queries.sort_by("read_time")
     times, profiles = queries["read_time"].to_numpy(), unit_rows(matrix(queries["profile"]))
     by_time = np.argsort(articles["pub_time"].to_numpy())
@@ -63,7 +63,7 @@ def score_tile(queries: pa.Table, articles: pa.Table, k: int, window: int) -> pa
             row, column = rows[row], start + column
             cosines = np.einsum("ij,ij->i", profiles.take(row, axis=0), vectors.take(column, axis=0))
             leaders.offer_pairs(row, by_time[column], cosines - (times[row] - published[column]) / window)
-    return queries.select(REQUEST).append_column("picks", leaders.picks(articles["news_id"]))
+    return queries.append_column("picks", leaders.picks(articles["news_id"]))
 
 
 @dataclass(frozen=True)
@@ -86,30 +86,32 @@ class ContentSearch:
         counts = articles.groupBy(F.expr(f"floor(pub_time / {window})")).count()
         return cls(articles, counts.agg(F.max("count")).first()[0] or 0, k, window)
 
-    def best(self, queries: DataFrame, tile_size: TileSize = TILE_SIZE) -> DataFrame:
+    def best(self, queries: DataFrame, tile_size: TileSize = TILE_SIZE, score: Kernel = score_tile) -> DataFrame:
         """`user_id, read_time, picks` for those of the `scorable_requests` that have a positive score.
 
         Time is cut into bins that hold about half a tile of articles. A request first meets its own bin and
         the one before. If two bins do not span the window, it then visits those older bins that could still
-        beat its k-th score.
+        beat its k-th score. Only the requests that have such bins are shuffled again, and only their lists.
         """
         width = math.ceil(self.window / max(math.ceil(2 * self.busiest / tile_size.articles), 1))
         own_bin, article_bin = f"floor(read_time / {width})", f"floor(pub_time / {width})"
-        kernel = partial(score_tile, k=self.k, window=self.window)
+        kernel = partial(score, k=self.k, window=self.window)
 
         recent = self.articles.selectExpr("*", f"explode(array({article_bin}, {article_bin} + 1)) AS cell")
-        nearby = Tiling(queries.selectExpr("*", f"{own_bin} AS cell"), recent, REQUEST, tile_size)
-        lists = nearby.best(kernel, REQUEST, self.k)
+        placed = queries.selectExpr("*", f"{own_bin} AS cell")
+        lists = Tiling(placed, recent, REQUEST, tile_size).best(kernel, queries.columns, self.k)
         if width < self.window:
-            lists = materialize(lists)
+            unmet = lookup(placed, materialize(recent.select("cell").distinct()), "cell", "left_anti")
             to_beat = f"ifnull(get(picks, {self.k - 1}).score, 0)"
             oldest_bin = f"floor((read_time - (1 - {to_beat}) * {self.window} - 1) / {width})"
-            reach = queries.join(lists, REQUEST, "left").selectExpr(*queries.columns, f"{oldest_bin} AS oldest")
-            unsettled = materialize(reach.where(f"oldest < {own_bin} - 1"))
-            visits = unsettled.selectExpr(*queries.columns, f"explode(sequence(oldest, {own_bin} - 2)) AS cell")
+            if_unsettled = f"if({oldest_bin} < {own_bin} - 1, profile, NULL) AS profile"
+            lists = materialize(stack([lists, unmet]).selectExpr(*REQUEST, "picks", if_unsettled))
+            unsettled = lists.where("profile IS NOT NULL")
+            visits = unsettled.selectExpr(*queries.columns, f"explode(sequence({oldest_bin}, {own_bin} - 2)) AS cell")
             older = Tiling(visits, self.articles.selectExpr("*", f"{article_bin} AS cell"), REQUEST, tile_size)
-            lists = merge_picks(lists.unionByName(older.candidates(kernel, REQUEST)), self.k)
-        return lists.where("size(picks) > 0")
+            found = stack([unsettled, older.candidates(kernel, queries.columns)]).drop("profile")
+            lists = stack([lists.where("profile IS NULL"), merge_picks(found, self.k)])
+        return lists.where("size(picks) > 0").select(*REQUEST, "picks")
 
 
 def scorable_requests(profiled: DataFrame) -> DataFrame:
