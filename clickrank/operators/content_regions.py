@@ -7,10 +7,15 @@ The request visits only the regions whose limit beats the score, and there only
 
 An article that close would have to lie straight across the plane, and in several dimensions hardly any does.
 So the distance to the plane is stretched, which is the only approximation. Scores are always the true ones.
+
+A few requests are copied to their regions, which scores the fewest pairs. But the regions to visit grow with the
+catalogue. So once the copies would outnumber the fresh articles, requests travel by time as in the exact search,
+and make their visits inside the tile.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -30,6 +35,8 @@ from clickrank.operators.reads import REQUEST
 FIRST_REGIONS = 3
 
 _PAIRS_AT_ONCE = 2**16
+# In a tile, this newest share of the window is scored first, which mostly spares the rest.
+_NEWEST_SHARE = 1 / 16
 _VISITS = "user_id bigint, read_time bigint, profile array<double>, region int, reach double"
 
 
@@ -60,6 +67,10 @@ def approximate_fresh_articles(
         return f"floor({time} / {window}) * {len(centres)} + region"
 
     located = materialize(search.articles.withColumn("region", F.arrow_udf(nearest, "bigint")("vec")))
+    if FIRST_REGIONS * queries.count() > search.busiest:
+        kernel = partial(_search_tile, centres=centres, stretch=stretch)
+        return replace(search, articles=located).best(queries, TILE_SIZE, kernel)
+
     offers = located.selectExpr("*", f"explode(array({cell('pub_time')}, {cell('pub_time')} + {len(centres)})) AS cell")
 
     def lists_for(asking: DataFrame) -> DataFrame:
@@ -79,9 +90,7 @@ def _plan_visits(batches: Iterator[pa.RecordBatch], centres: np.ndarray, stretch
         profiles = unit_rows(matrix(pa.chunked_array([batch["profile"]])))
         for rows in chunks(len(profiles)):
             cosines = profiles[rows] @ centres.T
-            is_first = np.zeros(cosines.shape, bool)
-            for _ in range(FIRST_REGIONS):
-                is_first[np.arange(len(rows)), np.where(is_first, -np.inf, cosines.round(9)).argmax(axis=1)] = True
+            is_first = _is_first(cosines)
             if "to_beat" in batch.schema.names:
                 ceilings = np.where(is_first, 0, _likely_ceilings(cosines, centres, stretch))
                 reach = ceilings - batch["to_beat"].to_numpy()[rows, None]
@@ -93,6 +102,14 @@ def _plan_visits(batches: Iterator[pa.RecordBatch], centres: np.ndarray, stretch
             yield visits.append_column("reach", pa.array(reach[row, region]))
 
 
+def _is_first(cosines: np.ndarray) -> np.ndarray:
+    """For requests with these cosines to the centres, whether each region is among the nearest."""
+    left = cosines.round(9)
+    for _ in range(FIRST_REGIONS):
+        left[np.arange(len(left)), left.argmax(axis=1)] = -np.inf
+    return left == -np.inf
+
+
 def _likely_ceilings(cosines: np.ndarray, centres: np.ndarray, stretch: float) -> np.ndarray:
     """For requests with these cosines to the centres, the highest cosine to be expected in each region."""
     apart = np.sqrt(np.maximum(2 - 2 * centres[cosines.argmax(axis=1)] @ centres.T, 1e-12))
@@ -114,3 +131,38 @@ def _score_visits(visits: pa.Table, articles: pa.Table, k: int, window: int) ->
         scores = np.einsum("ij,ij->i", profiles[row], vectors[column]) - (times[row] - published[column]) / window
         leaders.offer_pairs(part.start + line, by_time[column], scores)
     return visits.select(REQUEST).take(by_length).append_column("picks", leaders.picks(articles["news_id"]))
+
+
+def _search_tile(
+    queries: pa.Table, articles: pa.Table, centres: np.ndarray, stretch: float, k: int, window: int
+) -> pa.Table:
+    """Add `picks` to each request of a tile, from all its visits to the regions of the tile's articles."""
+    times, profiles = queries["read_time"].to_numpy(), unit_rows(matrix(queries["profile"]))
+    order = np.lexsort((articles["pub_time"].to_numpy(), articles["region"].to_numpy()))
+    published, vectors = articles["pub_time"].to_numpy()[order], unit_rows(matrix(articles["vec"]))[order]
+    # The regions lie end to end on one axis of time, so that a visit is a range of it.
+    earliest, span = published.min(), np.ptp(published) + 1
+    axis = articles["region"].to_numpy()[order] * span + (published - earliest)
+    leaders, newest = Leaders(np.full(len(times), k), above=0), math.ceil(_NEWEST_SHARE * window)
+
+    def visit(row: np.ndarray, region: np.ndarray, older_than: int, up_to_age: np.ndarray | int) -> None:
+        starts, stops = (
+            np.searchsorted(axis, region * span + (times[row] - earliest - age).clip(0, span))
+            for age in (np.ceil(np.maximum(up_to_age, older_than)).astype(np.int64), older_than)
+        )
+        for part in portions(stops - starts, _PAIRS_AT_ONCE):
+            line, column = expand_ranges(starts[part], stops[part])
+            asking = row[part][line]
+            cosines = np.einsum("ij,ij->i", profiles.take(asking, axis=0), vectors.take(column, axis=0))
+            leaders.offer_pairs(asking, order[column], cosines - (times[asking] - published[column]) / window)
+
+    for rows in chunks(len(times)):
+        to_centres = profiles[rows] @ centres.T
+        is_first = _is_first(to_centres)
+        row, region = true_entries(is_first)
+        visit(rows[row], region, 0, newest)
+        visit(rows[row], region, newest, (1 - leaders.bar(rows))[row] * window)
+        reach = np.where(is_first, 0, _likely_ceilings(to_centres, centres, stretch)) - leaders.bar(rows)[:, None]
+        row, region = true_entries(reach > 0)
+        visit(rows[row], region, 0, reach[row, region] * window)
+    return queries.append_column("picks", leaders.picks(articles["news_id"]))
