@@ -23,6 +23,7 @@ from clickrank.operators.sampling import draw_negatives
 from clickrank.plans import preparation, ranking
 from tests.comparing import assert_rows, random_hit_rate, report_of, rows_of
 from tests.odd_tables import numbered, stored_rows, write_table
+from tests.shuffles import shuffled_columns
 
 
 class Statistics:
@@ -164,6 +165,17 @@ def test_a_request_travels_once_more_however_many_blocks_it_needs(frame, monkeyp
     assert travelling == [50, 50]
 
 
+def test_requests_and_candidates_carry_their_vectors_only_to_the_tiles(frame):
+    chance = random.Random(8)
+    articles = [(at, chance.randrange(-4 * DAY, 0), [chance.gauss(0, 1) for _ in range(8)]) for at in range(60)]
+    log = frame(numbered((at % 20, at % 7, at) for at in range(50)), "read_log")
+    catalogue = Catalogue.from_store(frame(articles, "article_vectors"))
+    search = partial(rank_with_each, {"picks": STARTER_RANKER}, log, mean_profiles(log, catalogue), catalogue)
+    shuffles = shuffled_columns(partial(search, tile_size=TileSize(100, 30)))
+    wide = [columns for columns in shuffles if columns & {"profile", "vec"} and columns & {"read_time", "read_day"}]
+    assert len(wide) == 2 and all("_tile" in columns for columns in wide)
+
+
 def test_nightly_features_come_from_earlier_days_in_training_and_in_serving(frame):
     yesterday = [(1, 7, 0), (1, 8, 1), (2, 7, 2), (2, 9, 3), (3, 7, 4), (3, 8, 5), (4, 8, -DAY)]
     today = [(1, 7, DAY), (1, 8, DAY + 3600), (2, 8, DAY)]
