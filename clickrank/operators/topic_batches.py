@@ -29,6 +29,8 @@ _TOLERANCE = 1e-3
 # For so many steps, weights that keep their direction also repeat their last move, which saves most steps.
 # The few articles left take plain steps in double precision, which are sure to settle.
 _FAST_STEPS = 600
+# Single precision blurs the weights of a long article by more than the tolerance, so it serves for so many steps only.
+_SINGLE_STEPS = 16
 # Expected counts are added as whole numbers of this unit, so that the order of tasks cannot change a model.
 _UNIT = 2.0**-20
 
@@ -165,7 +167,9 @@ def _settled(own: np.ndarray, counts: np.ndarray, chance: np.random.Generator) -
             goes_on = is_moving & ((change * move) @ evenly > 0) & (steps > 1)
             weights = np.maximum(updated + move * goes_on[:, None], prior)
         else:
-            weights, own = updated.astype(float), own.astype(float, copy=False)
+            weights = updated
+        if steps == _FAST_STEPS or steps == _SINGLE_STEPS and np.spacing(updated.max()) > _TOLERANCE / 32:
+            weights, own = weights.astype(float), own.astype(float, copy=False)
         # Settled articles go along until there are enough of them to be worth a copy of the others.
         if np.count_nonzero(is_moving) < 0.7 * len(rows):
             settled[rows] = updated
