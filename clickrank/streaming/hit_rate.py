@@ -1,9 +1,9 @@
 """The live hit rate: a join of the stream of reads with the stream of recommendations that were open to them.
 
-Time is cut into slots as long as a recommendation stays open. A read is then reached by the first recommendation of
-its own slot or by the last of the slot before, if by any. So both streams are aggregated before they are joined:
-recommendations to one interval per key and slot, and reads to one row per key and second. Every read meets at most
-one row, and a user with a third of all traffic adds no more to the join than the seconds of a slot.
+Time is cut into slots as long as a recommendation stays open, so a read can only be reached from its own slot or the
+one before. A row of a stream's state costs far more than the event in it. So the events of a slot are dealt to lanes
+by their key, and each stream keeps one row per slot and lane. Once the two rows have met, one pass in order of key
+and time shows every read the last recommendation before it. More traffic makes the rows longer, not more numerous.
 
 Both streams have a watermark. Spark follows the slower one, and forgets a slot as soon as that has passed it.
 """
@@ -23,6 +23,7 @@ from clickrank.sources.incremental import AppendTable
 from clickrank.streaming.runner import run_stream, source_options
 
 OPEN_SECONDS = 1800
+LANES = 32
 
 _EVENT = "user_id bigint, news_id bigint, read_time bigint"
 _DAYS = "read_day date, day_reads bigint, evaluated bigint, hits bigint, hit_rate double"
@@ -43,6 +44,7 @@ def stream_live_hit_rate(
     recommendations_form: Form = "plain",
     open_seconds: int = OPEN_SECONDS,
     lateness_seconds: int = 600,
+    lanes: int = LANES,
     ended: bool = False,
     files_per_batch: int | None = None,
     follow: bool = False,
@@ -52,11 +54,14 @@ def stream_live_hit_rate(
     A read is evaluated if its user was recommended anything in the `open_seconds` up to it, and a hit if that
     includes its article. A row may come `lateness_seconds` after a later one of its stream; beyond that it may be
     dropped. Incomplete rows and times outside the calendar are ignored. With `ended`, nothing more will come, so
-    the last days are published too once the inboxes are drained.
+    the last days are published too once the inboxes are drained. The events of one `open_seconds` are shared among
+    `lanes` rows of state, so choose more for over some ten million events in that time.
     """
     if open_seconds < 1 or DAY % open_seconds:
         raise ValueError("The time for which a recommendation stays open must divide a day.")
-    storage.claim(spark, f"{output}/run", {"open_seconds": open_seconds})
+    if lanes < 1:
+        raise ValueError("There must be at least one lane.")
+    storage.claim(spark, f"{output}/run", {"open_seconds": open_seconds, "lanes": lanes})
     published, end = AppendTable(spark, f"{output}/day_hits", _DAYS), AppendTable(spark, f"{output}/end", _EVENT)
     storage.make_folder(spark, end.path)
 
@@ -67,7 +72,7 @@ def stream_live_hit_rate(
         offers = files.RECOMMENDATIONS.stream(spark, recommendations_inbox, recommendations_form, **options).dropna()
         is_dated = F.col("read_time").between(_CALENDAR[0], _CALENDAR[-1])
         reads, offers = (rows.where(is_dated).select(*READ_COLUMNS).union(ending) for rows in (reads, offers))
-        days = daily_hits(reads, offers, open_seconds, lateness_seconds)
+        days = daily_hits(reads, offers, open_seconds, lateness_seconds, lanes)
         run_stream(days, lambda rows, batch: published.write(batch, rows), output, follow)
 
     drain()
@@ -79,29 +84,41 @@ def stream_live_hit_rate(
     return finish(published.read(), output, batches=published.next_batch())
 
 
-def daily_hits(reads: DataFrame, offers: DataFrame, open_seconds: int, lateness_seconds: int) -> DataFrame:
+def _figures(events: str, open_seconds: int) -> str:
+    """SQL for the `day_reads, evaluated, hits` of an array of events, in which offers precede reads of their second."""
+    same_key = " AND ".join(f"so_far.offer.{name} = one.{name}" for name in _KEY)
+    is_reached = f"{same_key} AND one.read_time - so_far.offer.read_time <= {open_seconds:d}"
+    start = f"struct(get({events}, -1) AS offer, 0L AS day_reads, 0L AS evaluated, 0L AS hits)"
+    further = (
+        "struct(if(one.is_read, so_far.offer, one) AS offer, "
+        "so_far.day_reads + if(one.is_read AND NOT one.is_of_article, 1, 0) AS day_reads, "
+        f"so_far.evaluated + if(one.is_read AND NOT one.is_of_article AND {is_reached}, 1, 0) AS evaluated, "
+        f"so_far.hits + if(one.is_read AND one.is_of_article AND {is_reached}, 1, 0) AS hits)"
+    )
+    return f"aggregate(sort_array({events}), {start}, (so_far, one) -> {further})"
+
+
+def daily_hits(
+    reads: DataFrame, offers: DataFrame, open_seconds: int, lateness_seconds: int, lanes: int = LANES
+) -> DataFrame:
     """Each day's figures, from two streams or two tables of `user_id, news_id, read_time`."""
 
-    def slots(events: DataFrame, time: str, delay: int, *columns: str):
+    def slots(events: DataFrame, time: str, delay: int):
         # Every event is filed twice: under its user, and under its user and article.
         filed = events.selectExpr("*", "stack(2, false, 0L, true, news_id) AS (is_of_article, article)")
-        timed = filed.selectExpr("*", f"timestamp_seconds({time} + {_SECONDS_MOVED}) AS event_time")
+        lane = f"pmod(xxhash64({', '.join(_KEY)}), {lanes:d}) AS lane"
+        timed = filed.selectExpr("*", lane, f"timestamp_seconds({time} + {_SECONDS_MOVED}) AS event_time")
         slot = F.window("event_time", f"{open_seconds:d} seconds")
-        return timed.withWatermark("event_time", f"{delay:d} seconds").groupBy(slot, *_KEY, *columns)
+        return timed.withWatermark("event_time", f"{delay:d} seconds").groupBy(slot, "lane")
 
-    asked = slots(reads, "read_time", lateness_seconds, "read_time").count()
+    read, offer = (F.struct(*_KEY, "read_time", F.lit(is_read).alias("is_read")) for is_read in (True, False))
+    asked = slots(reads, "read_time", lateness_seconds).agg(F.collect_list(read).alias("reads"))
     both_ends = offers.selectExpr("*", f"explode(array(read_time, read_time + {open_seconds:d})) AS edge")
-    intervals = slots(both_ends, "edge", lateness_seconds + open_seconds).agg(
-        F.expr("min(if(edge = read_time, edge, NULL)) AS open_from"),
-        F.expr("max(if(edge > read_time, edge, NULL)) AS open_until"),
-    )
-    is_reached = "read_time >= open_from OR read_time <= open_until"
-    met = asked.join(intervals, ["window", *_KEY], "left")
-    met = met.selectExpr("window", "is_of_article", "count", f"if({is_reached}, count, 0) AS reached")
+    offered = slots(both_ends, "edge", lateness_seconds + open_seconds).agg(F.collect_set(offer).alias("offers"))
+    figures = _figures("concat(reads, ifnull(offers, array()))", open_seconds)
+    met = asked.join(offered, ["window", "lane"], "left").selectExpr("window", f"inline(array({figures}))")
     days = met.groupBy(F.window(F.window_time("window"), "1 day")).agg(
-        F.expr("sum(if(is_of_article, 0, count)) AS day_reads"),
-        F.expr("sum(if(is_of_article, 0, reached)) AS evaluated"),
-        F.expr("sum(if(is_of_article, reached, 0)) AS hits"),
+        *(F.sum(name).alias(name) for name in ("day_reads", "evaluated", "hits"))
     )
     read_day = f"date_from_unix_date(int(unix_seconds(window.start) div {DAY} - {_DAYS_MOVED})) AS read_day"
     return days.selectExpr(read_day, "day_reads", "evaluated", "hits", "try_divide(hits, evaluated) AS hit_rate")

@@ -66,3 +66,20 @@ def test_days_wait_for_the_slower_stream_and_the_state_shrinks(spark, tmp_path,
         job()
     assert_rows(job(ended=True).rows, brute_force(reads, offers))
     assert held_before > 500 and held() < 10
+
+
+def test_the_rows_of_state_do_not_grow_with_the_traffic(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 1)
+    reads, offers = ([(user, user % kinds, user * kinds % 1800) for user in range(600)] for kinds in (7, 3))
+    for name in ("reads", "offers"):
+        (tmp_path / name).mkdir()
+    dump, served = Inbox(tmp_path / "reads"), Inbox(tmp_path / "offers")
+    inboxes = {"dump_inbox": str(dump.folder), "recommendations_inbox": str(served.folder)}
+    job = partial(stream_live_hit_rate, spark, **inboxes, output=str(dump.output))
+    dump.add([(*read, "title", "text", "date") for read in reads * 2], separator="\t")
+    served.add([(user, time, article) for user, article, time in offers])
+
+    assert job().rows.isEmpty()
+    states = spark.read.format("statestore").option("path", str(dump.output / "checkpoint"))
+    assert 0 < sum(states.load(operatorId=number).count() for number in (2, 3)) < 100
+    assert_rows(job(ended=True).rows, brute_force(reads * 2, offers))
