@@ -86,13 +86,18 @@ class ContentSearch:
         counts = articles.groupBy(F.expr(f"floor(pub_time / {window})")).count()
         return cls(articles, counts.agg(F.max("count")).first()[0] or 0, k, window)
 
-    def best(self, queries: DataFrame, tile_size: TileSize = TILE_SIZE, score: Kernel = score_tile) -> DataFrame:
+    def best(
+        self, queries: DataFrame, tile_size: TileSize = TILE_SIZE, score: Kernel = score_tile, ids_only: bool = False
+    ) -> DataFrame:
         """`user_id, read_time, picks` for those of the `scorable_requests` that have a positive score.
 
         Time is cut into bins that hold about half a tile of articles. A request first meets its own bin and
         the one before. If two bins do not span the window, it then visits those older bins that could still
         beat its k-th score. Only the requests that have such bins are shuffled again, and only their lists.
+
+        With `ids_only`, the lists are `news_ids`. Scores are most of a list, and are then not stored once it is final.
         """
+        listed, name = ("picks.news_id AS news_ids", "news_ids") if ids_only else ("picks", "picks")
         width = math.ceil(self.window / max(math.ceil(2 * self.busiest / tile_size.articles), 1))
         own_bin, article_bin = f"floor(read_time / {width})", f"floor(pub_time / {width})"
         kernel = partial(score, k=self.k, window=self.window)
@@ -104,14 +109,16 @@ class ContentSearch:
             unmet = lookup(placed, materialize(recent.select("cell").distinct()), "cell", "left_anti")
             to_beat = f"ifnull(get(picks, {self.k - 1}).score, 0)"
             oldest_bin = f"floor((read_time - (1 - {to_beat}) * {self.window} - 1) / {width})"
-            if_unsettled = f"if({oldest_bin} < {own_bin} - 1, profile, NULL) AS profile"
-            lists = materialize(stack([lists, unmet]).selectExpr(*REQUEST, "picks", if_unsettled))
-            unsettled = lists.where("profile IS NOT NULL")
+            if_unsettled = f"if({oldest_bin} < {own_bin} - 1, struct(picks, profile), NULL) AS unsettled"
+            lists = materialize(stack([lists, unmet]).selectExpr(*REQUEST, listed, if_unsettled))
+            unsettled = lists.where("unsettled IS NOT NULL").select(*REQUEST, "unsettled.*")
             visits = unsettled.selectExpr(*queries.columns, f"explode(sequence({oldest_bin}, {own_bin} - 2)) AS cell")
             older = Tiling(visits, self.articles.selectExpr("*", f"{article_bin} AS cell"), REQUEST, tile_size)
             found = stack([unsettled, older.candidates(kernel, queries.columns)]).drop("profile")
-            lists = stack([lists.where("profile IS NULL"), merge_picks(found, self.k)])
-        return lists.where("size(picks) > 0").select(*REQUEST, "picks")
+            lists = stack([lists.where("unsettled IS NULL"), merge_picks(found, self.k).selectExpr(*REQUEST, listed)])
+        else:
+            lists = lists.selectExpr(*REQUEST, listed)
+        return lists.where(F.size(name) > 0).select(*REQUEST, name)
 
 
 def scorable_requests(profiled: DataFrame) -> DataFrame:
@@ -129,11 +136,11 @@ def prepare(profiled: DataFrame, catalogue: Catalogue, k: int, window: int) -> t
 
 
 def best_fresh_articles(
-    profiled: DataFrame, catalogue: Catalogue, k: int = SLATE_SIZE, window: int = FRESH_WINDOW
+    profiled: DataFrame, catalogue: Catalogue, k: int = SLATE_SIZE, window: int = FRESH_WINDOW, ids_only: bool = False
 ) -> DataFrame:
-    """`user_id, read_time, picks`: up to `k` positive scores for each request with a `profile`."""
+    """`user_id, read_time, picks`, or only `news_ids`: up to `k` positive scores per request with a `profile`."""
     queries, search = prepare(profiled, catalogue, k, window)
-    return search.best(queries)
+    return search.best(queries, ids_only=ids_only)
 
 
 def profiled_requests(train: DataFrame, test: DataFrame, catalogue: Catalogue) -> DataFrame:

@@ -42,8 +42,8 @@ def sweep(rows: DataFrame, setting: str, measures: Mapping[int | str, Mapping[st
 
 
 def as_id_lists(lists: DataFrame) -> DataFrame:
-    """Replace scored `picks` by their `news_ids`."""
-    return lists.selectExpr("* EXCEPT (picks)", "picks.news_id AS news_ids")
+    """Replace scored `picks` by their `news_ids`, unless that has been done."""
+    return lists.selectExpr("* EXCEPT (picks)", "picks.news_id AS news_ids") if "picks" in lists.columns else lists
 
 
 def hit_rate(reads: DataFrame, lists: DataFrame, by: Sequence[Column] = (), on: Sequence[str] = REQUEST) -> DataFrame:

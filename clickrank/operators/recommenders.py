@@ -27,10 +27,10 @@ class Period:
     catalogue: Catalogue
 
 
-def by_content(train: Period, test: Period, k: int = SLATE_SIZE) -> DataFrame:
-    """`user_id, read_time, picks`: fresh articles that resemble what the user read in the train period."""
+def by_content(train: Period, test: Period, k: int = SLATE_SIZE, ids_only: bool = False) -> DataFrame:
+    """`user_id, read_time, picks`, or only `news_ids`: fresh articles like what the user read in the train period."""
     profiled = content.profiled_requests(train.reads, test.reads, train.catalogue)
-    return content.best_fresh_articles(profiled, test.catalogue, k)
+    return content.best_fresh_articles(profiled, test.catalogue, k, ids_only=ids_only)
 
 
 def blended(train: Period, test: Period, size: int = SLATE_SIZE, hot_slots: int = HOT_SLOTS) -> DataFrame:

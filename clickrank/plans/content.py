@@ -94,7 +94,8 @@ def slate_mix_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_length_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How hit rate and catalogue coverage grow with the length of the content list, from 1 to 20."""
     train, test = inputs.periods(spark, data_dir, store_test=True)
-    return evaluation.list_lengths(test.reads, recommenders.by_content(train, test, LONGEST_LIST), LONGEST_LIST)
+    lists = recommenders.by_content(train, test, LONGEST_LIST, ids_only=True)
+    return evaluation.list_lengths(test.reads, lists, LONGEST_LIST)
 
 
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
