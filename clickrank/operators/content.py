@@ -28,7 +28,7 @@ from clickrank.session import run_together
 
 TILE_SIZE = TileSize(queries=65_536, articles=65_536)
 
-_ARTICLES_PER_STEP = 1024
+_ARTICLES_PER_STEP, _REQUESTS_AT_ONCE = 256, 1024
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -49,20 +49,27 @@ def score_tile(queries: pa.Table, articles: pa.Table, k: int, window: int) -> pa
     offering = np.column_stack([vectors, (published - times[0]) / window, np.ones(len(vectors))]).astype(np.float32)
     error = 32 * asking.shape[1] * float(np.finfo(np.float32).eps)
 
-    leaders = Leaders(np.full(len(times), k), above=0)
-    for rows in chunks(len(times)):
-        for stop in range(np.searchsorted(published, times[rows[-1]]), 0, -_ARTICLES_PER_STEP):
-            rows = rows[1 - (times[rows] - published[stop - 1]) / window > leaders.bar(rows)]
-            if not len(rows):
-                break
-            start = max(stop - _ARTICLES_PER_STEP, 0)
+    leaders, bars = Leaders(np.full(len(times), k), above=0), np.zeros(len(times))
+    # All requests go back together, so the few that have far to go share their steps.
+    searching, waiting = np.empty(0, np.intp), len(times)
+    for stop in range(np.searchsorted(published, times[-1]), 0, -_ARTICLES_PER_STEP):
+        start = max(stop - _ARTICLES_PER_STEP, 0)
+        first = np.searchsorted(times, published[start], "right")
+        searching, waiting = np.append(np.arange(first, waiting), searching), first
+        searching = searching[1 - (times[searching] - published[stop - 1]) / window > bars[searching]]
+        for rows in map(searching.take, chunks(len(searching), _REQUESTS_AT_ONCE)):
             estimates = asking[rows] @ offering[start:stop].T
-            out_for_all = np.searchsorted(published[start:stop], times[rows[0]])
-            estimates[:, out_for_all:][published[start + out_for_all : stop] >= times[rows, None]] = -np.inf
-            row, column = leaders.contenders(rows, estimates, error)
+            early = times[rows[: np.searchsorted(times[rows], published[stop - 1], "right")]]
+            estimates[: len(early)][published[start:stop] >= early[:, None]] = -np.inf
+            has_chance = estimates.max(axis=1) > bars[rows] - error
+            if not has_chance.any():
+                continue
+            rows = rows[has_chance]
+            row, column = leaders.contenders(rows, estimates[has_chance], error)
             row, column = rows[row], start + column
             cosines = np.einsum("ij,ij->i", profiles.take(row, axis=0), vectors.take(column, axis=0))
             leaders.offer_pairs(row, by_time[column], cosines - (times[row] - published[column]) / window)
+            bars[rows] = leaders.bar(rows)
     return queries.append_column("picks", leaders.picks(articles["news_id"]))
 
 

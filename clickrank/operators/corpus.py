@@ -1,21 +1,28 @@
 """The corpus of segmented articles (`line_no, side, news_id, words, pub_time`) and its vocabulary."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.ml.feature import CountVectorizerModel
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
+from clickrank.core.arrays import portions, positions_in
 from clickrank.core.ranking import first_per
-from clickrank.functions.text import split_words
 
 SIDES = ("train", "test")
 
 VOCABULARY_SIZE = 10_000
 MIN_ARTICLES_PER_TERM = 5
 
+# A capital outside ASCII, or a character so new that it may be one. Common ideographs are ruled out first, for speed.
+_MAY_HAVE_OTHER_CASE = r"[[^\x00-\x7F\x{4E00}-\x{9FFF}]&&[\p{IsUppercase}\p{Lt}\p{Cn}]]"
+_TEXT_BYTES_AT_ONCE = 2**22
+
 
 def articles(corpus: DataFrame) -> DataFrame:
     """One row per side and article. Where an id comes twice, the first line counts."""
@@ -27,19 +34,55 @@ def on_side(rows: DataFrame, side: str) -> DataFrame:
     return rows.where(F.col("side") == side)
 
 
-def _terms() -> Column:
-    return split_words(F.lower("words")).alias("terms")
+def _text() -> Column:
+    """The `words`, with no capitals left but ASCII ones. Unicode's case rules are slow, so most texts skip them."""
+    words = F.coalesce("words", F.lit(""))
+    return F.when(words.rlike(_MAY_HAVE_OTHER_CASE), F.lower(words)).otherwise(words).alias("text")
+
+
+def _runs(texts: pa.Array) -> Iterator[pa.Array]:
+    return (texts[run] for run in portions(pc.binary_length(texts).to_numpy(), _TEXT_BYTES_AT_ONCE))
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Every lower-cased word between ASCII white space, as (number of the text, word)."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    owners, words = np.repeat(np.arange(len(texts)), lists.value_lengths().to_numpy()), lists.flatten()
+    is_word = pc.binary_length(words).to_numpy() > 0
+    return owners[is_word], words.filter(is_word)
+
+
+def _partial_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sides = batch["side"].dictionary_encode(null_encoding="encode")
+        for number, side in enumerate(sides.dictionary):
+            for texts in _runs(batch["text"].filter(pc.equal(sides.indices, number))):
+                owners, words = _tokens(texts)
+                encoded = words.dictionary_encode()
+                terms = encoded.indices.to_numpy().astype(np.int64)
+                uses, _ = np.unique(terms * len(texts) + owners, return_counts=True)
+                keys = {"side": pa.repeat(side, len(encoded.dictionary)), "term": encoded.dictionary}
+                counts = {"occurrences": np.bincount(terms), "articles": np.bincount(uses // len(texts))}
+                yield pa.record_batch(keys | counts)
+
+
+def _count_vectors(texts: pa.Array, vocabulary: pa.Array) -> pa.Array:
+    """Each text's term counts, as the fields of a sparse vector."""
+    owners, words = _tokens(texts)
+    terms, size = positions_in(words, vocabulary), len(vocabulary)
+    uses, counts = np.unique((owners * size + terms)[terms >= 0], return_counts=True)
+    bounds = uses.searchsorted(np.arange(len(texts) + 1) * size).astype(np.int32)
+    kind_and_size = np.zeros(len(texts), np.int8), np.full(len(texts), size, np.int32)
+    entries = (pa.ListArray.from_arrays(bounds, own) for own in ((uses % size).astype(np.int32), counts.astype(float)))
+    fields = VectorUDT.sqlType()
+    return pa.StructArray.from_arrays([*kind_and_size, *entries], fields.names).cast(to_arrow_type(fields))
 
 
 def term_statistics(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
     """`side, term, occurrences, articles` for every lower-cased word of the articles that is not a stop word."""
-    # Each article lists its terms twice, in full and without repeats, so that one aggregate counts both.
-    listed = rows.select("side", _terms()).selectExpr(
-        "side", "size(terms) AS length", "posexplode(concat(terms, array_distinct(terms))) AS (at, term)"
-    )
-    counted = listed.groupBy("side", "term").agg(
-        F.expr("count_if(at < length) AS occurrences"), F.expr("count_if(at >= length) AS articles")
-    )
+    schema = "side string, term string, occurrences bigint, articles bigint"
+    parts = rows.select("side", _text()).mapInArrow(_partial_statistics, schema)
+    counted = parts.groupBy("side", "term").agg(*(F.sum(name).alias(name) for name in ("occurrences", "articles")))
     return counted.join(stop_words.selectExpr("lower(word) AS term"), "term", "left_anti")
 
 
@@ -72,14 +115,15 @@ class Vocabulary:
         rows = sorted(chosen.collect(), key=lambda row: row.term_index)
         return cls([row.term for row in rows], sum(row.occurrences for row in rows))
 
-    @cached_property
-    def _vectorizer(self) -> CountVectorizerModel:
-        # The model insists on a term, and no article holds the empty one.
-        return CountVectorizerModel.from_vocabulary(list(self.terms) or [""], inputCol="terms", outputCol="features")
-
     def count(self, rows: DataFrame) -> DataFrame:
         """Replace each article's `words` by the sparse vector `features` of its term counts."""
-        return self._vectorizer.transform(rows.select("*", _terms())).drop("words", "terms")
+        # A vector needs a place, and no article holds the empty term.
+        vocabulary = pa.array(list(self.terms) or [""])
+
+        def vectors(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([_count_vectors(run, vocabulary) for run in _runs(texts)])
+
+        return rows.withColumn("features", F.arrow_udf(vectors, VectorUDT())(_text())).drop("words")
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """`side, news_id, term_indices, term_counts`: the same counts as plain arrays."""

@@ -39,7 +39,8 @@ _UNIT = 2.0**-20
 def fit_in_batches(estimator: LDA, vectors: DataFrame, partitions: int) -> LocalLDAModel:
     """Fit `estimator`, with fixed default priors, to rows of `news_id` and sparse `features`."""
     spark, share = vectors.sparkSession, estimator.getSubsamplingRate()
-    start = estimator.fit(vectors, {estimator.maxIter: 0})
+    # The random start depends on the vectors only by their length.
+    start = estimator.fit(vectors.limit(1), {estimator.maxIter: 0})
     weights = start.topicsMatrix().toArray()
 
     stored = materialize(_in_parts(vectors, partitions).applyInArrow(_slabs, _SLABS))
