@@ -62,9 +62,11 @@ def first_lines(rows: DataFrame, key: str) -> DataFrame:
     """The first of the `complete_rows` for each side and `key`.
 
     The aggregate is combined inside each task, so a text repeated a billion times is shuffled once per task.
+    Picking a whole row makes Spark sort its input, so repeats are first merged by hashing, and only versions sorted.
     """
     columns = [name for name in ("line_no", "news_id", *TEXT_COLUMNS) if name != key]
-    firsts = rows.groupBy("side", key).agg(F.min_by(F.struct(*columns), "line_no").alias("first"))
+    versions = rows.groupBy("side", "news_id", *TEXT_COLUMNS).agg(F.min("line_no").alias("line_no"))
+    firsts = versions.groupBy("side", key).agg(F.min_by(F.struct(*columns), "line_no").alias("first"))
     return firsts.select("side", key, "first.*")
 
 
